@@ -19,12 +19,13 @@ from tallymill.sources.lines import read_league, read_lines, read_numbered_lines
 def _analyze(spark: SparkSession, input_path: str, output_path: str, analysis: Callable[[DataFrame], DataFrame]) -> JobResult:
     """Run ``analysis`` on the readable lines of a crawl with numeric ids, and count the others."""
     files.require_absent(spark, output_path)
-    return compute_and_count(
+    table, metrics = compute_and_count(
         parse_adjacency(read_lines(spark, input_path)),
         lambda lines: analysis(kept_lines(lines)),
         lines="count(*)",
         skipped_lines="count_if(status != 'ok')",
     )
+    return JobResult(table, metrics)
 
 
 def _read_edges(spark: SparkSession, input_paths: str) -> DataFrame:

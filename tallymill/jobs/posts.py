@@ -15,16 +15,16 @@ from tallymill.sources.posts import POST_COLUMNS, parse_posts, read_posts
 
 
 def _report_tags(spark: SparkSession, input_path: str, output_path: str, answers: str, layout: str) -> JobResult:
-    stats = compute_and_count(
+    stats, metrics = compute_and_count(
         posts.threads(read_posts(spark, input_path)),
         lambda threads: posts.tag_stats(threads.where("asked"), answers),
         questions="count_if(asked)",
         answers_without_question=f"coalesce(sum(if(asked, 0, {posts.answer_column(answers)})), 0)",
     )
-    report = render_report(posts.rank_tags(stats.table), layout)
-    single_file = fits_one_file(render_report(stats.table, layout), "report_line")
+    report = render_report(posts.rank_tags(stats), layout)
+    single_file = fits_one_file(render_report(stats, layout), "report_line")
     write_results(report, output_path, ["report_line"], order=["position"], single_file=single_file, replace=True)
-    return JobResult(report, stats.metrics)
+    return JobResult(report, metrics)
 
 
 def tag_report(spark: SparkSession, input_path: str, output_path: str) -> JobResult:

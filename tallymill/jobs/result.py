@@ -30,7 +30,9 @@ class JobResult:
             logger.info("job metrics: %s", self.metrics)
 
 
-def compute_and_count(rows: DataFrame, compute: Callable[[DataFrame], DataFrame], **counters: str) -> JobResult:
+def compute_and_count(
+    rows: DataFrame, compute: Callable[[DataFrame], DataFrame], **counters: str
+) -> tuple[DataFrame, dict]:
     """Checkpoint ``compute(rows)``, and evaluate SQL aggregates over ``rows`` during the same scan.
 
     ``compute`` must not run an action on ``rows``. A stage that is repeated after a lost executor counts again.
@@ -39,4 +41,4 @@ def compute_and_count(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]
     watched = rows.observe(observation, *(F.expr(f"{counter} AS {name}") for name, counter in counters.items()))
     with sql_settings(rows.sparkSession, _KEEP_EMPTY_STAGES):
         table = checkpoint(compute(watched))
-    return JobResult(table, observation.get)
+    return table, observation.get

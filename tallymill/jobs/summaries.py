@@ -10,7 +10,7 @@ from tallymill.scratch import checkpoint
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sinks.layouts import render_report
 from tallymill.sinks.text import write_results
-from tallymill.sources.dataset import SCHEMAS
+from tallymill.sources.dataset import read_as
 
 
 def _summaries(spark: SparkSession, table_path: str) -> KeyedTable:
@@ -19,7 +19,7 @@ def _summaries(spark: SparkSession, table_path: str) -> KeyedTable:
 
 def hourly_punctuality_store(spark: SparkSession, visitor_log_path: str, table_path: str) -> JobResult:
     """Store the hourly summary of each delivery in a Parquet table of visits, replacing only those deliveries."""
-    log = spark.read.schema(SCHEMAS["visitor_log"]).parquet(visitor_log_path)
+    log = read_as(spark, visitor_log_path, "visitor_log")
     hours = punctuality.summarize_hours(punctuality.appointment_delays(log), "delivered_on")
     # A delivery without a usable row keeps a row without an hour, so that it still replaces its earlier summary.
     deliveries = log.select("delivered_on").distinct().join(hours, "delivered_on", "left")

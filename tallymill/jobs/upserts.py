@@ -18,7 +18,7 @@ from tallymill.operators.integrity import fingerprint
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sinks.parquet import write_table
 from tallymill.sources.adjacency import kept_lines, parse_adjacency
-from tallymill.sources.dataset import SCHEMAS
+from tallymill.sources.dataset import read_as
 from tallymill.sources.lines import read_lines
 from tallymill.sources.posts import parse_posts
 from tallymill.sources.visits import parse_visits
@@ -64,7 +64,7 @@ def _apply(
 
 def link_graph_store(spark: SparkSession, page_links_path: str, table_path: str) -> JobResult:
     """Create the table of each page's links from a Parquet table with one row per link."""
-    edges = spark.read.schema(SCHEMAS["page_links"]).parquet(page_links_path)
+    edges = read_as(spark, page_links_path, "page_links")
     return _create(spark, table_path, "page", links.link_lists(edges))
 
 
@@ -81,7 +81,7 @@ def link_graph_upsert(spark: SparkSession, input_path: str, table_path: str, *,
 
 def posts_store(spark: SparkSession, qa_posts_path: str, table_path: str) -> JobResult:
     """Create the table with one row per post from a Parquet table of posts."""
-    earlier = spark.read.schema(SCHEMAS["qa_posts"]).parquet(qa_posts_path)
+    earlier = read_as(spark, qa_posts_path, "qa_posts")
     return _create(spark, table_path, "post_id", posts.one_row_per_post(earlier))
 
 
@@ -107,7 +107,7 @@ def _spans(log: DataFrame) -> DataFrame:
 
 def visitor_span_store(spark: SparkSession, visitor_log_path: str, table_path: str) -> JobResult:
     """Create the table of each visitor's first and last booking from a Parquet table of visits."""
-    return _create(spark, table_path, "visitor", _spans(spark.read.schema(SCHEMAS["visitor_log"]).parquet(visitor_log_path)))
+    return _create(spark, table_path, "visitor", _spans(read_as(spark, visitor_log_path, "visitor_log")))
 
 
 def _changed_spans(lines: DataFrame, stored: DataFrame) -> DataFrame:

@@ -39,18 +39,18 @@ def visitor_span(
     files.require_absent(spark, output_path, quarantine_path)
     log = visits.parse_visit_times(read_visits(spark, input_path), ["made"])
     undated = log.where("made_ts IS NULL").select("line")
-    result = compute_and_count(
+    spans, metrics = compute_and_count(
         log,
         lambda rows: render_report(visits.visitor_span(rows), "visitor_span"),
         lines="count(*)",
         quarantined_lines="count_if(made_ts IS NULL)",
     )
-    if result.metrics["quarantined_lines"]:
+    if metrics["quarantined_lines"]:
         if strict:
             require_empty(undated, "lines have no readable booking time")
         write_results(undated, quarantine_path)
-    write_results(result.table, output_path, ["report_line"], order=["visitor"])
-    return result
+    write_results(spans, output_path, ["report_line"], order=["visitor"])
+    return JobResult(spans, metrics)
 
 
 def visit_sample(
@@ -70,15 +70,15 @@ def visit_sample(
 def hourly_punctuality(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write the late and early arrivals of each appointment hour. Lines with unreadable times are counted."""
     files.require_absent(spark, output_path)
-    result = compute_and_count(
+    hours, metrics = compute_and_count(
         punctuality.with_delay(read_visits(spark, input_path)).withColumn("incomplete", visits.is_incomplete()),
         lambda delays: punctuality.summarize_hours(punctuality.kept_appointments(delays)),
         lines="count(*)",
         incomplete_lines="count_if(incomplete)",
         unreadable_lines="count_if(NOT incomplete AND delay_min IS NULL)",
     )
-    write_results(render_report(result.table, "hourly"), output_path, ["report_line"], order=["hour"], single_file=True)
-    return result
+    write_results(render_report(hours, "hourly"), output_path, ["report_line"], order=["hour"], single_file=True)
+    return JobResult(hours, metrics)
 
 
 def visit_lines_sorted(spark: SparkSession, input_path: str, output_path: str) -> JobResult:

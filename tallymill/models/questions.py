@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.models.supervised import LinearModel, classification_quality, is_test
+from tallymill.models.supervised import LinearModel, is_test
 from tallymill.operators.posts import scored_questions
 from tallymill.scratch import checkpoint, checkpoint_and_measure
 
@@ -21,8 +21,8 @@ def signed_log(column: str) -> Column:
     return F.expr(f"coalesce(sign({column}) * log1p(abs(double({column}))), 0D)")
 
 
-def question_solved_model(posts: DataFrame, model_path: str) -> tuple[DataFrame, dict]:
-    """Learn what gets solved. Return ``(question_id, solved, is_test, p_solved)`` by the saved model, and its quality."""
+def question_solved_model(posts: DataFrame, model_path: str) -> DataFrame:
+    """Learn what gets solved, and return ``(question_id, solved, is_test, p_solved)`` by the saved model."""
     examples = scored_questions(posts).select(
         "question_id",
         "solved",
@@ -34,8 +34,7 @@ def question_solved_model(posts: DataFrame, model_path: str) -> tuple[DataFrame,
     )
     examples = checkpoint(examples)
     SOLVED.fit(examples, model_path)
-    scored = checkpoint(SOLVED.predict(examples, model_path).selectExpr("question_id", "solved", "is_test", "estimate AS p_solved"))
-    return scored, classification_quality(scored, "solved", "p_solved")
+    return SOLVED.predict(examples, model_path).selectExpr("question_id", "solved", "is_test", "estimate AS p_solved")
 
 
 def question_clusters(posts: DataFrame, k: int = 8, seed: int = 42) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import minutes_between, utc_date, utc_hour
-from tallymill.models.supervised import LinearModel, classification_quality, is_test
+from tallymill.models.supervised import LinearModel, is_test
 from tallymill.operators.visits import host_name, is_no_show, parse_visit_times
 from tallymill.scratch import checkpoint
 
@@ -35,28 +35,29 @@ def bookings(visits: DataFrame) -> DataFrame:
     )
 
 
-def no_show_model(visits: DataFrame, model_path: str) -> tuple[DataFrame, dict]:
-    """Learn who will not come. Return ``(row_id, no_show, is_test, p_no_show)`` by the saved model, and its quality."""
+def no_show_model(visits: DataFrame, model_path: str) -> DataFrame:
+    """Learn who will not come, and return ``(row_id, no_show, is_test, p_no_show)`` by the saved model."""
     examples = checkpoint(bookings(visits))
     NO_SHOW.fit(examples, model_path)
-    scored = checkpoint(NO_SHOW.predict(examples, model_path).selectExpr("row_id", "no_show", "is_test", "estimate AS p_no_show"))
-    return scored, classification_quality(scored, "no_show", "p_no_show")
+    return NO_SHOW.predict(examples, model_path).selectExpr("row_id", "no_show", "is_test", "estimate AS p_no_show")
 
 
-def arrival_delay_model(visits: DataFrame, model_path: str) -> tuple[DataFrame, dict]:
-    """Learn the delay. Return ``(row_id, delay_min, is_test, predicted_min)`` by the saved model, and its quality.
-
-    The quality is the mean absolute error on the test rows, beside that of always predicting their median.
-    """
+def arrival_delay_model(visits: DataFrame, model_path: str) -> DataFrame:
+    """Learn the delay, and return ``(row_id, delay_min, is_test, predicted_min)`` by the saved model."""
     examples = checkpoint(bookings(visits))
     ARRIVAL_DELAY.fit(examples, model_path)
     scored = ARRIVAL_DELAY.predict(examples, model_path)
-    scored = checkpoint(scored.selectExpr("row_id", "delay_min", "is_test", "estimate AS predicted_min"))
+    return scored.selectExpr("row_id", "delay_min", "is_test", "estimate AS predicted_min")
+
+
+def delay_quality(scored: DataFrame) -> dict:
+    """On the test rows: the mean absolute error, beside that of always predicting their median."""
     test = scored.where(f"is_test AND abs(delay_min) <= {PLAUSIBLE_DELAY}")
+    # The median keeps one counter per plausible minute.
     median = test.agg(F.median("delay_min")).first()[0] or 0.0
     errors = test.selectExpr(
         "count(*) AS test_rows",
         "avg(abs(delay_min - predicted_min)) AS mean_error",
         f"avg(abs(delay_min - {median}D)) AS mean_error_of_median",
     )
-    return scored, errors.first().asDict()
+    return errors.first().asDict()

@@ -1,52 +1,33 @@
-"""Queries that learn a model and apply it. Models are saved in the shared scratch folder; their quality is logged."""
-
-import logging
-from collections.abc import Callable
+"""Queries that learn a model and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.models import questions, topics, visits
-from tallymill.plans.titles import title_sequences
+from tallymill.jobs import models as jobs
 from tallymill.scratch import scratch_path
-from tallymill.sinks.parquet import write_table
-from tallymill.sources.dataset import read_table
-
-logger = logging.getLogger("tallymill")
-
-
-def _scored(learn: Callable[[DataFrame, str], tuple[DataFrame, dict]], rows: DataFrame) -> DataFrame:
-    model_path = scratch_path(rows.sparkSession, "model")
-    scored, quality = learn(rows, model_path)
-    logger.info("%s, saved at %s, has this quality on the test rows: %s", learn.__name__, model_path, quality)
-    return scored
+from tallymill.sources.dataset import table_path
 
 
 def question_solved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each question is to be solved."""
-    return _scored(questions.question_solved_model, read_table(spark, data_dir, "qa_posts"))
+    return jobs.question_solved_model(spark, table_path(data_dir, "qa_posts"), scratch_path(spark, "model")).table
 
 
 def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each booked visitor is not to come."""
-    return _scored(visits.no_show_model, read_table(spark, data_dir, "visitor_log"))
+    return jobs.no_show_model(spark, table_path(data_dir, "visitor_log"), scratch_path(spark, "model")).table
 
 
 def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early or late each booked visitor is expected."""
-    return _scored(visits.arrival_delay_model, read_table(spark, data_dir, "visitor_log"))
+    return jobs.arrival_delay_model(spark, table_path(data_dir, "visitor_log"), scratch_path(spark, "model")).table
 
 
 def question_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight kinds of question, by score and answers. Each kind's centre and size are written as a table."""
-    clustered, centres = questions.question_clusters(read_table(spark, data_dir, "qa_posts"))
-    centres_path = scratch_path(spark, "cluster-centres")
-    logger.info("wrote %d cluster centres to %s", write_table(centres, centres_path), centres_path)
-    return clustered
+    """Eight kinds of question, by their score and the answers they attract."""
+    return jobs.question_clusters(spark, table_path(data_dir, "qa_posts"), scratch_path(spark, "clusters")).table
 
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's topic with the topic's leading words; null for a title without words."""
-    pages, summary = topics.title_topics(title_sequences(spark, data_dir))
-    described = pages.join(F.broadcast(summary.drop("share")), "topic")
-    return read_table(spark, data_dir, "page_titles").select("page_id").join(described, "page_id", "left")
+    lists = [table_path(data_dir, name) for name in ("stop_words", "delimiter_lines")]
+    return jobs.title_topics(spark, table_path(data_dir, "page_titles"), scratch_path(spark, "topics"), *lists).table

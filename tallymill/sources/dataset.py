@@ -30,6 +30,11 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the Parquet table at ``path`` with the schema declared for ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of the dataset with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table of the dataset."""
+    return read_as(spark, table_path(data_dir, name), name)
