@@ -1,5 +1,6 @@
 """Small file operations on whatever file system a path names (HDFS, an object store, a local disk)."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail if any of the paths is taken. Jobs call this before they spend time on their input."""
     for path in paths:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 # A word never spans two lines, whatever the delimiters are.
 LINE_BREAKS = "\r\n"
 # What is trimmed off a word: the space and all control characters below it.
-_BLANK = r"\x00-\x20"
+BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 
-def delimiter_class(delimiters: str) -> str:
-    """The inside of a regex character class that holds the delimiters and the line breaks."""
-    return "".join(f"\\x{{{ord(character):x}}}" for character in sorted(set(delimiters + LINE_BREAKS)))
+def _none_of(characters: str) -> str:
+    """A regex for one character that is not among ``characters``, none of which has a special meaning."""
+    return "[^" + "".join(f"\\x{{{ord(character):x}}}" for character in sorted(set(characters))) + "]"
 
 
 def split_words(text: Column | str, delimiters: str, keep_empty: bool = False) -> Column:
@@ -19,10 +19,10 @@ def split_words(text: Column | str, delimiters: str, keep_empty: bool = False) -
 
     A piece of only blanks is dropped, or with ``keep_empty`` becomes the empty word.
     """
-    separators = delimiter_class(delimiters)
-    if keep_empty:
-        pieces = F.regexp_extract_all(text, F.lit(f"[^{separators}]+"), 0)
-        return F.transform(pieces, lambda piece: F.regexp_extract(piece, f"(?s)[^{_BLANK}](.*[^{_BLANK}])?", 0))
+    inside, visible = _none_of(delimiters + LINE_BREAKS), _none_of(delimiters + BLANKS)
     # From the first to the last visible character of a piece: splits, trims and drops blanks in one scan.
-    visible = f"[^{separators}{_BLANK}]"
-    return F.regexp_extract_all(text, F.lit(f"{visible}(?:[^{separators}]*{visible})?"), 0)
+    trimmed = f"{visible}(?:{inside}*{visible})?"
+    if keep_empty:
+        pieces = F.regexp_extract_all(text, F.lit(f"{inside}+"), 0)
+        return F.transform(pieces, lambda piece: F.regexp_extract(piece, trimmed, 0))
+    return F.regexp_extract_all(text, F.lit(trimmed), 0)

@@ -1,51 +1,70 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import salted_join
-from tallymill.scratch import checkpoint, checkpoint_and_measure
+from tallymill.operators.joins import is_hot, salted_join
+from tallymill.scratch import checkpoint, save_and_measure, scratch_table
 
 # Keeping the priorities for a few contractions lets a large group, which has drawn a low one, swallow its leaves.
 CONTRACTIONS_PER_DRAW = 4
 
 
-def _choose_leaders(links: DataFrame, draw: int) -> DataFrame:
-    """Return ``(page, leader, degree)``. The leader has the lowest random priority among a page and its neighbours."""
+@dataclass(frozen=True)
+class _Level:
+    """One contraction: ``(page, leader, degree)``, and whether any page has enough links to be a hot key."""
+
+    leaders: DataFrame
+    skewed: bool
+
+    def look_up(self, rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        """Left-join on a page of this level. It has no more links, and no more followers, than its degree says."""
+        if self.skewed:
+            return salted_join(rows, lookup, key, "left", sizes=self.leaders.select("page", "degree"))
+        return rows.join(lookup, key, "left")
+
+
+def _choose_leaders(links: DataFrame, draw: int) -> _Level:
+    """A page's leader is the one with the lowest random priority among itself and its neighbours."""
     ends = links.selectExpr(
         "explode(array(src, dst)) AS page",
         f"if(dst IS NULL OR xxhash64(src, {draw}) <= xxhash64(dst, {draw}), src, dst) AS winner",
     )
-    leaders = ends.where("page IS NOT NULL").groupBy("page")
-    return checkpoint(leaders.agg(F.expr(f"min_by(winner, xxhash64(winner, {draw})) AS leader"), F.expr("count(*) AS degree")))
+    choice = F.expr(f"min_by(winner, xxhash64(winner, {draw})) AS leader")
+    leaders = ends.where("page IS NOT NULL").groupBy("page").agg(choice, F.expr("count(*) AS degree"))
+    leaders, measured = save_and_measure(leaders, scratch_table, largest="max(degree)")
+    return _Level(leaders, is_hot(measured["largest"]))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, level: _Level) -> DataFrame:
     """The different links between the leaders' groups."""
-    for end in ("src", "dst"):
-        names = leaders.selectExpr(f"page AS {end}", "leader")
-        links = salted_join(links, names, end, sizes=leaders.select("page", "degree"))
-        links = links.drop(end).withColumnRenamed("leader", end)
+    for end, other in (("src", "dst"), ("dst", "src")):
+        names = level.leaders.selectExpr(f"page AS {end}", "leader")
+        links = level.look_up(links, names, end).selectExpr(f"leader AS {end}", other)
     return links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
 def link_components(edges: DataFrame) -> DataFrame:
-    """Return ``(page, component, component_size)``, whatever the links' directions. A component is named by its smallest page.
+    """Return ``(page, component, component_size)``, whatever the links' directions.
 
-    Every contraction merges a constant share of the pages in expectation, so their number grows with the
-    logarithm of the graph's size rather than with its longest path, and each works on fewer links than the last.
+    A component is named by its smallest page. Every contraction merges a constant share of the pages in
+    expectation, so their number grows with the logarithm of the graph's size rather than with its longest path,
+    and each works on fewer links than the last.
     """
     links, levels, n_links = edges.select("src", "dst"), [], None
     while n_links != 0:
         levels.append(_choose_leaders(links, len(levels) // CONTRACTIONS_PER_DRAW))
-        links, measured = checkpoint_and_measure(_contract(links, levels[-1]), links=F.count("*"))
+        links, measured = save_and_measure(_contract(links, levels[-1]), links="count(*)")
         n_links = measured["links"]
 
     # From the smallest level back to the pages, so that only the last join is as large as the graph.
-    roots = levels.pop().selectExpr("page", "leader AS root")
+    roots = levels.pop().leaders.selectExpr("page", "leader AS root")
     for level in reversed(levels):
-        resolved = salted_join(level, roots.toDF("leader", "root"), "leader", "left")
-        roots = checkpoint(resolved.selectExpr("page", "coalesce(root, leader) AS root"))
+        resolved = level.look_up(level.leaders, roots.toDF("leader", "root"), "leader")
+        roots = resolved.selectExpr("page", "coalesce(root, leader) AS root")
+    roots = checkpoint(roots)
 
     components = roots.groupBy("root").agg(F.min("page").alias("component"), F.count("*").alias("component_size"))
     return salted_join(roots, components, "root", sizes=components.drop("component")).drop("root")

@@ -3,36 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.link_graph import LinkGraph, open_graph
-from tallymill.scratch import checkpoint, checkpoint_and_measure
+from tallymill.graph.link_graph import Routes, open_graph
+from tallymill.scratch import checkpoint, save_and_measure
 
 # Iterations between two checkpoints. Each has two passes.
 CHECKPOINT_INTERVAL = 3
 
 
-def _summed(graph: LinkGraph, scores: DataFrame, backward: bool) -> DataFrame:
-    return graph.send(scores, backward).groupBy("page").agg(F.expr("sum(score * n_links) AS score"))
+def _summed(routes: Routes, scores: DataFrame) -> DataFrame:
+    return routes.send(scores, score="score").groupBy("page").agg(F.expr("sum(score) AS score"))
 
 
 def _rescaled(scores: DataFrame) -> DataFrame:
-    saved, measured = checkpoint_and_measure(scores, greatest=F.max("score"))
-    return saved.withColumn("score", F.col("score") / (measured["greatest"] or 1.0))
+    saved, measured = save_and_measure(scores, greatest="max(score)")
+    return saved.selectExpr("page", f"score / {measured['greatest'] or 1.0}D AS score")
 
 
 def hubs_and_authorities(edges: DataFrame, k: int = 15) -> DataFrame:
-    """Return ``(page, hub, authority)`` after ``k`` iterations, each scaled so that the greatest is 1.
+    """Return ``(page, hub, authority)`` after ``k`` iterations, at least one, each scaled so that the greatest is 1.
 
     A page's authority is the sum of the hubs that link to it, and its hub score the sum of the authorities it
     links to. Both steps are linear, so scaling waits for the checkpoints and needs no pass of its own.
     """
-    k = max(k, 1)
     with open_graph(edges) as graph:
+        forward, backward = graph.routes(), graph.routes(backward=True)
         hubs = graph.pages.selectExpr("page", "1D AS score")
         for iteration in range(1, k):
-            hubs = _summed(graph, _summed(graph, hubs, backward=False), backward=True)
+            hubs = _summed(backward, _summed(forward, hubs))
             if iteration % CHECKPOINT_INTERVAL == 0:
                 hubs = _rescaled(hubs)
-        authorities = _rescaled(_summed(graph, hubs, backward=False))
-        hubs = _rescaled(_summed(graph, authorities, backward=True))
-        scores = graph.pages.select("page").join(hubs.toDF("page", "hub"), "page", "left")
-        return checkpoint(scores.join(authorities.toDF("page", "authority"), "page", "left").fillna(0.0, ["hub", "authority"]))
+        authorities = _rescaled(_summed(forward, hubs))
+        hubs = _rescaled(_summed(backward, authorities))
+        scores = (
+            graph.pages.select("page")
+            .join(hubs.toDF("page", "hub"), "page", "left")
+            .join(authorities.toDF("page", "authority"), "page", "left")
+        )
+        return checkpoint(scores.fillna(0.0, ["hub", "authority"]))

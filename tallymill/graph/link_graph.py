@@ -2,93 +2,97 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators import joins
+from tallymill.operators.joins import hot_keys, in_every_slice, in_one_slice, is_hot
 from tallymill.operators.links import link_counts, links_only
-from tallymill.scratch import checkpoint, checkpoint_and_measure
+from tallymill.scratch import checkpoint, save_and_measure
 from tallymill.session import partitions_for, sql_settings
 
-# A page is a hub once it has this many times fewer links than an average partition.
-HUBS_PER_PARTITION = 4
+LOOP_SETTINGS = {
+    # An adaptive plan forgets its partitioning at a checkpoint, and sizes and skew are dealt with here.
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
+    "spark.sql.constraintPropagation.enabled": False,
+    # Lets all passes share one generated class instead of compiling and warming up a copy each.
+    "spark.sql.codegen.useIdInClassName": False,
+}
 
 
-class LinkGraph:
-    """Pages and links, cached and partitioned by page so that a pass shuffles only its pre-aggregated messages.
+@dataclass(frozen=True)
+class Routes:
+    """Each sending ``page`` with the list of its ``receivers``, checkpointed in partitions by page.
 
-    ``pages`` is ``(page, n_in, n_out)``. Use ``open_graph`` to get one.
+    An aggregate by page lands in the same partitions. A pass therefore never moves the links: it shuffles only
+    its messages, and those after they were added up within each task. The list of a hub is cut into slices that
+    lie in different partitions; ``hubs`` is None if no page needs that.
     """
 
+    lists: DataFrame
+    hubs: DataFrame | None
+
+    def meet(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Join each page's row of ``values`` to every slice of its list."""
+        if self.hubs is not None:
+            values = in_every_slice(values, "page", self.hubs)
+        return self.lists.join(values.hint("shuffle_hash"), _list_key(self.hubs), how)
+
+    def send(self, values: DataFrame, how: str = "inner", /, **message: str) -> DataFrame:
+        """One row per link: the receiving ``page`` and the ``message``, SQL over the sender's columns.
+
+        With ``how="left"`` the pages that have no row in ``values`` send as well.
+        """
+        letters = self.meet(values, how).selectExpr("receivers", *(f"{sql} AS {name}" for name, sql in message.items()))
+        return letters.selectExpr("explode(receivers) AS page", *message)
+
+    def only(self, senders: DataFrame, partitions: int) -> "Routes":
+        """The routes of some pages, in another number of partitions."""
+        kept = self.meet(senders.select("page"), "left_semi")
+        return Routes(checkpoint(kept.repartition(partitions, *_list_key(self.hubs))), self.hubs)
+
+
+def _list_key(hubs: DataFrame | None) -> list[str]:
+    return ["page"] if hubs is None else ["page", "_slice"]
+
+
+class LinkGraph:
+    """A graph's ``pages``, with their ``link_counts``, and its size. Use ``open_graph`` to get one."""
+
     def __init__(self, edges: DataFrame):
-        counts, measured = checkpoint_and_measure(
-            link_counts(edges), pages=F.count("*"), links=F.sum("n_out"), n_out=F.max("n_out"), n_in=F.max("n_in")
+        self._edges = edges
+        self.pages, self._measured = save_and_measure(
+            link_counts(edges), pages="count(*)", links="sum(n_out)", n_in="max(n_in)", n_out="max(n_out)"
         )
-        self.n_pages, self.n_links = measured["pages"], measured["links"] or 0
-        self.partitions = partitions_for(edges.sparkSession, self.n_pages + self.n_links)
-        self._edges, self._counts = edges, counts
-        self._largest = {degree: measured[degree] or 0 for degree in ("n_in", "n_out")}
-        self._pages: DataFrame | None = None
-        self._routes: dict[bool, tuple[DataFrame, DataFrame | None]] = {}
-
-    @property
-    def pages(self) -> DataFrame:
-        """Every page with its numbers of incoming and outgoing links."""
-        if self._pages is None:
-            self._pages = self._counts.repartition(self.partitions, "page").persist()
-        return self._pages
-
-    def send(self, values: DataFrame, backward: bool = False) -> DataFrame:
-        """Hand each page's row of ``values`` to the pages it links to, or with ``backward`` to those linking to it.
-
-        In the result ``page`` is the receiver, and ``n_links`` the number of equal links that the row stands for.
+        self.n_pages = self._measured["pages"]
+        self.size = self.n_pages + (self._measured["links"] or 0)
+
+    def routes(self, senders: DataFrame | None = None, backward: bool = False) -> Routes:
+        """Lay out the links, or with ``backward`` their reverse.
+
+        ``senders`` are the pages that send, by default all, with any columns that are to be at hand in each pass.
         """
-        if backward not in self._routes:
-            self._routes[backward] = self._lay_out(backward)
-        routes, hubs = self._routes[backward]
-        key = ["page"]
-        if hubs is not None:
-            key = ["page", "slice"]
-            every_slice = F.expr("explode(sequence(0, coalesce(slices, 1) - 1))")
-            values = values.join(hubs, "page", "left").withColumn("slice", every_slice).drop("slices")
-        return routes.join(values.hint("shuffle_hash"), key).drop(*key).withColumnRenamed("receiver", "page")
-
-    def _lay_out(self, backward: bool) -> tuple[DataFrame, DataFrame | None]:
-        """Partition the links by sender. A hub's links are cut into slices that land in different partitions."""
         sender, receiver, degree = ("dst", "src", "n_in") if backward else ("src", "dst", "n_out")
-        links = links_only(self._edges).selectExpr(f"{sender} AS page", f"{receiver} AS receiver", "1L AS n_links")
-        slice_size = max(joins.ROWS_PER_SLICE, self.n_links // (HUBS_PER_PARTITION * self.partitions))
-        if self._largest[degree] <= slice_size:
-            return links.repartition(self.partitions, "page").sortWithinPartitions("page").persist(), None
-        # At most HUBS_PER_PARTITION hubs per partition exist, which bounds this broadcast.
-        hubs = self._counts.where(f"{degree} > {slice_size}").selectExpr("page", f"int(ceil({degree} / {slice_size})) AS slices")
-        hubs = F.broadcast(checkpoint(hubs))
-        merged = links.groupBy("page", "receiver").agg(F.sum("n_links").alias("n_links")).join(hubs, "page", "left")
-        sliced = merged.withColumn("slice", F.expr("int(pmod(xxhash64(receiver), coalesce(slices, 1)))")).drop("slices")
-        return sliced.repartition(self.partitions, "page", "slice").sortWithinPartitions("page").persist(), hubs
-
-    def release(self) -> None:
-        """Drop the cached tables."""
-        for cached in (self._pages, *(routes for routes, _ in self._routes.values())):
-            if cached is not None:
-                cached.unpersist()
+        links = links_only(self._edges).selectExpr(f"{sender} AS page", f"{receiver} AS receiver")
+        senders = self.pages.select("page") if senders is None else senders
+        if is_hot(self._measured[degree]):
+            hubs = checkpoint(hot_keys(self.pages.select("page", degree)))
+            # Dealing links out in turn splits even equal ones. Sorting first makes a retry deal the same way.
+            links = links.sortWithinPartitions("page", "receiver").withColumn("turn", F.monotonically_increasing_id())
+            links, senders = in_one_slice(links, "page", hubs, "turn"), in_every_slice(senders, "page", hubs)
+        else:
+            hubs, senders = None, senders.selectExpr("*", "0 AS _slice")
+        lists = links.groupBy(*_list_key(hubs)).agg(F.expr("collect_list(receiver) AS receivers"))
+        complete = senders.join(lists, _list_key(hubs), "left")
+        return Routes(checkpoint(complete.withColumn("receivers", F.expr("coalesce(receivers, array())"))), hubs)
 
 
 @contextmanager
 def open_graph(edges: DataFrame) -> Iterator[LinkGraph]:
-    """Lay out ``edges`` for the length of the block. Checkpoint whatever is to outlive it."""
-    graph = LinkGraph(edges)
-    settings = {
-        # Adaptive plans forget their partitioning at a checkpoint, and sizes and skew are already dealt with.
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.shuffle.partitions": graph.partitions,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        # Lets all passes share one generated class instead of compiling and warming up a copy each.
-        "spark.sql.codegen.useIdInClassName": False,
-    }
-    try:
-        with sql_settings(edges.sparkSession, settings):
-            yield graph
-    finally:
-        graph.release()
+    """Measure ``edges`` and tune the session to them for the length of the block, in which the passes are run."""
+    spark, graph = edges.sparkSession, LinkGraph(edges)
+    with sql_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, graph.size)}):
+        yield graph

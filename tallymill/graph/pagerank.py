@@ -11,49 +11,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.errors import StateMismatchError
-from tallymill.graph.link_graph import LinkGraph, open_graph
+from tallymill.graph.link_graph import LinkGraph, Routes, open_graph
 from tallymill.operators.integrity import fingerprint
-from tallymill.scratch import checkpoint, checkpoint_and_measure
+from tallymill.scratch import checkpoint, save_and_measure
 from tallymill.sinks.keyed_table import KeyedTable
 
 # Iterations between two checkpoints: what a lost executor can cost at most, and how long a plan gets.
 CHECKPOINT_INTERVAL = 5
 
 
-def _gather(graph: LinkGraph, pages: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add to ``pages`` the ``mass`` they receive from ``(page, n_out, rank)``, null if none."""
-    mass = graph.send(ranks).groupBy("page").agg(F.expr("sum(rank / n_out * n_links) AS mass"))
-    return pages.join(mass.hint("shuffle_hash"), "page", "left")
-
-
-def _advance(graph: LinkGraph, weights: DataFrame, ranks: DataFrame, beta: float, iterations: int) -> DataFrame:
-    """The ranks some iterations later; the caller saves the last of them. ``weights`` is ``(page, n_out, weight)``."""
+def _rank_sql(beta: float) -> str:
+    """A page's rank from its teleport ``weight`` and the ``mass`` that it received, if any."""
     if not 0 <= beta <= 1:
         raise ValueError(f"beta must be between 0 and 1, not {beta}")
-    new_rank = f"{float(beta)}D * coalesce(mass, 0D) + {1.0 - beta}D * weight AS rank"
-    for done in range(iterations):
-        if done and done % CHECKPOINT_INTERVAL == 0:
-            ranks = checkpoint(ranks)
-        ranks = _gather(graph, weights, ranks).selectExpr("page", "n_out", new_rank)
-    return ranks
+    return f"({float(beta)}D * coalesce(mass, 0D) + {1.0 - beta}D * weight)"
+
+
+def _received(routes: Routes, values: DataFrame, rank: str) -> DataFrame:
+    """Return ``(page, mass)`` after one iteration, for the pages that have incoming links."""
+    return routes.send(values, "left", share=f"{rank} / n_out").groupBy("page").agg(F.expr("sum(share) AS mass"))
+
+
+def _iterate(routes: Routes, ranks: DataFrame, rank_sql: str, iterations: int) -> DataFrame:
+    """Return ``(page, mass)`` of the last of some iterations that start from ``(page, rank)``.
+
+    A rank is worked out only where it is sent, so an iteration is one join, which moves nothing, and one aggregate.
+    """
+    mass = _received(routes, ranks, "rank")
+    for done in range(1, iterations):
+        mass = _received(routes, mass if done % CHECKPOINT_INTERVAL else checkpoint(mass), rank_sql)
+    return mass.hint("shuffle_hash")
+
+
+def _routes(graph: LinkGraph, weights: DataFrame) -> Routes:
+    return graph.routes(weights.where("n_out > 0"))
 
 
 def _even_weights(graph: LinkGraph, n: int | None = None) -> DataFrame:
-    if n is not None and n < 1:
-        raise ValueError(f"the number of pages must be positive, not {n}")
-    return graph.pages.select("page", "n_out", F.lit(1 / (n or graph.n_pages or 1)).alias("weight"))
+    return graph.pages.selectExpr("page", "n_out", f"1D / {n or graph.n_pages or 1} AS weight")
 
 
-def _run(graph: LinkGraph, weights: DataFrame, beta: float, k: int) -> DataFrame:
-    start = weights.withColumnRenamed("weight", "rank")
-    return checkpoint(_advance(graph, weights, start, beta, max(k, 1)).drop("n_out"))
+def _run(graph: LinkGraph, weights: DataFrame, rank_sql: str, k: int) -> DataFrame:
+    mass = _iterate(_routes(graph, weights), weights.selectExpr("page", "weight AS rank"), rank_sql, k)
+    return checkpoint(weights.join(mass, "page", "left").selectExpr("page", f"{rank_sql} AS rank"))
 
 
 def propagate_rank(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """Return ``(page, mass)``: what every page receives in one step from ``(page, rank)``, 0 if nothing."""
     with open_graph(edges) as graph:
-        received = _gather(graph, graph.pages, graph.pages.join(ranks, "page"))
-        return checkpoint(received.selectExpr("page", "coalesce(mass, 0D) AS mass"))
+        mass = _received(_routes(graph, graph.pages), ranks.select("page", "rank"), "rank")
+        return checkpoint(graph.pages.join(mass, "page", "left").selectExpr("page", "coalesce(mass, 0D) AS mass"))
 
 
 def pagerank_taxed(edges: DataFrame, k: int = 15, beta: float = 1.0, n: int | None = None) -> DataFrame:
@@ -61,8 +68,11 @@ def pagerank_taxed(edges: DataFrame, k: int = 15, beta: float = 1.0, n: int | No
 
     ``n`` is the number of pages unless given.
     """
+    if n is not None and n < 1:
+        raise ValueError(f"the number of pages must be positive, not {n}")
+    rank_sql = _rank_sql(beta)
     with open_graph(edges) as graph:
-        return _run(graph, _even_weights(graph, n), beta, k)
+        return _run(graph, _even_weights(graph, n), rank_sql, k)
 
 
 def pagerank_ideal(edges: DataFrame, k: int, n: int | None = None) -> DataFrame:
@@ -72,11 +82,12 @@ def pagerank_ideal(edges: DataFrame, k: int, n: int | None = None) -> DataFrame:
 
 def pagerank_league_teleport(edges: DataFrame, league: DataFrame, k: int = 15, beta: float = 0.8) -> DataFrame:
     """Return ``(page, rank)`` when ranks start at, and teleport to, only the league members that are pages."""
+    rank_sql = _rank_sql(beta)
     with open_graph(edges) as graph:
-        members = league.selectExpr("page", "1D AS member").dropDuplicates(["page"])
-        marked, measured = checkpoint_and_measure(graph.pages.join(members, "page", "left"), n=F.count("member"))
-        weights = marked.selectExpr("page", "n_out", f"coalesce(member, 0D) / {measured['n'] or 1} AS weight")
-        return _run(graph, weights, beta, k)
+        members = league.select("page").distinct().selectExpr("page", "1D AS member")
+        marked, measured = save_and_measure(graph.pages.join(members, "page", "left"), members="count(member)")
+        weights = marked.selectExpr("page", "n_out", f"coalesce(member, 0D) / {measured['members'] or 1} AS weight")
+        return _run(graph, weights, rank_sql, k)
 
 
 @dataclass(frozen=True)
@@ -99,19 +110,22 @@ def pagerank_converged(edges: DataFrame, beta: float = 0.8, tolerance: float = 1
     """
     if not 0 <= beta < 1 or tolerance <= 0:
         raise ValueError("convergence needs a beta below 1 and a positive tolerance")
+    rank_sql = _rank_sql(beta)
     with open_graph(edges) as graph:
         weights = _even_weights(graph)
-        first = weights.selectExpr("page", "n_out", f"{1.0 - beta}D * weight AS rank")
-        ranks = checkpoint(_advance(graph, weights, first, beta, CHECKPOINT_INTERVAL - 1))
-        base = ranks.selectExpr("page", "rank AS base")
+        routes = _routes(graph, weights)
+
+        def advanced(ranks: DataFrame) -> DataFrame:
+            mass = _iterate(routes, ranks.select("page", "rank"), rank_sql, CHECKPOINT_INTERVAL)
+            moved = {"step": F.expr(f"abs({rank_sql} - rank)"), "rank": F.expr(rank_sql)}
+            return ranks.join(mass, "page", "left").withColumns(moved).drop("mass")
+
+        ranks = checkpoint(advanced(weights.selectExpr("page", "weight", "0D AS rank")).selectExpr("*", "rank AS base"))
         iterations, change = CHECKPOINT_INTERVAL, float("inf")
         while change > tolerance:
-            earlier = ranks.selectExpr("page", "rank AS earlier")
-            ranks = checkpoint(_advance(graph, weights, ranks, beta, CHECKPOINT_INTERVAL))
-            compared = ranks.join(earlier, "page").join(base, "page")
-            change = compared.selectExpr("max(abs(rank - earlier) / base)").first()[0] or 0.0
-            iterations += CHECKPOINT_INTERVAL
-        return ConvergedRanks(ranks.drop("n_out"), iterations, change)
+            ranks, measured = save_and_measure(advanced(ranks), change="coalesce(max(step / base), 0D)")
+            iterations, change = iterations + CHECKPOINT_INTERVAL, measured["change"]
+    return ConvergedRanks(ranks.select("page", "rank"), iterations, change)
 
 
 def pagerank_resumable(edges: DataFrame, state_path: str, k: int = 15, beta: float = 0.8) -> DataFrame:
@@ -119,7 +133,7 @@ def pagerank_resumable(edges: DataFrame, state_path: str, k: int = 15, beta: flo
 
     State that was made with another ``beta`` or another graph, or is already past iteration ``k``, is refused.
     """
-    k = max(k, 1)
+    k, rank_sql = max(k, 1), _rank_sql(beta)
     state = KeyedTable(edges.sparkSession, state_path, ["page"])
     parameters = {"beta": beta, "graph": fingerprint(edges.select("src", "dst"))}
     if state.exists and state.notes.get("parameters") != parameters:
@@ -127,13 +141,16 @@ def pagerank_resumable(edges: DataFrame, state_path: str, k: int = 15, beta: flo
     done = state.notes.get("iteration", 0)
     if done > k:
         raise StateMismatchError(f"{state_path} is at iteration {done}, past {k}")
-    if done < k:
-        with open_graph(edges) as graph:
-            weights = _even_weights(graph)
-            while done < k:
-                ranks = weights.join(state.read(), "page") if done else weights.withColumnRenamed("weight", "rank")
-                steps = min(CHECKPOINT_INTERVAL, k - done)
-                done += steps
-                ranks = _advance(graph, weights, ranks, beta, steps)
-                state.replace(ranks.select("page", "rank"), {"iteration": done, "parameters": parameters})
+    if done == k:
+        return state.read()
+    with open_graph(edges) as graph:
+        weights = _even_weights(graph)
+        routes = _routes(graph, weights)
+        while done < k:
+            steps = min(CHECKPOINT_INTERVAL, k - done)
+            start = state.read() if done else weights.selectExpr("page", "weight AS rank")
+            ranks = weights.join(_iterate(routes, start, rank_sql, steps), "page", "left")
+            done += steps
+            progress = {"iteration": done, "parameters": parameters}
+            state.replace(ranks.selectExpr("page", f"{rank_sql} AS rank"), progress)
     return state.read()

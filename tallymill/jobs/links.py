@@ -3,14 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill import files
 from tallymill.graph import pagerank
 from tallymill.jobs.result import JobResult, compute_and_count
 from tallymill.operators import links
 from tallymill.operators.integrity import require_empty
-from tallymill.sinks.parquet import write_table
+from tallymill.sinks.parquet import write_and_count, write_parts
 from tallymill.sinks.text import write_results
 from tallymill.sources.adjacency import kept_lines, parse_adjacency, read_adjacency
 from tallymill.sources.lines import read_league, read_lines, read_numbered_lines, split_paths
@@ -110,14 +109,18 @@ def pagerank_resume(
 
 
 def adjacency_load(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
-    """Load a crawl into the tables pages and links under the output path, and its bad lines into quarantine."""
+    """Load a crawl into typed tables under the output path.
+
+    Readable lines go to lines/part=pages and, with one row per link, to links. Bad lines go with their text to
+    lines/part=quarantine.
+    """
     files.require_absent(spark, output_path)
-    lines = parse_adjacency(read_numbered_lines(spark, input_path))
-    crawl = kept_lines(lines)
-    tables = {
-        "pages": crawl.select("page").distinct(),
-        "links": links.explode_edges(crawl),
-        "quarantine": lines.where(F.col("status") == "rejected").select("line_id", "line"),
-    }
-    sizes = {f"{name}_rows": write_table(rows, files.join(output_path, name)) for name, rows in tables.items()}
-    return JobResult(lines.select("line_id", "status", "page", "links"), sizes)
+    typed = ["line_id", "status", "page", "links"]
+    routed = parse_adjacency(read_numbered_lines(spark, input_path)).selectExpr(
+        *typed,
+        "if(status = 'rejected', line, NULL) AS line",
+        "CASE status WHEN 'ok' THEN 'pages' WHEN 'rejected' THEN 'quarantine' ELSE 'blank' END AS part",
+    )
+    lines, sizes = write_parts(routed, files.join(output_path, "lines"), ["pages", "quarantine", "blank"])
+    n_links = write_and_count(links.explode_edges(kept_lines(lines)), files.join(output_path, "links"))
+    return JobResult(lines.select(*typed), {**sizes, "links_rows": n_links})

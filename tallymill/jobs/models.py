@@ -8,7 +8,7 @@ from tallymill.jobs.result import JobResult
 from tallymill.models import questions, topics, visits
 from tallymill.models.supervised import classification_quality
 from tallymill.operators.words import word_sequences
-from tallymill.sinks.parquet import write_and_reload, write_table
+from tallymill.sinks.parquet import write_and_count, write_table
 from tallymill.sources.dataset import read_as
 from tallymill.sources.lines import read_delimiters, read_stop_words
 
@@ -17,7 +17,7 @@ def question_solved_model(spark: SparkSession, qa_posts_path: str, output_path:
     """Learn how likely a question is to be solved. Writes model and predictions under the output path."""
     files.require_absent(spark, output_path)
     scored = questions.question_solved_model(read_as(spark, qa_posts_path, "qa_posts"), files.join(output_path, "model"))
-    scored = write_and_reload(scored, files.join(output_path, "predictions"))
+    scored = write_table(scored, files.join(output_path, "predictions"))
     return JobResult(scored, classification_quality(scored, "solved", "p_solved"))
 
 
@@ -25,7 +25,7 @@ def no_show_model(spark: SparkSession, visitor_log_path: str, output_path: str)
     """Learn how likely a booked visitor is not to come. Writes model and predictions under the output path."""
     files.require_absent(spark, output_path)
     scored = visits.no_show_model(read_as(spark, visitor_log_path, "visitor_log"), files.join(output_path, "model"))
-    scored = write_and_reload(scored, files.join(output_path, "predictions"))
+    scored = write_table(scored, files.join(output_path, "predictions"))
     return JobResult(scored, classification_quality(scored, "no_show", "p_no_show"))
 
 
@@ -34,7 +34,7 @@ def arrival_delay_model(spark: SparkSession, visitor_log_path: str, output_path:
     files.require_absent(spark, output_path)
     log = read_as(spark, visitor_log_path, "visitor_log")
     scored = visits.arrival_delay_model(log, files.join(output_path, "model"))
-    scored = write_and_reload(scored, files.join(output_path, "predictions"))
+    scored = write_table(scored, files.join(output_path, "predictions"))
     return JobResult(scored, visits.delay_quality(scored))
 
 
@@ -42,8 +42,8 @@ def question_clusters(spark: SparkSession, qa_posts_path: str, output_path: str,
     """Group questions into k kinds. Writes questions and centres under the output path."""
     files.require_absent(spark, output_path)
     clustered, centres = questions.question_clusters(read_as(spark, qa_posts_path, "qa_posts"), k)
-    metrics = {"clusters": write_table(centres, files.join(output_path, "centres"))}
-    return JobResult(write_and_reload(clustered, files.join(output_path, "questions")), metrics)
+    metrics = {"clusters": write_and_count(centres, files.join(output_path, "centres"))}
+    return JobResult(write_table(clustered, files.join(output_path, "questions")), metrics)
 
 
 def title_topics(
@@ -53,13 +53,13 @@ def title_topics(
     stop_words_path: str,
     delimiters_path: str,
     *,
-    n_topics: int = 8,
+    n_topics: int = 12,
 ) -> JobResult:
     """Learn topics from title words. Writes topics, with their leading words, and pages under the output path."""
     files.require_absent(spark, output_path)
     titles = read_as(spark, page_titles_path, "page_titles")
     rules = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
     pages, summary = topics.title_topics(word_sequences(titles, "page_id", "title", *rules), n_topics)
-    summary = write_and_reload(summary, files.join(output_path, "topics"))
-    pages = write_and_reload(titles.select("page_id").join(pages, "page_id", "left"), files.join(output_path, "pages"))
+    summary = write_table(summary, files.join(output_path, "topics"))
+    pages = write_table(titles.select("page_id").join(pages, "page_id", "left"), files.join(output_path, "pages"))
     return JobResult(pages.join(F.broadcast(summary), "topic", "left").select(*pages.columns, "leading_words"))

@@ -1,42 +1,41 @@
 """Jobs over the posts export."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tallymill import files
 from tallymill.jobs.result import JobResult, compute_and_count
 from tallymill.operators import posts
 from tallymill.scratch import checkpoint
 from tallymill.sinks.layouts import render_report
-from tallymill.sinks.parquet import write_table
+from tallymill.sinks.parquet import write_parts
 from tallymill.sinks.text import fits_one_file, write_results
 from tallymill.sources.lines import read_numbered_lines
 from tallymill.sources.posts import POST_COLUMNS, parse_posts, read_posts
 
 
 def _report_tags(spark: SparkSession, input_path: str, output_path: str, answers: str, layout: str) -> JobResult:
-    stats, metrics = compute_and_count(
+    lines, metrics = compute_and_count(
         posts.threads(read_posts(spark, input_path)),
-        lambda threads: posts.tag_stats(threads.where("asked"), answers),
+        lambda threads: render_report(posts.tag_stats(threads.where("asked"), answers), layout),
         questions="count_if(asked)",
-        answers_without_question=f"coalesce(sum(if(asked, 0, {posts.answer_column(answers)})), 0)",
+        answers_without_question=f"sum(if(asked, 0, {posts.answer_column(answers)}))",
     )
-    report = render_report(posts.rank_tags(stats), layout)
-    single_file = fits_one_file(render_report(stats, layout), "report_line")
-    write_results(report, output_path, ["report_line"], order=["position"], single_file=single_file, replace=True)
-    return JobResult(report, metrics)
+    report = posts.rank_tags(lines.coalesce(1) if fits_one_file(lines, "report_line") else lines)
+    write_results(report, output_path, ["report_line"], replace=True)
+    return JobResult(report.select(*lines.columns[:-1], "position", "report_line"), metrics)
 
 
 def tag_report(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write each tag's solved and unsolved questions with their mean number of replies, to two decimals.
 
-    Every post that is no question counts as a reply. An existing output is replaced.
+    Every post that is no question counts as a reply. The report is one file up to a gigabyte, and replaces an
+    existing output.
     """
     return _report_tags(spark, input_path, output_path, "non_question", "tag_rounded")
 
 
 def tag_report_type_2(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
-    """Write the tag report counting only true answers, with unrounded means. An existing output is replaced."""
+    """Write the tag report counting only true answers, with unrounded means. Otherwise like tag_report."""
     return _report_tags(spark, input_path, output_path, "type_2", "tag_plain")
 
 
@@ -49,13 +48,11 @@ def dangling_answers(spark: SparkSession, input_path: str, output_path: str, *,
 
 
 def posts_load(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
-    """Load the export into the typed table posts under the output path, and rejected lines into quarantine."""
-    files.require_absent(spark, output_path)
+    """Load the export into the typed table part=posts, and rejected lines with their text into part=quarantine."""
     lines = posts.classify_posts(parse_posts(read_numbered_lines(spark, input_path)))
-    typed = lines.select("line_id", "kind", *POST_COLUMNS, "question_id", "solved")
-    rejected = F.col("kind") == "rejected"
-    metrics = {
-        "posts_rows": write_table(typed.where(~rejected), files.join(output_path, "posts")),
-        "quarantine_rows": write_table(lines.where(rejected).select("line_id", "line"), files.join(output_path, "quarantine")),
-    }
-    return JobResult(typed, metrics)
+    typed = ["line_id", "kind", *POST_COLUMNS, "question_id", "solved"]
+    routed = lines.selectExpr(
+        *typed, "if(kind = 'rejected', line, NULL) AS line", "if(kind = 'rejected', 'quarantine', 'posts') AS part"
+    )
+    written, sizes = write_parts(routed, output_path, ["posts", "quarantine"])
+    return JobResult(written.select(*typed), sizes)

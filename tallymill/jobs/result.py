@@ -41,4 +41,5 @@ def compute_and_count(
     watched = rows.observe(observation, *(F.expr(f"{counter} AS {name}") for name, counter in counters.items()))
     with sql_settings(rows.sparkSession, _KEEP_EMPTY_STAGES):
         table = checkpoint(compute(watched))
-    return table, observation.get
+    counted = observation.get
+    return table, {name: counted[name] or 0 for name in counters}

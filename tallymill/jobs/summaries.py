@@ -1,22 +1,27 @@
-"""Jobs that keep one small summary per delivery of the visitor log, so that reports need not read the log again."""
+"""Jobs that reduce the visitor log to small tables, and jobs that report from those without reading the log again."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import files
 from tallymill.jobs.result import JobResult
-from tallymill.operators import punctuality
+from tallymill.operators import punctuality, sampling, sketches
 from tallymill.scratch import checkpoint
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sinks.layouts import render_report
+from tallymill.sinks.parquet import write_table
 from tallymill.sinks.text import write_results
 from tallymill.sources.dataset import read_as
+from tallymill.sources.lines import split_paths
 
 
 def _summaries(spark: SparkSession, table_path: str) -> KeyedTable:
     return KeyedTable(spark, table_path, ["delivered_on"])
 
 
+def _stored_hours(table: KeyedTable) -> DataFrame:
+    return table.read().where("hour IS NOT NULL")
+
+
 def hourly_punctuality_store(spark: SparkSession, visitor_log_path: str, table_path: str) -> JobResult:
     """Store the hourly summary of each delivery in a Parquet table of visits, replacing only those deliveries."""
     log = read_as(spark, visitor_log_path, "visitor_log")
@@ -25,13 +30,38 @@ def hourly_punctuality_store(spark: SparkSession, visitor_log_path: str, table_p
     deliveries = log.select("delivered_on").distinct().join(hours, "delivered_on", "left")
     table = _summaries(spark, table_path)
     table.upsert(deliveries)
-    return JobResult(table.read().where(F.col("hour").isNotNull()))
+    return JobResult(_stored_hours(table))
 
 
 def hourly_punctuality_merge(spark: SparkSession, table_path: str, output_path: str) -> JobResult:
     """Write the hourly punctuality report of all stored deliveries, from their summaries alone."""
     files.require_absent(spark, output_path)
-    summaries = _summaries(spark, table_path).read().where(F.col("hour").isNotNull())
-    merged = checkpoint(punctuality.merge_hourly_punctuality(summaries))
+    merged = checkpoint(punctuality.merge_hourly_punctuality(_stored_hours(_summaries(spark, table_path))))
     write_results(render_report(merged, "hourly"), output_path, ["report_line"], order=["hour"], single_file=True)
     return JobResult(merged)
+
+
+def visitor_sketches_store(spark: SparkSession, visitor_log_path: str, output_path: str) -> JobResult:
+    """Write a sketch of the visitors of each host and delivery in a Parquet table of visits."""
+    log = read_as(spark, visitor_log_path, "visitor_log")
+    return JobResult(write_table(sketches.visitor_sketches(log), output_path))
+
+
+def visitor_sketches_merge(spark: SparkSession, sketch_paths: str, output_path: str) -> JobResult:
+    """Write the estimated visitors per host and overall, from a comma-separated list of stored sketches."""
+    stored = spark.read.schema(sketches.VISITOR_SKETCHES_SCHEMA).parquet(*split_paths(sketch_paths))
+    return JobResult(write_table(sketches.distinct_visitors(stored), output_path))
+
+
+def visit_sample_store(
+    spark: SparkSession, visitor_log_path: str, output_path: str, *, seed: int = 42, fraction: float = 0.1
+) -> JobResult:
+    """Write every incomplete visit of a Parquet table and a random share of the others, each with its weight."""
+    log = read_as(spark, visitor_log_path, "visitor_log")
+    return JobResult(write_table(sampling.sample_visits(log, fraction, seed, "row_id"), output_path))
+
+
+def visit_sample_estimates(spark: SparkSession, sample_path: str, output_path: str) -> JobResult:
+    """Write each host's estimated bookings, from a stored sample alone."""
+    sample = spark.read.schema(sampling.WEIGHTED_HOSTS_SCHEMA).parquet(sample_path)
+    return JobResult(write_table(sampling.estimate_host_visits(sample), output_path))

@@ -1,4 +1,4 @@
-"""Jobs over page titles, one title per line."""
+"""Jobs over page titles. The counting jobs read one title per line."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +7,15 @@ from tallymill import files
 from tallymill.jobs.result import JobResult
 from tallymill.operators import words
 from tallymill.scratch import checkpoint
-from tallymill.sinks.text import write_results
-from tallymill.sources.lines import read_delimiters, read_lines, read_stop_words
+from tallymill.sinks.parquet import write_table
+from tallymill.sinks.text import write_kv_text, write_results
+from tallymill.sources.dataset import read_as
+from tallymill.sources.lines import read_delimiters, read_kv_text, read_lines, read_stop_words
 
 
 def _count_words(spark: SparkSession, input_path: str, stop_words_path: str, delimiters_path: str) -> DataFrame:
-    titles = read_lines(spark, input_path, column="title")
-    return words.word_count(titles, "line", read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path))
+    delimiters, stop_words = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
+    return words.word_count(read_lines(spark, input_path, column="title"), "line", delimiters, stop_words)
 
 
 def title_word_count(
@@ -42,5 +44,23 @@ def top_title_word_stats(
     """Write the integer mean, sum, minimum, maximum and variance of the top n title words' counts."""
     files.require_absent(spark, output_path)
     stats = checkpoint(words.top_word_stats(_count_words(spark, input_path, stop_words_path, delimiters_path), n))
-    write_results(stats, output_path, order=[F.array_position(F.lit(words.STATISTICS), F.col("stat"))], single_file=True)
+    place = F.array_position(F.lit(words.STATISTICS), F.col("stat"))
+    write_results(stats, output_path, order=[place], single_file=True)
     return JobResult(stats)
+
+
+def title_word_index(
+    spark: SparkSession, page_titles_path: str, output_path: str, stop_words_path: str, delimiters_path: str
+) -> JobResult:
+    """Write the index from words to pages for a Parquet table of titles. Each of its files is sorted by word."""
+    files.require_absent(spark, output_path)
+    titles = read_as(spark, page_titles_path, "page_titles")
+    delimiters, stop_words = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
+    index = words.word_index(words.word_sequences(titles, "page_id", "title", delimiters, stop_words))
+    return JobResult(write_table(index.sortWithinPartitions("word"), output_path))
+
+
+def title_export(spark: SparkSession, page_titles_path: str, output_path: str, *, replace: bool = False) -> JobResult:
+    """Write a Parquet table of titles as lines of page id, tab and title. The result is those lines, read back."""
+    write_kv_text(read_as(spark, page_titles_path, "page_titles"), output_path, "page_id", "title", replace=replace)
+    return JobResult(read_kv_text(spark, output_path))

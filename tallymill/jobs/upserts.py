@@ -16,7 +16,7 @@ from tallymill.jobs.result import JobResult
 from tallymill.operators import links, posts, visits
 from tallymill.operators.integrity import fingerprint
 from tallymill.sinks.keyed_table import KeyedTable
-from tallymill.sinks.parquet import write_table
+from tallymill.sinks.parquet import write_and_count
 from tallymill.sources.adjacency import kept_lines, parse_adjacency
 from tallymill.sources.dataset import read_as
 from tallymill.sources.lines import read_lines
@@ -55,7 +55,7 @@ def _apply(
         metrics = {}
         if set_aside:
             quarantine_path = files.join(table.path, f"quarantine/{uuid4().hex}")
-            metrics = {"quarantine_path": quarantine_path, "quarantine_rows": write_table(set_aside(lines), quarantine_path)}
+            metrics = {"quarantine_path": quarantine_path, "quarantine_rows": write_and_count(set_aside(lines), quarantine_path)}
         applied = {**applied, delivery: metrics}
         table.upsert(_stamped(changes(lines, stored), delivery), {"deliveries": applied})
     action = F.when(F.col("delivery") == delivery, F.col("action")).otherwise("kept")

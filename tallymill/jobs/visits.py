@@ -1,7 +1,6 @@
 """Jobs over the raw visitor log."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tallymill import files
 from tallymill.jobs.result import JobResult, compute_and_count
@@ -11,12 +10,13 @@ from tallymill.operators.ranking import with_position
 from tallymill.operators.sampling import sample_visits
 from tallymill.scratch import checkpoint
 from tallymill.sinks.layouts import render_report
-from tallymill.sinks.parquet import write_table
+from tallymill.sinks.parquet import write_parts
 from tallymill.sinks.text import fits_one_file, write_results
 from tallymill.sources.lines import read_numbered_lines
 from tallymill.sources.visits import parse_visits, read_visits
 
-TYPED_COLUMNS = ["last_name", "first_name", "middle_name", "host_last", "host_first", "arrival_ts", "made_ts", "appt_ts"]
+_NAME_COLUMNS = ["last_name", "first_name", "middle_name", "host_last", "host_first"]
+_TYPED_COLUMNS = ["line_id", "status", *_NAME_COLUMNS, "arrival_ts", "made_ts", "appt_ts"]
 
 
 def top_visit_pairs(spark: SparkSession, input_path: str, output_path: str, *, n: int = 10) -> JobResult:
@@ -63,7 +63,8 @@ def visit_sample(
     files.require_absent(spark, output_path)
     log = parse_visits(read_numbered_lines(spark, input_path))
     sample = checkpoint(sample_visits(log, fraction, seed, "line_id").select("line_id", "line", "incomplete"))
-    write_results(sample, output_path, ["line"], order=["line"], single_file=fits_one_file(sample, "line"))
+    # Sorting by the id as well lets a mass of equal lines span several ranges.
+    write_results(sample, output_path, ["line"], order=["line", "line_id"], single_file=fits_one_file(sample, "line"))
     return JobResult(sample)
 
 
@@ -90,18 +91,16 @@ def visit_lines_sorted(spark: SparkSession, input_path: str, output_path: str) -
 
 
 def visit_log_load(spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False) -> JobResult:
-    """Load the log into the typed table visits under the output path, and damaged lines into quarantine.
+    """Load the log into the typed table part=visits, and damaged lines with their text into part=quarantine.
 
     A strict run fails on a damaged line before it writes anything.
     """
     files.require_absent(spark, output_path)
     log = visits.check_visits(parse_visits(read_numbered_lines(spark, input_path)))
-    ok = F.col("status") == "ok"
-    damaged = log.where(~ok).select("line_id", "status", "line")
     if strict:
-        require_empty(damaged, "lines are damaged")
-    metrics = {
-        "visits_rows": write_table(log.where(ok).select("line_id", *TYPED_COLUMNS), files.join(output_path, "visits")),
-        "quarantine_rows": write_table(damaged, files.join(output_path, "quarantine")),
-    }
-    return JobResult(log.select("line_id", "status", *TYPED_COLUMNS), metrics)
+        require_empty(log.where("status != 'ok'").select("line_id", "status", "line"), "lines are damaged")
+    routed = log.selectExpr(
+        *_TYPED_COLUMNS, "if(status = 'ok', NULL, line) AS line", "if(status = 'ok', 'visits', 'quarantine') AS part"
+    )
+    written, sizes = write_parts(routed, output_path, ["visits", "quarantine"])
+    return JobResult(written.select(*_TYPED_COLUMNS), sizes)

@@ -2,23 +2,22 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.models.supervised import LinearModel, is_test
 from tallymill.operators.posts import scored_questions
-from tallymill.scratch import checkpoint, checkpoint_and_measure
+from tallymill.scratch import checkpoint, save_and_measure
 
-SOLVED = LinearModel(
-    "solved", ["tag", "answered", "answers", "score", "best_score", "mean_score"], logistic=True, shrinkage=2.0
-)
+_MEASURES = ["n_answers", "score", "best_score", "mean_score"]
+SOLVED = LinearModel("solved", ["tag", "answered", *_MEASURES], logistic=True, shrinkage=2.0)
 
 COORDINATES = ["score", "n_answers", "best_score"]
 
 
-def signed_log(column: str) -> Column:
-    """``sign(x) * ln(1 + |x|)``, which tames the long tails of votes and counts. Null gives 0."""
-    return F.expr(f"coalesce(sign({column}) * log1p(abs(double({column}))), 0D)")
+def _signed_log(column: str) -> str:
+    """SQL for ``sign(x) * ln(1 + |x|)``, which tames the long tails of votes and counts. Null gives 0."""
+    return f"coalesce(sign({column}) * log1p(abs(double({column}))), 0D)"
 
 
 def question_solved_model(posts: DataFrame, model_path: str) -> DataFrame:
@@ -29,8 +28,7 @@ def question_solved_model(posts: DataFrame, model_path: str) -> DataFrame:
         is_test("question_id"),
         "tag",
         (F.col("n_answers") > 0).alias("answered"),
-        signed_log("n_answers").alias("answers"),
-        *(signed_log(name).alias(name) for name in ("score", "best_score", "mean_score")),
+        *(F.expr(_signed_log(name)).alias(name) for name in _MEASURES),
     )
     examples = checkpoint(examples)
     SOLVED.fit(examples, model_path)
@@ -38,14 +36,15 @@ def question_solved_model(posts: DataFrame, model_path: str) -> DataFrame:
 
 
 def question_clusters(posts: DataFrame, k: int = 8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Group questions by k-means over the standardised ``signed_log`` of their ``COORDINATES``.
+    """Group questions by k-means over the standardised signed logarithms of their ``COORDINATES``.
 
     Return ``(question_id, score, n_answers, best_score, cluster)`` and ``(cluster, size, centre)``. The coordinates
     are small integers, so the fit runs on the few different points, weighted by their number of questions.
     """
     questions = scored_questions(posts).select("question_id", *COORDINATES).fillna(0)
-    questions, spreads = checkpoint_and_measure(questions, **{name: F.stddev_pop(signed_log(name)) for name in COORDINATES})
-    axes = [signed_log(name) / spread if spread else F.lit(0.0) for name, spread in spreads.items()]
+    deviations = {name: f"stddev_pop({_signed_log(name)})" for name in COORDINATES}
+    questions, spreads = save_and_measure(questions, **deviations)
+    axes = [F.expr(_signed_log(name)) / spread if spread else F.lit(0.0) for name, spread in spreads.items()]
     vector = array_to_vector(F.array(*axes))
 
     if any(spreads.values()):

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.scratch import checkpoint_and_measure
+from tallymill.scratch import save_and_measure
 
 # Categories are hashed into a fixed number of slots, so the model's size is bounded and unseen ones need no rule.
 MIN_SLOTS = 1 << 13
@@ -40,7 +40,7 @@ class LinearModel:
     def fit(self, examples: DataFrame, path: str) -> None:
         """Fit to the labelled rows that are not ``is_test`` and save the model at ``path``."""
         training = examples.where(~F.col("is_test")).select(F.col(self.label).cast("double").alias("label"), *self.features)
-        training, measured = checkpoint_and_measure(training.dropna(subset="label"), rows=F.count("*"))
+        training, measured = save_and_measure(training.dropna(subset="label"), rows="count(*)")
         Pipeline(stages=self._stages(measured["rows"])).fit(training).save(path)
 
     def predict(self, examples: DataFrame, path: str) -> DataFrame:

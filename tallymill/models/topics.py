@@ -2,69 +2,80 @@
 
 A title is too short to mix topics, so each belongs to one. Pages and words form a bipartite graph, and an
 iteration is one pass over it in each direction. The model stays a distributed table, so no word is left out to
-keep the vocabulary small.
+keep the vocabulary small. Both kinds of node carry one column per topic.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.link_graph import LinkGraph, open_graph
+from tallymill.graph.link_graph import Routes, open_graph
 from tallymill.operators.ranking import top_k_per_group
-from tallymill.scratch import checkpoint, checkpoint_and_measure
+from tallymill.scratch import checkpoint, save_and_measure
 
 # Every word counts as if it also stood in this many titles of no particular topic, which keeps rare words quiet.
 SMOOTHING = 5.0
+# At the start each word leans to the topics at random, by at most this much in log odds.
+FIRST_LEANING = 0.5
 
 
 def title_topics(
-    sequences: DataFrame, n_topics: int = 8, iterations: int = 20, n_leading: int = 10, seed: int = 42
+    sequences: DataFrame, n_topics: int = 12, iterations: int = 12, n_leading: int = 10, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
     """Learn topics from ``(page_id, words)``.
 
     Return ``(page_id, topic, probability)`` for the pages that have words, and ``(topic, share, leading_words)``.
     A topic's leading words are those it holds most in excess of its share, so words common to all lead none.
+    Ask for a few more topics than you expect: a spare one splits a subject, while a missing one mixes two.
     """
     if n_topics < 2:
         raise ValueError(f"at least two topics are needed, not {n_topics}")
     topics = [f"topic_{i}" for i in range(n_topics)]
     edges = checkpoint(sequences.selectExpr("string(page_id) AS src", "explode(array_distinct(words)) AS dst"))
     with open_graph(edges) as graph:
-        first_guess = (f"double(pmod(xxhash64(page, {seed}), {n_topics}) = {i}) AS {name}" for i, name in enumerate(topics))
-        pages, shares = _settled(graph.pages.where("n_out > 0").selectExpr("page", "n_out AS length", *first_guess), topics)
-        for _ in range(iterations):
-            pages, shares = _settled(_memberships(graph, _word_counts(graph, pages, topics), shares), topics)
-        summary = checkpoint(_describe(_word_counts(graph, pages, topics), shares, n_leading))
-    best = f"greatest({', '.join(topics)})"
-    topic = f"int(array_position(array({', '.join(topics)}), {best}) - 1)"
-    return pages.selectExpr("bigint(page) AS page_id", f"{topic} AS topic", f"{best} AS probability"), summary
+        to_words, to_pages = graph.routes(), graph.routes(backward=True)
+        words = graph.pages.select("page")
+        evidence = {name: f"pmod(xxhash64(page, '{name}', {seed}), 1000) / 1000 * {FIRST_LEANING}D" for name in topics}
+        for _ in range(iterations + 1):
+            pages, shares = _with_shares(_memberships(to_pages, words, evidence), topics)
+            words = _sum_by_page(to_words.send(pages, **{name: name for name in topics}), topics)
+            evidence = {name: f"ln({name} / {share}D + {SMOOTHING}D)" for name, share in shares.items()}
+        summary = checkpoint(_describe(words, shares, n_leading))
+    likeliest = pages.selectExpr("bigint(page) AS page_id", f"array({', '.join(topics)}) AS p").selectExpr(
+        "page_id", "int(array_position(p, array_max(p)) - 1) AS topic", "array_max(p) AS probability"
+    )
+    return likeliest, summary
 
 
-def _settled(pages: DataFrame, topics: list[str]) -> tuple[DataFrame, dict[str, float]]:
-    """Checkpoint the pages' memberships and measure each topic's share of all words."""
-    pages, sizes = checkpoint_and_measure(pages, **{name: F.expr(f"coalesce(sum({name} * length), 0) + 1") for name in topics})
-    return pages, {name: size / sum(sizes.values()) for name, size in sizes.items()}
+def _sum_by_page(messages: DataFrame, topics: Iterable[str]) -> DataFrame:
+    sums = [f"sum({name}) AS {name}" for name in topics]
+    return messages.groupBy("page").agg(F.expr("count(*) AS length"), *map(F.expr, sums))
 
 
-def _word_counts(graph: LinkGraph, pages: DataFrame, topics: list[str]) -> DataFrame:
-    """How many titles of each topic hold each word."""
-    return graph.send(pages).groupBy("page").agg(*(F.expr(f"sum({name}) AS {name}") for name in topics))
+def _memberships(to_pages: Routes, words: DataFrame, evidence: Mapping[str, str]) -> DataFrame:
+    """The probability of each topic for each page, from the log odds that its words give."""
+    scores = _sum_by_page(to_pages.send(words, **evidence), evidence)
+    odds = scores.selectExpr("*", f"greatest({', '.join(evidence)}) AS top").selectExpr(
+        "page", "length", *(f"exp({name} - top) AS {name}" for name in evidence)
+    )
+    return odds.selectExpr("*", f"{' + '.join(evidence)} AS total").selectExpr(
+        "page", "length", *(f"{name} / total AS {name}" for name in evidence)
+    )
 
 
-def _memberships(graph: LinkGraph, counts: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """The probability of each topic for each page, given its words."""
-    evidence = counts.selectExpr("page", *(f"ln({name} / {share}D + {SMOOTHING}D) AS {name}" for name, share in shares.items()))
-    sums = (F.expr(f"sum({name}) AS {name}") for name in shares)
-    scores = graph.send(evidence, backward=True).groupBy("page").agg(F.expr("count(*) AS length"), *sums)
-    odds = scores.selectExpr("page", "length", *(f"exp({name} - greatest({', '.join(shares)})) AS {name}" for name in shares))
-    return odds.selectExpr("page", "length", *(f"{name} / ({' + '.join(shares)}) AS {name}" for name in shares))
+def _with_shares(pages: DataFrame, topics: Iterable[str]) -> tuple[DataFrame, dict[str, float]]:
+    """Checkpoint the pages' memberships and measure each topic's share of all words."""
+    pages, sizes = save_and_measure(pages, **{name: f"coalesce(sum({name} * length), 0) + 1" for name in topics})
+    return pages, {name: size / sum(sizes.values()) for name, size in sizes.items()}
 
 
-def _describe(counts: DataFrame, shares: dict[str, float], n_leading: int) -> DataFrame:
-    total = " + ".join(shares)
+def _describe(words: DataFrame, shares: Mapping[str, float], n_leading: int) -> DataFrame:
     per_topic = ", ".join(
-        f"struct({i} AS topic, {share}D AS share, {name} - {share}D * ({total}) AS excess)"
+        f"struct({i} AS topic, {share}D AS share, {name} - {share}D * length AS excess)"
         for i, (name, share) in enumerate(shares.items())
     )
-    excess = counts.selectExpr("page AS word", f"inline(array({per_topic}))")
+    excess = words.selectExpr("page AS word", f"inline(array({per_topic}))")
     leading = top_k_per_group(excess, ["topic"], [F.desc("excess"), "word"], n_leading)
-    return leading.groupBy("topic", "share").agg(F.expr("sort_array(collect_list(struct(position, word))).word AS leading_words"))
+    in_order = F.expr("sort_array(collect_list(struct(position, word))).word AS leading_words")
+    return leading.groupBy("topic", "share").agg(in_order)

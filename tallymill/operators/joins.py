@@ -5,12 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is split into slices of about this size.
+# A key with more rows than this is hot, and is split into slices of about this size.
 ROWS_PER_SLICE = 250_000
 # Only the heaviest keys are split, which bounds the broadcast. Any other key has under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
 
+def is_hot(n_rows: int | None) -> bool:
+    """Whether a key with that many rows has to be split."""
+    return (n_rows or 0) > ROWS_PER_SLICE
+
+
+def hot_keys(sizes: DataFrame) -> DataFrame:
+    """The hot keys with their numbers of slices, given two columns: each key and its number of rows."""
+    heaviest = sizes.toDF("_hot", "_size").where(f"_size > {ROWS_PER_SLICE}").orderBy(F.desc("_size"), "_hot")
+    return heaviest.limit(MAX_HOT_KEYS).selectExpr("_hot", f"int(ceil(_size / {ROWS_PER_SLICE})) AS _slices")
+
+
+def _with_slice(df: DataFrame, key: str, hot: DataFrame, expression: str) -> DataFrame:
+    joined = df.join(F.broadcast(hot), F.expr(f"`{key}` <=> _hot"), "left")
+    return joined.select(*df.columns, F.expr(f"{expression} AS _slice"))
+
+
+def in_one_slice(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    """Add ``_slice``: 0 for an ordinary key, and for one of the ``hot_keys`` the slice that ``salt`` picks."""
+    return _with_slice(rows, key, hot, f"int(pmod({salt}, coalesce(_slices, 1)))")
+
+
+def in_every_slice(lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``_slice``, repeating the rows of the ``hot_keys`` once for each of their slices."""
+    return _with_slice(lookup, key, hot, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
@@ -24,26 +50,13 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
-    sizes = (rows.groupBy(key).count() if sizes is None else sizes).toDF(key, "_size")
-    heaviest = sizes.where(f"_size > {ROWS_PER_SLICE}").orderBy(F.desc("_size"), key).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(heaviest.selectExpr(f"`{key}` AS _hot", f"int(ceil(_size / {ROWS_PER_SLICE})) AS _slices"))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-
-    def with_slice(df: DataFrame, expression: str) -> DataFrame:
-        return df.join(hot, is_hot, "left").withColumn("_slice", F.expr(expression)).drop("_hot", "_slices")
-
+    hot = hot_keys(rows.groupBy(key).count() if sizes is None else sizes)
     # Unlike a hash of the row the partition number separates exact copies; unlike rand() it survives a retry.
-    spread = with_slice(rows, "pmod(spark_partition_id(), coalesce(_slices, 1))")
-    repeated = with_slice(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return spread.join(repeated, [key, "_slice"], how).drop("_slice")
-
-
-def has_at_most(df: DataFrame, n_rows: int) -> bool:
-    """Whether ``df`` has at most ``n_rows`` rows: the check to make before broadcasting narrow rows."""
-    return df.count() <= n_rows
+    spread = in_one_slice(rows, key, hot, "spark_partition_id()")
+    return spread.join(in_every_slice(lookup, key, hot), [key, "_slice"], how).drop("_slice")
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) the rows whose key occurs in ``keys``. Null matches null."""
-    other = keys.select(*key).toDF(*(f"_other_{name}" for name in key))
-    return rows.join(other, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+    other = keys.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
+    return rows.join(other, F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)), how)

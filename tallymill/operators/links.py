@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.integrity import require_empty
-from tallymill.operators.joins import has_at_most, salted_join
+from tallymill.operators.joins import salted_join
 from tallymill.operators.ranking import count_standings, rank_by_count, top_k
 from tallymill.scratch import checkpoint
 
@@ -41,11 +41,12 @@ def _sum_if(condition: str, value: str) -> Column:
 
 
 def link_counts(edges: DataFrame) -> DataFrame:
-    """Return ``(page, n_in, n_out)`` for every page, fetched or only linked to."""
-    return (
-        _link_ends(edges)
-        .groupBy("page")
-        .agg(F.expr("count_if(NOT outgoing) AS n_in"), F.expr("count_if(outgoing AND dst IS NOT NULL) AS n_out"))
+    """Return ``(page, n_in, n_out, self_linked)`` for every page, fetched or only linked to."""
+    ends = _link_ends(edges)
+    return ends.groupBy("page").agg(
+        F.expr("count_if(NOT outgoing) AS n_in"),
+        F.expr("count_if(outgoing AND dst IS NOT NULL) AS n_out"),
+        F.expr("bool_or(src <=> dst) AS self_linked"),
     )
 
 
@@ -140,7 +141,7 @@ def dangling_links(adjacency: DataFrame, strict: bool = False) -> DataFrame:
 def league_links(edges: DataFrame, league: DataFrame) -> DataFrame:
     """The edges whose target is a ``page`` of the league, from any source."""
     members = league.select(F.col("page").alias("dst")).distinct()
-    if has_at_most(league, MAX_BROADCAST_MEMBERS):
+    if league.count() <= MAX_BROADCAST_MEMBERS:
         return edges.join(F.broadcast(members), "dst", "left_semi").select(*edges.columns)
     return salted_join(edges, members, "dst", "left_semi").select(*edges.columns)
 
@@ -148,7 +149,7 @@ def league_links(edges: DataFrame, league: DataFrame) -> DataFrame:
 def league_counts(edges: DataFrame, league: DataFrame, include_unlinked: bool = False) -> DataFrame:
     """Return ``(page, n)``, the incoming links of the members that have any, or of all with ``include_unlinked``."""
     members = league.select("page").distinct()
-    if has_at_most(league, MAX_BROADCAST_MEMBERS):
+    if league.count() <= MAX_BROADCAST_MEMBERS:
         counts = in_degree(edges.join(F.broadcast(members.toDF("dst")), "dst", "left_semi"))
     else:
         counts = in_degree(edges).join(members, "page")
@@ -168,15 +169,16 @@ def link_lists(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("page")).agg(F.sort_array(F.collect_list("dst")).alias("links"))
 
 
-def link_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Return ``(src, dst, change)`` for the links ``added`` or ``removed`` on the pages that ``new`` fetched.
+def link_changes(old_edges: DataFrame, new_adjacency: DataFrame) -> DataFrame:
+    """Return ``(src, dst, change)`` for the links ``added`` or ``removed`` on the pages that the new crawl fetched.
 
-    Both crawls are edges and are compared as sets.
+    The crawls are compared as sets, in one aggregate. Only their differences are kept for the rest.
     """
-    both = old.selectExpr("src", "dst", "false AS is_new").union(new.selectExpr("src", "dst", "true AS is_new"))
+    # Every new line also gives a row without a target, which marks its page as fetched again.
+    new = new_adjacency.selectExpr("page AS src", "explode(array_append(links, NULL)) AS dst", "true AS is_new")
+    both = old_edges.selectExpr("src", "dst", "false AS is_new").where("dst IS NOT NULL").union(new)
     links = both.groupBy("src", "dst").agg(F.max("is_new").alias("in_new"), F.min("is_new").alias("only_new"))
-    links = checkpoint(links)
-    pages = links.groupBy("src").agg(F.count("*").alias("size"), F.max("in_new").alias("fetched"))
-    differences = links_only(links).where("only_new OR NOT in_new")
-    refetched = salted_join(differences, pages.where("fetched").select("src"), "src", sizes=pages.drop("fetched"))
-    return refetched.selectExpr("src", "dst", "if(in_new, 'added', 'removed') AS change")
+    one_sided = checkpoint(links.where("in_new = only_new"))
+    refetched = one_sided.where("dst IS NULL").select("src")
+    changes = salted_join(links_only(one_sided), refetched, "src")
+    return changes.selectExpr("src", "dst", "if(in_new, 'added', 'removed') AS change")

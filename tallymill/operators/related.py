@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import salted_join
 from tallymill.operators.links import league_links, links_only
 from tallymill.operators.ranking import top_k, top_k_per_group
-from tallymill.scratch import checkpoint, checkpoint_and_measure
+from tallymill.scratch import checkpoint, save_and_measure
 
 # A source that would give more (member, target) pairs than this is a directory, and its pairs are never listed.
 DIRECTORY_PAIRS = 1_000_000
@@ -23,8 +23,8 @@ def related_pages(edges: DataFrame, league: DataFrame, k: int = 5) -> DataFrame:
     links = checkpoint(links_only(edges).select("src", "dst").distinct())
     member_links = league_links(links, league).toDF("src", "page")
     fan_out = _count_by_source(links, "n_targets").join(_count_by_source(member_links, "n_members"), "src")
-    sources, measured = checkpoint_and_measure(
-        fan_out.selectExpr("src", "double(n_targets) * n_members AS n_pairs"), most=F.max("n_pairs")
+    sources, measured = save_and_measure(
+        fan_out.selectExpr("src", "double(n_targets) * n_members AS n_pairs"), most="max(n_pairs)"
     )
     if (measured["most"] or 0) <= DIRECTORY_PAIRS:
         shared = _shared_sources(links, member_links, sources)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.visits import host_name, is_incomplete
 
+# The columns of a stored sample that the estimates need.
+WEIGHTED_HOSTS_SCHEMA = "host_last string, host_first string, incomplete boolean, weight double"
+
 
 def sample_visits(visits: DataFrame, fraction: float = 0.1, seed: int = 42, id_col: str | None = None) -> DataFrame:
     """Keep every ``incomplete`` visit, and each other one with probability ``fraction``.

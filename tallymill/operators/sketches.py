@@ -15,6 +15,8 @@ VISITOR_SKETCH_BITS = 14
 # A quantile's rank is off by at most 1/QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 2_000
 
+VISITOR_SKETCHES_SCHEMA = "delivered_on date, host string, n bigint, sketch binary"
+
 
 def frequent_words(tokens: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Return ``(word, n_estimate, total)`` for the words that make up about ``min_share`` of all tokens or more.

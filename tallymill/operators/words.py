@@ -111,9 +111,9 @@ def top_words_per_group(tokens: DataFrame, group: str, k: int = 10) -> DataFrame
 def word_index(sequences: DataFrame) -> DataFrame:
     """Invert ``(page_id, words)`` into ``(word, page_id, n, first_position, n_pages)``."""
     places = sequences.select("page_id", F.posexplode("words").alias("place", "word"))
-    postings = places.groupBy("word", "page_id").agg(F.count("*").alias("n"), (F.min("place") + 1).alias("first_position"))
-    different = sequences.select(F.explode(F.array_distinct("words")).alias("word"))
-    pages = different.groupBy("word").agg(F.count("*").alias("n_pages"))
+    measures = F.count("*").alias("n"), (F.min("place") + 1).alias("first_position")
+    postings = checkpoint(places.groupBy("word", "page_id").agg(*measures))
+    pages = postings.groupBy("word").agg(F.count("*").alias("n_pages"))
     return salted_join(postings, pages, "word", sizes=pages)
 
 

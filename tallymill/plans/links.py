@@ -201,8 +201,7 @@ FROM degrees"""
 
 def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links added or removed between the stored and the newest crawl."""
-    newest = links.explode_edges(_crawl(spark, data_dir), keep_linkless=True)
-    return links.link_changes(read_table(spark, data_dir, "page_links"), newest)
+    return links.link_changes(read_table(spark, data_dir, "page_links"), _crawl(spark, data_dir))
 
 
 LINK_CHANGES_SQL = f"""

@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import titles as jobs
 from tallymill.operators import links, sketches, words
 from tallymill.scratch import scratch_path
-from tallymill.sinks.parquet import write_and_reload
-from tallymill.sinks.text import write_kv_text
-from tallymill.sources.dataset import read_table, table_path
-from tallymill.sources.lines import read_delimiters, read_kv_text, read_stop_words
+from tallymill.sources.dataset import on_all_cores, read_table, table_path
+from tallymill.sources.lines import read_delimiters, read_stop_words
 
 # How prose is split into words, and the words left out of it.
 DOCUMENT_DELIMITERS = " \t,;.?!-:@[](){}_*/"
@@ -21,9 +19,13 @@ def word_rules(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     return delimiters, read_stop_words(spark, table_path(data_dir, "stop_words"))
 
 
-def title_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's kept title words, in order."""
-    return words.word_sequences(read_table(spark, data_dir, "page_titles"), "page_id", "title", *word_rules(spark, data_dir))
+def _title_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    titles = read_table(spark, data_dir, "page_titles")
+    return words.word_sequences(titles, "page_id", "title", *word_rules(spark, data_dir))
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "documents"))
 
 
 def _job_paths(spark: SparkSession, data_dir: str) -> list[str]:
@@ -95,9 +97,7 @@ FROM best HAVING count(*) > 0"""
 
 def key_value_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles after a round trip through tab-separated key and value text."""
-    path = scratch_path(spark, "key-value")
-    write_kv_text(read_table(spark, data_dir, "page_titles"), path, "page_id", "title")
-    return read_kv_text(spark, path)
+    return jobs.title_export(spark, table_path(data_dir, "page_titles"), scratch_path(spark, "key-value")).table
 
 
 KEY_VALUE_RELOAD_SQL = r"""
@@ -106,7 +106,7 @@ SELECT page_id::VARCHAR AS key, coalesce(regexp_replace(title, '[\r\n]', ' ', 'g
 
 def title_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index from title words to their pages, written as a table."""
-    return write_and_reload(words.word_index(title_sequences(spark, data_dir)), scratch_path(spark, "word-index"))
+    return jobs.title_word_index(spark, *_job_paths(spark, data_dir)).table
 
 
 TITLE_WORD_INDEX_SQL = f"""
@@ -117,7 +117,7 @@ FROM words GROUP BY word, page_id"""
 
 def title_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of neighbouring title words, with their own count and those of both words."""
-    return words.word_pairs(title_sequences(spark, data_dir))
+    return words.word_pairs(_title_sequences(spark, data_dir))
 
 
 TITLE_WORD_PAIRS_SQL = f"""
@@ -132,7 +132,7 @@ FROM pairs JOIN counts a ON a.word = pairs.word JOIN counts b ON b.word = pairs.
 def title_word_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each title word, the links that its pages attract and how many of them are orphans."""
     in_links = links.link_counts(read_table(spark, data_dir, "page_links")).select("page", "n_in")
-    return words.word_popularity(title_sequences(spark, data_dir), in_links)
+    return words.word_popularity(_title_sequences(spark, data_dir), in_links)
 
 
 TITLE_WORD_POPULARITY_SQL = f"""
@@ -150,8 +150,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences of every word in the documents, and the documents that hold it."""
-    documents = read_table(spark, data_dir, "documents")
-    return words.document_frequencies(documents, "text", DOCUMENT_DELIMITERS, DOCUMENT_STOP_WORDS)
+    return words.document_frequencies(_documents(spark, data_dir), "text", DOCUMENT_DELIMITERS, DOCUMENT_STOP_WORDS)
 
 
 DOCUMENT_WORD_COUNT_SQL = f"""
@@ -161,7 +160,7 @@ SELECT word, count(*) AS n, count(DISTINCT doc_id) AS n_documents FROM words GRO
 
 def top_words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each language."""
-    tokens = words.kept_words(read_table(spark, data_dir, "documents"), "text", DOCUMENT_DELIMITERS, DOCUMENT_STOP_WORDS)
+    tokens = words.kept_words(_documents(spark, data_dir), "text", DOCUMENT_DELIMITERS, DOCUMENT_STOP_WORDS)
     return words.top_words_per_group(tokens, "lang")
 
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import summaries, upserts
 from tallymill.jobs import visits as jobs
-from tallymill.operators import identity, punctuality, sampling, sketches, visitors, visits
+from tallymill.operators import identity, punctuality, sketches, visitors, visits
 from tallymill.scratch import scratch_path
-from tallymill.sinks.parquet import write_and_reload
 from tallymill.sources.dataset import read_table, table_path
 from tallymill.sources.visits import read_visits
 
@@ -130,8 +129,9 @@ def visit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_visit_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's bookings, estimated from a written, weighted sample of the log."""
-    sample = sampling.sample_visits(_log(spark, data_dir), id_col="row_id")
-    return sampling.estimate_host_visits(write_and_reload(sample, scratch_path(spark, "sample")))
+    sample = scratch_path(spark, "sample")
+    summaries.visit_sample_store(spark, table_path(data_dir, "visitor_log"), sample)
+    return summaries.visit_sample_estimates(spark, sample, scratch_path(spark, "report")).table
 
 
 def appointment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +185,9 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different visitors per host and overall, estimated from written per-delivery sketches."""
-    written = write_and_reload(sketches.visitor_sketches(_log(spark, data_dir)), scratch_path(spark, "visitor-sketches"))
-    return sketches.distinct_visitors(written)
+    stored = scratch_path(spark, "visitor-sketches")
+    summaries.visitor_sketches_store(spark, table_path(data_dir, "visitor_log"), stored)
+    return summaries.visitor_sketches_merge(spark, stored, scratch_path(spark, "report")).table
 
 
 def host_top_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ import atexit
 import re
 import shutil
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import files
 from tallymill.errors import JobError
@@ -38,14 +40,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, save it in the shared folder and return it without its lineage."""
     spark = df.sparkSession
-    folder = shared_folder(spark)
-    if not (spark.sparkContext.getCheckpointDir() or "").startswith(files.qualified(spark, folder)):
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir() or ""
+    if folder not in current and not current.startswith(files.qualified(spark, folder)):
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
 
 
-def checkpoint_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and evaluate named aggregates over its rows in the same pass."""
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: it forgets the partitioning and knows its true size.
+
+    A checkpoint inherits the planner's size estimate. In a loop that joins a result with itself that estimate is
+    squared at every step, until planning stalls on its digits. Such loops need this function.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def save_and_measure(
+    df: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, /, **measures: str
+) -> tuple[DataFrame, dict]:
+    """Save ``df`` and evaluate named SQL aggregates over its rows in the same pass."""
     observation = Observation()
-    saved = checkpoint(df.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    saved = save(df.observe(observation, *(F.expr(f"{measure} AS `{name}`") for name, measure in measures.items())))
     return saved, observation.get

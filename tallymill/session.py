@@ -15,7 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MIN_TASK_ROWS = 30_000
+MIN_TASK_ROWS = 75_000
 MAX_TASK_ROWS = 4_000_000
 MAX_PARTITIONS = 200_000
 

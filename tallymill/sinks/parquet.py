@@ -1,21 +1,32 @@
 """Writing typed tables."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-
-from tallymill import files
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 
-def write_table(df: DataFrame, path: str) -> int:
-    """Write ``df`` to a new Parquet folder and return the number of rows."""
-    files.require_absent(df.sparkSession, path)
-    observation = Observation()
-    df.observe(observation, F.expr("count(*) AS n")).write.parquet(path)
-    return observation.get["n"]
+from tallymill import files
+from tallymill.scratch import save_and_measure
+from tallymill.session import sql_settings
 
 
-def write_and_reload(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new Parquet folder and return the written table."""
     files.require_absent(df.sparkSession, path)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_and_count(df: DataFrame, path: str) -> int:
+    """Write ``df`` to a new Parquet folder and return the number of rows."""
+    return save_and_measure(df, lambda rows: write_table(rows, path), rows="count(*)")[1]["rows"]
+
+
+def write_parts(df: DataFrame, path: str, parts: Sequence[str]) -> tuple[DataFrame, dict]:
+    """Sort rows into the tables ``<path>/part=<name>`` by their column ``part``, in a single pass.
+
+    Return all written rows, and ``<name>_rows`` for each of the ``parts``. A part without rows has no folder.
+    """
+    counts = {f"{part}_rows": f"count_if(part = '{part}')" for part in parts}
+    # With a file open for every part, a task need not sort its rows first.
+    with sql_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": len(parts) + 1}):
+        return save_and_measure(df, lambda rows: write_table(rows, path, ["part"]), **counts)

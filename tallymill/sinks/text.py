@@ -35,14 +35,14 @@ def write_results(
 ) -> None:
     """Write ``columns`` (all by default) to a folder of text files, one line per row.
 
-    With ``order`` the files, read in name order, are sorted by it. ``single_file`` is for results known to be
-    small: a top-k report, or one that passed ``fits_one_file``.
+    With ``order`` the files, read in name order, are sorted by it. ``single_file`` is for saved results that are
+    known to be small: a top-k report, or one that passed ``fits_one_file``.
 
     An existing folder is an error unless ``replace`` is set. Even then nothing is deleted: the new report is
     written in full first, and the old one is then kept beside it as ``<path>.replaced-<time>``.
     """
     if single_file:
-        df = df.repartition(1).sortWithinPartitions(*order) if order else df.repartition(1)
+        df = df.coalesce(1).sortWithinPartitions(*order) if order else df.coalesce(1)
     elif order:
         df = sort_by_key(df, order)
     writer = df.select(tab_separated(columns or df.columns)).write

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.fields import PAGE_ID_PATTERN, with_parsed
 from tallymill.sources.lines import Paths, read_lines
 
-# Found in a list of targets only if one of them is not a number of at most 18 digits.
-_BAD_TARGET_PATTERN = "[^0-9 ]|[0-9]{19}"
+# Numbers of at most 18 digits between spaces. Possessive, so that a line of any length needs no backtracking stack.
+_TARGETS_PATTERN = r"\A *+(?:[0-9]{1,18}+ ++)*+[0-9]{0,18}+\z"
 
 
 def parse_adjacency(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
@@ -23,7 +23,7 @@ def parse_adjacency(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     first_token = F.substring_index(text, " ", 1)
     page = F.replace(first_token, F.lit(":"))
     targets = F.substr(text, F.length(first_token) + 2)
-    valid = page.rlike(PAGE_ID_PATTERN) & ~targets.rlike(_BAD_TARGET_PATTERN) if id_type == "bigint" else F.lit(True)
+    valid = page.rlike(PAGE_ID_PATTERN) & targets.rlike(_TARGETS_PATTERN) if id_type == "bigint" else F.lit(True)
     status = F.when(text.isNull() | (text == ""), "blank").when(valid, "ok").otherwise("rejected")
     ok = F.col("status") == "ok"
     checked = with_parsed(lines, {"status": status}).withColumn("page", F.when(ok, page.try_cast(id_type)))

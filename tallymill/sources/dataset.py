@@ -24,6 +24,8 @@ SCHEMAS = {
     "qa_posts": "post_type int, post_id bigint, accepted_id bigint, parent_id bigint, score int, tag string",
 }
 
+SMALL_BYTES_PER_CORE = 32 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the dataset keeps the named table."""
@@ -38,3 +40,15 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the dataset."""
     return read_as(spark, table_path(data_dir, name), name)
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores before costly work on its rows.
+
+    A task reads at least one row group, so a few small files would keep most cores idle. Any larger table is
+    returned as it is.
+    """
+    spark, paths = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) <= cores * SMALL_BYTES_PER_CORE
+    return table.repartition(cores) if is_small else table

@@ -77,8 +77,8 @@ def read_lookup(spark: SparkSession, paths: Paths, dtype: str = "string", column
 
 
 def read_stop_words(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Return ``(word)``, the entries of a stop-word list."""
-    return read_lookup(spark, paths, column="word").toDF("word")
+    """Return ``(word)``, the lines of a stop-word list exactly as written."""
+    return read_lines(spark, paths, column="word").toDF("word")
 
 
 def read_league(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -88,5 +88,5 @@ def read_league(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_delimiters(spark: SparkSession, paths: Paths) -> str:
     """The different characters of a delimiter file. Unicode bounds their number, however long the file is."""
-    characters = read_lines(spark, paths).select(F.explode(F.regexp_extract_all("line", F.lit("(?s)."), 0)))
+    characters = read_lines(spark, paths).coalesce(1).selectExpr("explode(regexp_extract_all(line, '(?s).', 0))")
     return "".join(sorted(row[0] for row in characters.distinct().collect()))
