@@ -23,7 +23,7 @@ from tallymill.plans import streams as stream_queries
 from tallymill.plans import titles as title_queries
 from tallymill.plans import visits as visit_queries
 from tallymill.session import build_session
-from tallymill.sinks.parquet import write_table
+from tallymill.sinks.parquet import write_and_count
 
 
 def _functions(modules: Sequence[ModuleType], returning: type) -> dict[str, Callable]:
@@ -49,7 +49,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> Jo
         raise JobError(f"there is no query {name!r}; choose from {', '.join(sorted(QUERIES))}")
     files.require_absent(spark, output_path)
     result = QUERIES[name](spark, data_dir)
-    return JobResult(result, {"rows": write_table(result, output_path)})
+    return JobResult(result, {"rows": write_and_count(result, output_path)})
 
 
 JOBS = {**_functions([titles, links, visits, posts, upserts, summaries, streams, models], JobResult), "query": query}
@@ -69,13 +69,23 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
+def _query_list() -> str:
+    return "\n".join(["queries:", *(f"  {name:30}{inspect.getdoc(QUERIES[name])}" for name in sorted(QUERIES))])
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("tallymill", description="Analytics for titles, links, visitor logs and posts.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=_query_list() if job is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
     return parser

@@ -4,8 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallymill.operators.joins import hot_keys, in_every_slice, in_one_slice, is_hot
 from tallymill.operators.links import link_counts, links_only
@@ -59,17 +60,36 @@ def _list_key(hubs: DataFrame | None) -> list[str]:
     return ["page"] if hubs is None else ["page", "_slice"]
 
 
+def _as_number(column: str) -> Column:
+    """A text id that is a plain number becomes that number, and any other a negative hash."""
+    hashed = F.xxhash64(column).bitwiseOR(F.lit(-(1 << 63)))
+    return F.when(~F.col(column).rlike(r"\A(0|[1-9][0-9]{0,17})\z"), hashed).otherwise(F.col(column).cast("bigint"))
+
+
 class LinkGraph:
-    """A graph's ``pages``, with their ``link_counts``, and its size. Use ``open_graph`` to get one."""
+    """A graph's ``pages``, with their ``link_counts``, and its size. Use ``open_graph`` to get one.
+
+    ``name`` is a page's id in the edges. So is ``page``, which the passes use, unless the pages were numbered.
+    """
 
     def __init__(self, edges: DataFrame):
         self._edges = edges
-        self.pages, self._measured = save_and_measure(
+        counts, self._measured = save_and_measure(
             link_counts(edges), pages="count(*)", links="sum(n_out)", n_in="max(n_in)", n_out="max(n_out)"
         )
+        self.pages = counts.selectExpr("*", "page AS name")
         self.n_pages = self._measured["pages"]
         self.size = self.n_pages + (self._measured["links"] or 0)
 
+    def number_pages(self) -> None:
+        """Turn text ids into numbers, which are cheaper to hash and to shuffle, unless two would get the same."""
+        if self.pages.schema["page"].dataType != StringType():
+            return
+        pages = self.pages.withColumn("page", _as_number("name"))
+        if pages.where("page < 0").selectExpr("count(*) = count(DISTINCT page)").first()[0]:
+            self.pages = pages
+            self._edges = self._edges.withColumns({end: _as_number(end) for end in ("src", "dst")})
+
     def routes(self, senders: DataFrame | None = None, backward: bool = False) -> Routes:
         """Lay out the links, or with ``backward`` their reverse.
 
@@ -91,8 +111,13 @@ class LinkGraph:
 
 
 @contextmanager
-def open_graph(edges: DataFrame) -> Iterator[LinkGraph]:
-    """Measure ``edges`` and tune the session to them for the length of the block, in which the passes are run."""
+def open_graph(edges: DataFrame, numbered: bool = False) -> Iterator[LinkGraph]:
+    """Measure ``edges`` and tune the session to them for the length of the block, in which the passes are run.
+
+    An algorithm that does not depend on the order of the ids can have the pages ``numbered``.
+    """
     spark, graph = edges.sparkSession, LinkGraph(edges)
     with sql_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, graph.size)}):
+        if numbered:
+            graph.number_pages()
         yield graph

@@ -44,16 +44,16 @@ def _iterate(routes: Routes, ranks: DataFrame, rank_sql: str, iterations: int) -
 
 
 def _routes(graph: LinkGraph, weights: DataFrame) -> Routes:
-    return graph.routes(weights.where("n_out > 0"))
+    return graph.routes(weights.where("n_out > 0").drop("name"))
 
 
 def _even_weights(graph: LinkGraph, n: int | None = None) -> DataFrame:
-    return graph.pages.selectExpr("page", "n_out", f"1D / {n or graph.n_pages or 1} AS weight")
+    return graph.pages.selectExpr("page", "name", "n_out", f"1D / {n or graph.n_pages or 1} AS weight")
 
 
 def _run(graph: LinkGraph, weights: DataFrame, rank_sql: str, k: int) -> DataFrame:
     mass = _iterate(_routes(graph, weights), weights.selectExpr("page", "weight AS rank"), rank_sql, k)
-    return checkpoint(weights.join(mass, "page", "left").selectExpr("page", f"{rank_sql} AS rank"))
+    return checkpoint(weights.join(mass, "page", "left").selectExpr("name AS page", f"{rank_sql} AS rank"))
 
 
 def propagate_rank(edges: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def pagerank_taxed(edges: DataFrame, k: int = 15, beta: float = 1.0, n: int | No
     if n is not None and n < 1:
         raise ValueError(f"the number of pages must be positive, not {n}")
     rank_sql = _rank_sql(beta)
-    with open_graph(edges) as graph:
+    with open_graph(edges, numbered=True) as graph:
         return _run(graph, _even_weights(graph, n), rank_sql, k)
 
 
@@ -83,10 +83,11 @@ def pagerank_ideal(edges: DataFrame, k: int, n: int | None = None) -> DataFrame:
 def pagerank_league_teleport(edges: DataFrame, league: DataFrame, k: int = 15, beta: float = 0.8) -> DataFrame:
     """Return ``(page, rank)`` when ranks start at, and teleport to, only the league members that are pages."""
     rank_sql = _rank_sql(beta)
-    with open_graph(edges) as graph:
-        members = league.select("page").distinct().selectExpr("page", "1D AS member")
-        marked, measured = save_and_measure(graph.pages.join(members, "page", "left"), members="count(member)")
-        weights = marked.selectExpr("page", "n_out", f"coalesce(member, 0D) / {measured['members'] or 1} AS weight")
+    with open_graph(edges, numbered=True) as graph:
+        members = league.select("page").distinct().selectExpr("page AS name", "1D AS member")
+        marked, measured = save_and_measure(graph.pages.join(members, "name", "left"), members="count(member)")
+        weight = f"coalesce(member, 0D) / {measured['members'] or 1} AS weight"
+        weights = marked.selectExpr("page", "name", "n_out", weight)
         return _run(graph, weights, rank_sql, k)
 
 
@@ -111,7 +112,7 @@ def pagerank_converged(edges: DataFrame, beta: float = 0.8, tolerance: float = 1
     if not 0 <= beta < 1 or tolerance <= 0:
         raise ValueError("convergence needs a beta below 1 and a positive tolerance")
     rank_sql = _rank_sql(beta)
-    with open_graph(edges) as graph:
+    with open_graph(edges, numbered=True) as graph:
         weights = _even_weights(graph)
         routes = _routes(graph, weights)
 
@@ -120,12 +121,13 @@ def pagerank_converged(edges: DataFrame, beta: float = 0.8, tolerance: float = 1
             moved = {"step": F.expr(f"abs({rank_sql} - rank)"), "rank": F.expr(rank_sql)}
             return ranks.join(mass, "page", "left").withColumns(moved).drop("mass")
 
-        ranks = checkpoint(advanced(weights.selectExpr("page", "weight", "0D AS rank")).selectExpr("*", "rank AS base"))
+        zero = weights.selectExpr("page", "name", "weight", "0D AS rank")
+        ranks = checkpoint(advanced(zero).selectExpr("*", "rank AS base"))
         iterations, change = CHECKPOINT_INTERVAL, float("inf")
         while change > tolerance:
             ranks, measured = save_and_measure(advanced(ranks), change="coalesce(max(step / base), 0D)")
             iterations, change = iterations + CHECKPOINT_INTERVAL, measured["change"]
-    return ConvergedRanks(ranks.select("page", "rank"), iterations, change)
+    return ConvergedRanks(ranks.selectExpr("name AS page", "rank"), iterations, change)
 
 
 def pagerank_resumable(edges: DataFrame, state_path: str, k: int = 15, beta: float = 0.8) -> DataFrame:

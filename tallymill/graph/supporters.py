@@ -17,9 +17,9 @@ def page_supporters(edges: DataFrame) -> DataFrame:
     and Vigna, 2011). The work grows with the links, not with the paths of length two.
     """
     ends = edges.selectExpr("src", "explode(array(src, dst)) AS page").where("page IS NOT NULL")
-    near = checkpoint(
-        ends.groupBy("page").agg(F.hll_sketch_agg("src", SKETCH_BITS).alias("sketch"), F.expr("count_if(page = src) AS n_out"))
-    )
-    passed = salted_join(edges.where("src != dst"), near.selectExpr("page AS src", "sketch"), "src", sizes=near.drop("sketch"))
+    sketch = F.hll_union(F.hll_sketch_agg("src", SKETCH_BITS), F.hll_sketch_agg("page", SKETCH_BITS))
+    near = checkpoint(ends.groupBy("page").agg(sketch.alias("sketch"), F.expr("count_if(page = src) AS n_out")))
+    senders = near.selectExpr("page AS src", "sketch")
+    passed = salted_join(edges.where("src != dst"), senders, "src", sizes=near.drop("sketch"))
     received = near.select("page", "sketch").union(passed.select("dst", "sketch"))
     return received.groupBy("page").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("supporters_estimate"))

@@ -15,9 +15,8 @@ from tallymill.sources.adjacency import kept_lines, parse_adjacency, read_adjace
 from tallymill.sources.lines import read_league, read_lines, read_numbered_lines, split_paths
 
 
-def _analyze(spark: SparkSession, input_path: str, output_path: str, analysis: Callable[[DataFrame], DataFrame]) -> JobResult:
+def _analyze(spark: SparkSession, input_path: str, analysis: Callable[[DataFrame], DataFrame]) -> JobResult:
     """Run ``analysis`` on the readable lines of a crawl with numeric ids, and count the others."""
-    files.require_absent(spark, output_path)
     table, metrics = compute_and_count(
         parse_adjacency(read_lines(spark, input_path)),
         lambda lines: analysis(kept_lines(lines)),
@@ -37,14 +36,16 @@ def _write_ranks(ranks: DataFrame, output_path: str) -> None:
 
 def orphan_pages(spark: SparkSession, input_path: str, output_path: str, *, rule: str = "no_inlinks") -> JobResult:
     """Write the pages that nothing links to, in numeric order. The other rule is single_mention."""
-    result = _analyze(spark, input_path, output_path, lambda crawl: links.orphan_pages(crawl, rule))
+    files.require_absent(spark, output_path)
+    result = _analyze(spark, input_path, lambda crawl: links.orphan_pages(crawl, rule))
     write_results(result.table, output_path, ["page"], order=["page"])
     return result
 
 
 def dangling_links(spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False) -> JobResult:
     """Write the link targets that have no line of their own. A strict run fails if there are any."""
-    result = _analyze(spark, input_path, output_path, links.dangling_links)
+    files.require_absent(spark, output_path)
+    result = _analyze(spark, input_path, links.dangling_links)
     if strict:
         require_empty(result.table, links.DANGLING_LINKS_PROBLEM)
     write_results(result.table, output_path, order=["page"])
@@ -53,7 +54,8 @@ def dangling_links(spark: SparkSession, input_path: str, output_path: str, *, st
 
 def top_linked_pages(spark: SparkSession, input_path: str, output_path: str, *, n: int = 10) -> JobResult:
     """Write the n pages with most incoming links, and their counts, to one file."""
-    result = _analyze(spark, input_path, output_path, lambda crawl: links.top_linked_pages(links.explode_edges(crawl), n))
+    files.require_absent(spark, output_path)
+    result = _analyze(spark, input_path, lambda crawl: links.top_linked_pages(links.explode_edges(crawl), n))
     write_results(result.table, output_path, ["page", "n"], order=["position"], single_file=True)
     return result
 
@@ -62,9 +64,10 @@ def league_rank(
     spark: SparkSession, input_path: str, output_path: str, league_path: str, *, include_unlinked: bool = False
 ) -> JobResult:
     """Write for each league member how many members have fewer incoming links."""
+    files.require_absent(spark, output_path)
     league = read_league(spark, league_path)
     result = _analyze(
-        spark, input_path, output_path, lambda crawl: links.league_rank(links.explode_edges(crawl), league, include_unlinked)
+        spark, input_path, lambda crawl: links.league_rank(links.explode_edges(crawl), league, include_unlinked)
     )
     write_results(result.table, output_path, ["page", "rank"])
     return result
@@ -83,7 +86,9 @@ def pagerank_taxed(
     return JobResult(ranks)
 
 
-def pagerank_ideal(spark: SparkSession, input_paths: str, output_path: str, *, k: int, n: int | None = None) -> JobResult:
+def pagerank_ideal(
+    spark: SparkSession, input_paths: str, output_path: str, *, k: int, n: int | None = None
+) -> JobResult:
     """Write each page's PageRank after k iterations without teleportation. Otherwise like pagerank_taxed."""
     ranks = pagerank.pagerank_ideal(_read_edges(spark, input_paths), k, n)
     _write_ranks(ranks, output_path)

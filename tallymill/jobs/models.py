@@ -16,7 +16,8 @@ from tallymill.sources.lines import read_delimiters, read_stop_words
 def question_solved_model(spark: SparkSession, qa_posts_path: str, output_path: str) -> JobResult:
     """Learn how likely a question is to be solved. Writes model and predictions under the output path."""
     files.require_absent(spark, output_path)
-    scored = questions.question_solved_model(read_as(spark, qa_posts_path, "qa_posts"), files.join(output_path, "model"))
+    posts = read_as(spark, qa_posts_path, "qa_posts")
+    scored = questions.question_solved_model(posts, files.join(output_path, "model"))
     scored = write_table(scored, files.join(output_path, "predictions"))
     return JobResult(scored, classification_quality(scored, "solved", "p_solved"))
 

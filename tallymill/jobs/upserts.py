@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tallymill import files
 from tallymill.errors import OutputExistsError
 from tallymill.jobs.result import JobResult
-from tallymill.operators import links, posts, visits
+from tallymill.operators import posts, visits
 from tallymill.operators.integrity import fingerprint
+from tallymill.operators.link_lists import compare_lists, link_lists
+from tallymill.operators.links import explode_edges
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sinks.parquet import write_and_count
 from tallymill.sources.adjacency import kept_lines, parse_adjacency
@@ -54,27 +56,29 @@ def _apply(
     if not repeated:
         metrics = {}
         if set_aside:
-            quarantine_path = files.join(table.path, f"quarantine/{uuid4().hex}")
-            metrics = {"quarantine_path": quarantine_path, "quarantine_rows": write_and_count(set_aside(lines), quarantine_path)}
+            path = files.join(table.path, f"quarantine/{uuid4().hex}")
+            metrics = {"quarantine_path": path, "quarantine_rows": write_and_count(set_aside(lines), path)}
         applied = {**applied, delivery: metrics}
         table.upsert(_stamped(changes(lines, stored), delivery), {"deliveries": applied})
     action = F.when(F.col("delivery") == delivery, F.col("action")).otherwise("kept")
-    return JobResult(table.read().withColumn("action", action).drop("delivery"), {"repeated": repeated, **applied[delivery]})
+    rows = table.read().withColumn("action", action).drop("delivery")
+    return JobResult(rows, {"repeated": repeated, **applied[delivery]})
 
 
 def link_graph_store(spark: SparkSession, page_links_path: str, table_path: str) -> JobResult:
     """Create the table of each page's links from a Parquet table with one row per link."""
     edges = read_as(spark, page_links_path, "page_links")
-    return _create(spark, table_path, "page", links.link_lists(edges))
+    return _create(spark, table_path, "page", link_lists(edges))
 
 
 def _changed_pages(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    fetched = links.link_lists(links.explode_edges(kept_lines(parse_adjacency(lines)), keep_linkless=True))
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old = links THEN 'unchanged' ELSE 'updated' END AS action"
-    return fetched.join(stored.selectExpr("page", "links AS old"), "page", "left").selectExpr("page", "links", action)
+    edges = explode_edges(kept_lines(parse_adjacency(lines)), keep_linkless=True)
+    return compare_lists(link_lists(edges), stored)
 
 
-def link_graph_upsert(spark: SparkSession, input_path: str, table_path: str, *, delivery: str | None = None) -> JobResult:
+def link_graph_upsert(
+    spark: SparkSession, input_path: str, table_path: str, *, delivery: str | None = None
+) -> JobResult:
     """Replace the stored links of every page that a new crawl fetched."""
     return _apply(KeyedTable(spark, table_path, ["page"]), read_lines(spark, input_path), delivery, _changed_pages)
 
@@ -121,6 +125,8 @@ def _changed_spans(lines: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def visitor_span_upsert(spark: SparkSession, input_path: str, table_path: str, *, delivery: str | None = None) -> JobResult:
+def visitor_span_upsert(
+    spark: SparkSession, input_path: str, table_path: str, *, delivery: str | None = None
+) -> JobResult:
     """Add the bookings of a new log delivery to the stored spans, without reading the old log."""
     return _apply(KeyedTable(spark, table_path, ["visitor"]), read_lines(spark, input_path), delivery, _changed_spans)

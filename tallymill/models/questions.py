@@ -5,13 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.fields import or_empty
 from tallymill.models.supervised import LinearModel, is_test
 from tallymill.operators.posts import scored_questions
 from tallymill.scratch import checkpoint, save_and_measure
 
-_MEASURES = ["n_answers", "score", "best_score", "mean_score"]
-SOLVED = LinearModel("solved", ["tag", "answered", *_MEASURES], logistic=True, shrinkage=2.0)
-
 COORDINATES = ["score", "n_answers", "best_score"]
 
 
@@ -20,17 +18,14 @@ def _signed_log(column: str) -> str:
     return f"coalesce(sign({column}) * log1p(abs(double({column}))), 0D)"
 
 
+_MEASURES = ["n_answers", "score", "best_score", "mean_score"]
+SOLVED = LinearModel("solved", _MEASURES, ["n_answers > 0", *map(_signed_log, _MEASURES)], logistic=True, prior_rows=20)
+
+
 def question_solved_model(posts: DataFrame, model_path: str) -> DataFrame:
     """Learn what gets solved, and return ``(question_id, solved, is_test, p_solved)`` by the saved model."""
-    examples = scored_questions(posts).select(
-        "question_id",
-        "solved",
-        is_test("question_id"),
-        "tag",
-        (F.col("n_answers") > 0).alias("answered"),
-        *(F.expr(_signed_log(name)).alias(name) for name in _MEASURES),
-    )
-    examples = checkpoint(examples)
+    questions = scored_questions(posts).withColumn("category", or_empty("tag"))
+    examples = checkpoint(questions.select("question_id", "solved", is_test("question_id"), "category", *_MEASURES))
     SOLVED.fit(examples, model_path)
     return SOLVED.predict(examples, model_path).selectExpr("question_id", "solved", "is_test", "estimate AS p_solved")
 

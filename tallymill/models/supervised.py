@@ -1,68 +1,102 @@
-"""Fitting, saving and judging a linear model over numeric and categorical columns."""
+"""Fitting, saving and testing a linear model in which every host or tag has an effect of its own."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill import files
+from tallymill.operators.joins import salted_join
 from tallymill.scratch import save_and_measure
+from tallymill.sinks.parquet import write_table
 
-# Categories are hashed into a fixed number of slots, so the model's size is bounded and unseen ones need no rule.
-MIN_SLOTS = 1 << 13
-MAX_SLOTS = 1 << 20
-MAX_ITERATIONS = 40
+# The penalty on large coefficients, in rows. It settles features that are rare or that repeat each other.
+RIDGE = 2.0
+
+_EFFECTS_SCHEMA = "category string, n bigint, effect double"
 
 
 def is_test(id_column: str) -> Column:
-    """``is_test``: every fifth id is scored like the others, but kept out of training to judge the model."""
+    """``is_test``: every fifth id is scored like the others, but kept out of training to test the model."""
     return (F.col(id_column) % 5 == 0).alias("is_test")
 
 
+def one_hot(column: str, n_values: int) -> list[str]:
+    """A 0/1 feature for each value that an integer column can take, from 0."""
+    return [f"{column} = {value}" for value in range(n_values)]
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """What to learn from what. ``label`` is a 0/1 outcome if ``logistic``, else a number; null means unknown.
+    """What to learn from what. ``label`` is a yes/no outcome if ``logistic``, else a number; null means unknown.
 
-    ``shrinkage`` is the strength of the pull towards no effect, which matters for categories with few rows.
+    The model has two parts. A regression learns from the ``features``, which are SQL over a few ``inputs``. Then
+    each value of the text column ``category`` gets an effect from what the regression misses on its rows. The
+    effects stay a table, so there may be any number of categories; an unseen one has no effect. Each counts as if
+    it had ``prior_rows`` more rows that went as expected, which keeps small ones near no effect.
     """
 
     label: str
+    inputs: Sequence[str]
     features: Sequence[str]
     logistic: bool
-    shrinkage: float
+    prior_rows: int
 
     def fit(self, examples: DataFrame, path: str) -> None:
         """Fit to the labelled rows that are not ``is_test`` and save the model at ``path``."""
-        training = examples.where(~F.col("is_test")).select(F.col(self.label).cast("double").alias("label"), *self.features)
-        training, measured = save_and_measure(training.dropna(subset="label"), rows="count(*)")
-        Pipeline(stages=self._stages(measured["rows"])).fit(training).save(path)
+        training = examples.where(f"NOT is_test AND {self.label} IS NOT NULL")
+        training = training.selectExpr("category", *self.inputs, f"double({self.label}) AS label")
+        regression = self._fit_regression(training)
+        regression.save(files.join(path, "regression"))
+        expected = "avg(prediction)"
+        seen = f"(sum(label) + {self.prior_rows} * {expected}) / (count(*) + {self.prior_rows})"
+        effect = F.expr(f"{self._margin(seen)} - {self._margin(expected)} AS effect")
+        categories = regression.transform(self._with_features(training)).groupBy("category")
+        write_table(categories.agg(F.count("*").alias("n"), effect), files.join(path, "effects"))
 
     def predict(self, examples: DataFrame, path: str) -> DataFrame:
         """Add ``estimate``, a probability or a number, by the model saved at ``path``."""
-        scored = PipelineModel.load(path).transform(examples)
-        estimate = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
-        return scored.select(*examples.columns, estimate.alias("estimate"))
+        regression = GeneralizedLinearRegressionModel.load(files.join(path, "regression"))
+        effects = examples.sparkSession.read.schema(_EFFECTS_SCHEMA).parquet(files.join(path, "effects"))
+        joined = salted_join(examples, effects.drop("n"), "category", "left", sizes=effects.drop("effect"))
+        scored = regression.transform(self._with_features(joined))
+        margin = "(margin + coalesce(effect, 0D))"
+        estimate = f"1 / (1 + exp(-{margin}))" if self.logistic else margin
+        return scored.selectExpr(*examples.columns, f"{estimate} AS estimate")
+
+    def _margin(self, mean: str) -> str:
+        """A mean label on the scale on which effects add up: log odds, kept finite, or the number itself."""
+        return f"ln(({mean} + 1e-9) / (1 - {mean} + 1e-9))" if self.logistic else mean
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        values = ", ".join(f"double({feature})" for feature in self.features)
+        return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
-    def _stages(self, n_rows: int) -> list:
-        if not n_rows:
-            return [SQLTransformer(statement=f"SELECT *, {0.5 if self.logistic else 0.0}D AS prediction FROM __THIS__")]
-        slots = min(max(MIN_SLOTS, 1 << (n_rows // 4).bit_length()), MAX_SLOTS)
-        hasher = FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=slots)
-        options = {"regParam": self.shrinkage / n_rows, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": 1e-4}
-        return [hasher, LogisticRegression(family="binomial", **options) if self.logistic else LinearRegression(**options)]
+    def _fit_regression(self, training: DataFrame) -> GeneralizedLinearRegressionModel:
+        """Rows with equal inputs become one weighted row, so the solver's passes stop growing with the table."""
+        cells = training.groupBy(*self.inputs).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        cells, measured = save_and_measure(cells, rows="sum(weight)")
+        if not measured["rows"]:
+            no_opinion = [f"{0.5 if self.logistic else 0}D AS label", "1 AS weight"]
+            cells = training.sparkSession.range(1).selectExpr(*(f"0 AS {name}" for name in self.inputs), *no_opinion)
+        return GeneralizedLinearRegression(
+            family="binomial" if self.logistic else "gaussian",
+            weightCol="weight",
+            linkPredictionCol="margin",
+            regParam=RIDGE / (measured["rows"] or 1),
+            tol=1e-3,
+        ).fit(self._with_features(cells))
 
 
 def classification_quality(scored: DataFrame, label: str, probability: str) -> dict:
     """On the test rows: their number, the area under the ROC curve, and the predicted and true share of positives."""
-    test = scored.where("is_test").select(F.col(label).cast("double").alias("label"), probability)
-    quality = test.selectExpr("count(*) AS test_rows", f"avg({probability}) AS predicted_share", "avg(label) AS true_share")
-    figures = quality.first().asDict()
+    test = scored.where("is_test").selectExpr(f"double({label}) AS label", probability)
+    measures = ["count(*) AS test_rows", f"avg({probability}) AS predicted_share", "avg(label) AS true_share"]
+    figures = test.selectExpr(*measures).first().asDict()
     has_both_classes = figures["true_share"] not in (None, 0.0, 1.0)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
     return {**figures, "auc": evaluator.evaluate(test) if has_both_classes else None}

@@ -33,7 +33,7 @@ def title_topics(
         raise ValueError(f"at least two topics are needed, not {n_topics}")
     topics = [f"topic_{i}" for i in range(n_topics)]
     edges = checkpoint(sequences.selectExpr("string(page_id) AS src", "explode(array_distinct(words)) AS dst"))
-    with open_graph(edges) as graph:
+    with open_graph(edges, numbered=True) as graph:
         to_words, to_pages = graph.routes(), graph.routes(backward=True)
         words = graph.pages.select("page")
         evidence = {name: f"pmod(xxhash64(page, '{name}', {seed}), 1000) / 1000 * {FIRST_LEANING}D" for name in topics}
@@ -41,8 +41,10 @@ def title_topics(
             pages, shares = _with_shares(_memberships(to_pages, words, evidence), topics)
             words = _sum_by_page(to_words.send(pages, **{name: name for name in topics}), topics)
             evidence = {name: f"ln({name} / {share}D + {SMOOTHING}D)" for name, share in shares.items()}
-        summary = checkpoint(_describe(words, shares, n_leading))
-    likeliest = pages.selectExpr("bigint(page) AS page_id", f"array({', '.join(topics)}) AS p").selectExpr(
+        summary = checkpoint(_describe(words.join(graph.pages, "page"), shares, n_leading))
+    ids = graph.pages.where("n_out > 0").selectExpr("page", "try_cast(name AS bigint) AS page_id")
+    named = pages.join(ids, "page").selectExpr("page_id", f"array({', '.join(topics)}) AS p")
+    likeliest = named.selectExpr(
         "page_id", "int(array_position(p, array_max(p)) - 1) AS topic", "array_max(p) AS probability"
     )
     return likeliest, summary
@@ -75,7 +77,7 @@ def _describe(words: DataFrame, shares: Mapping[str, float], n_leading: int) ->
         f"struct({i} AS topic, {share}D AS share, {name} - {share}D * length AS excess)"
         for i, (name, share) in enumerate(shares.items())
     )
-    excess = words.selectExpr("page AS word", f"inline(array({per_topic}))")
+    excess = words.selectExpr("name AS word", f"inline(array({per_topic}))")
     leading = top_k_per_group(excess, ["topic"], [F.desc("excess"), "word"], n_leading)
     in_order = F.expr("sort_array(collect_list(struct(position, word))).word AS leading_words")
     return leading.groupBy("topic", "share").agg(in_order)

@@ -4,31 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import minutes_between, utc_date, utc_hour
-from tallymill.models.supervised import LinearModel, is_test
+from tallymill.models.supervised import LinearModel, is_test, one_hot
 from tallymill.operators.visits import host_name, is_no_show, parse_visit_times
 from tallymill.scratch import checkpoint
 
-# A delay beyond this many minutes either way is a wrong date rather than lateness, and is neither learnt nor judged.
+# A delay beyond this many minutes either way is a wrong date rather than lateness, and is neither learnt nor tested.
 PLAUSIBLE_DELAY = 180
+# Each doubling of the lead time in hours is a class, the last open-ended, so absurd booking dates bend no other.
+LEAD_CLASSES = 13
 
-_FEATURES = ["host", "hour", "weekday", "lead_class"]
-NO_SHOW = LinearModel("no_show", _FEATURES, logistic=True, shrinkage=4.0)
-ARRIVAL_DELAY = LinearModel("plausible_delay", _FEATURES, logistic=False, shrinkage=40.0)
+_INPUTS = ["hour", "weekday", "lead_class"]
+_FEATURES = [*one_hot("hour", 24), *one_hot("weekday", 7), *one_hot("lead_class", LEAD_CLASSES)]
+NO_SHOW = LinearModel("no_show", _INPUTS, _FEATURES, logistic=True, prior_rows=20)
+ARRIVAL_DELAY = LinearModel("plausible_delay", _INPUTS, _FEATURES, logistic=False, prior_rows=3)
 
 
 def bookings(visits: DataFrame) -> DataFrame:
     """The features and outcomes of the visits whose booking and appointment times are readable."""
     timed = parse_visit_times(visits).dropna(subset=["made_ts", "appt_ts"])
-    lead = F.greatest(minutes_between("made_ts", "appt_ts"), F.lit(1))
+    lead_hours = F.greatest(minutes_between("made_ts", "appt_ts") / 60, F.lit(1))
     delay = minutes_between("appt_ts", "arrival_ts")
     return timed.select(
         "row_id",
         is_test("row_id"),
-        host_name(),
-        utc_hour("appt_ts").cast("string").alias("hour"),
-        F.dayname(utc_date("appt_ts")).alias("weekday"),
-        # Each doubling of the lead time is a class of its own, so absurd booking dates do not bend the others.
-        F.floor(F.log2(lead)).cast("string").alias("lead_class"),
+        host_name().alias("category"),
+        utc_hour("appt_ts").alias("hour"),
+        F.weekday(utc_date("appt_ts")).alias("weekday"),
+        F.least(F.floor(F.log2(lead_hours)), F.lit(LEAD_CLASSES - 1)).alias("lead_class"),
         is_no_show().alias("no_show"),
         delay.alias("delay_min"),
         F.when(F.abs(delay) <= PLAUSIBLE_DELAY, delay).alias("plausible_delay"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.names import fold_name, is_one_slip_apart, normal_spacing, with_one_letter_less
 from tallymill.operators.joins import salted_join
 from tallymill.operators.visits import visitor_name
-from tallymill.scratch import checkpoint
+from tallymill.scratch import checkpoint, scratch_table
 
 # In a shorter name one letter more or less usually makes another name.
 MIN_TYPO_LENGTH = 5
@@ -15,6 +15,8 @@ RARE_ROWS = 2
 # Any other, and one with a wrong letter, only for a spelling this many times as frequent.
 DOMINANCE = 5
 
+_NAME_PARTS = ["last_name", "first_name", "middle_name"]
+
 
 def name_variants(visits: DataFrame) -> DataFrame:
     """Return ``(visitor, preferred, n, n_total)`` for visitors that differ from another only in case or spacing.
@@ -22,11 +24,14 @@ def name_variants(visits: DataFrame) -> DataFrame:
     ``preferred`` is the variant with most rows, the smallest on a tie.
     """
     spellings = visits.groupBy(visitor_name()).agg(F.count("*").alias("n"))
-    spellings = spellings.withColumn("normal", normal_spacing(F.lower("visitor")))
+    spellings = checkpoint(spellings.withColumn("normal", normal_spacing(F.lower("visitor"))))
     groups = spellings.groupBy("normal").agg(
-        F.expr("min(struct(-n, visitor)).visitor AS preferred"), F.sum("n").alias("n_total"), F.count("*").alias("n_variants")
+        F.expr("min(struct(-n, visitor)).visitor AS preferred"),
+        F.expr("sum(n) AS n_total"),
+        F.expr("count(*) AS n_variants"),
     )
-    variants = salted_join(spellings, groups.where("n_variants > 1"), "normal", sizes=groups.select("normal", "n_variants"))
+    shared = scratch_table(groups.where("n_variants > 1"))
+    variants = salted_join(spellings, shared, "normal", sizes=shared.select("normal", "n_variants"))
     return variants.select("visitor", "preferred", "n", "n_total")
 
 
@@ -41,60 +46,74 @@ def resolve_identities(visits: DataFrame) -> DataFrame:
     ``person_id`` is the person's smallest ``row_id`` and ``person_name`` their most frequent spelling. A row
     without a last and a first name is a person of its own. All matching is done on the different spellings.
     """
-    parts = [fold_name(part) for part in ("last_name", "first_name", "middle_name")]
-    rows = checkpoint(visits.select("row_id", visitor_name(), F.concat_ws(" ", *parts).alias("name")))
-    written = checkpoint(
-        rows.groupBy("name", "visitor").agg(F.count("*").alias("n"), F.min("row_id").alias("first_row"))
+    folded = F.concat_ws(" ", *map(fold_name, _NAME_PARTS))
+    rows = checkpoint(visits.select("row_id", visitor_name(), folded.alias("name")))
+    written = rows.where("NOT startswith(name, '  ')").groupBy("name", "visitor")
+    written = written.agg(F.expr("count(*) AS n"), F.expr("min(row_id) AS first_row"))
+    names = written.groupBy("name").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("min(first_row) AS first_row"),
+        F.expr("min(struct(-n, visitor)).visitor AS usual"),
     )
-    named = written.where(~F.col("name").startswith("  ")).withColumn("person", F.col("name"))
-    for find_moves in (_typo_moves, _middle_name_moves):
-        spellings = _spellings(named)
-        moved = salted_join(named, find_moves(spellings), "person", "left")
-        named = checkpoint(moved.withColumn("person", F.coalesce("target", "person")).drop("target"))
-
-    people = named.groupBy("person").agg(
-        F.min("first_row").alias("person_id"), F.expr("min(struct(name != person, -n, visitor)).visitor AS person_name")
+    named = checkpoint(names.withColumn("person", F.col("name")))
+    named = _moved(named, _typo_moves(_split_names(named)), sizes=named.select("person", F.lit(1)))
+    spellings = checkpoint(named.groupBy("person").agg(F.sum("n").alias("n")))
+    named = _moved(named, _middle_name_moves(_split_names(spellings)), sizes=spellings)
+
+    # A person has no more names than slips can make of two spellings.
+    person = Window.partitionBy("person")
+    people = named.select(
+        "name",
+        F.min("first_row").over(person).alias("person_id"),
+        F.max(F.expr("if(name = person, usual, NULL)")).over(person).alias("person_name"),
     )
-    names = named.select("name", "person").distinct().join(people, "person").drop("person")
-    resolved = salted_join(rows, names, "name", "left", sizes=written.groupBy("name").sum("n"))
-    return resolved.selectExpr(
+    return salted_join(rows, people, "name", "left", sizes=named.select("name", "n")).selectExpr(
         "row_id", "visitor", "coalesce(person_id, row_id) AS person_id", "coalesce(person_name, visitor) AS person_name"
     )
 
 
-def _spellings(named: DataFrame) -> DataFrame:
-    """Return ``(person, n, last, first, middle)``, one row per folded name."""
+def _split_names(spellings: DataFrame) -> DataFrame:
+    """Return ``(person, n, last, first, middle)``, given one row per folded name."""
     parts = (f"split_part(person, ' ', {i}) AS {part}" for i, part in enumerate(("last", "first", "middle"), 1))
-    return named.groupBy("person").agg(F.sum("n").alias("n")).selectExpr("person", "n", *parts)
+    return spellings.selectExpr("person", "n", *parts)
+
+
+def _moved(named: DataFrame, moves: DataFrame, sizes: DataFrame) -> DataFrame:
+    joined = salted_join(named, scratch_table(moves), "person", "left", sizes)
+    return checkpoint(joined.withColumn("person", F.coalesce("target", "person")).drop("target"))
 
 
 def _yields_to(n: Column, other_n: Column) -> Column:
     return ((n <= RARE_ROWS) & (other_n >= n)) | (other_n >= DOMINANCE * n)
 
 
-def _typo_moves(spellings: DataFrame) -> DataFrame:
-    """Return ``(person, target)`` for spellings with one typing error in the last or the first name.
+def _look_alikes(spellings: DataFrame) -> DataFrame:
+    """Pair spellings with a ``best`` other one that differs only a little in its last or its first name, the ``part``.
 
     Names one slip apart become equal when at most one letter is taken from each. Those shortened names are the
-    blocks, and a spelling is compared only with the most frequent one of each of its blocks.
+    blocks, and a spelling is paired only with the most frequent one of each of its blocks. A block holds no more
+    names than one more letter can make of it.
     """
+    parts = spellings.selectExpr(
+        "person", "n", "stack(2, last, array('', first, middle), first, array(last, NULL, middle)) AS (part, rest)"
+    )
+    different = checkpoint(parts.groupBy("part").count())
+    shortened = different.select("part", F.explode(with_one_letter_less(F.col("part"))).alias("block"))
+    crowded = shortened.withColumn("size", F.count("*").over(Window.partitionBy("block"))).where("size > 1")
+    members = salted_join(parts, crowded.drop("size"), "part", sizes=different)
+    best = F.max(F.struct("n", F.length("part"), "part", "person")).over(Window.partitionBy("block", "rest"))
+    return members.withColumn("best", best).where("best.person != person")
 
-    def blocks(part: str, other: str) -> Column:
-        return F.transform(with_one_letter_less(F.col(part)), lambda short: F.xxhash64(F.lit(part), short, other, "middle"))
-
-    members = spellings.select("person", "n", F.explode(F.concat(blocks("last", "first"), blocks("first", "last"))).alias("block"))
-    # A block holds the names that one more letter can make of it: no more than places times letters.
-    best = F.max(F.struct("n", F.length("person").alias("length"), "person")).over(Window.partitionBy("block"))
-    pairs = members.withColumn("best", best).where("best.person != person")
 
-    person, target, n, target_n = F.col("person"), F.col("best.person"), F.col("n"), F.col("best.n")
-    same_last = F.substring_index(person, " ", 1) == F.substring_index(target, " ", 1)
-    corrected_part = F.split_part(target, F.lit(" "), F.when(same_last, 2).otherwise(1))
-    wrong_letter = (F.length(person) == F.length(target)) & (F.levenshtein(person, target, 1) == 1)
-    plausible = F.when(wrong_letter, target_n >= DOMINANCE * n).otherwise(_yields_to(n, target_n))
-    accepted = pairs.where(is_one_slip_apart(person, target) & (F.length(corrected_part) >= MIN_TYPO_LENGTH) & plausible)
-    moves = checkpoint(accepted.groupBy("person").agg(F.max("best")["person"].alias("target")))
-    return moves.join(moves.select(F.col("person").alias("target")), "target", "left_anti")
+def _typo_moves(spellings: DataFrame) -> DataFrame:
+    """Return ``(person, target)`` for spellings with one typing error in the last or the first name."""
+    typed, meant, n, meant_n = F.col("part"), F.col("best.part"), F.col("n"), F.col("best.n")
+    wrong_letter = (F.length(typed) == F.length(meant)) & (F.levenshtein(typed, meant, 1) == 1)
+    plausible = F.when(wrong_letter, meant_n >= DOMINANCE * n).otherwise(_yields_to(n, meant_n))
+    slips = _look_alikes(spellings).where((F.length(meant) >= MIN_TYPO_LENGTH) & is_one_slip_apart(typed, meant))
+    moves = checkpoint(slips.where(plausible).groupBy("person").agg(F.expr("max(best).person AS target")))
+    also_moving = moves.selectExpr("person AS target")
+    return moves.join(also_moving, "target", "left_anti")
 
 
 def _middle_name_moves(spellings: DataFrame) -> DataFrame:
@@ -104,5 +123,5 @@ def _middle_name_moves(spellings: DataFrame) -> DataFrame:
         F.expr("max(if(middle != '', struct(n, person), NULL)) AS best"),
         F.expr("sum(if(middle != '', n, 0)) AS n_full"),
     )
-    clear = F.expr(f"best.n >= {DOMINANCE} * (n_full - best.n)")
-    return namesakes.where(clear & _yields_to(F.col("bare.n"), F.col("best.n"))).selectExpr("bare.person", "best.person AS target")
+    clear = F.expr(f"best.n >= {DOMINANCE} * (n_full - best.n)") & _yields_to(F.col("bare.n"), F.col("best.n"))
+    return namesakes.where(clear).selectExpr("bare.person", "best.person AS target")

@@ -1,7 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +54,6 @@ def salted_join(
     return spread.join(in_every_slice(lookup, key, hot), [key, "_slice"], how).drop("_slice")
 
 
-def match_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the rows whose key occurs in ``keys``. Null matches null."""
-    other = keys.selectExpr(*(f"`{name}` AS `_other_{name}`" for name in key))
-    return rows.join(other, F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in key)), how)
+def match_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``keys``. Null matches null."""
+    return rows.join(keys.selectExpr(f"`{key}` AS _wanted"), F.expr(f"`{key}` <=> _wanted"), "left_semi")

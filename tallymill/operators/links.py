@@ -113,7 +113,9 @@ def top_ranked_titles(ranks: DataFrame, edges: DataFrame, titles: DataFrame, k:
 def page_mentions(adjacency: DataFrame) -> DataFrame:
     """Return ``(page, n_lines, n_refs)``: the lines that each id heads and the links to it, in a single scan."""
     mentions = adjacency.select(F.posexplode(F.concat(F.array("page"), "links")).alias("place", "page"))
-    return mentions.groupBy("page").agg(F.expr("count_if(place = 0) AS n_lines"), F.expr("count_if(place > 0) AS n_refs"))
+    return mentions.groupBy("page").agg(
+        F.expr("count_if(place = 0) AS n_lines"), F.expr("count_if(place > 0) AS n_refs")
+    )
 
 
 def orphan_pages(adjacency: DataFrame, rule: str = "no_inlinks") -> DataFrame:
@@ -164,11 +166,6 @@ def league_rank(edges: DataFrame, league: DataFrame, include_unlinked: bool = Fa
     return rank_by_count(league_counts(edges, league, include_unlinked)).drop("n_tied")
 
 
-def link_lists(edges: DataFrame) -> DataFrame:
-    """Return ``(page, links)``, each fetched page with its own targets in ascending order."""
-    return edges.groupBy(F.col("src").alias("page")).agg(F.sort_array(F.collect_list("dst")).alias("links"))
-
-
 def link_changes(old_edges: DataFrame, new_adjacency: DataFrame) -> DataFrame:
     """Return ``(src, dst, change)`` for the links ``added`` or ``removed`` on the pages that the new crawl fetched.
 

@@ -54,7 +54,7 @@ def threads(posts: DataFrame, *measures: Column) -> DataFrame:
 
 
 def scored_questions(posts: DataFrame) -> DataFrame:
-    """The asked ``threads`` with the question's greatest ``score`` and its answers' ``best_score`` and ``mean_score``."""
+    """The asked ``threads`` with the question's ``score`` and its answers' ``best_score`` and ``mean_score``."""
     scores = [
         f"max(if({_IS_QUESTION}, score, NULL)) AS score",
         f"max(if({_IS_ANSWER}, score, NULL)) AS best_score",
@@ -139,20 +139,20 @@ def accepted_answer_audit(posts: DataFrame) -> DataFrame:
     another answer, or ``ok``.
     """
     # An acceptance and the answer that it names share the key (question, answer), so one aggregate pairs them.
-    claims_and_answers = posts.where(f"{_IS_QUESTION} AND accepted_id IS NOT NULL OR {_IS_ANSWER}").groupBy(
-        F.expr(_THREAD_ID).alias("question_id"), F.expr(f"if({_IS_QUESTION}, accepted_id, post_id)").alias("accepted_id")
-    )
-    acceptances = claims_and_answers.agg(
+    claims_and_answers = posts.where(f"{_IS_QUESTION} AND accepted_id IS NOT NULL OR {_IS_ANSWER}")
+    key = f"{_THREAD_ID} AS question_id", f"if({_IS_QUESTION}, accepted_id, post_id) AS accepted_id"
+    acceptances = claims_and_answers.groupBy(*map(F.expr, key)).agg(
         F.expr(f"bool_or({_IS_QUESTION}) AS claimed"),
         F.expr(f"bool_or({_IS_ANSWER}) AS answered"),
         F.expr(f"max(if({_IS_ANSWER}, score, NULL)) AS accepted_score"),
-    ).where("claimed")
-    acceptances = checkpoint(acceptances)
-    best = posts.where(_IS_ANSWER).groupBy(F.col("parent_id").alias("question_id")).agg(F.max("score").alias("best_score"))
+    )
+    acceptances = checkpoint(acceptances.where("claimed"))
+    answers = posts.where(_IS_ANSWER).selectExpr("parent_id AS question_id", "score")
+    best = answers.groupBy("question_id").agg(F.max("score").alias("best_score"))
     known = posts.selectExpr("post_id AS accepted_id", "true AS known").distinct()
 
     audited = salted_join(acceptances, best, "question_id", "left")
-    audited = salted_join(audited, known, "accepted_id", "left", sizes=acceptances.groupBy("accepted_id").count())
+    audited = salted_join(audited, known, "accepted_id", "left")
     status = (
         F.when(F.col("known").isNull(), "missing")
         .when(~F.col("answered"), "foreign")

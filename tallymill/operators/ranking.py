@@ -42,9 +42,8 @@ def with_position(df: DataFrame, order: Order) -> DataFrame:
     ``order`` must be total. Each range is numbered on its own and shifted by the sizes of the ranges before it.
     The sorted rows are checkpointed because a second sort would sample other range bounds.
     """
-    ranges = checkpoint(
-        sort_by_key(df, order).withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = checkpoint(sort_by_key(df, order).withColumns(places))
     # One row per shuffle partition.
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("n"), F.max("_serial").alias("last_serial"))
     shifts = sizes.select("_range", (F.sum("n").over(Window.orderBy("_range")) - F.col("last_serial")).alias("_shift"))
@@ -62,7 +61,7 @@ def count_standings(counts: DataFrame, column: str = "n") -> DataFrame:
     at_most = F.sum("n_tied").over(ascending)
     total = F.sum("n_tied").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     histogram = counts.groupBy(column).agg(F.count("*").alias("n_tied"))
-    return histogram.select(column, (at_most - F.col("n_tied")).alias("rank"), "n_tied", (total - at_most).alias("n_above"))
+    return histogram.withColumns({"rank": at_most - F.col("n_tied"), "n_above": total - at_most})
 
 
 def rank_by_count(counts: DataFrame, column: str = "n") -> DataFrame:

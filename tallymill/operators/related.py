@@ -50,7 +50,8 @@ def _add_directories(ordinary: DataFrame, masks: DataFrame, member_masks: DataFr
     """Complete the ordinary pairs' counts, and add the best pairs among those that share only directories."""
     pairs = salted_join(checkpoint(ordinary), member_masks.toDF("page", "page_mask"), "page", "left")
     pairs = salted_join(pairs, masks.toDF("related", "related_mask"), "related", "left")
-    completed = pairs.selectExpr("page", "related", "n_shared + coalesce(bit_count(page_mask & related_mask), 0) AS n_shared")
+    shared_directories = "coalesce(bit_count(page_mask & related_mask), 0)"
+    completed = pairs.selectExpr("page", "related", f"n_shared + {shared_directories} AS n_shared")
     best = top_k_per_group(completed, ["page"], [F.desc("n_shared"), "related"], k).drop("position")
     # A pair found both ways has its full count on the ordinary side, which is the greater.
     candidates = best.unionByName(_best_by_directories(masks, member_masks, k))

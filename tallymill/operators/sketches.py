@@ -29,7 +29,10 @@ def frequent_words(tokens: DataFrame, min_share: float = 0.001) -> DataFrame:
     most_reported = ceil(2 / min_share)
     groups = tokens.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
     partial = groups.agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n"))
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
+    # Grouping by a constant gives no row for no input, where the sketch would fail to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total")
+    )
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total")
     return estimates.toDF("word", "n_estimate", "total").where(F.col("n_estimate") >= F.col("total") * 0.75 * min_share)
 
@@ -51,4 +54,4 @@ def delay_quantiles(appointments: DataFrame, percents: Sequence[int] = (10, 50,
     """Return ``(hour, n, p10, p50, ...)``: approximate quantiles of ``delay_min``, each a delay that occurred."""
     quantiles = F.percentile_approx("delay_min", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     hours = appointments.groupBy("hour").agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
-    return hours.select("hour", "n", *(F.get("quantiles", i).alias(f"p{percent}") for i, percent in enumerate(percents)))
+    return hours.selectExpr("hour", "n", *(f"quantiles[{i}] AS p{percent}" for i, percent in enumerate(percents)))

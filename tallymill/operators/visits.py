@@ -126,17 +126,17 @@ def daily_visit_trend(visits: DataFrame) -> DataFrame:
     )
     # One scan of the log gives both a day's different visitors and its histogram of leads.
     groups = bookings.groupingSets([["day", "visitor"], ["day", "lead"]], "day", "visitor", "lead")
-    groups = checkpoint(groups.agg(F.count("*").alias("n"), F.count_if("no_show").alias("n_no_show")).selectExpr(
-        "day", "visitor IS NOT NULL AS is_visitor", "lead", "n", "n_no_show"
-    ))
+    counted = groups.agg(F.count("*").alias("n"), F.count_if("no_show").alias("n_no_show"))
+    groups = checkpoint(counted.selectExpr("day", "visitor IS NOT NULL AS is_visitor", "lead", "n", "n_no_show"))
     days = (
         groups.where("is_visitor")
         .groupBy("day")
         .agg(F.sum("n").alias("n"), F.sum("n_no_show").alias("n_no_show"), F.count("*").alias("n_visitors"))
     )
     medians = exact_median(groups.select("day", "lead", "n"), "day", "lead").toDF("day", "median_lead_min")
-    weeks = days.selectExpr("explode(sequence(0, 6)) AS ahead", "day", "n").groupBy(F.date_add("day", "ahead").alias("day"))
-    return days.join(medians, "day", "left").join(weeks.agg(F.sum("n").alias("n_7d")), "day")
+    coming_week = days.selectExpr("explode(sequence(0, 6)) AS ahead", "day", "n")
+    weeks = coming_week.groupBy(F.date_add("day", "ahead").alias("day")).agg(F.sum("n").alias("n_7d"))
+    return days.join(medians, "day", "left").join(weeks, "day")
 
 
 def delivery_quality(visits: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def top_word_stats(counts: DataFrame, n: int = 10) -> DataFrame:
     Mean and variance are rounded down, and the variance is taken around the rounded mean.
     """
     top = counts.orderBy(F.desc("n")).limit(n).selectExpr("n", "CAST(n AS decimal(38, 0)) AS wide")
-    totals = top.selectExpr("count(*) AS m", "sum(n) AS Sum", "min(n) AS Min", "max(n) AS Max", "sum(wide * wide) AS squares")
+    totals = top.selectExpr(
+        "count(*) AS m", "sum(n) AS Sum", "min(n) AS Min", "max(n) AS Max", "sum(wide * wide) AS squares"
+    )
     # The sum of (n - Mean)^2, multiplied out so that one pass is enough.
     variance = "(squares - CAST(Mean AS decimal(38, 0)) * (2 * Sum - m * Mean)) div m"
     stats = totals.where("m > 0").withColumn("Mean", F.expr("Sum div m")).withColumn("Var", F.expr(variance))
@@ -94,8 +96,8 @@ def document_frequencies(documents: DataFrame, column: str, delimiters: str, sto
     """
     words = F.transform(split_words(column, delimiters), lambda piece: F.lower(piece))
     texts = with_parsed(documents.select(column), {"words": words})
-    listed_twice = texts.select(
-        F.size("words").alias("length"), F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "word")
+    listed_twice = texts.selectExpr(
+        "size(words) AS length", "posexplode(concat(words, array_distinct(words))) AS (place, word)"
     )
     counts = listed_twice.groupBy("word").agg(
         F.expr("count_if(place < length) AS n"), F.expr("count_if(place >= length) AS n_documents")

@@ -30,7 +30,8 @@ def _rank_views(beta: float, weight: str = "1 / count(*) OVER ()") -> str:
         f"""rank_{i + 1} AS MATERIALIZED (
     SELECT page, {beta}::DOUBLE * coalesce(mass, 0) + (1 - {beta}::DOUBLE) * rank_0.rank AS rank
     FROM rank_0 LEFT JOIN (
-        SELECT dst AS page, sum(rank / n_out) AS mass FROM shares JOIN rank_{i} ON page = src GROUP BY dst) USING (page))"""
+        SELECT dst AS page, sum(rank / n_out) AS mass FROM shares JOIN rank_{i} ON page = src GROUP BY dst
+    ) USING (page))"""
         for i in range(ITERATIONS)
     )
     shares = "shares AS MATERIALIZED (SELECT src, dst, count(*) OVER (PARTITION BY src) AS n_out FROM links)"
@@ -54,7 +55,8 @@ SELECT page, coalesce(sum(vote), 0) AS mass FROM nodes LEFT JOIN votes USING (pa
 
 def pagerank_ideal(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of the newest crawl without teleportation."""
-    return jobs.pagerank_ideal(spark, table_path(data_dir, "link_lines"), scratch_path(spark, "report"), k=ITERATIONS).table
+    output = scratch_path(spark, "report")
+    return jobs.pagerank_ideal(spark, table_path(data_dir, "link_lines"), output, k=ITERATIONS).table
 
 
 PAGERANK_IDEAL_SQL = f"WITH {_TEXT_GRAPH_VIEWS}, {_rank_views(1.0)} FROM rank_15"
@@ -123,7 +125,8 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _HUB_VIEWS = ",\n".join(
     f"""authority_{i + 1} AS MATERIALIZED (
-    SELECT dst AS page, sum(score) / max(sum(score)) OVER () AS score FROM links JOIN hub_{i} ON page = src GROUP BY dst),
+    SELECT dst AS page, sum(score) / max(sum(score)) OVER () AS score
+    FROM links JOIN hub_{i} ON page = src GROUP BY dst),
 hub_{i + 1} AS MATERIALIZED (
     SELECT src AS page, sum(score) / max(sum(score)) OVER () AS score
     FROM links JOIN authority_{i + 1} ON page = dst GROUP BY src)"""

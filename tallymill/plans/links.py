@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import links as jobs
 from tallymill.jobs import upserts
 from tallymill.operators import links
+from tallymill.operators.link_lists import whole_lists
 from tallymill.operators.related import related_pages
 from tallymill.scratch import scratch_path
 from tallymill.sources.adjacency import read_adjacency
@@ -31,12 +32,12 @@ league AS (SELECT DISTINCT line::BIGINT AS page FROM league_lines WHERE regexp_f
 GRAPH_VIEWS = """
 links AS (SELECT src, dst FROM page_links WHERE dst IS NOT NULL),
 nodes AS (SELECT src AS page FROM page_links UNION SELECT dst FROM links),
+incoming AS (SELECT dst AS page, count(*) AS n, count(DISTINCT src) AS different FROM links GROUP BY dst),
+outgoing AS (SELECT src AS page, count(*) AS n, count(DISTINCT dst) AS different FROM links GROUP BY src),
 degrees AS (
-    SELECT page, coalesce(i.n, 0) AS n_in, coalesce(o.n, 0) AS n_out,
-           coalesce(i.different, 0) AS n_sources, coalesce(o.different, 0) AS n_targets
-    FROM nodes
-    LEFT JOIN (SELECT dst AS page, count(*) AS n, count(DISTINCT src) AS different FROM links GROUP BY 1) i USING (page)
-    LEFT JOIN (SELECT src AS page, count(*) AS n, count(DISTINCT dst) AS different FROM links GROUP BY 1) o USING (page))"""
+    SELECT page, coalesce(incoming.n, 0) AS n_in, coalesce(outgoing.n, 0) AS n_out,
+           coalesce(incoming.different, 0) AS n_sources, coalesce(outgoing.different, 0) AS n_targets
+    FROM nodes LEFT JOIN incoming USING (page) LEFT JOIN outgoing USING (page))"""
 
 
 def _crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +178,8 @@ def page_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAGE_POPULARITY_RANK_SQL = f"""
 WITH {GRAPH_VIEWS}
-SELECT page, n_in AS n, rank() OVER (ORDER BY n_in) - 1 AS rank, count(*) OVER (PARTITION BY n_in) AS n_tied FROM degrees"""
+SELECT page, n_in AS n, rank() OVER (ORDER BY n_in) - 1 AS rank, count(*) OVER (PARTITION BY n_in) AS n_tied
+FROM degrees"""
 
 
 def link_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +218,8 @@ def link_graph_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each page's links after the newest crawl was merged into the stored one."""
     table = scratch_path(spark, "link-graph")
     upserts.link_graph_store(spark, table_path(data_dir, "page_links"), table)
-    return upserts.link_graph_upsert(spark, table_path(data_dir, "link_lines"), table, delivery="newest").table
+    merged = upserts.link_graph_upsert(spark, table_path(data_dir, "link_lines"), table, delivery="newest")
+    return whole_lists(merged.table)
 
 
 LINK_GRAPH_UPSERT_SQL = f"""

@@ -23,7 +23,8 @@ export AS (
 def _questions_view(table: str) -> str:
     return f"""
 asked AS (
-    SELECT post_id AS question_id, tag, accepted_id IS NOT NULL AS solved, max(score) OVER (PARTITION BY post_id) AS score
+    SELECT post_id AS question_id, tag, accepted_id IS NOT NULL AS solved,
+           max(score) OVER (PARTITION BY post_id) AS score
     FROM {table} WHERE post_type = 1 AND post_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY tag DESC NULLS LAST, solved DESC) = 1),
 questions AS (
@@ -172,7 +173,8 @@ def tag_answer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 TAG_ANSWER_DISTRIBUTION_SQL = f"""
 WITH {_questions_view("qa_posts")}
 SELECT tag, n_answers, count(*) AS n_questions, count(*) FILTER (solved) AS n_solved, max(share) AS cumulative_share
-FROM (SELECT *, cume_dist() OVER (PARTITION BY tag ORDER BY n_answers) AS share FROM questions) GROUP BY tag, n_answers"""
+FROM (SELECT *, cume_dist() OVER (PARTITION BY tag ORDER BY n_answers) AS share FROM questions)
+GROUP BY tag, n_answers"""
 
 
 def top_unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:

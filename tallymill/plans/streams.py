@@ -15,7 +15,9 @@ from tallymill.streaming.replay import replay
 from tallymill.streaming.runner import StreamTarget
 
 
-def _replayed(spark: SparkSession, data_dir: str, name: str, job: Callable[..., StreamingQuery], *arguments) -> KeyedTable:
+def _replayed(
+    spark: SparkSession, data_dir: str, name: str, job: Callable[..., StreamingQuery], *arguments
+) -> KeyedTable:
     target = StreamTarget(scratch_path(spark, "stream"))
     replay(spark, table_path(data_dir, name), SCHEMAS[name], lambda rows: job(rows, target, *arguments))
     return target.table(spark)
@@ -78,10 +80,12 @@ def stream_visitor_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 VISITOR_EPISODES_SQL = f"""
 WITH {LOG_VIEW},
 steps AS (
-    SELECT visitor, appt_ts, appt_ts > lag(appt_ts) OVER (PARTITION BY visitor ORDER BY appt_ts) + INTERVAL 7 DAYS AS starts
+    SELECT visitor, appt_ts,
+           appt_ts > lag(appt_ts) OVER (PARTITION BY visitor ORDER BY appt_ts) + INTERVAL 7 DAYS AS starts
     FROM log WHERE appt_ts IS NOT NULL),
 numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY visitor ORDER BY appt_ts) AS episode FROM steps)
-SELECT visitor, min(appt_ts) AS first_ts, max(appt_ts) AS last_ts, count(*) AS n FROM numbered GROUP BY visitor, episode"""
+SELECT visitor, min(appt_ts) AS first_ts, max(appt_ts) AS last_ts, count(*) AS n
+FROM numbered GROUP BY visitor, episode"""
 
 
 def stream_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,8 +209,8 @@ def daily_visit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_VISIT_TREND_SQL = f"""
 WITH {LOG_VIEW}
-SELECT appt_ts::DATE AS day, count(*) AS n, count(*) FILTER (no_show) AS n_no_show, count(DISTINCT visitor) AS n_visitors,
-       median(date_diff('minute', made_ts, appt_ts)) AS median_lead_min,
+SELECT appt_ts::DATE AS day, count(*) AS n, count(*) FILTER (no_show) AS n_no_show,
+       count(DISTINCT visitor) AS n_visitors, median(date_diff('minute', made_ts, appt_ts)) AS median_lead_min,
        sum(n) OVER (ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING)::BIGINT AS n_7d
 FROM log WHERE appt_ts IS NOT NULL GROUP BY day"""
 
@@ -225,7 +225,8 @@ WITH {LOG_VIEW},
 gaps AS (
     SELECT visitor, date_diff('minute', lag(appt_ts) OVER (PARTITION BY visitor ORDER BY appt_ts), appt_ts) AS gap
     FROM (SELECT DISTINCT visitor, appt_ts FROM log WHERE appt_ts IS NOT NULL))
-SELECT visitor, count(*) AS n_appointments, min(gap) AS min_gap_min, median(gap) AS median_gap_min, max(gap) AS max_gap_min
+SELECT visitor, count(*) AS n_appointments,
+       min(gap) AS min_gap_min, median(gap) AS median_gap_min, max(gap) AS max_gap_min
 FROM gaps GROUP BY visitor HAVING count(*) > 1"""
 
 
@@ -290,8 +291,8 @@ WITH {LOG_VIEW},
 marked AS (
     SELECT *, no_show OR coalesce(appt_raw, '') = '' AS incomplete,
            row_number() OVER (
-               PARTITION BY [coalesce(v, '') FOR v IN
-                             [last_name, first_name, middle_name, arrival_raw, made_raw, appt_raw, host_last, host_first]]
+               PARTITION BY [coalesce(v, '') FOR v IN [last_name, first_name, middle_name, arrival_raw,
+                                                       made_raw, appt_raw, host_last, host_first]]
                ORDER BY row_id) AS copy
     FROM log)
 SELECT delivered_on, count(*) AS n, count(*) FILTER (incomplete) AS n_incomplete,

@@ -40,8 +40,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, save it in the shared folder and return it without its lineage."""
     spark = df.sparkSession
-    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir() or ""
-    if folder not in current and not current.startswith(files.qualified(spark, folder)):
+    folder = shared_folder(spark)
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{files.qualified(spark, folder)}/"):
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
 

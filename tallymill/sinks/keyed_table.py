@@ -5,13 +5,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill import files
 from tallymill.errors import JobError, StateMismatchError
-from tallymill.operators.joins import match_keys
 
 # Upserts are folded into one folder when a reader would have to merge more than this many.
 MAX_FOLDERS = 12
@@ -87,18 +86,14 @@ class KeyedTable:
         return StructType.fromJson(self._version["schema"])
 
     def _merge(self, folders: list[str]) -> DataFrame:
+        """The rows of the folders, oldest first, without those whose key a later folder has."""
         reader = self.spark.read.schema(self._schema())
         paths = [files.join(self.path, folder) for folder in folders]
-        if not self.key:
+        if not self.key or len(paths) == 1:
             return reader.parquet(*paths)
-        base, *upserts = map(reader.parquet, paths)
-        if not upserts:
-            return base
-        changed = upserts[0] if len(upserts) == 1 else self._newest(upserts)
-        touched = reduce(DataFrame.union, upserts)
-        return match_keys(base, touched, self.key, "left_anti").union(changed)
-
-    def _newest(self, upserts: list[DataFrame]) -> DataFrame:
-        numbered = reduce(DataFrame.union, (rows.withColumn("_write", F.lit(i)) for i, rows in enumerate(upserts)))
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_write")))
-        return numbered.withColumn("_age", age).where("_age = 1").drop("_write", "_age")
+        writes = [reader.parquet(path).selectExpr("*", f"{number} AS _write") for number, path in enumerate(paths)]
+        earlier = reduce(DataFrame.union, writes[:-1]).alias("earlier")
+        latest = reduce(DataFrame.union, writes[1:]).groupBy(*self.key).agg(F.max("_write").alias("_latest"))
+        same_key = " AND ".join(f"earlier.`{name}` <=> latest.`{name}`" for name in self.key)
+        current = earlier.join(latest.alias("latest"), F.expr(f"{same_key} AND _write < _latest"), "left_anti")
+        return current.union(writes[-1]).drop("_write")

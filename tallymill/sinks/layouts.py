@@ -35,9 +35,8 @@ def _tag_line(line_format: str) -> Column:
     def mean(name: str) -> Column:
         return F.coalesce(name, F.lit(float("nan")))
 
-    return F.format_string(
-        line_format, or_empty("tag"), "n_solved", mean("mean_answers_solved"), "n_unsolved", mean("mean_answers_unsolved")
-    )
+    measures = ["n_solved", mean("mean_answers_solved"), "n_unsolved", mean("mean_answers_unsolved")]
+    return F.format_string(line_format, or_empty("tag"), *measures)
 
 
 LAYOUTS = {

@@ -11,10 +11,15 @@ from tallymill.sources.visits import parse_visits
 from tallymill.streaming.runner import StreamTarget
 
 
-def title_word_count(titles: DataFrame, target: StreamTarget, delimiters: str, stop_words: words.StopWords) -> StreamingQuery:
+def title_word_count(
+    titles: DataFrame, target: StreamTarget, delimiters: str, stop_words: words.StopWords
+) -> StreamingQuery:
     """Keep ``(word, n)`` current while rows with a ``title`` arrive."""
-    counts = words.word_count(titles, "title", delimiters)
-    return target.maintain(counts, "update", ["word"], lambda changed, table: words.remove_stopwords(changed, stop_words))
+
+    def without_stop_words(changed: DataFrame, table: KeyedTable) -> DataFrame:
+        return words.remove_stopwords(changed, stop_words)
+
+    return target.maintain(words.word_count(titles, "title", delimiters), "update", ["word"], without_stop_words)
 
 
 def top_linked_pages(edges: DataFrame, target: StreamTarget, n: int = 10) -> StreamingQuery:

@@ -17,9 +17,9 @@ def _revised_tags(changed: DataFrame, questions: KeyedTable, tags: KeyedTable) -
     """The new totals of the tags that the changed questions have or had."""
     totals = tag_totals(changed)
     if questions.exists:
-        before = tag_totals(match_keys(questions.read(), changed, ["question_id"]))
+        before = tag_totals(match_keys(questions.read(), changed, "question_id"))
         differences = checkpoint(totals.union(before.selectExpr("tag", *(f"-{name}" for name in _TOTALS))))
-        stored = match_keys(tags.read(), differences, ["tag"]).select("tag", *_TOTALS)
+        stored = match_keys(tags.read(), differences, "tag").select("tag", *_TOTALS)
         totals = differences.union(stored).groupBy("tag").agg(*(F.sum(name).alias(name) for name in _TOTALS))
     return totals
 

@@ -12,9 +12,11 @@ from tallymill.session import sql_settings
 from tallymill.sinks.keyed_table import KeyedTable
 
 # State has a row for every key ever seen, so it belongs on disk. The session's own choices take precedence.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
 }
 
 
@@ -37,7 +39,8 @@ class StreamTarget:
         """Start handing each batch of ``rows``, with its number, to ``handle``."""
         spark = rows.sparkSession
         writer = rows.writeStream.outputMode(output_mode).trigger(**self.trigger).foreachBatch(handle)
-        with sql_settings(spark, {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}):
+        unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        with sql_settings(spark, unset):
             return writer.option("checkpointLocation", files.join(self.path, "checkpoint")).start()
 
     def maintain(

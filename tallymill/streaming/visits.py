@@ -35,7 +35,7 @@ def visitor_episodes(log: DataFrame, target: StreamTarget) -> StreamingQuery:
         pieces = episode_pieces(batch)
         if table.exists:
             pieces = checkpoint(pieces)
-            pieces = pieces.unionByName(match_keys(table.read(), pieces, ["visitor"]))
+            pieces = pieces.unionByName(match_keys(table.read(), pieces, "visitor"))
         return merge_episodes(pieces)
 
     return target.maintain(log, "append", ["visitor"], revised_episodes)
