@@ -15,6 +15,16 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def report_files(folder: str) -> list[Path]:
+    """The data files of a text report, in name order."""
+    return sorted(Path(folder).glob("part-*"))
+
+
+def report_lines(folder: str) -> list[str]:
+    """The lines of a text report, as its reader gets them."""
+    return [line for path in report_files(folder) for line in path.read_text("utf-8").split("\n")[:-1]]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the dataset."""
     connection = duckdb.connect()
@@ -33,7 +43,8 @@ def _plain_type(data_type: pa.DataType) -> pa.DataType:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Times become numbers, since Python cannot hold the year 0. Floats do not take part in the order."""
     as_number = {pa.timestamp("us"): pa.int64(), pa.date32(): pa.int32()}
-    columns = [column.cast(as_number.get(_plain_type(column.type), column.type)).to_pylist() for column in table.columns]
+    plain = (column.cast(as_number.get(_plain_type(column.type), column.type)) for column in table.columns)
+    columns = [column.to_pylist() for column in plain]
     return sorted(zip(*columns), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
@@ -46,4 +57,4 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         for a, b in zip(got, wanted):
             both_floats = isinstance(a, float) and isinstance(b, float)
-            assert math.isclose(a, b, rel_tol=1e-9) if both_floats else a == b, (got, wanted)
+            assert (math.isclose(a, b, rel_tol=1e-9) if both_floats else a == b), (got, wanted)
