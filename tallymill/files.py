@@ -48,12 +48,12 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise OutputExistsError(f"{path} already exists")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside ``folder``; none if it is missing."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The greatest name inside ``folder`` that ends in ``suffix``, if there is one."""
+    file_system, pattern = _locate(spark, join(folder, f"*{suffix}"))
+    # The matches come sorted, so only one of a long listing has to be fetched from the JVM.
+    matches = file_system.globStatus(pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -27,10 +27,10 @@ def fold_name(name: Column | str) -> Column:
     return F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")
 
 
-def with_one_letter_less(name: Column) -> Column:
-    """The name itself and the different texts that leaving out one of its letters gives."""
+def slip_keys(name: Column) -> Column:
+    """Hashes of the name itself and of the name without each of its letters. Names one slip apart share one."""
     places = F.sequence(F.lit(0), F.length(name))
-    return F.array_distinct(F.transform(places, lambda i: F.concat(F.left(name, i), F.substr(name, i + 2))))
+    return F.array_distinct(F.transform(places, lambda i: F.xxhash64(F.concat(F.left(name, i), F.substr(name, i + 2)))))
 
 
 def is_one_slip_apart(a: Column, b: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.names import fold_name, is_one_slip_apart, normal_spacing, with_one_letter_less
+from tallymill.functions.names import fold_name, is_one_slip_apart, normal_spacing, slip_keys
 from tallymill.operators.joins import salted_join
 from tallymill.operators.visits import visitor_name
 from tallymill.scratch import checkpoint, scratch_table
@@ -98,7 +98,7 @@ def _look_alikes(spellings: DataFrame) -> DataFrame:
         "person", "n", "stack(2, last, array('', first, middle), first, array(last, NULL, middle)) AS (part, rest)"
     )
     different = checkpoint(parts.groupBy("part").count())
-    shortened = different.select("part", F.explode(with_one_letter_less(F.col("part"))).alias("block"))
+    shortened = different.select("part", F.explode(slip_keys(F.col("part"))).alias("block"))
     crowded = shortened.withColumn("size", F.count("*").over(Window.partitionBy("block"))).where("size > 1")
     members = salted_join(parts, crowded.drop("size"), "part", sizes=different)
     best = F.max(F.struct("n", F.length("part"), "part", "person")).over(Window.partitionBy("block", "rest"))

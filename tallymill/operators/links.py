@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.integrity import require_empty
 from tallymill.operators.joins import salted_join
 from tallymill.operators.ranking import count_standings, rank_by_count, top_k
-from tallymill.scratch import checkpoint
+from tallymill.scratch import checkpoint, save_and_measure
 
 # A league up to this size is broadcast; a larger one is joined by shuffle.
 MAX_BROADCAST_MEMBERS = 5_000_000
@@ -140,22 +140,28 @@ def dangling_links(adjacency: DataFrame, strict: bool = False) -> DataFrame:
     return dangling
 
 
+def _members(league: DataFrame) -> tuple[DataFrame, bool]:
+    """The league's different pages as ``dst``, and whether they are few enough to broadcast."""
+    members, measured = save_and_measure(league.selectExpr("page AS dst").distinct(), members="count(*)")
+    return members, measured["members"] <= MAX_BROADCAST_MEMBERS
+
+
 def league_links(edges: DataFrame, league: DataFrame) -> DataFrame:
     """The edges whose target is a ``page`` of the league, from any source."""
-    members = league.select(F.col("page").alias("dst")).distinct()
-    if league.count() <= MAX_BROADCAST_MEMBERS:
+    members, are_few = _members(league)
+    if are_few:
         return edges.join(F.broadcast(members), "dst", "left_semi").select(*edges.columns)
     return salted_join(edges, members, "dst", "left_semi").select(*edges.columns)
 
 
 def league_counts(edges: DataFrame, league: DataFrame, include_unlinked: bool = False) -> DataFrame:
     """Return ``(page, n)``, the incoming links of the members that have any, or of all with ``include_unlinked``."""
-    members = league.select("page").distinct()
-    if league.count() <= MAX_BROADCAST_MEMBERS:
-        counts = in_degree(edges.join(F.broadcast(members.toDF("dst")), "dst", "left_semi"))
+    members, are_few = _members(league)
+    if are_few:
+        counts = in_degree(edges.join(F.broadcast(members), "dst", "left_semi"))
     else:
-        counts = in_degree(edges).join(members, "page")
-    return members.join(counts, "page", "left").fillna(0, "n") if include_unlinked else counts
+        counts = in_degree(edges).join(members.toDF("page"), "page")
+    return members.toDF("page").join(counts, "page", "left").fillna(0, "n") if include_unlinked else counts
 
 
 def league_rank(edges: DataFrame, league: DataFrame, include_unlinked: bool = False) -> DataFrame:

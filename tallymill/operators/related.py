@@ -22,10 +22,7 @@ def related_pages(edges: DataFrame, league: DataFrame, k: int = 5) -> DataFrame:
     """
     links = checkpoint(links_only(edges).select("src", "dst").distinct())
     member_links = league_links(links, league).toDF("src", "page")
-    fan_out = _count_by_source(links, "n_targets").join(_count_by_source(member_links, "n_members"), "src")
-    sources, measured = save_and_measure(
-        fan_out.selectExpr("src", "double(n_targets) * n_members AS n_pairs"), most="max(n_pairs)"
-    )
+    sources, measured = save_and_measure(_pair_counts(links, member_links, "src"), most="max(n_pairs)")
     if (measured["most"] or 0) <= DIRECTORY_PAIRS:
         shared = _shared_sources(links, member_links, sources)
     else:
@@ -37,8 +34,10 @@ def related_pages(edges: DataFrame, league: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(shared, ["page"], [F.desc("n_shared"), "related"], k)
 
 
-def _count_by_source(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy("src").agg(F.count("*").alias(name))
+def _pair_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Return ``(key, n_pairs)``, the rows that a join would give for each key."""
+    sizes = left.groupBy(key).agg(F.count("*").alias("n_left")).join(right.groupBy(key).count(), key)
+    return sizes.selectExpr(key, "double(n_left) * count AS n_pairs")
 
 
 def _shared_sources(links: DataFrame, member_links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -71,11 +70,9 @@ def _best_by_directories(masks: DataFrame, member_masks: DataFrame, k: int) -> D
         set_bits = f"filter(sequence(0, {MAX_DIRECTORIES - 1}), place -> bit_get({mask}, place) = 1)"
         return df.withColumn("directory", F.explode(F.expr(set_bits)))
 
-    overlaps = (
-        by_directory(members.select("page_mask").distinct(), "page_mask")
-        .join(by_directory(targets, "related_mask"), "directory")
-        .groupBy("page_mask", "related")
-        .agg(F.count("*").alias("n_shared"))
-    )
+    listed = checkpoint(by_directory(targets, "related_mask"))
+    asking = checkpoint(by_directory(members.select("page_mask").distinct(), "page_mask"))
+    pairs = salted_join(listed, asking, "directory", sizes=_pair_counts(listed, asking, "directory"))
+    overlaps = pairs.groupBy("page_mask", "related").agg(F.count("*").alias("n_shared"))
     best = top_k_per_group(overlaps, ["page_mask"], [F.desc("n_shared"), "related"], k + 1)
     return salted_join(members, best, "page_mask").where("page != related").select("page", "related", "n_shared")

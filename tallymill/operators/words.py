@@ -95,10 +95,8 @@ def document_frequencies(documents: DataFrame, column: str, delimiters: str, sto
     A document's different words are found within its own row, so only per-word sums are shuffled.
     """
     words = F.transform(split_words(column, delimiters), lambda piece: F.lower(piece))
-    texts = with_parsed(documents.select(column), {"words": words})
-    listed_twice = texts.selectExpr(
-        "size(words) AS length", "posexplode(concat(words, array_distinct(words))) AS (place, word)"
-    )
+    texts = with_parsed(documents.select(column), {"words": words}).withColumn("length", F.size("words"))
+    listed_twice = texts.selectExpr("length", "posexplode(concat(words, array_distinct(words))) AS (place, word)")
     counts = listed_twice.groupBy("word").agg(
         F.expr("count_if(place < length) AS n"), F.expr("count_if(place >= length) AS n_documents")
     )

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from tallymill import files
 from tallymill.errors import JobError, StateMismatchError
+from tallymill.sinks.parquet import write_and_count
 
-# Upserts are folded into one folder when a reader would have to merge more than this many.
+# The newest folders are folded into one when a reader would have to merge more than this many.
 MAX_FOLDERS = 12
 
 
@@ -31,9 +32,9 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | None = None):
         """Open the table, which need not exist yet. A reader may leave out ``key``."""
         self.spark, self.path = spark, path
-        names = files.list_names(spark, files.join(path, "versions"))
-        self._number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        self._version = {"key": list(key or ()), "folders": [], "notes": {}}
+        newest = files.last_name(spark, files.join(path, "versions"), ".json")
+        self._number = int(newest.removesuffix(".json")) if newest else 0
+        self._version = {"key": list(key or ()), "folders": {}, "notes": {}}
         if self._number:
             self._version = json.loads(files.read_text(spark, self._version_path(self._number)))
         self.key = self._version["key"]
@@ -54,30 +55,28 @@ class KeyedTable:
         """The rows as of opening the table or the last write through this object. Later writes leave them alone."""
         if not self.exists:
             raise JobError(f"there is no table at {self.path}")
-        return self._merge(self._version["folders"])
+        return self._merge(list(self._version["folders"]))
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish([self._write(rows)], rows.schema, notes)
+        self._publish(self._write(rows), rows.schema, notes)
 
     def upsert(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace the rows of the keys in ``rows`` and keep all others. Without key columns this appends."""
         if self.exists and rows.schema.simpleString() != self._schema().simpleString():
             raise StateMismatchError(f"{self.path} has other columns than {rows.dtypes}")
-        folders = [*self._version["folders"], self._write(rows)]
-        if self.key and len(folders) > MAX_FOLDERS:
-            folders = [self._write(self._merge(folders))]
-        self._publish(folders, rows.schema, notes)
+        folders = self._version["folders"] | self._write(rows)
+        self._publish(self._folded(folders) if len(folders) > MAX_FOLDERS else folders, rows.schema, notes)
 
     def _version_path(self, number: int) -> str:
         return files.join(self.path, f"versions/{number:010d}.json")
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write a new folder, and return its name with its number of rows."""
         folder = f"data/{self._number + 1:010d}-{uuid4().hex}"
-        rows.write.parquet(files.join(self.path, folder))
-        return folder
+        return {folder: write_and_count(rows, files.join(self.path, folder))}
 
-    def _publish(self, folders: list[str], schema: StructType, notes: Mapping | None) -> None:
+    def _publish(self, folders: dict[str, int], schema: StructType, notes: Mapping | None) -> None:
         version = {"key": self.key, "schema": schema.jsonValue(), "folders": folders, "notes": dict(notes or {})}
         files.publish_text(self.spark, self._version_path(self._number + 1), json.dumps(version))
         self._number, self._version = self._number + 1, version
@@ -85,6 +84,14 @@ class KeyedTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._version["schema"])
 
+    def _folded(self, folders: dict[str, int]) -> dict[str, int]:
+        """Fold back only to a folder that outweighs all later ones, so small upserts never rewrite a large table."""
+        names, sizes = list(folders), list(folders.values())
+        first = len(names) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return {name: folders[name] for name in names[:first]} | self._write(self._merge(names[first:]))
+
     def _merge(self, folders: list[str]) -> DataFrame:
         """The rows of the folders, oldest first, without those whose key a later folder has."""
         reader = self.spark.read.schema(self._schema())

@@ -75,6 +75,19 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, out, monkeypatch):
     assert rows(first_version) == [(None, 1), ("a", 1), ("a", 2), ("b", 1)]
 
 
+@pytest.mark.parametrize("key", [["id"], []])
+def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, out, monkeypatch, key):
+    monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
+    table = KeyedTable(spark, out, key)
+    table.upsert(spark.range(100, numPartitions=1))
+    base = table.read().inputFiles()
+    for start in (99, 100, 101):
+        table.upsert(spark.range(start, start + 2, numPartitions=1))
+    assert table.read().count() == (103 if key else 106)
+    assert set(base) < set(table.read().inputFiles())
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+
+
 def test_a_table_refuses_other_keys_other_columns_and_a_second_writer(spark, out):
     table, rival = KeyedTable(spark, out, ["key"]), KeyedTable(spark, out, ["key"])
     with pytest.raises(JobError, match="no table"):
