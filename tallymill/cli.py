@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from types import ModuleType, NoneType
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import files
@@ -99,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallymill").setLevel(logging.INFO)
     try:
         result = JOBS[name](build_session(f"tallymill {name}"), **arguments)
-    except (JobError, ValueError) as error:
+    except (JobError, ValueError, AnalysisException) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
     print(json.dumps(result.metrics))

@@ -22,6 +22,8 @@ LOOP_SETTINGS = {
     # Lets all passes share one generated class instead of compiling and warming up a copy each.
     "spark.sql.codegen.useIdInClassName": False,
 }
+# From this many pages and links on, executors cache the layout instead of fetching its checkpoint for each pass.
+MIN_CACHED_SIZE = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ class LinkGraph:
 
     def __init__(self, edges: DataFrame):
         self._edges = edges
+        self._cached: list[DataFrame] = []
         counts, self._measured = save_and_measure(
             link_counts(edges), pages="count(*)", links="sum(n_out)", n_in="max(n_in)", n_out="max(n_out)"
         )
@@ -107,7 +110,15 @@ class LinkGraph:
             hubs, senders = None, senders.selectExpr("*", "0 AS _slice")
         lists = links.groupBy(*_list_key(hubs)).agg(F.expr("collect_list(receiver) AS receivers"))
         complete = senders.join(lists, _list_key(hubs), "left")
-        return Routes(checkpoint(complete.withColumn("receivers", F.expr("coalesce(receivers, array())"))), hubs)
+        layout = checkpoint(complete.withColumn("receivers", F.expr("coalesce(receivers, array())")))
+        if self.size >= MIN_CACHED_SIZE:
+            self._cached.append(layout.persist())
+        return Routes(layout, hubs)
+
+    def release(self) -> None:
+        """Drop the cached layouts."""
+        while self._cached:
+            self._cached.pop().unpersist()
 
 
 @contextmanager
@@ -120,4 +131,7 @@ def open_graph(edges: DataFrame, numbered: bool = False) -> Iterator[LinkGraph]:
     with sql_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, graph.size)}):
         if numbered:
             graph.number_pages()
-        yield graph
+        try:
+            yield graph
+        finally:
+            graph.release()

@@ -56,11 +56,10 @@ def resolve_identities(visits: DataFrame) -> DataFrame:
         F.expr("min(struct(-n, visitor)).visitor AS usual"),
     )
     named = checkpoint(names.withColumn("person", F.col("name")))
-    named = _moved(named, _typo_moves(_split_names(named)), sizes=named.select("person", F.lit(1)))
-    spellings = checkpoint(named.groupBy("person").agg(F.sum("n").alias("n")))
-    named = _moved(named, _middle_name_moves(_split_names(spellings)), sizes=spellings)
+    named = _moved(named, _typo_moves(_split_names(named)))
+    spellings = named.groupBy("person").agg(F.sum("n").alias("n"))
+    named = _moved(named, _middle_name_moves(_split_names(spellings)))
 
-    # A person has no more names than slips can make of two spellings.
     person = Window.partitionBy("person")
     people = named.select(
         "name",
@@ -78,8 +77,9 @@ def _split_names(spellings: DataFrame) -> DataFrame:
     return spellings.selectExpr("person", "n", *parts)
 
 
-def _moved(named: DataFrame, moves: DataFrame, sizes: DataFrame) -> DataFrame:
-    joined = salted_join(named, scratch_table(moves), "person", "left", sizes)
+def _moved(named: DataFrame, moves: DataFrame) -> DataFrame:
+    """Apply ``(person, target)``. No person is a hot key here: they have only the names that slips make of two."""
+    joined = named.join(scratch_table(moves), "person", "left")
     return checkpoint(joined.withColumn("person", F.coalesce("target", "person")).drop("target"))
 
 
@@ -88,15 +88,15 @@ def _yields_to(n: Column, other_n: Column) -> Column:
 
 
 def _look_alikes(spellings: DataFrame) -> DataFrame:
-    """Pair spellings with a ``best`` other one that differs only a little in its last or its first name, the ``part``.
+    """Pair spellings with a ``best`` other one that differs only a little in one ``part`` of the name.
 
     Names one slip apart become equal when at most one letter is taken from each. Those shortened names are the
     blocks, and a spelling is paired only with the most frequent one of each of its blocks. A block holds no more
     names than one more letter can make of it.
     """
-    parts = spellings.selectExpr(
-        "person", "n", "stack(2, last, array('', first, middle), first, array(last, NULL, middle)) AS (part, rest)"
-    )
+    choices = "last, array(NULL, first, middle), first, array(last, NULL, middle), middle, array(last, first, NULL)"
+    parts = spellings.selectExpr("person", "n", f"stack(3, {choices}) AS (part, rest)")
+    parts = parts.where(F.length("part") >= MIN_TYPO_LENGTH - 1)
     different = checkpoint(parts.groupBy("part").count())
     shortened = different.select("part", F.explode(slip_keys(F.col("part"))).alias("block"))
     crowded = shortened.withColumn("size", F.count("*").over(Window.partitionBy("block"))).where("size > 1")
@@ -106,7 +106,7 @@ def _look_alikes(spellings: DataFrame) -> DataFrame:
 
 
 def _typo_moves(spellings: DataFrame) -> DataFrame:
-    """Return ``(person, target)`` for spellings with one typing error in the last or the first name."""
+    """Return ``(person, target)`` for spellings with one typing error."""
     typed, meant, n, meant_n = F.col("part"), F.col("best.part"), F.col("n"), F.col("best.n")
     wrong_letter = (F.length(typed) == F.length(meant)) & (F.levenshtein(typed, meant, 1) == 1)
     plausible = F.when(wrong_letter, meant_n >= DOMINANCE * n).otherwise(_yields_to(n, meant_n))

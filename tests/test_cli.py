@@ -26,6 +26,11 @@ def test_a_job_takes_options_and_prints_its_metrics(spark, text_file, out, capsy
     assert "already exists" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, out, capsys):
+    assert main(["orphan_pages", str(tmp_path / "nothing"), out]) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+
+
 def test_a_query_is_written_as_a_table(spark, odd_dir, out, capsys):
     assert main(["query", "no_such_query", odd_dir, out]) == 1
     assert "league_members" in capsys.readouterr().err

@@ -13,6 +13,7 @@ PEOPLE = [
     [("VELZOR", "ANNIKA", "B")] * 6
     + [("Velzor ", "annika", "b"), ("VÉŁZÖR", "ANNIKA", "B"), ("VELOR", "ANNIKA", "B"), ("VELZOR", "ANINKA", "B")]
     + [("VELZUR", "ANNIKA", "B"), ("VELZORR", "ANNIKA", "B"), ("VELZOR", "ANNIKA", None)],
+    [("ORM", "UI", "THALORA")] * 2 + [("ORM", "UI", "THALOA")],
     # Two frequent names that are one letter apart are two people.
     [("TALBRA", "JO", "")] * 4,
     [("TALBRO", "JO", "")] * 3,

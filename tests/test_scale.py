@@ -65,14 +65,22 @@ def test_a_third_of_equal_links_is_cut_into_short_lists(spark, like_a_cluster, m
             assert largest_share(routes.lists, "size(receivers)") < 0.15
 
 
-def test_a_pass_over_the_graph_shuffles_only_its_messages(spark, monkeypatch):
+@pytest.mark.parametrize("cached", [False, True])
+@pytest.mark.parametrize("has_hub", [False, True])
+def test_a_pass_over_the_graph_never_shuffles_the_links(spark, monkeypatch, tiny_slices, cached, has_hub):
     monkeypatch.setattr("tallymill.session.MAX_TASK_ROWS", 50)
-    with open_graph(spark.range(100).selectExpr("id AS src", "id * 7 % 100 AS dst")) as graph:
+    monkeypatch.setattr("tallymill.graph.link_graph.MIN_CACHED_SIZE", 0 if cached else 1_000)
+    ring = spark.range(110 if has_hub else 100).selectExpr("if(id < 100, id, 0) AS src", "(id + 1) % 100 AS dst")
+    with open_graph(ring) as graph:
         routes = graph.routes()
         values = scratch.checkpoint(graph.pages.groupBy("page").count())
         for _ in range(3):
             values = routes.send(values).groupBy("page").count()
-        assert plan(values).count("Exchange") == 3
+        # One shuffle per pass for the messages, and with a hub another that takes the values to its slices.
+        assert plan(values).count("Exchange hashpartitioning") == (6 if has_hub else 3)
+        assert sum(n for _, n in values.collect()) == ring.count()
+        assert routes.lists.is_cached == cached
+    assert not routes.lists.is_cached
 
 
 def test_session_settings_come_back_after_a_failed_loop(spark):
