@@ -1,6 +1,5 @@
 """Small file operations on whatever file system a path names (HDFS, an object store, a local disk)."""
 
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,10 +34,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The numbers of files and of bytes at or under ``path``."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:

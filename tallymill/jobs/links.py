@@ -1,4 +1,7 @@
-"""Jobs over a crawl in adjacency text."""
+"""Jobs over a crawl in adjacency text.
+
+PageRank takes any text as a page id. The jobs that count links expect numbers, unless ``text_ids`` is set.
+"""
 
 from collections.abc import Callable
 
@@ -15,10 +18,16 @@ from tallymill.sources.adjacency import kept_lines, parse_adjacency, read_adjace
 from tallymill.sources.lines import read_league, read_lines, read_numbered_lines, split_paths
 
 
-def _analyze(spark: SparkSession, input_path: str, analysis: Callable[[DataFrame], DataFrame]) -> JobResult:
-    """Run ``analysis`` on the readable lines of a crawl with numeric ids, and count the others."""
+def _id_type(text_ids: bool) -> str:
+    return "string" if text_ids else "bigint"
+
+
+def _analyze(
+    spark: SparkSession, input_path: str, text_ids: bool, analysis: Callable[[DataFrame], DataFrame]
+) -> JobResult:
+    """Run ``analysis`` on the readable lines of a crawl, and count the others."""
     table, metrics = compute_and_count(
-        parse_adjacency(read_lines(spark, input_path)),
+        parse_adjacency(read_lines(spark, input_path), _id_type(text_ids)),
         lambda lines: analysis(kept_lines(lines)),
         lines="count(*)",
         skipped_lines="count_if(status != 'ok')",
@@ -34,41 +43,55 @@ def _write_ranks(ranks: DataFrame, output_path: str) -> None:
     write_results(ranks, output_path, ["page", "rank"], order=["page"], replace=True)
 
 
-def orphan_pages(spark: SparkSession, input_path: str, output_path: str, *, rule: str = "no_inlinks") -> JobResult:
-    """Write the pages that nothing links to, in numeric order. The other rule is single_mention."""
+def orphan_pages(
+    spark: SparkSession, input_path: str, output_path: str, *, rule: str = "no_inlinks", text_ids: bool = False
+) -> JobResult:
+    """Write the pages that nothing links to, in order. The other rule is single_mention."""
     files.require_absent(spark, output_path)
-    result = _analyze(spark, input_path, lambda crawl: links.orphan_pages(crawl, rule))
+    result = _analyze(spark, input_path, text_ids, lambda crawl: links.orphan_pages(crawl, rule))
     write_results(result.table, output_path, ["page"], order=["page"])
     return result
 
 
-def dangling_links(spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False) -> JobResult:
+def dangling_links(
+    spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False, text_ids: bool = False
+) -> JobResult:
     """Write the link targets that have no line of their own. A strict run fails if there are any."""
     files.require_absent(spark, output_path)
-    result = _analyze(spark, input_path, links.dangling_links)
+    result = _analyze(spark, input_path, text_ids, links.dangling_links)
     if strict:
         require_empty(result.table, links.DANGLING_LINKS_PROBLEM)
     write_results(result.table, output_path, order=["page"])
     return result
 
 
-def top_linked_pages(spark: SparkSession, input_path: str, output_path: str, *, n: int = 10) -> JobResult:
+def top_linked_pages(
+    spark: SparkSession, input_path: str, output_path: str, *, n: int = 10, text_ids: bool = False
+) -> JobResult:
     """Write the n pages with most incoming links, and their counts, to one file."""
     files.require_absent(spark, output_path)
-    result = _analyze(spark, input_path, lambda crawl: links.top_linked_pages(links.explode_edges(crawl), n))
+    result = _analyze(spark, input_path, text_ids, lambda crawl: links.top_linked_pages(links.explode_edges(crawl), n))
     write_results(result.table, output_path, ["page", "n"], order=["position"], single_file=True)
     return result
 
 
 def league_rank(
-    spark: SparkSession, input_path: str, output_path: str, league_path: str, *, include_unlinked: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    league_path: str,
+    *,
+    include_unlinked: bool = False,
+    text_ids: bool = False,
 ) -> JobResult:
     """Write for each league member how many members have fewer incoming links."""
     files.require_absent(spark, output_path)
-    league = read_league(spark, league_path)
-    result = _analyze(
-        spark, input_path, lambda crawl: links.league_rank(links.explode_edges(crawl), league, include_unlinked)
-    )
+    league = read_league(spark, league_path, _id_type(text_ids))
+
+    def ranked(crawl: DataFrame) -> DataFrame:
+        return links.league_rank(links.explode_edges(crawl), league, include_unlinked)
+
+    result = _analyze(spark, input_path, text_ids, ranked)
     write_results(result.table, output_path, ["page", "rank"])
     return result
 

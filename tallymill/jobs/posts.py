@@ -22,7 +22,7 @@ def _report_tags(spark: SparkSession, input_path: str, output_path: str, answers
     )
     report = posts.rank_tags(lines.coalesce(1) if fits_one_file(lines, "report_line") else lines)
     write_results(report, output_path, ["report_line"], replace=True)
-    return JobResult(report.select(*lines.columns[:-1], "position", "report_line"), metrics)
+    return JobResult(report.select(*posts.TAG_STATS, "position", "report_line"), metrics)
 
 
 def tag_report(spark: SparkSession, input_path: str, output_path: str) -> JobResult:

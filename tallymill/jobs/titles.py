@@ -13,37 +13,64 @@ from tallymill.sources.dataset import read_as
 from tallymill.sources.lines import read_delimiters, read_kv_text, read_lines, read_stop_words
 
 
-def _count_words(spark: SparkSession, input_path: str, stop_words_path: str, delimiters_path: str) -> DataFrame:
+def _count_words(
+    spark: SparkSession, input_path: str, stop_words_path: str, delimiters_path: str, keep_empty: bool
+) -> DataFrame:
     delimiters, stop_words = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
-    return words.word_count(read_lines(spark, input_path, column="title"), "line", delimiters, stop_words)
+    return words.word_count(read_lines(spark, input_path, column="title"), "line", delimiters, stop_words, keep_empty)
 
 
 def title_word_count(
-    spark: SparkSession, input_path: str, output_path: str, stop_words_path: str, delimiters_path: str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    stop_words_path: str,
+    delimiters_path: str,
+    *,
+    keep_empty: bool = False,
 ) -> JobResult:
-    """Count the words of all titles, without stop words, and write them in word order."""
+    """Count the words of all titles, without stop words, and write them in word order.
+
+    With keep_empty, a piece of only blanks counts as the empty word.
+    """
     files.require_absent(spark, output_path)
-    counts = checkpoint(_count_words(spark, input_path, stop_words_path, delimiters_path))
+    counts = checkpoint(_count_words(spark, input_path, stop_words_path, delimiters_path, keep_empty))
     write_results(counts, output_path, order=["word"])
     return JobResult(counts)
 
 
 def top_title_words(
-    spark: SparkSession, input_path: str, output_path: str, stop_words_path: str, delimiters_path: str, *, n: int = 10
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    stop_words_path: str,
+    delimiters_path: str,
+    *,
+    n: int = 10,
+    keep_empty: bool = False,
 ) -> JobResult:
     """Write the n most frequent title words and their counts to one file."""
     files.require_absent(spark, output_path)
-    top = checkpoint(words.top_words(_count_words(spark, input_path, stop_words_path, delimiters_path), n))
+    counts = _count_words(spark, input_path, stop_words_path, delimiters_path, keep_empty)
+    top = checkpoint(words.top_words(counts, n))
     write_results(top, output_path, ["word", "n"], order=["position"], single_file=True)
     return JobResult(top)
 
 
 def top_title_word_stats(
-    spark: SparkSession, input_path: str, output_path: str, stop_words_path: str, delimiters_path: str, *, n: int = 10
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    stop_words_path: str,
+    delimiters_path: str,
+    *,
+    n: int = 10,
+    keep_empty: bool = False,
 ) -> JobResult:
     """Write the integer mean, sum, minimum, maximum and variance of the top n title words' counts."""
     files.require_absent(spark, output_path)
-    stats = checkpoint(words.top_word_stats(_count_words(spark, input_path, stop_words_path, delimiters_path), n))
+    counts = _count_words(spark, input_path, stop_words_path, delimiters_path, keep_empty)
+    stats = checkpoint(words.top_word_stats(counts, n))
     place = F.array_position(F.lit(words.STATISTICS), F.col("stat"))
     write_results(stats, output_path, order=[place], single_file=True)
     return JobResult(stats)

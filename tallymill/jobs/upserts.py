@@ -130,3 +130,9 @@ def visitor_span_upsert(
 ) -> JobResult:
     """Add the bookings of a new log delivery to the stored spans, without reading the old log."""
     return _apply(KeyedTable(spark, table_path, ["visitor"]), read_lines(spark, input_path), delivery, _changed_spans)
+
+
+def table_export(spark: SparkSession, table_path: str, output_path: str) -> JobResult:
+    """Write the current rows of a table that an upsert or a stream keeps as plain Parquet, for other tools."""
+    rows = KeyedTable(spark, table_path).read()
+    return JobResult(rows, {"rows": write_and_count(rows, output_path)})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.names import fold_name, is_one_slip_apart, normal_spacing, slip_keys
+from tallymill.functions.names import fold_name, is_one_slip_apart, slip_keys
 from tallymill.operators.joins import salted_join
 from tallymill.operators.visits import visitor_name
 from tallymill.scratch import checkpoint, scratch_table
@@ -18,23 +18,6 @@ DOMINANCE = 5
 _NAME_PARTS = ["last_name", "first_name", "middle_name"]
 
 
-def name_variants(visits: DataFrame) -> DataFrame:
-    """Return ``(visitor, preferred, n, n_total)`` for visitors that differ from another only in case or spacing.
-
-    ``preferred`` is the variant with most rows, the smallest on a tie.
-    """
-    spellings = visits.groupBy(visitor_name()).agg(F.count("*").alias("n"))
-    spellings = checkpoint(spellings.withColumn("normal", normal_spacing(F.lower("visitor"))))
-    groups = spellings.groupBy("normal").agg(
-        F.expr("min(struct(-n, visitor)).visitor AS preferred"),
-        F.expr("sum(n) AS n_total"),
-        F.expr("count(*) AS n_variants"),
-    )
-    shared = scratch_table(groups.where("n_variants > 1"))
-    variants = salted_join(spellings, shared, "normal", sizes=shared.select("normal", "n_variants"))
-    return variants.select("visitor", "preferred", "n", "n_total")
-
-
 def resolve_identities(visits: DataFrame) -> DataFrame:
     """Return ``(row_id, visitor, person_id, person_name)`` for every row of the log.
 

@@ -172,6 +172,28 @@ def league_rank(edges: DataFrame, league: DataFrame, include_unlinked: bool = Fa
     return rank_by_count(league_counts(edges, league, include_unlinked)).drop("n_tied")
 
 
+def league_movers(old_edges: DataFrame, new_edges: DataFrame, league: DataFrame) -> DataFrame:
+    """Return ``(page, n_before, rank_before, n, rank, climbed)``: the whole league's ranks in two crawls."""
+    before = league_rank(old_edges, league, include_unlinked=True).toDF("page", "n_before", "rank_before")
+    now = league_rank(new_edges, league, include_unlinked=True)
+    return before.join(now, "page").withColumn("climbed", F.col("rank") - F.col("rank_before"))
+
+
+def mutual_links(edges: DataFrame) -> DataFrame:
+    """Return ``(page, n_sources, n_mutual)``: the other pages that link to a page, and those it links back to.
+
+    A page whose sources are mostly mutual owes its popularity to exchanged links. Both directions of a pair meet
+    in one aggregate, so the edges are never joined with themselves.
+    """
+    pairs = edges.where("src != dst").groupBy(F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high"))
+    directions = pairs.agg(F.expr("bool_or(src < dst) AS up"), F.expr("bool_or(src > dst) AS down"))
+    targets = directions.selectExpr(
+        "explode(array(if(up, high, NULL), if(down, low, NULL))) AS page", "up AND down AS mutual"
+    )
+    linked = targets.where("page IS NOT NULL").groupBy("page")
+    return linked.agg(F.count("*").alias("n_sources"), F.count_if("mutual").alias("n_mutual"))
+
+
 def link_changes(old_edges: DataFrame, new_adjacency: DataFrame) -> DataFrame:
     """Return ``(src, dst, change)`` for the links ``added`` or ``removed`` on the pages that the new crawl fetched.
 

@@ -15,6 +15,8 @@ ANSWER = 2
 # What counts as answering a question, and the column of ``threads`` that counts it.
 ANSWER_RULES = {"non_question": "n_replies", "type_2": "n_answers"}
 
+TAG_STATS = ["tag", "n_solved", "mean_answers_solved", "n_unsolved", "mean_answers_unsolved"]
+
 _IS_QUESTION = f"post_type = {QUESTION}"
 _IS_ANSWER = f"post_type = {ANSWER}"
 _THREAD_ID = f"if({_IS_QUESTION}, post_id, parent_id)"
@@ -86,20 +88,15 @@ def tag_totals(questions: DataFrame, answers: str = "non_question") -> DataFrame
     )
 
 
-def tag_means(totals: DataFrame) -> DataFrame:
-    """Turn ``tag_totals`` into answers per question. An empty class has a null mean."""
-    return totals.select(
-        "tag",
-        "n_solved",
-        F.try_divide("answers_solved", "n_solved").alias("mean_answers_solved"),
-        "n_unsolved",
-        F.try_divide("answers_unsolved", "n_unsolved").alias("mean_answers_unsolved"),
-    )
+def with_tag_means(totals: DataFrame) -> DataFrame:
+    """Add the answers per question of each class to ``tag_totals``. An empty class has a null mean."""
+    classes = ("solved", "unsolved")
+    return totals.withColumns({f"mean_answers_{c}": F.try_divide(f"answers_{c}", f"n_{c}") for c in classes})
 
 
 def tag_stats(questions: DataFrame, answers: str = "non_question") -> DataFrame:
-    """Return ``(tag, n_solved, mean_answers_solved, n_unsolved, mean_answers_unsolved)``. Null is a tag too."""
-    return tag_means(tag_totals(questions, answers))
+    """Return the ``TAG_STATS`` columns. Null is a tag too."""
+    return with_tag_means(tag_totals(questions, answers)).select(*TAG_STATS)
 
 
 def rank_tags(stats: DataFrame) -> DataFrame:
@@ -175,6 +172,21 @@ def tag_answer_distribution(questions: DataFrame) -> DataFrame:
     return histogram.withColumn("cumulative_share", share)
 
 
+def tag_export_changes(old_posts: DataFrame, new_posts: DataFrame) -> DataFrame:
+    """Per tag of the new export: its questions, and how many are new or differ from the old export, and how."""
+    old, new = question_answer_counts(old_posts).alias("old"), question_answer_counts(new_posts).alias("new")
+    kinds = {
+        "n_questions": "true",
+        "n_new": "old.solved IS NULL",
+        "n_newly_solved": "new.solved AND NOT old.solved",
+        "n_reopened": "old.solved AND NOT new.solved",
+        "n_retagged": "old.solved IS NOT NULL AND new.tag IS DISTINCT FROM old.tag",
+        "n_more_answers": "new.n_answers > old.n_answers",
+    }
+    tags = new.join(old, "question_id", "left").groupBy("new.tag")
+    return tags.agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in kinds.items()))
+
+
 def top_unanswered_questions(posts: DataFrame, k: int = 10) -> DataFrame:
     """Return ``(tag, question_id, score, position, n_open)``: each tag's ``k`` best unsolved, unanswered questions."""
     unanswered = scored_questions(posts).where("NOT solved AND n_answers = 0").select("tag", "question_id", "score")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.fields import is_missing, join_names, or_empty, with_parsed
-from tallymill.functions.times import MINUTES_PER_DAY, minutes_between, parse_log_time, utc_date
+from tallymill.functions.times import MINUTES_PER_DAY, epoch_minute, minutes_between, parse_log_time, utc_date
 from tallymill.operators.medians import exact_median
 from tallymill.operators.ranking import top_k, top_k_with_share
 from tallymill.scratch import checkpoint
@@ -139,6 +139,22 @@ def daily_visit_trend(visits: DataFrame) -> DataFrame:
     return days.join(medians, "day", "left").join(weeks, "day")
 
 
+def arrival_peaks(visits: DataFrame, minutes: int = 30) -> DataFrame:
+    """Return ``(day, n_arrivals, peak_ts, n_peak)``: the stretch of ``minutes`` in each day with most arrivals.
+
+    A stretch starts with an arrival, at ``peak_ts``, and ends at midnight at the latest. The earliest wins a tie.
+    Arrivals are counted per minute first, so a day's window has at most 1440 rows.
+    """
+    arrivals = parse_visit_times(visits, ["arrival"], "skip").groupBy("arrival_ts").agg(F.count("*").alias("n"))
+    stretch = Window.partitionBy("day").orderBy(epoch_minute("arrival_ts")).rangeBetween(0, minutes - 1)
+    stretches = arrivals.withColumn("day", utc_date("arrival_ts")).withColumn("n_stretch", F.sum("n").over(stretch))
+    return stretches.groupBy("day").agg(
+        F.sum("n").alias("n_arrivals"),
+        F.expr("min(struct(-n_stretch, arrival_ts)).arrival_ts AS peak_ts"),
+        F.max("n_stretch").alias("n_peak"),
+    )
+
+
 def delivery_quality(visits: DataFrame) -> DataFrame:
     """Per ``delivered_on``: rows that are incomplete, unreadable, a day or more late or usable, and repeats.
 

@@ -150,6 +150,23 @@ SELECT page, count(dst) AS n, rank() OVER (ORDER BY n) - 1 AS rank
 FROM league LEFT JOIN links ON dst = page GROUP BY page"""
 
 
+def league_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each league member's rank moved from the stored to the newest crawl."""
+    stored = read_table(spark, data_dir, "page_links")
+    return links.league_movers(stored, link_edges(spark, data_dir), league_members(spark, data_dir))
+
+
+LEAGUE_MOVERS_SQL = f"""
+WITH {CRAWL_VIEWS},
+counts AS (
+    SELECT page, (SELECT count(*) FROM page_links WHERE dst = page) AS n_before,
+           (SELECT count(*) FROM links WHERE dst = page) AS n
+    FROM league)
+SELECT page, n_before, rank() OVER (ORDER BY n_before) - 1 AS rank_before, n, rank() OVER (ORDER BY n) - 1 AS rank,
+       rank - rank_before AS climbed
+FROM counts"""
+
+
 def league_related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each league member, the five pages most often linked together with it."""
     return related_pages(link_edges(spark, data_dir), league_members(spark, data_dir))
@@ -171,6 +188,17 @@ def page_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGE_DEGREES_SQL = f"WITH {GRAPH_VIEWS} SELECT * FROM degrees"
 
 
+def mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each page's sources it links back to."""
+    return links.mutual_links(read_table(spark, data_dir, "page_links"))
+
+
+MUTUAL_LINKS_SQL = """
+WITH different AS (SELECT DISTINCT src, dst FROM page_links WHERE src <> dst)
+SELECT link.dst AS page, count(*) AS n_sources, count(back.src) AS n_mutual
+FROM different link LEFT JOIN different back ON back.src = link.dst AND back.dst = link.src GROUP BY link.dst"""
+
+
 def page_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page ranked by its incoming links."""
     return links.popularity_rank(read_table(spark, data_dir, "page_links"))

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import posts as jobs
 from tallymill.jobs import upserts
 from tallymill.operators import posts
+from tallymill.operators.variants import spelling_variants
 from tallymill.scratch import scratch_path
 from tallymill.sources.dataset import read_table, table_path
+from tallymill.sources.posts import read_posts
 
 _EXPORT_VIEW = """
 export AS (
@@ -177,6 +179,38 @@ FROM (SELECT *, cume_dist() OVER (PARTITION BY tag ORDER BY n_answers) AS share
 GROUP BY tag, n_answers"""
 
 
+def tag_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags that differ from another only in case or spacing, with their numbers of questions."""
+    return spelling_variants(question_answer_counts(spark, data_dir), "tag")
+
+
+TAG_NAME_VARIANTS_SQL = f"""
+WITH {_questions_view("qa_posts")},
+spellings AS (
+    SELECT tag, count(*) AS n, trim(regexp_replace(lower(tag), ' +', ' ', 'g'), ' ') AS normal
+    FROM questions GROUP BY tag)
+SELECT tag, first_value(tag) OVER (PARTITION BY normal ORDER BY n DESC, tag) AS preferred, n,
+       sum(n) OVER (PARTITION BY normal)::BIGINT AS n_total
+FROM spellings QUALIFY count(*) OVER (PARTITION BY normal) > 1"""
+
+
+def tag_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag, the questions that the newest export adds, solves, reopens, retags or answers."""
+    return posts.tag_export_changes(_posts(spark, data_dir), read_posts(spark, table_path(data_dir, "post_lines")))
+
+
+TAG_EXPORT_CHANGES_SQL = f"""
+WITH {_EXPORT_VIEW},
+earlier AS (WITH {_questions_view("qa_posts")} FROM questions),
+newest AS (WITH {_questions_view("export")} FROM questions)
+SELECT newest.tag, count(*) AS n_questions, count(*) - count(earlier.question_id) AS n_new,
+       count(*) FILTER (newest.solved > earlier.solved) AS n_newly_solved,
+       count(*) FILTER (newest.solved < earlier.solved) AS n_reopened,
+       count(earlier.question_id) FILTER (newest.tag IS DISTINCT FROM earlier.tag) AS n_retagged,
+       count(*) FILTER (newest.n_answers > earlier.n_answers) AS n_more_answers
+FROM newest LEFT JOIN earlier ON newest.question_id = earlier.question_id GROUP BY newest.tag"""
+
+
 def top_unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's ten best-scored questions that are unsolved and unanswered."""
     return posts.top_unanswered_questions(_posts(spark, data_dir))

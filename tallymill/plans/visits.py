@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import summaries, upserts
 from tallymill.jobs import visits as jobs
 from tallymill.operators import identity, punctuality, sketches, visitors, visits
+from tallymill.operators.variants import spelling_variants
 from tallymill.scratch import scratch_path
 from tallymill.sources.dataset import read_table, table_path
 from tallymill.sources.visits import read_visits
@@ -215,6 +216,22 @@ SELECT appt_ts::DATE AS day, count(*) AS n, count(*) FILTER (no_show) AS n_no_sh
 FROM log WHERE appt_ts IS NOT NULL GROUP BY day"""
 
 
+def arrival_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half hour of each day in which most visitors arrive."""
+    return visits.arrival_peaks(_log(spark, data_dir))
+
+
+ARRIVAL_PEAKS_SQL = f"""
+WITH {LOG_VIEW},
+stretches AS (
+    SELECT arrival_ts::DATE AS day, count(*) OVER (PARTITION BY day) AS n_arrivals, arrival_ts AS peak_ts,
+           count(*) OVER (
+               PARTITION BY day ORDER BY arrival_ts RANGE BETWEEN CURRENT ROW AND INTERVAL 29 MINUTES FOLLOWING
+           ) AS n_peak
+    FROM log WHERE arrival_ts IS NOT NULL)
+SELECT DISTINCT ON (day) * FROM stretches ORDER BY n_peak DESC, peak_ts"""
+
+
 def visitor_return_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long returning visitors stay away."""
     return visitors.return_gaps(_log(spark, data_dir))
@@ -263,7 +280,7 @@ FROM seats a JOIN seats b USING (host, appt_ts) WHERE a.visitor < b.visitor GROU
 
 def visitor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitor names that differ from another only in case or spacing."""
-    return identity.name_variants(_log(spark, data_dir))
+    return spelling_variants(_log(spark, data_dir).select(visits.visitor_name()), "visitor")
 
 
 VISITOR_NAME_VARIANTS_SQL = f"""

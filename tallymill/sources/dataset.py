@@ -42,13 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores before costly work on its rows.
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for costly work on each row: a small table is first dealt out to all cores.
 
     A task reads at least one row group, so a few small files would keep most cores idle. Any larger table is
     returned as it is.
     """
-    spark, paths = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) <= cores * SMALL_BYTES_PER_CORE
-    return table.repartition(cores) if is_small else table
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_files, n_bytes = files.size(spark, table_path(data_dir, name))
+    return table.repartition(cores) if n_files < cores and n_bytes <= cores * SMALL_BYTES_PER_CORE else table

@@ -65,7 +65,7 @@ def read_kv_text(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_lines(spark, paths).select(halves[0].alias("key"), or_empty(F.get(halves, 1)).alias("value"))
 
 
-def read_lookup(spark: SparkSession, paths: Paths, dtype: str = "string", column: str = "line") -> DataFrame:
+def read_lookup(spark: SparkSession, paths: Paths, dtype: str = "string") -> DataFrame:
     """Return ``(value)``, the different entries of a list with one entry per line.
 
     ``string`` entries stay exactly as written. Of a ``bigint`` list only the lines of plain digits count.
@@ -73,7 +73,7 @@ def read_lookup(spark: SparkSession, paths: Paths, dtype: str = "string", column
     if dtype not in ("string", "bigint"):
         raise ValueError(f"dtype must be 'string' or 'bigint', not {dtype!r}")
     entry = F.col("line") if dtype == "string" else parse_page_id(F.col("line"))
-    return read_lines(spark, paths, column).select(entry.alias("value")).dropna().distinct()
+    return read_lines(spark, paths).select(entry.alias("value")).dropna().distinct()
 
 
 def read_stop_words(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -81,9 +81,9 @@ def read_stop_words(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_lines(spark, paths, column="word").toDF("word")
 
 
-def read_league(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_league(spark: SparkSession, paths: Paths, id_type: str = "bigint") -> DataFrame:
     """Return ``(page)``, the members of a league, each once."""
-    return read_lookup(spark, paths, "bigint").toDF("page")
+    return read_lookup(spark, paths, id_type).toDF("page")
 
 
 def read_delimiters(spark: SparkSession, paths: Paths) -> str:

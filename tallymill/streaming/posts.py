@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.joins import match_keys
-from tallymill.operators.posts import tag_means, tag_totals, threads
+from tallymill.operators.posts import TAG_STATS, tag_totals, threads, with_tag_means
 from tallymill.scratch import checkpoint
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.streaming.runner import StreamTarget, has_batch
@@ -14,21 +14,21 @@ _TOTALS = ["n_solved", "answers_solved", "n_unsolved", "answers_unsolved"]
 
 
 def _revised_tags(changed: DataFrame, questions: KeyedTable, tags: KeyedTable) -> DataFrame:
-    """The new totals of the tags that the changed questions have or had."""
+    """The new totals and means of the tags that the changed questions have or had."""
     totals = tag_totals(changed)
     if questions.exists:
         before = tag_totals(match_keys(questions.read(), changed, "question_id"))
         differences = checkpoint(totals.union(before.selectExpr("tag", *(f"-{name}" for name in _TOTALS))))
         stored = match_keys(tags.read(), differences, "tag").select("tag", *_TOTALS)
         totals = differences.union(stored).groupBy("tag").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    return totals
+    return with_tag_means(totals)
 
 
 def tag_stats(posts: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep each tag's totals current while questions, revisions and replies arrive in any order.
+    """Keep each tag's statistics current while questions, revisions and replies arrive in any order.
 
     Spark's state has one row per thread, so replies wait there for their question. When a question changes, what
-    it added to its old tag is taken back and its new row is added. ``read_tag_stats`` gives the statistics.
+    it added to its old tag is taken back and its new row is added. An emptied tag keeps a row of zeros.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -46,4 +46,4 @@ def tag_stats(posts: DataFrame, target: StreamTarget) -> StreamingQuery:
 
 def read_tag_stats(tags: KeyedTable) -> DataFrame:
     """The statistics in a table kept by ``tag_stats``, without the tags that have lost all their questions."""
-    return tag_means(tags.read().where("n_solved + n_unsolved > 0"))
+    return tags.read().where("n_solved + n_unsolved > 0").select(*TAG_STATS)

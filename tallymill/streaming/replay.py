@@ -18,12 +18,12 @@ def replay(
     The table's own files are the deliveries. Only a table with too few files is first copied into more.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_rows = table.count()
-    if len(table.inputFiles()) < n_batches:
+    n_rows, n_files = table.count(), len(table.inputFiles())
+    if n_files < n_batches:
         path = scratch_path(spark, "deliveries")
         table.write.option("maxRecordsPerFile", ceil(n_rows / n_batches)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    files_per_batch = max(1, round(len(table.inputFiles()) / n_batches))
+        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    files_per_batch = max(1, round(n_files / n_batches))
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
     # A stream keeps the number of state partitions that it first started with.
     with sql_settings(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, n_rows)}):

@@ -122,6 +122,15 @@ _POSTS = [
     (2, 62, None, 11, -3, None),
 ]
 
+# The next export: two questions are missing, one is reopened, one solved, and one retagged and answered.
+_REVISED_POSTS = [
+    *(post for post in _POSTS if post[1] not in (10, 30, 40, 50, 51)),
+    (1, 40, None, None, None, "Sea"),
+    (1, 50, 41, None, 1, "Sea"),
+    (1, 51, None, None, 1, "Fox"),
+    (2, 52, None, 51, 1, None),
+]
+
 _DAMAGED_POST_LINES = [
     *["type,id,accepted,parent,score,tag", "", "1", "1,,,,3,Fox", "2,,,10,1,", "1,70", "1,71,x,,+1,Fox,extra"],
     *['1,72,,,1,"a,b"', " 1,73,,,1,Fox", "1,74,,,1234567890,Fox", "01,-075,,,-0, "],
@@ -137,7 +146,7 @@ def _visits(n: int, seed: int) -> list[tuple]:
 
 def odd_tables() -> dict[str, list[tuple]]:
     """Every table, filled with the cases that are easy to get wrong."""
-    post_lines = [",".join("" if value is None else str(value) for value in post) for post in _POSTS]
+    post_lines = [",".join("" if value is None else str(value) for value in post) for post in _REVISED_POSTS]
     visit_lines = [log_line(*visit) for visit in _visits(150, seed=2)]
     return {
         "page_titles": _numbered(_TITLES),

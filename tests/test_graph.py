@@ -78,10 +78,8 @@ def test_dead_end_pruning(case):
 
 def test_spider_traps(case):
     edges, graph = case
-    draining = set()
-    for page in graph.pages:
-        if not graph.targets[page]:
-            draining.update(hops_from(page, graph.sources))
+    graph.sources["outside"] = {page for page in graph.pages if not graph.targets[page]}
+    draining = hops_from("outside", graph.sources)
     reach = {page: set(hops_from(page, graph.targets)) for page in graph.pages if page not in draining}
     traps = [(page, min(seen), len(seen)) for page, seen in reach.items() if all(page in reach[p] for p in seen)]
     assert traps

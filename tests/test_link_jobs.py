@@ -57,6 +57,14 @@ def test_league_report(spark, crawl, text_file, out, league, include_unlinked, e
     assert result.metrics == {"lines": 8, "skipped_lines": 2}
 
 
+def test_links_can_be_counted_between_text_ids(spark, text_file, out):
+    crawl = text_file("crawl", "A: B 07 07", "B: 7")
+    jobs.orphan_pages(spark, crawl, f"{out}/orphans", text_ids=True)
+    jobs.league_rank(spark, crawl, f"{out}/league", text_file("league", "B", "07"), text_ids=True)
+    assert report_lines(f"{out}/orphans") == ["A"]
+    assert sorted(report_lines(f"{out}/league")) == ["07\t1", "B\t0"]
+
+
 def test_dangling_links_fail_only_a_strict_run(spark, crawl, out):
     with pytest.raises(DataQualityError):
         jobs.dangling_links(spark, crawl, out, strict=True)

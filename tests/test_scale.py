@@ -15,7 +15,8 @@ from tallymill.graph.link_graph import open_graph
 from tallymill.operators import joins, medians
 from tallymill.operators.ranking import with_position
 from tallymill.session import MAX_TASK_ROWS, partitions_for, sql_settings
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
+from tests.test_queries import SQL
 
 N_ROWS = 60_000
 
@@ -132,6 +133,23 @@ def test_a_time_is_parsed_once_although_later_steps_filter_on_it(spark, odd_dir)
     assert plan(QUERIES["appointment_delays"](spark, odd_dir)).count("RLIKE") == 2
 
 
+@pytest.mark.parametrize("name", ["pagerank_taxed", "league_related_pages", "visit_lines_sorted"])
+def test_a_query_survives_losing_all_executor_state_after_every_step(spark, odd_dir, tiny_slices, monkeypatch, name):
+    env, frame_class = getattr(spark._jvm, "org.apache.spark.SparkEnv").get(), type(spark.range(1))
+    checkpoint = frame_class.checkpoint
+
+    def checkpoint_and_lose_the_executor(df):
+        saved = checkpoint(df)
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            env.blockManager().master().removeRdd(rdd_id, True)
+        return saved
+
+    monkeypatch.setattr("tallymill.graph.link_graph.MIN_CACHED_SIZE", 0)
+    monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_lose_the_executor)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "test.checkpoint.dir")
     with sql_settings(spark, {"test.checkpoint.dir": str(tmp_path)}):

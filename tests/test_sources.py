@@ -14,11 +14,11 @@ from tallymill.operators.visits import parse_visit_times
 from tallymill.session import sql_settings
 from tallymill.sources import lines
 from tallymill.sources.adjacency import read_adjacency
-from tallymill.sources.dataset import on_all_cores
+from tallymill.sources.dataset import read_on_all_cores
 from tallymill.sources.posts import read_posts
 from tallymill.sources.visits import VISIT_COLUMNS, read_visits
 from tests.compare import rows
-from tests.datasets import log_line, write_rows
+from tests.datasets import log_line
 
 
 def test_a_path_may_be_a_file_a_folder_a_glob_or_a_list(spark, tmp_path, text_file):
@@ -117,8 +117,8 @@ def test_an_unreadable_time_can_be_kept_skipped_or_fatal(spark):
         parse_visit_times(visits, ["made"], "fail").collect()
 
 
-def test_only_a_small_table_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
-    table = spark.read.parquet(write_rows(tmp_path / "with space.parquet", "stop_words", [("a",)]))
-    assert on_all_cores(table).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_only_a_small_table_is_dealt_out_to_all_cores(spark, odd_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    assert read_on_all_cores(spark, odd_dir, "documents").rdd.getNumPartitions() == cores
     monkeypatch.setattr("tallymill.sources.dataset.SMALL_BYTES_PER_CORE", 0)
-    assert on_all_cores(table) is table
+    assert read_on_all_cores(spark, odd_dir, "documents").rdd.getNumPartitions() == 1

@@ -20,9 +20,10 @@ def counts(spark, *numbers):
     return spark.createDataFrame([(str(i), n) for i, n in enumerate(numbers)], "word string, n bigint")
 
 
-def test_word_count_report(spark, paths, out):
-    jobs.title_word_count(spark, *paths)
-    assert report_lines(out) == ["film\t1", "fox\t3", "red\t3", "sea\t2", "tale\t1"]
+@pytest.mark.parametrize(("keep_empty", "blanks"), [(False, []), (True, ["\t1"])])
+def test_word_count_report(spark, paths, out, keep_empty, blanks):
+    jobs.title_word_count(spark, *paths, keep_empty=keep_empty)
+    assert report_lines(out) == [*blanks, "film\t1", "fox\t3", "red\t3", "sea\t2", "tale\t1"]
 
 
 def test_top_words_report_cuts_ties(spark, paths, out):

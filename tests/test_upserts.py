@@ -61,8 +61,9 @@ def test_an_old_delivery_does_not_undo_a_newer_one(spark, empty_dir, text_file,
     upserts.link_graph_store(spark, table_path(empty_dir, "page_links"), out)
     old, new = text_file("old", "1: 3 2", "2: 1"), text_file("new", "1:")
     for delivery in (old, new, old):
-        result = upserts.link_graph_upsert(spark, delivery, out)
-    assert rows(result.table.select("page", "links")) == [(1, []), (2, [1])]
+        upserts.link_graph_upsert(spark, delivery, out)
+    assert upserts.table_export(spark, out, f"{out}-plain").metrics == {"rows": 2}
+    assert rows(spark.read.parquet(f"{out}-plain").select("page", "links")) == [(1, []), (2, [1])]
 
 
 def test_equal_deliveries_with_different_names_both_count(spark, empty_dir, text_file, out):
