@@ -16,6 +16,8 @@ from tallymill.sinks.parquet import write_table
 
 # The penalty on large coefficients, in rows. It settles features that are rare or that repeat each other.
 RIDGE = 2.0
+# However many rows there are, this much stays, so that the equations remain well conditioned.
+MIN_PENALTY = 1e-6
 
 _EFFECTS_SCHEMA = "category string, n bigint, effect double"
 
@@ -87,7 +89,7 @@ class LinearModel:
             family="binomial" if self.logistic else "gaussian",
             weightCol="weight",
             linkPredictionCol="margin",
-            regParam=RIDGE / (measured["rows"] or 1),
+            regParam=max(RIDGE / (measured["rows"] or 1), MIN_PENALTY),
             tol=1e-3,
         ).fit(self._with_features(cells))
 

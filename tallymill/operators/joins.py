@@ -36,7 +36,12 @@ def in_every_slice(lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    salt: str = "spark_partition_id()",
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` with each hot key of ``rows`` spread over many tasks.
 
@@ -45,12 +50,14 @@ def salted_join(
 
     ``sizes`` has two columns, the key and the work it brings. Pass it when it is at hand, to save counting
     ``rows``. It decides only how work is spread, never the result.
+
+    ``salt`` is SQL that picks a row's slice. Unlike a hash of the row the default separates exact copies, and
+    unlike a random number it is the same when a task is retried.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
     hot = hot_keys(rows.groupBy(key).count() if sizes is None else sizes)
-    # Unlike a hash of the row the partition number separates exact copies; unlike rand() it survives a retry.
-    spread = in_one_slice(rows, key, hot, "spark_partition_id()")
+    spread = in_one_slice(rows, key, hot, salt)
     return spread.join(in_every_slice(lookup, key, hot), [key, "_slice"], how).drop("_slice")
 
 

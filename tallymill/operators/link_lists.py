@@ -16,33 +16,33 @@ def link_lists(edges: DataFrame) -> DataFrame:
 
     The parts depend only on the page's links, so two crawls of a page can be compared part by part.
     """
-    long_pages = links_only(edges).groupBy("src").count().where(F.col("count") > LIST_LENGTH)
-    long_pages, measured = save_and_measure(long_pages, scratch_table, pages="count(*)")
-    if measured["pages"]:
-        return _in_parts(edges, long_pages)
+    sizes = links_only(edges).groupBy("src").agg(F.count("*").alias("n")).where(F.col("n") > LIST_LENGTH)
+    sizes, measured = save_and_measure(sizes, scratch_table, pages="count(*)")
+    if not measured["pages"]:
+        return _in_one_part(edges)
+    long_pages = sizes.selectExpr("src", f"int(ceil(n / {LIST_LENGTH})) AS n_parts")
+    short = _in_one_part(salted_join(edges, long_pages, "src", "left_anti", sizes))
+    return short.union(_in_parts(salted_join(links_only(edges), long_pages, "src", "inner", sizes), long_pages))
+
+
+def _in_one_part(edges: DataFrame) -> DataFrame:
     lists = edges.groupBy("src").agg(F.collect_list("dst").alias("links"))
     return lists.selectExpr("src AS page", "0 AS part", "1 AS n_parts", "sort_array(links) AS links")
 
 
-def _in_parts(edges: DataFrame, long_pages: DataFrame) -> DataFrame:
+def _in_parts(links: DataFrame, long_pages: DataFrame) -> DataFrame:
     """A target's hash picks its part. If one link has too many copies for a list, they run on into the next parts."""
-    copies = edges.groupBy("src", "dst").agg(F.count("dst").alias("copies"))
-    n_parts = f"int(ceil(coalesce(count, 1) / {LIST_LENGTH}))"
-    runs = salted_join(copies, long_pages, "src", "left", sizes=long_pages).selectExpr(
-        "*", f"{n_parts} AS n_parts", f"explode(sequence(0, copies div {LIST_LENGTH})) AS run"
-    )
-    placed = runs.selectExpr(
-        "src AS page",
-        "int(pmod(hash(dst) + run, n_parts)) AS part",
+    copies = links.groupBy("src", "n_parts", "dst").agg(F.count("*").alias("n"))
+    runs = copies.selectExpr("*", f"explode(sequence(0, (n - 1) div {LIST_LENGTH})) AS turn").selectExpr(
+        "src",
+        "int(pmod(hash(dst) + turn, n_parts)) AS part",
         "n_parts",
-        f"struct(dst, int(least(copies - run * {LIST_LENGTH}, {LIST_LENGTH})) AS copies) AS run",
+        f"struct(dst, int(least(n - turn * {LIST_LENGTH}, {LIST_LENGTH})) AS copies) AS run",
     )
     # Every part gets a row even without links, or a comparison would miss a part that has lost all of them.
-    every_part = long_pages.selectExpr("src", f"{n_parts} AS n_parts").selectExpr(
-        "src AS page", "explode(sequence(0, n_parts - 1)) AS part", "n_parts", "NULL AS run"
-    )
-    links = "flatten(transform(sort_array(collect_list(run)), run -> array_repeat(run.dst, run.copies))) AS links"
-    return placed.union(every_part).groupBy("page", "part", "n_parts").agg(F.expr(links))
+    every_part = long_pages.selectExpr("src", "explode(sequence(0, n_parts - 1)) AS part", "n_parts", "NULL AS run")
+    expanded = "flatten(transform(sort_array(collect_list(run)), run -> array_repeat(run.dst, run.copies))) AS links"
+    return runs.union(every_part).groupBy(F.col("src").alias("page"), "part", "n_parts").agg(F.expr(expanded))
 
 
 def compare_lists(new: DataFrame, stored: DataFrame) -> DataFrame:

@@ -146,12 +146,20 @@ def _members(league: DataFrame) -> tuple[DataFrame, bool]:
     return members, measured["members"] <= MAX_BROADCAST_MEMBERS
 
 
+def _join_members(edges: DataFrame, league: DataFrame, how: str) -> DataFrame:
+    members, are_few = _members(league)
+    flagged = members.withColumn("to_member", F.lit(True))
+    return edges.join(F.broadcast(flagged), "dst", how) if are_few else salted_join(edges, flagged, "dst", how)
+
+
 def league_links(edges: DataFrame, league: DataFrame) -> DataFrame:
     """The edges whose target is a ``page`` of the league, from any source."""
-    members, are_few = _members(league)
-    if are_few:
-        return edges.join(F.broadcast(members), "dst", "left_semi").select(*edges.columns)
-    return salted_join(edges, members, "dst", "left_semi").select(*edges.columns)
+    return _join_members(edges, league, "left_semi").select(*edges.columns)
+
+
+def with_league_flag(edges: DataFrame, league: DataFrame) -> DataFrame:
+    """Add ``to_member`` to every edge: whether its target is in the league."""
+    return _join_members(edges, league, "left").fillna(False, "to_member")
 
 
 def league_counts(edges: DataFrame, league: DataFrame, include_unlinked: bool = False) -> DataFrame:

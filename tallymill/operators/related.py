@@ -1,78 +1,76 @@
-"""Pages that are linked together with a league member (co-citation)."""
+"""Pages that are linked together with a league member (co-citation).
+
+An ordinary source pairs the members among its targets with its other targets. For a *directory*, which links to a
+large part of the graph, that would be quadratic. So each page gets a ``mask`` with one bit for every directory that
+links to it, and the directories that two pages share are the bits that their masks share.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import salted_join
-from tallymill.operators.links import league_links, links_only
+from tallymill.operators.links import links_only, with_league_flag
 from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.scratch import checkpoint, save_and_measure
 
-# A source that would give more (member, target) pairs than this is a directory, and its pairs are never listed.
+# A source that would give more (member, target) pairs than this is a directory.
 DIRECTORY_PAIRS = 1_000_000
-# The directories that link to a page are the bits of one long. Any further source is paired in salted slices.
+# The bits of one long. Any further large source is paired like an ordinary one, in salted slices.
 MAX_DIRECTORIES = 63
 
 
 def related_pages(edges: DataFrame, league: DataFrame, k: int = 5) -> DataFrame:
     """Return ``(page, related, n_shared, position)``: per member, the ``k`` targets that share most sources with it.
 
-    The result is exact. An ordinary source pairs the members among its targets with its other targets. A
-    directory, which links to a large part of the graph, only adds to pairs that are already candidates.
+    The counts are exact, and the smaller target wins a tie.
     """
-    links = checkpoint(links_only(edges).select("src", "dst").distinct())
-    member_links = league_links(links, league).toDF("src", "page")
-    sources, measured = save_and_measure(_pair_counts(links, member_links, "src"), most="max(n_pairs)")
-    if (measured["most"] or 0) <= DIRECTORY_PAIRS:
-        shared = _shared_sources(links, member_links, sources)
-    else:
-        largest = top_k(sources.where(F.col("n_pairs") > DIRECTORY_PAIRS), "n_pairs", MAX_DIRECTORIES, ["src"])
-        directories = F.broadcast(checkpoint(largest.selectExpr("src", "shiftleft(1L, position - 1) AS bit")))
-        masks = checkpoint(links.join(directories, "src").groupBy("dst").agg(F.bit_or("bit").alias("mask")))
-        ordinary = _shared_sources(*(df.join(directories, "src", "left_anti") for df in (links, member_links, sources)))
-        shared = _add_directories(ordinary, masks, league_links(masks, league), k)
-    return top_k_per_group(shared, ["page"], [F.desc("n_shared"), "related"], k)
-
-
-def _pair_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Return ``(key, n_pairs)``, the rows that a join would give for each key."""
-    sizes = left.groupBy(key).agg(F.count("*").alias("n_left")).join(right.groupBy(key).count(), key)
-    return sizes.selectExpr(key, "double(n_left) * count AS n_pairs")
-
-
-def _shared_sources(links: DataFrame, member_links: DataFrame, sources: DataFrame) -> DataFrame:
-    pairs = salted_join(links.toDF("src", "related"), member_links, "src", sizes=sources).where("page != related")
-    return pairs.groupBy("page", "related").agg(F.count("*").alias("n_shared"))
-
-
-def _add_directories(ordinary: DataFrame, masks: DataFrame, member_masks: DataFrame, k: int) -> DataFrame:
-    """Complete the ordinary pairs' counts, and add the best pairs among those that share only directories."""
-    pairs = salted_join(checkpoint(ordinary), member_masks.toDF("page", "page_mask"), "page", "left")
-    pairs = salted_join(pairs, masks.toDF("related", "related_mask"), "related", "left")
-    shared_directories = "coalesce(bit_count(page_mask & related_mask), 0)"
-    completed = pairs.selectExpr("page", "related", f"n_shared + {shared_directories} AS n_shared")
-    best = top_k_per_group(completed, ["page"], [F.desc("n_shared"), "related"], k).drop("position")
+    links = checkpoint(with_league_flag(links_only(edges).select("src", "dst").distinct(), league))
+    sources = links.groupBy("src").agg(F.expr("double(count(*)) * count_if(to_member) AS n_pairs"))
+    sources, measured = save_and_measure(sources.where("n_pairs > 0"), most="coalesce(max(n_pairs), 0)")
+    if measured["most"] <= DIRECTORY_PAIRS:
+        return _best(_ordinary_pairs(links.selectExpr("*", "0L AS mask"), sources), "page", k)
+
+    largest = top_k(sources.where(F.col("n_pairs") > DIRECTORY_PAIRS), "n_pairs", MAX_DIRECTORIES, ["src"])
+    directories = F.broadcast(checkpoint(largest.selectExpr("src", "shiftleft(1L, position - 1) AS bit")))
+    masks = checkpoint(links.join(directories, "src").groupBy("dst", "to_member").agg(F.bit_or("bit").alias("mask")))
+    ordinary = salted_join(links.join(directories, "src", "left_anti"), masks.drop("to_member"), "dst", "left")
+    pairs = _ordinary_pairs(checkpoint(ordinary.fillna(0, "mask")), sources.join(directories, "src", "left_anti"))
+
     # A pair found both ways has its full count on the ordinary side, which is the greater.
-    candidates = best.unionByName(_best_by_directories(masks, member_masks, k))
-    return candidates.groupBy("page", "related").agg(F.max("n_shared").alias("n_shared"))
+    candidates = _best(pairs, "page", k).drop("position").unionByName(_directory_pairs(masks, k))
+    return _best(candidates.groupBy("page", "related").agg(F.max("n_shared").alias("n_shared")), "page", k)
+
+
+def _best(pairs: DataFrame, group: str, k: int) -> DataFrame:
+    return top_k_per_group(pairs, [group], [F.desc("n_shared"), "related"], k)
+
 
+def _ordinary_pairs(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Return ``(page, related, n_shared)``, directories included, for the pairs that share an ordinary source."""
+    targets = links.selectExpr("src", "dst AS related", "mask AS related_mask")
+    members = links.where("to_member").selectExpr("src", "dst AS page", "mask AS page_mask")
+    pairs = salted_join(targets, members, "src", sizes=sources, salt="hash(related)").where("page != related")
+    n_shared = F.expr("count(*) + max(bit_count(page_mask & related_mask)) AS n_shared")
+    return pairs.groupBy("page", "related").agg(n_shared)
 
-def _best_by_directories(masks: DataFrame, member_masks: DataFrame, k: int) -> DataFrame:
+
+def _directory_pairs(masks: DataFrame, k: int) -> DataFrame:
     """Each member's best targets if only directories counted.
 
     Pages with the same mask score alike, so the ranking is made once per different mask, and among the targets of
     one mask only the smallest can win. One more than ``k`` are kept because one may be the member itself.
     """
-    members = member_masks.toDF("page", "page_mask")
-    targets = top_k_per_group(masks.toDF("related", "related_mask"), ["related_mask"], ["related"], k + 1)
-
-    def by_directory(df: DataFrame, mask: str) -> DataFrame:
-        set_bits = f"filter(sequence(0, {MAX_DIRECTORIES - 1}), place -> bit_get({mask}, place) = 1)"
-        return df.withColumn("directory", F.explode(F.expr(set_bits)))
-
-    listed = checkpoint(by_directory(targets, "related_mask"))
-    asking = checkpoint(by_directory(members.select("page_mask").distinct(), "page_mask"))
-    pairs = salted_join(listed, asking, "directory", sizes=_pair_counts(listed, asking, "directory"))
-    overlaps = pairs.groupBy("page_mask", "related").agg(F.count("*").alias("n_shared"))
-    best = top_k_per_group(overlaps, ["page_mask"], [F.desc("n_shared"), "related"], k + 1)
-    return salted_join(members, best, "page_mask").where("page != related").select("page", "related", "n_shared")
+
+    def by_directory(df: DataFrame) -> DataFrame:
+        set_bits = f"filter(sequence(0, {MAX_DIRECTORIES - 1}), place -> bit_get(mask, place) = 1)"
+        return checkpoint(df.withColumn("directory", F.explode(F.expr(set_bits))))
+
+    members = masks.where("to_member").selectExpr("dst AS page", "mask")
+    member_masks = by_directory(members.select("mask").distinct())
+    targets = by_directory(top_k_per_group(masks, ["mask"], ["dst"], k + 1)).selectExpr("directory", "dst AS related")
+
+    n_targets, n_masks = (df.groupBy("directory").count() for df in (targets, member_masks))
+    sizes = n_targets.toDF("directory", "n").join(n_masks, "directory").selectExpr("directory", "double(n) * count")
+    overlaps = salted_join(targets, member_masks, "directory", sizes=sizes, salt="hash(related)")
+    best = _best(overlaps.groupBy("mask", "related").agg(F.count("*").alias("n_shared")), "mask", k + 1)
+    return salted_join(members, best, "mask").where("page != related").select("page", "related", "n_shared")
