@@ -16,26 +16,31 @@ PERIOD_MINUTES = 64 * MINUTES_PER_DAY
 def return_gaps(visits: DataFrame) -> DataFrame:
     """Return ``(visitor, n_appointments, min_gap_min, median_gap_min, max_gap_min)`` for returning visitors.
 
-    Gaps lie between neighbours among a visitor's different appointment times. They are taken inside each period
-    and then between the periods' ends. The median keeps one counter per different gap, and gaps that add up to T
-    minutes take at most sqrt(2T) different values.
+    Gaps lie between neighbours among a visitor's different appointment times. Inside each period they are reduced
+    to a count per different gap, of which T minutes hold at most sqrt(2T). Only those counts meet per visitor,
+    where the gaps between the periods are added.
     """
     times = parse_visit_times(visits, ["appt"], "skip").select(visitor_name(), epoch_minute("appt_ts").alias("minute"))
-    times = times.distinct().withColumn("period", F.floor(F.col("minute") / PERIOD_MINUTES))
-    in_period = Window.partitionBy("visitor", "period").orderBy("minute")
-    steps = times.withColumns({"previous": F.lag("minute").over(in_period), "next": F.lead("minute").over(in_period)})
-
-    inner_gaps = steps.selectExpr("visitor", "minute - previous AS gap")
-    period_ends = steps.where("previous IS NULL OR next IS NULL")
-    since_last_end = F.col("minute") - F.lag("minute").over(Window.partitionBy("visitor").orderBy("minute"))
-    outer_gaps = period_ends.select("visitor", F.when(F.col("previous").isNull(), since_last_end).alias("gap"))
-
-    gaps = inner_gaps.union(outer_gaps).where("gap IS NOT NULL")
-    return gaps.groupBy("visitor").agg(
-        (F.count("*") + 1).alias("n_appointments"),
-        F.min("gap").alias("min_gap_min"),
-        F.median("gap").alias("median_gap_min"),
-        F.max("gap").alias("max_gap_min"),
+    # A set holds at most the minutes of one period.
+    periods = times.groupBy("visitor", F.floor(F.col("minute") / PERIOD_MINUTES).alias("period")).agg(
+        F.expr("min(minute) AS earliest"),
+        F.expr("max(minute) AS latest"),
+        F.expr("sort_array(collect_set(minute)) AS minutes"),
+    )
+    # The first time of a period gives a null gap, which then stands for the gap since the period before.
+    inner_gaps = periods.withColumn("gap", F.expr("explode(transform(minutes, (m, i) -> m - get(minutes, i - 1)))"))
+    counts = inner_gaps.groupBy("visitor", "period", "earliest", "latest", "gap").agg(F.count("*").alias("n"))
+    timeline = Window.partitionBy("visitor").orderBy("period", F.asc_nulls_first("gap"))
+    gaps = counts.withColumn("gap", F.coalesce("gap", F.col("earliest") - F.lag("latest").over(timeline)))
+    return (
+        gaps.where("gap IS NOT NULL")
+        .groupBy("visitor")
+        .agg(
+            (F.sum("n") + 1).alias("n_appointments"),
+            F.min("gap").alias("min_gap_min"),
+            F.percentile("gap", 0.5, F.col("n")).alias("median_gap_min"),
+            F.max("gap").alias("max_gap_min"),
+        )
     )
 
 

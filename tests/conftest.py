@@ -10,7 +10,13 @@ from tests.datasets import odd_tables, write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "4g", "spark.buffer.pageSize": "1m"}
+    settings = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.driver.memory": "4g",
+        # Tiny inputs run faster with small memory pages and without the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
