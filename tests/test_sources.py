@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import format_report_time, parse_log_time
+from tallymill.functions.words import split_words
 from tallymill.operators.visits import parse_visit_times
 from tallymill.session import sql_settings
 from tallymill.sources import lines
-from tallymill.sources.adjacency import read_adjacency
+from tallymill.sources.adjacency import parse_adjacency, read_adjacency
 from tallymill.sources.dataset import read_on_all_cores
 from tallymill.sources.posts import read_posts
 from tallymill.sources.visits import VISIT_COLUMNS, read_visits
@@ -66,6 +67,32 @@ def test_adjacency_with_numeric_and_with_text_ids(spark, text_file):
     assert rows(read_adjacency(spark, path, "string")) == [("1", ["2", "02"]), ("3", []), ("A", ["B"])]
 
 
+def random_texts(*pieces: str) -> list[str]:
+    draw = random.Random(0)
+    return ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(3000)]
+
+
+def test_random_adjacency_lines(spark):
+    texts = random_texts(" ", " ", " ", ":", "0", "7", "42", "9" * 17, "x", "-", "\t")
+    for line, *parsed in parse_adjacency(spark.createDataFrame(texts, "string").toDF("line")).collect():
+        tokens = [token for token in line.split(" ") if token]
+        ids = [token.replace(":", "") for token in tokens[:1]] + tokens[1:]
+        if ids and all(text.isdigit() and len(text) <= 18 for text in ids):
+            assert parsed == ["ok", int(ids[0]), list(map(int, ids[1:]))], line
+        else:
+            assert parsed == ["rejected" if ids else "blank", None, None], line
+
+
+@pytest.mark.parametrize("delimiters", ["", "_ ", "^]\\-&&🦊"])
+def test_random_texts_are_split_into_words(spark, delimiters):
+    texts = random_texts(*"aÉ狐🦊_ \t\x01\r\n\u00a0\u2028^]\\-&")
+    columns = ["value", split_words("value", delimiters), split_words("value", delimiters, keep_empty=True)]
+    for text, words, with_empty in spark.createDataFrame(texts, "string").select(*columns).collect():
+        pieces = text.translate(dict.fromkeys(map(ord, delimiters + "\r"), "\n")).split("\n")
+        assert with_empty == [piece.strip(" \t\x01") for piece in pieces if piece], text
+        assert words == [word for word in with_empty if word], text
+
+
 def test_a_line_with_very_many_links_is_checked_to_its_end(spark, text_file):
     targets = " ".join(map(str, range(200_000)))
     crawl = read_adjacency(spark, text_file("crawl", f"1: {targets}", f"2: {targets} x"))

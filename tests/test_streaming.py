@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,8 @@ from tallymill.jobs import streams as jobs
 from tallymill.session import sql_settings
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sources.dataset import table_path
+from tallymill.streaming import counts
+from tallymill.streaming.runner import StreamTarget
 from tests.compare import assert_matches_sql, rows
 from tests.datasets import odd_tables, write_rows
 from tests.test_queries import STREAM_SQL
@@ -73,6 +76,22 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(feed, odd_dir, monke
     assert_matches_sql(result.table, STREAM_SQL[name], odd_dir)
 
 
+def test_a_stream_that_keeps_running_publishes_after_every_batch(spark, tmp_path, text_file, out):
+    (tmp_path / "titles").mkdir()
+    titles = spark.readStream.text(str(tmp_path / "titles")).toDF("title")
+    target = StreamTarget(out, {"processingTime": "100 milliseconds"})
+    query = counts.title_word_count(titles, target, "_", ["the"])
+    try:
+        for n in (1, 2):
+            Path(text_file("arriving", "The_Fox")).rename(tmp_path / f"titles/{n}")
+            # The first wait may end with a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows(target.table(spark).read()) == [("fox", n)]
+    finally:
+        query.stop()
+
+
 def test_a_page_off_the_board_keeps_its_count(feed):
     name = "stream_top_linked_pages"
     board = feed(name, [(0, page) for page in range(1, 11)] * 3 + [(0, 99)] * 2).table
