@@ -54,7 +54,7 @@ def title_topics(
     stop_words_path: str,
     delimiters_path: str,
     *,
-    n_topics: int = 12,
+    n_topics: int = 10,
 ) -> JobResult:
     """Learn topics from title words. Writes topics, with their leading words, and pages under the output path."""
     files.require_absent(spark, output_path)

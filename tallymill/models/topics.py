@@ -16,12 +16,13 @@ from tallymill.scratch import checkpoint, save_and_measure
 
 # Every word counts as if it also stood in this many titles of no particular topic, which keeps rare words quiet.
 SMOOTHING = 5.0
-# At the start each word leans to the topics at random, by at most this much in log odds.
-FIRST_LEANING = 0.5
+# At the start each word leans to the topics at random, by at most this much in log odds. So little lets the topics
+# grow from the words that occur together rather than from the luck of the most frequent ones.
+FIRST_LEANING = 0.01
 
 
 def title_topics(
-    sequences: DataFrame, n_topics: int = 12, iterations: int = 12, n_leading: int = 10, seed: int = 42
+    sequences: DataFrame, n_topics: int = 10, iterations: int = 20, n_leading: int = 10, seed: int = 42
 ) -> tuple[DataFrame, DataFrame]:
     """Learn topics from ``(page_id, words)``.
 
