@@ -1,0 +1,118 @@
+"""Secret scanning: known formats, and strings whose sliding-window Shannon entropy is high for their alphabet.
+
+Everything is one projection of built-in functions, so a scan shuffles nothing.
+"""
+
+from collections.abc import Sequence
+from math import log2
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.llm.spans import Rule, let, matches, redact, span
+
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
+RULES = (
+    Rule("assign", ASSIGNMENT, lambda value: F.length(F.regexp_extract(value, ASSIGNMENT, 2)) >= 6),
+    Rule("access", r"AKIA[A-Z0-9]{16,}+", needs="AKIA"),
+    Rule("hex", r"[0-9a-f]{24,}+"),
+)
+
+WINDOW = 20
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{WINDOW},}}+={{0,2}}"
+# Character classes, narrowest first: name, alphabet, and the bits per character that some window must reach.
+# Each limit lies about 2.5 standard deviations under the mean for random windows of that alphabet.
+CHARACTER_CLASSES = (
+    ("hex", r"^(?:[0-9a-f]++|[0-9A-F]++)$", 2.95),
+    ("base36", r"^(?:[0-9a-z]++|[0-9A-Z]++)=*$", 3.45),
+    ("base64", r"", 3.7),
+)
+# Strings that look random but are no secrets.
+ALLOW_LIST = (
+    r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
+    r"^sha(?:1|256|384|512)-",  # integrity digests
+    r"(?i)example|placeholder|changeme|xxxxxx",  # stand-ins
+    r"(?i)abcdefgh|01234567|12345678|qwertyui",  # alphabets
+    r"^(?:[a-z+/_-]++|[A-Z+/_-]++|[0-9+/_-]++)=*$",  # words in one case, and numbers
+    r"^[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9])[0-9]*+(?:[+/_-]++|$))++$",  # paths and slugs
+    r"^(?:[A-Z]{0,4}[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|[/_-])++[A-Z]{0,4}[0-9]{0,4}=*$",  # names in camel case
+)
+# What precedes embedded files.
+ALLOWED_AFTER = r"base64,$"
+
+
+def peak_entropy(value: Column, window: int = WINDOW) -> Column:
+    """The greatest entropy, in bits per character, of any ``window`` consecutive characters of an ASCII string.
+
+    With counts ``c`` the entropy is ``log2(window) - sum(c * log2(c)) / window``. One character enters the window
+    and one leaves it at each step, so two counts and two terms of the sum change.
+    """
+    terms = [count * log2(count) if count else 0.0 for count in range(window + 1)]
+    rise = F.lit([0.0, *(more - less for less, more in zip(terms, terms[1:]))])
+
+    def slide(codes: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            entering, leaving, counts = codes[i], F.coalesce(F.get(codes, i - window), F.lit(-1)), state["counts"]
+            total = state["total"] - F.coalesce(rise[F.get(counts, leaving)], F.lit(0.0))
+            total += rise[counts[entering] + (entering != leaving).cast("int")]
+            moved = F.transform(counts, lambda n, c: n + (c == entering).cast("int") - (c == leaving).cast("int"))
+            least = F.when(i >= window - 1, F.least(state["least"], total))
+            return F.struct(moved.alias("counts"), total.alias("total"), least.alias("least"))
+
+        empty = F.struct(
+            F.array_repeat(F.lit(0), F.array_max(codes) + 1).alias("counts"),
+            F.lit(0.0).alias("total"),
+            F.lit(None).cast("double").alias("least"),
+        )
+        return log2(window) - F.aggregate(F.transform(codes, lambda _, i: i), empty, step)["least"] / window
+
+    def numbered(chars: Column) -> Column:
+        alphabet = F.array_join(F.array_distinct(chars), "")
+        return let(alphabet, lambda used: F.transform(chars, lambda char: F.position(char, used) - 1))
+
+    return F.when(F.length(value) >= window, let(let(F.split(value, ""), numbered), slide))
+
+
+def _entropy_kind(match: Column, allow_list: Sequence[str]) -> Column:
+    """``entropy_<class>`` for a candidate that is random enough for its class and is not allowed, else null."""
+    value = match["value"]
+    allowed = match["before"].rlike(ALLOWED_AFTER)
+    for pattern in allow_list:
+        allowed |= value.rlike(pattern)
+    classes = (
+        F.when(value.rlike(alphabet), F.struct(F.lit(f"entropy_{name}").alias("kind"), F.lit(bits).alias("bits")))
+        for name, alphabet, bits in CHARACTER_CLASSES
+    )
+    verdict = let(F.coalesce(*classes), lambda own: F.when(peak_entropy(value) >= own["bits"], own["kind"]))
+    return F.when(~allowed, verdict)
+
+
+def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
+    """The sorted spans of the ``RULES``, and of the high-entropy strings that no such span contains.
+
+    ``allow_list`` holds regular expressions. It suppresses entropy findings only, never those of a rule.
+    """
+
+    def of_rule(rank: int, rule: Rule) -> Column:
+        return F.transform(rule.find(text), lambda match: span(match, rank, F.lit(rule.kind)))
+
+    def with_entropy(base: Column) -> Column:
+        def is_new(match: Column) -> Column:
+            return ~F.exists(base, lambda known: (known["start"] <= match["start"]) & (match["end"] <= known["end"]))
+
+        candidates = F.filter(matches(text, CANDIDATE), is_new)
+        judged = F.transform(candidates, lambda match: span(match, len(RULES), _entropy_kind(match, allow_list)))
+        return F.sort_array(F.concat(base, F.filter(judged, lambda one: one["kind"].isNotNull())))
+
+    return let(F.concat(*(of_rule(rank, rule) for rank, rule in enumerate(RULES))), with_entropy)
+
+
+def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+    """Add ``spans``, the ``secret_spans`` of the whole ``text``, and ``redacted``, the text without them.
+
+    A null or empty text has no spans and stays as it is. Every row is scanned on its own, repeated ones too. Other
+    columns pass through, unless they have one of the new names.
+    """
+    # A generator keeps the optimiser from copying the scan into each later use of its result.
+    found = docs.withColumn("spans", F.explode(F.array(secret_spans(F.col("text").cast("string"), allow_list))))
+    return found.withColumn("redacted", redact(F.col("text"), F.col("spans")))
