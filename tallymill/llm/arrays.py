@@ -1,6 +1,6 @@
 """Numpy views of Arrow text columns: words, 64-bit hashes and ragged arrays, without a Python loop over rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -71,11 +71,16 @@ def list_sizes(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
-def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut the rows into runs of about ``max_bytes`` of text. A single text is never cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def row_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a column of texts, or of lists of 64-bit numbers, into runs of about ``max_bytes``. No row is cut."""
+    sizes = 8 * list_sizes(column) if hasattr(column, "values") else pc.binary_length(column).fill_null(0).to_numpy()
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // max_bytes)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return map(slice, starts, [*starts[1:], len(column)])
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut by the ``row_slices`` of one column."""
+    return (batch[rows] for batch in batches for rows in row_slices(batch[column]))
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,34 +10,53 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallymill.llm.arrays import SLICE_BYTES, row_slices
+from tallymill.scratch import scratch_table
+from tallymill.session import sql_settings
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
 def with_computed(
-    df: DataFrame, source: str, schema: str, compute: Callable[[pa.Array], Columns], slice_bytes: int = SLICE_BYTES
+    df: DataFrame,
+    schema: str,
+    compute: Callable[..., Columns],
+    text: str = "text",
+    others: Sequence[str] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` derives from bounded slices of the text column ``source``.
+    """Add the columns of ``schema``, which ``compute`` derives from bounded slices of ``text`` and any ``others``.
 
-    Only that column travels to Python and nothing is shuffled. Columns of the same names are replaced.
+    Only those columns travel to Python and nothing is shuffled. Bytes that are not UTF-8 arrive as U+FFFD. Columns
+    with the names in ``schema`` are replaced.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
-    def compute_batch(texts: pa.Array) -> pa.Array:
+    def compute_batch(*inputs: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.struct(arrow_fields))]
-        for rows in row_slices(texts, slice_bytes):
-            computed = compute(texts[rows])
+        for rows in row_slices(inputs[0], slice_bytes):
+            computed = compute(*(column[rows] for column in inputs))
             columns = [pa.array(computed[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(columns, fields=arrow_fields))
         return pa.concat_arrays(parts)
 
     # The optimiser would otherwise copy the call into every later filter on its result.
     once = F.arrow_udf(compute_batch, fields).asNondeterministic()
-    computed = df.withColumn("_computed", once(F.col(source).cast("string")))
+    computed = df.withColumn("_computed", once(readable(text), *others))
     return computed.withColumns({name: F.col("_computed")[name] for name in fields.names}).drop("_computed")
 
 
+def readable(text: str = "text") -> Column:
+    """The column as valid UTF-8, which Arrow needs."""
+    return F.make_valid_utf8(F.col(text).cast("string")).alias(text)
+
+
+def save(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, freeing the shuffle files that it took to compute."""
+    with sql_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return scratch_table(df)
+
+
 def row_key() -> Column:
     """Identifies a document row even if ``doc_id`` is null or repeated. Only repeats of id and text share a key."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

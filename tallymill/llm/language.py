@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import group_sums, offsets_of, ranges, utf8
-from tallymill.llm.frames import Columns, training_sample, with_computed
+from tallymill.llm.frames import Columns, readable, training_sample, with_computed
 
 UNDETERMINED = "und"
 BUCKET_BITS = 18
@@ -135,7 +135,7 @@ def fit_language_model(
     ``EXCERPT_LENGTHS`` from anywhere in the text, and never more than ``max_excerpts`` excerpts. Rows without a
     language or a letter teach nothing; without any other row the model knows no language and rejects every text.
     """
-    rows = labelled.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang")
+    rows = labelled.select("doc_id", readable(), F.col("lang").cast("string"))
     sample = training_sample(rows, "doc_id", "lang", documents_per_language)
     excerpts = (
         sample.withColumn("size", F.explode(F.lit(list(EXCERPT_LENGTHS))))
@@ -166,4 +166,4 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is null or has no letter is ``und`` with score 0 and is rejected. A tie goes to the first language by name. Other
     columns pass through, unless they have one of the new names.
     """
-    return with_computed(docs, "text", "lang_pred string, score double, rejected boolean", model.predict)
+    return with_computed(docs, "lang_pred string, score double, rejected boolean", model.predict)

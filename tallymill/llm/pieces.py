@@ -199,8 +199,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
         return columns
 
     schema = "ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
-    readable = docs.withColumn("_valid", F.make_valid_utf8("text"))
-    return with_computed(readable, "_valid", schema, compute, ENCODE_SLICE_BYTES).drop("_valid")
+    return with_computed(docs, schema, compute, slice_bytes=ENCODE_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

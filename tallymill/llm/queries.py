@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import language, mixing, pieces, pii, secrets, spans
+from tallymill.llm import (
+    embeddings,
+    extraction,
+    jaccard,
+    language,
+    mixing,
+    pieces,
+    pii,
+    quality,
+    secrets,
+    spans,
+    substrings,
+)
 from tallymill.sources.dataset import table_path
 
 # The share of the mixed corpus's tokens that each language should have.
@@ -52,3 +64,35 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds assigned credentials, access keys, long hex strings and other random strings."""
     found = secrets.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
     return found.select("doc_id", *spans.summary(F.col("spans"), secrets.RULES))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to vectors of its label with a cosine of 0.98 or more, and the group that they form."""
+    linked = embeddings.embedding_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return jaccard.jaccard_components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 50 words that an earlier one has, and a digest of the rest."""
+    cleaned = substrings.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and verdict, with a line model fitted on the ``labels`` table."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    judged = quality.judge_quality(docs, quality.fit_line_model(docs, read_corpus_table(spark, data_dir, "labels")))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, "base_failed", "kept", "content_share")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

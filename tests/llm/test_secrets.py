@@ -1,0 +1,96 @@
+"""Every credential here is made up for the tests, most of them at random."""
+
+import random
+import re
+import string
+from collections import Counter
+from hashlib import sha256
+from math import log2
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallymill.llm import queries, spans
+from tallymill.llm.secrets import ALLOW_LIST, RULES, WINDOW, peak_entropy, scan_secrets
+from tests.llm.corpora import ODD_TEXTS, by_id, frame, listing, prose, stored
+
+PLAIN_RULES = {
+    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]+", 0, 24),
+}
+BASE64 = string.ascii_letters + string.digits + "+/"
+
+
+def brute_force(text: str | None) -> tuple:
+    found = [
+        (match.start(), rank, match.end(), kind)
+        for rank, (kind, (pattern, group, shortest)) in enumerate(PLAIN_RULES.items())
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= shortest
+    ]
+    return *(sum(one[3] == kind for one in found) for kind in PLAIN_RULES), sha256(listing(found).encode()).hexdigest()
+
+
+def key(seed: int, alphabet: str = BASE64, size: int = 40) -> str:
+    return "".join(random.Random(seed).choices(alphabet, k=size))
+
+
+def test_rule_spans_equal_the_plain_patterns(spark):
+    draw = random.Random(0)
+    parts = [*"=: \"'\n😀ſK", "Token", "API_KEY", "apikey", "passwd=", "ecret", "AKIA", "ABCD1234", "0123abcdef45", "x.y"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(1500)] + ODD_TEXTS
+    found = scan_secrets(frame(spark, texts)).select("doc_id", *spans.summary(F.col("spans"), RULES))
+    assert {i: row[1:5] for i, row in by_id(found).items()} == dict(enumerate(map(brute_force, texts)))
+
+
+def test_incremental_entropy_equals_counting_every_window(spark):
+    def plain(value: str) -> float | None:
+        windows = (Counter(value[at : at + WINDOW]) for at in range(len(value) - WINDOW + 1))
+        return max((-sum(n / WINDOW * log2(n / WINDOW) for n in counts.values()) for counts in windows), default=None)
+
+    values = [key(seed, BASE64[: 1 + seed % 64], 15 + seed) for seed in range(100)]
+    rows = by_id(frame(spark, values).withColumn("bits", peak_entropy(F.col("text"))))
+    assert [rows[i].bits for i in range(100)] == pytest.approx(list(map(plain, values)), abs=1e-9)
+
+
+def test_random_strings_are_found_in_each_class(spark):
+    alphabets = {"base64": BASE64, "base36": string.ascii_lowercase + string.digits, "hex": "0123456789ABCDEF"}
+    kinds = [kind for kind in alphabets for _ in range(100)]
+    texts = [f"é {key(seed, alphabets[kind])}." for seed, kind in enumerate(kinds)]
+    rows = by_id(scan_secrets(frame(spark, [*texts, "Ab1" * 300 + key(1) + "Ab1" * 300])))
+    hits = [rows[i].redacted == f"é [ENTROPY_{kind.upper()}]." for i, kind in enumerate(kinds)]
+    assert sum(hits) >= 295 and rows[300].redacted == "[ENTROPY_BASE64]"
+
+
+def test_the_allow_list_suppresses_only_entropy_findings(spark):
+    harmless = [
+        "3f2b8c1e-9a47-4d06-b5e3-71c0d8a96f24",
+        f"sha384-{key(1)}",
+        f"data:image/png;base64,{key(2)}",
+        f"{key(3)}EXAMPLEKEY",
+        string.ascii_letters + string.digits,
+        "AbstractSingletonProxyFactoryBean getElementsByTagNameWithJSONPath2",
+        "https://host.org/blog/2031/why-quick-brown-foxes-jump_v2",
+        "Donaudampfschifffahrtsgesellschaftskapitaenswitwe",
+        prose(1, 300).replace(" ", ""),
+        f"ours_{key(4)}",
+    ]
+    rows = by_id(scan_secrets(frame(spark, [*harmless, "token=changeme"]), (*ALLOW_LIST, "^ours_")))
+    assert [rows[i].redacted for i in range(len(harmless) + 1)] == [*harmless, "[ASSIGN]"]
+
+
+def test_odd_rows(spark):
+    cases = {None: None, "": "", f'token = "{"ab12" * 8}"!': '[ASSIGN]"!', key(5, size=50_000): "[ENTROPY_BASE64]"}
+    cases["secret=abcdef " * 3_000] = "[ASSIGN] " * 3_000
+    texts = [*cases, *cases]
+    rows = scan_secrets(frame(spark, texts, [None] * len(texts), spans=texts)).collect()
+    assert len(rows) == len(texts) and all(row.redacted == cases[row.text] for row in rows)
+    assert scan_secrets(frame(spark, [])).collect() == []
+
+
+def test_query_equals_the_plain_patterns_without_python_or_a_shuffle(spark, data_dir):
+    found = queries.document_secrets(spark, data_dir)
+    expected = {doc["doc_id"]: brute_force(doc["text"]) for doc in stored(data_dir, "documents")}
+    assert {i: row[1:5] for i, row in by_id(found).items()} == expected
+    assert not re.search("Exchange|Python", found._jdf.queryExecution().executedPlan().toString())
