@@ -1,5 +1,7 @@
 """Small file operations on whatever file system a path names (HDFS, an object store, a local disk)."""
 
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,13 +36,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The numbers of files and of bytes at or under ``path``."""
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
-
-
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail if any of the paths is taken. Jobs call this before they spend time on their input."""
     for path in paths:
@@ -48,7 +43,7 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise OutputExistsError(f"{path} already exists")
 
 
-def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+def last_name(spark: SparkSession, folder: str, suffix: str = "") -> str | None:
     """The greatest name inside ``folder`` that ends in ``suffix``, if there is one."""
     file_system, pattern = _locate(spark, join(folder, f"*{suffix}"))
     # The matches come sorted, so only one of a long listing has to be fetched from the JVM.
@@ -56,6 +51,40 @@ def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names inside ``folder`` that match a glob."""
+    file_system, location = _locate(spark, folder)
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().getName() for status in file_system.listStatus(location, wanted)]
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Join files that the library has just written into a new one, which takes their place.
+
+    HDFS does this by relinking blocks. On other file systems the bytes are copied in a stream.
+    """
+    file_system, location = _locate(spark, target)
+    sources = [_locate(spark, part)[1] for part in parts]
+    if len(parts) == 1 or file_system.hasPathCapability(location, "fs.capability.paths.concat"):
+        for source in sources[1:]:
+            tail = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), 1)
+            tail[0] = source
+            file_system.concat(sources[0], tail)
+        rename(spark, parts[0], target)
+        return
+    with closing(file_system.create(location, False)) as joined:
+        for source in sources:
+            with closing(file_system.open(source)) as part:
+                part.transferTo(joined)
+            file_system.delete(source, False)
+
+
+def remover(spark: SparkSession, path: str) -> Callable[[], object]:
+    """A call that removes a folder which the library has made. It works even after the session has stopped."""
+    file_system, location = _locate(spark, path)
+    return lambda: file_system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name, which must be free."""
     require_absent(spark, target)
@@ -67,20 +96,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
     draft = sibling(path, f"draft-{uuid4().hex}")
     file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     rename(spark, draft, path)

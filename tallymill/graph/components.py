@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import is_hot, salted_join
-from tallymill.scratch import checkpoint, save_and_measure, scratch_table
+from tallymill.scratch import checkpoint, releasing_scratch, save_and_measure, scratch_table
 
 # Keeping the priorities for a few contractions lets a large group, which has drawn a low one, swallow its leaves.
 CONTRACTIONS_PER_DRAW = 4
@@ -46,6 +46,7 @@ def _contract(links: DataFrame, level: _Level) -> DataFrame:
     return links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
+@releasing_scratch
 def link_components(edges: DataFrame) -> DataFrame:
     """Return ``(page, component, component_size)``, whatever the links' directions.
 
@@ -64,7 +65,10 @@ def link_components(edges: DataFrame) -> DataFrame:
     for level in reversed(levels):
         resolved = level.look_up(level.leaders, roots.toDF("leader", "root"), "leader")
         roots = resolved.selectExpr("page", "coalesce(root, leader) AS root")
-    roots = checkpoint(roots)
+    return named_groups(checkpoint(roots))
 
+
+def named_groups(roots: DataFrame) -> DataFrame:
+    """Turn ``(page, root)`` into ``(page, component, component_size)``, naming each group by its smallest page."""
     components = roots.groupBy("root").agg(F.min("page").alias("component"), F.count("*").alias("component_size"))
     return salted_join(roots, components, "root", sizes=components.drop("component")).drop("root")

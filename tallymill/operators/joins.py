@@ -61,6 +61,30 @@ def salted_join(
     return spread.join(in_every_slice(lookup, key, hot), [key, "_slice"], how).drop("_slice")
 
 
+def join_among(rows: DataFrame, lookup: DataFrame, key: str, n_rows: int, how: str = "inner") -> DataFrame:
+    """``salted_join`` for a loop that knows its number of rows, and need not look for hot keys among too few."""
+    return salted_join(rows, lookup, key, how) if is_hot(n_rows) else rows.join(lookup, key, how)
+
+
+def with_both_ends(links: DataFrame, pages: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The links between ``pages``, with each other column of theirs as ``src_<name>`` and ``dst_<name>``."""
+    links = joined = links.where("dst IS NOT NULL")
+    for end in ("src", "dst"):
+        named = pages.toDF(*(end if name == "page" else f"{end}_{name}" for name in pages.columns))
+        joined = salted_join(joined, named, end, sizes=links.groupBy(end).count() if sizes is None else sizes)
+    return joined
+
+
 def match_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``. Null matches null."""
     return rows.join(keys.selectExpr(f"`{key}` AS _wanted"), F.expr(f"`{key}` <=> _wanted"), "left_semi")
+
+
+def numbered_copies(counts: DataFrame, n: str = "n") -> DataFrame:
+    """Each row as often as its column ``n`` says, as ``copy`` 1, 2, ... Many copies are made in slices by many tasks."""
+    few = counts.where(F.col(n).between(1, ROWS_PER_SLICE)).withColumn("_first", F.lit(1).cast("bigint"))
+    firsts = F.expr(f"explode(sequence(1L, `{n}`, {ROWS_PER_SLICE}))")
+    many = counts.where(F.col(n) > ROWS_PER_SLICE).withColumn("_first", firsts)
+    slices = few.union(many.repartition(counts.sparkSession.sparkContext.defaultParallelism, "_first"))
+    copies = F.expr(f"explode(sequence(_first, least(`{n}`, _first + {ROWS_PER_SLICE - 1})))")
+    return slices.withColumn("copy", copies).drop("_first", n)

@@ -13,8 +13,8 @@ from tallymill.operators.joins import salted_join
 from tallymill.operators.ranking import count_standings, rank_by_count, top_k
 from tallymill.scratch import checkpoint, save_and_measure
 
-# A league up to this size is broadcast; a larger one is joined by shuffle.
-MAX_BROADCAST_MEMBERS = 5_000_000
+# A league up to this size is broadcast; a larger one is joined by shuffle. A member counts its id and this overhead.
+MAX_BROADCAST_BYTES, MEMBER_BYTES = 128 << 20, 32
 
 DANGLING_LINKS_PROBLEM = "links point to pages that have no line"
 
@@ -30,6 +30,17 @@ def links_only(edges: DataFrame) -> DataFrame:
     return edges.where("dst IS NOT NULL")
 
 
+def reversed_edges(edges: DataFrame) -> DataFrame:
+    """Turn every link round. A row that only declares a page stays as it is."""
+    return edges.select(F.coalesce("dst", "src").alias("src"), F.expr("if(dst IS NULL, NULL, src)").alias("dst"))
+
+
+def undirected_edges(edges: DataFrame) -> DataFrame:
+    """One edge, from the smaller page, for each two that are linked. A self-link only declares its page."""
+    larger = F.expr("if(src != dst, greatest(src, dst), NULL)")
+    return edges.select(F.least("src", "dst").alias("src"), larger.alias("dst")).distinct()
+
+
 def _link_ends(edges: DataFrame) -> DataFrame:
     """Each edge once for its source (``outgoing``) and once for its target, as ``page``, in a single scan."""
     ends = edges.select("*", F.posexplode(F.array("src", "dst")).alias("_end", "page"))
@@ -142,8 +153,9 @@ def dangling_links(adjacency: DataFrame, strict: bool = False) -> DataFrame:
 
 def _members(league: DataFrame) -> tuple[DataFrame, bool]:
     """The league's different pages as ``dst``, and whether they are few enough to broadcast."""
-    members, measured = save_and_measure(league.selectExpr("page AS dst").distinct(), members="count(*)")
-    return members, measured["members"] <= MAX_BROADCAST_MEMBERS
+    size = f"coalesce(sum(octet_length(string(dst)) + {MEMBER_BYTES}), 0)"
+    members, measured = save_and_measure(league.selectExpr("page AS dst").distinct(), size=size)
+    return members, measured["size"] <= MAX_BROADCAST_BYTES
 
 
 def _join_members(edges: DataFrame, league: DataFrame, how: str) -> DataFrame:

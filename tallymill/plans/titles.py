@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import titles as jobs
 from tallymill.operators import links, sketches, words
 from tallymill.scratch import scratch_path
-from tallymill.sources.dataset import read_on_all_cores, read_table, table_path
+from tallymill.sources.dataset import read_table, table_path
 from tallymill.sources.lines import read_delimiters, read_stop_words
 
 # How prose is split into words, and the words left out of it.
@@ -25,7 +25,7 @@ def _title_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_on_all_cores(spark, data_dir, "documents")
+    return read_table(spark, data_dir, "documents")
 
 
 def _job_paths(spark: SparkSession, data_dir: str) -> list[str]:

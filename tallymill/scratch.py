@@ -8,15 +8,25 @@ import re
 import shutil
 import tempfile
 from collections.abc import Callable
+from contextlib import suppress
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import files
 from tallymill.errors import JobError
+from tallymill.session import sql_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Shuffle files otherwise stay on the executors until their plan happens to be garbage collected.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
+# How to remove the scratch tables of the running ``releasing_scratch`` function, if there is one.
+_removers: ContextVar[list[Callable] | None] = ContextVar("removers", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,12 +61,47 @@ def scratch_table(df: DataFrame) -> DataFrame:
 
     A checkpoint inherits the planner's size estimate. In a loop that joins a result with itself that estimate is
     squared at every step, until planning stalls on its digits. Such loops need this function.
+
+    The table is removed when the enclosing ``releasing_scratch`` function ends, or else with the process.
     """
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    _remove_later(files.remover(df.sparkSession, path))
+    with sql_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _remove_later(remove: Callable) -> None:
+    def remove_if_reachable() -> None:
+        with suppress(Py4JError, OSError):
+            remove()
+
+    if (removers := _removers.get()) is None:
+        atexit.register(remove_if_reachable)
+    else:
+        removers.append(remove_if_reachable)
+
+
+def releasing_scratch(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function return its result as a scratch table, and remove those that it made on the way."""
+
+    @wraps(compute)
+    def compute_and_release(*arguments, **options) -> DataFrame:
+        removers = []
+        outer = _removers.set(removers)
+        try:
+            result = scratch_table(compute(*arguments, **options))
+            remove_result = removers.pop()
+        finally:
+            _removers.reset(outer)
+            for remove in removers:
+                remove()
+        _remove_later(remove_result)
+        return result
+
+    return compute_and_release
+
+
 def save_and_measure(
     df: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, /, **measures: str
 ) -> tuple[DataFrame, dict]:

@@ -17,7 +17,8 @@ DEFAULT_SETTINGS = {
 
 MIN_TASK_ROWS = 75_000
 MAX_TASK_ROWS = 4_000_000
-MAX_PARTITIONS = 200_000
+# The session setting that limits the partitions of a loop or stream, and its default.
+MAX_PARTITIONS_SETTING, MAX_PARTITIONS = "spark.tallymill.maxPartitions", 200_000
 
 
 def build_session(
@@ -53,4 +54,5 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     Every core is used as long as a task gets ``MIN_TASK_ROWS``; beyond that the count grows with the data.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, ceil(n_rows / MIN_TASK_ROWS))
-    return min(max(1, busy_cores, ceil(n_rows / MAX_TASK_ROWS)), MAX_PARTITIONS)
+    limit = int(spark.conf.get(MAX_PARTITIONS_SETTING, str(MAX_PARTITIONS)))
+    return min(max(1, busy_cores, ceil(n_rows / MAX_TASK_ROWS)), limit)

@@ -24,8 +24,6 @@ SCHEMAS = {
     "qa_posts": "post_type int, post_id bigint, accepted_id bigint, parent_id bigint, score int, tag string",
 }
 
-SMALL_BYTES_PER_CORE = 32 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the dataset keeps the named table."""
@@ -40,14 +38,3 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the dataset."""
     return read_as(spark, table_path(data_dir, name), name)
-
-
-def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for costly work on each row: a small table is first dealt out to all cores.
-
-    A task reads at least one row group, so a few small files would keep most cores idle. Any larger table is
-    returned as it is.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    n_files, n_bytes = files.size(spark, table_path(data_dir, name))
-    return table.repartition(cores) if n_files < cores and n_bytes <= cores * SMALL_BYTES_PER_CORE else table

@@ -25,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A generated dataset of a few thousand pages, visits and posts."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the dataset sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -99,7 +99,7 @@ def test_load_writes_pages_links_and_quarantine(spark, crawl, out):
 
 @pytest.mark.parametrize("name", ["league_links", "league_rank", "league_rank_with_unlinked", "league_related_pages"])
 def test_a_league_too_large_to_broadcast_gives_the_same_result(spark, odd_dir, monkeypatch, tiny_slices, name):
-    monkeypatch.setattr(links, "MAX_BROADCAST_MEMBERS", 1)
+    monkeypatch.setattr(links, "MAX_BROADCAST_BYTES", 40)
     assert_matches_sql(getattr(queries, name)(spark, odd_dir), getattr(queries, f"{name.upper()}_SQL"), odd_dir)
 
 

@@ -15,7 +15,6 @@ from tallymill.operators.visits import parse_visit_times
 from tallymill.session import sql_settings
 from tallymill.sources import lines
 from tallymill.sources.adjacency import parse_adjacency, read_adjacency
-from tallymill.sources.dataset import read_on_all_cores
 from tallymill.sources.posts import read_posts
 from tallymill.sources.visits import VISIT_COLUMNS, read_visits
 from tests.compare import rows
@@ -142,10 +141,3 @@ def test_an_unreadable_time_can_be_kept_skipped_or_fatal(spark):
     assert parse_visit_times(visits, ["made"], "skip").count() == 1
     with pytest.raises(PySparkException, match="unreadable made time '3/5/2010'"):
         parse_visit_times(visits, ["made"], "fail").collect()
-
-
-def test_only_a_small_table_is_dealt_out_to_all_cores(spark, odd_dir, monkeypatch):
-    cores = spark.sparkContext.defaultParallelism
-    assert read_on_all_cores(spark, odd_dir, "documents").rdd.getNumPartitions() == cores
-    monkeypatch.setattr("tallymill.sources.dataset.SMALL_BYTES_PER_CORE", 0)
-    assert read_on_all_cores(spark, odd_dir, "documents").rdd.getNumPartitions() == 1
