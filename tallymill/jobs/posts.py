@@ -3,40 +3,44 @@
 from pyspark.sql import SparkSession
 
 from tallymill import files
-from tallymill.jobs.result import JobResult, compute_and_count
+from tallymill.jobs.result import JobResult
 from tallymill.operators import posts
-from tallymill.scratch import checkpoint
+from tallymill.scratch import checkpoint, save_and_measure
 from tallymill.sinks.layouts import render_report
 from tallymill.sinks.parquet import write_parts
-from tallymill.sinks.text import fits_one_file, write_results
+from tallymill.sinks.text import write_results
 from tallymill.sources.lines import read_numbered_lines
 from tallymill.sources.posts import POST_COLUMNS, parse_posts, read_posts
 
 
-def _report_tags(spark: SparkSession, input_path: str, output_path: str, answers: str, layout: str) -> JobResult:
-    lines, metrics = compute_and_count(
-        posts.threads(read_posts(spark, input_path)),
-        lambda threads: render_report(posts.tag_stats(threads.where("asked"), answers), layout),
-        questions="count_if(asked)",
-        answers_without_question=f"sum(if(asked, 0, {posts.answer_column(answers)}))",
+def _report_tags(
+    spark: SparkSession, input_path: str, output_path: str, answers: str, layout: str, in_parts: bool
+) -> JobResult:
+    found, metrics = save_and_measure(
+        posts.tags_and_missing_questions(read_posts(spark, input_path), answers),
+        questions="coalesce(sum(n_solved + n_unsolved), 0)",
+        answers_without_question="coalesce(sum(n_answers), 0)",
     )
-    report = posts.rank_tags(lines.coalesce(1) if fits_one_file(lines, "report_line") else lines)
-    write_results(report, output_path, ["report_line"], replace=True)
-    return JobResult(report.select(*posts.TAG_STATS, "position", "report_line"), metrics)
+    report = render_report(posts.rank_tags(found.where("asked").select(*posts.TAG_STATS)), layout)
+    write_results(report, output_path, ["report_line"], single_file=not in_parts, replace=True)
+    missing_path = files.sibling(output_path, "missing_questions")
+    write_results(found.where("NOT asked"), missing_path, ["parent_id", "n_answers"], replace=True)
+    return JobResult(report, metrics)
 
 
-def tag_report(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+def tag_report(spark: SparkSession, input_path: str, output_path: str, *, in_parts: bool = False) -> JobResult:
     """Write each tag's solved and unsolved questions with their mean number of replies, to two decimals.
 
-    Every post that is no question counts as a reply. The report is one file up to a gigabyte, and replaces an
-    existing output.
+    Every post that is no question counts as a reply. The report is one file, or with in_parts several that are in
+    order by name. Missing questions are listed with their numbers of replies at the output path with
+    .missing_questions appended. Existing outputs are replaced.
     """
-    return _report_tags(spark, input_path, output_path, "non_question", "tag_rounded")
+    return _report_tags(spark, input_path, output_path, "non_question", "tag_rounded", in_parts)
 
 
-def tag_report_type_2(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+def tag_report_type_2(spark: SparkSession, input_path: str, output_path: str, *, in_parts: bool = False) -> JobResult:
     """Write the tag report counting only true answers, with unrounded means. Otherwise like tag_report."""
-    return _report_tags(spark, input_path, output_path, "type_2", "tag_plain")
+    return _report_tags(spark, input_path, output_path, "type_2", "tag_plain", in_parts)
 
 
 def dangling_answers(spark: SparkSession, input_path: str, output_path: str, *, strict: bool = False) -> JobResult:

@@ -37,7 +37,8 @@ def hourly_punctuality_merge(spark: SparkSession, table_path: str, output_path:
     """Write the hourly punctuality report of all stored deliveries, from their summaries alone."""
     files.require_absent(spark, output_path)
     merged = checkpoint(punctuality.merge_hourly_punctuality(_stored_hours(_summaries(spark, table_path))))
-    write_results(render_report(merged, "hourly"), output_path, ["report_line"], order=["hour"], single_file=True)
+    report = render_report(merged.coalesce(1), "hourly")
+    write_results(report, output_path, ["report_line"], order=["hour"], single_file=True)
     return JobResult(merged)
 
 

@@ -53,7 +53,7 @@ def top_title_words(
     files.require_absent(spark, output_path)
     counts = _count_words(spark, input_path, stop_words_path, delimiters_path, keep_empty)
     top = checkpoint(words.top_words(counts, n))
-    write_results(top, output_path, ["word", "n"], order=["position"], single_file=True)
+    write_results(top.coalesce(1), output_path, ["word", "n"], order=["position"], single_file=True)
     return JobResult(top)
 
 
@@ -72,7 +72,7 @@ def top_title_word_stats(
     counts = _count_words(spark, input_path, stop_words_path, delimiters_path, keep_empty)
     stats = checkpoint(words.top_word_stats(counts, n))
     place = F.array_position(F.lit(words.STATISTICS), F.col("stat"))
-    write_results(stats, output_path, order=[place], single_file=True)
+    write_results(stats.coalesce(1), output_path, order=[place], single_file=True)
     return JobResult(stats)
 
 

@@ -1,18 +1,20 @@
 """Jobs over the raw visitor log."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import files
-from tallymill.jobs.result import JobResult, compute_and_count
+from tallymill.jobs.result import JobResult
 from tallymill.operators import punctuality, visits
 from tallymill.operators.integrity import require_empty
+from tallymill.operators.joins import numbered_copies
 from tallymill.operators.ranking import with_position
 from tallymill.operators.sampling import sample_visits
-from tallymill.scratch import checkpoint
+from tallymill.scratch import checkpoint, save_and_measure
 from tallymill.sinks.layouts import render_report
 from tallymill.sinks.parquet import write_parts
-from tallymill.sinks.text import fits_one_file, write_results
-from tallymill.sources.lines import read_numbered_lines
+from tallymill.sinks.text import write_results
+from tallymill.sources.lines import are_tables, read_lines, read_numbered_lines
 from tallymill.sources.visits import parse_visits, read_visits
 
 _NAME_COLUMNS = ["last_name", "first_name", "middle_name", "host_last", "host_first"]
@@ -23,7 +25,7 @@ def top_visit_pairs(spark: SparkSession, input_path: str, output_path: str, *, n
     """Write the n most frequent pairs of visitor and host to one file, the most frequent last."""
     files.require_absent(spark, output_path)
     top = checkpoint(visits.top_visit_pairs(read_visits(spark, input_path), n))
-    write_results(top, output_path, ["pair", "n"], order=["position"], single_file=True)
+    write_results(top.coalesce(1), output_path, ["pair", "n"], order=["position"], single_file=True)
     return JobResult(top)
 
 
@@ -38,46 +40,55 @@ def visitor_span(
     quarantine_path = quarantine_path or files.sibling(output_path, "quarantine")
     files.require_absent(spark, output_path, quarantine_path)
     log = visits.parse_visit_times(read_visits(spark, input_path), ["made"])
-    undated = log.where("made_ts IS NULL").select("line")
-    spans, metrics = compute_and_count(
-        log,
-        lambda rows: render_report(visits.visitor_span(rows), "visitor_span"),
-        lines="count(*)",
-        quarantined_lines="count_if(made_ts IS NULL)",
+    grouped, metrics = save_and_measure(
+        visits.spans_and_undated_lines(log),
+        lines="coalesce(sum(n), 0)",
+        quarantined_lines="coalesce(sum(if(undated_line IS NULL, 0, n)), 0)",
     )
     if metrics["quarantined_lines"]:
+        undated = grouped.where("undated_line IS NOT NULL").selectExpr("undated_line AS line", "n")
         if strict:
-            require_empty(undated, "lines have no readable booking time")
-        write_results(undated, quarantine_path)
+            require_empty(undated.drop("n"), "lines have no readable booking time")
+        write_results(numbered_copies(undated), quarantine_path, ["line"])
+    spans = render_report(grouped.where("undated_line IS NULL").drop("undated_line"), "visitor_span")
     write_results(spans, output_path, ["report_line"], order=["visitor"])
     return JobResult(spans, metrics)
 
 
 def visit_sample(
-    spark: SparkSession, input_path: str, output_path: str, *, seed: int = 42, fraction: float = 0.1
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    seed: int = 42,
+    fraction: float = 0.1,
+    in_parts: bool = False,
 ) -> JobResult:
-    """Write every incomplete line and a random share of the others, sorted by text.
+    """Write every incomplete line and a random share of the others to one file, sorted by text.
 
-    The sample is one file. Beyond a gigabyte it is several, which are sorted when read in name order.
+    The same seed keeps the same lines however the log is ordered or divided: a line of an archived table is drawn by
+    its id, and a line of text by its text and copy number. With in_parts the sample is left as several files, which
+    are sorted when read in name order.
     """
     files.require_absent(spark, output_path)
-    log = parse_visits(read_numbered_lines(spark, input_path))
-    sample = checkpoint(sample_visits(log, fraction, seed, "line_id").select("line_id", "line", "incomplete"))
-    # Sorting by the id as well lets a mass of equal lines span several ranges.
-    write_results(sample, output_path, ["line"], order=["line", "line_id"], single_file=fits_one_file(sample, "line"))
+    if are_tables(input_path):
+        number, lines = "line_id", read_numbered_lines(spark, input_path).withColumn("identity", F.col("line_id"))
+    else:
+        copies = numbered_copies(read_lines(spark, input_path).groupBy("line").count(), "count")
+        number, lines = "copy", copies.withColumn("identity", F.struct("line", "copy"))
+    sample = sample_visits(parse_visits(lines), fraction, seed, "identity")
+    sample = checkpoint(sample.select(number, "line", "incomplete"))
+    # Sorting by the number as well lets a mass of equal lines span several ranges.
+    write_results(sample, output_path, ["line"], order=["line", number], single_file=not in_parts)
     return JobResult(sample)
 
 
 def hourly_punctuality(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write the late and early arrivals of each appointment hour. Lines with unreadable times are counted."""
     files.require_absent(spark, output_path)
-    hours, metrics = compute_and_count(
-        punctuality.with_delay(read_visits(spark, input_path)).withColumn("incomplete", visits.is_incomplete()),
-        lambda delays: punctuality.summarize_hours(punctuality.kept_appointments(delays)),
-        lines="count(*)",
-        incomplete_lines="count_if(incomplete)",
-        unreadable_lines="count_if(NOT incomplete AND delay_min IS NULL)",
-    )
+    totals = {name: f"coalesce(sum({name}), 0)" for name in ("lines", "incomplete_lines", "unreadable_lines")}
+    counted, metrics = save_and_measure(punctuality.hours_and_line_counts(read_visits(spark, input_path)), **totals)
+    hours = counted.where("n > 0").drop(*totals).coalesce(1)
     write_results(render_report(hours, "hourly"), output_path, ["report_line"], order=["hour"], single_file=True)
     return JobResult(hours, metrics)
 

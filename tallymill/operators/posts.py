@@ -77,10 +77,10 @@ def answer_column(answers: str) -> str:
     return ANSWER_RULES[answers]
 
 
-def tag_totals(questions: DataFrame, answers: str = "non_question") -> DataFrame:
+def tag_totals(questions: DataFrame, answers: str = "non_question", *groups: Column | str) -> DataFrame:
     """Per tag, the solved and unsolved questions and the answers of each class: sums that can be added up."""
     n = answer_column(answers)
-    return questions.groupBy("tag").agg(
+    return questions.groupBy("tag", *groups).agg(
         F.expr("count_if(solved) AS n_solved"),
         F.expr(f"sum(if(solved, {n}, 0)) AS answers_solved"),
         F.expr("count_if(NOT solved) AS n_unsolved"),
@@ -99,6 +99,13 @@ def tag_stats(questions: DataFrame, answers: str = "non_question") -> DataFrame:
     return with_tag_means(tag_totals(questions, answers)).select(*TAG_STATS)
 
 
+def tags_and_missing_questions(posts: DataFrame, answers: str = "non_question") -> DataFrame:
+    """The ``TAG_STATS`` where ``asked``, and in the same scan ``(parent_id, n_answers)`` of each missing question."""
+    totals = tag_totals(threads(posts), answers, "asked", F.expr("if(asked, NULL, question_id) AS parent_id"))
+    found = with_tag_means(totals.where("asked OR answers_unsolved > 0"))
+    return found.selectExpr(*TAG_STATS, "asked", "parent_id", "if(asked, 0, answers_unsolved) AS n_answers")
+
+
 def rank_tags(stats: DataFrame) -> DataFrame:
     """Add each tag's ``position``: most solved questions first, then by tag, null first."""
     return with_position(stats, [F.desc("n_solved"), F.asc_nulls_first("tag")])

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import minutes_between, utc_hour
-from tallymill.operators.visits import host_name, parse_visit_times
+from tallymill.operators.visits import host_name, is_incomplete, parse_visit_times
+
+MAX_LATE_HOURS = 24
 
 # Each mean of a punctuality summary, with the count that it is taken over.
 _MEANS = {"mean_abs_min": "n", "mean_late_min": "n_late", "mean_early_min": "n_early"}
@@ -18,14 +20,14 @@ def with_delay(visits: DataFrame) -> DataFrame:
     return timed.withColumns({"hour": utc_hour("appt_ts"), "delay_min": minutes_between("appt_ts", "arrival_ts")})
 
 
-def kept_appointments(delays: DataFrame, max_late_hours: int = 24) -> DataFrame:
+def kept_appointments(delays: DataFrame, max_late_hours: int = MAX_LATE_HOURS) -> DataFrame:
     """Keep the known delays below ``max_late_hours`` and add ``status``. An arrival may be early by any amount."""
     delay = F.col("delay_min")
     status = F.when(delay > 0, "late").when(delay < 0, "early").otherwise("on_time")
     return delays.where(delay < max_late_hours * 60).withColumn("status", status)
 
 
-def appointment_delays(visits: DataFrame, max_late_hours: int = 24) -> DataFrame:
+def appointment_delays(visits: DataFrame, max_late_hours: int = MAX_LATE_HOURS) -> DataFrame:
     """The visits that count for punctuality, with ``hour``, ``delay_min`` and ``status``."""
     return kept_appointments(with_delay(visits), max_late_hours)
 
@@ -33,7 +35,7 @@ def appointment_delays(visits: DataFrame, max_late_hours: int = 24) -> DataFrame
 def punctuality_measures() -> list[Column]:
     """Count and mean minutes of all, of late and of early arrivals. Minutes are positive; an empty class has 0."""
     measures = [
-        "count(*) AS n",
+        "count(delay_min) AS n",
         "avg(abs(delay_min)) AS mean_abs_min",
         "count_if(delay_min > 0) AS n_late",
         "coalesce(avg(if(delay_min > 0, delay_min, NULL)), 0) AS mean_late_min",
@@ -53,6 +55,25 @@ def hourly_punctuality(visits: DataFrame) -> DataFrame:
     return summarize_hours(appointment_delays(visits))
 
 
+def hours_and_line_counts(visits: DataFrame) -> DataFrame:
+    """``hourly_punctuality`` with each hour's ``lines``, ``incomplete_lines`` and ``unreadable_lines``.
+
+    Lines that count for no hour's punctuality can give rows of their own, with ``n`` 0.
+    """
+    lines = with_delay(visits).select(
+        "hour",
+        is_incomplete().alias("incomplete"),
+        F.isnull("delay_min").alias("unknown"),
+        F.expr(f"if(delay_min < {MAX_LATE_HOURS * 60}, delay_min, NULL) AS delay_min"),
+    )
+    return lines.groupBy("hour").agg(
+        *punctuality_measures(),
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(incomplete) AS incomplete_lines"),
+        F.expr("count_if(unknown AND NOT incomplete) AS unreadable_lines"),
+    )
+
+
 def _merged_measures() -> list[Column]:
     # Delays are whole minutes, so rounding mean * count recovers each summary's total exactly.
     merged = []

@@ -87,13 +87,19 @@ def top_visit_pairs(visits: DataFrame, n: int = 10) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy("n", "pair")))
 
 
+def _spans(visits: DataFrame, *groups: Column) -> DataFrame:
+    times = F.min("made_ts").alias("first_ts"), F.max("made_ts").alias("last_ts")
+    return visits.groupBy(visitor_name(), *groups).agg(*times, F.count("*").alias("n"))
+
+
 def visitor_span(visits: DataFrame) -> DataFrame:
     """Return ``(visitor, first_ts, last_ts, n)`` over the visits that have a booking time ``made_ts``."""
-    return (
-        visits.where("made_ts IS NOT NULL")
-        .groupBy(visitor_name())
-        .agg(F.min("made_ts").alias("first_ts"), F.max("made_ts").alias("last_ts"), F.count("*").alias("n"))
-    )
+    return _spans(visits.where("made_ts IS NOT NULL"))
+
+
+def spans_and_undated_lines(visits: DataFrame) -> DataFrame:
+    """``visitor_span``, and in the same scan a row with ``undated_line`` and its copies ``n`` for each other line."""
+    return _spans(visits, F.expr("if(made_ts IS NULL, coalesce(line, ''), NULL) AS undated_line"))
 
 
 def host_top_visitors(visits: DataFrame, k: int = 3) -> DataFrame:

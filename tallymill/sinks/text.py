@@ -1,17 +1,18 @@
 """Writing tables as tab-separated, unquoted UTF-8 text."""
 
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import files
 from tallymill.functions.fields import or_empty
 from tallymill.operators.ranking import sort_by_key
 
-# The most text that one task is asked to sort and write.
-SINGLE_FILE_BYTES = 1 << 30
+# Digits in the numbers of renamed parts. Spark pads to five, which sorts wrongly from the 100,001st part on.
+PART_DIGITS = 10
 
 
 def tab_separated(columns: Sequence[str]) -> Column:
@@ -19,9 +20,25 @@ def tab_separated(columns: Sequence[str]) -> Column:
     return F.concat_ws("\t", *(or_empty(F.col(name).cast("string")) for name in columns))
 
 
-def fits_one_file(df: DataFrame, column: str, max_bytes: int = SINGLE_FILE_BYTES) -> bool:
-    """Whether the lines in ``column`` are few enough to be written by one task."""
-    return (df.agg(F.sum(F.octet_length(column) + 1)).first()[0] or 0) <= max_bytes
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    """The data files of a folder, in the order of the partitions that wrote them."""
+
+    def place(name: str) -> tuple[int, int, str]:
+        return int(re.match(r"part-(\d+)", name)[1]), len(name), name
+
+    return [files.join(folder, name) for name in sorted(files.names(spark, folder, "part-*"), key=place)]
+
+
+def _part_path(folder: str, number: int) -> str:
+    return files.join(folder, f"part-{number:0{PART_DIGITS}d}.txt")
+
+
+def put_names_in_order(spark: SparkSession, folder: str) -> None:
+    """Renumber the data files of a folder unless their names already sort as their partitions do."""
+    parts = _parts(spark, folder)
+    if parts != sorted(parts):
+        for number, part in enumerate(parts):
+            files.rename(spark, part, _part_path(folder, number))
 
 
 def write_results(
@@ -35,27 +52,26 @@ def write_results(
 ) -> None:
     """Write ``columns`` (all by default) to a folder of text files, one line per row.
 
-    With ``order`` the files, read in name order, are sorted by it. ``single_file`` is for saved results that are
-    known to be small: a top-k report, or one that passed ``fits_one_file``.
+    The files, read in name order, follow ``order``, or else the order that ``df`` has. They are always sorted and
+    written in parallel; ``single_file`` joins them afterwards, which takes one copy unless they are on HDFS.
 
     An existing folder is an error unless ``replace`` is set. Even then nothing is deleted: the new report is
     written in full first, and the old one is then kept beside it as ``<path>.replaced-<time>``.
     """
+    spark, stamp = df.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    replacing = replace and files.exists(spark, path)
+    if not replacing:
+        files.require_absent(spark, path)
+    folder = files.sibling(path, f"draft-{stamp}") if replacing or single_file else path
+    (sort_by_key(df, order) if order else df).select(tab_separated(columns or df.columns)).write.text(folder)
     if single_file:
-        df = df.coalesce(1).sortWithinPartitions(*order) if order else df.coalesce(1)
-    elif order:
-        df = sort_by_key(df, order)
-    writer = df.select(tab_separated(columns or df.columns)).write
-    spark = df.sparkSession
-    if replace and files.exists(spark, path):
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        draft = files.sibling(path, f"draft-{stamp}")
-        writer.text(draft)
-        files.rename(spark, path, files.sibling(path, f"replaced-{stamp}"))
-        files.rename(spark, draft, path)
+        files.concatenate(spark, _parts(spark, folder), _part_path(folder, 0))
     else:
-        files.require_absent(spark, path)
-        writer.text(path)
+        put_names_in_order(spark, folder)
+    if replacing:
+        files.rename(spark, path, files.sibling(path, f"replaced-{stamp}"))
+    if folder != path:
+        files.rename(spark, folder, path)
 
 
 def write_kv_text(df: DataFrame, path: str, key: str, value: str, *, replace: bool = False) -> None:

@@ -25,8 +25,9 @@ def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _are_tables(paths: list[str]) -> bool:
-    kinds = {path.rstrip("/").endswith(".parquet") for path in paths}
+def are_tables(paths: Paths) -> bool:
+    """Whether the paths name archived tables rather than text."""
+    kinds = {path.rstrip("/").endswith(".parquet") for path in _as_list(paths)}
     if len(kinds) != 1:
         raise ValueError(f"expected either text paths or Parquet paths, got {paths}")
     return kinds.pop()
@@ -35,7 +36,7 @@ def _are_tables(paths: list[str]) -> bool:
 def read_lines(spark: SparkSession, paths: Paths, column: str = "line") -> DataFrame:
     """Return ``(line)``, one row per line. ``column`` is where an archived table keeps the text."""
     paths = _as_list(paths)
-    if _are_tables(paths):
+    if are_tables(paths):
         return spark.read.schema(f"`{column}` string").parquet(*paths).toDF("line")
     return spark.read.text(paths).select(F.col("value").alias("line"))
 
@@ -47,7 +48,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     each split; the lines themselves are not shuffled.
     """
     paths = _as_list(paths)
-    if _are_tables(paths):
+    if are_tables(paths):
         return spark.read.schema(LINES_SCHEMA).parquet(*paths)
     split = ["file_path", "file_block_start"]
     lines = spark.read.text(paths).select(

@@ -1,4 +1,4 @@
-"""Posts, from the comma-separated export to reports. The threads are made up."""
+"""Posts, from the comma-separated export to reports. The threads are made up, and the reports worked out by hand."""
 
 import pytest
 
@@ -9,66 +9,62 @@ from tallymill.session import sql_settings
 from tallymill.sources.posts import read_posts
 from tests.compare import report_files, report_lines, rows
 
-# Per tag, the numbers of answers of its solved and of its unsolved questions.
-THREADS = {"Ferns": ([3], [2]), "Algae": ([], [5, 2]), "Mosses": ([3, 1, 2], [0]), "Palms": ([2, 1], [])}
-
-ROUNDED_REPORT = [
-    "Mosses\t3\t2.00\t|\t1\t0.00",
-    "Palms\t2\t1.50\t|\t0\tNaN",
-    "Ferns\t1\t4.00\t|\t1\t2.00",
-    "Algae\t0\tNaN\t|\t2\t3.50",
+EXPORT = [
+    "type,id",
+    # Kilns: two solved questions with 6 answers and with 1 answer and 2 other replies; no unsolved one.
+    "1,100,101,,4,Kilns",
+    *(f"2,{101 + i},,100,0," for i in range(6)),
+    *["1,110,111,,0,Kilns", "2,111,,110,1,", "3,112,,110,0,", "4,113,,110,0,"],
+    # Glazes ties with Kilns: solved with 0 and 1 answers, unsolved with 0, 0 and 2, one of which comes first.
+    *["1,200,999,,0,Glazes", "1,210,211,,2,Glazes", "2,211,,210,5,"],
+    *["1,220,,,0,Glazes", "1,230,,,-1,Glazes", "2,241,,240,0,", "1,240,,,1,Glazes", "2,242,,240,0,"],
+    # Wheels: one question that nobody answered.
+    "1,300,,,0,Wheels",
+    # Replies to questions that the export lacks.
+    *["2,901,,900,0,", "2,902,,900,0,", "5,951,,950,0,"],
 ]
 
+ROUNDED_REPORT = ["Glazes\t2\t0.50\t|\t3\t0.67", "Kilns\t2\t4.50\t|\t0\tNaN", "Wheels\t0\tNaN\t|\t1\t0.00"]
+
 
 @pytest.fixture
 def export(text_file):
-    """The threads, a reply of another type to the first question, an answer without a question, and a header."""
-    lines = []
-    for tag, classes in THREADS.items():
-        for accepted, answer_counts in zip(("5", ""), classes):
-            for n_answers in answer_counts:
-                question = len(lines)
-                lines.append(f"1,{question},{accepted},,0,{tag}")
-                lines.extend(f"2,{question + i + 1},,{question},0," for i in range(n_answers))
-    return text_file("posts", "type,id", *lines, "3,900,,0,0,", "2,901,,999,0,")
+    return text_file("posts", *EXPORT)
 
 
 def test_tag_report_counts_every_reply_and_replaces_its_output(spark, export, text_file, out):
     text_file("out/part-earlier", "stale")
+    text_file("out.missing_questions/part-earlier", "stale")
     result = jobs.tag_report(spark, export, out)
     assert report_lines(out) == ROUNDED_REPORT
-    assert len(report_files(out)) == 1
-    assert result.metrics == {"questions": 10, "answers_without_question": 1}
+    assert sorted(report_lines(f"{out}.missing_questions")) == ["900\t2", "950\t1"]
+    assert result.metrics == {"questions": 8, "answers_without_question": 3}
 
 
 def test_type_2_report_counts_only_true_answers(spark, export, out):
     jobs.tag_report_type_2(spark, export, out)
-    assert report_lines(out) == [
-        "Mosses\t3\t2.0\t1\t0.0",
-        "Palms\t2\t1.5\t0\tNaN",
-        "Ferns\t1\t3.0\t1\t2.0",
-        "Algae\t0\tNaN\t2\t3.5",
-    ]
+    assert report_lines(out) == [f"Glazes\t2\t0.5\t3\t{2 / 3}", "Kilns\t2\t3.5\t0\tNaN", "Wheels\t0\tNaN\t1\t0.0"]
+    assert report_lines(f"{out}.missing_questions") == ["900\t2"]
 
 
-def test_a_report_too_large_for_one_file_is_several_in_order(spark, export, out, monkeypatch):
-    monkeypatch.setattr(jobs, "fits_one_file", lambda df, column: False)
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_a_report_sorted_in_several_ranges_is_one_file_unless_parts_are_asked_for(spark, export, out, in_parts):
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        result = jobs.tag_report(spark, export, out)
-    assert len(report_files(out)) > 1
+        result = jobs.tag_report(spark, export, out, in_parts=in_parts)
+    assert len(report_files(out)) == (3 if in_parts else 1)
     assert report_lines(out) == ROUNDED_REPORT
     assert rows(result.table.drop("report_line")) == rows(tag_report(read_posts(spark, export)))
 
 
 def test_dangling_answers_fail_only_a_strict_run(spark, export, out):
-    with pytest.raises(DataQualityError, match="999"):
+    with pytest.raises(DataQualityError, match="950"):
         jobs.dangling_answers(spark, export, out, strict=True)
     jobs.dangling_answers(spark, export, out)
-    assert report_lines(out) == ["999\t1\t1"]
+    assert report_lines(out) == ["900\t2\t2", "950\t1\t0"]
 
 
 def test_load_separates_typed_posts_from_rejected_lines(spark, export, out):
-    assert jobs.posts_load(spark, export, out).metrics == {"posts_rows": 33, "quarantine_rows": 1}
+    assert jobs.posts_load(spark, export, out).metrics == {"posts_rows": 23, "quarantine_rows": 1}
     assert rows(spark.read.parquet(f"{out}/part=quarantine").select("line_id", "line")) == [(1, "type,id")]
     kinds = spark.read.parquet(f"{out}/part=posts").groupBy("kind").count()
-    assert rows(kinds) == [("answer", 22), ("other", 1), ("question", 10)]
+    assert rows(kinds) == [("answer", 12), ("other", 3), ("question", 8)]

@@ -66,6 +66,17 @@ def test_the_sample_is_one_sorted_file_with_its_repeats(spark, text_file, out, f
     assert len(report_files(out)) == 1
 
 
+def test_the_sample_of_text_does_not_depend_on_order_or_division(spark, text_file, tmp_path, out, tiny_slices):
+    lines = [f"{number}{LINES[0]}" for number in range(1000)] + [LINES[1]] * 1000
+    for part in range(3):
+        text_file(f"parts/{part}", *lines[::-1][part::3])
+    jobs.visit_sample(spark, text_file("log", *lines), out)
+    jobs.visit_sample(spark, str(tmp_path / "parts"), f"{out}-again", in_parts=True)
+    sample = report_lines(out)
+    assert report_lines(f"{out}-again") == sample
+    assert 50 < sample.count(LINES[1]) < 150 and 130 < len(sample) < 270
+
+
 def test_sorted_export_keeps_repeated_and_empty_lines(spark, text_file, out):
     lines = [*LINES, "", "é", "Z", "🦊", "ｚ", LINES[0]]
     jobs.visit_lines_sorted(spark, text_file("log", *lines), out)
