@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import salted_join
 from tallymill.operators.links import links_only
+from tallymill.operators.ranking import with_position
 from tallymill.scratch import save_and_measure, scratch_table
 
-# A page with more links than this has several lists, of about this length.
+# A page with more links than this has several lists, all but the last of this length.
 LIST_LENGTH = 250_000
 
 
 def link_lists(edges: DataFrame) -> DataFrame:
     """Return ``(page, part, n_parts, links)`` for every fetched page. Repeated links stay.
 
-    The parts depend only on the page's links, so two crawls of a page can be compared part by part.
+    A page's parts, in order, make up its ascending links. They depend only on those links, so two crawls of a page
+    can be compared part by part.
     """
     sizes = links_only(edges).groupBy("src").agg(F.count("*").alias("n")).where(F.col("n") > LIST_LENGTH)
     sizes, measured = save_and_measure(sizes, scratch_table, pages="count(*)")
     if not measured["pages"]:
         return _in_one_part(edges)
-    long_pages = sizes.selectExpr("src", f"int(ceil(n / {LIST_LENGTH})) AS n_parts")
-    short = _in_one_part(salted_join(edges, long_pages, "src", "left_anti", sizes))
-    return short.union(_in_parts(salted_join(links_only(edges), long_pages, "src", "inner", sizes), long_pages))
+    short = _in_one_part(salted_join(edges, sizes, "src", "left_anti", sizes))
+    return short.union(_in_parts(salted_join(links_only(edges), sizes, "src", "inner", sizes), sizes))
 
 
 def _in_one_part(edges: DataFrame) -> DataFrame:
@@ -30,33 +31,31 @@ def _in_one_part(edges: DataFrame) -> DataFrame:
     return lists.selectExpr("src AS page", "0 AS part", "1 AS n_parts", "sort_array(links) AS links")
 
 
-def _in_parts(links: DataFrame, long_pages: DataFrame) -> DataFrame:
-    """A target's hash picks its part. If one link has too many copies for a list, they run on into the next parts."""
-    copies = links.groupBy("src", "n_parts", "dst").agg(F.count("*").alias("n"))
-    runs = copies.selectExpr("*", f"explode(sequence(0, (n - 1) div {LIST_LENGTH})) AS turn").selectExpr(
-        "src",
-        "int(pmod(hash(dst) + turn, n_parts)) AS part",
-        "n_parts",
-        f"struct(dst, int(least(n - turn * {LIST_LENGTH}, {LIST_LENGTH})) AS copies) AS run",
+def _in_parts(links: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Sort in parallel ranges, which even the copies of one link can span, and cut at fixed positions."""
+    ordered = with_position(links.withColumn("origin", F.spark_partition_id()), ["src", "dst", "origin"])
+    firsts = ordered.groupBy("src").agg(F.min("position").alias("first"))
+    parts = salted_join(ordered, firsts, "src", sizes=sizes).groupBy(
+        F.expr("src AS page"),
+        F.expr(f"int((position - first) div {LIST_LENGTH}) AS part"),
+        F.expr(f"int(ceil(n / {LIST_LENGTH})) AS n_parts"),
     )
-    # Every part gets a row even without links, or a comparison would miss a part that has lost all of them.
-    every_part = long_pages.selectExpr("src", "explode(sequence(0, n_parts - 1)) AS part", "n_parts", "NULL AS run")
-    expanded = "flatten(transform(sort_array(collect_list(run)), run -> array_repeat(run.dst, run.copies))) AS links"
-    return runs.union(every_part).groupBy(F.col("src").alias("page"), "part", "n_parts").agg(F.expr(expanded))
+    return parts.agg(F.expr("sort_array(collect_list(dst)) AS links"))
 
 
 def compare_lists(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``action`` to the parts of ``new``: their page is ``inserted``, ``updated`` or ``unchanged``.
-
-    Of a page with several parts, at least one says ``updated`` if anything differs; ``whole_lists`` sums them up.
-    """
+    """Add ``action``, the same for all parts of a page of ``new``: it is ``inserted``, ``updated`` or ``unchanged``."""
     old = stored.selectExpr("page", "part", "struct(n_parts, links) AS old")
-    action = F.expr("if(old IS NULL, 'inserted', if(old = struct(n_parts, links), 'unchanged', 'updated'))")
-    return new.join(old, ["page", "part"], "left").withColumn("action", action).drop("old")
+    compared = new.join(old, ["page", "part"], "left").withColumn("same", F.expr("old = struct(n_parts, links)"))
+    verdicts = compared.where("n_parts > 1").groupBy("page", "n_parts").agg(F.bool_and("same").alias("same"))
+    verdicts = verdicts.selectExpr("page", "explode(sequence(0, n_parts - 1)) AS part", "same")
+    long_pages = new.where("n_parts > 1").join(verdicts, ["page", "part"])
+    action = "CASE same WHEN true THEN 'unchanged' WHEN false THEN 'updated' ELSE 'inserted' END AS action"
+    return compared.where("n_parts = 1").drop("old").unionByName(long_pages).selectExpr(*new.columns, action)
 
 
 def whole_lists(parts: DataFrame) -> DataFrame:
-    """Return ``(page, links, action)`` with one row per page, which must then hold all of the page's links."""
-    joined = F.expr("sort_array(flatten(collect_list(links))) AS links"), F.max("action").alias("action")
-    long_pages = parts.where("n_parts > 1").groupBy("page").agg(*joined)
-    return parts.where("n_parts = 1").select("page", "links", "action").union(long_pages)
+    """Return ``(page, links, action)`` with each page's parts laid end to end in one row, which must hold them all."""
+    joined = F.expr("flatten(sort_array(collect_list(struct(part, links))).links) AS links")
+    long_pages = parts.where("n_parts > 1").groupBy("page", "action").agg(joined)
+    return parts.where("n_parts = 1").select("page", "links", "action").unionByName(long_pages)

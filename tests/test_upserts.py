@@ -53,8 +53,19 @@ def test_long_pages_are_stored_and_compared_in_parts(spark, tmp_path, monkeypatc
     folder = write_dataset(tmp_path, {"page_links": stored, "link_lines": crawl})
 
     assert_matches_sql(links.link_graph_upsert(spark, folder), links.LINK_GRAPH_UPSERT_SQL, folder)
-    parts = link_lists.link_lists(spark.read.parquet(table_path(folder, "page_links")))
-    assert max(len(part.links) for part in parts.collect()) <= 6
+
+    table, exported = str(tmp_path / "table"), str(tmp_path / "exported")
+    upserts.link_graph_store(spark, table_path(folder, "page_links"), table)
+    parts = upserts.link_graph_upsert(spark, table_path(folder, "link_lines"), table).table
+    actions = [
+        (page, "kept" if new is None else "inserted" if old is None else "unchanged" if old == new else "updated")
+        for page, (old, new) in pages[1:]
+    ]
+    assert rows(parts.select("page", "action").distinct()) == actions
+    assert max(len(part.links) for part in parts.collect()) == 2
+    upserts.table_export(spark, table, exported)
+    written = spark.read.parquet(exported).where("delivery != ''").select("page", "action").distinct()
+    assert rows(written) == [(page, action) for page, action in actions if action != "kept"]
 
 
 def test_an_old_delivery_does_not_undo_a_newer_one(spark, empty_dir, text_file, out):
