@@ -1,10 +1,11 @@
 """Jobs that watch a folder for new files and keep a table current under a target folder.
 
 A run takes in the files that no earlier run with the same target has seen, and ends. With ``every_seconds`` it
-keeps watching instead.
+keeps watching instead. Until the first file arrives, the result is empty.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from tallymill.jobs.result import JobResult
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sources.dataset import SCHEMAS
 from tallymill.sources.lines import read_delimiters, read_stop_words
+from tallymill.sources.visits import VISIT_COLUMNS
 from tallymill.streaming import counts, posts, visits
 from tallymill.streaming.runner import StreamTarget
 
@@ -33,12 +35,15 @@ def _run(
     rows: DataFrame,
     target_path: str,
     every_seconds: int | None,
+    schema: str,
     read: Callable[[KeyedTable], DataFrame] = KeyedTable.read,
 ) -> JobResult:
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     target = StreamTarget(target_path, trigger)
     job(rows, target).awaitTermination()
     table = target.table(rows.sparkSession)
+    if not table.exists:
+        return JobResult(rows.sparkSession.createDataFrame([], schema), {"batches": 0})
     return JobResult(read(table), {"batches": table.notes["batch"] + 1})
 
 
@@ -52,51 +57,63 @@ def stream_title_word_count(
     every_seconds: int | None = None,
 ) -> JobResult:
     """Keep word counts current while text files of titles arrive."""
-    rules = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
-    titles = _watch_text(spark, input_path, "title")
-    return _run(lambda rows, target: counts.title_word_count(rows, target, *rules), titles, target_path, every_seconds)
+    delimiters, stop_words = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
+    job = partial(counts.title_word_count, delimiters=delimiters, stop_words=stop_words)
+    return _run(job, _watch_text(spark, input_path, "title"), target_path, every_seconds, "word string, n bigint")
 
 
 def stream_top_linked_pages(
     spark: SparkSession, input_path: str, target_path: str, *, every_seconds: int | None = None
 ) -> JobResult:
     """Keep the ten most linked pages current while Parquet files of links arrive."""
-    return _run(counts.top_linked_pages, _watch_table(spark, input_path, "page_links"), target_path, every_seconds)
+    rows = _watch_table(spark, input_path, "page_links")
+    return _run(counts.top_linked_pages, rows, target_path, every_seconds, "page bigint, n bigint, position int")
 
 
 def stream_visit_pair_counts(
     spark: SparkSession, input_path: str, target_path: str, *, every_seconds: int | None = None
 ) -> JobResult:
     """Keep the counts of visitor and host pairs current while raw log files arrive."""
-    return _run(counts.visit_pair_counts, _watch_text(spark, input_path, "line"), target_path, every_seconds)
+    rows = _watch_text(spark, input_path, "line")
+    return _run(counts.visit_pair_counts, rows, target_path, every_seconds, "pair string, n bigint")
 
 
 def stream_hourly_punctuality(
     spark: SparkSession, input_path: str, target_path: str, *, every_seconds: int | None = None
 ) -> JobResult:
     """Keep the hourly punctuality report current while Parquet files of visits arrive."""
-    return _run(counts.hourly_punctuality, _watch_table(spark, input_path, "visitor_log"), target_path, every_seconds)
+    rows = _watch_table(spark, input_path, "visitor_log")
+    schema = (
+        "hour int, n bigint, mean_abs_min double, n_late bigint, mean_late_min double, "
+        "n_early bigint, mean_early_min double"
+    )
+    return _run(counts.hourly_punctuality, rows, target_path, every_seconds, schema)
 
 
 def stream_host_daily_visits(
     spark: SparkSession, input_path: str, target_path: str, *, every_seconds: int | None = None
 ) -> JobResult:
     """Keep bookings per host and day current while Parquet files of visits arrive."""
-    return _run(counts.host_daily_visits, _watch_table(spark, input_path, "visitor_log"), target_path, every_seconds)
+    rows = _watch_table(spark, input_path, "visitor_log")
+    schema = "host string, day date, n bigint, n_no_show bigint, n_delivered_late bigint"
+    return _run(counts.host_daily_visits, rows, target_path, every_seconds, schema)
 
 
 def stream_visit_dedup(
     spark: SparkSession, input_path: str, target_path: str, *, every_seconds: int | None = None
 ) -> JobResult:
     """Append each different visit once while Parquet files of visits arrive."""
-    return _run(visits.visit_dedup, _watch_table(spark, input_path, "visitor_log"), target_path, every_seconds)
+    schema = ", ".join(f"{name} string" for name in VISIT_COLUMNS)
+    return _run(visits.visit_dedup, _watch_table(spark, input_path, "visitor_log"), target_path, every_seconds, schema)
 
 
 def stream_visitor_episodes(
     spark: SparkSession, input_path: str, target_path: str, *, every_seconds: int | None = None
 ) -> JobResult:
     """Keep each visitor's episodes current while Parquet files of visits arrive."""
-    return _run(visits.visitor_episodes, _watch_table(spark, input_path, "visitor_log"), target_path, every_seconds)
+    rows = _watch_table(spark, input_path, "visitor_log")
+    schema = "visitor string, first_ts timestamp, last_ts timestamp, n bigint"
+    return _run(visits.visitor_episodes, rows, target_path, every_seconds, schema)
 
 
 def stream_tag_stats(
@@ -104,4 +121,5 @@ def stream_tag_stats(
 ) -> JobResult:
     """Keep tag statistics current while Parquet files of posts arrive."""
     rows = _watch_table(spark, input_path, "qa_posts")
-    return _run(posts.tag_stats, rows, target_path, every_seconds, posts.read_tag_stats)
+    schema = "tag string, n_solved bigint, mean_answers_solved double, n_unsolved bigint, mean_answers_unsolved double"
+    return _run(posts.tag_stats, rows, target_path, every_seconds, schema, posts.read_tag_stats)

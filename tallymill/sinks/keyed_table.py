@@ -3,18 +3,26 @@
 import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import ceil, log2
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill import files
 from tallymill.errors import JobError, StateMismatchError
+from tallymill.operators.joins import match_keys
 from tallymill.sinks.parquet import write_and_count
 
 # The newest folders are folded into one when a reader would have to merge more than this many.
 MAX_FOLDERS = 12
+# A write with more rows is divided by key into buckets of at most about this size.
+BUCKET_ROWS = 500_000
+VERSIONS_PER_FOLDER = 1_000
+
+# The folders in force, oldest first, each with its numbers of rows and of buckets.
+Folders = dict[str, Sequence[int]]
 
 
 class KeyedTable:
@@ -23,17 +31,17 @@ class KeyedTable:
     Every write puts its rows in a new folder and then publishes a small, numbered JSON file that lists the
     folders in force. A folder that no such file lists is never read, so a half-written change does not exist for
     readers, and an upsert costs what it changes rather than what the table holds. The writer's ``notes`` (which
-    deliveries or batches are in) go into the same file and so can never disagree with the rows.
+    deliveries or batches are in) go into the same file and so can never disagree with the rows. Large folders are
+    divided into buckets by key, so a ``lookup`` costs what it asks for as well.
 
-    One writer at a time. Nothing is deleted: folders that the newest version does not list may be expired
+    One writer at a time. Nothing published is deleted: folders that the newest version does not list may be expired
     by the table's owner.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | None = None):
         """Open the table, which need not exist yet. A reader may leave out ``key``."""
         self.spark, self.path = spark, path
-        newest = files.last_name(spark, files.join(path, "versions"), ".json")
-        self._number = int(newest.removesuffix(".json")) if newest else 0
+        self._number = self._newest_number()
         self._version = {"key": list(key or ()), "folders": {}, "notes": {}}
         if self._number:
             self._version = json.loads(files.read_text(spark, self._version_path(self._number)))
@@ -55,7 +63,22 @@ class KeyedTable:
         """The rows as of opening the table or the last write through this object. Later writes leave them alone."""
         if not self.exists:
             raise JobError(f"there is no table at {self.path}")
-        return self._merge(list(self._version["folders"]))
+        return self._merge([self._scan(folder) for folder in self._version["folders"]])
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows whose single key column occurs in ``keys``, read from only the buckets that can hold them."""
+        (key,), folders = self.key, self._version["folders"]
+        finest = max(n_buckets for _, n_buckets in folders.values())
+        # At most one number per bucket, so no more than the table has files.
+        wanted = [row[0] for row in keys.select(self._bucket(finest)).distinct().collect()] if finest > 1 else [0]
+
+        def scan(folder: str, n_buckets: int) -> DataFrame:
+            buckets = {f"{folder}/bucket={bucket % n_buckets}" for bucket in wanted}
+            if len(buckets) == n_buckets:
+                return self._scan(folder)
+            return self._scan(*(name for name in buckets if files.exists(self.spark, files.join(self.path, name))))
+
+        return match_keys(self._merge([scan(name, n_buckets) for name, (_, n_buckets) in folders.items()]), keys, key)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -68,15 +91,32 @@ class KeyedTable:
         folders = self._version["folders"] | self._write(rows)
         self._publish(self._folded(folders) if len(folders) > MAX_FOLDERS else folders, rows.schema, notes)
 
+    def _newest_number(self) -> int:
+        """Versions are filed by the thousand, so that finding the newest never lists them all."""
+        versions = files.join(self.path, "versions")
+        last = int(files.last_name(self.spark, versions) or 0)
+        newest = files.last_name(self.spark, files.join(versions, f"{last:07d}"), ".json")
+        return int(newest.removesuffix(".json")) if newest else max(0, last * VERSIONS_PER_FOLDER - 1)
+
     def _version_path(self, number: int) -> str:
-        return files.join(self.path, f"versions/{number:010d}.json")
+        return files.join(self.path, f"versions/{number // VERSIONS_PER_FOLDER:07d}/{number:010d}.json")
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        """Write a new folder, and return its name with its number of rows."""
-        folder = f"data/{self._number + 1:010d}-{uuid4().hex}"
-        return {folder: write_and_count(rows, files.join(self.path, folder))}
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
 
-    def _publish(self, folders: dict[str, int], schema: StructType, notes: Mapping | None) -> None:
+    def _write(self, rows: DataFrame) -> Folders:
+        """Write a new folder. Only then is its size known, so a large one is written again in buckets."""
+        folder = f"data/{self._number + 1:010d}-{uuid4().hex}"
+        n_rows = write_and_count(rows, files.join(self.path, folder))
+        if n_rows <= BUCKET_ROWS or not self.key:
+            return {folder: (n_rows, 1)}
+        n_buckets, path = 1 << ceil(log2(n_rows / BUCKET_ROWS)), files.join(self.path, folder)
+        draft = self.spark.read.schema(rows.schema).parquet(path).withColumn("bucket", self._bucket(n_buckets))
+        draft.hint("rebalance", "bucket").write.parquet(files.sibling(path, "buckets"), partitionBy="bucket")
+        files.remover(self.spark, path)()
+        return {files.sibling(folder, "buckets"): (n_rows, n_buckets)}
+
+    def _publish(self, folders: Folders, schema: StructType, notes: Mapping | None) -> None:
         version = {"key": self.key, "schema": schema.jsonValue(), "folders": folders, "notes": dict(notes or {})}
         files.publish_text(self.spark, self._version_path(self._number + 1), json.dumps(version))
         self._number, self._version = self._number + 1, version
@@ -84,21 +124,24 @@ class KeyedTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._version["schema"])
 
-    def _folded(self, folders: dict[str, int]) -> dict[str, int]:
+    def _folded(self, folders: Folders) -> Folders:
         """Fold back only to a folder that outweighs all later ones, so small upserts never rewrite a large table."""
-        names, sizes = list(folders), list(folders.values())
+        names, sizes = list(folders), [n_rows for n_rows, _ in folders.values()]
         first = len(names) - 2
         while first and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
-        return {name: folders[name] for name in names[:first]} | self._write(self._merge(names[first:]))
-
-    def _merge(self, folders: list[str]) -> DataFrame:
-        """The rows of the folders, oldest first, without those whose key a later folder has."""
-        reader = self.spark.read.schema(self._schema())
-        paths = [files.join(self.path, folder) for folder in folders]
-        if not self.key or len(paths) == 1:
-            return reader.parquet(*paths)
-        writes = [reader.parquet(path).selectExpr("*", f"{number} AS _write") for number, path in enumerate(paths)]
+        folded = self._write(self._merge([self._scan(name) for name in names[first:]]))
+        return {name: folders[name] for name in names[:first]} | folded
+
+    def _scan(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schema()).option("recursiveFileLookup", True)
+        return reader.parquet(*(files.join(self.path, folder) for folder in folders))
+
+    def _merge(self, scans: list[DataFrame]) -> DataFrame:
+        """The rows of some writes, oldest first, without those whose key a later write has."""
+        if not self.key or len(scans) == 1:
+            return reduce(DataFrame.union, scans)
+        writes = [scan.selectExpr("*", f"{number} AS _write") for number, scan in enumerate(scans)]
         earlier = reduce(DataFrame.union, writes[:-1]).alias("earlier")
         latest = reduce(DataFrame.union, writes[1:]).groupBy(*self.key).agg(F.max("_write").alias("_latest"))
         same_key = " AND ".join(f"earlier.`{name}` <=> latest.`{name}`" for name in self.key)

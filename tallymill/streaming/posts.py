@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.joins import match_keys
 from tallymill.operators.posts import TAG_STATS, tag_totals, threads, with_tag_means
 from tallymill.scratch import checkpoint
 from tallymill.sinks.keyed_table import KeyedTable
@@ -17,9 +16,9 @@ def _revised_tags(changed: DataFrame, questions: KeyedTable, tags: KeyedTable) -
     """The new totals and means of the tags that the changed questions have or had."""
     totals = tag_totals(changed)
     if questions.exists:
-        before = tag_totals(match_keys(questions.read(), changed, "question_id"))
+        before = tag_totals(questions.lookup(changed))
         differences = checkpoint(totals.union(before.selectExpr("tag", *(f"-{name}" for name in _TOTALS))))
-        stored = match_keys(tags.read(), differences, "tag").select("tag", *_TOTALS)
+        stored = tags.lookup(differences).select("tag", *_TOTALS)
         totals = differences.union(stored).groupBy("tag").agg(*(F.sum(name).alias(name) for name in _TOTALS))
     return with_tag_means(totals)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.joins import match_keys
 from tallymill.operators.visitors import episode_pieces, merge_episodes
 from tallymill.operators.visits import visit_identity
 from tallymill.scratch import checkpoint
@@ -17,25 +16,29 @@ def visit_dedup(log: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each different visit once, however late it is repeated.
 
     ``dropDuplicates`` would send every copy of a visit to one task. An aggregate merges copies before the shuffle:
-    it keeps the times of the first and the last batch that brought a visit, which are equal only when it is new.
+    it counts each visit's copies so far, and a visit is new if the batch itself brought all of them.
     """
-    sightings = log.select(*visit_identity(), F.current_timestamp().alias("batch_time"))
-    seen = sightings.groupBy(*VISIT_COLUMNS).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return target.maintain(seen, "update", [], lambda batch, table: batch.where("is_new").drop("is_new"))
+
+    def first_sightings(batch: DataFrame, table: KeyedTable) -> DataFrame:
+        return batch.groupBy(*VISIT_COLUMNS).agg(F.sum("count").alias("earlier")).where("earlier = 0").drop("earlier")
+
+    sightings = log.select(*visit_identity())
+    ever, now = sightings.groupBy(*VISIT_COLUMNS).count(), sightings.selectExpr("*", "-1L AS count")
+    return target.maintain(ever.union(now), "update", [], first_sightings)
 
 
 def visitor_episodes(log: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep ``(visitor, first_ts, last_ts, n)``, the runs of appointments at most a week apart, current.
 
-    The table is the state. A batch rewrites the episodes of the visitors it mentions, so two episodes that a
-    late row bridges give way to the joined one.
+    The table is the state. A batch reads and rewrites the episodes of the visitors it mentions, so two episodes
+    that a late row bridges give way to the joined one.
     """
 
     def revised_episodes(batch: DataFrame, table: KeyedTable) -> DataFrame:
         pieces = episode_pieces(batch)
         if table.exists:
             pieces = checkpoint(pieces)
-            pieces = pieces.unionByName(match_keys(table.read(), pieces, "visitor"))
+            pieces = pieces.unionByName(table.lookup(pieces))
         return merge_episodes(pieces)
 
     return target.maintain(log, "append", ["visitor"], revised_episodes)

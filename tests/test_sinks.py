@@ -9,7 +9,7 @@ from tallymill.session import sql_settings
 from tallymill.sinks import keyed_table
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sinks.layouts import render_report
-from tallymill.sinks.text import fits_one_file, write_results
+from tallymill.sinks.text import put_names_in_order, write_results
 from tests.compare import report_files, report_lines, rows
 
 
@@ -22,17 +22,22 @@ def test_fields_are_unquoted_and_null_is_empty(spark, out):
     assert report_lines(out) == ["\t1", ' "a",\\ \t']
 
 
-def test_several_files_are_in_order_by_name(spark, out):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_report_is_sorted_in_ranges_and_joined_on_request(spark, tmp_path, out, single_file):
+    numbers = spark.range(1000).selectExpr("id * 7 % 500 AS n")
     with sql_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        write_results(spark.range(1000).selectExpr("id * 7 % 500 AS n"), out, order=["n"])
-    assert len(report_files(out)) > 1
+        write_results(numbers, out, order=["n"], single_file=single_file)
+    assert len(report_files(out)) == (1 if single_file else 8)
     assert report_lines(out) == [str(i // 2) for i in range(1000)]
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
 
 
-def test_the_size_of_a_single_file_is_checked_in_bytes(spark):
-    lines = pairs(spark, ("é", 1), ("", 2))
-    assert fits_one_file(lines, "key", max_bytes=4)
-    assert not fits_one_file(lines, "key", max_bytes=3)
+def test_parts_stay_in_name_order_past_a_hundred_thousand(spark, text_file, out):
+    numbers = ["00002", "10001", "99999", "100000", "100001"]
+    for number in numbers:
+        text_file(f"out/part-{number}-job-c000.txt", number)
+    put_names_in_order(spark, out)
+    assert report_lines(out) == numbers
 
 
 def test_replacing_a_report_keeps_the_old_one_beside_it(spark, tmp_path, out):
@@ -88,6 +93,27 @@ def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, out, mo
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_a_lookup_reads_a_small_share_of_a_large_table(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_ROWS", 100)
+    table = KeyedTable(spark, out, ["key"])
+    table.upsert(pairs(spark, (None, 0), *((str(i), 0) for i in range(3000))))
+    table.upsert(pairs(spark, *(("7", i) for i in range(1, 300))))
+    table.upsert(pairs(spark, ("7", 1), ("8", 1)))
+    found = KeyedTable(spark, out).lookup(pairs(spark, ("7", 0), ("9", 0), (None, 0), ("new", 0)))
+    assert rows(found) == [(None, 0), ("7", 1), ("9", 0)]
+    assert len(found.inputFiles()) <= 6 and len(table.read().inputFiles()) == 34
+    assert table.read().count() == 3001 and rows(table.lookup(pairs(spark))) == []
+
+
+def test_the_newest_version_is_found_across_folders_of_versions(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(keyed_table, "VERSIONS_PER_FOLDER", 2)
+    for value in (1, 2, 3):
+        KeyedTable(spark, out, ["key"]).replace(pairs(spark, ("a", value)))
+    # What a writer leaves that stopped just before publishing the first version of a new folder.
+    (tmp_path / "out/versions/0000002").mkdir()
+    assert rows(KeyedTable(spark, out).read()) == [("a", 3)]
+
+
 def test_a_table_refuses_other_keys_other_columns_and_a_second_writer(spark, out):
     table, rival = KeyedTable(spark, out, ["key"]), KeyedTable(spark, out, ["key"])
     with pytest.raises(JobError, match="no table"):

@@ -56,10 +56,12 @@ def feed(spark, tmp_path, odd_dir, text_file, out):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_a_batch_that_is_repeated_after_a_crash_counts_once(feed, odd_dir, monkeypatch, name):
+def test_a_stream_starts_empty_and_a_batch_repeated_after_a_crash_counts_once(feed, odd_dir, monkeypatch, name):
     table = odd_tables()[FEEDS[name][0]]
     random.Random(5).shuffle(table)
-    feed(name, table[0::3])
+    empty = feed(name, [])
+    assert (empty.metrics, empty.table.collect()) == ({"batches": 0}, [])
+    assert feed(name, table[0::3]).table.dtypes == empty.table.dtypes
 
     publish = KeyedTable._publish
 
@@ -115,6 +117,28 @@ def test_answers_wait_for_their_question_and_move_with_it(feed):
     assert rows(feed(name, [(1, 7, 8, None, 0, "Yew")]).table) == [("Yew", 1, 2.0, 0, None)]
 
 
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [
+        ("stream_visitor_episodes", lambda i: (i, f"GUEST{i}", "", "", "", "", "3/1/2023 9:00", "", "", None)),
+        ("stream_tag_stats", lambda i: (1, i, None, None, 0, f"tag{i}")),
+    ],
+)
+def test_a_small_batch_reads_a_small_share_of_a_long_history(feed, monkeypatch, name, row):
+    lookup, shares = KeyedTable.lookup, []
+
+    def measured_lookup(table, keys):
+        found = lookup(table, keys)
+        shares.append(len(found.inputFiles()) / len(table.read().inputFiles()))
+        return found
+
+    monkeypatch.setattr("tallymill.sinks.keyed_table.BUCKET_ROWS", 100)
+    monkeypatch.setattr(KeyedTable, "lookup", measured_lookup)
+    feed(name, list(map(row, range(3000))))
+    assert feed(name, [row(5), row(3000)]).table.count() == 3001
+    assert 0 < max(shares) <= 2 / 32
+
+
 def test_a_table_without_its_streams_progress_is_refused(feed, tmp_path):
     name = "stream_visit_pair_counts"
     feed(name, [(1, "a")])
