@@ -1,6 +1,8 @@
 """Telling which spellings in the visitor log belong to one person."""
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import fold_name, is_one_slip_apart, slip_keys
@@ -8,20 +10,28 @@ from tallymill.operators.joins import salted_join
 from tallymill.operators.visits import visitor_name
 from tallymill.scratch import checkpoint, scratch_table
 
-# In a shorter name one letter more or less usually makes another name.
-MIN_TYPO_LENGTH = 5
-# A spelling seen at most this often may be a mistake for any spelling that is at least as frequent.
-RARE_ROWS = 2
-# Any other, and one with a wrong letter, only for a spelling this many times as frequent.
-DOMINANCE = 5
-
 _NAME_PARTS = ["last_name", "first_name", "middle_name"]
 
 
-def resolve_identities(visits: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Matching:
+    """When a spelling is taken for a mistake. Only ratios of counts matter, so a longer log groups alike.
+
+    A dropped, added or swapped letter yields to a spelling that is ``slip_ratio`` times as frequent, and a wrong
+    letter to one ``dominance`` times as frequent. A name without a middle name joins the namesake who outweighs all
+    others by ``dominance``. The name that was meant needs ``min_length`` letters, because in a shorter one a letter
+    more or less usually makes another name; 1 lets every name match.
+    """
+
+    slip_ratio: float = 1.0
+    dominance: float = 5.0
+    min_length: int = 5
+
+
+def resolve_identities(visits: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Return ``(row_id, visitor, person_id, person_name)`` for every row of the log.
 
-    Names are first folded, which removes case, accents, spaces and punctuation. Then a rare spelling is moved to a
+    Names are first folded, which removes case, accents, spaces and punctuation. Then a spelling is moved to a
     more frequent one that is one slip of the finger away, and a name without a middle name to the one person who
     clearly is meant. Each step moves a spelling once and only to one that stays, so no chain of similar names
     can join strangers.
@@ -39,15 +49,15 @@ def resolve_identities(visits: DataFrame) -> DataFrame:
         F.expr("min(struct(-n, visitor)).visitor AS usual"),
     )
     named = checkpoint(names.withColumn("person", F.col("name")))
-    named = _moved(named, _typo_moves(_split_names(named)))
+    named = _moved(named, _typo_moves(_split_names(named), matching))
     spellings = named.groupBy("person").agg(F.sum("n").alias("n"))
-    named = _moved(named, _middle_name_moves(_split_names(spellings)))
+    named = _moved(named, _middle_name_moves(_split_names(spellings), matching))
 
     person = Window.partitionBy("person")
     people = named.select(
         "name",
         F.min("first_row").over(person).alias("person_id"),
-        F.max(F.expr("if(name = person, usual, NULL)")).over(person).alias("person_name"),
+        F.max(F.expr("struct(n, name = person, usual)")).over(person)["usual"].alias("person_name"),
     )
     return salted_join(rows, people, "name", "left", sizes=named.select("name", "n")).selectExpr(
         "row_id", "visitor", "coalesce(person_id, row_id) AS person_id", "coalesce(person_name, visitor) AS person_name"
@@ -66,45 +76,48 @@ def _moved(named: DataFrame, moves: DataFrame) -> DataFrame:
     return checkpoint(joined.withColumn("person", F.coalesce("target", "person")).drop("target"))
 
 
-def _yields_to(n: Column, other_n: Column) -> Column:
-    return ((n <= RARE_ROWS) & (other_n >= n)) | (other_n >= DOMINANCE * n)
-
-
-def _look_alikes(spellings: DataFrame) -> DataFrame:
-    """Pair spellings with a ``best`` other one that differs only a little in one ``part`` of the name.
+def _look_alikes(spellings: DataFrame, min_length: int) -> DataFrame:
+    """Pair each spelling with every better-attested one, ``meant``, that differs only a little in one ``part``.
 
     Names one slip apart become equal when at most one letter is taken from each. Those shortened names are the
-    blocks, and a spelling is paired only with the most frequent one of each of its blocks. A block holds no more
-    names than one more letter can make of it.
+    blocks. With the rest of the name fixed, a block holds no more names than one more letter can make of it.
     """
     choices = "last, array(NULL, first, middle), first, array(last, NULL, middle), middle, array(last, first, NULL)"
     parts = spellings.selectExpr("person", "n", f"stack(3, {choices}) AS (part, rest)")
-    parts = parts.where(F.length("part") >= MIN_TYPO_LENGTH - 1)
+    parts = parts.where(F.length("part") >= max(1, min_length - 1))
     different = checkpoint(parts.groupBy("part").count())
     shortened = different.select("part", F.explode(slip_keys(F.col("part"))).alias("block"))
     crowded = shortened.withColumn("size", F.count("*").over(Window.partitionBy("block"))).where("size > 1")
-    members = salted_join(parts, crowded.drop("size"), "part", sizes=different)
-    best = F.max(F.struct("n", F.length("part"), "part", "person")).over(Window.partitionBy("block", "rest"))
-    return members.withColumn("best", best).where("best.person != person")
+    members = scratch_table(salted_join(parts, crowded.drop("size"), "part", sizes=different))
+    standing = F.expr("struct(n, length(part) AS length, part, person)")
+    others = members.select("block", "rest", standing.alias("meant"))
+    return members.join(others, ["block", "rest"]).where(standing < F.col("meant"))
 
 
-def _typo_moves(spellings: DataFrame) -> DataFrame:
-    """Return ``(person, target)`` for spellings with one typing error."""
-    typed, meant, n, meant_n = F.col("part"), F.col("best.part"), F.col("n"), F.col("best.n")
+def _typo_moves(spellings: DataFrame, matching: Matching) -> DataFrame:
+    """Return ``(person, target)`` for spellings with one typing error.
+
+    A spelling without a middle name stands for all its namesakes, so it also finds those who always gave theirs.
+    """
+    bare = spellings.groupBy("last", "first").agg(F.sum("n").alias("n"))
+    bare = bare.selectExpr("*", "concat(last, ' ', first, ' ') AS person", "'' AS middle")
+    alike = _look_alikes(checkpoint(spellings.where("middle != ''").unionByName(bare)), matching.min_length)
+    typed, meant = F.col("part"), F.col("meant.part")
     wrong_letter = (F.length(typed) == F.length(meant)) & (F.levenshtein(typed, meant, 1) == 1)
-    plausible = F.when(wrong_letter, meant_n >= DOMINANCE * n).otherwise(_yields_to(n, meant_n))
-    slips = _look_alikes(spellings).where((F.length(meant) >= MIN_TYPO_LENGTH) & is_one_slip_apart(typed, meant))
-    moves = checkpoint(slips.where(plausible).groupBy("person").agg(F.expr("max(best).person AS target")))
-    also_moving = moves.selectExpr("person AS target")
-    return moves.join(also_moving, "target", "left_anti")
+    ratio = F.when(wrong_letter, matching.dominance).otherwise(matching.slip_ratio)
+    slips = alike.where((F.length(meant) >= matching.min_length) & is_one_slip_apart(typed, meant))
+    moves = slips.where(F.col("meant.n") >= ratio * F.col("n")).selectExpr("person", "meant", "meant.person AS target")
+    moves = scratch_table(moves)
+    to_those_who_stay = moves.join(moves.selectExpr("person AS target"), "target", "left_anti")
+    return to_those_who_stay.groupBy("person").agg(F.expr("max(meant).person AS target"))
 
 
-def _middle_name_moves(spellings: DataFrame) -> DataFrame:
+def _middle_name_moves(spellings: DataFrame, matching: Matching) -> DataFrame:
     """Return ``(person, target)`` for names that lack the middle name of a namesake who outweighs all others."""
     namesakes = spellings.groupBy("last", "first").agg(
-        F.expr("max(if(middle = '', struct(n, person), NULL)) AS bare"),
+        F.expr("max(if(middle = '', person, NULL)) AS bare"),
         F.expr("max(if(middle != '', struct(n, person), NULL)) AS best"),
         F.expr("sum(if(middle != '', n, 0)) AS n_full"),
     )
-    clear = F.expr(f"best.n >= {DOMINANCE} * (n_full - best.n)") & _yields_to(F.col("bare.n"), F.col("best.n"))
-    return namesakes.where(clear).selectExpr("bare.person", "best.person AS target")
+    clear = namesakes.where(f"bare IS NOT NULL AND best.n >= {matching.dominance}D * (n_full - best.n)")
+    return clear.selectExpr("bare AS person", "best.person AS target")

@@ -4,7 +4,9 @@ import random
 from collections import defaultdict
 from string import ascii_uppercase
 
-from tallymill.operators.identity import resolve_identities
+import pytest
+
+from tallymill.operators.identity import Matching, resolve_identities
 
 SCHEMA = "row_id bigint, last_name string, first_name string, middle_name string"
 
@@ -14,6 +16,12 @@ PEOPLE = [
     + [("Velzor ", "annika", "b"), ("VÉŁZÖR", "ANNIKA", "B"), ("VELOR", "ANNIKA", "B"), ("VELZOR", "ANINKA", "B")]
     + [("VELZUR", "ANNIKA", "B"), ("VELZORR", "ANNIKA", "B"), ("VELZOR", "ANNIKA", None)],
     [("ORM", "UI", "THALORA")] * 2 + [("ORM", "UI", "THALOA")],
+    # A typo finds its name although a more frequent one is nearly as close.
+    [("BRANDT", "UWE", "K")] * 5 + [("BRANXT", "UWE", "K")],
+    [("BRANTS", "UWE", "K")] * 9,
+    # A missing middle name is added however often it is missing, and even together with a typo.
+    [("QUELNYR", "IDA", "B")] * 10 + [("QUELNYR", "IDA", "")] * 3,
+    [("SULFAL", "OTTO", "M")] * 4 + [("SULFL", "OTTO", "")],
     # Two frequent names that are one letter apart are two people.
     [("TALBRA", "JO", "")] * 4,
     [("TALBRO", "JO", "")] * 3,
@@ -24,17 +32,16 @@ PEOPLE = [
     [("NYRMOX", "ED", "A")] * 3,
     [("NYRMOX", "ED", "C")] * 2,
     [("NYRMOX", "ED", "")],
-    # Nothing is known about rows without names.
-    [(None, None, None)],
-    [("", "", "")],
 ]
+# Nothing is known about rows without names, so each is a person of its own.
+NAMELESS = [[(None, None, None)], [("", "", "")]]
 
 
-def resolve(spark, people):
+def resolve(spark, people, matching=Matching()):
     """The people found, each as a set of row ids, the true ones, and the name given to each true one's first row."""
     names = [(person, name) for person, spellings in enumerate(people) for name in spellings]
     log = spark.createDataFrame([(row_id, *name) for row_id, (_, name) in enumerate(names)], SCHEMA)
-    resolved = sorted(resolve_identities(log).collect())
+    resolved = sorted(resolve_identities(log, matching).collect())
     assert [row.row_id for row in resolved] == list(range(len(names)))
     found, true = defaultdict(set), defaultdict(set)
     for row, (person, _) in zip(resolved, names):
@@ -44,12 +51,18 @@ def resolve(spark, people):
     return set(map(frozenset, found.values())), set(map(frozenset, true.values())), resolved
 
 
-def test_hand_made_cases(spark, tiny_slices):
-    found, true, resolved = resolve(spark, PEOPLE)
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_hand_made_cases_however_often_the_log_is_repeated(spark, tiny_slices, repeats):
+    found, true, resolved = resolve(spark, [spellings * repeats for spellings in PEOPLE] + NAMELESS * repeats)
     assert found == true
     assert {row.person_name for row in resolved if row.person_id == 0} == {"VELZOR ANNIKA B"}
 
 
+def test_short_names_match_on_request(spark):
+    found, true, _ = resolve(spark, [[("ROE", "AL", "")] * 9 + [("RO", "AL", "")]], Matching(min_length=1))
+    assert found == true
+
+
 def test_nearly_everyone_is_found_whole_in_a_log_with_random_errors(spark):
     draw = random.Random(4)
 
