@@ -1,6 +1,6 @@
 """Jobs that learn a model from a Parquet table, save it and apply it to every row."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import files
@@ -56,11 +56,35 @@ def title_topics(
     *,
     n_topics: int = 10,
 ) -> JobResult:
-    """Learn topics from title words. Writes topics, with their leading words, and pages under the output path."""
+    """Learn up to n_topics topics from title words. Writes topics, words and pages under the output path."""
     files.require_absent(spark, output_path)
-    titles = read_as(spark, page_titles_path, "page_titles")
+    sequences = _title_words(spark, page_titles_path, stop_words_path, delimiters_path)
+    model = topics.fit_topics(sequences, n_topics)
+    write_table(model.weights, files.join(output_path, "words"))
+    n_found = write_and_count(model.summary, files.join(output_path, "topics"))
+    pages_path = files.join(output_path, "pages")
+    pages = title_topics_apply(spark, page_titles_path, pages_path, stop_words_path, delimiters_path, output_path).table
+    return JobResult(pages, {"topics": n_found, "iterations": model.iterations, "fit": model.fit})
+
+
+def title_topics_apply(
+    spark: SparkSession,
+    page_titles_path: str,
+    output_path: str,
+    stop_words_path: str,
+    delimiters_path: str,
+    model_path: str,
+) -> JobResult:
+    """Give each title its topic by a model that title_topics has saved. A title without a known word gets none."""
+    files.require_absent(spark, output_path)
+    weights = spark.read.schema(topics.WEIGHTS_SCHEMA).parquet(files.join(model_path, "words"))
+    labels = topics.label_titles(_title_words(spark, page_titles_path, stop_words_path, delimiters_path), weights)
+    ids = read_as(spark, page_titles_path, "page_titles").select("page_id")
+    pages = write_table(ids.join(labels, "page_id", "left"), output_path)
+    summary = F.broadcast(spark.read.parquet(files.join(model_path, "topics")))
+    return JobResult(pages.join(summary, "topic", "left").select(*pages.columns, "leading_words"))
+
+
+def _title_words(spark: SparkSession, page_titles_path: str, stop_words_path: str, delimiters_path: str) -> DataFrame:
     rules = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
-    pages, summary = topics.title_topics(word_sequences(titles, "page_id", "title", *rules), n_topics)
-    summary = write_table(summary, files.join(output_path, "topics"))
-    pages = write_table(titles.select("page_id").join(pages, "page_id", "left"), files.join(output_path, "pages"))
-    return JobResult(pages.join(F.broadcast(summary), "topic", "left").select(*pages.columns, "leading_words"))
+    return word_sequences(read_as(spark, page_titles_path, "page_titles"), "page_id", "title", *rules)

@@ -18,6 +18,8 @@ from tallymill.sinks.parquet import write_table
 RIDGE = 2.0
 # However many rows there are, this much stays, so that the equations remain well conditioned.
 MIN_PENALTY = 1e-6
+# How often a robust fit weighs the rows anew by their errors.
+REWEIGHTINGS = 3
 
 _EFFECTS_SCHEMA = "category string, n bigint, effect double"
 
@@ -40,6 +42,9 @@ class LinearModel:
     each value of the text column ``category`` gets an effect from what the regression misses on its rows. The
     effects stay a table, so there may be any number of categories; an unseen one has no effect. Each counts as if
     it had ``prior_rows`` more rows that went as expected, which keeps small ones near no effect.
+
+    With ``robust_scale`` the squared error gives way to the Cauchy loss of that scale, fitted by reweighting: every
+    row counts, but the further it lies from its estimate, the less.
     """
 
     label: str
@@ -47,17 +52,21 @@ class LinearModel:
     features: Sequence[str]
     logistic: bool
     prior_rows: int
+    robust_scale: float | None = None
 
     def fit(self, examples: DataFrame, path: str) -> None:
         """Fit to the labelled rows that are not ``is_test`` and save the model at ``path``."""
         training = examples.where(f"NOT is_test AND {self.label} IS NOT NULL")
         training = training.selectExpr("category", *self.inputs, f"double({self.label}) AS label")
-        regression = self._fit_regression(training)
+        scored = training.withColumn("prediction", F.lit(0.0))
+        for _ in range(REWEIGHTINGS if self.robust_scale else 1):
+            regression = self._fit_regression(self._weighted(scored))
+            scored = regression.transform(self._with_features(training))
         regression.save(files.join(path, "regression"))
-        expected = "avg(prediction)"
-        seen = f"(sum(label) + {self.prior_rows} * {expected}) / (count(*) + {self.prior_rows})"
+        expected = "(sum(weight * prediction) / sum(weight))"
+        seen = f"(sum(weight * label) + {self.prior_rows} * {expected}) / (sum(weight) + {self.prior_rows})"
         effect = F.expr(f"{self._margin(seen)} - {self._margin(expected)} AS effect")
-        categories = regression.transform(self._with_features(training)).groupBy("category")
+        categories = self._weighted(scored).groupBy("category")
         write_table(categories.agg(F.count("*").alias("n"), effect), files.join(path, "effects"))
 
     def predict(self, examples: DataFrame, path: str) -> DataFrame:
@@ -74,13 +83,18 @@ class LinearModel:
         """A mean label on the scale on which effects add up: log odds, kept finite, or the number itself."""
         return f"ln(({mean} + 1e-9) / (1 - {mean} + 1e-9))" if self.logistic else mean
 
+    def _weighted(self, scored: DataFrame) -> DataFrame:
+        weight = f"1 / (1 + pow((label - prediction) / {self.robust_scale}D, 2))" if self.robust_scale else "1D"
+        return scored.withColumn("weight", F.expr(weight))
+
     def _with_features(self, rows: DataFrame) -> DataFrame:
         values = ", ".join(f"double({feature})" for feature in self.features)
         return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
     def _fit_regression(self, training: DataFrame) -> GeneralizedLinearRegressionModel:
         """Rows with equal inputs become one weighted row, so the solver's passes stop growing with the table."""
-        cells = training.groupBy(*self.inputs).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        means = F.expr("sum(weight * label) / sum(weight) AS label"), F.expr("sum(weight) AS weight")
+        cells = training.groupBy(*self.inputs).agg(*means)
         cells, measured = save_and_measure(cells, rows="sum(weight)")
         if not measured["rows"]:
             no_opinion = [f"{0.5 if self.logistic else 0}D AS label", "1 AS weight"]

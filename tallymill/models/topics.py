@@ -6,11 +6,15 @@ keep the vocabulary small. Both kinds of node carry one column per topic.
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from itertools import combinations, combinations_with_replacement
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.link_graph import Routes, open_graph
+from tallymill.graph.link_graph import open_graph
+from tallymill.operators.joins import salted_join
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.scratch import checkpoint, save_and_measure
 
@@ -19,63 +23,112 @@ SMOOTHING = 5.0
 # At the start each word leans to the topics at random, by at most this much in log odds. So little lets the topics
 # grow from the words that occur together rather than from the luck of the most frequent ones.
 FIRST_LEANING = 0.01
+# The fit hardly moves until the topics have grown apart, so convergence is tested only after this many iterations.
+WARM_UP = 6
+# Two topics are one if the cosine of the words that they hold in excess reaches this.
+SAME_TOPIC = 0.3
 
+WEIGHTS_SCHEMA = "word string, weights array<double>"
 
-def title_topics(
-    sequences: DataFrame, n_topics: int = 10, iterations: int = 20, n_leading: int = 10, seed: int = 42
-) -> tuple[DataFrame, DataFrame]:
-    """Learn topics from ``(page_id, words)``.
 
-    Return ``(page_id, topic, probability)`` for the pages that have words, and ``(topic, share, leading_words)``.
-    A topic's leading words are those it holds most in excess of its share, so words common to all lead none.
-    Ask for a few more topics than you expect: a spare one splits a subject, while a missing one mixes two.
+@dataclass(frozen=True)
+class TopicModel:
+    """Each word's log odds for every topic, and ``(topic, share, leading_words)``.
+
+    ``fit`` is how much likelier a title's word is under the topics than under plain word frequencies, in nats.
     """
-    if n_topics < 2:
-        raise ValueError(f"at least two topics are needed, not {n_topics}")
-    topics = [f"topic_{i}" for i in range(n_topics)]
+
+    weights: DataFrame
+    summary: DataFrame
+    iterations: int
+    fit: float
+
+
+def fit_topics(
+    sequences: DataFrame, n_topics: int = 10, tolerance: float = 0.01, n_leading: int = 10, seed: int = 42
+) -> TopicModel:
+    """Learn at most ``n_topics`` topics from ``(page_id, words)``.
+
+    It iterates until the fit grows by less than the share ``tolerance``, merges topics that came out alike, and goes
+    on until none do. So ask for a few more topics than you expect: a spare one is merged, while a missing one mixes
+    two subjects. A topic's leading words are those it holds most in excess of its share.
+    """
+    if n_topics < 2 or tolerance <= 0:
+        raise ValueError("at least two topics and a positive tolerance are needed")
     edges = checkpoint(sequences.selectExpr("string(page_id) AS src", "explode(array_distinct(words)) AS dst"))
     with open_graph(edges, numbered=True) as graph:
         to_words, to_pages = graph.routes(), graph.routes(backward=True)
-        words = graph.pages.select("page")
-        evidence = {name: f"pmod(xxhash64(page, '{name}', {seed}), 1000) / 1000 * {FIRST_LEANING}D" for name in topics}
-        for _ in range(iterations + 1):
-            pages, shares = _with_shares(_memberships(to_pages, words, evidence), topics)
-            words = _sum_by_page(to_words.send(pages, **{name: name for name in topics}), topics)
-            evidence = {name: f"ln({name} / {share}D + {SMOOTHING}D)" for name, share in shares.items()}
-        summary = checkpoint(_describe(words.join(graph.pages, "page"), shares, n_leading))
-    ids = graph.pages.where("n_out > 0").selectExpr("page", "try_cast(name AS bigint) AS page_id")
-    named = pages.join(ids, "page").selectExpr("page_id", f"array({', '.join(topics)}) AS p")
-    likeliest = named.selectExpr(
-        "page_id", "int(array_position(p, array_max(p)) - 1) AS topic", "array_max(p) AS probability"
-    )
-    return likeliest, summary
-
-
-def _sum_by_page(messages: DataFrame, topics: Iterable[str]) -> DataFrame:
-    sums = [f"sum({name}) AS {name}" for name in topics]
+        words, fits = graph.pages.select("page"), []
+        leaning = "pmod(xxhash64(page, '{}', {}), 1000) / 1000 * {}D".format
+        evidence = {f"topic_{i}": leaning(f"topic_{i}", seed, FIRST_LEANING) for i in range(n_topics)}
+        while True:
+            pages = _memberships(_sum_by_page(to_pages.send(words, **evidence), evidence), evidence)
+            sent = to_words.send(pages, fit="fit / length", **{name: name for name in evidence})
+            totals = {name: f"coalesce(sum({name}), 0)" for name in ("fit", "length", *evidence)}
+            words, sums = save_and_measure(_sum_by_page(sent, ["fit", *evidence]), **totals)
+            fits.append(sums["fit"] / max(sums["length"], 1))
+            shares = {name: (sums[name] + 1) / (sums["length"] + len(evidence)) for name in evidence}
+            if len(fits) > WARM_UP and fits[-1] - fits[-2] <= tolerance * abs(fits[-1]) + 1e-6:
+                words, shares = _merge_alike(words, shares)
+                if len(shares) == len(evidence):
+                    break
+            evidence = _log_odds(shares)
+        named = checkpoint(words.join(graph.pages.select("page", "name"), "page"))
+    weights = named.selectExpr("name AS word", f"array({', '.join(_log_odds(shares).values())}) AS weights")
+    return TopicModel(weights, _describe(named, shares, n_leading), len(fits), fits[-1])
+
+
+def label_titles(sequences: DataFrame, weights: DataFrame) -> DataFrame:
+    """Return ``(page_id, topic, probability)`` for the ``(page_id, words)`` that have a word of the model."""
+    topics = [f"topic_{i}" for i in range(max((len(row.weights) for row in weights.take(1)), default=1))]
+    words = sequences.selectExpr("page_id AS page", "explode(array_distinct(words)) AS word")
+    evidence = salted_join(words, weights, "word").withColumns({name: F.col("weights")[i] for i, name in enumerate(topics)})
+    pages = _memberships(_sum_by_page(evidence, topics), topics).withColumn("p", F.array(*topics))
+    return pages.selectExpr("page AS page_id", "int(array_position(p, array_max(p)) - 1) AS topic", "array_max(p) AS probability")
+
+
+def _log_odds(shares: Mapping[str, float]) -> dict[str, str]:
+    return {name: f"ln(({name} / {share}D + {SMOOTHING}D) / (length + {SMOOTHING}D))" for name, share in shares.items()}
+
+
+def _excess(name: str, share: float) -> str:
+    return f"({name} - {share}D * length)"
+
+
+def _sum_by_page(messages: DataFrame, columns: Iterable[str]) -> DataFrame:
+    sums = [f"sum({name}) AS {name}" for name in columns]
     return messages.groupBy("page").agg(F.expr("count(*) AS length"), *map(F.expr, sums))
 
 
-def _memberships(to_pages: Routes, words: DataFrame, evidence: Mapping[str, str]) -> DataFrame:
-    """The probability of each topic for each page, from the log odds that its words give."""
-    scores = _sum_by_page(to_pages.send(words, **evidence), evidence)
-    odds = scores.selectExpr("*", f"greatest({', '.join(evidence)}) AS top").selectExpr(
-        "page", "length", *(f"exp({name} - top) AS {name}" for name in evidence)
+def _memberships(scores: DataFrame, topics: Iterable[str]) -> DataFrame:
+    """The probability of each topic for each page, and the page's ``fit``, from the log odds that its words give."""
+    topics = list(topics)
+    odds = scores.selectExpr("*", f"array_max(array({', '.join(topics)})) AS top").selectExpr(
+        "page", "length", "top", *(f"exp({name} - top) AS {name}" for name in topics)
     )
-    return odds.selectExpr("*", f"{' + '.join(evidence)} AS total").selectExpr(
-        "page", "length", *(f"{name} / total AS {name}" for name in evidence)
+    return odds.selectExpr("*", f"{' + '.join(topics)} AS total").selectExpr(
+        "page", "length", f"top + ln(total / {len(topics)}) AS fit", *(f"{name} / total AS {name}" for name in topics)
     )
 
 
-def _with_shares(pages: DataFrame, topics: Iterable[str]) -> tuple[DataFrame, dict[str, float]]:
-    """Checkpoint the pages' memberships and measure each topic's share of all words."""
-    pages, sizes = save_and_measure(pages, **{name: f"coalesce(sum({name} * length), 0) + 1" for name in topics})
-    return pages, {name: size / sum(sizes.values()) for name, size in sizes.items()}
+def _merge_alike(words: DataFrame, shares: Mapping[str, float]) -> tuple[DataFrame, dict[str, float]]:
+    """Add up the counts and shares of alike topics, the most alike first, each topic with one other at most."""
+    excess = {name: f"greatest({_excess(name, share)}, 0)" for name, share in shares.items()}
+    pairs = list(combinations_with_replacement(shares, 2))
+    products = dict(zip(pairs, words.selectExpr(*(f"coalesce(sum({excess[a]} * {excess[b]}), 0)" for a, b in pairs)).first()))
+    cosines = {(a, b): products[a, b] / (sqrt(products[a, a] * products[b, b]) or 1) for a, b in combinations(shares, 2)}
+    merged, untouched = dict(shares), set(shares)
+    for a, b in sorted(cosines, key=cosines.get, reverse=True):
+        if cosines[a, b] >= SAME_TOPIC and {a, b} <= untouched:
+            untouched -= {a, b}
+            merged[a] += merged.pop(b)
+            words = words.withColumn(a, F.col(a) + F.col(b)).drop(b)
+    return words, merged
 
 
 def _describe(words: DataFrame, shares: Mapping[str, float], n_leading: int) -> DataFrame:
     per_topic = ", ".join(
-        f"struct({i} AS topic, {share}D AS share, {name} - {share}D * length AS excess)"
+        f"struct({i} AS topic, {share}D AS share, {_excess(name, share)} AS excess)"
         for i, (name, share) in enumerate(shares.items())
     )
     excess = words.selectExpr("name AS word", f"inline(array({per_topic}))")

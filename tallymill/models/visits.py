@@ -8,15 +8,17 @@ from tallymill.models.supervised import LinearModel, is_test, one_hot
 from tallymill.operators.visits import host_name, is_no_show, parse_visit_times
 from tallymill.scratch import checkpoint
 
-# A delay beyond this many minutes either way is a wrong date rather than lateness, and is neither learnt nor tested.
+# The model's quality is reported for the delays of up to this many minutes either way.
 PLAUSIBLE_DELAY = 180
+# A delay that is this many minutes off its estimate weighs half in the fit, and one on a wrong date next to nothing.
+DELAY_SCALE = 60.0
 # Each doubling of the lead time in hours is a class, the last open-ended, so absurd booking dates bend no other.
 LEAD_CLASSES = 13
 
 _INPUTS = ["hour", "weekday", "lead_class"]
 _FEATURES = [*one_hot("hour", 24), *one_hot("weekday", 7), *one_hot("lead_class", LEAD_CLASSES)]
 NO_SHOW = LinearModel("no_show", _INPUTS, _FEATURES, logistic=True, prior_rows=20)
-ARRIVAL_DELAY = LinearModel("plausible_delay", _INPUTS, _FEATURES, logistic=False, prior_rows=3)
+ARRIVAL_DELAY = LinearModel("delay_min", _INPUTS, _FEATURES, logistic=False, prior_rows=3, robust_scale=DELAY_SCALE)
 
 
 def bookings(visits: DataFrame) -> DataFrame:
@@ -33,7 +35,6 @@ def bookings(visits: DataFrame) -> DataFrame:
         F.least(F.floor(F.log2(lead_hours)), F.lit(LEAD_CLASSES - 1)).alias("lead_class"),
         is_no_show().alias("no_show"),
         delay.alias("delay_min"),
-        F.when(F.abs(delay) <= PLAUSIBLE_DELAY, delay).alias("plausible_delay"),
     )
 
 

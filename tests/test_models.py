@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tallymill.jobs import models as jobs
 from tallymill.models import questions, topics, visits
 from tallymill.sources.dataset import read_table, table_path
 from tests.compare import rows
+from tests.datasets import write_rows
 
 
 def area_under_curve(labels, scores) -> float:
@@ -44,6 +46,14 @@ def test_delay_model_beats_the_median(spark, data_dir, out):
     assert result.metrics["mean_error"] == pytest.approx(error)
 
 
+def test_the_delay_model_learns_from_long_delays_and_shrugs_off_wrong_dates(spark, tmp_path, out):
+    # Made-up bookings: at nine everyone is four hours late, at two ten minutes, and a few arrive in another century.
+    times = [("9:00", "3/5/2023 13:00"), ("14:00", "3/5/2023 14:10")] * 300 + [("14:00", "3/5/1923 14:10")] * 20
+    log = [(i, "A", "B", "", came, "3/1/2023 8:00", f"3/5/2023 {due}", "C", "D", None) for i, (due, came) in enumerate(times)]
+    scored = jobs.arrival_delay_model(spark, write_rows(tmp_path / "log", "visitor_log", log), out).table
+    assert [row[-1] for row in rows(scored)[:2]] == pytest.approx([240, 10], abs=3)
+
+
 def test_the_outcomes_of_test_rows_do_not_reach_the_model(spark, odd_dir, tmp_path):
     log = read_table(spark, odd_dir, "visitor_log")
     nobody_came = log.withColumn("arrival_raw", F.expr("if(row_id % 5 = 0, NULL, arrival_raw)"))
@@ -105,7 +115,9 @@ def test_planted_topics_are_found(spark):
     subjects = ["moss", "fern", "palm"]
     titles = [(i, ["common", *(f"{subjects[i % 3]}{draw.randrange(15)}" for _ in range(3))]) for i in range(600)]
     sequences = spark.createDataFrame([*titles, (-1, ["moss1"]), (600, [])], "page_id bigint, words array<string>")
-    pages, summary = topics.title_topics(sequences, n_topics=4, iterations=8, n_leading=3)
+    model = topics.fit_topics(sequences, n_topics=6, n_leading=3)
+    pages, summary = topics.label_titles(sequences, model.weights), model.summary
+    assert summary.count() == 3 and model.fit > 0.4
 
     subject_of = {row.topic: {word[:4] for word in row.leading_words} for row in summary.collect()}
     found = {row.page_id: subject_of[row.topic] for row in pages.collect()}
@@ -113,6 +125,19 @@ def test_planted_topics_are_found(spark):
     assert sum(row.share for row in summary.collect()) == pytest.approx(1)
 
 
+def test_default_topics_differ_and_the_saved_model_labels_new_titles(spark, data_dir, tmp_path, out):
+    lists = [table_path(data_dir, name) for name in ("stop_words", "delimiter_lines")]
+    metrics = jobs.title_topics(spark, table_path(data_dir, "page_titles"), out, *lists).metrics
+    leading = dict(rows(spark.read.parquet(f"{out}/topics").select("topic", "leading_words")))
+    assert len(leading) == metrics["topics"] > 5 and metrics["fit"] > 0.3
+    assert all(len(set(a) & set(b)) <= 2 and a[0] != b[0] for a, b in combinations(leading.values(), 2))
+
+    titles = [(topic, "_".join(words[:4])) for topic, words in leading.items()] + [(99, "Unheard-of")]
+    new = write_rows(tmp_path / "new", "page_titles", titles)
+    labelled = jobs.title_topics_apply(spark, new, f"{out}-new", *lists, out).table
+    assert rows(labelled.select("page_id", "topic")) == [*zip(leading, leading), (99, None)]
+
+
 def test_only_titles_without_words_have_no_topic(spark, odd_dir, out):
     lists = [table_path(odd_dir, name) for name in ("stop_words", "delimiter_lines")]
     pages = jobs.title_topics(spark, table_path(odd_dir, "page_titles"), out, *lists, n_topics=2).table
