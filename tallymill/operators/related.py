@@ -1,8 +1,9 @@
 """Pages that are linked together with a league member (co-citation).
 
-An ordinary source pairs the members among its targets with its other targets. For a *directory*, which links to a
-large part of the graph, that would be quadratic. So each page gets a ``mask`` with one bit for every directory that
-links to it, and the directories that two pages share are the bits that their masks share.
+An ordinary source pairs the few members among its targets with its other targets. For a *directory*, which links to
+many members, that would be quadratic. So each page gets a ``signature``, the directories that link to it, and a few
+promising targets show how many directories a member's best targets share at least. Only targets that could share as
+many are then listed (Bayardo, Ma and Srikant, 2007).
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,11 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import salted_join
 from tallymill.operators.links import links_only, with_league_flag
-from tallymill.operators.ranking import top_k, top_k_per_group
+from tallymill.operators.ranking import top_k_per_group
 from tallymill.scratch import checkpoint, save_and_measure
 
-# A source that would give more (member, target) pairs than this is a directory.
-DIRECTORY_PAIRS = 1_000_000
-# The bits of one long. Any further large source is paired like an ordinary one, in salted slices.
-MAX_DIRECTORIES = 63
+# A source with links to more members than this is a directory. Any other gives at most this many pairs per link.
+ORDINARY_MEMBERS = 64
 
 
 def related_pages(edges: DataFrame, league: DataFrame, k: int = 5) -> DataFrame:
@@ -25,19 +24,19 @@ def related_pages(edges: DataFrame, league: DataFrame, k: int = 5) -> DataFrame:
     The counts are exact, and the smaller target wins a tie.
     """
     links = checkpoint(with_league_flag(links_only(edges).select("src", "dst").distinct(), league))
-    sources = links.groupBy("src").agg(F.expr("double(count(*)) * count_if(to_member) AS n_pairs"))
-    sources, measured = save_and_measure(sources.where("n_pairs > 0"), most="coalesce(max(n_pairs), 0)")
-    if measured["most"] <= DIRECTORY_PAIRS:
-        return _best(_ordinary_pairs(links.selectExpr("*", "0L AS mask"), sources), "page", k)
-
-    largest = top_k(sources.where(F.col("n_pairs") > DIRECTORY_PAIRS), "n_pairs", MAX_DIRECTORIES, ["src"])
-    directories = F.broadcast(checkpoint(largest.selectExpr("src", "shiftleft(1L, position - 1) AS bit")))
-    masks = checkpoint(links.join(directories, "src").groupBy("dst", "to_member").agg(F.bit_or("bit").alias("mask")))
-    ordinary = salted_join(links.join(directories, "src", "left_anti"), masks.drop("to_member"), "dst", "left")
-    pairs = _ordinary_pairs(checkpoint(ordinary.fillna(0, "mask")), sources.join(directories, "src", "left_anti"))
-
+    sources = links.groupBy("src").agg(F.count("*").alias("size"), F.count_if("to_member").alias("n_members"))
+    is_directory = f"n_members > {ORDINARY_MEMBERS}"
+    sources, measured = save_and_measure(sources.where("n_members > 0"), directories=f"count_if({is_directory})")
+    sized = salted_join(links, sources, "src", sizes=sources.select("src", "size"))
+    ordinary = _ordinary_pairs(links, sized.where(f"to_member AND NOT {is_directory}"), sources)
+    if not measured["directories"]:
+        return _best(ordinary, "page", k)
+
+    smallest_first = F.expr("sort_array(collect_list(struct(size, src))).src AS signature")
+    listed = checkpoint(sized.where(is_directory).groupBy(F.col("dst").alias("page"), "to_member").agg(smallest_first))
     # A pair found both ways has its full count on the ordinary side, which is the greater.
-    candidates = _best(pairs, "page", k).drop("position").unionByName(_directory_pairs(masks, k))
+    best = _best(_with_directories(checkpoint(ordinary), listed), "page", k).drop("position")
+    candidates = best.unionByName(_directory_pairs(listed, k))
     return _best(candidates.groupBy("page", "related").agg(F.max("n_shared").alias("n_shared")), "page", k)
 
 
@@ -45,32 +44,66 @@ def _best(pairs: DataFrame, group: str, k: int) -> DataFrame:
     return top_k_per_group(pairs, [group], [F.desc("n_shared"), "related"], k)
 
 
-def _ordinary_pairs(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Return ``(page, related, n_shared)``, directories included, for the pairs that share an ordinary source."""
-    targets = links.selectExpr("src", "dst AS related", "mask AS related_mask")
-    members = links.where("to_member").selectExpr("src", "dst AS page", "mask AS page_mask")
-    pairs = salted_join(targets, members, "src", sizes=sources, salt="hash(related)").where("page != related")
-    n_shared = F.expr("count(*) + max(bit_count(page_mask & related_mask)) AS n_shared")
-    return pairs.groupBy("page", "related").agg(n_shared)
+def _ordinary_pairs(links: DataFrame, member_links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Return ``(page, related, n_shared)``, counting only the ordinary sources."""
+    targets, members = links.selectExpr("src", "dst AS related"), member_links.selectExpr("src", "dst AS page")
+    work = sources.selectExpr("src", f"size * least(n_members, {ORDINARY_MEMBERS})")
+    pairs = salted_join(targets, members, "src", sizes=work, salt="hash(related)").where("page != related")
+    return pairs.groupBy("page", "related").agg(F.count("*").alias("n_shared"))
 
 
-def _directory_pairs(masks: DataFrame, k: int) -> DataFrame:
-    """Each member's best targets if only directories counted.
+def _with_directories(pairs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the shared directories to the counts of ``(page, related, n_shared)``."""
+    signed = pairs
+    for end in ("page", "related"):
+        signatures = listed.selectExpr(f"page AS {end}", f"signature AS of_{end}")
+        signed = salted_join(signed, signatures, end, "left", sizes=pairs.groupBy(end).count())
+    n_shared = "n_shared + coalesce(array_size(array_intersect(of_page, of_related)), 0) AS n_shared"
+    return signed.selectExpr("page", "related", n_shared)
+
+
+def _scored(candidates: DataFrame, listed: DataFrame) -> DataFrame:
+    """Return ``(page, related, n_shared)``, counting only directories, for each different candidate."""
+    return _with_directories(checkpoint(candidates.selectExpr("page", "related", "0L AS n_shared").distinct()), listed)
 
-    Pages with the same mask score alike, so the ranking is made once per different mask, and among the targets of
-    one mask only the smallest can win. One more than ``k`` are kept because one may be the member itself.
+
+def _contenders(kinds: DataFrame, leaders: DataFrame, entries: DataFrame) -> DataFrame:
+    """The targets that could share as many directories with a kind of member as the last of its ``leaders``.
+
+    Such a target is in that many directories, and among the smallest few of both signatures is one that they share.
+    Joining on the target's magnitude as well means that the mass of little-listed targets is never paired.
     """
+    needs = leaders.groupBy("page").agg(F.expr("int(greatest(min(n_shared), 2)) AS need"))
+    asking = kinds.join(needs, "page").where("size(signature) >= need")
+    asking = asking.selectExpr("page", "need", "explode(slice(signature, 1, size(signature) - need + 1)) AS directory")
+    shelves = checkpoint(entries.groupBy("shelf").count())
+    asked = salted_join(asking, shelves.select("shelf.directory", "shelf"), "directory")
+    asked = checkpoint(asked.where("shelf.magnitude >= floor(2 * log2(need))").drop("directory"))
+    work = shelves.toDF("shelf", "n").join(asked.groupBy("shelf").count(), "shelf").selectExpr("shelf", "double(n) * count")
+    return salted_join(entries, asked, "shelf", sizes=work, salt="hash(related)").where("n_left >= need")
 
-    def by_directory(df: DataFrame) -> DataFrame:
-        set_bits = f"filter(sequence(0, {MAX_DIRECTORIES - 1}), place -> bit_get(mask, place) = 1)"
-        return checkpoint(df.withColumn("directory", F.explode(F.expr(set_bits))))
 
-    members = masks.where("to_member").selectExpr("dst AS page", "mask")
-    member_masks = by_directory(members.select("mask").distinct())
-    targets = by_directory(top_k_per_group(masks, ["mask"], ["dst"], k + 1)).selectExpr("directory", "dst AS related")
+def _directory_pairs(listed: DataFrame, k: int) -> DataFrame:
+    """Each member's best targets if only directories counted.
 
-    n_targets, n_masks = (df.groupBy("directory").count() for df in (targets, member_masks))
-    sizes = n_targets.toDF("directory", "n").join(n_masks, "directory").selectExpr("directory", "double(n) * count")
-    overlaps = salted_join(targets, member_masks, "directory", sizes=sizes, salt="hash(related)")
-    best = _best(overlaps.groupBy("mask", "related").agg(F.count("*").alias("n_shared")), "mask", k + 1)
-    return salted_join(members, best, "mask").where("page != related").select("page", "related", "n_shared")
+    Pages with the same signature score alike, so the ranking is made for one member of each kind, and among the
+    targets of a kind only the smallest can win. One more than ``k`` are kept because one may be the member itself.
+    The first candidates are each directory's most listed targets, and its smallest, which win all ties at 1.
+    """
+    members = listed.where("to_member").select("page", "signature")
+    kinds = checkpoint(members.groupBy("signature").agg(F.min("page").alias("page")))
+    targets = top_k_per_group(listed, ["signature"], ["page"], k + 1)
+    entries = targets.selectExpr("page AS related", "size(signature) AS n", "posexplode(signature) AS (place, directory)")
+    shelf = F.expr("struct(directory, floor(2 * log2(n - place)) AS magnitude)")
+    entries = checkpoint(entries.withColumns({"n_left": F.expr("n - place"), "shelf": shelf}))
+
+    orders = [F.desc("n"), "related"], ["related"]
+    most_listed, smallest = (top_k_per_group(entries, ["directory"], order, k + 1) for order in orders)
+    memberships = kinds.selectExpr("page", "explode(signature) AS directory")
+    first = salted_join(memberships, most_listed.union(smallest).select("directory", "related"), "directory")
+    leaders = checkpoint(_best(_scored(first, listed), "page", k + 1).drop("position"))
+    best = _best(leaders.union(_scored(_contenders(kinds, leaders, entries), listed)).distinct(), "page", k + 1)
+
+    by_kind = best.groupBy("page").agg(F.expr("collect_list(struct(related, n_shared)) AS best")).join(kinds, "page")
+    answered = salted_join(members, by_kind.drop("page"), "signature")
+    return answered.selectExpr("page", "inline(best)").where("page != related")
