@@ -1,8 +1,8 @@
 """SentencePiece encoding by streaming Viterbi search, and decoding.
 
-The search finds the segmentation with the greatest total score. A unigram vocabulary stores log probabilities as
-scores. A BPE vocabulary stores merge ranks, which Zipf's law turns into log probabilities; its ids then decode to
-the same text with any SentencePiece decoder, but need not be the ids that replaying the merges would give.
+With a unigram vocabulary the search finds the segmentation with the greatest total score. With a BPE vocabulary it
+takes only the steps that the merges allow, which leaves one path to each boundary. Either way the ids are those that
+the model defines.
 """
 
 import os
@@ -17,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallymill.llm.arrays import binary_array, group_sums, list_array, list_sizes, offsets_of, ranges, utf8
 from tallymill.llm.frames import Columns, with_computed
+from tallymill.llm.merges import NO_PIECE, Merges
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # As in SentencePiece, a character without a piece scores this much less than the worst piece.
@@ -25,7 +26,6 @@ UNKNOWN_PENALTY = 10.0
 WINDOW_PIECES = 4
 # Equal runs within this many bytes of text are searched once.
 ENCODE_SLICE_BYTES = 4 << 20
-NO_PIECE = -1
 CODE_POINT_BITS = 21
 
 
@@ -35,6 +35,7 @@ class Vocabulary:
 
     surfaces: pa.Array
     scores: np.ndarray
+    merges: Merges | None
     byte_ids: np.ndarray
     prefix: str
     longest: int
@@ -71,16 +72,16 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     if len(byte_ids) < 256 or model.decode(model.encode(probe)) != probe or any(" " in p.lstrip(" ") for p in pieces):
         raise ValueError("the model needs byte fallback, no normalisation and pieces that stay within a word")
 
-    scores, ids = np.array([model.get_score(i) for i in range(len(model))]), list(pieces.values())
-    if np.all(scores == np.round(scores)):
-        inverse_ranks = 1 / np.arange(1, len(ids) + 1)
-        scores[ids] = np.log(inverse_ranks / inverse_ranks.sum())
     # Sums of single-precision scores are exact in doubles, so where a window starts cannot break a tie differently.
-    scores = scores.astype(np.float32).astype(np.float64)
+    scores, merges = np.array([model.get_score(i) for i in range(len(model))]), None
+    # A BPE model stores negated merge ranks where a unigram model has log probabilities.
+    if np.all(scores == np.round(scores)):
+        scores, merges = np.zeros_like(scores), Merges(pieces, scores)
+        pieces = {piece: i for piece, i in pieces.items() if merges.can_form(i)}
     prefix = " " if model.normalize("a") != "a" else ""
     by_byte = np.array([byte_ids[key] for key in sorted(byte_ids)], np.int32)
     spelled = pa.array(surfaces, pa.large_binary())
-    return Vocabulary(spelled, scores, by_byte, prefix, max(map(len, pieces)), *_backward_trie(pieces))
+    return Vocabulary(spelled, scores, merges, by_byte, prefix, max(map(len, pieces)), *_backward_trie(pieces))
 
 
 def _forward(vocabulary: Vocabulary, chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple:
@@ -107,6 +108,11 @@ def _forward(vocabulary: Vocabulary, chars: np.ndarray, starts: np.ndarray, size
             pieces = vocabulary.node_pieces[nodes]
             offers = best[cells - length] + vocabulary.scores[pieces]
             better = np.flatnonzero((pieces != NO_PIECE) & (offers >= best[cells]))
+            if vocabulary.merges:
+                before = ids[cells[better] - length]
+                allowed = before == NO_PIECE
+                allowed[~allowed] = vocabulary.merges.may_follow(before[~allowed], pieces[better[~allowed]])
+                better = better[allowed]
             improved = cells[better]
             best[improved], lengths[improved], ids[improved] = offers[better], length, pieces[better]
     return origins[:-1], lengths, ids
@@ -187,8 +193,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
     """Add ``ids`` and ``n_tokens`` for the whole ``text``; with ``verify`` also ``round_trip``, from decoding them.
 
     A null text has null ids and an empty text has none; both count 0 tokens. Bytes that are not UTF-8 are read as
-    U+FFFD. Every row is encoded on its own, repeated ones too. Other columns pass through, unless they have one of
-    the new names.
+    U+FFFD. The model's own space marker, U+2581, is spelled in bytes so that it decodes to itself. Every row is encoded
+    on its own, repeated ones too. Other columns pass through, unless they have one of the new names.
     """
 
     def compute(texts: pa.Array) -> Columns:

@@ -1,6 +1,8 @@
 import os
 import random
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -22,11 +24,16 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def full_viterbi(vocabulary, library):
+def unigram(vocabulary):
+    """The same pieces with made-up log probabilities, many of them equal."""
+    return replace(vocabulary, merges=None, scores=np.random.default_rng(0).integers(-40, -20, len(vocabulary.scores)) / 4)
+
+
+@pytest.fixture(scope="module")
+def full_viterbi(unigram, library):
     """The best segmentation, from a table over the whole text."""
-    special = (library.is_byte, library.is_control, library.is_unknown)
-    ids = {library.id_to_piece(i).replace("▁", " "): i for i in range(len(library)) if not any(f(i) for f in special)}
-    unknown = vocabulary.scores.min() - pieces.UNKNOWN_PENALTY
+    ids = {library.id_to_piece(i).replace("▁", " "): i for i in unigram.node_pieces.tolist() if i >= 0}
+    unknown = unigram.scores.min() - pieces.UNKNOWN_PENALTY
 
     def segment(text: str) -> list[int]:
         text = " " + text if text else ""
@@ -34,9 +41,9 @@ def full_viterbi(vocabulary, library):
         for end in range(1, len(text) + 1):
             spelled = [library.piece_to_id(f"<0x{byte:02X}>") for byte in text[end - 1].encode()]
             offers = [(best[-1][0] + unknown, 1, spelled)]
-            for n in range(1, min(end, vocabulary.longest) + 1):
+            for n in range(1, min(end, unigram.longest) + 1):
                 if (i := ids.get(text[end - n : end])) is not None:
-                    offers.append((best[end - n][0] + vocabulary.scores[i], n, [i]))
+                    offers.append((best[end - n][0] + unigram.scores[i], n, [i]))
             best.append(max(offers))
         path, end = [], len(text)
         while end:
@@ -48,16 +55,26 @@ def full_viterbi(vocabulary, library):
 
 @settings(deadline=None, database=None, max_examples=60)
 @given(st.lists(st.text(max_size=30) | st.text("the ring=-▁\n", max_size=200), max_size=4))
-def test_any_text_gets_its_best_segmentation_and_decodes_exactly(vocabulary, full_viterbi, texts):
-    ids = pieces.encode_texts(vocabulary, pa.array(texts, pa.string()))
-    assert ids.to_pylist() == list(map(full_viterbi, texts))
+def test_any_text_gets_the_ids_of_its_model_and_decodes_exactly(vocabulary, unigram, library, full_viterbi, texts):
+    column = pa.array(texts, pa.string())
+    assert pieces.encode_texts(unigram, column).to_pylist() == list(map(full_viterbi, texts))
+    ids = pieces.encode_texts(vocabulary, column)
     assert pieces.decode_texts(vocabulary, ids).to_pylist() == texts
+    # The library reads its own marker as a space, and so cannot give such a text back.
+    assert all(own == library.encode(text) for own, text in zip(ids.to_pylist(), texts) if "▁" not in text)
 
 
-def test_runs_far_longer_than_the_window_are_segmented_as_a_whole(vocabulary, full_viterbi):
+def test_runs_far_longer_than_the_window_are_segmented_as_a_whole(vocabulary, unigram, library, full_viterbi):
     texts = [prose(1, 600).replace(" ", ""), "a" * 1001, "=" * 777, " " * 333, "ab" * 400 + "c"]
-    texts.append("".join(random.Random(0).choices("日本語の文章😀", k=500)))
-    assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == list(map(full_viterbi, texts))
+    texts += ["".join(random.Random(0).choices("日本語の文章😀", k=500)), *(" " * n + "x" for n in range(70))]
+    assert pieces.encode_texts(unigram, pa.array(texts)).to_pylist() == list(map(full_viterbi, texts))
+    assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_any_pieces_in_a_row_are_merged_as_the_library_merges_them(vocabulary, library):
+    draw = random.Random(1)
+    texts = [library.decode(draw.choices(range(259, draw.choice([600, len(library)])), k=5)) for _ in range(20_000)]
+    assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
 
 
 def test_odd_rows_survive_a_round_trip(spark, vocabulary):
@@ -76,9 +93,8 @@ def test_broken_input_has_a_defined_result(spark, vocabulary, library):
     assert pieces.encode(frame(spark, []), vocabulary).collect() == []
 
 
-def test_query_ids_are_compact_and_decode_with_the_sentencepiece_library(spark, data_dir, library):
-    texts = {row["doc_id"]: row["text"] for row in stored(data_dir, "documents")}
+def test_query_ids_equal_those_of_the_sentencepiece_library(spark, data_dir, library):
     rows = by_id(queries.document_pieces(spark, data_dir))
-    assert {i: library.decode(row.ids) for i, row in rows.items()} == texts
-    assert all(row.round_trip for row in rows.values())
-    assert sum(row.n_tokens for row in rows.values()) <= sum(len(library.encode(text)) for text in texts.values())
+    expected = {doc["doc_id"]: library.encode(doc["text"]) for doc in stored(data_dir, "documents")}
+    assert {i: row.ids for i, row in rows.items()} == expected
+    assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows.values())
