@@ -35,7 +35,7 @@ ALLOW_LIST = (
     r"(?i)abcdefgh|01234567|12345678|qwertyui",  # alphabets
     r"^(?:[a-z+/_-]++|[A-Z+/_-]++|[0-9+/_-]++)=*$",  # words in one case, and numbers
     r"^[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9])[0-9]*+(?:[+/_-]++|$))++$",  # paths and slugs
-    r"^(?:[A-Z]{0,4}[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|[/_-])++[A-Z]{0,4}[0-9]{0,4}=*$",  # names in camel case
+    r"^(?:[A-Z]{0,5}[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|[/_-])++[A-Z]{0,4}[0-9]{0,4}=*$",  # names in camel case
 )
 # What precedes embedded files.
 ALLOWED_AFTER = r"base64,$"
@@ -53,7 +53,7 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     def slide(codes: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
             entering, leaving, counts = codes[i], F.coalesce(F.get(codes, i - window), F.lit(-1)), state["counts"]
-            total = state["total"] - F.coalesce(rise[F.get(counts, leaving)], F.lit(0.0))
+            total = state["total"] - rise[F.coalesce(F.get(counts, leaving), F.lit(0))]
             total += rise[counts[entering] + (entering != leaving).cast("int")]
             moved = F.transform(counts, lambda n, c: n + (c == entering).cast("int") - (c == leaving).cast("int"))
             least = F.when(i >= window - 1, F.least(state["least"], total))
