@@ -106,7 +106,7 @@ class Layout:
             case _:
                 return paragraph.format(self._main(5, 200))
 
-    def _article(self) -> str:
+    def _article(self, bare: bool = False) -> str:
         tag = self._random.choices(["h1", "h2", ""], [8, 1, 1])[0]
         headline = f"<{tag}>{self._main(1, 14)}</{tag}>" if tag else ""
         paragraph = self._random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"], [14, 3, 2, 1])[0]
@@ -119,6 +119,8 @@ class Layout:
         body = self._box(dom.CONTENT, body) if self._chance(0.3) else body
         body += self._box(dom.FOOTER, self._links(2)) if self._chance(0.15) else ""
         body += self._comments() if self._chance(0.1) else ""
+        if bare:
+            return headline + body
         if self._chance(0.1):
             return headline + self._box(dom.ARTICLE, body)
         return self._box(dom.ARTICLE, (self._box(dom.HEADER, headline) if self._chance(0.2) else headline) + body)
@@ -127,6 +129,8 @@ class Layout:
         def maybe(probability: float, part: str) -> str:
             return self._wrapped(part, 0.15) if self._chance(probability) else ""
 
+        if self._chance(0.08):
+            return self._article(bare=self._chance(0.5))
         brand = self._random.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", *["<div>{}</div>"] * 4])
         masthead = brand.format(self._words(1, 4)) + maybe(0.3, self._blurb(15)) + maybe(0.4, self._links(2))
         top = maybe(0.3, self._insert()) + maybe(0.6, self._box(dom.HEADER, masthead))
@@ -138,7 +142,5 @@ class Layout:
         self._random.shuffle(columns)
         middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if self._chance(0.1) else self._wrapped("".join(columns))
         bottom = maybe(0.85, self._box(dom.FOOTER, maybe(0.4, self._links(3)) + self._blurb())) + maybe(0.2, self._insert())
-        if self._chance(0.05):
-            return centre
         frame = self._random.choices(["{}", "<div>{}</div>", "<form>{}</form>", '<div class="has-sidebar">{}</div>'], [12, 6, 1, 1])
         return frame[0].format(top + middle + bottom)
