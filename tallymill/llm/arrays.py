@@ -61,6 +61,16 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each element's root, merge the trees of linked elements and return the new roots."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """An Arrow list column whose rows take ``counts`` values each."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)

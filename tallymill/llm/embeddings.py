@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.components import link_components
+from tallymill.llm.arrays import unite
 from tallymill.llm.frames import save
 from tallymill.operators.joins import salted_join
 
@@ -65,16 +66,6 @@ def _links(vectors: np.ndarray, n_left: int, threshold: float) -> Iterator[tuple
             yield left[linked], right[linked]
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the trees of linked elements and return each element's root again."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """``(src, dst, n_links)``: each vector with a link in the tile, its root there, and the rows that it links to."""
     tile = tile.sort_by([("block", "ascending"), ("vec_id", "ascending")])
@@ -86,7 +77,7 @@ def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
     for left, right in _links(vectors, np.count_nonzero(blocks == blocks[0]), threshold):
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
-        roots = _unite(roots, left, right)
+        roots = unite(roots, left, right)
     return pa.table({"src": ids, "dst": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
 

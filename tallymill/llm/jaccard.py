@@ -8,20 +8,21 @@ not signed; and two sets that are already connected are not compared.
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.graph.components import link_components
 from tallymill.llm import partenum
-from tallymill.llm.arrays import small_batches
+from tallymill.llm.arrays import group_sums, offsets_of, small_batches, unite
 from tallymill.llm.frames import Columns, readable, save, with_computed
 from tallymill.llm.shingles import ShingleSets, count_private
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import save_and_measure
 
-# In a signature of more sets than this, the members of one component are addressed together.
-CROWD = 16
+# Sets are compared in blocks of about this many shingles, in which each set counts for some more than it has.
+BLOCK_SHINGLES, SET_OVERHEAD = 200_000, 100
 # The first count of private shingles looks at this many times the share that rules a set out.
 SCREEN_MARGIN = 1.6
 
@@ -72,7 +73,7 @@ def _postings(signed: DataFrame, shared: DataFrame) -> DataFrame:
         }
     )
     needed = counted.where("commonness > spare AND reach >= smallest")
-    return needed.selectExpr("signature", "doc_id", "centrality", f"n_sets > {CROWD} AS crowded")
+    return needed.selectExpr("signature", "doc_id", "centrality")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -93,29 +94,50 @@ def _to_centres(postings: DataFrame, sizes: DataFrame) -> DataFrame:
     return votes.count().groupBy(F.col("doc_id").alias("src")).agg(F.expr("max(struct(count, dst)).dst AS dst"))
 
 
-def _across_components(postings: DataFrame, sizes: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(src, dst, src_component, dst_component)``: covers all pairs that share a signature and are not yet connected.
-
-    The set of the smaller component asks. A crowd answers as one party, so it is not listed once per signature.
+def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """``(src, dst)``: a forest that joins the components of similar sets, from one block and another or itself."""
+    tile = tile.sort_by("block")
+    sets, blocks = ShingleSets.of_lists(tile["shingles"].combine_chunks()), tile["block"].to_numpy()
+    names, components = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    shingles, offsets = pa.array(sets.shingles).dictionary_encode().indices.to_numpy(), offsets_of(sets.sizes)
+    n_left = np.count_nonzero(blocks == blocks[0])
+    roots, held = np.arange(len(names)), np.zeros(len(shingles), bool)
+    for left in range(n_left):
+        first, own = n_left if n_left < len(blocks) else left + 1, shingles[offsets[left] : offsets[left + 1]]
+        held[own] = True
+        common = group_sums(held[shingles[offsets[first] :]], offsets[first:] - offsets[first], np.int64)
+        held[own] = False
+        similar = components[first:][(100 + percent) * common >= percent * (len(own) + sets.sizes[first:])]
+        roots = unite(roots, np.full(len(similar), components[left]), similar)
+    return pa.table({"src": names, "dst": names[roots]}).filter(names != names[roots])
+
+
+def _bridges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components, given ``(venue, doc_id, size, component)`` in which similar sets share a venue.
+
+    A venue's sets are dealt into blocks, and two blocks make a tile for one task; no pair leaves it. The blocks of the
+    venue's largest component come last and never meet each other.
     """
-    places = sets.join(components.withColumnRenamed("page", "doc_id"), "doc_id", "left").selectExpr(
-        "doc_id", "size", "reach", "coalesce(component, doc_id) AS component", "coalesce(component_size, 1) AS weight"
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, percent)
+
+    loads = members.groupBy("venue", "component").agg(F.sum(F.col("size") + SET_OVERHEAD).alias("load"))
+    venues = loads.groupBy("venue").agg(
+        F.expr("max_by(component, load) AS largest"),
+        F.expr(f"int(ceil(max(load) / {BLOCK_SHINGLES})) AS n_late"),
+        F.expr(f"int(ceil((sum(load) - max(load)) / {BLOCK_SHINGLES})) AS n_early"),
     )
-    placed = postings.join(places, "doc_id")
-    mixed = placed.groupBy("signature").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
-    members = salted_join(placed, mixed, "signature", "left_semi", sizes).drop("centrality")
-    members = save(members.withColumn("party", F.expr("struct(crowded, if(crowded, component, doc_id) AS id)")))
-
-    fits = "size <= their_reach AND their_size <= reach"
-    parties = members.groupBy("signature", "party", F.expr("struct(weight, component) AS standing"))
-    parties = parties.agg(F.min("size").alias("their_size"), F.max("reach").alias("their_reach"))
-    asked = salted_join(members.drop("party"), parties, "signature", sizes=sizes)
-    asked = asked.where(f"struct(weight, component) < standing AND {fits}")
-    asked = save(asked.selectExpr("doc_id AS src", "component AS src_component", "size", "reach", "party").distinct())
-    answers = members.selectExpr(
-        "party", "doc_id AS dst", "component AS dst_component", "size AS their_size", "reach AS their_reach"
+    dealt = salted_join(members, save(venues.where("n_early > 0")), "venue").selectExpr(
+        "venue",
+        "doc_id",
+        "component",
+        "if(component = largest, n_early + pmod(hash(doc_id), n_late), pmod(hash(doc_id), n_early)) AS block",
+        "explode(sequence(0, n_early - 1 + if(component = largest, 0, n_late))) AS other",
     )
-    return salted_join(answers.distinct(), asked, "party").where(fits).select("src", "dst", "src_component", "dst_component")
+    tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    filled = tiles.drop("other").join(sets.select("doc_id", "shingles"), "doc_id")
+    return save(filled.groupBy("venue", "low", "high").applyInArrow(search, "src bigint, dst bigint"))
 
 
 def _connect(sets: DataFrame, percent: int) -> list[DataFrame]:
@@ -125,8 +147,11 @@ def _connect(sets: DataFrame, percent: int) -> list[DataFrame]:
     shared = save(shared.where("n_sets > 1"))
     postings, sizes = save(_postings(signed, shared)), shared.select("signature", "n_sets")
     stars = save(link_components(_verify(_to_centres(postings, sizes), sets, percent)))
-    bridges = _verify(_across_components(postings, sizes, stars, sets), sets, percent)
-    return [stars, link_components(bridges.selectExpr("src_component AS src", "dst_component AS dst"))]
+    places = sets.join(stars.withColumnRenamed("page", "doc_id"), "doc_id", "left")
+    placed = postings.join(places.selectExpr("doc_id", "size", "coalesce(component, doc_id) AS component"), "doc_id")
+    mixed = placed.groupBy("signature").agg(F.expr("if(min(component) < max(component), min(doc_id), NULL) AS venue"))
+    members = salted_join(placed, mixed.dropna(), "signature", sizes=sizes).select("venue", "doc_id", "size", "component")
+    return [stars, link_components(_bridges(save(members.distinct()), sets, percent))]
 
 
 def jaccard_components(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:

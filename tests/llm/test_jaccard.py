@@ -45,7 +45,8 @@ def test_sets_at_the_threshold_share_a_signature_even_without_their_spare_ones(p
         assert needed.duplicated("signature").any()
 
 
-def test_groups_equal_brute_force_on_copies_chains_and_boilerplate(spark, tiny_slices):
+def test_groups_equal_brute_force_on_copies_chains_and_boilerplate(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr("tallymill.llm.jaccard.BLOCK_SHINGLES", 2_000)
     base, passage, long = prose(1, 150), prose(2, 60), words(prose(3, 700))
     texts = [base, base.upper(), *(edited(base, seed, 1 + seed % 8) for seed in range(120))]
     texts += [f"{passage} {prose(seed, 1 + seed % 30)}" for seed in range(100, 190)]
