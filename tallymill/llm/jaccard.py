@@ -19,10 +19,12 @@ from tallymill.llm.arrays import group_sums, offsets_of, small_batches, unite
 from tallymill.llm.frames import Columns, readable, save, with_computed
 from tallymill.llm.shingles import ShingleSets, count_private
 from tallymill.operators.joins import salted_join
-from tallymill.scratch import save_and_measure
+from tallymill.scratch import releasing_scratch, save_and_measure
 
 # Sets are compared in blocks of about this many shingles, in which each set counts for some more than it has.
 BLOCK_SHINGLES, SET_OVERHEAD = 200_000, 100
+# The signatures per band from which a set picks the one partner that it tries first.
+STAR_SIGNATURES = 48
 # The first count of private shingles looks at this many times the share that rules a set out.
 SCREEN_MARGIN = 1.6
 
@@ -35,6 +37,7 @@ def _possible(sets: DataFrame, private: DataFrame, percent: int) -> DataFrame:
     return counted.withColumn("reach", reach).drop("n_private")
 
 
+@releasing_scratch
 def _suspects(texts: DataFrame, classes: DataFrame, n_shingles: int, n_words: int, percent: int) -> DataFrame:
     """``(doc_id, size, reach, shingles)`` for each different set that may have a partner."""
     shingle = partial(ShingleSets.of_texts, n_words=n_words)
@@ -49,49 +52,58 @@ def _suspects(texts: DataFrame, classes: DataFrame, n_shingles: int, n_words: in
     sets = sets.where("own_hash = set_hash").select("doc_id", "set_hash", "size", "shingles")
     sets, measured = save_and_measure(sets, save, shingles="coalesce(sum(size), 0)")
     private = count_private(sets.select("shingles"), ShingleSets.of_lists, measured["shingles"])
-    return save(_possible(sets, private, percent).drop("set_hash"))
+    return _possible(sets, private, percent).drop("set_hash")
 
 
-def _signatures(sets: DataFrame, percent: int) -> DataFrame:
+def _signatures(sets: DataFrame, percent: int, *columns: str, per_band: int | None = None) -> DataFrame:
+    """``(doc_id, *columns, band, spare, signature)``, for all signatures or only the first few of each band."""
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "shingles"):
-            signed = partenum.sign(ShingleSets.of_lists(batch["shingles"]), percent)
+            signed = partenum.sign(ShingleSets.of_lists(batch["shingles"]), percent, per_band)
             owners = batch.drop_columns("shingles").take(signed["row"])
             yield pa.record_batch(owners.columns + signed.columns[1:], owners.column_names + signed.column_names[1:])
 
-    schema = "doc_id bigint, size bigint, reach bigint, band bigint, spare bigint, signature bigint"
-    return sets.select("doc_id", "size", "reach", "shingles").mapInArrow(sign, schema)
+    schema = ", ".join(f"{name} bigint" for name in ("doc_id", *columns, "band", "spare", "signature"))
+    return sets.select("doc_id", *columns, "shingles").mapInArrow(sign, schema)
 
 
-def _postings(signed: DataFrame, shared: DataFrame) -> DataFrame:
-    """The shared signatures that each set needs. ``centrality`` is high for a set that shares much with many."""
-    of_set = Window.partitionBy("doc_id", "band")
-    counted = salted_join(signed, shared, "signature", sizes=shared.select("signature", "n_sets")).withColumns(
-        {
-            "commonness": F.dense_rank().over(of_set.orderBy(F.desc("n_sets"), "signature")),
-            "centrality": F.sum("n_sets").over(of_set) + F.pmod(F.xxhash64("doc_id"), F.lit(1024)) / 1024,
-        }
-    )
-    needed = counted.where("commonness > spare AND reach >= smallest")
-    return needed.selectExpr("signature", "doc_id", "centrality")
+@releasing_scratch
+def _star_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)``: most links, found cheaply. Each set tries the one that is most central in its first signatures."""
+    signed = _signatures(sets, percent, per_band=STAR_SIGNATURES).drop("spare")
+    sizes = save(signed.groupBy("signature").count().where("count > 1"))
+    shared = F.sum("count").over(Window.partitionBy("doc_id", "band"))
+    centrality = shared + F.pmod(F.xxhash64("doc_id"), F.lit(1024)) / 1024
+    postings = save(salted_join(signed, sizes, "signature", sizes=sizes).withColumn("centrality", centrality))
+    centres = postings.groupBy("signature").agg(F.max_by("doc_id", "centrality").alias("dst"))
+    votes = salted_join(postings, centres, "signature", sizes=sizes).where("doc_id != dst")
+    pairs = save(votes.groupBy(F.col("doc_id").alias("src")).agg(F.mode("dst").alias("dst")))
 
+    src_sets, dst_sets = (sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set") for end in ("src", "dst"))
+    both = salted_join(pairs.join(src_sets, "src"), dst_sets, "dst", sizes=pairs.groupBy("dst").count())
+    similar = f"{100 + percent}L * size(array_intersect(src_set, dst_set)) >= {percent}L * (size(src_set) + size(dst_set))"
+    return both.where(similar).select("src", "dst")
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``(src, dst, ...)`` rows whose sets are similar enough."""
-    pairs = joined = save(pairs)
-    for end in ("src", "dst"):
-        named = sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set")
-        joined = salted_join(joined, named, end, sizes=pairs.groupBy(end).count())
-    common = "bigint(size(array_intersect(src_set, dst_set)))"
-    similar = f"{100 + percent} * {common} >= {percent}L * (size(src_set) + size(dst_set))"
-    return save(joined.where(similar).select(pairs.columns))
 
+@releasing_scratch
+def _venue_members(sets: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
+    """``(venue, doc_id, size, component)``, such that any two similar sets of different stars share a venue.
 
-def _to_centres(postings: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One pair per set: with the set that is the most central in most of its signatures."""
-    centres = postings.groupBy("signature").agg(F.max_by("doc_id", "centrality").alias("dst"))
-    votes = salted_join(postings, centres, "signature", sizes=sizes).where("doc_id != dst").groupBy("doc_id", "dst")
-    return votes.count().groupBy(F.col("doc_id").alias("src")).agg(F.expr("max(struct(count, dst)).dst AS dst"))
+    Only signatures that span several stars matter, and each set leaves out the commonest that it can spare. Those
+    with the same first set form one venue, so that two sets do not meet once for every signature that they share.
+    """
+    placed = sets.join(stars.withColumnRenamed("page", "doc_id"), "doc_id", "left")
+    placed = save(placed.withColumn("component", F.coalesce("component", "doc_id")))
+    spread = ["count(*) AS n_sets", "min(size) AS smallest", "if(min(component) < max(component), min(doc_id), NULL) AS venue"]
+    spanning = _signatures(placed, percent, "size", "component").groupBy("signature").agg(*map(F.expr, spread))
+    spanning = save(spanning.where("venue IS NOT NULL"))
+
+    signed = _signatures(placed, percent, "size", "reach", "component")
+    counted = salted_join(signed, spanning, "signature", sizes=spanning.select("signature", "n_sets"))
+    commonness = F.dense_rank().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("n_sets"), "signature"))
+    needed = counted.withColumn("commonness", commonness).where("commonness > spare AND reach >= smallest")
+    return needed.select("venue", "doc_id", "size", "component").distinct()
 
 
 def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -142,16 +154,8 @@ def _bridges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _connect(sets: DataFrame, percent: int) -> list[DataFrame]:
     """Two ``link_components`` tables that, applied in turn, lead from a set to the smallest one that it reaches."""
-    signed = _signatures(sets, percent)
-    shared = signed.groupBy("signature").agg(F.count("*").alias("n_sets"), F.min("size").alias("smallest"))
-    shared = save(shared.where("n_sets > 1"))
-    postings, sizes = save(_postings(signed, shared)), shared.select("signature", "n_sets")
-    stars = save(link_components(_verify(_to_centres(postings, sizes), sets, percent)))
-    places = sets.join(stars.withColumnRenamed("page", "doc_id"), "doc_id", "left")
-    placed = postings.join(places.selectExpr("doc_id", "size", "coalesce(component, doc_id) AS component"), "doc_id")
-    mixed = placed.groupBy("signature").agg(F.expr("if(min(component) < max(component), min(doc_id), NULL) AS venue"))
-    members = salted_join(placed, mixed.dropna(), "signature", sizes=sizes).select("venue", "doc_id", "size", "component")
-    return [stars, link_components(_bridges(save(members.distinct()), sets, percent))]
+    stars = link_components(_star_links(sets, percent))
+    return [stars, link_components(_bridges(_venue_members(sets, stars, percent), sets, percent))]
 
 
 def jaccard_components(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:

@@ -31,7 +31,7 @@ def _most_differences(size_sums: np.ndarray, percent: int) -> np.ndarray:
     return size_sums * (100 - percent) // (100 + percent)
 
 
-def _sign_for(sets: ShingleSets, bands: np.ndarray, limits: np.ndarray, percent: int) -> pa.RecordBatch:
+def _sign_for(sets: ShingleSets, bands: np.ndarray, limits: np.ndarray, percent: int, first: int | None) -> pa.RecordBatch:
     # Half again as many groups as needed, so that a set can do without its commonest signatures.
     n_groups = _most_differences(2 * limits[bands], percent) * 3 // 4 + 4
     differences = _most_differences(sets.sizes + np.minimum(limits[bands], sets.sizes * 100 // percent), percent)
@@ -49,15 +49,18 @@ def _sign_for(sets: ShingleSets, bands: np.ndarray, limits: np.ndarray, percent:
     spare = n_groups * PARTS - n_empty - n_needed
     used = ~empty | (np.cumsum(empty) - offsets_of(n_empty)[rows] <= -spare[rows])
     places = ranges(bands << 40, n_groups * PARTS)
+    if first:
+        used &= places % (1 << 40) < first
     rows, signatures = rows[used], chain(mix(places[used]), contents[used]).view(np.int64)
     return pa.record_batch({"row": rows, "band": bands[rows], "spare": spare[rows].clip(0), "signature": signatures})
 
 
-def sign(sets: ShingleSets, percent: int) -> pa.RecordBatch:
+def sign(sets: ShingleSets, percent: int, first: int | None = None) -> pa.RecordBatch:
     """``(row, band, spare, signature)`` for non-empty sets and a Jaccard similarity of ``percent``.
 
     Two such sets share a signature even if, under any common order, each leaves out the last ``spare`` of a band.
+    With ``first``, only that many signatures of each band are made, which guarantees nothing.
     """
     limits = band_limits(sets.sizes.max(initial=0), percent)
     bands = np.searchsorted(limits, sets.sizes)
-    return pa.concat_batches([_sign_for(sets, bands + up, limits, percent) for up in (0, 1)])
+    return pa.concat_batches([_sign_for(sets, bands + up, limits, percent, first) for up in (0, 1)])
