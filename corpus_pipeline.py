@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import jaccard, language, mixing, pieces, pii
-from tallymill.llm.frames import save
 from tallymill.llm.queries import mix_languages, read_corpus_table
+from tallymill.scratch import releasing_scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -21,7 +21,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     rejected, and so is everything if no document has a ``lang``.
     """
     identified = language.identify_language(docs, language.fit_language_model(docs))
-    return identified.where("NOT rejected").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
+    accepted = identified.where("NOT rejected")
+    return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the dataset's documents. Between two stages they are a table in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
+        docs = releasing_scratch(stage)(spark, docs, sf_dir)
     return docs

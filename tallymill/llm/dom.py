@@ -5,7 +5,8 @@ from collections import Counter
 from html import unescape
 
 # What an element's tag or attributes suggest that it holds. Each is one bit of its cues.
-ARTICLE, CONTENT, NAVIGATION, HEADER, FOOTER, ASIDE, ADVERT, NOTICE, FORM, COMMENTS, HIDDEN = (1 << n for n in range(11))
+ARTICLE, CONTENT = 1, 2
+NAVIGATION, HEADER, FOOTER, ASIDE, ADVERT, NOTICE, FORM, COMMENTS, HIDDEN = (4 << n for n in range(9))
 MAIN_CUES = ARTICLE | CONTENT
 # Words in class names, ids and roles, by what they suggest.
 CUE_WORDS = {
@@ -57,7 +58,7 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 TELLING = re.compile(r"class|\bid\b|role|itemprop|hidden|style", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+INVISIBLE = re.compile(r"(?is)^aria-hidden=.?true|^style=.*(display\s*:\s*none|visibility\s*:\s*hidden)")
 
 
 def attribute_cues(attributes: str) -> int:
@@ -68,7 +69,7 @@ def attribute_cues(attributes: str) -> int:
         if name in ("class", "id", "role", "itemprop"):
             for word in NAME_WORD.findall(value):
                 cues |= WORD_CUES.get(word.lower(), 0)
-        elif name == "hidden" or name == "aria-hidden" and "true" in value or name == "style" and INVISIBLE.search(value):
+        elif name == "hidden" or INVISIBLE.search(f"{name}={value}"):
             cues |= HIDDEN
     return cues
 

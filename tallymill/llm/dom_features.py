@@ -90,7 +90,8 @@ class Nodes:
         around, landmark = self.in_subtree(marked) > 0, landmarks[self.pages]
         fork_depth = self.depths[self.nearest(around)]
         inside, before = self.inherited(marked), self.numbers < landmark
-        return [around, inside, before, self.depths[landmark] > 0, self.depths - fork_depth, self.depths[landmark] - fork_depth]
+        depth = self.depths[landmark]
+        return [around, inside, before, depth > 0, self.depths - fork_depth, depth - fork_depth]
 
     def _among_siblings(self, chars: np.ndarray, runs: np.ndarray) -> list[np.ndarray]:
         """How many siblings an element has, how many of its own make, and how much text its neighbours hold."""
@@ -99,7 +100,8 @@ class Nodes:
         previous, following = np.empty_like(chars), np.empty_like(chars)
         previous[order], following[order] = np.roll(sizes, 1) * ~is_first, np.roll(sizes * ~is_first, -1)
         makes = (self.parents * 16 + self.groups + 1) * 8 + np.minimum(runs, 7).astype(np.int64)
-        _, make, n_alike = np.unique(np.where(self.depths > 0, makes, ~self.numbers), return_inverse=True, return_counts=True)
+        makes[self.roots] = ~self.roots
+        _, make, n_alike = np.unique(makes, return_inverse=True, return_counts=True)
         in_listing = self.inherited((n_alike[make] > 1) & (runs > 1))
         columns = [np.bincount(self.parents)[self.parents], n_alike[make], previous, following]
         return [*(column[self.elements] for column in columns), in_listing]
@@ -107,7 +109,8 @@ class Nodes:
     def features(self) -> np.ndarray:
         """A row per feature and a column per node: subtree densities, cues, depth, siblings and place in the page."""
         marks = np.array([text.count(".") + text.count(",") for text in self.texts], np.int64)
-        chars, linked, runs, n_nodes = map(self.in_subtree, (self.chars, self.link_chars, self.is_text, self.depths >= 0))
+        own_counts = self.chars, self.link_chars, self.is_text, np.ones(len(marks))
+        chars, linked, runs, n_nodes = map(self.in_subtree, own_counts)
         links, root, container = linked / chars.clip(1), self.roots[self.pages], self.parents[self.elements]
         page_share, furniture = chars / chars[root].clip(1), self.furniture()
         prose = (self.chars - self.link_chars) * ~furniture
@@ -125,8 +128,10 @@ class Nodes:
         declared = self.in_subtree(prose * (above & dom.ARTICLE > 0))
         columns += [furniture, page_share[cued], declared > 0, declared[root] / all_prose[root].clip(1)]
 
+        # Three landmarks: the box with most body text, the first heading, and the box around it that has any text.
         rank = 2 * (self.groups == HEADLINE) + (self.groups == HEADING)
-        body = self.best_of_page(np.bincount(container, prose * (1 + (self.groups == PARAGRAPH)) * (rank == 0), len(prose)))
+        body_text = prose * (1 + (self.groups == PARAGRAPH)) * (rank == 0)
+        body = self.best_of_page(np.bincount(container, body_text, len(prose)))
         headline = self.best_of_page(rank * (prose > 0))
         story = self.nearest(self.in_subtree(prose * (rank == 0)) > 0)[headline]
         for landmarks in (body, headline, story):

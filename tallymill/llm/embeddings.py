@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from tallymill.graph.components import link_components
 from tallymill.llm.arrays import unite
-from tallymill.llm.frames import save
 from tallymill.operators.joins import salted_join
+from tallymill.scratch import releasing_scratch, scratch_table
 
 BLOCK_ROWS = 4_096
 # Numbers that a product or a batch of exact checks holds at once.
 WORK_SIZE = 1 << 21
 # Covers the rounding of the screen's own single-precision arithmetic, which stays under 1e-6.
 ROUNDING_MARGIN = 1e-5
+# Stands for a label and a vector in joins.
+CONTENT = "struct(label, xxhash64(embedding) AS wide, hash(embedding) AS narrow)"
 
 
 class Quantised(NamedTuple):
@@ -98,6 +100,23 @@ def _search_tiles(distinct: DataFrame, threshold: float, block_rows: int) -> Dat
     return grouped.applyInArrow(search, "src bigint, dst bigint, n_links bigint")
 
 
+@releasing_scratch
+def _link_different(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """``(_content, _copies, _links, _component)`` for each different vector of each label."""
+    measures = F.expr("bigint(min(vec_id)) AS vec_id"), F.expr("count(*) AS n_copies")
+    distinct = scratch_table(vectors.groupBy("label", "embedding").agg(*measures))
+    found = scratch_table(_search_tiles(distinct, threshold, block_rows))
+    totals = found.groupBy(F.col("src").alias("vec_id")).agg(F.sum("n_links").alias("n_links"))
+    components = link_components(found.where("src != dst")).withColumnRenamed("page", "vec_id")
+    results = distinct.selectExpr("vec_id", "n_copies", f"{CONTENT} AS _content").join(totals, "vec_id", "left")
+    return results.join(components, "vec_id", "left").selectExpr(
+        "_content",
+        "n_copies AS _copies",
+        "coalesce(n_links, 0) + n_copies - 1 AS _links",
+        "coalesce(component, vec_id) AS _component",
+    )
+
+
 def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.98, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Link ``(vec_id, embedding, label)`` rows of one label whose cosine reaches ``threshold``; no link is missed.
 
@@ -111,23 +130,11 @@ def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.98, block
         "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0) "
         "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
-    content = F.expr("struct(label, xxhash64(embedding) AS wide, hash(embedding) AS narrow)")
-    copies = vectors.where(usable).groupBy("label", "embedding")
-    distinct = copies.agg(F.expr("bigint(min(vec_id)) AS vec_id"), F.expr("count(*) AS n_copies"))
-    distinct = save(distinct.withColumn("_content", content))
-
-    found = save(_search_tiles(distinct, threshold, block_rows))
-    totals = found.groupBy(F.col("src").alias("vec_id")).agg(F.sum("n_links").alias("n_links"))
-    components = link_components(found.where("src != dst")).withColumnRenamed("page", "vec_id")
-    results = distinct.join(totals, "vec_id", "left").join(components, "vec_id", "left")
-    results = results.selectExpr(
-        "_content", "coalesce(n_links, 0) + n_copies - 1 AS _links", "coalesce(component, vec_id) AS _component"
-    )
-
+    results = _link_different(vectors.where(usable), threshold, block_rows)
     own = {"n_links": F.lit(0).cast("bigint"), "component_id": F.col("vec_id").cast("bigint")}
     rows = vectors.drop(*own, *results.columns)
-    sizes = distinct.select("_content", "n_copies")
-    linked = salted_join(rows.where(usable).withColumn("_content", content), results, "_content", sizes=sizes)
-    linked = linked.drop("_content").withColumnsRenamed({"_links": "n_links", "_component": "component_id"})
+    keyed = rows.where(usable).withColumn("_content", F.expr(CONTENT))
+    linked = salted_join(keyed, results, "_content", sizes=results.select("_content", "_copies"))
+    linked = linked.drop("_content", "_copies").withColumnsRenamed({"_links": "n_links", "_component": "component_id"})
     everything = rows.where(~usable.eqNullSafe(True)).withColumns(own).unionByName(linked)
     return everything.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -127,7 +127,8 @@ class FMIndex:
         suffixes, common = _sort_suffixes(ranks)
         self.size, self.transform = len(text), WaveletTree(self.symbols[text[suffixes - 1]])
         self.common = np.pad(common, 1, constant_values=-1)
-        self.enclosing = np.stack([_previous_smaller(self.common), self.size - _previous_smaller(self.common[::-1])[::-1]])
+        next_smaller = self.size - _previous_smaller(self.common[::-1])[::-1]
+        self.enclosing = np.stack([_previous_smaller(self.common), next_smaller])
 
         self.owners, seniority = np.unique(owners, return_inverse=True)
         by_suffix = np.append(np.repeat(seniority, lengths + 1)[suffixes], 0).astype(np.int32)

@@ -10,11 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallymill.llm.arrays import SLICE_BYTES, row_slices
-from tallymill.scratch import scratch_table
-from tallymill.session import sql_settings
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+# The most classes that a model is fitted for.
+MAX_LABELS = 1_000
+
 
 def with_computed(
     df: DataFrame,
@@ -51,23 +52,25 @@ def readable(text: str = "text") -> Column:
     return F.make_valid_utf8(F.col(text).cast("string")).alias(text)
 
 
-def save(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, freeing the shuffle files that it took to compute."""
-    with sql_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return scratch_table(df)
-
-
 def row_key() -> Column:
     """Identifies a document row even if ``doc_id`` is null or repeated. Only repeats of id and text share a key."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A number in ``[0, 1)`` that looks random but depends only on the columns, so a retry draws the same."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)
+
+
 def training_sample(rows: DataFrame, id_column: str, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, or all if it has fewer, drawn by a hash of the id.
 
-    Rows without a label are left out. What is broadcast has one row for each class of the model to be fitted.
+    Rows without a label are left out. ``_share`` is ``per_label`` over the number of rows that the label has.
     """
     labelled = rows.where(F.col(label).isNotNull())
-    shares = labelled.groupBy(label).agg((per_label / F.count("*")).alias("_share"))
-    draw = F.pmod(F.xxhash64(id_column, F.lit("sample")), F.lit(1 << 52)) / (1 << 52)
-    return labelled.join(F.broadcast(shares), label).where(draw < F.col("_share")).drop("_share")
+    counts = labelled.groupBy(label).count().orderBy(label).take(MAX_LABELS + 1)
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"{label} has more than {MAX_LABELS} values")
+    shares = F.map_from_arrays(F.lit([value for value, _ in counts]), F.lit([per_label / n for _, n in counts]))
+    share = shares[F.col(label)] if counts else F.lit(1.0)
+    return labelled.withColumn("_share", share).where(uniform(id_column, F.lit("sample")) < F.col("_share"))

@@ -2,7 +2,8 @@
 
 Candidates come from PartEnum signatures and are checked on the whole sets. Three exact savings keep the work in
 proportion to the corpus: equal sets are joined once; a set with too many shingles of its own to resemble any other is
-not signed; and two sets that are already connected are not compared.
+not signed; and two sets that are already connected need not be compared. So each set first tries a single partner,
+which joins groups of any size into stars, and then the candidates between different stars are all checked.
 """
 
 from collections.abc import Iterator
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from tallymill.graph.components import link_components
 from tallymill.llm import partenum
 from tallymill.llm.arrays import group_sums, offsets_of, small_batches, unite
-from tallymill.llm.frames import Columns, readable, save, with_computed
+from tallymill.llm.frames import Columns, readable, with_computed
 from tallymill.llm.shingles import ShingleSets, count_private
 from tallymill.operators.joins import salted_join
-from tallymill.scratch import releasing_scratch, save_and_measure
+from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
 
 # Sets are compared in blocks of about this many shingles, in which each set counts for some more than it has.
 BLOCK_SHINGLES, SET_OVERHEAD = 200_000, 100
@@ -47,10 +48,11 @@ def _suspects(texts: DataFrame, classes: DataFrame, n_shingles: int, n_words: in
         return {"own_hash": sets.set_hashes(), "shingles": sets.to_lists()}
 
     share = min(1.0, SCREEN_MARGIN * max(100 - percent, 1) / 100)
-    screened = save(_possible(classes, count_private(texts.select(readable()), shingle, n_shingles, share), percent))
+    private = count_private(texts.select(readable()), shingle, n_shingles, share)
+    screened = scratch_table(_possible(classes, private, percent))
     sets = with_computed(texts.join(screened, "doc_id"), "own_hash bigint, shingles array<bigint>", spell_out)
     sets = sets.where("own_hash = set_hash").select("doc_id", "set_hash", "size", "shingles")
-    sets, measured = save_and_measure(sets, save, shingles="coalesce(sum(size), 0)")
+    sets, measured = save_and_measure(sets, scratch_table, shingles="coalesce(sum(size), 0)")
     private = count_private(sets.select("shingles"), ShingleSets.of_lists, measured["shingles"])
     return _possible(sets, private, percent).drop("set_hash")
 
@@ -70,19 +72,20 @@ def _signatures(sets: DataFrame, percent: int, *columns: str, per_band: int | No
 
 @releasing_scratch
 def _star_links(sets: DataFrame, percent: int) -> DataFrame:
-    """``(src, dst)``: most links, found cheaply. Each set tries the one that is most central in its first signatures."""
+    """``(src, dst)``: most links, found cheaply. Each set tries the most central one of its first signatures."""
     signed = _signatures(sets, percent, per_band=STAR_SIGNATURES).drop("spare")
-    sizes = save(signed.groupBy("signature").count().where("count > 1"))
+    sizes = scratch_table(signed.groupBy("signature").count().where("count > 1"))
     shared = F.sum("count").over(Window.partitionBy("doc_id", "band"))
     centrality = shared + F.pmod(F.xxhash64("doc_id"), F.lit(1024)) / 1024
-    postings = save(salted_join(signed, sizes, "signature", sizes=sizes).withColumn("centrality", centrality))
+    postings = scratch_table(salted_join(signed, sizes, "signature", sizes=sizes).withColumn("centrality", centrality))
     centres = postings.groupBy("signature").agg(F.max_by("doc_id", "centrality").alias("dst"))
     votes = salted_join(postings, centres, "signature", sizes=sizes).where("doc_id != dst")
-    pairs = save(votes.groupBy(F.col("doc_id").alias("src")).agg(F.mode("dst").alias("dst")))
+    pairs = scratch_table(votes.groupBy(F.col("doc_id").alias("src")).agg(F.mode("dst").alias("dst")))
 
     src_sets, dst_sets = (sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set") for end in ("src", "dst"))
     both = salted_join(pairs.join(src_sets, "src"), dst_sets, "dst", sizes=pairs.groupBy("dst").count())
-    similar = f"{100 + percent}L * size(array_intersect(src_set, dst_set)) >= {percent}L * (size(src_set) + size(dst_set))"
+    common = "size(array_intersect(src_set, dst_set))"
+    similar = f"{100 + percent}L * {common} >= {percent}L * (size(src_set) + size(dst_set))"
     return both.where(similar).select("src", "dst")
 
 
@@ -94,10 +97,11 @@ def _venue_members(sets: DataFrame, stars: DataFrame, percent: int) -> DataFrame
     with the same first set form one venue, so that two sets do not meet once for every signature that they share.
     """
     placed = sets.join(stars.withColumnRenamed("page", "doc_id"), "doc_id", "left")
-    placed = save(placed.withColumn("component", F.coalesce("component", "doc_id")))
-    spread = ["count(*) AS n_sets", "min(size) AS smallest", "if(min(component) < max(component), min(doc_id), NULL) AS venue"]
+    placed = scratch_table(placed.withColumn("component", F.coalesce("component", "doc_id")))
+    venue = "if(min(component) < max(component), min(doc_id), NULL) AS venue"
+    spread = ["count(*) AS n_sets", "min(size) AS smallest", venue]
     spanning = _signatures(placed, percent, "size", "component").groupBy("signature").agg(*map(F.expr, spread))
-    spanning = save(spanning.where("venue IS NOT NULL"))
+    spanning = scratch_table(spanning.where("venue IS NOT NULL"))
 
     signed = _signatures(placed, percent, "size", "reach", "component")
     counted = salted_join(signed, spanning, "signature", sizes=spanning.select("signature", "n_sets"))
@@ -140,7 +144,7 @@ def _bridges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.expr(f"int(ceil(max(load) / {BLOCK_SHINGLES})) AS n_late"),
         F.expr(f"int(ceil((sum(load) - max(load)) / {BLOCK_SHINGLES})) AS n_early"),
     )
-    dealt = salted_join(members, save(venues.where("n_early > 0")), "venue").selectExpr(
+    dealt = salted_join(members, scratch_table(venues.where("n_early > 0")), "venue").selectExpr(
         "venue",
         "doc_id",
         "component",
@@ -149,7 +153,7 @@ def _bridges(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     filled = tiles.drop("other").join(sets.select("doc_id", "shingles"), "doc_id")
-    return save(filled.groupBy("venue", "low", "high").applyInArrow(search, "src bigint, dst bigint"))
+    return scratch_table(filled.groupBy("venue", "low", "high").applyInArrow(search, "src bigint, dst bigint"))
 
 
 def _connect(sets: DataFrame, percent: int) -> list[DataFrame]:
@@ -158,6 +162,7 @@ def _connect(sets: DataFrame, percent: int) -> list[DataFrame]:
     return [stars, link_components(_bridges(_venue_members(sets, stars, percent), sets, percent))]
 
 
+@releasing_scratch
 def jaccard_components(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:
     """Return ``(doc_id, n_shingles, component_id)`` for every row of ``(doc_id, text)``.
 
@@ -175,15 +180,16 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, percent: int = 75) ->
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     rows = with_computed(texts, "size bigint, set_hash bigint", measure).drop("text")
-    rows, measured = save_and_measure(rows, save, shingles="coalesce(sum(size), 0)")
+    rows, measured = save_and_measure(rows, scratch_table, shingles="coalesce(sum(size), 0)")
     linkable = F.expr("size > 0 AND doc_id IS NOT NULL")
-    classes = rows.where(linkable).groupBy("set_hash")
-    classes = save(classes.agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("n_rows")))
+    measures = ["min(doc_id) AS doc_id", "min(size) AS size", "count(*) AS n"]
+    classes = scratch_table(rows.where(linkable).groupBy("set_hash").agg(*map(F.expr, measures)))
 
     named = classes.selectExpr("set_hash", "doc_id AS page")
     for components in _connect(_suspects(texts, classes, measured["shingles"], n_words, percent), percent):
-        named = salted_join(named, components, "page", "left").selectExpr("set_hash", "coalesce(component, page) AS page")
-    grouped = salted_join(rows.where(linkable), named, "set_hash", sizes=classes.select("set_hash", "n_rows"))
+        named = salted_join(named, components, "page", "left")
+        named = named.selectExpr("set_hash", "coalesce(component, page) AS page")
+    grouped = salted_join(rows.where(linkable), named, "set_hash", sizes=classes.select("set_hash", "n"))
     everything = grouped.unionByName(rows.where(~linkable).withColumn("page", F.col("doc_id")))
     return everything.selectExpr("doc_id", "size AS n_shingles", "page AS component_id")
 
@@ -191,4 +197,4 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, percent: int = 75) ->
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:
     """Keep, with all their columns, the rows with the smallest id of each of the ``jaccard_components``."""
     later = jaccard_components(docs, n_words, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(save(later), "doc_id", "left_anti")
+    return docs.join(later, "doc_id", "left_anti")

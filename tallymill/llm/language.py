@@ -132,14 +132,17 @@ def fit_language_model(
     """Fit a model on ``(doc_id, text, lang)``. ``doc_id`` only draws the sample and its folds.
 
     The fit sees about ``documents_per_language`` rows of each language, as one excerpt of each of the
-    ``EXCERPT_LENGTHS`` from anywhere in the text, and never more than ``max_excerpts`` excerpts. Rows without a
-    language or a letter teach nothing; without any other row the model knows no language and rejects every text.
+    ``EXCERPT_LENGTHS`` from anywhere in the text; a language with fewer rows gives more excerpts of each. It never
+    sees more than ``max_excerpts``. Rows without a language or a letter teach nothing; without any other row the
+    model knows no language and rejects every text.
     """
     rows = labelled.select("doc_id", readable(), F.col("lang").cast("string"))
     sample = training_sample(rows, "doc_id", "lang", documents_per_language)
+    spare_turns = F.least(F.greatest(F.col("_share") - 1, F.lit(0)), F.length("text") / sum(EXCERPT_LENGTHS))
     excerpts = (
         sample.withColumn("size", F.explode(F.lit(list(EXCERPT_LENGTHS))))
-        .withColumn("draw", F.xxhash64("doc_id", "size", F.lit(seed)))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.floor(spare_turns))))
+        .withColumn("draw", F.xxhash64("doc_id", "size", "turn", F.lit(seed)))
         .selectExpr(
             "draw",
             "lang",

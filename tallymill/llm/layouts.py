@@ -11,6 +11,13 @@ from tallymill.llm import dom
 
 SEMANTIC_TAGS = {cue: tag for tag, cue in reversed(dom.TAG_CUES.items())}
 
+# Ways to mark up a part of a page, with their relative frequencies.
+FRAMES = {"{}": 12, "<div>{}</div>": 6, "<form>{}</form>": 1, '<div class="has-sidebar">{}</div>': 1}
+BRANDS = {"<div>{}</div>": 4, "<h1>{}</h1>": 1, '<h1><a href="/">{}</a></h1>': 1}
+TWO_COLUMNS = {"{}{}": 6, "<div>{}{}</div>": 3, "<table><tr><td>{}<td>{}</table>": 1}
+PARAGRAPHS = {"<p>{}</p>": 14, "<div>{}</div>": 3, "{}<br><br>": 2, "<div><p>{}</p></div>": 1}
+QUOTATIONS = {"<blockquote><p>{}</p></blockquote>": 1, "<blockquote>{}</blockquote>": 1, "<pre>{}</pre>": 1}
+
 
 class Layout:
     """One random page. ``html`` is its markup and ``main_text`` the text that should be extracted from it."""
@@ -26,6 +33,9 @@ class Layout:
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
+    def _pick(self, frequencies: dict[str, int]) -> str:
+        return self._random.choices(list(frequencies), list(frequencies.values()))[0]
+
     def _some(self, least: int, most: int) -> range:
         return range(self._random.randint(least, most))
 
@@ -78,7 +88,8 @@ class Layout:
             case 0 | 1:
                 return self._box(dom.ADVERT, self._blurb())
             case 2:
-                return self._box(dom.NOTICE, self._blurb() + f"<button>{self._words(1, 2)}</button>" * self._chance(0.5))
+                button = f"<button>{self._words(1, 2)}</button>" if self._chance(0.5) else ""
+                return self._box(dom.NOTICE, self._blurb() + button)
             case 3:
                 return f"<form>{self._blurb(20)}<input><button>{self._words(1, 2)}</button></form>"
             case 4:
@@ -93,7 +104,7 @@ class Layout:
             case 2:
                 return f"<ul>{''.join(f'<li>{self._main(1, 25)}</li>' for _ in self._some(2, 5))}</ul>"
             case 3:
-                return self._random.choice(["<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"]).format(self._main(4, 60))
+                return self._pick(QUOTATIONS).format(self._main(4, 60))
             case 4:
                 rows = (f"<tr><td>{self._main(1, 4)}<td>{self._main(1, 10)}" for _ in self._some(1, 4))
                 return f"<table>{''.join(rows)}</table>"
@@ -109,7 +120,7 @@ class Layout:
     def _article(self, bare: bool = False) -> str:
         tag = self._random.choices(["h1", "h2", ""], [8, 1, 1])[0]
         headline = f"<{tag}>{self._main(1, 14)}</{tag}>" if tag else ""
-        paragraph = self._random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"], [14, 3, 2, 1])[0]
+        paragraph = self._pick(PARAGRAPHS)
         sections = []
         for _ in self._some(2, 4) if self._chance(0.25) else range(1):
             opening = paragraph.format(self._main(2, 200))
@@ -131,16 +142,18 @@ class Layout:
 
         if self._chance(0.08):
             return self._article(bare=self._chance(0.5))
-        brand = self._random.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", *["<div>{}</div>"] * 4])
+        brand = self._pick(BRANDS)
         masthead = brand.format(self._words(1, 4)) + maybe(0.3, self._blurb(15)) + maybe(0.4, self._links(2))
         top = maybe(0.3, self._insert()) + maybe(0.6, self._box(dom.HEADER, masthead))
         top += maybe(0.7, self._box(dom.NAVIGATION, self._links(2))) + maybe(0.3, self._insert())
         teaser = self._box(dom.ARTICLE, f'<h3><a href="/">{self._words(3, 9)}</a></h3>{self._blurb()}')
         side = self._heading() + maybe(0.5, self._blurb(80)) + maybe(0.8, self._links(9)) + maybe(0.2, teaser)
-        centre = (self._article() if self._chance(0.96) else "") + maybe(0.2, self._insert()) + maybe(0.45, self._comments())
-        columns = [self._box(dom.CONTENT, centre) if self._chance(0.5) else centre, maybe(0.6, self._box(dom.ASIDE, side))]
+        centre = self._article() if self._chance(0.96) else ""
+        centre += maybe(0.2, self._insert()) + maybe(0.45, self._comments())
+        centre = self._box(dom.CONTENT, centre) if self._chance(0.5) else centre
+        columns = [centre, maybe(0.6, self._box(dom.ASIDE, side))]
         self._random.shuffle(columns)
-        middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if self._chance(0.1) else self._wrapped("".join(columns))
-        bottom = maybe(0.85, self._box(dom.FOOTER, maybe(0.4, self._links(3)) + self._blurb())) + maybe(0.2, self._insert())
-        frame = self._random.choices(["{}", "<div>{}</div>", "<form>{}</form>", '<div class="has-sidebar">{}</div>'], [12, 6, 1, 1])
-        return frame[0].format(top + middle + bottom)
+        middle = self._pick(TWO_COLUMNS).format(*columns)
+        footer = self._box(dom.FOOTER, maybe(0.4, self._links(3)) + self._blurb())
+        bottom = maybe(0.85, footer) + maybe(0.2, self._insert())
+        return self._pick(FRAMES).format(top + middle + bottom)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import row_key, training_sample
+from tallymill.llm.frames import row_key, training_sample, uniform
 from tallymill.scratch import scratch_table
 
 # Words are hashed into this many features. With MAX_DOMAINS it bounds the broadcast model at 17 MB of weights.
@@ -150,13 +150,12 @@ def mix_domains(
     rated, expected, steps = fit_rates(posteriors, targets, max_rate)
 
     entries = (part for i, domain in enumerate(model.domains) for part in (F.lit(domain), F.col(f"p{i}")))
-    draw = F.pmod(F.xxhash64("_row", F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
     decided = rated.select(
         "_row",
         "n_tokens",
         F.create_map(*entries).cast("map<string, double>").alias("posterior"),
         F.expr("if(n_tokens > 0, round(rate, 9), 0) AS rate"),
-    ).withColumn("n_copies", F.floor(F.col("rate") + draw))
+    ).withColumn("n_copies", F.floor(F.col("rate") + uniform("_row", F.lit(seed))))
     documents = docs.drop(*decided.columns).withColumn("_row", row_key()).join(decided, "_row").drop("_row")
     return Mixture(documents, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)), steps)
 

@@ -31,7 +31,9 @@ def _most_differences(size_sums: np.ndarray, percent: int) -> np.ndarray:
     return size_sums * (100 - percent) // (100 + percent)
 
 
-def _sign_for(sets: ShingleSets, bands: np.ndarray, limits: np.ndarray, percent: int, first: int | None) -> pa.RecordBatch:
+def _sign_for(
+    sets: ShingleSets, bands: np.ndarray, limits: np.ndarray, percent: int, first: int | None
+) -> pa.RecordBatch:
     # Half again as many groups as needed, so that a set can do without its commonest signatures.
     n_groups = _most_differences(2 * limits[bands], percent) * 3 // 4 + 4
     differences = _most_differences(sets.sizes + np.minimum(limits[bands], sets.sizes * 100 // percent), percent)

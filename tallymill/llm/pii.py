@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.frames import row_key
 from tallymill.llm.spans import Rule, let, redact
 from tallymill.operators.joins import salted_join
-from tallymill.scratch import save_and_measure, scratch_table
+from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
 
 
 def _digits(value: Column) -> Column:
@@ -27,8 +27,8 @@ def _is_address(value: Column) -> Column:
 def _is_card(value: Column) -> Column:
     def luhn(digits: Column) -> Column:
         from_right = F.split(F.reverse(digits), "")
-        added = F.transform(from_right, lambda d, i: F.when(i % 2 == 0, d).otherwise(F.translate(d, "12345678", "24681357")))
-        return F.aggregate(added, F.lit(0), lambda total, digit: total + digit.cast("int")) % 10 == 0
+        doubled = F.transform(from_right, lambda digit, i: digit.cast("int") * (1 + i % 2))
+        return F.aggregate(doubled, F.lit(0), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n)) % 10 == 0
 
     return let(_digits(value), lambda digits: F.length(digits).between(12, 19) & luhn(digits))
 
@@ -157,6 +157,16 @@ def discover_identifiers(mentions: DataFrame, settings: Bootstrap = Bootstrap())
     return known
 
 
+@releasing_scratch
+def _spans_by_row(docs: DataFrame, settings: Bootstrap) -> DataFrame:
+    mentions = scratch_table(find_mentions(docs))
+    known = discover_identifiers(mentions, settings).selectExpr("instance", "concat('context_', kind) AS kind")
+    discovered = salted_join(mentions.where("kind IS NULL").drop("kind"), known, "instance")
+    accepted = mentions.where("kind IS NOT NULL").unionByName(discovered)
+    listed = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind")))
+    return accepted.groupBy("_row").agg(listed.alias("spans"))
+
+
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """Add ``spans``, the personal data in the whole ``text``, and ``redacted``, the text without them.
 
@@ -164,12 +174,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     spans and stays as it is. Repeated rows get equal results and, like any copies, add no support to a pattern.
     ``doc_id`` may be null. Other columns pass through, unless they have one of the new names.
     """
-    mentions = scratch_table(find_mentions(docs))
-    known = discover_identifiers(mentions, settings).selectExpr("instance", "concat('context_', kind) AS kind")
-    discovered = salted_join(mentions.where("kind IS NULL").drop("kind"), known, "instance")
-    accepted = mentions.where("kind IS NOT NULL").unionByName(discovered)
-    listed = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "kind"))).alias("spans")
-    by_row = scratch_table(accepted.groupBy("_row").agg(listed))
+    by_row = _spans_by_row(docs, settings)
     found = docs.drop("spans").withColumn("_row", row_key()).join(by_row, "_row", "left").drop("_row")
     found = found.withColumn("spans", F.coalesce("spans", F.array()))
     return found.withColumn("redacted", redact(F.col("text"), F.col("spans")))

@@ -145,9 +145,8 @@ def fit_line_model(
     verdicts = verdicts.orderBy(F.xxhash64("doc_id"), "bad").limit(max_runs)
     sample = docs.select("doc_id", "text").join(F.broadcast(verdicts), "doc_id")
     width = RUN_LINES * len(PRIOR_WEIGHTS)
-    runs = with_computed(sample, "features array<double>", describe).selectExpr(
-        "doc_id", "bad", f"posexplode(transform(sequence(0, size(features), {width}), i -> slice(features, i + 1, {width})))"
-    )
+    cut = f"posexplode(transform(sequence(0, size(features), {width}), i -> slice(features, i + 1, {width})))"
+    runs = with_computed(sample, "features array<double>", describe).selectExpr("doc_id", "bad", cut)
     runs = runs.where("size(col) > 0").orderBy(F.xxhash64("doc_id", "pos"), "bad").limit(max_runs).toArrow()
 
     values = runs["col"].combine_chunks()
@@ -175,10 +174,12 @@ def judge_quality(docs: DataFrame, model: ChainModel = PRIOR, min_content_share:
         boilerplate = model.decode(lines.matrix(), changes(owners_of(np.diff(lines.offsets))))
         totals = {name: group_sums(counts, lines.offsets) for name, counts in lines.counts.items()}
         share = group_sums(lines.counts["word_chars"] * ~boilerplate, lines.offsets) / totals["word_chars"].clip(1)
-        failed = (totals["n_words"] < MIN_WORDS) | (100 * totals["n_repeat_words"] > MAX_REPEAT_PERCENT * totals["n_words"])
+        repetitive = 100 * totals["n_repeat_words"] > MAX_REPEAT_PERCENT * totals["n_words"]
+        failed = (totals["n_words"] < MIN_WORDS) | repetitive
+        n_marked = group_sums(boilerplate, lines.offsets, np.int64)
         return totals | {
             "base_failed": failed,
-            "boilerplate_lines": list_array(lines.numbers[boilerplate], group_sums(boilerplate, lines.offsets, np.int64)),
+            "boilerplate_lines": list_array(lines.numbers[boilerplate], n_marked),
             "content_share": share,
             "kept": ~failed & (share >= min_content_share),
         }

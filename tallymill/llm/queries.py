@@ -1,5 +1,7 @@
 """Named queries that apply each corpus operator, with its production settings, to a whole table of a dataset."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ from tallymill.sources.dataset import table_path
 # The share of the mixed corpus's tokens that each language should have.
 TARGET_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
+_WORD = r"[^\x20\x09-\x0D]+"
+# The smallest id that each linked id reaches, given ``links`` in both directions.
+_LOWEST_VIEWS = """
+reached AS (SELECT src AS id, src AS other FROM links UNION SELECT id, dst FROM reached JOIN links ON src = other),
+lowest AS (SELECT id, min(other) AS lowest FROM reached GROUP BY id)"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``embeddings`` or ``pages`` with all its columns."""
@@ -72,17 +80,61 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("vec_id", "n_links", "component_id", "kept")
 
 
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id AS id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN v]) AND list_bool_or([x <> 0 FOR x IN v])),
+links AS (
+    SELECT a.id AS src, b.id AS dst FROM usable a JOIN usable b ON a.label = b.label AND len(a.v) = len(b.v)
+    WHERE a.id <> b.id AND list_cosine_similarity(a.v, b.v) >= 0.98),
+{_LOWEST_VIEWS}
+SELECT vec_id, (SELECT count(*) FROM links WHERE src = vec_id) AS n_links, coalesce(lowest, vec_id) AS component_id,
+       component_id = vec_id AS kept
+FROM embeddings LEFT JOIN lowest ON id = vec_id"""
+
+
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
     return jaccard.jaccard_components(read_corpus_table(spark, data_dir, "documents"))
 
 
+SHINGLE_DUPLICATES_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}') AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+    FROM texts WHERE len(w) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id AS src, b.doc_id AS dst FROM sized a JOIN sized b USING (s)
+    GROUP BY src, dst, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
+{_LOWEST_VIEWS}
+SELECT doc_id, count(s) AS n_shingles, coalesce(min(lowest), doc_id) AS component_id
+FROM texts LEFT JOIN shingles USING (doc_id) LEFT JOIN lowest ON id = doc_id GROUP BY doc_id"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that an earlier one has, and a digest of the rest."""
     cleaned = substrings.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{_WORD}') AS w FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(w) - 48)) AS start,
+           unnest([md5(array_to_string(w[i:i + 49], ' ')) FOR i IN range(1, len(w) - 48)]) AS content
+    FROM texts),
+repeats AS (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)),
+kept AS (
+    FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM texts)
+    ANTI JOIN (SELECT doc_id, unnest(range(start, start + 50)) AS place FROM repeats) USING (doc_id, place)),
+rests AS (SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest FROM kept GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed, sha256(coalesce(rest, '')) AS kept_sha256
+FROM texts LEFT JOIN rests USING (doc_id)"""
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, with a line model fitted on the ``labels`` table."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -34,7 +34,8 @@ class ShingleSets(NamedTuple):
             longer = words.counts[short] > place
             whole[longer] = arrays.chain(whole[longer], hashes[words.offsets[short[longer]] + place])
         at = np.searchsorted(owners, short)
-        shingles, owners = np.insert(arrays.gram_hashes(hashes, n_words)[firsts], at, whole), np.insert(owners, at, short)
+        shingles = np.insert(arrays.gram_hashes(hashes, n_words)[firsts], at, whole)
+        owners = np.insert(owners, at, short)
         for one_text in np.split(shingles, np.flatnonzero(changes(owners))):
             one_text.sort()
         different = changes(owners, shingles)
@@ -108,7 +109,8 @@ def count_private(
     n_buckets = max(n_buckets, column.sparkSession.sparkContext.defaultParallelism)
 
     def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shingles, owners in _entries((to_sets(batch[name]) for batch in arrays.small_batches(batches, name)), share):
+        all_sets = (to_sets(batch[name]) for batch in arrays.small_batches(batches, name))
+        for shingles, owners in _entries(all_sets, share):
             shingles, least, greatest = _extreme_owners(shingles, owners)
             several = least != greatest
             shingles, owners = np.append(shingles, shingles[several]), np.append(least, greatest[several])

@@ -126,4 +126,5 @@ def summary(spans: Column, rules: Sequence[Rule]) -> list[Column]:
         return F.size(F.filter(spans, lambda one: one["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     base = listing(F.filter(spans, lambda one: one["rank"] < len(rules)))
-    return [*(count(rule.kind) for rule in rules), F.sha2(base, 256).alias("base_sha256"), listing(spans).alias("spans")]
+    digest = F.sha2(base, 256).alias("base_sha256")
+    return [*(count(rule.kind) for rule in rules), digest, listing(spans).alias("spans")]

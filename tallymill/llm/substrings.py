@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tallymill.llm import arrays
 from tallymill.llm.arrays import Words, chain, changes, gram_hashes, list_sizes, owners_of, ranges, small_batches
 from tallymill.llm.fm_index import FMIndex
-from tallymill.llm.frames import Columns, readable, row_key, save, with_computed
+from tallymill.llm.frames import Columns, readable, row_key, with_computed
 from tallymill.operators.joins import salted_join
-from tallymill.scratch import save_and_measure
+from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
 
 SHARD_WORDS = 400_000
 INTERVALS = "array<struct<start: int, end: int>>"
@@ -57,6 +57,7 @@ def _cut_segments(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
     }
 
 
+@releasing_scratch
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
     """``(_row, start, end, segment)`` for the segments whose anchor is in more than one document."""
 
@@ -66,11 +67,11 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch({"_row": batch["_row"].take(segments.pop("row")), **segments})
 
     key = texts.select("_row").schema.toDDL()
-    segments = save(texts.mapInArrow(cut, f"{key}, start int, end int, anchor bigint, content bigint"))
+    segments = scratch_table(texts.mapInArrow(cut, f"{key}, start int, end int, anchor bigint, content bigint"))
     anchors = segments.groupBy("anchor").agg(F.count("*"), F.expr("min(_row.doc_id) < max(_row.doc_id) AS shared"))
-    anchors = save(anchors.where("shared").drop("shared").toDF("anchor", "n_segments"))
+    anchors = scratch_table(anchors.where("shared").drop("shared").toDF("anchor", "n_segments"))
     shared = salted_join(segments, anchors, "anchor", "left_semi", sizes=anchors)
-    return save(shared.select("_row", "start", "end", F.struct("anchor", "content").alias("segment")))
+    return shared.select("_row", "start", "end", F.struct("anchor", "content").alias("segment"))
 
 
 def _spell_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -122,7 +123,8 @@ def _match_segments(texts: DataFrame, firsts: DataFrame, window: int, shard_word
     anchored = firsts.withColumn("anchor", F.col("segment.anchor"))
     anchors = anchored.groupBy("anchor").agg(F.count("*").alias("n"), F.expr("sum(end - start) AS anchor_words"))
     rivals = salted_join(anchored, anchors.where("n > 1"), "anchor", sizes=anchors.select("anchor", "n"))
-    segments, measured = save_and_measure(_spell_out(texts, rivals), save, words="coalesce(sum(n_words), 0)")
+    segments = _spell_out(texts, rivals)
+    segments, measured = save_and_measure(segments, scratch_table, words="coalesce(sum(n_words), 0)")
 
     fits = F.col("anchor_words") <= shard_words
     n_shards = max(ceil(measured["words"] / shard_words), texts.sparkSession.sparkContext.defaultParallelism)
@@ -133,18 +135,21 @@ def _match_segments(texts: DataFrame, firsts: DataFrame, window: int, shard_word
     return matches.groupBy("segment").agg(F.collect_list(F.struct("start", "end")).alias("matches"))
 
 
+@releasing_scratch
 def _repeated_intervals(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
     """``(_row, _repeats)``: the word intervals, possibly overlapping, that each document shares with earlier ones."""
     texts = docs.where("doc_id IS NOT NULL").select(row_key().alias("_row"), readable())
     shared = _shared_segments(texts, window)
-    firsts = shared.groupBy("segment").agg(F.expr("min(struct(_row, start, end)) AS first"), F.expr("count(*) AS copies"))
-    firsts = save(firsts.select("segment", "first.*", "copies"))
+    earliest = F.expr("min(struct(_row, start, end)) AS first")
+    firsts = shared.groupBy("segment").agg(earliest, F.count("*").alias("copies"))
+    firsts = scratch_table(firsts.select("segment", "first.*", "copies"))
     verdicts = firsts.selectExpr("segment", "_row.doc_id AS first_id")
     verdicts = verdicts.join(_match_segments(texts, firsts, window, shard_words), "segment", "left")
     judged = salted_join(shared, verdicts, "segment", sizes=firsts.select("segment", "copies"))
     shifted = "transform(matches, m -> struct(start + m.start AS start, start + m.end AS end))"
-    repeats = judged.selectExpr("_row", f"explode(if(_row.doc_id > first_id, array(struct(start, end)), {shifted})) AS one")
-    return save(repeats.groupBy("_row").agg(F.collect_set("one").alias("_repeats")))
+    intervals = f"if(_row.doc_id > first_id, array(struct(start, end)), {shifted})"
+    repeats = judged.selectExpr("_row", f"explode({intervals}) AS one")
+    return repeats.groupBy("_row").agg(F.collect_set("one").alias("_repeats"))
 
 
 def _remove(texts: pa.Array, repeats: pa.Array) -> Columns:

@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -50,6 +51,15 @@ def stored(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def assert_equals_sql(df, sql: str, data_dir: str) -> None:
+    """The same columns and rows as DuckDB gives, in any order."""
+    connection = duckdb.connect()
+    for table in ("documents", "embeddings"):
+        connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+    expected = connection.sql(sql)
+    assert (df.columns, sorted(df.collect())) == (expected.columns, sorted(expected.fetchall()))
+
+
 def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The smallest id that each id reaches."""
     groups = {one: {one} for one in ids}

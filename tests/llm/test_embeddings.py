@@ -3,7 +3,7 @@ import pytest
 
 from tallymill.llm import queries
 from tallymill.llm.embeddings import Quantised, embedding_near_duplicates
-from tests.llm.corpora import by_id, components, stored
+from tests.llm.corpora import assert_equals_sql, by_id, components, stored
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -59,4 +59,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_query_equals_brute_force(spark, data_dir):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in stored(data_dir, "embeddings")]
-    assert results(queries.embedding_duplicates(spark, data_dir)) == brute_force(rows)
+    found = queries.embedding_duplicates(spark, data_dir)
+    assert results(found) == brute_force(rows)
+    assert_equals_sql(found, queries.EMBEDDING_DUPLICATES_SQL, data_dir)

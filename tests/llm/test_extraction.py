@@ -94,7 +94,8 @@ def test_odd_pages(spark, trees):
 
 def test_query_returns_the_article_elements(spark, data_dir):
     def article(markup: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", markup)[0])).split())
+        element = re.search("(?s)<article>.*</article>", markup)[0]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", element)).split())
 
     expected = {page["page_id"]: article(page["html"]) for page in stored(data_dir, "pages")}
     rows = by_id(queries.page_texts(spark, data_dir), "page_id")

@@ -8,7 +8,7 @@ from tallymill.llm import partenum, queries
 from tallymill.llm.arrays import mix
 from tallymill.llm.jaccard import drop_near_duplicates, jaccard_components
 from tallymill.llm.shingles import ShingleSets
-from tests.llm.corpora import ODD_TEXTS, by_id, components, edited, frame, prose, stored, words
+from tests.llm.corpora import ODD_TEXTS, assert_equals_sql, by_id, components, edited, frame, prose, stored, words
 
 
 def brute_force(texts: dict, n_words: int = 5, percent: int = 75) -> dict:
@@ -78,4 +78,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_query_equals_brute_force(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(data_dir, "documents")}
-    assert results(queries.shingle_duplicates(spark, data_dir)) == brute_force(texts)
+    found = queries.shingle_duplicates(spark, data_dir)
+    assert results(found) == brute_force(texts)
+    assert_equals_sql(found, queries.SHINGLE_DUPLICATES_SQL, data_dir)

@@ -22,13 +22,13 @@ def test_posteriors_are_sharp_for_pure_texts_and_soft_for_mixed_ones(spark, mode
 
 
 def test_expected_and_drawn_tokens_meet_the_targets(spark, model):
-    domains = ["en"] * 600 + ["de"] * 200 + ["fr"] * 100
+    domains = ["en"] * 6_000 + ["de"] * 2_000 + ["fr"] * 1_000
     texts = [prose(-seed, 20 + seed % 50, domain) for seed, domain in enumerate(domains)]
-    mixture = mix_domains(frame(spark, texts, domain=domains), model, {"en": 1, "de": 1, "fr": 2, "xx": 5}, 20_000)
-    assert mixture.targets == {"de": 5_000, "en": 5_000, "fr": 10_000}
-    assert mixture.expected == pytest.approx(mixture.targets, abs=3)
+    mixture = mix_domains(frame(spark, texts, domain=domains), model, {"en": 1, "de": 1, "fr": 2, "xx": 5}, 200_000)
+    assert mixture.targets == {"de": 50_000, "en": 50_000, "fr": 100_000}
+    assert mixture.expected == pytest.approx(mixture.targets, abs=20)
     drawn = dict(draw_copies(mixture.documents).groupBy("domain").sum("n_tokens").collect())
-    assert drawn == pytest.approx(mixture.targets, rel=0.2)
+    assert drawn == pytest.approx(mixture.targets, rel=0.1)
 
 
 @pytest.mark.parametrize("shares", [(0.25, 0.35, 0.4), (0.0, 0.1, 0.9)])
@@ -69,5 +69,6 @@ def test_without_labels_or_rows_nothing_is_mixed(spark, model):
 
 def test_query_meets_its_target_weights(spark, data_dir):
     rows = queries.domain_mixture(spark, data_dir).toPandas()
-    shares = {name: (rows.rate * rows.n_tokens) @ rows[f"p_{name}"] / rows.n_tokens.sum() for name in queries.TARGET_WEIGHTS}
+    expected = rows.rate * rows.n_tokens / rows.n_tokens.sum()
+    shares = {name: expected @ rows[f"p_{name}"] for name in queries.TARGET_WEIGHTS}
     assert shares == pytest.approx(queries.TARGET_WEIGHTS, abs=1e-3)

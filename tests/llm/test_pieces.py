@@ -26,7 +26,8 @@ def library():
 @pytest.fixture(scope="module")
 def unigram(vocabulary):
     """The same pieces with made-up log probabilities, many of them equal."""
-    return replace(vocabulary, merges=None, scores=np.random.default_rng(0).integers(-40, -20, len(vocabulary.scores)) / 4)
+    scores = np.random.default_rng(0).integers(-40, -20, len(vocabulary.scores)) / 4
+    return replace(vocabulary, merges=None, scores=scores)
 
 
 @pytest.fixture(scope="module")

@@ -38,7 +38,7 @@ def key(seed: int, alphabet: str = BASE64, size: int = 40) -> str:
 
 def test_rule_spans_equal_the_plain_patterns(spark):
     draw = random.Random(0)
-    parts = [*"=: \"'\n😀ſK", "Token", "API_KEY", "apikey", "passwd=", "ecret", "AKIA", "ABCD1234", "0123abcdef45", "x.y"]
+    parts = [*"=: \"'\n😀ſK", *"Token API_KEY apikey passwd= ecret AKIA ABCD1234 0123abcdef45 x.y".split()]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(1500)] + ODD_TEXTS
     found = scan_secrets(frame(spark, texts)).select("doc_id", *spans.summary(F.col("spans"), RULES))
     assert {i: row[1:5] for i, row in by_id(found).items()} == dict(enumerate(map(brute_force, texts)))

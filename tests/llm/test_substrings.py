@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 from tallymill.llm import queries
 from tallymill.llm.fm_index import FMIndex, WaveletTree
 from tallymill.llm.substrings import remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, prose, stored, words
+from tests.llm.corpora import ODD_TEXTS, assert_equals_sql, by_id, edited, frame, prose, stored, words
 
-OWNED = st.lists(st.tuples(st.lists(st.integers(0, 4), min_size=1, max_size=14), st.integers(0, 4)), min_size=1, max_size=7)
+SEQUENCES = st.lists(st.integers(0, 4), min_size=1, max_size=14)
+OWNED = st.lists(st.tuples(SEQUENCES, st.integers(0, 4)), min_size=1, max_size=7)
 
 
 def brute_force(texts: dict, window: int) -> dict:
@@ -82,4 +83,6 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_query_equals_brute_force(spark, data_dir):
     expected = brute_force({row["doc_id"]: row["text"] for row in stored(data_dir, "documents")}, 50)
     digests = {i: (i, n, gone, sha256(text.encode()).hexdigest()) for i, (n, gone, text) in expected.items()}
-    assert by_id(queries.repeated_passages(spark, data_dir)) == digests
+    found = queries.repeated_passages(spark, data_dir)
+    assert by_id(found) == digests
+    assert_equals_sql(found, queries.REPEATED_PASSAGES_SQL, data_dir)
