@@ -1,10 +1,10 @@
 """A link graph laid out once for many passes."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -26,17 +26,24 @@ LOOP_SETTINGS = {
 MIN_CACHED_SIZE = 10_000_000
 
 
+def loop_settings(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Tune the session, for the length of a block, to many like passes over that many rows."""
+    return sql_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, n_rows)})
+
+
 @dataclass(frozen=True)
 class Routes:
     """Each sending ``page`` with the list of its ``receivers``, checkpointed in partitions by page.
 
     An aggregate by page lands in the same partitions. A pass therefore never moves the links: it shuffles only
     its messages, and those after they were added up within each task. The list of a hub is cut into slices that
-    lie in different partitions; ``hubs`` is None if no page needs that.
+    lie in different partitions; ``hubs`` is None if no page needs that. If the links ``carry`` columns, each
+    receiver is a struct that holds them.
     """
 
     lists: DataFrame
     hubs: DataFrame | None
+    carry: Sequence[str] = ()
 
     def meet(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Join each page's row of ``values`` to every slice of its list."""
@@ -45,17 +52,20 @@ class Routes:
         return self.lists.join(values.hint("shuffle_hash"), _list_key(self.hubs), how)
 
     def send(self, values: DataFrame, how: str = "inner", /, **message: str) -> DataFrame:
-        """One row per link: the receiving ``page`` and the ``message``, SQL over the sender's columns.
+        """One row per link: the receiving ``page`` and the ``message``, SQL over the sender's and link's columns.
 
         With ``how="left"`` the pages that have no row in ``values`` send as well.
         """
-        letters = self.meet(values, how).selectExpr("receivers", *(f"{sql} AS {name}" for name, sql in message.items()))
+        parts = [f"{sql} AS {name}" for name, sql in message.items()]
+        if self.carry:
+            return self.meet(values, how).selectExpr("*", "inline(receivers)").selectExpr("receiver AS page", *parts)
+        letters = self.meet(values, how).selectExpr("receivers", *parts)
         return letters.selectExpr("explode(receivers) AS page", *message)
 
     def only(self, senders: DataFrame, partitions: int) -> "Routes":
         """The routes of some pages, in another number of partitions."""
         kept = self.meet(senders.select("page"), "left_semi")
-        return Routes(checkpoint(kept.repartition(partitions, *_list_key(self.hubs))), self.hubs)
+        return replace(self, lists=checkpoint(kept.repartition(partitions, *_list_key(self.hubs))))
 
 
 def _list_key(hubs: DataFrame | None) -> list[str]:
@@ -93,27 +103,28 @@ class LinkGraph:
             self.pages = pages
             self._edges = self._edges.withColumns({end: _as_number(end) for end in ("src", "dst")})
 
-    def routes(self, senders: DataFrame | None = None, backward: bool = False) -> Routes:
-        """Lay out the links, or with ``backward`` their reverse.
+    def routes(self, senders: DataFrame | None = None, backward: bool = False, carry: Sequence[str] = ()) -> Routes:
+        """Lay out the links, or with ``backward`` their reverse, together with the columns that they ``carry``.
 
         ``senders`` are the pages that send, by default all, with any columns that are to be at hand in each pass.
         """
         sender, receiver, degree = ("dst", "src", "n_in") if backward else ("src", "dst", "n_out")
-        links = links_only(self._edges).selectExpr(f"{sender} AS page", f"{receiver} AS receiver")
+        links = links_only(self._edges).selectExpr(f"{sender} AS page", f"{receiver} AS receiver", *carry)
         senders = self.pages.select("page") if senders is None else senders
         if is_hot(self._measured[degree]):
             hubs = checkpoint(hot_keys(self.pages.select("page", degree)))
             # Dealing links out in turn splits even equal ones. Sorting first makes a retry deal the same way.
-            links = links.sortWithinPartitions("page", "receiver").withColumn("turn", F.monotonically_increasing_id())
+            links = links.sortWithinPartitions(links.columns).withColumn("turn", F.monotonically_increasing_id())
             links, senders = in_one_slice(links, "page", hubs, "turn"), in_every_slice(senders, "page", hubs)
         else:
             hubs, senders = None, senders.selectExpr("*", "0 AS _slice")
-        lists = links.groupBy(*_list_key(hubs)).agg(F.expr("collect_list(receiver) AS receivers"))
+        receivers = F.collect_list(F.struct("receiver", *carry) if carry else "receiver")
+        lists = links.groupBy(*_list_key(hubs)).agg(receivers.alias("receivers"))
         complete = senders.join(lists, _list_key(hubs), "left")
         layout = checkpoint(complete.withColumn("receivers", F.expr("coalesce(receivers, array())")))
         if self.size >= MIN_CACHED_SIZE:
             self._cached.append(layout.persist())
-        return Routes(layout, hubs)
+        return Routes(layout, hubs, carry)
 
     def release(self) -> None:
         """Drop the cached layouts."""
@@ -127,8 +138,8 @@ def open_graph(edges: DataFrame, numbered: bool = False) -> Iterator[LinkGraph]:
 
     An algorithm that does not depend on the order of the ids can have the pages ``numbered``.
     """
-    spark, graph = edges.sparkSession, LinkGraph(edges)
-    with sql_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions_for(spark, graph.size)}):
+    graph = LinkGraph(edges)
+    with loop_settings(edges.sparkSession, graph.size):
         if numbered:
             graph.number_pages()
         try:

@@ -8,10 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import files
-from tallymill.graph import pagerank
+from tallymill.graph import bow_tie, communities, components, hits, pagerank, reachability, triangles
 from tallymill.jobs.result import JobResult, compute_and_count
 from tallymill.operators import links
 from tallymill.operators.integrity import require_empty
+from tallymill.scratch import checkpoint, save_and_measure, scratch_table
 from tallymill.sinks.parquet import write_and_count, write_parts
 from tallymill.sinks.text import write_results
 from tallymill.sources.adjacency import kept_lines, parse_adjacency, read_adjacency
@@ -35,6 +36,18 @@ def _analyze(
     return JobResult(table, metrics)
 
 
+def _report_on_graph(
+    spark: SparkSession, input_path: str, output_path: str, algorithm: Callable[[DataFrame], DataFrame]
+) -> JobResult:
+    """Parse a crawl once, run ``algorithm`` on its edges and write all its columns, in page order."""
+    files.require_absent(spark, output_path)
+    lines = parse_adjacency(read_lines(spark, input_path)).drop("line")
+    lines, metrics = save_and_measure(lines, scratch_table, lines="count(*)", skipped_lines="count_if(status != 'ok')")
+    table = algorithm(links.explode_edges(kept_lines(lines), keep_linkless=True))
+    write_results(table, output_path, order=["page"])
+    return JobResult(table, metrics)
+
+
 def _read_edges(spark: SparkSession, input_paths: str) -> DataFrame:
     return links.explode_edges(read_adjacency(spark, split_paths(input_paths), "string"), keep_linkless=True)
 
@@ -71,7 +84,7 @@ def top_linked_pages(
     """Write the n pages with most incoming links, and their counts, to one file."""
     files.require_absent(spark, output_path)
     result = _analyze(spark, input_path, text_ids, lambda crawl: links.top_linked_pages(links.explode_edges(crawl), n))
-    write_results(result.table, output_path, ["page", "n"], order=["position"], single_file=True)
+    write_results(result.table.coalesce(1), output_path, ["page", "n"], order=["position"], single_file=True)
     return result
 
 
@@ -136,6 +149,46 @@ def pagerank_resume(
     return JobResult(ranks)
 
 
+def link_bow_tie(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Write each page's group of mutually reachable pages, its size, and where the page lies from the core."""
+    return _report_on_graph(spark, input_path, output_path, bow_tie.bow_tie)
+
+
+def link_communities(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Write each page's community of densely linked pages, and its size."""
+    return _report_on_graph(spark, input_path, output_path, communities.link_communities)
+
+
+def link_triangles(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Write each page's neighbours, triangles and clustering coefficient."""
+    return _report_on_graph(spark, input_path, output_path, lambda edges: checkpoint(triangles.link_triangles(edges)))
+
+
+def link_components(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Write each page's group of pages that links connect in any direction, and its size."""
+    return _report_on_graph(spark, input_path, output_path, components.link_components)
+
+
+def link_distance(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Write the clicks from the most linked page to each page, and back; nothing where there is no path."""
+    return _report_on_graph(spark, input_path, output_path, reachability.link_distance)
+
+
+def dead_end_pruning(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Write when each page falls if dead ends are removed until none is left; nothing if it stays."""
+    return _report_on_graph(spark, input_path, output_path, reachability.dead_end_pruning)
+
+
+def spider_traps(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Write the pages of the closed groups that absorb rank, each with its group and the group's size."""
+    return _report_on_graph(spark, input_path, output_path, reachability.spider_traps)
+
+
+def hubs_and_authorities(spark: SparkSession, input_path: str, output_path: str, *, k: int = 15) -> JobResult:
+    """Write each page's score as a hub and as an authority after k iterations."""
+    return _report_on_graph(spark, input_path, output_path, lambda edges: hits.hubs_and_authorities(edges, k))
+
+
 def adjacency_load(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Load a crawl into typed tables under the output path.
 

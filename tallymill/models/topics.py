@@ -82,9 +82,11 @@ def label_titles(sequences: DataFrame, weights: DataFrame) -> DataFrame:
     """Return ``(page_id, topic, probability)`` for the ``(page_id, words)`` that have a word of the model."""
     topics = [f"topic_{i}" for i in range(max((len(row.weights) for row in weights.take(1)), default=1))]
     words = sequences.selectExpr("page_id AS page", "explode(array_distinct(words)) AS word")
-    evidence = salted_join(words, weights, "word").withColumns({name: F.col("weights")[i] for i, name in enumerate(topics)})
+    columns = {name: F.col("weights")[i] for i, name in enumerate(topics)}
+    evidence = salted_join(words, weights, "word").withColumns(columns)
     pages = _memberships(_sum_by_page(evidence, topics), topics).withColumn("p", F.array(*topics))
-    return pages.selectExpr("page AS page_id", "int(array_position(p, array_max(p)) - 1) AS topic", "array_max(p) AS probability")
+    topic = "int(array_position(p, array_max(p)) - 1) AS topic"
+    return pages.selectExpr("page AS page_id", topic, "array_max(p) AS probability")
 
 
 def _log_odds(shares: Mapping[str, float]) -> dict[str, str]:
@@ -115,8 +117,10 @@ def _merge_alike(words: DataFrame, shares: Mapping[str, float]) -> tuple[DataFra
     """Add up the counts and shares of alike topics, the most alike first, each topic with one other at most."""
     excess = {name: f"greatest({_excess(name, share)}, 0)" for name, share in shares.items()}
     pairs = list(combinations_with_replacement(shares, 2))
-    products = dict(zip(pairs, words.selectExpr(*(f"coalesce(sum({excess[a]} * {excess[b]}), 0)" for a, b in pairs)).first()))
-    cosines = {(a, b): products[a, b] / (sqrt(products[a, a] * products[b, b]) or 1) for a, b in combinations(shares, 2)}
+    sums = words.selectExpr(*(f"coalesce(sum({excess[a]} * {excess[b]}), 0)" for a, b in pairs))
+    products = dict(zip(pairs, sums.first()))
+    lengths = {name: sqrt(products[name, name]) or 1 for name in shares}
+    cosines = {(a, b): products[a, b] / lengths[a] / lengths[b] for a, b in combinations(shares, 2)}
     merged, untouched = dict(shares), set(shares)
     for a, b in sorted(cosines, key=cosines.get, reverse=True):
         if cosines[a, b] >= SAME_TOPIC and {a, b} <= untouched:

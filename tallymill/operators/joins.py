@@ -81,7 +81,7 @@ def match_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def numbered_copies(counts: DataFrame, n: str = "n") -> DataFrame:
-    """Each row as often as its column ``n`` says, as ``copy`` 1, 2, ... Many copies are made in slices by many tasks."""
+    """Each row as often as its column ``n`` says, as ``copy`` 1, 2, ... A hot row is copied by many tasks."""
     few = counts.where(F.col(n).between(1, ROWS_PER_SLICE)).withColumn("_first", F.lit(1).cast("bigint"))
     firsts = F.expr(f"explode(sequence(1L, `{n}`, {ROWS_PER_SLICE}))")
     many = counts.where(F.col(n) > ROWS_PER_SLICE).withColumn("_first", firsts)

@@ -79,7 +79,8 @@ def _contenders(kinds: DataFrame, leaders: DataFrame, entries: DataFrame) -> Dat
     shelves = checkpoint(entries.groupBy("shelf").count())
     asked = salted_join(asking, shelves.select("shelf.directory", "shelf"), "directory")
     asked = checkpoint(asked.where("shelf.magnitude >= floor(2 * log2(need))").drop("directory"))
-    work = shelves.toDF("shelf", "n").join(asked.groupBy("shelf").count(), "shelf").selectExpr("shelf", "double(n) * count")
+    both_sizes = shelves.toDF("shelf", "n").join(asked.groupBy("shelf").count(), "shelf")
+    work = both_sizes.selectExpr("shelf", "double(n) * count")
     return salted_join(entries, asked, "shelf", sizes=work, salt="hash(related)").where("n_left >= need")
 
 
@@ -93,7 +94,8 @@ def _directory_pairs(listed: DataFrame, k: int) -> DataFrame:
     members = listed.where("to_member").select("page", "signature")
     kinds = checkpoint(members.groupBy("signature").agg(F.min("page").alias("page")))
     targets = top_k_per_group(listed, ["signature"], ["page"], k + 1)
-    entries = targets.selectExpr("page AS related", "size(signature) AS n", "posexplode(signature) AS (place, directory)")
+    places = "posexplode(signature) AS (place, directory)"
+    entries = targets.selectExpr("page AS related", "size(signature) AS n", places)
     shelf = F.expr("struct(directory, floor(2 * log2(n - place)) AS magnitude)")
     entries = checkpoint(entries.withColumns({"n_left": F.expr("n - place"), "shelf": shelf}))
 

@@ -162,3 +162,31 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_page_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the pages that lead to each page within two clicks."""
     return supporters.page_supporters(_edges(spark, data_dir))
+
+
+def link_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of mutually reachable pages in the newest crawl, and where each page lies from the largest."""
+    return jobs.link_bow_tie(spark, table_path(data_dir, "link_lines"), scratch_path(spark, "report")).table
+
+
+def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest crawl divided into communities of densely linked pages."""
+    return jobs.link_communities(spark, table_path(data_dir, "link_lines"), scratch_path(spark, "report")).table
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly the neighbours of each page of the newest crawl are linked with each other."""
+    return jobs.link_triangles(spark, table_path(data_dir, "link_lines"), scratch_path(spark, "report")).table
+
+
+LINK_TRIANGLES_SQL = f"""
+WITH {CRAWL_VIEWS},
+pairs AS (SELECT DISTINCT least(src, dst) AS low, greatest(src, dst) AS high FROM links WHERE src <> dst),
+neighbours AS (SELECT page, count(*) AS n FROM (SELECT unnest([low, high]) AS page FROM pairs) GROUP BY page),
+corners AS (
+    SELECT unnest([a.low, a.high, b.high]) AS page
+    FROM pairs a JOIN pairs b ON a.high = b.low SEMI JOIN pairs c ON c.low = a.low AND c.high = b.high)
+SELECT page, coalesce(n, 0) AS n_neighbours, coalesce(t, 0) AS n_triangles,
+       coalesce(2 * t / (n * (n - 1)), 0) AS clustering
+FROM (SELECT page FROM crawl UNION SELECT dst FROM links)
+LEFT JOIN neighbours USING (page) LEFT JOIN (SELECT page, count(*) AS t FROM corners GROUP BY page) USING (page)"""

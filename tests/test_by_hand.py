@@ -65,7 +65,8 @@ def test_co_visitors(spark):
 
 def test_arrival_peaks(spark):
     times = ["9:00", "9:30", "9:45", "9:59", "14:00", "14:00", "14:29", "23:50"]
-    table = log(spark, *(visit("JO", arrival=f"3/1/2023 {time}") for time in times), visit("AL", arrival="3/2/2023 0:05"))
+    first_day = (visit("JO", arrival=f"3/1/2023 {time}") for time in times)
+    table = log(spark, *first_day, visit("AL", arrival="3/2/2023 0:05"))
     expected = [(date(2023, 3, 1), 8, "3/1 9:30", 3), (date(2023, 3, 2), 1, "3/2 0:05", 1)]
     assert with_clock_times(visits.arrival_peaks(table)) == expected
 
@@ -91,7 +92,8 @@ def test_hosts(spark):
     assert rows(visits.host_top_visitors(table, 2)) == [("KIM LEE", ED, 1, 0.25, 2), ("KIM LEE", JO, 2, 0.5, 1)]
     overall = (3, 50 / 3, 2, 20.0, 1, 10.0)
     by_hour = [("KIM LEE", 9, 2, 20.0, 2, 20.0, 0, 0.0), ("KIM LEE", 10, 1, 10.0, 0, 0.0, 1, 10.0)]
-    assert rows(punctuality.host_punctuality_rollup(table)) == [(None, None, *overall), ("KIM LEE", None, *overall), *by_hour]
+    totals = [(None, None, *overall), ("KIM LEE", None, *overall)]
+    assert rows(punctuality.host_punctuality_rollup(table)) == totals + by_hour
 
 
 def test_spelling_variants(spark):
@@ -117,22 +119,25 @@ def test_tag_export_changes(spark):
 
 
 def test_unanswered_questions_and_answer_distribution(spark):
-    asked = [question(1, "a", score=3), question(2, "a", score=9), question(3, "a", 7, score=20), question(4, "a", score=50)]
+    asked = [question(1, "a", None, 3), question(2, "a", None, 9), question(3, "a", 7, 20), question(4, "a", None, 50)]
     table = post_table(spark, *asked, answer(41, 4))
     assert rows(posts.top_unanswered_questions(table, 1)) == [("a", 2, 9, 1, 2)]
-    assert rows(posts.tag_answer_distribution(posts.question_answer_counts(table))) == [("a", 0, 3, 1, 0.75), ("a", 1, 1, 0, 1.0)]
+    distribution = posts.tag_answer_distribution(posts.question_answer_counts(table))
+    assert rows(distribution) == [("a", 0, 3, 1, 0.75), ("a", 1, 1, 0, 1.0)]
 
 
 def test_link_changes(spark):
     old = edges(spark, (1, 2), (1, 2), (1, 3), (2, 1), (5, 1))
     new = spark.createDataFrame([(1, [2, 4]), (2, []), (7, [1])], "page bigint, links array<bigint>")
-    assert rows(links.link_changes(old, new)) == [(1, 3, "removed"), (1, 4, "added"), (2, 1, "removed"), (7, 1, "added")]
+    expected = [(1, 3, "removed"), (1, 4, "added"), (2, 1, "removed"), (7, 1, "added")]
+    assert rows(links.link_changes(old, new)) == expected
 
 
 def test_mutual_links_and_degrees(spark):
     table = edges(spark, (1, 2), (2, 1), (3, 1), (3, 1), (1, 1), (2, 4), (5, None))
     assert rows(links.mutual_links(table)) == [(1, 2, 1), (2, 1, 1), (4, 1, 0)]
-    assert rows(links.page_degrees(table).where("page IN (1, 4)")) == [(1, 4, 2, 3, 2, 1, True), (4, 1, 0, 1, 0, 0, False)]
+    degrees = links.page_degrees(table).where("page IN (1, 4)")
+    assert rows(degrees) == [(1, 4, 2, 3, 2, 1, True), (4, 1, 0, 1, 0, 0, False)]
     assert rows(links.graph_profile(table)) == [(5, 1, 2, 2, 6, 1, 5, 4, 2)]
     assert rows(links.popularity_rank(table)) == [(1, 4, 4, 1), (2, 1, 2, 2), (3, 0, 0, 2), (4, 1, 2, 2), (5, 0, 0, 2)]
 
@@ -151,7 +156,7 @@ def test_hubs_and_authorities(spark):
 
 
 def test_word_index_pairs_and_popularity(spark):
-    titles = spark.createDataFrame([(1, ["red", "fox", "red"]), (2, ["red", "fox"])], "page_id bigint, words array<string>")
+    titles = spark.createDataFrame([(1, ["red", "fox", "red"]), (2, ["red", "fox"])], ["page_id", "words"])
     index = [("fox", 1, 1, 2, 2), ("fox", 2, 1, 2, 2), ("red", 1, 2, 1, 2), ("red", 2, 1, 1, 2)]
     assert rows(words.word_index(titles)) == index
     assert rows(words.word_pairs(titles)) == [("fox", "red", 1, 2, 3), ("red", "fox", 2, 3, 2)]

@@ -2,15 +2,23 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.errors import OutputExistsError
+from tallymill.graph import spread
+from tallymill.graph.bow_tie import bow_tie
+from tallymill.graph.communities import link_communities
 from tallymill.graph.components import link_components
 from tallymill.graph.reachability import dead_end_pruning, link_distance, spider_traps
 from tallymill.graph.supporters import page_supporters
-from tallymill.sources.dataset import read_table
-from tests.compare import rows
+from tallymill.jobs import links as jobs
+from tallymill.operators.links import explode_edges
+from tallymill.sources.adjacency import read_adjacency
+from tallymill.sources.dataset import read_table, table_path
+from tests.compare import report_lines, rows
 from tests.datasets import odd_tables
 
 
@@ -86,6 +94,79 @@ def test_spider_traps(case):
     assert rows(spider_traps(edges)) == traps
 
 
+def test_a_chain_and_a_ring_of_ten_thousand_pages_take_few_passes(spark, monkeypatch):
+    n, passes, one_pass = 10_000, [], spread._one_pass
+    monkeypatch.setattr(spread, "_one_pass", lambda *arguments: passes.append(1) or one_pass(*arguments))
+    ring = spark.range(n).selectExpr("id AS src", f"(id + 1) % {n} AS dst")
+    edges = ring.union(spark.range(n, 2 * n - 1).selectExpr("id", "id + 1"))
+    on_ring, on_chain = range(n), range(n, 2 * n)
+    assert rows(link_distance(edges)) == [(i, i, -i % n) for i in on_ring] + [(i, None, None) for i in on_chain]
+    assert rows(dead_end_pruning(edges)) == [(i, None) for i in on_ring] + [(i, 2 * n - i) for i in on_chain]
+    assert rows(spider_traps(edges)) == [(i, 0, n) for i in on_ring]
+    assert len(passes) <= 20
+
+
+def test_bow_tie(case):
+    edges = case[0].selectExpr("src + 4 AS src", "dst + 4 AS dst")
+    graph = Graph(edges.collect())
+    groups = {}
+    for page in sorted(graph.pages, key=lambda page: -len(graph.sources[page])):
+        if page not in groups:
+            members = {page}
+            if graph.sources[page] and graph.targets[page]:
+                members = hops_from(page, graph.targets).keys() & hops_from(page, graph.sources).keys()
+            groups.update(dict.fromkeys(members, (min(members), len(members))))
+    core, _ = min(groups.values(), key=lambda group: (-group[1], group[0]))
+    inward, outward = set(hops_from(core, graph.sources)), set(hops_from(core, graph.targets))
+    graph.targets["in"], graph.sources["out"] = inward - outward, outward - inward
+    after, before = set(hops_from("in", graph.targets)), set(hops_from("out", graph.sources))
+    regions = {"core": inward & outward, "in": inward, "out": outward}
+    regions |= {"tube": after & before, "tendril": after | before}
+
+    def region(page: int) -> str:
+        return next((name for name, pages in regions.items() if page in pages), "other")
+
+    assert rows(bow_tie(edges)) == [(page, *groups[page], region(page)) for page in graph.pages]
+
+
+def test_bow_tie_report_when_the_best_connected_page_is_not_in_the_core(spark, text_file, out):
+    crawl = text_file("crawl", "1: 2", "2: 3", "3: 1 5", "4: 1 6 7", "6: 5", "8: 5", "9: 9 9 9 10", "10: 9 7", "x: 1")
+    assert jobs.link_bow_tie(spark, crawl, out).metrics == {"lines": 9, "skipped_lines": 1}
+    regions = ["1 3 core"] * 3 + ["4 1 in", "5 1 out", "6 1 tube", "7 1 tendril", "8 1 tendril"] + ["9 2 other"] * 2
+    assert report_lines(out) == [f"{page} {rest}".replace(" ", "\t") for page, rest in enumerate(regions, 1)]
+    with pytest.raises(OutputExistsError):
+        jobs.link_bow_tie(spark, crawl, out)
+
+
+def test_triangle_report(spark, text_file, out):
+    jobs.link_triangles(spark, text_file("crawl", "1: 1 2 2 3 4", "2: 1 3", "4: 3 5", "6: 6"), out)
+    expected = [f"1 3 2 {2 / 3}", "2 2 1 1.0", f"3 3 2 {2 / 3}", f"4 3 1 {1 / 3}", "5 1 0 0.0", "6 0 0 0.0"]
+    assert report_lines(out) == [line.replace(" ", "\t") for line in expected]
+
+
+def test_cliques_in_a_ring_are_communities(spark, tiny_slices):
+    cliques = [pair for first in range(0, 24, 6) for pair in combinations(range(first, first + 6), 2)]
+    edges = spark.createDataFrame(cliques + path(0, 6, 12, 18, 0) + [(30, 30), (31, None)], "src bigint, dst bigint")
+    expected = [(page, page - page % 6, 6) for page in range(24)] + [(30, 30, 1), (31, 31, 1)]
+    assert rows(link_communities(edges)) == expected
+
+
+def test_communities_of_the_generated_crawl_are_connected_and_modular(spark, data_dir, out):
+    crawl = table_path(data_dir, "link_lines")
+    found = rows(jobs.link_communities(spark, crawl, out).table)
+    graph = Graph(explode_edges(read_adjacency(spark, crawl), keep_linkless=True).collect())
+    community = {page: name for page, name, _ in found}
+    assert list(community) == graph.pages and len(report_lines(out)) == len(found)
+    pairs = {(min(link), max(link)) for link in graph.links if link[0] != link[1]}
+    inner = Graph([(a, b) for a, b in pairs if community[a] == community[b]])
+    for name, size in {row[1:] for row in found}:
+        members = hops_from(name, inner.targets, inner.sources)
+        assert (min(members), len(members)) == (name, size)
+    volumes = Counter(community[page] for pair in pairs for page in pair)
+    modularity = len(inner.links) / len(pairs) - sum((volume / 2 / len(pairs)) ** 2 for volume in volumes.values())
+    assert modularity > 0.2
+
+
 def test_components(case):
     edges, graph = case
     found = {}

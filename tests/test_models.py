@@ -49,7 +49,8 @@ def test_delay_model_beats_the_median(spark, data_dir, out):
 def test_the_delay_model_learns_from_long_delays_and_shrugs_off_wrong_dates(spark, tmp_path, out):
     # Made-up bookings: at nine everyone is four hours late, at two ten minutes, and a few arrive in another century.
     times = [("9:00", "3/5/2023 13:00"), ("14:00", "3/5/2023 14:10")] * 300 + [("14:00", "3/5/1923 14:10")] * 20
-    log = [(i, "A", "B", "", came, "3/1/2023 8:00", f"3/5/2023 {due}", "C", "D", None) for i, (due, came) in enumerate(times)]
+    made = "3/1/2023 8:00"
+    log = [(i, "A", "B", "", came, made, f"3/5/2023 {due}", "C", "D", None) for i, (due, came) in enumerate(times)]
     scored = jobs.arrival_delay_model(spark, write_rows(tmp_path / "log", "visitor_log", log), out).table
     assert [row[-1] for row in rows(scored)[:2]] == pytest.approx([240, 10], abs=3)
 

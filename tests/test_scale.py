@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tallymill import scratch
 from tallymill.cli import QUERIES
 from tallymill.errors import JobError
+from tallymill.graph import spread
+from tallymill.graph.components import link_components
 from tallymill.graph.link_graph import open_graph
 from tallymill.operators import joins, medians
 from tallymill.operators.ranking import with_position
-from tallymill.session import MAX_TASK_ROWS, partitions_for, sql_settings
+from tallymill.session import MAX_PARTITIONS_SETTING, MAX_TASK_ROWS, partitions_for, sql_settings
 from tests.compare import assert_matches_sql, rows
 from tests.test_queries import SQL
 
@@ -84,6 +86,31 @@ def test_a_pass_over_the_graph_never_shuffles_the_links(spark, monkeypatch, tiny
     assert not routes.lists.is_cached
 
 
+def test_spreading_shuffles_only_the_messages_of_changed_pages(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.session.MAX_TASK_ROWS", 50)
+    rule = spread.Rule({"lowest": "lowest"}, {"lowest": "min(lowest)"}, "min(lowest) < max(lowest)", "false")
+    with open_graph(spark.range(100).selectExpr("id AS src", "id + 1 AS dst")) as graph:
+        start = graph.pages.selectExpr("page", "page AS lowest", "page = 0 AS changed", "n_out AS degree")
+        text = plan(spread._one_pass(graph.routes(), scratch.checkpoint(start.repartition("page")), rule))
+    above, below = text.split("Exchange hashpartitioning")
+    assert "Union" in above and "Filter changed" in below
+
+
+def test_a_function_releases_its_scratch_tables_but_not_its_result(spark):
+    def tables() -> set[Path]:
+        return set(Path(scratch.shared_folder(spark).removeprefix("file:")).glob("table-*"))
+
+    earlier, before = scratch.scratch_table(spark.range(9).selectExpr("id AS src", "id + 1 AS dst")), tables()
+    found = link_components(earlier)
+    assert len(tables() - before) == 1 and (found.count(), earlier.count()) == (10, 9)
+
+
+def test_many_copies_of_a_row_are_numbered_in_slices(spark, tiny_slices):
+    copies = joins.numbered_copies(spark.createDataFrame([("a", 0), ("b", 3), ("c", 50)], "key string, n bigint"))
+    assert rows(copies) == [("b", i + 1) for i in range(3)] + [("c", i + 1) for i in range(50)]
+    assert largest_share(copies) < 0.4
+
+
 def test_session_settings_come_back_after_a_failed_loop(spark):
     before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), open_graph(spark.range(2).selectExpr("id AS src", "id AS dst")):
@@ -94,6 +121,8 @@ def test_session_settings_come_back_after_a_failed_loop(spark):
 def test_loop_partitions_grow_with_the_data(spark):
     assert partitions_for(spark, 0) == 1
     assert partitions_for(spark, 50_000 * MAX_TASK_ROWS) == 50_000
+    with sql_settings(spark, {MAX_PARTITIONS_SETTING: 900_000}):
+        assert partitions_for(spark, 1_000_000 * MAX_TASK_ROWS) == 900_000
 
 
 def test_rows_are_numbered_without_meeting_in_one_task(spark, like_a_cluster):
