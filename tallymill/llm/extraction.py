@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import dom
 from tallymill.llm.boosting import Tree, fit_trees, log_odds
 from tallymill.llm.dom_features import Nodes
-from tallymill.llm.frames import Columns, readable, with_computed
+from tallymill.llm.frames import Columns, readable, training_sample, with_computed
 from tallymill.llm.layouts import Layout
 
 
@@ -43,7 +43,8 @@ def fit_extractor(
     """
     truth = F.col(main_text) if main_text else F.lit(None).cast("string")
     rows = pages.where(F.octet_length("html") <= max_sample_bytes).select(readable("html"), truth.alias("truth"))
-    sample = rows.withColumn("draw", F.xxhash64("html")).orderBy(F.isnull("truth"), "draw").take(sample_pages)
+    drawn = training_sample(rows.withColumn("unknown", F.isnull("truth")), "html", "unknown", sample_pages)
+    sample = drawn.orderBy("unknown", F.xxhash64("html")).take(sample_pages)
     labelled = [(row["html"], row["truth"]) for row in sample]
     labelled += [(layout.html, layout.main_text) for layout in map(Layout, range(generated_pages))]
     return fit_trees(*_examples(*zip(*labelled)))
