@@ -34,7 +34,7 @@ def fit_extractor(
     main_text: str | None = None,
     sample_pages: int = 200,
     max_sample_bytes: int = 200_000,
-    generated_pages: int = 1_200,
+    generated_pages: int = 2_000,
 ) -> list[Tree]:
     """Fit the node model on a sample of ``html`` and on ``generated_pages`` random layouts.
 

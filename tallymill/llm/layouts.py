@@ -14,7 +14,12 @@ SEMANTIC_TAGS = {cue: tag for tag, cue in reversed(dom.TAG_CUES.items())}
 # Ways to mark up a part of a page, with their relative frequencies.
 FRAMES = {"{}": 12, "<div>{}</div>": 6, "<form>{}</form>": 1, '<div class="has-sidebar">{}</div>': 1}
 BRANDS = {"<div>{}</div>": 4, "<h1>{}</h1>": 1, '<h1><a href="/">{}</a></h1>': 1}
-TWO_COLUMNS = {"{}{}": 6, "<div>{}{}</div>": 3, "<table><tr><td>{}<td>{}</table>": 1}
+GRIDS = {
+    "{}{}{}{}": 10,
+    "{}<div>{}{}</div>{}": 6,
+    "{}<table><tr><td>{}<td>{}</table>{}": 1,
+    "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>": 3,
+}
 PARAGRAPHS = {"<p>{}</p>": 14, "<div>{}</div>": 3, "{}<br><br>": 2, "<div><p>{}</p></div>": 1}
 QUOTATIONS = {"<blockquote><p>{}</p></blockquote>": 1, "<blockquote>{}</blockquote>": 1, "<pre>{}</pre>": 1}
 
@@ -118,7 +123,7 @@ class Layout:
                 return paragraph.format(self._main(5, 200))
 
     def _article(self, bare: bool = False) -> str:
-        tag = self._random.choices(["h1", "h2", ""], [8, 1, 1])[0]
+        tag = self._random.choices(["h1", "h2", ""], [7, 2, 1])[0]
         headline = f"<{tag}>{self._main(1, 14)}</{tag}>" if tag else ""
         paragraph = self._pick(PARAGRAPHS)
         sections = []
@@ -148,12 +153,14 @@ class Layout:
         top += maybe(0.7, self._box(dom.NAVIGATION, self._links(2))) + maybe(0.3, self._insert())
         teaser = self._box(dom.ARTICLE, f'<h3><a href="/">{self._words(3, 9)}</a></h3>{self._blurb()}')
         side = self._heading() + maybe(0.5, self._blurb(80)) + maybe(0.8, self._links(9)) + maybe(0.2, teaser)
-        centre = self._article() if self._chance(0.96) else ""
-        centre += maybe(0.2, self._insert()) + maybe(0.45, self._comments())
-        centre = self._box(dom.CONTENT, centre) if self._chance(0.5) else centre
-        columns = [centre, maybe(0.6, self._box(dom.ASIDE, side))]
+        footer, grid = maybe(0.4, self._links(3)) + self._blurb(), self._pick(GRIDS)
+        cells_are_boxes = grid.startswith("<table>") and self._chance(0.6)
+        centre = self._article(bare=cells_are_boxes) if self._chance(0.96) else ""
+        if not cells_are_boxes:
+            centre += maybe(0.2, self._insert()) + maybe(0.45, self._comments())
+            centre = self._box(dom.CONTENT, centre) if self._chance(0.5) else centre
+            side, footer = self._box(dom.ASIDE, side), self._box(dom.FOOTER, footer)
+        columns = [centre, maybe(0.6, side)]
         self._random.shuffle(columns)
-        middle = self._pick(TWO_COLUMNS).format(*columns)
-        footer = self._box(dom.FOOTER, maybe(0.4, self._links(3)) + self._blurb())
         bottom = maybe(0.85, footer) + maybe(0.2, self._insert())
-        return self._pick(FRAMES).format(top + middle + bottom)
+        return self._pick(FRAMES).format(grid.format(top, *columns, bottom))
