@@ -53,6 +53,8 @@ CANDIDATE = Rule(
     r"|(?=[A-Za-z_.+-]*+[0-9@])[\w@]++(?:[.:+-]{1,2}[\w@]++)*+)",
     _is_identifier,
 )
+# A shorter candidate may recur in other texts by chance, so what is learnt about it holds only within its text.
+DISTINCTIVE_LENGTH = 9
 # Every rule and candidate needs one of these characters.
 TELLTALE = r"[0-9@\[(]"
 
@@ -91,10 +93,17 @@ def _patterns(mention: Column) -> Column:
     return F.array_compact(let(words(before), lambda left: let(words(after), lambda right: build(left, right))))
 
 
+def _instance(value: Column, kind: Column, text_hash: Column) -> Column:
+    """The identifier without case and punctuation, except that the dots of an IP address matter."""
+    plain = F.lower(F.regexp_replace(value, r"[^\w@]", ""))
+    ambiguous = kind.isNull() & (F.length(plain) < DISTINCTIVE_LENGTH)
+    return F.when(kind == "ip", value).when(ambiguous, F.concat_ws("#", plain, text_hash)).otherwise(plain)
+
+
 def find_mentions(docs: DataFrame) -> DataFrame:
     """``(_row, start, end, rank, kind, instance, patterns)``: the rules' matches, and the candidates clear of them.
 
-    A candidate's ``kind`` is null. ``instance`` is the identifier without case and punctuation.
+    A candidate's ``kind`` is null. Mentions of one identifier share their ``instance``.
     """
 
     def of_rule(rank: int, rule: Rule) -> Column:
@@ -102,13 +111,14 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     found = F.concat(*(of_rule(rank, rule) for rank, rule in enumerate((*RULES, CANDIDATE))))
     texts = docs.select(row_key().alias("_row"), F.col("text").cast("string")).where(F.col("text").rlike(TELLTALE))
+    kind = F.get(F.lit([rule.kind for rule in RULES]), F.col("m.rank"))
     mentions = texts.select("_row", F.explode(found).alias("m")).select(
         "_row",
         "m.start",
         "m.end",
         "m.rank",
-        F.get(F.lit([rule.kind for rule in RULES]), F.col("m.rank")).alias("kind"),
-        F.lower(F.regexp_replace("m.value", r"[^\w@]", "")).alias("instance"),
+        kind.alias("kind"),
+        _instance(F.col("m.value"), kind, F.col("_row.text_hash")).alias("instance"),
         _patterns(F.col("m")).alias("patterns"),
     )
     in_text = Window.partitionBy("_row")

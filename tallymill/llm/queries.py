@@ -14,7 +14,7 @@ from tallymill.llm import (
     pieces,
     pii,
     quality,
-    secrets,
+    secret_scan,
     spans,
     substrings,
 )
@@ -70,8 +70,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds assigned credentials, access keys, long hex strings and other random strings."""
-    found = secrets.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
-    return found.select("doc_id", *spans.summary(F.col("spans"), secrets.RULES))
+    found = secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *spans.summary(F.col("spans"), secret_scan.RULES))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

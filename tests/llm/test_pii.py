@@ -52,7 +52,9 @@ def test_patterns_discover_identifiers_that_no_rule_matches_and_then_further_pat
     texts += [f"Call me at: {number}." for number in local] + [f"{prose(n, 3)} Direct line {n}" for n in local]
     texts += ["direct line 555.777.1234", "seen alone 555 777 1234"]
     texts += [f"order number 77001{i}" for i in range(9)] + ["order number +1 202 555 0100"] * 20
+    texts += ["call me at 55-1234", "we sold 551234", "host 192.168.100.200", "and 192168100200 more"]
     rows = by_id(find_personal_data(frame(spark, texts)))
+    assert [len(rows[i].spans) for i in range(77, 81)] == [1, 0, 1, 0]
     assert rows[30].redacted == "Call me at: [CONTEXT_PHONE]."
     assert [rows[i].redacted for i in (46, 47)] == ["direct line [CONTEXT_PHONE]", "seen alone [CONTEXT_PHONE]"]
     assert not any(rows[i].spans for i in range(48, 57))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import queries, spans
-from tallymill.llm.secrets import ALLOW_LIST, RULES, WINDOW, peak_entropy, scan_secrets
+from tallymill.llm.secret_scan import ALLOW_LIST, RULES, WINDOW, peak_entropy, scan_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, listing, prose, stored
 
 PLAIN_RULES = {
