@@ -44,11 +44,16 @@ def with_position(df: DataFrame, order: Order) -> DataFrame:
     """
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranges = checkpoint(sort_by_key(df, order).withColumns(places))
+    sizes = ranges.groupBy("_range").agg(F.count("*"), F.max("_serial"))
+    shifts, n_so_far = {}, 0
     # One row per shuffle partition.
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("n"), F.max("_serial").alias("last_serial"))
-    shifts = sizes.select("_range", (F.sum("n").over(Window.orderBy("_range")) - F.col("last_serial")).alias("_shift"))
-    position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return ranges.join(F.broadcast(shifts), "_range").select(*df.columns, position)
+    for number, n_rows, last_serial in sorted(sizes.collect()):
+        n_so_far += n_rows
+        shifts[number] = n_so_far - last_serial
+    # One text is far cheaper to hand to Spark than a literal for each of many ranges.
+    listed = ",".join(str(shifts.get(number, 0)) for number in range(max(shifts, default=0) + 1))
+    shift = F.split(F.lit(listed), ",").cast("array<bigint>")[F.col("_range")]
+    return ranges.select(*df.columns, (F.col("_serial") + shift).alias("position"))
 
 
 def count_standings(counts: DataFrame, column: str = "n") -> DataFrame:
