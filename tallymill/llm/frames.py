@@ -15,6 +15,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # The most classes that a model is fitted for.
 MAX_LABELS = 1_000
+# The 64-bit words of a join filter.
+FILTER_WORDS = 1 << 20
 
 
 def with_computed(
@@ -57,6 +59,17 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """An inner join in which most rows without a partner are dropped before the shuffle, by a bitmap of the keys.
+
+    The bitmap has at most ``FILTER_WORDS`` rows. With too many keys it lets everything pass, and the join decides.
+    """
+    word, bit = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.expr(f"shiftleft(1L, hash(`{key}`))")
+    bitmap = few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), marked, "left_semi").join(few, key)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in ``[0, 1)`` that looks random but depends only on the columns, so a retry draws the same."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.graph.components import link_components
 from tallymill.llm import partenum
 from tallymill.llm.arrays import group_sums, offsets_of, small_batches, unite
-from tallymill.llm.frames import Columns, readable, with_computed
+from tallymill.llm.frames import Columns, join_few, readable, with_computed
 from tallymill.llm.shingles import ShingleSets, count_private
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
@@ -50,7 +50,7 @@ def _suspects(texts: DataFrame, classes: DataFrame, n_shingles: int, n_words: in
     share = min(1.0, SCREEN_MARGIN * max(100 - percent, 1) / 100)
     private = count_private(texts.select(readable()), shingle, n_shingles, share)
     screened = scratch_table(_possible(classes, private, percent))
-    sets = with_computed(texts.join(screened, "doc_id"), "own_hash bigint, shingles array<bigint>", spell_out)
+    sets = with_computed(join_few(texts, screened, "doc_id"), "own_hash bigint, shingles array<bigint>", spell_out)
     sets = sets.where("own_hash = set_hash").select("doc_id", "set_hash", "size", "shingles")
     sets, measured = save_and_measure(sets, scratch_table, shingles="coalesce(sum(size), 0)")
     private = count_private(sets.select("shingles"), ShingleSets.of_lists, measured["shingles"])
@@ -97,17 +97,17 @@ def _venue_members(sets: DataFrame, stars: DataFrame, percent: int) -> DataFrame
     with the same first set form one venue, so that two sets do not meet once for every signature that they share.
     """
     placed = sets.join(stars.withColumnRenamed("page", "doc_id"), "doc_id", "left")
-    placed = scratch_table(placed.withColumn("component", F.coalesce("component", "doc_id")))
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     venue = "if(min(component) < max(component), min(doc_id), NULL) AS venue"
     spread = ["count(*) AS n_sets", "min(size) AS smallest", venue]
     spanning = _signatures(placed, percent, "size", "component").groupBy("signature").agg(*map(F.expr, spread))
     spanning = scratch_table(spanning.where("venue IS NOT NULL"))
 
-    signed = _signatures(placed, percent, "size", "reach", "component")
+    signed = _signatures(sets, percent, "reach")
     counted = salted_join(signed, spanning, "signature", sizes=spanning.select("signature", "n_sets"))
     commonness = F.dense_rank().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("n_sets"), "signature"))
     needed = counted.withColumn("commonness", commonness).where("commonness > spare AND reach >= smallest")
-    return needed.select("venue", "doc_id", "size", "component").distinct()
+    return needed.select("venue", "doc_id").distinct().join(placed.select("doc_id", "size", "component"), "doc_id")
 
 
 def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
