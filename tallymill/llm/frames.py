@@ -59,15 +59,18 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """An inner join in which most rows without a partner are dropped before the shuffle, by a bitmap of the keys.
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left`` join in which a bitmap of the keys spares most rows without a partner the shuffle.
 
     The bitmap has at most ``FILTER_WORDS`` rows. With too many keys it lets everything pass, and the join decides.
     """
     word, bit = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.expr(f"shiftleft(1L, hash(`{key}`))")
     bitmap = few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), marked, "left_semi").join(few, key)
+    joined = rows.join(F.broadcast(bitmap), marked, "left_semi").join(few, key, how)
+    if how == "inner":
+        return joined
+    return rows.join(F.broadcast(bitmap), marked, "left_anti").unionByName(joined, allowMissingColumns=True)
 
 
 def uniform(*columns: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import arrays
 from tallymill.llm.arrays import Words, chain, changes, gram_hashes, list_sizes, owners_of, ranges, small_batches
 from tallymill.llm.fm_index import FMIndex
-from tallymill.llm.frames import Columns, readable, row_key, with_computed
+from tallymill.llm.frames import Columns, join_few, readable, row_key, with_computed
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
 
@@ -84,7 +84,8 @@ def _spell_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         return {"excerpts": arrays.list_array(words.join(chosen, ends - starts), counts)}
 
     places = wanted.groupBy("_row").agg(F.expr("collect_list(struct(start, end, segment, anchor_words)) AS places"))
-    spelled = with_computed(texts.join(places, "_row"), "excerpts array<string>", excerpts, others=["places"])
+    marked = join_few(texts, scratch_table(places), "_row")
+    spelled = with_computed(marked, "excerpts array<string>", excerpts, others=["places"])
     return spelled.selectExpr("_row.doc_id", "inline(arrays_zip(places, excerpts))").selectExpr(
         "doc_id", "places.segment", "places.end - places.start AS n_words", "places.anchor_words", "excerpts AS text"
     )
@@ -180,6 +181,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
     words nor costs another row any. Other columns pass through, unless they have one of the new names.
     """
     repeats = _repeated_intervals(docs, window, shard_words)
-    marked = docs.drop("_repeats").withColumn("_row", row_key()).join(repeats, "_row", "left")
+    marked = join_few(docs.drop("_repeats").withColumn("_row", row_key()), repeats, "_row", "left")
     schema = f"n_words bigint, n_removed bigint, removed {INTERVALS}, kept_text string"
     return with_computed(marked, schema, _remove, others=["_repeats"]).drop("_row", "_repeats")
