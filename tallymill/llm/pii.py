@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import row_key
+from tallymill.llm.frames import join_few, row_key
 from tallymill.llm.spans import Rule, let, redact
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
@@ -185,6 +185,6 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     ``doc_id`` may be null. Other columns pass through, unless they have one of the new names.
     """
     by_row = _spans_by_row(docs, settings)
-    found = docs.drop("spans").withColumn("_row", row_key()).join(by_row, "_row", "left").drop("_row")
+    found = join_few(docs.drop("spans").withColumn("_row", row_key()), by_row, "_row", "left").drop("_row")
     found = found.withColumn("spans", F.coalesce("spans", F.array()))
     return found.withColumn("redacted", redact(F.col("text"), F.col("spans")))
