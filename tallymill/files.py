@@ -43,11 +43,11 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise OutputExistsError(f"{path} already exists")
 
 
-def last_name(spark: SparkSession, folder: str, suffix: str = "") -> str | None:
-    """The greatest name inside ``folder`` that ends in ``suffix``, if there is one."""
-    file_system, pattern = _locate(spark, join(folder, f"*{suffix}"))
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name inside ``folder`` that matches a glob, if there is one."""
+    file_system, location = _locate(spark, join(folder, pattern))
     # The matches come sorted, so only one of a long listing has to be fetched from the JVM.
-    matches = file_system.globStatus(pattern)
+    matches = file_system.globStatus(location)
     return matches[-1].getPath().getName() if matches else None
 
 

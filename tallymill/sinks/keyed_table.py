@@ -94,8 +94,8 @@ class KeyedTable:
     def _newest_number(self) -> int:
         """Versions are filed by the thousand, so that finding the newest never lists them all."""
         versions = files.join(self.path, "versions")
-        last = int(files.last_name(self.spark, versions) or 0)
-        newest = files.last_name(self.spark, files.join(versions, f"{last:07d}"), ".json")
+        last = int(files.last_name(self.spark, versions, "[0-9]" * 7) or 0)
+        newest = files.last_name(self.spark, files.join(versions, f"{last:07d}"), "*.json")
         return int(newest.removesuffix(".json")) if newest else max(0, last * VERSIONS_PER_FOLDER - 1)
 
     def _version_path(self, number: int) -> str:

@@ -13,8 +13,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "4g",
-        # Tiny inputs run faster with small memory pages and without the optimising compiler.
+        # Tiny inputs run faster with small memory pages, with generated code reused, and without the optimising compiler.
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": 2_000,
+        "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.artifact.isolation.enabled": False,
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("tests", "local[*]", settings)

@@ -111,9 +111,8 @@ def crawl_with_directories(folder: Path) -> str:
     return write_dataset(folder, {"link_lines": lines, "league_lines": [(str(page),) for page in range(0, 90, 2)]})
 
 
-@pytest.mark.parametrize("max_directories", [2, related.MAX_DIRECTORIES])
-def test_related_pages_stay_exact_beside_directories(spark, tmp_path, monkeypatch, max_directories):
-    monkeypatch.setattr(related, "DIRECTORY_PAIRS", 30)
-    monkeypatch.setattr(related, "MAX_DIRECTORIES", max_directories)
+@pytest.mark.parametrize("ordinary_members", [1, 4])
+def test_related_pages_stay_exact_beside_directories(spark, tmp_path, monkeypatch, ordinary_members):
+    monkeypatch.setattr(related, "ORDINARY_MEMBERS", ordinary_members)
     folder = crawl_with_directories(tmp_path)
     assert_matches_sql(queries.league_related_pages(spark, folder), queries.LEAGUE_RELATED_PAGES_SQL, folder)

@@ -92,7 +92,7 @@ def test_a_half_written_iteration_is_ignored(spark, out):
     # Made up for the test: what a run leaves behind if it dies while saving.
     (Path(out) / "data/0000000002-broken").mkdir()
     (Path(out) / "data/0000000002-broken/part-0.parquet").write_text("PAR1")
-    (Path(out) / "versions/0000000002.json.draft-0").write_text('{"key": ["pa')
+    (Path(out) / "versions/0000000/0000000002.json.draft-0").write_text('{"key": ["pa')
     assert ranks_of(pagerank.pagerank_resumable(edges, out, k=2))["C"] == pytest.approx(51 / 100)
 
 
