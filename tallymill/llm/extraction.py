@@ -13,6 +13,9 @@ from tallymill.llm.dom_features import Nodes
 from tallymill.llm.frames import Columns, readable, training_sample, with_computed
 from tallymill.llm.layouts import Layout
 
+# Log odds against a node that its markup calls furniture, on top of the trees, which are unsure of unusual pages.
+MARKUP_EVIDENCE = 6.0
+
 
 def _examples(pages: Sequence[str], main_texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of the nodes. A node is positive if it is, or contains, a run of main text.
@@ -53,7 +56,8 @@ def fit_extractor(
 def main_blocks(trees: list[Tree], pages: Sequence[str | None]) -> list[list[str]]:
     """The runs of main text of each page, in page order."""
     nodes = Nodes(pages)
-    chosen = np.flatnonzero(nodes.decode(log_odds(trees, nodes.features())) & nodes.is_text)
+    scores = log_odds(trees, nodes.features()) - MARKUP_EVIDENCE * nodes.furniture()
+    chosen = np.flatnonzero(nodes.decode(scores) & nodes.is_text)
     blocks = [[] for _ in pages]
     for node, page in zip(chosen.tolist(), nodes.pages[chosen].tolist()):
         blocks[page].append(nodes.texts[node])

@@ -32,7 +32,8 @@ class Layout:
         self._filler = ["".join(self._random.choices(string.ascii_lowercase, k=3 + i % 7)) for i in range(40)]
         self._tagged, self._named = self._random.choice([(0.9, 0.9), (0.5, 0.8), (0.0, 1.0), (0.0, 0.5), (0.0, 0.0)])
         self._blocks: list[str] = []
-        self.html = self._page()
+        n_wrappers = self._random.choice([0, 0, 0, 1, 3, 8])
+        self.html = "<div>" * n_wrappers + self._page() + "</div>" * n_wrappers
         self.main_text = " ".join(self._blocks)
 
     def _chance(self, probability: float) -> bool:

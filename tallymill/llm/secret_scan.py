@@ -35,7 +35,7 @@ ALLOW_LIST = (
     r"(?i)abcdefgh|01234567|12345678|qwertyui",  # alphabets
     r"^(?:[a-z+/_-]++|[A-Z+/_-]++|[0-9+/_-]++)=*$",  # words in one case, and numbers
     r"^[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9])[0-9]*+(?:[+/_-]++|$))++$",  # paths and slugs
-    r"^(?:[A-Z]{0,5}[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|[/_-])++[A-Z]{0,4}[0-9]{0,4}=*$",  # names in camel case
+    r"^(?:[A-Z]{0,5}[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|[/_-])++[A-Z]{0,4}[0-9]{0,4}=*$",  # names in camel case
 )
 # What precedes embedded files.
 ALLOWED_AFTER = r"base64,$"
