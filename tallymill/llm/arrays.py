@@ -90,7 +90,14 @@ def row_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the ``row_slices`` of one column."""
-    return (batch[rows] for batch in batches for rows in row_slices(batch[column]))
+    for batch in batches:
+        release_memory()
+        yield from (batch[rows] for rows in row_slices(batch[column]))
+
+
+def release_memory() -> None:
+    """Hand Arrow's freed memory back to the system. It would otherwise lie idle beside what numpy needs."""
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallymill.llm.arrays import SLICE_BYTES, row_slices
+from tallymill.llm.arrays import SLICE_BYTES, release_memory, row_slices
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -41,6 +41,7 @@ def with_computed(
             computed = compute(*(column[rows] for column in inputs))
             columns = [pa.array(computed[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(columns, fields=arrow_fields))
+            release_memory()
         return pa.concat_arrays(parts)
 
     # The optimiser would otherwise copy the call into every later filter on its result.
