@@ -196,5 +196,6 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, percent: int = 75) ->
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:
     """Keep, with all their columns, the rows with the smallest id of each of the ``jaccard_components``."""
-    later = jaccard_components(docs, n_words, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+    later = jaccard_components(docs, n_words, percent).where("doc_id != component_id")
+    marked = join_few(docs, later.selectExpr("doc_id", "true AS _later"), "doc_id", "left")
+    return marked.where("_later IS NULL").drop("_later")
