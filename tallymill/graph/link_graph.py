@@ -99,9 +99,11 @@ class LinkGraph:
         if self.pages.schema["page"].dataType != StringType():
             return
         pages = self.pages.withColumn("page", _as_number("name"))
-        if pages.where("page < 0").selectExpr("count(*) = count(DISTINCT page)").first()[0]:
-            self.pages = pages
-            self._edges = self._edges.withColumns({end: _as_number(end) for end in ("src", "dst")})
+        n_hashed, n_hashes = pages.where("page < 0").selectExpr("count(*)", "count(DISTINCT page)").first()
+        if n_hashed == n_hashes:
+            # Where all ids are plain numbers, no end of a link has to be tested again.
+            numbers = {end: _as_number(end) if n_hashed else F.col(end).cast("bigint") for end in ("src", "dst")}
+            self.pages, self._edges = pages, self._edges.withColumns(numbers)
 
     def routes(self, senders: DataFrame | None = None, backward: bool = False, carry: Sequence[str] = ()) -> Routes:
         """Lay out the links, or with ``backward`` their reverse, together with the columns that they ``carry``.

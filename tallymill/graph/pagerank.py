@@ -44,16 +44,16 @@ def _iterate(routes: Routes, ranks: DataFrame, rank_sql: str, iterations: int) -
 
 
 def _routes(graph: LinkGraph, weights: DataFrame) -> Routes:
-    return graph.routes(weights.where("n_out > 0").drop("name"))
+    return graph.routes(weights.where("n_out > 0").drop("name", "n_in"))
 
 
 def _even_weights(graph: LinkGraph, n: int | None = None) -> DataFrame:
-    return graph.pages.selectExpr("page", "name", "n_out", f"1D / {n or graph.n_pages or 1} AS weight")
+    return graph.pages.selectExpr("page", "name", "n_in", "n_out", f"1D / {n or graph.n_pages or 1} AS weight")
 
 
-def _run(graph: LinkGraph, weights: DataFrame, rank_sql: str, k: int) -> DataFrame:
+def _run(graph: LinkGraph, weights: DataFrame, rank_sql: str, k: int, *kept: str) -> DataFrame:
     mass = _iterate(_routes(graph, weights), weights.selectExpr("page", "weight AS rank"), rank_sql, k)
-    return checkpoint(weights.join(mass, "page", "left").selectExpr("name AS page", f"{rank_sql} AS rank"))
+    return checkpoint(weights.join(mass, "page", "left").selectExpr("name AS page", f"{rank_sql} AS rank", *kept))
 
 
 def propagate_rank(edges: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -80,6 +80,13 @@ def pagerank_ideal(edges: DataFrame, k: int, n: int | None = None) -> DataFrame:
     return pagerank_taxed(edges, k, 1.0, n)
 
 
+def pagerank_with_in_links(edges: DataFrame, k: int = 15, beta: float = 0.8) -> DataFrame:
+    """``pagerank_taxed`` with ``n_in``, the incoming links that the run has counted anyway."""
+    rank_sql = _rank_sql(beta)
+    with open_graph(edges, numbered=True) as graph:
+        return _run(graph, _even_weights(graph), rank_sql, k, "n_in")
+
+
 def pagerank_league_teleport(edges: DataFrame, league: DataFrame, k: int = 15, beta: float = 0.8) -> DataFrame:
     """Return ``(page, rank)`` when ranks start at, and teleport to, only the league members that are pages."""
     rank_sql = _rank_sql(beta)

@@ -49,7 +49,9 @@ def _report_on_graph(
 
 
 def _read_edges(spark: SparkSession, input_paths: str) -> DataFrame:
-    return links.explode_edges(read_adjacency(spark, split_paths(input_paths), "string"), keep_linkless=True)
+    """The edges of a crawl with any text as ids, parsed once however often they are read."""
+    crawl = scratch_table(read_adjacency(spark, split_paths(input_paths), "string"))
+    return links.explode_edges(crawl, keep_linkless=True)
 
 
 def _write_ranks(ranks: DataFrame, output_path: str) -> None:

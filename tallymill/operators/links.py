@@ -108,15 +108,14 @@ def popularity_rank(edges: DataFrame) -> DataFrame:
     return rank_by_count(link_counts(edges).selectExpr("page", "n_in AS n"))
 
 
-def top_ranked_titles(ranks: DataFrame, edges: DataFrame, titles: DataFrame, k: int = 100) -> DataFrame:
-    """Return ``(page, title, rank, n_in, n_more_linked)`` for the ``k`` highest of ``(page, rank)``.
+def top_ranked_titles(ranks: DataFrame, titles: DataFrame, k: int = 100) -> DataFrame:
+    """Return ``(page, title, rank, n_in, n_more_linked)`` for the ``k`` highest of ``(page, rank, n_in)``.
 
     ``n_more_linked`` counts the pages of the whole graph with more incoming links.
     """
-    top = F.broadcast(checkpoint(top_k(ranks, "rank", k, ["page"])))
-    in_links = link_counts(edges)
-    described = in_links.join(top, "page").join(F.broadcast(count_standings(in_links, "n_in").drop("rank")), "n_in")
-    top_titles = titles.withColumnRenamed("page_id", "page").join(top, "page", "left_semi")
+    top = checkpoint(top_k(ranks, "rank", k, ["page"]))
+    described = top.join(F.broadcast(count_standings(ranks, "n_in").drop("rank")), "n_in")
+    top_titles = titles.withColumnRenamed("page_id", "page").join(F.broadcast(top), "page", "left_semi")
     titled = described.join(F.broadcast(top_titles), "page", "left")
     return titled.selectExpr("page", "title", "rank", "n_in", "n_above AS n_more_linked")
 

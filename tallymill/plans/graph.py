@@ -106,9 +106,8 @@ FROM rank_15"""
 
 def top_ranked_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred pages with the highest PageRank, with their titles and their standing by incoming links."""
-    edges = _edges(spark, data_dir)
-    ranks = pagerank.pagerank_taxed(edges, ITERATIONS, BETA)
-    return links.top_ranked_titles(ranks, edges, read_table(spark, data_dir, "page_titles"))
+    ranks = pagerank.pagerank_with_in_links(_edges(spark, data_dir), ITERATIONS, BETA)
+    return links.top_ranked_titles(ranks, read_table(spark, data_dir, "page_titles"))
 
 
 TOP_RANKED_TITLES_SQL = f"""
