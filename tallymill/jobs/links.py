@@ -50,7 +50,7 @@ def _report_on_graph(
 
 def _read_edges(spark: SparkSession, input_paths: str) -> DataFrame:
     """The edges of a crawl with any text as ids, parsed once however often they are read."""
-    crawl = scratch_table(read_adjacency(spark, split_paths(input_paths), "string"))
+    crawl = checkpoint(read_adjacency(spark, split_paths(input_paths), "string"))
     return links.explode_edges(crawl, keep_linkless=True)
 
 
