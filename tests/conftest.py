@@ -13,7 +13,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "4g",
-        # Tiny inputs run faster with small memory pages, with generated code reused, and without the optimising compiler.
+        # Tiny inputs run faster with small memory pages, reused generated code and no optimising compiler.
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": 2_000,
         "spark.sql.codegen.useIdInClassName": False,
