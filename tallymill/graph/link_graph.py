@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -38,16 +38,18 @@ class Routes:
     An aggregate by page lands in the same partitions. A pass therefore never moves the links: it shuffles only
     its messages, and those after they were added up within each task. The list of a hub is cut into slices that
     lie in different partitions; ``hubs`` is None if no page needs that. If the links ``carry`` columns, each
-    receiver is a struct that holds them.
+    receiver is a struct that holds them. With ``quiet_hubs``, copying the hubs' messages to all their slices adds
+    fewer rows than there are pages.
     """
 
     lists: DataFrame
     hubs: DataFrame | None
     carry: Sequence[str] = ()
+    quiet_hubs: bool = False
 
     def meet(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Join each page's row of ``values`` to every slice of its list."""
-        if self.hubs is not None:
+        if self.hubs is not None and "_slice" not in values.columns:
             values = in_every_slice(values, "page", self.hubs)
         return self.lists.join(values.hint("shuffle_hash"), _list_key(self.hubs), how)
 
@@ -62,6 +64,17 @@ class Routes:
         letters = self.meet(values, how).selectExpr("receivers", *parts)
         return letters.selectExpr("explode(receivers) AS page", *message)
 
+    def regroup(self, messages: DataFrame) -> GroupedData:
+        """Group messages by their receiving ``page``, for an aggregate that is only sent along these routes again.
+
+        Each slice of a quiet hub gets its own group, so the aggregate lands beside the lists and is not moved again.
+        """
+        if not self.quiet_hubs:
+            return messages.groupBy("page")
+        marked = messages.join(F.broadcast(self.hubs), F.expr("page = _hot"), "left")
+        copies = marked.withColumn("_copy", F.expr("explode_outer(sequence(0, _slices - 1))"))
+        return copies.withColumn("_slice", F.expr("coalesce(_copy, 0)")).groupBy(*_list_key(self.hubs))
+
     def only(self, senders: DataFrame, partitions: int) -> "Routes":
         """The routes of some pages, in another number of partitions."""
         kept = self.meet(senders.select("page"), "left_semi")
@@ -126,7 +139,11 @@ class LinkGraph:
         layout = checkpoint(complete.withColumn("receivers", F.expr("coalesce(receivers, array())")))
         if self.size >= MIN_CACHED_SIZE:
             self._cached.append(layout.persist())
-        return Routes(layout, hubs, carry)
+        return Routes(layout, hubs, carry, hubs is not None and self._are_quiet(hubs, backward))
+
+    def _are_quiet(self, hubs: DataFrame, backward: bool) -> bool:
+        copies = f"sum(double({'n_out' if backward else 'n_in'}) * (_slices - 1))"
+        return self.pages.join(F.broadcast(hubs), F.expr("page = _hot")).selectExpr(copies).first()[0] < self.n_pages
 
     def release(self) -> None:
         """Drop the cached layouts."""

@@ -27,9 +27,13 @@ def _rank_sql(beta: float) -> str:
     return f"({float(beta)}D * coalesce(mass, 0D) + {1.0 - beta}D * weight)"
 
 
-def _received(routes: Routes, values: DataFrame, rank: str) -> DataFrame:
-    """Return ``(page, mass)`` after one iteration, for the pages that have incoming links."""
-    return routes.send(values, "left", share=f"{rank} / n_out").groupBy("page").agg(F.expr("sum(share) AS mass"))
+def _received(routes: Routes, values: DataFrame, rank: str, last: bool = True) -> DataFrame:
+    """Return ``(page, mass)`` after one iteration, for the pages that have incoming links.
+
+    Unless it is the ``last``, the result is laid out for the next iteration and may repeat a hub for its slices.
+    """
+    shares = routes.send(values, "left", share=f"{rank} / n_out")
+    return (shares.groupBy("page") if last else routes.regroup(shares)).agg(F.expr("sum(share) AS mass"))
 
 
 def _iterate(routes: Routes, ranks: DataFrame, rank_sql: str, iterations: int) -> DataFrame:
@@ -37,9 +41,10 @@ def _iterate(routes: Routes, ranks: DataFrame, rank_sql: str, iterations: int) -
 
     A rank is worked out only where it is sent, so an iteration is one join, which moves nothing, and one aggregate.
     """
-    mass = _received(routes, ranks, "rank")
+    mass = _received(routes, ranks, "rank", last=iterations <= 1)
     for done in range(1, iterations):
-        mass = _received(routes, mass if done % CHECKPOINT_INTERVAL else checkpoint(mass), rank_sql)
+        mass = mass if done % CHECKPOINT_INTERVAL else checkpoint(mass)
+        mass = _received(routes, mass, rank_sql, last=done + 1 == iterations)
     return mass.hint("shuffle_hash")
 
 

@@ -1,7 +1,7 @@
 """Properties that decide whether a job still runs on a large cluster."""
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill import scratch
 from tallymill.cli import QUERIES
 from tallymill.errors import JobError
-from tallymill.graph import spread
+from tallymill.graph import pagerank, spread
 from tallymill.graph.components import link_components
 from tallymill.graph.link_graph import open_graph
 from tallymill.operators import joins, medians
@@ -86,6 +86,24 @@ def test_a_pass_over_the_graph_never_shuffles_the_links(spark, monkeypatch, tiny
     assert not routes.lists.is_cached
 
 
+@pytest.mark.parametrize(("links_to_hub", "shuffles"), [(1, 5), (60, 8)])
+def test_only_a_hub_that_also_receives_much_makes_the_ranks_move_again(
+    spark, monkeypatch, tiny_slices, links_to_hub, shuffles
+):
+    monkeypatch.setattr("tallymill.session.MAX_TASK_ROWS", 50)
+    links = [(i, (i + 1) % 100) for i in range(100)] + [(0, i) for i in range(10)]
+    links += [(i + 1, 0) for i in range(links_to_hub)]
+    n_out, expected = Counter(src for src, _ in links), dict.fromkeys(range(100), 1.0)
+    for _ in range(4):
+        expected = {page: sum(expected[src] / n_out[src] for src, dst in links if dst == page) for page in expected}
+    with open_graph(spark.createDataFrame(links, "src bigint, dst bigint")) as graph:
+        routes = graph.routes(graph.pages.select("page", "n_out"))
+        mass = pagerank._iterate(routes, graph.pages.selectExpr("page", "1D AS rank"), "mass", 4)
+        # One shuffle brings the first ranks to the lists, and each of the four passes has one for its messages.
+        assert plan(mass).count("Exchange hashpartitioning") == shuffles
+        assert dict(rows(mass)) == pytest.approx(expected)
+
+
 def test_spreading_shuffles_only_the_messages_of_changed_pages(spark, monkeypatch):
     monkeypatch.setattr("tallymill.session.MAX_TASK_ROWS", 50)
     rule = spread.Rule({"lowest": "lowest"}, {"lowest": "min(lowest)"}, "min(lowest) < max(lowest)", "false")
@@ -96,13 +114,11 @@ def test_spreading_shuffles_only_the_messages_of_changed_pages(spark, monkeypatc
     assert "Union" in above and "Filter changed" in below
 
 
-def test_a_function_releases_its_scratch_tables_but_not_its_result(spark):
-    def tables() -> set[Path]:
-        return set(Path(scratch.shared_folder(spark).removeprefix("file:")).glob("table-*"))
-
-    earlier, before = scratch.scratch_table(spark.range(9).selectExpr("id AS src", "id + 1 AS dst")), tables()
+def test_a_function_releases_its_scratch_tables_but_not_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    earlier = scratch.scratch_table(spark.range(9).selectExpr("id AS src", "id + 1 AS dst"))
     found = link_components(earlier)
-    assert len(tables() - before) == 1 and (found.count(), earlier.count()) == (10, 9)
+    assert len(list(tmp_path.glob("table-*"))) == 2 and (found.count(), earlier.count()) == (10, 9)
 
 
 def test_many_copies_of_a_row_are_numbered_in_slices(spark, tiny_slices):
