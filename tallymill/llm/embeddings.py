@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: int8 tile products screen the pairs, and full precision decides the few that remain.
 
-The vectors of a label are dealt into blocks of bounded size, and each pair of blocks is a tile for one task. No pair
-leaves its tile: a tile reports how many links each vector has there and a forest that connects the linked ones.
+The vectors of a label are placed in cells, which rules out most pairs unseen and loses no link. Those of a cell are
+dealt into blocks of bounded size, and two blocks make a tile for one task. No pair leaves its tile: a tile reports how
+many links each vector has there and a forest that connects the linked ones.
 """
 
 from collections.abc import Iterator
@@ -13,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.components import link_components
-from tallymill.llm.arrays import unite
+from tallymill.llm.arrays import list_sizes, owners_of, unite
+from tallymill.llm.cells import WORK_SIZE, as_matrix, normalised, with_cells
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import releasing_scratch, scratch_table
 
 BLOCK_ROWS = 4_096
-# Numbers that a product or a batch of exact checks holds at once.
-WORK_SIZE = 1 << 21
+CELLS_PER_BLOCK = 4
 # Covers the rounding of the screen's own single-precision arithmetic, which stays under 1e-6.
 ROUNDING_MARGIN = 1e-5
 # Stands for a label and a vector in joins.
@@ -36,7 +37,7 @@ class Quantised(NamedTuple):
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Quantised":
         """Normalise the vectors and spread each over the whole int8 range."""
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        units = normalised(vectors)
         scales = (np.abs(units).max(axis=1) / 127).astype(np.float32)
         codes = np.rint(units / scales[:, None]).astype(np.int8)
         errors = np.linalg.norm(units - codes * scales[:, None].astype(np.float64), axis=1)
@@ -53,14 +54,14 @@ class Quantised(NamedTuple):
         return bounds + (ROUNDING_MARGIN - 1)
 
 
-def _links(vectors: np.ndarray, n_left: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of linked pairs: between the first ``n_left`` vectors and the rest, or among them if there is no rest."""
+def _links(vectors: np.ndarray, n_left: int, within: bool, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of linked pairs: ``within`` the first ``n_left`` vectors, or else between them and the rest."""
     quantised, norms, size = Quantised.of(vectors), np.linalg.norm(vectors, axis=1), len(vectors)
     strip, checks = max(1, WORK_SIZE // size), max(1, WORK_SIZE // vectors.shape[1])
     for top in range(0, n_left, strip):
-        first = n_left if n_left < size else top
+        first = top if within else n_left
         bounds = quantised.upper_bounds(slice(top, min(top + strip, n_left)), slice(first, size))
-        pairs = np.argwhere(bounds >= threshold) + (top, first)
+        pairs = np.column_stack(np.divmod(np.flatnonzero(bounds >= threshold), size - first)) + (top, first)
         pairs = pairs[pairs[:, 0] < pairs[:, 1]]
         for done in range(0, len(pairs), checks):
             left, right = pairs[done : done + checks].T
@@ -69,14 +70,19 @@ def _links(vectors: np.ndarray, n_left: int, threshold: float) -> Iterator[tuple
 
 
 def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """``(src, dst, n_links)``: each vector with a link in the tile, its root there, and the rows that it links to."""
+    """``(src, dst, n_links)``: each vector with a link in the tile, its root there, and the rows that it links to.
+
+    Two vectors that visit each other's homes meet twice, and count only in the earlier cell.
+    """
     tile = tile.sort_by([("block", "ascending"), ("vec_id", "ascending")])
-    ids, blocks, copies = (tile[name].to_numpy() for name in ("vec_id", "block", "n_copies"))
-    vectors = tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
-    # Scaling by a power of two changes no cosine and keeps the squares of extreme components in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    ids, blocks, copies, homes = (tile[name].to_numpy() for name in ("vec_id", "block", "n_copies", "home"))
+    low, high, earlier = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["earlier"].combine_chunks()
+    visits = owners_of(list_sizes(earlier)).astype(np.int64) << 32 | earlier.flatten().to_numpy()
+    vectors = as_matrix(tile["embedding"].combine_chunks())
     roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for left, right in _links(vectors, np.count_nonzero(blocks == blocks[0]), threshold):
+    for left, right in _links(vectors, np.count_nonzero(blocks == low), low == high, threshold):
+        new = ~np.isin(left << 32 | homes[right], visits)
+        left, right = left[new], right[new]
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         roots = unite(roots, left, right)
@@ -84,19 +90,36 @@ def _search_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _search_tiles(distinct: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Send each block to its tiles and search them."""
+    """Send each block of each cell to its tiles and search them. Blocks of visitors come last and never meet."""
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, threshold)
 
     vectors = distinct.selectExpr("struct(label, size(embedding) AS size) AS space", "vec_id", "embedding", "n_copies")
-    sizes = vectors.groupBy("space").count()
-    spaces = sizes.selectExpr("space", f"int(ceil(count / {block_rows})) AS n_blocks")
-    dealt = salted_join(vectors, spaces, "space", sizes=sizes).selectExpr(
-        "*", "int(pmod(xxhash64(vec_id), n_blocks)) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
+    # Saved, so that a repeated task cannot round a vector into other cells than its partners have seen.
+    placed = scratch_table(with_cells(vectors, threshold, max(1, block_rows // CELLS_PER_BLOCK)))
+    members = placed.selectExpr("*", "posexplode(cells) AS (turn, number)").selectExpr(
+        "struct(space, number) AS cell",
+        "vec_id",
+        "embedding",
+        "n_copies",
+        "cells[0] AS home",
+        "turn > 0 AS visiting",
+        "if(turn > 0, array(), filter(cells, visited -> visited < cells[0])) AS earlier",
+    )
+    sizes = members.groupBy("cell").agg(F.expr("count(*) AS n"), F.expr("count_if(visiting) AS n_visitors"))
+    cells = sizes.where("n > n_visitors").selectExpr(
+        "cell",
+        f"int(ceil((n - n_visitors) / {block_rows})) AS n_early",
+        f"int(ceil(n_visitors / {block_rows})) AS n_late",
+    )
+    dealt = salted_join(members, cells, "cell", sizes=sizes.select("cell", "n")).selectExpr(
+        "*",
+        "int(if(visiting, n_early + pmod(xxhash64(vec_id), n_late), pmod(xxhash64(vec_id), n_early))) AS block",
+        "explode(sequence(0, n_early - 1 + if(visiting, 0, n_late))) AS other",
     )
     tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    grouped = tiles.drop("n_blocks", "other").groupBy("space", "low", "high")
+    grouped = tiles.drop("visiting", "n_early", "n_late", "other").groupBy("cell", "low", "high")
     return grouped.applyInArrow(search, "src bigint, dst bigint, n_links bigint")
 
 

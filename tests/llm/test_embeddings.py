@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import cells, queries
 from tallymill.llm.embeddings import Quantised, embedding_near_duplicates
 from tests.llm.corpora import assert_equals_sql, by_id, components, stored
 
@@ -41,6 +41,40 @@ def test_tiles_find_the_links_of_brute_force_around_the_threshold(spark, tiny_sl
     assert results(embedding_near_duplicates(spark.createDataFrame(rows, SCHEMA), block_rows=50)) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.98, 0.999])
+def test_similar_vectors_meet_in_the_home_of_one_whatever_the_pivots(threshold):
+    units, pivots = np.split(cells.normalised(np.random.default_rng(2).normal(size=(1_540, 3))), [1_500])
+    homes, visits = cells.place(units, np.vstack([pivots, pivots[:3]]), threshold)
+    meet = (homes[:, None] == homes) | visits[:, homes] | visits[:, homes].T
+    assert meet[units @ units.T >= threshold].all() and not meet.all()
+
+
+def test_more_pivots_leave_a_smaller_share_of_the_pairs():
+    probes, drawn = np.split(cells.normalised(np.random.default_rng(3).normal(size=(4_500, 64))), [500])
+    few, many = (cells.place(probes, cells.choose_pivots(drawn[:n], 0.98), 0.98)[1].mean() for n in (100, 4_000))
+    assert 0 < many < 0.02 < few < cells.MAX_VISITED_SHARE
+
+
+def test_cells_that_would_not_pay_become_one():
+    noise = np.random.default_rng(4).normal(size=(200, 1_500))
+    assert [len(cells.choose_pivots(cells.normalised(v), 0.98)) for v in (noise, noise + 100, noise[:1])] == [1] * 3
+
+
+def test_links_across_cells_are_found_and_counted_once(spark):
+    draw = np.random.default_rng(5)
+    vectors = np.vstack([draw.normal(size=(1_000, 4)), 1 + draw.normal(size=(500, 4)) * 0.1])
+    rows = [(i, vector.tolist(), int(i % 50 == 0)) for i, vector in enumerate(draw.permutation(vectors))]
+    table = spark.createDataFrame(rows, SCHEMA)
+    placed = [row.cells for row in cells.with_cells(table.selectExpr("*", "label AS space"), 0.98, 25).collect()]
+    assert len({home for home, *_ in placed}) > 10 and max(map(len, placed)) > 2
+    assert results(embedding_near_duplicates(table, block_rows=100)) == brute_force(rows)
+
+
+def test_a_block_that_stays_empty_adds_no_links(spark):
+    rows = [(i, [1.0, i / 1_000], 0) for i in range(8)]
+    assert results(embedding_near_duplicates(spark.createDataFrame(rows, SCHEMA), block_rows=1)) == brute_force(rows)
+
+
 def test_odd_vectors_link_with_nothing_and_clashing_columns_are_replaced(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(i, vector, 1) for i, vector in enumerate(odd + odd)]
