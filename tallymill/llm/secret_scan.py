@@ -9,7 +9,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.spans import Rule, let, matches, redact, span
+from tallymill.llm.spans import Rule, let, matches, not_within, redact, span
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
@@ -97,10 +97,7 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
         return F.transform(rule.find(text), lambda match: span(match, rank, F.lit(rule.kind)))
 
     def with_entropy(base: Column) -> Column:
-        def is_new(match: Column) -> Column:
-            return ~F.exists(base, lambda known: (known["start"] <= match["start"]) & (match["end"] <= known["end"]))
-
-        candidates = F.filter(matches(text, CANDIDATE), is_new)
+        candidates = not_within(matches(text, CANDIDATE), base)
         judged = F.transform(candidates, lambda match: span(match, len(RULES), _entropy_kind(match, allow_list)))
         return F.sort_array(F.concat(base, F.filter(judged, lambda one: one["kind"].isNotNull())))
 

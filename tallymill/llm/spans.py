@@ -6,6 +6,7 @@ kind among its operator's kinds, so that sorting spans orders them by start and
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,20 +20,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _sums_before(numbers: Column, first: Column) -> Column:
-    """``first``, followed by its sum with the first one, two, ... of the numbers."""
-    return F.aggregate(numbers, F.array(first), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """The cumulative sums of a non-empty array, or the like for another associative ``combine`` that starts from 0.
 
+    Appending copies an array, so they are formed in short blocks.
+    """
+
+    def prefixes(values: Column, first: Column) -> Column:
+        def step(so_far: Column, value: Column) -> Column:
+            return F.array_append(so_far, combine(F.element_at(so_far, -1), value))
 
-def running_sums(numbers: Column) -> Column:
-    """The cumulative sums of a non-empty array. Appending copies an array, so they are formed in short blocks."""
+        return F.aggregate(values, F.array(first), step)
 
     def of_blocks(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: combine(total, n)))
         return F.zip_with(
             blocks,
-            F.slice(_sums_before(totals, F.lit(0)), 1, F.size(blocks)),
-            lambda block, before: F.slice(_sums_before(block, before), 2, SUM_BLOCK),
+            F.slice(prefixes(totals, F.lit(0)), 1, F.size(blocks)),
+            lambda block, before: F.slice(prefixes(block, before), 2, SUM_BLOCK),
         )
 
     def in_blocks(values: Column) -> Column:
@@ -50,7 +55,7 @@ def matches(text: Column, pattern: str, needs: str = "") -> Column:
     """
 
     def located(values: Column, gaps: Column) -> Column:
-        ends = running_sums(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
+        ends = running(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
         return F.transform(
             ends,
             lambda end, i: F.struct(
@@ -91,12 +96,28 @@ def span(match: Column, rank: int, kind: Column) -> Column:
 
 
 def _reach(spans: Column) -> Column:
-    """For sorted spans, the furthest end before each of them and after the last."""
-    ends = F.transform(spans, lambda one: one["end"])
-    reached = F.aggregate(
-        ends, F.array(F.lit(0)), lambda so_far, end: F.array_append(so_far, F.greatest(F.element_at(so_far, -1), end))
-    )
-    return F.when(ends == F.array_sort(ends), F.concat(F.array(F.lit(0)), ends)).otherwise(reached)
+    """For one or more sorted spans, the furthest end before each of them and after the last."""
+    return F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda one: one["end"]), F.greatest))
+
+
+def not_within(found: Column, spans: Column) -> Column:
+    """Those of some ``matches`` that no span contains, from one walk over both in the order of their starts."""
+
+    def marked(items: Column, is_match: bool) -> Column:
+        return F.transform(items, lambda one: span(one, int(is_match), F.lit("")))
+
+    def stick_out(merged: Column) -> Column:
+        def of_matches(reach: Column) -> Column:
+            return F.transform(merged, lambda one, i: F.when(one["rank"] == 1, one["end"] > reach[i]))
+
+        return F.array_compact(let(_reach(merged), of_matches))
+
+    def filtered(bound: Column) -> Column:
+        verdicts = let(F.sort_array(F.concat(marked(spans, False), marked(bound, True))), stick_out)
+        free = let(verdicts, lambda keep: F.filter(bound, lambda _, i: keep[i]))
+        return F.when((F.size(spans) > 0) & (F.size(bound) > 0), free).otherwise(bound)
+
+    return let(found, filtered)
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -80,6 +80,22 @@ def test_the_allow_list_suppresses_only_entropy_findings(spark):
     assert [rows[i].redacted for i in range(len(harmless) + 1)] == [*harmless, "[ASSIGN]"]
 
 
+def test_only_matches_inside_a_single_span_are_left_out(spark):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("aabbc ", k=draw.choice([0, 3, 20, 3_000]))) for _ in range(60)]
+    covers = F.concat(*(spans.matches(F.col("text"), pattern) for pattern in ("[ac]+", "b[bc ]*")))
+    free = spans.not_within(spans.matches(F.col("text"), "[ab]+"), covers)
+    for text, found in frame(spark, texts).select("text", free).collect():
+        known = [match.span() for pattern in ("[ac]+", "b[bc ]*") for match in re.finditer(pattern, text)]
+        every = [match.span() for match in re.finditer("[ab]+", text)]
+        assert [one[:2] for one in found] == [(i, j) for i, j in every if not any(a <= i and j <= b for a, b in known)]
+
+
+def test_a_dump_of_nested_secrets_is_scanned_whole(spark):
+    dump = f"token={'ab12' * 8}Z " * 30_000
+    assert scan_secrets(frame(spark, [dump + key(1)])).first().redacted == "[ASSIGN] " * 30_000 + "[ENTROPY_BASE64]"
+
+
 def test_odd_rows(spark):
     cases = {None: None, "": "", f'token = "{"ab12" * 8}"!': '[ASSIGN]"!', key(5, size=50_000): "[ENTROPY_BASE64]"}
     cases["secret=abcdef " * 3_000] = "[ASSIGN] " * 3_000
