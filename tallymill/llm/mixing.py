@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.frames import row_key, training_sample, uniform
+from tallymill.operators.joins import salted_join
 from tallymill.scratch import scratch_table
 
 # Words are hashed into this many features. With MAX_DOMAINS it bounds the broadcast model at 17 MB of weights.
@@ -156,7 +157,8 @@ def mix_domains(
         F.create_map(*entries).cast("map<string, double>").alias("posterior"),
         F.expr("if(n_tokens > 0, round(rate, 9), 0) AS rate"),
     ).withColumn("n_copies", F.floor(F.col("rate") + uniform("_row", F.lit(seed))))
-    documents = docs.drop(*decided.columns).withColumn("_row", row_key()).join(decided, "_row").drop("_row")
+    keyed = docs.drop(*decided.columns).withColumn("_row", row_key())
+    documents = salted_join(keyed, decided, "_row", sizes=posteriors.select("_row", "n_rows")).drop("_row")
     return Mixture(documents, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)), steps)
 
 
