@@ -5,22 +5,29 @@ gradient descent then fits one sampling rate per document, so that the expected
 target. Only built-in functions are used, and only vectors with one entry per domain leave the cluster.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.frames import row_key, training_sample, uniform
-from tallymill.operators.joins import salted_join
+from tallymill.operators.joins import numbered_copies, salted_join
 from tallymill.scratch import scratch_table
 
+logger = logging.getLogger(__name__)
+
 # Words are hashed into this many features. With MAX_DOMAINS it bounds the broadcast model at 17 MB of weights.
 FEATURES = 1 << 16
 MAX_DOMAINS = 64
 # Each domain's word distribution takes this share from the pooled one, so that no single word rules a domain out.
 SHRINKAGE = 0.1
 STEPS_PER_SAVE = 8
+# A domain meets its target if it is off by at most this share of the token budget.
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,13 @@ class Mixture:
     expected: dict[str, float]
     steps: int
 
+    @property
+    def missed(self) -> dict[str, float]:
+        """The expected tokens less the target, for each domain that does not meet it."""
+        margin = TOLERANCE * sum(self.targets.values())
+        errors = {domain: self.expected[domain] - target for domain, target in self.targets.items()}
+        return {domain: error for domain, error in errors.items() if abs(error) > margin}
+
 
 def _words(docs: DataFrame, *kept: str | Column) -> DataFrame:
     """A row with ``place`` and ``feature`` per word. Every text has a row at place 0, if need be without a feature."""
@@ -99,7 +113,7 @@ def _domain_tokens(rated: DataFrame, n_domains: int) -> list[float]:
 
 
 def fit_rates(
-    posteriors: DataFrame, targets: Sequence[float], max_rate: float, tolerance: float = 1e-4, max_steps: int = 100
+    posteriors: DataFrame, targets: Sequence[float], max_rate: float = inf, tolerance: float = TOLERANCE
 ) -> tuple[DataFrame, list[float], int]:
     """Add ``rate`` to ``domain_posteriors``. Also returns the expected tokens per domain and the steps taken.
 
@@ -111,7 +125,7 @@ def fit_rates(
     rated = posteriors.withColumn("rate", F.lit(min(1.0, float(max_rate))))
     expected = _domain_tokens(rated, len(targets))
     available, margin = [tokens / min(1.0, max_rate) for tokens in expected], tolerance * sum(targets)
-    for step in range(max_steps):
+    for step in count():
         errors = [tokens - target for tokens, target in zip(expected, targets)]
         if all(abs(error) <= margin for error in errors):
             return rated, expected, step
@@ -122,7 +136,6 @@ def fit_rates(
         earlier, expected = expected, _domain_tokens(rated, len(targets))
         if all(abs(now - before) <= margin / 10 for now, before in zip(expected, earlier)):
             return rated, expected, step + 1
-    return rated, expected, max_steps
 
 
 def mix_domains(
@@ -130,7 +143,7 @@ def mix_domains(
     model: DomainModel,
     weights: Mapping[str, float],
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = inf,
     seed: int = 0,
 ) -> Mixture:
     """Rate ``(doc_id, text)`` so that ``total_tokens``, by default as many as there are, are shared by ``weights``.
@@ -140,6 +153,9 @@ def mix_domains(
     domain that the model does not know is ignored. If no weighted domain is known, every rate is 1. A text without
     words has rate 0. Repeated rows all count and get equal results; ``doc_id`` may be null. Other columns pass
     through, unless they have one of the new names.
+
+    Rates have no upper bound unless ``max_rate`` sets one. Targets that are out of reach, under that bound or because
+    the posteriors hardly tell the domains apart, are logged as a warning and listed in ``Mixture.missed``.
     """
     if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("max_rate must be positive and no weight negative")
@@ -159,9 +175,12 @@ def mix_domains(
     ).withColumn("n_copies", F.floor(F.col("rate") + uniform("_row", F.lit(seed))))
     keyed = docs.drop(*decided.columns).withColumn("_row", row_key())
     documents = salted_join(keyed, decided, "_row", sizes=posteriors.select("_row", "n_rows")).drop("_row")
-    return Mixture(documents, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)), steps)
+    mixture = Mixture(documents, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)), steps)
+    if mixture.missed:
+        logger.warning("The mixture of %d tokens misses its targets by these tokens: %s", total_tokens, mixture.missed)
+    return mixture
 
 
 def draw_copies(rated: DataFrame) -> DataFrame:
-    """The mixed corpus: each row ``n_copies`` times."""
-    return rated.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))).drop("_copy")
+    """The mixed corpus: each row ``n_copies`` times. A row with very many copies is copied by several tasks."""
+    return numbered_copies(rated.select(F.struct("*").alias("row"), "n_copies"), "n_copies").select("row.*")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tallymill.llm import queries
 from tallymill.llm.mixing import draw_copies, fit_domain_model, fit_rates, mix_domains
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, frame, prose, words
@@ -72,3 +73,29 @@ def test_query_meets_its_target_weights(spark, data_dir):
     expected = rows.rate * rows.n_tokens / rows.n_tokens.sum()
     shares = {name: expected @ rows[f"p_{name}"] for name in queries.TARGET_WEIGHTS}
     assert shares == pytest.approx(queries.TARGET_WEIGHTS, abs=1e-3)
+
+
+def test_rare_languages_reach_their_target_weights(spark):
+    langs = ["en"] * 470 + ["de", "fr"] * 10
+    docs = frame(spark, [prose(seed, 100, lang) for seed, lang in enumerate(langs)], lang=langs, source=langs)
+    targets = {"en": 24_500, "de": 12_250, "fr": 12_250}
+    rated = queries.mix_languages(docs).selectExpr("lang", "rate * n_tokens AS tokens")
+    assert dict(rated.groupBy("lang").sum().collect()) == pytest.approx(targets, abs=10)
+    mixed = corpus_pipeline.mix_to_targets(spark, docs.selectExpr("*", "length(text) AS n_chars"), "")
+    assert {lang: 100 * n for lang, n in mixed.groupBy("lang").count().collect()} == pytest.approx(targets, rel=0.1)
+
+
+def test_targets_missed_under_a_rate_limit_are_reported(spark, model, caplog):
+    domains = ["en"] * 18 + ["de", "fr"]
+    docs = frame(spark, [prose(-seed, 100, domain) for seed, domain in enumerate(domains)])
+    weights = {"en": 2, "de": 1, "fr": 1}
+    assert not mix_domains(docs, model, weights).missed and "misses its targets" not in caplog.text
+    assert mix_domains(docs, model, weights, max_rate=2).missed == pytest.approx({"de": -300, "fr": -300}, abs=1)
+    assert "misses its targets" in caplog.text
+
+
+def test_many_copies_of_one_row_are_drawn_by_several_tasks(spark, tiny_slices):
+    drawn = draw_copies(spark.createDataFrame([("a", 0), ("b", 2), ("c", 100)], "copy string, n_copies bigint"))
+    rows = drawn.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:-1] for row in rows) == [("b", 2)] * 2 + [("c", 100)] * 100
+    assert len({row.task for row in rows if row.n_copies == 100}) > 1
