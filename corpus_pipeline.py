@@ -38,7 +38,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents until the languages have their target shares. A text without words goes."""
+    """Thin out and repeat documents until the languages have their target shares. A text without words goes.
+
+    A language without a target weight keeps the share of the tokens that it has.
+    """
     return mixing.draw_copies(mix_languages(docs)).select(*DOCUMENT_COLUMNS)
 
 

@@ -138,6 +138,16 @@ def fit_rates(
             return rated, expected, step + 1
 
 
+def _target_shares(posteriors: DataFrame, domains: Sequence[str], weights: Mapping[str, float]) -> list[float]:
+    """Each domain's part of the mixture, up to a common factor. The weights divide what their domains hold together."""
+    if all(domain in weights for domain in domains):
+        return [weights[domain] for domain in domains]
+    held = dict(zip(domains, _domain_tokens(posteriors.withColumn("rate", F.lit(1.0)), len(domains))))
+    stated = {domain: weights[domain] for domain in domains if domain in weights}
+    per_weight = sum(held[domain] for domain in stated) / sum(stated.values()) if any(stated.values()) else 0.0
+    return [stated[domain] * per_weight if domain in stated else held[domain] for domain in domains]
+
+
 def mix_domains(
     docs: DataFrame,
     model: DomainModel,
@@ -149,10 +159,11 @@ def mix_domains(
     """Rate ``(doc_id, text)`` so that ``total_tokens``, by default as many as there are, are shared by ``weights``.
 
     The documents gain ``n_tokens`` (words), ``posterior`` (by domain), ``rate`` (expected copies) and ``n_copies``,
-    the rate rounded up or down by a hash of the row. A domain without a weight has the target 0; a weight for a
-    domain that the model does not know is ignored. If no weighted domain is known, every rate is 1. A text without
-    words has rate 0. Repeated rows all count and get equal results; ``doc_id`` may be null. Other columns pass
-    through, unless they have one of the new names.
+    the rate rounded up or down by a hash of the row. A domain without a weight keeps the share that it has in
+    ``docs``, and the weights divide the rest; it takes a weight of 0 to drop a domain. A weight for a domain that the
+    model does not know is ignored. If no domain gets a share, every rate is 1. A text without words has rate 0.
+    Repeated rows all count and get equal results; ``doc_id`` may be null. Other columns pass through, unless they
+    have one of the new names.
 
     Rates have no upper bound unless ``max_rate`` sets one. Targets that are out of reach, under that bound or because
     the posteriors hardly tell the domains apart, are logged as a warning and listed in ``Mixture.missed``.
@@ -162,7 +173,7 @@ def mix_domains(
     posteriors = scratch_table(domain_posteriors(docs, model))
     if total_tokens is None:
         total_tokens = posteriors.selectExpr("coalesce(sum(n_rows * n_tokens), 0)").first()[0]
-    shares = [weights.get(domain, 0.0) for domain in model.domains]
+    shares = _target_shares(posteriors, model.domains, weights)
     targets = [total_tokens * share / sum(shares) for share in shares] if any(shares) else []
     rated, expected, steps = fit_rates(posteriors, targets, max_rate)
 

@@ -20,7 +20,7 @@ from tallymill.llm import (
 )
 from tallymill.sources.dataset import table_path
 
-# The share of the mixed corpus's tokens that each language should have.
+# How these languages should share their tokens in the mixed corpus. Any other language keeps the share that it has.
 TARGET_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 _WORD = r"[^\x20\x09-\x0D]+"

@@ -99,3 +99,20 @@ def test_many_copies_of_one_row_are_drawn_by_several_tasks(spark, tiny_slices):
     rows = drawn.selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted(row[:-1] for row in rows) == [("b", 2)] * 2 + [("c", 100)] * 100
     assert len({row.task for row in rows if row.n_copies == 100}) > 1
+
+
+def test_a_language_without_a_weight_keeps_its_share(spark):
+    spoken = ["en"] * 40 + ["de"] * 20 + ["fr"] * 20
+    langs = [lang.replace("fr", "it") for lang in spoken]
+    docs = frame(spark, [prose(seed, 100, lang) for seed, lang in enumerate(spoken)], lang=langs, source=langs)
+    mixed = corpus_pipeline.mix_to_targets(spark, docs.selectExpr("*", "length(text) AS n_chars"), "")
+    assert sorted(row.doc_id for row in mixed.where("lang = 'it'").collect()) == list(range(60, 80))
+
+
+@pytest.mark.parametrize(
+    "weights, targets",
+    [({"en": 1, "de": 2}, {"en": 150, "de": 300, "fr": 150}), ({"de": 0}, {"en": 400, "de": 0, "fr": 200})],
+)
+def test_weights_divide_what_the_other_domains_leave(spark, model, weights, targets):
+    docs = frame(spark, [prose(-seed, 100, domain) for seed, domain in enumerate(["en", "en", "de", "fr"])])
+    assert mix_domains(docs, model, weights, 600).expected == pytest.approx(targets, abs=1)
