@@ -27,6 +27,10 @@ CHARACTER_CLASSES = (
     ("base36", r"^(?:[0-9a-z]++|[0-9A-Z]++)=*$", 3.45),
     ("base64", r"", 3.7),
 )
+# The runs of the narrower classes. A prefix such as ``0x`` widens a key's class, but makes the key no more random.
+NARROW_RUNS = tuple(rf"[{alphabet}]{{{WINDOW},}}+" for alphabet in ("0-9a-f", "0-9A-F", "0-9a-z", "0-9A-Z"))
+# Runs that a rule reports as they are.
+FOUND_BY_RULE = "|".join(f"^(?:{rule.pattern})$" for rule in RULES if not rule.accepts)
 # Strings that look random but are no secrets.
 ALLOW_LIST = (
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
@@ -73,18 +77,28 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(value) >= window, let(let(F.split(value, ""), numbered), slide))
 
 
-def _entropy_kind(match: Column, allow_list: Sequence[str]) -> Column:
-    """``entropy_<class>`` for a candidate that is random enough for its class and is not allowed, else null."""
-    value = match["value"]
-    allowed = match["before"].rlike(ALLOWED_AFTER)
-    for pattern in allow_list:
-        allowed |= value.rlike(pattern)
+def _random_kind(value: Column) -> Column:
+    """``entropy_<class>`` for a string that is random enough for its narrowest class, else null."""
     classes = (
         F.when(value.rlike(alphabet), F.struct(F.lit(f"entropy_{name}").alias("kind"), F.lit(bits).alias("bits")))
         for name, alphabet, bits in CHARACTER_CLASSES
     )
-    verdict = let(F.coalesce(*classes), lambda own: F.when(peak_entropy(value) >= own["bits"], own["kind"]))
-    return F.when(~allowed, verdict)
+    return let(F.coalesce(*classes), lambda own: F.when(peak_entropy(value) >= own["bits"], own["kind"]))
+
+
+def _entropy_kind(match: Column, allow_list: Sequence[str]) -> Column:
+    """The ``_random_kind`` of a candidate, or else of one of its ``NARROW_RUNS``. What is allowed has none."""
+    value = match["value"]
+
+    def allowed(part: Column, also: Column) -> Column:
+        for pattern in allow_list:
+            also |= part.rlike(pattern)
+        return also
+
+    runs = F.concat(*(F.regexp_extract_all(value, F.lit(pattern), 0) for pattern in NARROW_RUNS))
+    suspect = F.filter(runs, lambda run: (run != value) & ~allowed(run, run.rlike(FOUND_BY_RULE)))
+    kinds = F.transform(F.concat(F.array(value), suspect), _random_kind)
+    return F.when(~allowed(value, match["before"].rlike(ALLOWED_AFTER)), F.get(F.array_compact(kinds), 0))
 
 
 def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:

@@ -63,6 +63,30 @@ def test_random_strings_are_found_in_each_class(spark):
     assert sum(hits) >= 295 and rows[300].redacted == "[ENTROPY_BASE64]"
 
 
+def test_a_prefix_hides_no_key_of_a_narrower_class(spark):
+    keys = [key(seed, "0123456789ABCDEF", 32) for seed in range(200)]
+    keys += [key(seed, string.ascii_lowercase + string.digits, 24) for seed in range(200)]
+    prefixes = ("", "key_", "0x")
+    rows = scan_secrets(frame(spark, [f"é {prefix}{one}." for prefix in prefixes for one in keys])).collect()
+    found = {row.text for row in rows if re.fullmatch(r"é \[ENTROPY_\w+\]\.", row.redacted)}
+    missed = {prefix: sum(f"é {prefix}{one}." not in found for one in keys[:200]) for prefix in prefixes}
+    assert missed == dict.fromkeys(prefixes, 0)
+    assert all(f"é key_{one}." in found for one in keys if f"é {one}." in found)
+
+
+def test_runs_that_are_allowed_or_found_by_a_rule_add_no_span(spark):
+    run = "A1B2C3D4E5" * 3
+    cases = {
+        f"a_{run}_a_{run}_a": "[ENTROPY_HEX]",
+        f"a_{run.lower()}": "a_[HEX]",
+        f"sha256-{run}": f"sha256-{run}",
+        f"0x{'9081726354' * 2}": f"0x{'9081726354' * 2}",
+    }
+    rows = by_id(scan_secrets(frame(spark, list(cases))))
+    assert {row.text: row.redacted for row in rows.values()} == cases
+    assert [len(rows[i].spans) for i in range(len(cases))] == [1, 1, 0, 0]
+
+
 def test_the_allow_list_suppresses_only_entropy_findings(spark):
     harmless = [
         "3f2b8c1e-9a47-4d06-b5e3-71c0d8a96f24",
