@@ -5,7 +5,9 @@ beside form a graph, in which each side scores the other in turn. An identifier
 personal data wherever it occurs, and then vouches for further patterns. Only built-in functions are used.
 """
 
+import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from tallymill.llm.spans import Rule, let, redact
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
 
+logger = logging.getLogger(__name__)
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -66,13 +70,14 @@ class Bootstrap:
     A pattern's confidence for a kind is the summed confidence of its different identifiers of that kind, over their
     number plus one. It counts with at least ``min_support`` of them and ``min_confidence``. An identifier's
     confidence is ``decay`` times the chance that not all of its patterns are wrong, which makes it fade with the
-    distance from the seeds. Scoring ends when nothing new is accepted, or after ``iterations``.
+    distance from the seeds. An accepted pattern stays accepted, with its best confidence, and scoring goes on until
+    nothing new is accepted. ``iterations``, if set, can end it sooner, which is logged as a warning.
     """
 
     min_support: int = 3
     min_confidence: float = 0.65
     decay: float = 0.95
-    iterations: int = 4
+    iterations: int | None = None
 
 
 def _patterns(mention: Column) -> Column:
@@ -156,14 +161,20 @@ def discover_identifiers(mentions: DataFrame, settings: Bootstrap = Bootstrap())
     """``(instance, kind, confidence)``: the seeds among ``find_mentions``, with confidence 1, and what they lead to."""
     seeds = mentions.where("kind IS NOT NULL").groupBy("instance").agg(F.min("kind").alias("kind"))
     known = seeds = scratch_table(seeds.withColumn("confidence", F.lit(1.0)))
-    graph, n_patterns = _pattern_graph(mentions, settings), 0
-    for _ in range(settings.iterations):
-        patterns, measured = save_and_measure(_score_patterns(graph, known, settings), scratch_table, n="count(*)")
+    graph, patterns, n_patterns = _pattern_graph(mentions, settings), None, 0
+    for _ in count() if settings.iterations is None else range(settings.iterations):
+        scored = _score_patterns(graph, known, settings)
+        if n_patterns:
+            # Identifiers can change kind. Keeping earlier patterns makes the set only grow, so the loop must end.
+            scored = scored.union(patterns).groupBy("pattern", "kind").agg(F.max("confidence").alias("confidence"))
+        patterns, measured = save_and_measure(scored, scratch_table, n="count(*)")
         if measured["n"] == n_patterns:
             break
         n_patterns = measured["n"]
         unseen = _score_instances(graph, patterns, settings).join(seeds, "instance", "left_anti")
         known = seeds.unionByName(scratch_table(unseen))
+    else:
+        logger.warning("Discovery stopped at its limit of %d iterations; identifiers may remain", settings.iterations)
     return known
 
 

@@ -62,6 +62,23 @@ def test_patterns_discover_identifiers_that_no_rule_matches_and_then_further_pat
     assert one_step[30].spans and not one_step[46].spans
 
 
+def chained_contexts(spark):
+    """Six contexts of six numbers each. A context is accepted only once the one before it has found its last number."""
+    numbers = [f"+1 202 555 01{i:02}" for i in range(5)] + [f"(030) 555-90{i:02}" for i in range(6)]
+    names = ("ash", "birch", "cedar", "elm", "fir", "oak")
+    return frame(spark, [f"ring {name} {n} {name} desk" for at, name in enumerate(names) for n in numbers[at : at + 6]])
+
+
+def test_discovery_follows_a_chain_of_patterns_to_its_end(spark, caplog):
+    assert [row.text for row in find_personal_data(chained_contexts(spark)).collect() if not row.spans] == []
+    assert "stopped at its limit" not in caplog.text
+
+
+def test_a_limit_that_ends_discovery_is_reported(spark, caplog):
+    assert not by_id(find_personal_data(chained_contexts(spark), Bootstrap(iterations=1)))[35].spans
+    assert "stopped at its limit of 1 iterations" in caplog.text
+
+
 def test_redaction_of_odd_rows(spark):
     cases = {
         None: None,
