@@ -1,8 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.columns import unused_name
+
 # A key with more rows than this is hot, and is split into slices of about this size.
 ROWS_PER_SLICE = 250_000
 # Only the heaviest keys are split, which bounds the broadcast. Any other key has under 1/100,000 of the rows.
@@ -20,19 +24,20 @@ def hot_keys(sizes: DataFrame) -> DataFrame:
     return heaviest.limit(MAX_HOT_KEYS).selectExpr("_hot", f"int(ceil(_size / {ROWS_PER_SLICE})) AS _slices")
 
 
-def _with_slice(df: DataFrame, key: str, hot: DataFrame, expression: str) -> DataFrame:
-    joined = df.join(F.broadcast(hot), F.expr(f"`{key}` <=> _hot"), "left")
-    return joined.select(*df.columns, F.expr(f"{expression} AS _slice"))
+def _with_slice(df: DataFrame, key: str, hot: DataFrame, name: str, pick: Callable[[Column], Column]) -> DataFrame:
+    hot_key, n_slices = (unused_name(column, df) for column in hot.columns)
+    joined = df.join(F.broadcast(hot.toDF(hot_key, n_slices)), F.expr(f"`{key}` <=> {hot_key}"), "left")
+    return joined.withColumn(name, pick(F.coalesce(n_slices, F.lit(1)))).drop(hot_key, n_slices)
 
 
-def in_one_slice(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
-    """Add ``_slice``: 0 for an ordinary key, and for one of the ``hot_keys`` the slice that ``salt`` picks."""
-    return _with_slice(rows, key, hot, f"int(pmod({salt}, coalesce(_slices, 1)))")
+def in_one_slice(rows: DataFrame, key: str, hot: DataFrame, salt: str, name: str = "_slice") -> DataFrame:
+    """Add the slice of each row: 0 for an ordinary key, and for one of the ``hot_keys`` the one that ``salt`` picks."""
+    return _with_slice(rows, key, hot, name, lambda n_slices: F.pmod(F.expr(salt), n_slices).cast("int"))
 
 
-def in_every_slice(lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Add ``_slice``, repeating the rows of the ``hot_keys`` once for each of their slices."""
-    return _with_slice(lookup, key, hot, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+def in_every_slice(lookup: DataFrame, key: str, hot: DataFrame, name: str = "_slice") -> DataFrame:
+    """Add the slice of each row, repeating the rows of the ``hot_keys`` once for each of theirs."""
+    return _with_slice(lookup, key, hot, name, lambda n_slices: F.explode(F.sequence(F.lit(0), n_slices - 1)))
 
 
 def salted_join(
@@ -57,8 +62,9 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
     hot = hot_keys(rows.groupBy(key).count() if sizes is None else sizes)
-    spread = in_one_slice(rows, key, hot, salt)
-    return spread.join(in_every_slice(lookup, key, hot), [key, "_slice"], how).drop("_slice")
+    name = unused_name("_slice", rows, lookup)
+    spread = in_one_slice(rows, key, hot, salt, name)
+    return spread.join(in_every_slice(lookup, key, hot, name), [key, name], how).drop(name)
 
 
 def join_among(rows: DataFrame, lookup: DataFrame, key: str, n_rows: int, how: str = "inner") -> DataFrame:

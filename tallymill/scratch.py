@@ -7,8 +7,8 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
@@ -25,7 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Shuffle files otherwise stay on the executors until their plan happens to be garbage collected.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
-# How to remove the scratch tables of the running ``releasing_scratch`` function, if there is one.
+# How to remove the scratch tables of the innermost ``own_scratch`` block, if there is one.
 _removers: ContextVar[list[Callable] | None] = ContextVar("removers", default=None)
 
 
@@ -47,6 +47,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"{label}-{uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A ``scratch_path`` whose content is removed when a ``scratch_table`` made in its place would be."""
+    path = scratch_path(spark, label)
+    _remove_later(files.remover(spark, path))
+    return path
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, save it in the shared folder and return it without its lineage."""
     spark = df.sparkSession
@@ -62,10 +69,9 @@ def scratch_table(df: DataFrame) -> DataFrame:
     A checkpoint inherits the planner's size estimate. In a loop that joins a result with itself that estimate is
     squared at every step, until planning stalls on its digits. Such loops need this function.
 
-    The table is removed when the enclosing ``releasing_scratch`` function ends, or else with the process.
+    The table is removed with the enclosing ``own_scratch`` block or ``releasing_scratch`` call, or else the process.
     """
-    path = scratch_path(df.sparkSession, "table")
-    _remove_later(files.remover(df.sparkSession, path))
+    path = scratch_folder(df.sparkSession, "table")
     with sql_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -82,20 +88,27 @@ def _remove_later(remove: Callable) -> None:
         removers.append(remove_if_reachable)
 
 
+@contextmanager
+def own_scratch() -> Iterator[list[Callable]]:
+    """Remove, when the block ends, the scratch tables that were made in it."""
+    removers = []
+    outer = _removers.set(removers)
+    try:
+        yield removers
+    finally:
+        _removers.reset(outer)
+        for remove in removers:
+            remove()
+
+
 def releasing_scratch(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function return its result as a scratch table, and remove those that it made on the way."""
 
     @wraps(compute)
     def compute_and_release(*arguments, **options) -> DataFrame:
-        removers = []
-        outer = _removers.set(removers)
-        try:
+        with own_scratch() as removers:
             result = scratch_table(compute(*arguments, **options))
             remove_result = removers.pop()
-        finally:
-            _removers.reset(outer)
-            for remove in removers:
-                remove()
         _remove_later(remove_result)
         return result
 

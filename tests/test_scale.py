@@ -59,6 +59,12 @@ def test_a_salted_join_equals_a_plain_one(spark, tiny_slices, how):
     assert rows(joins.salted_join(left, lookup, "key", how)) == rows(left.join(lookup, "key", how))
 
 
+def test_a_salted_join_leaves_columns_alone_that_are_named_like_its_own(spark, tiny_slices):
+    left = spark.range(20).selectExpr("id div 15 AS key", "id AS _slice", "id AS _HOT", "id AS `a.b`")
+    lookup = spark.range(2).selectExpr("id AS key", "'x' AS _slices", "'y' AS _slice_")
+    assert rows(joins.salted_join(left, lookup, "key")) == rows(left.join(lookup, "key"))
+
+
 def test_a_third_of_equal_links_is_cut_into_short_lists(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr("tallymill.session.MAX_TASK_ROWS", 3_000)
     edges = spark.range(0, N_ROWS, 1, 1).selectExpr("if(id % 3 = 0, 0, id) AS src", "1L AS dst")
