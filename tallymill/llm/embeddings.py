@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.columns import unused_name
 from tallymill.graph.components import link_components
 from tallymill.llm.arrays import list_sizes, owners_of, unite
 from tallymill.llm.cells import WORK_SIZE, as_matrix, normalised, with_cells
@@ -125,18 +126,18 @@ def _search_tiles(distinct: DataFrame, threshold: float, block_rows: int) -> Dat
 
 @releasing_scratch
 def _link_different(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """``(_content, _copies, _links, _component)`` for each different vector of each label."""
+    """``(content, n_copies, n_links, component_id)`` for each different vector of each label."""
     measures = F.expr("bigint(min(vec_id)) AS vec_id"), F.expr("count(*) AS n_copies")
     distinct = scratch_table(vectors.groupBy("label", "embedding").agg(*measures))
     found = scratch_table(_search_tiles(distinct, threshold, block_rows))
     totals = found.groupBy(F.col("src").alias("vec_id")).agg(F.sum("n_links").alias("n_links"))
     components = link_components(found.where("src != dst")).withColumnRenamed("page", "vec_id")
-    results = distinct.selectExpr("vec_id", "n_copies", f"{CONTENT} AS _content").join(totals, "vec_id", "left")
+    results = distinct.selectExpr("vec_id", "n_copies", f"{CONTENT} AS content").join(totals, "vec_id", "left")
     return results.join(components, "vec_id", "left").selectExpr(
-        "_content",
-        "n_copies AS _copies",
-        "coalesce(n_links, 0) + n_copies - 1 AS _links",
-        "coalesce(component, vec_id) AS _component",
+        "content",
+        "n_copies",
+        "coalesce(n_links, 0) + n_copies - 1 AS n_links",
+        "coalesce(component, vec_id) AS component_id",
     )
 
 
@@ -147,7 +148,8 @@ def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.98, block
     (whether that is the row's own). Equal vectors are searched once and link to each other, repeated rows included.
     A row links with nothing, and is kept, if its id, label or vector is null, or the vector is empty, zero or has a
     null or non-finite component. Vectors of different lengths never link. Rows that share an id should share the
-    vector. Other columns pass through, unless they have one of the new names.
+    vector. A cosine of exactly ``threshold`` links, and an empty table gives no rows. Other columns pass through,
+    unless they have one of the new names.
     """
     usable = F.expr(
         "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0) "
@@ -155,9 +157,9 @@ def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.98, block
     )
     results = _link_different(vectors.where(usable), threshold, block_rows)
     own = {"n_links": F.lit(0).cast("bigint"), "component_id": F.col("vec_id").cast("bigint")}
-    rows = vectors.drop(*own, *results.columns)
-    keyed = rows.where(usable).withColumn("_content", F.expr(CONTENT))
-    linked = salted_join(keyed, results, "_content", sizes=results.select("_content", "_copies"))
-    linked = linked.drop("_content", "_copies").withColumnsRenamed({"_links": "n_links", "_component": "component_id"})
+    rows, key = vectors.drop(*own), unused_name("_content", vectors)
+    keyed = rows.where(usable).withColumn(key, F.expr(CONTENT))
+    verdicts = results.select(F.col("content").alias(key), *own)
+    linked = salted_join(keyed, verdicts, key, sizes=results.select("content", "n_copies")).drop(key)
     everything = rows.where(~usable.eqNullSafe(True)).withColumns(own).unionByName(linked)
     return everything.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

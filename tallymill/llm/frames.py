@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tallymill.columns import unused_name
 from tallymill.llm.arrays import SLICE_BYTES, release_memory, row_slices
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -46,8 +47,9 @@ def with_computed(
 
     # The optimiser would otherwise copy the call into every later filter on its result.
     once = F.arrow_udf(compute_batch, fields).asNondeterministic()
-    computed = df.withColumn("_computed", once(readable(text), *others))
-    return computed.withColumns({name: F.col("_computed")[name] for name in fields.names}).drop("_computed")
+    packed = unused_name("_computed", df)
+    computed = df.withColumn(packed, once(readable(text), *others))
+    return computed.withColumns({name: F.col(packed)[name] for name in fields.names}).drop(packed)
 
 
 def readable(text: str = "text") -> Column:
@@ -66,14 +68,22 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> D
     The bitmap has at most ``FILTER_WORDS`` rows. With too many keys it lets everything pass, and the join decides.
     """
     word, bit = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.expr(f"shiftleft(1L, hash(`{key}`))")
-    bitmap = few.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    words, bits = unused_name("_word", rows), unused_name("_bits", rows)
+    bitmap = few.groupBy(word.alias(words)).agg(F.bit_or(bit).alias(bits))
+    marked = (word == F.col(words)) & (bit.bitwiseAND(F.col(bits)) != 0)
     joined = rows.join(F.broadcast(bitmap), marked, "left_semi").join(few, key, how)
     if how == "inner":
         return joined
     return rows.join(F.broadcast(bitmap), marked, "left_anti").unionByName(joined, allowMissingColumns=True)
 
 
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the columns of ``findings``, whose ``_row`` is the ``row_key`` of some rows. They are null for the others."""
+    key = unused_name("_row", docs)
+    keyed = docs.drop(*findings.drop("_row").columns).withColumn(key, row_key())
+    return join_few(keyed, findings.withColumnRenamed("_row", key), key, "left").drop(key)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in ``[0, 1)`` that looks random but depends only on the columns, so a retry draws the same."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)
