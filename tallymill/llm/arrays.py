@@ -114,6 +114,18 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``utf8``, but in characters."""
+    data, _ = utf8(texts)
+    chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
+    return chars, offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+
+
+def is_solid(data: np.ndarray) -> np.ndarray:
+    """Which bytes are no ASCII white space."""
+    return (data != 32) & (data - np.uint8(9) > 4)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, which are read eight at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -154,7 +166,7 @@ class Words(NamedTuple):
     def of(cls, texts: pa.Array) -> "Words":
         """Find the words as spans of bytes. Text ``i`` has the words from ``offsets[i]`` to ``offsets[i + 1]``."""
         data, text_offsets = utf8(texts)
-        solid = (data != 32) & (data - np.uint8(9) > 4)
+        solid = is_solid(data)
         cut = np.ones(len(data) + 1, bool)
         cut[1:-1] = solid[1:] != solid[:-1]
         cut[text_offsets] = True

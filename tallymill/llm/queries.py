@@ -17,12 +17,18 @@ from tallymill.llm import (
     secret_scan,
     spans,
     substrings,
+    token_files,
 )
+from tallymill.llm.tokenizer_files import tokenizer_path
+from tallymill.scratch import scratch_folder
 from tallymill.sources.dataset import table_path
 
 # How these languages should share their tokens in the mixed corpus. Any other language keeps the share that it has.
 TARGET_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
+# The tokenizer of the token files, and the id that ends each of their documents.
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+
 _WORD = r"[^\x20\x09-\x0D]+"
 # The smallest id that each linked id reaches, given ``links`` in both directions.
 _LOWEST_VIEWS = """
@@ -148,3 +154,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extraction.extract_main_text(pages, extraction.fit_extractor(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in binary token files, as read back from them."""
+    path = scratch_folder(spark, "tokens")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    token_files.write_token_files(docs, path, tokenizer_path(WORD_TOKENIZER), END_ID)
+    stored = token_files.read_token_files(spark, path, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
