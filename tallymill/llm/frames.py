@@ -62,19 +62,23 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join in which a bitmap of the keys spares most rows without a partner the shuffle.
+def sift(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may occur in ``few`` and those whose key surely does not, without shuffling either.
 
-    The bitmap has at most ``FILTER_WORDS`` rows. With too many keys it lets everything pass, and the join decides.
+    A bitmap of at most ``FILTER_WORDS`` rows decides. With too many keys it takes every row for a possible match.
     """
     word, bit = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), F.expr(f"shiftleft(1L, hash(`{key}`))")
     words, bits = unused_name("_word", rows), unused_name("_bits", rows)
-    bitmap = few.groupBy(word.alias(words)).agg(F.bit_or(bit).alias(bits))
+    bitmap = F.broadcast(few.groupBy(word.alias(words)).agg(F.bit_or(bit).alias(bits)))
     marked = (word == F.col(words)) & (bit.bitwiseAND(F.col(bits)) != 0)
-    joined = rows.join(F.broadcast(bitmap), marked, "left_semi").join(few, key, how)
-    if how == "inner":
-        return joined
-    return rows.join(F.broadcast(bitmap), marked, "left_anti").unionByName(joined, allowMissingColumns=True)
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left`` join in which ``sift`` spares most rows without a partner the shuffle."""
+    possible, others = sift(rows, few, key)
+    joined = possible.join(few, key, how)
+    return joined if how == "inner" else others.unionByName(joined, allowMissingColumns=True)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

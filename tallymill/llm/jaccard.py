@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.columns import unused_name
 from tallymill.graph.components import link_components
 from tallymill.llm import partenum
 from tallymill.llm.arrays import group_sums, offsets_of, small_batches, unite
-from tallymill.llm.frames import Columns, join_few, readable, with_computed
+from tallymill.llm.frames import Columns, join_few, readable, sift, with_computed
 from tallymill.llm.shingles import ShingleSets, count_private
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
@@ -103,7 +104,7 @@ def _venue_members(sets: DataFrame, stars: DataFrame, percent: int) -> DataFrame
     spanning = _signatures(placed, percent, "size", "component").groupBy("signature").agg(*map(F.expr, spread))
     spanning = scratch_table(spanning.where("venue IS NOT NULL"))
 
-    signed = _signatures(sets, percent, "reach")
+    signed, _ = sift(_signatures(sets, percent, "reach"), spanning, "signature")
     counted = salted_join(signed, spanning, "signature", sizes=spanning.select("signature", "n_sets"))
     commonness = F.dense_rank().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("n_sets"), "signature"))
     needed = counted.withColumn("commonness", commonness).where("commonness > spare AND reach >= smallest")
@@ -169,7 +170,8 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, percent: int = 75) ->
     Two documents link when their sets of ``n_words``-word shingles, compared by 64-bit hashes, have a Jaccard
     similarity of at least ``percent``. ``component_id`` is the smallest id that links reach; no link is missed.
     A null, empty or blank text has no shingles and links with nothing. So does a row without an id, whose component
-    is null. Repeated rows each get a result; rows that share an id should share the text. Other columns are ignored.
+    is null. Repeated rows each get a result; rows that share an id should share the text. Texts of any length
+    count whole, and an empty table gives no rows. Other columns are ignored.
     """
     if not 0 < percent <= 100 or n_words < 1:
         raise ValueError("percent must be from 1 to 100 and n_words positive")
@@ -195,7 +197,10 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, percent: int = 75) ->
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75) -> DataFrame:
-    """Keep, with all their columns, the rows with the smallest id of each of the ``jaccard_components``."""
-    later = jaccard_components(docs, n_words, percent).where("doc_id != component_id")
-    marked = join_few(docs, later.selectExpr("doc_id", "true AS _later"), "doc_id", "left")
-    return marked.where("_later IS NULL").drop("_later")
+    """Keep, with all their columns, the rows with the smallest id of each of the ``jaccard_components``.
+
+    All repeats of a kept row stay, and so does a row without words or without an id. An empty table stays empty.
+    """
+    later, flag = jaccard_components(docs, n_words, percent).where("doc_id != component_id"), unused_name("_later", docs)
+    marked = join_few(docs, later.select("doc_id", F.lit(True).alias(flag)), "doc_id", "left")
+    return marked.where(F.isnull(flag)).drop(flag)
