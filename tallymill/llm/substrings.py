@@ -5,9 +5,14 @@ a window of words is the least hash of its half-length runs, and neighbouring wi
 *segment*. Equal windows have equal anchors, so a segment needs to be indexed and searched only in the shard of its
 anchor, and not at all if no other document has that anchor. Copies of a segment are searched once, for the first
 document that has it; in any later one all of it is a repeat.
+
+The anchor of a common passage may have more text than a shard holds. It is split into parts, each with an FM-index
+of its own, which leaves every window unmatched at most once per part. The unmatched windows are then searched like a
+corpus of their own under longer anchors, which divide them further. An anchor as long as the window needs no split.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -19,12 +24,27 @@ from pyspark.sql import functions as F
 from tallymill.llm import arrays
 from tallymill.llm.arrays import Words, chain, changes, gram_hashes, list_sizes, owners_of, ranges, small_batches
 from tallymill.llm.fm_index import FMIndex
-from tallymill.llm.frames import Columns, join_few, readable, row_key, with_computed
+from tallymill.llm.frames import Columns, join_few, readable, row_key, with_computed, with_findings
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
 
 SHARD_WORDS = 400_000
 INTERVALS = "array<struct<start: int, end: int>>"
+# From one level to the next, the words that an anchor lacks to be a whole window shrink by this factor.
+ANCHOR_GROWTH = 6
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The sizes, in words, at one level of the search. An anchor is at least half a window."""
+
+    window: int
+    anchor_words: int
+    shard_words: int
+
+    def finer(self) -> "_Level":
+        """The level for what the split anchors of this one leave unmatched."""
+        return replace(self, anchor_words=self.window - (self.window - self.anchor_words) // ANCHOR_GROWTH)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -35,18 +55,18 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut_segments(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
+def _cut_segments(texts: pa.Array, level: _Level) -> dict[str, np.ndarray]:
     """The ``row``, the words ``start`` to ``end``, the ``anchor`` and a hash of the ``content`` of every segment."""
-    words, half = Words.of(texts), ceil(window / 2)
-    halves, (firsts, rows) = gram_hashes(words.hashes(), half), words.windows(window)
-    anchors = _sliding_minimum(halves, window - half + 1)[firsts]
+    words, window, slack = Words.of(texts), level.window, level.window - level.anchor_words
+    runs, (firsts, rows) = gram_hashes(words.hashes(), level.anchor_words), words.windows(window)
+    anchors = _sliding_minimum(runs, slack + 1)[firsts]
     run_sizes = np.diff(np.flatnonzero(changes(rows, anchors)), append=len(rows))
     # Periodic text keeps one anchor for ever. Cut to this length, a segment is covered by its first and last window.
     opens = np.flatnonzero(ranges(np.zeros_like(run_sizes), run_sizes) % window == 0)
     first, last = firsts[opens], firsts[opens + np.diff(opens, append=len(rows)) - 1]
     content = (last - first).astype(np.uint64)
-    for at in (first, first + window - half, last, last + window - half):
-        content = chain(content, halves[at])
+    for at in (first, first + slack, last, last + slack):
+        content = chain(content, runs[at])
     origins = words.offsets[rows[opens]]
     return {
         "row": rows[opens],
@@ -58,12 +78,12 @@ def _cut_segments(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
 
 
 @releasing_scratch
-def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, level: _Level) -> DataFrame:
     """``(_row, start, end, segment)`` for the segments whose anchor is in more than one document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            segments = _cut_segments(batch["text"], window)
+            segments = _cut_segments(batch["text"], level)
             yield pa.record_batch({"_row": batch["_row"].take(segments.pop("row")), **segments})
 
     key = texts.select("_row").schema.toDDL()
@@ -75,7 +95,7 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _spell_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(doc_id, segment, n_words, anchor_words, text)``: the words of the ``wanted`` segments, joined by spaces."""
+    """``(doc_id, segment, n_words, load, text)``: the words of the ``wanted`` segments, joined by spaces."""
 
     def excerpts(column: pa.Array, places: pa.Array) -> Columns:
         words, counts, flat = Words.of(column), list_sizes(places), places.flatten()
@@ -83,74 +103,95 @@ def _spell_out(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         chosen = ranges(words.offsets[owners_of(counts)] + starts, ends - starts)
         return {"excerpts": arrays.list_array(words.join(chosen, ends - starts), counts)}
 
-    places = wanted.groupBy("_row").agg(F.expr("collect_list(struct(start, end, segment, anchor_words)) AS places"))
+    places = wanted.groupBy("_row").agg(F.expr("collect_list(struct(start, end, segment, load)) AS places"))
     marked = join_few(texts, scratch_table(places), "_row")
     spelled = with_computed(marked, "excerpts array<string>", excerpts, others=["places"])
     return spelled.selectExpr("_row.doc_id", "inline(arrays_zip(places, excerpts))").selectExpr(
-        "doc_id", "places.segment", "places.end - places.start AS n_words", "places.anchor_words", "excerpts AS text"
+        "doc_id", "places.segment", "places.end - places.start AS n_words", "places.load", "excerpts AS text"
     )
 
 
-def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """``(segment, start, end)``: the maximal runs of at least ``window`` words that an earlier document has."""
+def _shards(segments: pa.Table, shard_words: int) -> Iterator[pa.Table]:
+    """Pack a task's segments into shards of at most ``shard_words``. Only an anchor with a greater load is cut."""
+    anchors = pc.struct_field(segments["segment"], "anchor").to_numpy()
+    order = np.argsort(anchors, kind="stable")
+    may_open = changes(anchors[order]) | (segments["load"].to_numpy()[order] > shard_words)
+    borders = np.append(np.flatnonzero(may_open), len(order))
+    words_before, first = arrays.offsets_of(segments["n_words"].to_numpy()[order])[borders], 0
+    while first < len(borders) - 1:
+        last = np.searchsorted(words_before, words_before[first] + shard_words, side="right") - 1
+        yield segments.take(order[borders[first] : borders[last]])
+        first = last
+
+
+def _search_shard(shard: pa.Table, level: _Level) -> pa.Table:
+    """``(doc_id, segment, start, end, text)``: the words of each run of windows that an earlier document has.
+
+    Their ``text`` is null. Under a split anchor the other runs are listed too, with their text.
+    """
     lists = pc.split_pattern(shard["text"].combine_chunks(), " ")
     words, lengths = lists.flatten().dictionary_encode().indices.to_numpy(), list_sizes(lists)
-    owners = shard["doc_id"].to_numpy()
+    owners, origins = shard["doc_id"].to_numpy(), arrays.offsets_of(lengths)[:-1]
     statistics = FMIndex(words, lengths, owners).matching_statistics(words, lengths, before=owners)
-    long = np.flatnonzero(statistics >= window)
-    long = long[changes(long + statistics[long])]
-    rows = owners_of(lengths)[long]
-    starts = (long - arrays.offsets_of(lengths)[rows]).astype(np.int32)
-    return pa.table({"segment": shard["segment"].take(rows), "start": starts, "end": starts + statistics[long]})
-
-
-def _match_by_window(segments: DataFrame, window: int) -> DataFrame:
-    """Like ``_search_shard``, for anchors that outgrow a shard: each window goes to the task of its own words."""
-    starts = segments.selectExpr("doc_id", "segment", "split(text, ' ') AS words", f"n_words - {window} AS last")
-    windows = starts.withColumn("start", F.expr("explode(sequence(0, last))")).selectExpr(
-        "doc_id", "segment", "start", f"unhex(md5(array_join(slice(words, start + 1, {window}), ' '))) AS window"
-    )
-    firsts = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where("n > 1")
-    later = salted_join(windows, firsts, "window", sizes=firsts.drop("first_id")).where("doc_id > first_id")
-    return later.selectExpr("segment", "start", f"start + {window} AS end")
+
+    firsts, rows = ranges(origins, lengths - level.window + 1), owners_of(lengths - level.window + 1)
+    matched = statistics[firsts] >= level.window
+    opens = np.flatnonzero(changes(rows, matched))
+    sizes = np.diff(opens, append=len(rows)) + level.window - 1
+    firsts, rows, matched = firsts[opens], rows[opens], matched[opens]
+    undecided = ~matched & (shard["load"].to_numpy()[rows] > level.shard_words)
+    spelled = arrays.list_array(lists.flatten().take(ranges(firsts, sizes * undecided)), sizes * undecided)
+    runs = {
+        "doc_id": shard["doc_id"].take(rows),
+        "segment": shard["segment"].take(rows),
+        "start": (firsts - origins[rows]).astype(np.int32),
+        "end": (firsts - origins[rows] + sizes).astype(np.int32),
+        "text": pc.if_else(undecided, pc.binary_join(spelled, " "), None),
+    }
+    return pa.table(runs).filter(matched | undecided)
 
 
-def _match_segments(texts: DataFrame, firsts: DataFrame, window: int, shard_words: int) -> DataFrame:
+def _match_segments(texts: DataFrame, firsts: DataFrame, level: _Level) -> DataFrame:
     """``(segment, matches)``: the intervals of each segment that occur before its first document."""
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, window)
+    def search(segments: pa.Table) -> pa.Table:
+        return pa.concat_tables(_search_shard(shard, level) for shard in _shards(segments, level.shard_words))
 
     anchored = firsts.withColumn("anchor", F.col("segment.anchor"))
-    anchors = anchored.groupBy("anchor").agg(F.count("*").alias("n"), F.expr("sum(end - start) AS anchor_words"))
+    anchors = anchored.groupBy("anchor").agg(F.count("*").alias("n"), F.expr("sum(end - start) AS load"))
     rivals = salted_join(anchored, anchors.where("n > 1"), "anchor", sizes=anchors.select("anchor", "n"))
-    segments = _spell_out(texts, rivals)
-    segments, measured = save_and_measure(segments, scratch_table, words="coalesce(sum(n_words), 0)")
-
-    fits = F.col("anchor_words") <= shard_words
-    n_shards = max(ceil(measured["words"] / shard_words), texts.sparkSession.sparkContext.defaultParallelism)
-    shard = F.pmod(F.xxhash64("segment.anchor"), F.lit(n_shards)).alias("shard")
-    shards = segments.where(fits).select(shard, "doc_id", "segment", "text").groupBy("shard")
-    matches = shards.applyInArrow(search, "segment struct<anchor: bigint, content: bigint>, start int, end int")
-    matches = matches.unionByName(_match_by_window(segments.where(~fits), window))
+    segments, measured = save_and_measure(_spell_out(texts, rivals), scratch_table, words="coalesce(sum(n_words), 0)")
+
+    n_groups = max(ceil(measured["words"] / level.shard_words), texts.sparkSession.sparkContext.defaultParallelism)
+    part = f"pmod(segment.content, ceil(load / {level.shard_words}))"
+    groups = segments.groupBy(F.expr(f"pmod(xxhash64(segment.anchor, {part}), {n_groups})"))
+    schema = f"{segments.select('doc_id', 'segment').schema.toDDL()}, start int, end int, text string"
+    runs, measured = save_and_measure(groups.applyInArrow(search, schema), scratch_table, undecided="count(text)")
+    matches = runs.where("text IS NULL").select("segment", "start", "end")
+    if measured["undecided"]:
+        undecided = runs.where("text IS NOT NULL").select(F.struct("doc_id", "segment", "start").alias("_row"), "text")
+        found = _repeated_intervals(undecided, level.finer()).selectExpr("_row", "inline(removed)")
+        matches = matches.union(found.selectExpr("_row.segment", "_row.start + start", "_row.start + end"))
     return matches.groupBy("segment").agg(F.collect_list(F.struct("start", "end")).alias("matches"))
 
 
 @releasing_scratch
-def _repeated_intervals(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """``(_row, _repeats)``: the word intervals, possibly overlapping, that each document shares with earlier ones."""
-    texts = docs.where("doc_id IS NOT NULL").select(row_key().alias("_row"), readable())
-    shared = _shared_segments(texts, window)
+def _repeated_intervals(texts: DataFrame, level: _Level) -> DataFrame:
+    """``(_row, removed)``: the word intervals, possibly overlapping, that each text shares with earlier ones.
+
+    ``texts`` has a ``text`` and its key ``_row``, a struct that starts with ``doc_id``.
+    """
+    shared = _shared_segments(texts, level)
     earliest = F.expr("min(struct(_row, start, end)) AS first")
     firsts = shared.groupBy("segment").agg(earliest, F.count("*").alias("copies"))
     firsts = scratch_table(firsts.select("segment", "first.*", "copies"))
     verdicts = firsts.selectExpr("segment", "_row.doc_id AS first_id")
-    verdicts = verdicts.join(_match_segments(texts, firsts, window, shard_words), "segment", "left")
+    verdicts = verdicts.join(_match_segments(texts, firsts, level), "segment", "left")
     judged = salted_join(shared, verdicts, "segment", sizes=firsts.select("segment", "copies"))
     shifted = "transform(matches, m -> struct(start + m.start AS start, start + m.end AS end))"
     intervals = f"if(_row.doc_id > first_id, array(struct(start, end)), {shifted})"
     repeats = judged.selectExpr("_row", f"explode({intervals}) AS one")
-    return repeats.groupBy("_row").agg(F.collect_set("one").alias("_repeats"))
+    return repeats.groupBy("_row").agg(F.collect_set("one").alias("removed"))
 
 
 def _remove(texts: pa.Array, repeats: pa.Array) -> Columns:
@@ -178,9 +219,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
     Adds ``n_words``, ``n_removed``, ``removed`` (half-open intervals of word numbers) and ``kept_text``, the other
     words joined by single spaces. Windows are judged on the input, not on what is left. A null or empty text has no
     words. Repeats within a document, or between rows of one id, remove nothing; a row without an id neither loses
-    words nor costs another row any. Other columns pass through, unless they have one of the new names.
+    words nor costs another row any. Texts of any length are searched whole, and an empty table gives no rows. Other
+    columns pass through, unless they have one of the new names.
+
+    No FM-index holds more than ``shard_words``, which does not change the result.
     """
-    repeats = _repeated_intervals(docs, window, shard_words)
-    marked = join_few(docs.drop("_repeats").withColumn("_row", row_key()), repeats, "_row", "left")
+    if not 1 <= window <= shard_words // 2:
+        raise ValueError("a window needs a word, and a shard must hold two windows")
+    texts = docs.where("doc_id IS NOT NULL").select(row_key().alias("_row"), readable())
+    marked = with_findings(docs, _repeated_intervals(texts, _Level(window, ceil(window / 2), shard_words)))
     schema = f"n_words bigint, n_removed bigint, removed {INTERVALS}, kept_text string"
-    return with_computed(marked, schema, _remove, others=["_repeats"]).drop("_row", "_repeats")
+    return with_computed(marked, schema, _remove, others=["removed"])

@@ -2,11 +2,12 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm import queries
+from tallymill.llm import queries, substrings
 from tallymill.llm.fm_index import FMIndex, WaveletTree
 from tallymill.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, assert_equals_sql, by_id, edited, frame, prose, stored, words
@@ -68,6 +69,32 @@ def test_removal_equals_brute_force(spark, tiny_slices, window, shard_words):
     assert all(sum(end - start for start, end in row.removed) == row.n_removed for row in rows.values())
 
 
+def test_a_passage_in_twelve_thousand_documents_is_searched_in_bounded_indexes(spark, monkeypatch):
+    passage, shard_words, indexed = prose(0, 55), 50_000, spark.sparkContext.accumulator(0)
+
+    def measured_index(symbols, lengths, owners):
+        indexed.add(len(symbols))
+        return FMIndex(symbols, lengths, owners) if len(symbols) <= shard_words else None
+
+    # Pickled by value, the stand-in goes to the tasks with the code that calls it.
+    monkeypatch.setattr(substrings, "FMIndex", measured_index)
+    texts = [f"{prose(seed, 1 + seed % 30)} {passage} {prose(-seed, 1 + seed % 23)}" for seed in range(1, 12_001)]
+    rows = by_id(remove_repeated_passages(frame(spark, texts), shard_words=shard_words))
+    found = {i: (row.n_words, row.n_removed, row.kept_text) for i, row in rows.items()}
+    assert found == brute_force(dict(enumerate(texts)), 50)
+    assert 50 * len(texts) < indexed.value < 6 * sum(row.n_words for row in rows.values())
+
+
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(1, 10)), min_size=1, max_size=60))
+@settings(deadline=None, database=None)
+def test_shards_keep_their_bound_and_cut_only_anchors_that_exceed_it(segments):
+    loads = [sum(n for other, n in segments if other == anchor) for anchor in range(10)]
+    table = pa.Table.from_pylist([{"segment": {"anchor": a}, "n_words": n, "load": loads[a]} for a, n in segments])
+    shards = [[(row["segment"]["anchor"], row["n_words"]) for row in s.to_pylist()] for s in substrings._shards(table, 20)]
+    assert sorted(sum(shards, [])) == sorted(segments) and max(sum(n for _, n in shard) for shard in shards) <= 20
+    assert all(load > 20 or sum(anchor in dict(shard) for shard in shards) <= 1 for anchor, load in enumerate(loads))
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(1, 60)
     texts = [text, text, text, f"one two {text} three", f"one two {text} three", "other"]
