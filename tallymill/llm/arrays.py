@@ -118,7 +118,7 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``utf8``, but in characters."""
     data, _ = utf8(texts)
     chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
-    return chars, offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+    return chars, offsets_of(pc.utf8_length(texts.cast(pa.large_string())).fill_null(0).to_numpy())
 
 
 def is_solid(data: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ A row of pieces is what BPE makes of its text exactly if that holds for every tw
 der Merwe, 2023). This turns BPE into a constraint on the steps of a left-to-right search.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -18,17 +18,12 @@ class Merges:
 
     def __init__(self, pieces: Mapping[str, int], scores: np.ndarray):
         rank_by_id = np.unique(-scores, return_inverse=True)[1].tolist()
-        ranks = {piece: rank_by_id[i] for piece, i in pieces.items()}
+        self.ranks = ranks = {piece: rank_by_id[i] for piece, i in pieces.items()}
         steps, self.first_steps = [], np.full(len(scores), NO_PIECE, np.int32)
         for piece, i in pieces.items():
-            symbols, first_step, rank = list(piece), len(steps), 0
-            while rank != NEVER:
-                joints = [ranks.get(left + right, NEVER) for left, right in zip(symbols, symbols[1:])]
-                rank = min(joints, default=NEVER)
+            first_step = len(steps)
+            for rank, symbols in self._merge(piece):
                 steps.append((rank, pieces.get(symbols[0], NO_PIECE), pieces.get(symbols[-1], NO_PIECE)))
-                if rank != NEVER:
-                    at = joints.index(rank)
-                    symbols[at] += symbols.pop(at + 1)
             if len(symbols) == 1:
                 self.first_steps[i] = first_step
         self.next_ranks, self.heads, self.tails = np.array(steps, np.int32).T.copy()
@@ -37,6 +32,22 @@ class Merges:
         self.pairs, self.pair_ranks = np.array([*pairs, (np.iinfo(np.int64).max, NEVER)]).T.copy()
         self._memo = None
 
+    def _merge(self, text: str) -> Iterator[tuple[int, list[str]]]:
+        """The symbols of a short text before each of its merges, with that merge's rank, and lastly with ``NEVER``."""
+        symbols, rank = list(text), 0
+        while rank != NEVER:
+            joints = [self.ranks.get(left + right, NEVER) for left, right in zip(symbols, symbols[1:])]
+            rank = min(joints, default=NEVER)
+            yield rank, symbols
+            if rank != NEVER:
+                at = joints.index(rank)
+                symbols[at] += symbols.pop(at + 1)
+
+    def keeps_apart(self, left: str, right: str) -> bool:
+        """``may_follow`` for the texts of a single pair."""
+        *_, (_, symbols) = self._merge(left + right)
+        return symbols == [left, right]
+
     def can_form(self, piece: int) -> bool:
         """Whether the merges ever produce the piece."""
         return self.first_steps[piece] != NO_PIECE

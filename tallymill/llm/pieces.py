@@ -5,159 +5,27 @@ takes only the steps that the merges allow, which leaves one path to each bounda
 the model defines.
 """
 
-import os
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from tallymill.llm.arrays import binary_array, group_sums, list_array, list_sizes, offsets_of, ranges, utf8
+from tallymill.llm.arrays import binary_array, code_points, group_sums, list_array, list_sizes, offsets_of, ranges, utf8
 from tallymill.llm.frames import Columns, with_computed
-from tallymill.llm.merges import NO_PIECE, Merges
+from tallymill.llm.merges import NO_PIECE
+from tallymill.llm.viterbi import segment
+from tallymill.llm.vocabulary import Vocabulary
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
-# As in SentencePiece, a character without a piece scores this much less than the worst piece.
-UNKNOWN_PENALTY = 10.0
-# The search holds this many times the longest piece of each run before it commits ids.
-WINDOW_PIECES = 4
 # Equal runs within this many bytes of text are searched once.
 ENCODE_SLICE_BYTES = 4 << 20
-CODE_POINT_BITS = 21
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The pieces by id, and a trie of them read backwards, whose node ``i + 1`` is reached by ``edges[i]``."""
-
-    surfaces: pa.Array
-    scores: np.ndarray
-    merges: Merges | None
-    byte_ids: np.ndarray
-    prefix: str
-    longest: int
-    edges: np.ndarray
-    node_pieces: np.ndarray
-
-
-def _backward_trie(pieces: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted edges ``parent << CODE_POINT_BITS | character`` and the piece that each node spells, if any."""
-    nodes, edges = {"": 0}, []
-    for depth in range(1, max(map(len, pieces)) + 1):
-        endings = {piece[-depth:] for piece in pieces if len(piece) >= depth}
-        for edge, ending in sorted((nodes[e[1:]] << CODE_POINT_BITS | ord(e[0]), e) for e in endings):
-            edges.append(edge)
-            nodes[ending] = len(edges)
-    return np.array([*edges, np.iinfo(np.int64).max]), np.array([pieces.get(ending, NO_PIECE) for ending in nodes])
-
-
-def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a SentencePiece model file, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
-
-    The model must be lossless: byte fallback, no normalisation, and no piece that spans two words.
-    """
-    model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-    surfaces, pieces, byte_ids = [b""] * len(model), {}, {}
-    for i in range(len(model)):
-        name = model.id_to_piece(i).replace("▁", " ")
-        if model.is_byte(i):
-            surfaces[i] = bytes([int(name[1:-1], 16)])
-            byte_ids[surfaces[i]] = i
-        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-            surfaces[i], pieces[name] = name.encode(), i
-    probe = "A ﬁ  b\t "
-    if len(byte_ids) < 256 or model.decode(model.encode(probe)) != probe or any(" " in p.lstrip(" ") for p in pieces):
-        raise ValueError("the model needs byte fallback, no normalisation and pieces that stay within a word")
-
-    # Sums of single-precision scores are exact in doubles, so where a window starts cannot break a tie differently.
-    scores, merges = np.array([model.get_score(i) for i in range(len(model))]), None
-    # A BPE model stores negated merge ranks where a unigram model has log probabilities.
-    if np.all(scores == np.round(scores)):
-        scores, merges = np.zeros_like(scores), Merges(pieces, scores)
-        pieces = {piece: i for piece, i in pieces.items() if merges.can_form(i)}
-    prefix = " " if model.normalize("a") != "a" else ""
-    by_byte = np.array([byte_ids[key] for key in sorted(byte_ids)], np.int32)
-    spelled = pa.array(surfaces, pa.large_binary())
-    return Vocabulary(spelled, scores, merges, by_byte, prefix, max(map(len, pieces)), *_backward_trie(pieces))
-
-
-def _forward(vocabulary: Vocabulary, chars: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple:
-    """Advance all windows together, a character at a time.
-
-    Returns the cell of each window's first boundary, and for every boundary the length and id of the last piece
-    on the best path to it. Of equally good paths, the one with the longer last piece wins.
-    """
-    origins = offsets_of(sizes + 1)
-    best, lengths, ids = np.zeros(origins[-1]), np.ones(origins[-1], np.int32), np.full(origins[-1], NO_PIECE, np.int32)
-    unknown = vocabulary.scores.min() - UNKNOWN_PENALTY
-    lanes = np.arange(len(sizes))
-    for column in range(1, sizes.max() + 1):
-        lanes = lanes[sizes[lanes] >= column]
-        cells, ends, nodes = origins[lanes] + column, starts[lanes] + column, np.zeros(len(lanes), np.int64)
-        best[cells] = best[cells - 1] + unknown
-        for length in range(1, min(column, vocabulary.longest) + 1):
-            wanted = nodes << CODE_POINT_BITS | chars[ends - length]
-            nodes = np.searchsorted(vocabulary.edges, wanted)
-            alive = np.flatnonzero(vocabulary.edges[nodes] == wanted)
-            if not len(alive):
-                break
-            cells, ends, nodes = cells[alive], ends[alive], nodes[alive] + 1
-            pieces = vocabulary.node_pieces[nodes]
-            offers = best[cells - length] + vocabulary.scores[pieces]
-            better = np.flatnonzero((pieces != NO_PIECE) & (offers >= best[cells]))
-            if vocabulary.merges:
-                before = ids[cells[better] - length]
-                allowed = before == NO_PIECE
-                allowed[~allowed] = vocabulary.merges.may_follow(before[~allowed], pieces[better[~allowed]])
-                better = better[allowed]
-            improved = cells[better]
-            best[improved], lengths[improved], ids[improved] = offers[better], length, pieces[better]
-    return origins[:-1], lengths, ids
-
-
-def _meeting_points(lengths: np.ndarray, last_cells: np.ndarray, longest: int) -> np.ndarray:
-    """The latest boundary on all surviving paths: those to the boundaries from which a piece can still go on."""
-    paths = last_cells[:, None] - np.arange(longest)
-    while (ahead := paths > paths.min(axis=1, keepdims=True)).any():
-        paths[ahead] -= lengths[paths[ahead]]
-    return paths[:, 0]
-
-
-def _stream(vocabulary: Vocabulary, chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Segment runs of characters. Returns which characters end a piece, and the id of the piece that ends there.
-
-    Each run holds scores and back pointers only for a window after its last committed boundary. Pieces are committed
-    up to where the surviving paths meet, and the window moves there. It widens only while they have not met.
-    """
-    closes, chosen = np.zeros(len(chars), bool), np.zeros(len(chars), np.int32)
-    starts, ends, narrow = offsets[:-1], offsets[1:], WINDOW_PIECES * vocabulary.longest
-    widths = np.full(len(starts), narrow)
-    while (unfinished := starts < ends).any():
-        starts, ends, widths = starts[unfinished], ends[unfinished], widths[unfinished]
-        sizes = np.minimum(ends - starts, widths)
-        origins, lengths, ids = _forward(vocabulary, chars, starts, sizes)
-        cut = starts + sizes < ends
-        sizes[cut] = _meeting_points(lengths, (origins + sizes)[cut], vocabulary.longest) - origins[cut]
-        lanes, at = np.flatnonzero(sizes), sizes[sizes > 0]
-        while len(lanes):
-            cells, last_chars = origins[lanes] + at, starts[lanes] + at - 1
-            closes[last_chars], chosen[last_chars] = True, ids[cells]
-            at = at - lengths[cells]
-            lanes, at = lanes[at > 0], at[at > 0]
-        starts, widths = starts + sizes, np.where(sizes > 0, narrow, 2 * widths)
-    return closes, chosen
 
 
 def _encode_runs(vocabulary: Vocabulary, runs: pa.Array) -> pa.ListArray:
     """The ids of each run, with a character that has no piece spelled in byte pieces."""
-    data, offsets = utf8(runs)
-    chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
+    (data, _), (chars, run_offsets) = utf8(runs), code_points(runs)
     char_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    run_offsets = np.searchsorted(char_offsets, offsets)
-    closes, chosen = _stream(vocabulary, chars, run_offsets)
+    closes, chosen = segment(vocabulary, chars, run_offsets)
     unknown = chosen == NO_PIECE
     n_ids = np.where(unknown, np.diff(char_offsets), closes)
     ids = np.repeat(chosen, n_ids)
@@ -193,8 +61,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
     """Add ``ids`` and ``n_tokens`` for the whole ``text``; with ``verify`` also ``round_trip``, from decoding them.
 
     A null text has null ids and an empty text has none; both count 0 tokens. Bytes that are not UTF-8 are read as
-    U+FFFD. The model's own space marker, U+2581, is spelled in bytes so that it decodes to itself. Every row is encoded
-    on its own, repeated ones too. Other columns pass through, unless they have one of the new names.
+    U+FFFD. The model's own space marker, U+2581, is spelled in bytes so that it decodes to itself. Of equally good
+    segmentations the one with the longer last piece wins. The time grows in proportion to a text's length, with or
+    without spaces. Every row is encoded on its own, repeated ones too, and an empty table gives no rows. Other columns
+    pass through, unless they have one of the new names.
     """
 
     def compute(texts: pa.Array) -> Columns:

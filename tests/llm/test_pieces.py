@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -8,19 +9,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tallymill.llm import pieces, queries
+from tallymill.llm.vocabulary import DEFAULT_MODEL, UNKNOWN_PENALTY, load_vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, stored
 
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return pieces.load_vocabulary()
+    return load_vocabulary()
 
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL))
+    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +37,7 @@ def unigram(vocabulary):
 def full_viterbi(unigram, library):
     """The best segmentation, from a table over the whole text."""
     ids = {library.id_to_piece(i).replace("▁", " "): i for i in unigram.node_pieces.tolist() if i >= 0}
-    unknown = unigram.scores.min() - pieces.UNKNOWN_PENALTY
+    unknown = unigram.scores.min() - UNKNOWN_PENALTY
 
     def segment(text: str) -> list[int]:
         text = " " + text if text else ""
@@ -72,6 +75,57 @@ def test_runs_far_longer_than_the_window_are_segmented_as_a_whole(vocabulary, un
     assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.fixture(scope="module", params=["bpe", "unigram"])
+def model(request, library, tmp_path_factory):
+    """A model file as both sides load it. The unigram one has the same pieces, with made-up scores that add exactly."""
+    proto, draw = ModelProto.FromString(library.serialized_model_proto()), random.Random(0)
+    if request.param == "unigram":
+        proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
+        for piece in proto.pieces:
+            piece.score = draw.randrange(-40, -20) / 4 * (piece.type == piece.NORMAL)
+    path = tmp_path_factory.mktemp("model") / "pieces.model"
+    path.write_bytes(proto.SerializeToString())
+    return load_vocabulary(str(path)), SentencePieceProcessor(model_file=str(path))
+
+
+def stretches(seed: int, n: int) -> str:
+    """Periodic stretches of all lengths, with a few other letters between them."""
+    draw = random.Random(seed)
+    units = draw.choices(["=", "-", "a", "ab", "ing", "0", "の", "😀"], k=n)
+    return "".join(unit * draw.randrange(400) + prose(i, i % 9).replace(" ", "") for i, unit in enumerate(units))
+
+
+@pytest.mark.parametrize(
+    "make_text",
+    [
+        lambda: "".join(random.Random(0).choices("etaoinshrdlucmfwypvbgkqjxz", k=1_000_000)),
+        lambda: "".join(random.Random(0).choices("日本語の文章をここに書きます。東京大学とアイス", k=340_000)),
+        lambda: "x" + "a" * 1_000_000,
+        lambda: stretches(0, 1_000),
+    ],
+    ids=["letters", "japanese", "one letter", "stretches"],
+)
+def test_a_megabyte_without_spaces_takes_seconds_and_gets_the_ids_of_the_library(model, make_text):
+    (vocabulary, library), text, began = model, make_text(), time.process_time()
+    ids = pieces.encode_texts(vocabulary, pa.array([text]))
+    assert time.process_time() - began < 40
+    assert ids[0].as_py() == library.encode(text)
+    assert pieces.decode_texts(vocabulary, ids)[0].as_py() == text
+
+
+def test_runs_that_end_anywhere_in_a_window_get_the_ids_of_the_library(model):
+    vocabulary, library = model
+    texts = [stretches(n, 6)[:n] for n in range(130, 500)] + [prose(n, 200).replace(" ", "")[:n] for n in range(130, 500)]
+    assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_of_equally_good_paths_that_with_the_longer_last_piece_wins(vocabulary):
+    even = replace(vocabulary, merges=None, prefix="", scores=np.full(len(vocabulary.scores), -1.0))
+    assert {"ab", "bc"} <= vocabulary.ids.keys()
+    even.scores[vocabulary.ids["abc"]] = -3.0
+    assert pieces.encode_texts(even, pa.array(["abc"])).to_pylist() == [[vocabulary.ids["a"], vocabulary.ids["bc"]]]
+
+
 def test_any_pieces_in_a_row_are_merged_as_the_library_merges_them(vocabulary, library):
     draw = random.Random(1)
     texts = [library.decode(draw.choices(range(259, draw.choice([600, len(library)])), k=5)) for _ in range(20_000)]
