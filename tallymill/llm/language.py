@@ -2,8 +2,12 @@
 
 The model is fitted by stochastic gradient descent on a bounded sample. A fold of that sample which the descent never
 sees calibrates the scores and sets the score below which a prediction is rejected.
+
+A softmax can be sure of itself on a language that it has never seen. So a text is also rejected if too few of its
+subwords are common in any known language. How few is calibrated by treating each language in turn as unknown.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +28,12 @@ LONGEST_SUBWORD = 4
 EXCERPT_LENGTHS = (8, 20, 50, 120, 300)
 CALIBRATION_FOLDS = 5
 EPOCHS, BATCH_SIZE, LEARNING_RATE = 3, 32, 0.5
+# A language's familiar subwords are the commonest ones that make up this share of its text.
+FAMILIAR_SHARE = 0.97
+# Every text is credited with this many familiar subwords, so that a short one is not rejected by chance.
+BENEFIT_OF_DOUBT = 10
+# The share of left-out excerpts to reject as unfamiliar, unless that would reject more than a share of the known ones.
+UNKNOWN_REJECTED, KNOWN_REJECTED = 0.95, 0.002
 
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +51,7 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, offsets
 
 
-def _mean_logits(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _subword_means(table: Iterable[np.ndarray], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The mean of each row of ``table`` over each text's subwords, and the number of those subwords."""
     buckets, offsets = subwords(texts)
     buckets, offsets = buckets.ravel().astype(np.intp), offsets * buckets.shape[1]
@@ -60,25 +70,36 @@ def _calibrated(logits: np.ndarray, counts: np.ndarray, scale: float, power: flo
     return _softmax(logits * (scale * counts**power)[:, None])
 
 
+def _familiarity(shares: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return (shares * counts + BENEFIT_OF_DOUBT) / (counts + BENEFIT_OF_DOUBT)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. Both layers are linear, so ``table`` holds their product: a logit per language and bucket."""
+    """A fitted model. Both layers are linear, so ``table`` holds their product: a logit per language and bucket.
+
+    ``familiar`` is 1 for the buckets that are common in some language.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
+    familiar: np.ndarray
+    min_familiarity: float = 0.0
     scale: float = 1.0
     power: float = 0.0
     threshold: float = 0.5
 
     def predict(self, texts: pa.Array) -> Columns:
         """The columns that ``identify_language`` adds."""
-        best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+        best, score, unfamiliar = np.zeros(len(texts), int), np.zeros(len(texts)), False
         if self.languages:
             lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-            probabilities = _calibrated(*_mean_logits(self.table, texts), self.scale, self.power)
+            means, counts = _subword_means([*self.table, self.familiar], texts)
+            probabilities = _calibrated(means[:, :-1], counts, self.scale, self.power)
+            unfamiliar = _familiarity(means[:, -1], counts) < self.min_familiarity
             best, score = (probabilities.argmax(axis=1) + 1) * lettered, probabilities.max(axis=1) * lettered
         names = pa.array([UNDETERMINED, *self.languages]).take(best)
-        return {"lang_pred": names, "score": score, "rejected": score <= self.threshold}
+        return {"lang_pred": names, "score": score, "rejected": (score <= self.threshold) | unfamiliar}
 
 
 def _descend(texts: pa.Array, labels: np.ndarray, n_classes: int, seed: int) -> np.ndarray:
@@ -107,7 +128,7 @@ def _descend(texts: pa.Array, labels: np.ndarray, n_classes: int, seed: int) ->
 
 def _calibrate(table: np.ndarray, texts: pa.Array, labels: np.ndarray, precision: float) -> tuple[float, float, float]:
     """The likeliest scale and power, and the score above which predictions are right with ``precision``."""
-    logits, counts = _mean_logits(table, texts)
+    logits, counts = _subword_means(table, texts)
 
     def log_loss(setting: tuple[float, float]) -> float:
         return -np.log(_calibrated(logits, counts, *setting)[np.arange(len(labels)), labels] + 1e-9).sum()
@@ -122,6 +143,28 @@ def _calibrate(table: np.ndarray, texts: pa.Array, labels: np.ndarray, precision
     return scale, power, float(probabilities[order[n_accepted:]].max(initial=0.5))
 
 
+def _familiar_subwords(texts: pa.Array) -> np.ndarray:
+    """Which buckets are among the commonest that make up the ``FAMILIAR_SHARE`` of some texts."""
+    buckets, _ = subwords(texts)
+    counts = np.bincount(buckets[buckets > 0], minlength=(1 << BUCKET_BITS) + 1)
+    falling = np.sort(counts)[::-1]
+    return counts >= max(1, falling[np.searchsorted(falling.cumsum(), FAMILIAR_SHARE * counts.sum())])
+
+
+def _fit_familiarity(texts: pa.Array, labels: np.ndarray, aside: np.ndarray) -> tuple[np.ndarray, float]:
+    """The familiar buckets, and the least familiarity, from the long excerpts aside with and without their language."""
+    by_language = [_familiar_subwords(texts.filter(~aside & (labels == label))) for label in np.unique(labels)]
+    n_languages, scores = sum(by_language), []
+    probes = aside & (pc.utf8_length(texts).to_numpy() >= np.median(EXCERPT_LENGTHS))
+    for label in np.unique(labels[probes]):
+        tables = np.array([n_languages > 0, n_languages > by_language[label]], np.float32)
+        shares, counts = _subword_means(tables, texts.filter(probes & (labels == label)))
+        scores.append(np.column_stack([_familiarity(shares[:, 0], counts), shares[:, 1]]))
+    known, left_out = np.concatenate(scores or [np.zeros((1, 2))]).T
+    least = min(np.quantile(left_out, UNKNOWN_REJECTED), np.quantile(known, KNOWN_REJECTED))
+    return (n_languages > 0).astype(np.float32), float(least)
+
+
 def fit_language_model(
     labelled: DataFrame,
     documents_per_language: int = 1_500,
@@ -153,20 +196,20 @@ def fit_language_model(
     )
     examples = excerpts.orderBy("draw", "lang", "text").limit(max_excerpts).toArrow()
     if not len(examples):
-        return LanguageModel((), np.empty(0))
+        return LanguageModel((), np.empty(0), np.empty(0))
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     texts, aside = examples["text"].combine_chunks(), examples["set_aside"].to_numpy()
     aside = aside & np.isin(labels, labels[~aside])
     table = _descend(texts.filter(~aside), labels[~aside], len(languages), seed)
     calibration = _calibrate(table, texts.filter(aside), labels[aside], precision) if aside.any() else ()
-    return LanguageModel(tuple(languages), table, *calibration)
+    return LanguageModel(tuple(languages), table, *_fit_familiarity(texts, labels, aside), *calibration)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, its calibrated probability ``score``, and whether it is too unsure and so ``rejected``.
+    """Add ``lang_pred``, its calibrated probability ``score``, and whether it is ``rejected`` as unsure or unknown.
 
     A prediction depends on the whole ``text`` and on nothing else, so repeated rows get equal results. A text that
-    is null or has no letter is ``und`` with score 0 and is rejected. A tie goes to the first language by name. Other
-    columns pass through, unless they have one of the new names.
+    is null or has no letter is ``und`` with score 0 and is rejected. A tie goes to the first language by name, and
+    is rejected. An empty table gives no rows. Other columns pass through, unless they have one of the new names.
     """
     return with_computed(docs, "lang_pred string, score double, rejected boolean", model.predict)

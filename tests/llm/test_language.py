@@ -1,11 +1,16 @@
+"""The sentences here are made up for the tests."""
+
+import math
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.language import fit_language_model, identify_language
+from tallymill.llm.language import BUCKET_BITS, fit_language_model, identify_language
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, frame, prose, stored
 
 
@@ -33,6 +38,35 @@ def test_unknown_scripts_are_rejected(model):
     assert model.predict(pa.array(["Съешь же ещё этих мягких булок", "吾輩は猫である名前はまだ無い"]))["rejected"].all()
 
 
+def test_scores_equal_a_plain_average_over_each_words_subwords(model):
+    def plain(text: str) -> tuple[str, float]:
+        spaced = [b" %s " % word for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())]
+        grams = [word[at : at + n] for word in spaced for n in (2, 3, 4) for at in range(len(word) - n + 1)]
+        buckets = [(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 32 - BUCKET_BITS) + 1 for gram in grams]
+        means = [sum(float(row[bucket]) for bucket in buckets) / len(buckets) for row in model.table]
+        odds = [math.exp((mean - max(means)) * model.scale * len(buckets) ** model.power) for mean in means]
+        return model.languages[odds.index(1.0)], 1 / sum(odds)
+
+    texts = [f"{prose(n, 1 + n % 3)}, {prose(n, n % 4, 'de').title()}\n7 {prose(n, n % 5, 'fr')}" for n in range(200)]
+    predicted, (languages, scores) = model.predict(pa.array(texts)), zip(*map(plain, texts))
+    assert tuple(predicted["lang_pred"].to_pylist()) == languages
+    assert predicted["score"] == pytest.approx(scores, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected(model):
+    tied = replace(model, table=model.table[[0, 1, 1]]).predict(pa.array([prose(-1, 100)]))
+    assert (tied["lang_pred"][0].as_py(), tied["rejected"][0]) == ("en", True)
+
+
+@pytest.mark.parametrize("left_out", ["de", "es"])
+def test_a_language_that_was_left_out_is_rejected(spark, data_dir, left_out):
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(docs.lang != left_out))
+    table = docs.select("lang", "text").toArrow()
+    rejected, unknown = model.predict(table["text"].combine_chunks())["rejected"], table["lang"].to_numpy() == left_out
+    assert rejected[unknown].mean() > 0.85 and rejected[~unknown].mean() < 0.01
+
+
 def test_odd_rows(spark, model):
     texts = [*ODD_TEXTS, "!? 😀 42", "x"]
     rows = by_id(identify_language(frame(spark, texts, score=texts, lang=[None] * len(texts)), model))
