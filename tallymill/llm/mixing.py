@@ -14,7 +14,8 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import row_key, training_sample, uniform
+from tallymill.columns import unused_name
+from tallymill.llm.frames import row_key, sift, training_sample, uniform, with_findings
 from tallymill.operators.joins import numbered_copies, salted_join
 from tallymill.scratch import scratch_table
 
@@ -40,9 +41,13 @@ class DomainModel:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The rated documents, and by domain the tokens that were asked for and those that the rates give."""
+    """The rated documents, and by domain the tokens that were asked for and those that the rates give.
+
+    ``corpus`` is the input with each row as often as it was drawn. Rows that were drawn once are not shuffled for it.
+    """
 
     documents: DataFrame
+    corpus: DataFrame
     targets: dict[str, float]
     expected: dict[str, float]
     steps: int
@@ -162,8 +167,9 @@ def mix_domains(
     the rate rounded up or down by a hash of the row. A domain without a weight keeps the share that it has in
     ``docs``, and the weights divide the rest; it takes a weight of 0 to drop a domain. A weight for a domain that the
     model does not know is ignored. If no domain gets a share, every rate is 1. A text without words has rate 0.
-    Repeated rows all count and get equal results; ``doc_id`` may be null. Other columns pass through, unless they
-    have one of the new names.
+    Repeated rows all count and get equal results; ``doc_id`` may be null. Texts of any length count whole, equal
+    evidence gives equal posteriors, and an empty table gives no rows. Other columns pass through, unless they have one
+    of the new names.
 
     Rates have no upper bound unless ``max_rate`` sets one. Targets that are out of reach, under that bound or because
     the posteriors hardly tell the domains apart, are logged as a warning and listed in ``Mixture.missed``.
@@ -184,9 +190,13 @@ def mix_domains(
         F.create_map(*entries).cast("map<string, double>").alias("posterior"),
         F.expr("if(n_tokens > 0, round(rate, 9), 0) AS rate"),
     ).withColumn("n_copies", F.floor(F.col("rate") + uniform("_row", F.lit(seed))))
-    keyed = docs.drop(*decided.columns).withColumn("_row", row_key())
-    documents = salted_join(keyed, decided, "_row", sizes=posteriors.select("_row", "n_rows")).drop("_row")
-    mixture = Mixture(documents, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)), steps)
+    key = unused_name("_row", docs)
+    keyed = docs.drop(*decided.drop("_row").columns).withColumn(key, row_key())
+    documents = salted_join(keyed, decided.withColumnRenamed("_row", key), key, sizes=posteriors.select("_row", "n_rows"))
+    counted = with_findings(docs, scratch_table(decided.where("n_copies != 1").select("_row", "n_copies")))
+    corpus = draw_copies(counted.withColumn("n_copies", F.coalesce("n_copies", F.lit(1)))).drop("n_copies")
+    by_domain = (dict(zip(model.domains, tokens)) for tokens in (targets, expected))
+    mixture = Mixture(documents.drop(key), corpus, *by_domain, steps)
     if mixture.missed:
         logger.warning("The mixture of %d tokens misses its targets by these tokens: %s", total_tokens, mixture.missed)
     return mixture
@@ -195,3 +205,11 @@ def mix_domains(
 def draw_copies(rated: DataFrame) -> DataFrame:
     """The mixed corpus: each row ``n_copies`` times. A row with very many copies is copied by several tasks."""
     return numbered_copies(rated.select(F.struct("*").alias("row"), "n_copies"), "n_copies").select("row.*")
+
+
+def count_copies(corpus: DataFrame) -> DataFrame:
+    """The inverse of ``draw_copies``: each different row with its ``n_copies``. Only repeated ids are shuffled."""
+    rows = corpus.drop("n_copies")
+    repeated, single = sift(rows, scratch_table(rows.groupBy("doc_id").count().where("count > 1")), "doc_id")
+    counted = repeated.groupBy(*(f"`{name}`" for name in rows.columns)).agg(F.count("*").alias("n_copies"))
+    return counted.union(single.withColumn("n_copies", F.lit(1)))

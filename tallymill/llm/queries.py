@@ -20,6 +20,7 @@ from tallymill.llm import (
     token_files,
 )
 from tallymill.llm.tokenizer_files import tokenizer_path
+from tallymill.llm.vocabulary import load_vocabulary
 from tallymill.scratch import scratch_folder
 from tallymill.sources.dataset import table_path
 
@@ -41,15 +42,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def mix_languages(docs: DataFrame) -> DataFrame:
+def mix_languages(docs: DataFrame) -> mixing.Mixture:
     """Rate documents towards the ``TARGET_WEIGHTS``. Those with a ``lang`` are the classifier's labelled table."""
     model = mixing.fit_domain_model(docs.selectExpr("doc_id", "text", "lang AS domain"))
-    return mixing.mix_domains(docs, model, TARGET_WEIGHTS).documents
+    return mixing.mix_domains(docs, model, TARGET_WEIGHTS)
 
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's domain posterior, and the rate and copies that bring the corpus to its target weights."""
-    rated = mix_languages(read_corpus_table(spark, data_dir, "documents"))
+    rated = mix_languages(read_corpus_table(spark, data_dir, "documents")).documents
     shares = [F.coalesce(F.col("posterior")[name], F.lit(0.0)).alias(f"p_{name}") for name in TARGET_WEIGHTS]
     return rated.select("doc_id", "source", "n_tokens", *shares, "rate", "n_copies")
 
@@ -64,7 +65,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    encoded = pieces.encode(read_corpus_table(spark, data_dir, "documents"), pieces.load_vocabulary(), verify=True)
+    encoded = pieces.encode(read_corpus_table(spark, data_dir, "documents"), load_vocabulary(), verify=True)
     return encoded.select("doc_id", "n_tokens", "ids", "round_trip")
 
 
