@@ -2,7 +2,8 @@
 
 Validated formats give the seeds. The words around a seed are a pattern. Patterns and the identifiers that they stand
 beside form a graph, in which each side scores the other in turn. An identifier that confident patterns vouch for is
-personal data wherever it occurs, and then vouches for further patterns. Only built-in functions are used.
+personal data, in all texts if it is long enough to be distinctive, and then vouches for further patterns. Only built-in
+functions are used.
 """
 
 import logging
@@ -12,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import join_few, row_key
+from tallymill.llm.frames import row_key, with_findings
 from tallymill.llm.spans import Rule, let, redact
 from tallymill.operators.joins import salted_join
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
@@ -37,10 +38,6 @@ def _is_card(value: Column) -> Column:
     return let(_digits(value), lambda digits: F.length(digits).between(12, 19) & luhn(digits))
 
 
-def _is_identifier(value: Column) -> Column:
-    return (F.length(value) >= 6) & ((F.length(_digits(value)) >= 5) | value.rlike(r"@|[\[(]at[\])]"))
-
-
 # The guards and possessive quantifiers change no match. They keep long runs from taking quadratic time or the stack.
 RULES = (
     Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
@@ -49,16 +46,12 @@ RULES = (
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), needs="+"),
 )
 # What a pattern may discover: a spelled-out address, a number in groups, or a token with a digit or an at sign.
-CANDIDATE = Rule(
-    "candidate",
+CANDIDATE = (
     r"(?<![\w@.+-])(?:"
     r"[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
     r"|(?:\+|\((?=[0-9]++\)))?[0-9]++(?:(?:\) ?| ?\(|[ ./-])[0-9]++)*+(?![\w@]|[.:-]\w)"
-    r"|(?=[A-Za-z_.+-]*+[0-9@])[\w@]++(?:[.:+-]{1,2}[\w@]++)*+)",
-    _is_identifier,
+    r"|(?=[A-Za-z_.+-]*+[0-9@])[\w@]++(?:[.:+-]{1,2}[\w@]++)*+)"
 )
-# A shorter candidate may recur in other texts by chance, so what is learnt about it holds only within its text.
-DISTINCTIVE_LENGTH = 9
 # Every rule and candidate needs one of these characters.
 TELLTALE = r"[0-9@\[(]"
 
@@ -72,12 +65,25 @@ class Bootstrap:
     confidence is ``decay`` times the chance that not all of its patterns are wrong, which makes it fade with the
     distance from the seeds. An accepted pattern stays accepted, with its best confidence, and scoring goes on until
     nothing new is accepted. ``iterations``, if set, can end it sooner, which is logged as a warning.
+
+    Only a ``CANDIDATE`` of ``min_length`` characters, with ``min_digits`` digits or an at sign, can be discovered. One
+    with fewer than ``distinctive_length`` letters and digits may recur by chance, so what is learnt about it holds only
+    within its own text. Patterns are read from the ``context_chars`` on either side, within the line.
     """
 
     min_support: int = 3
     min_confidence: float = 0.65
     decay: float = 0.95
     iterations: int | None = None
+    min_length: int = 6
+    min_digits: int = 5
+    distinctive_length: int = 9
+    context_chars: int = 48
+
+    def is_identifier(self, value: Column) -> Column:
+        """Whether a match of ``CANDIDATE`` can be discovered."""
+        is_telling = (F.length(_digits(value)) >= self.min_digits) | value.rlike(r"@|[\[(]at[\])]")
+        return (F.length(value) >= self.min_length) & is_telling
 
 
 def _patterns(mention: Column) -> Column:
@@ -98,23 +104,25 @@ def _patterns(mention: Column) -> Column:
     return F.array_compact(let(words(before), lambda left: let(words(after), lambda right: build(left, right))))
 
 
-def _instance(value: Column, kind: Column, text_hash: Column) -> Column:
+def _instance(value: Column, kind: Column, text_hash: Column, distinctive_length: int) -> Column:
     """The identifier without case and punctuation, except that the dots of an IP address matter."""
     plain = F.lower(F.regexp_replace(value, r"[^\w@]", ""))
-    ambiguous = kind.isNull() & (F.length(plain) < DISTINCTIVE_LENGTH)
+    ambiguous = kind.isNull() & (F.length(plain) < distinctive_length)
     return F.when(kind == "ip", value).when(ambiguous, F.concat_ws("#", plain, text_hash)).otherwise(plain)
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """``(_row, start, end, rank, kind, instance, patterns)``: the rules' matches, and the candidates clear of them.
 
     A candidate's ``kind`` is null. Mentions of one identifier share their ``instance``.
     """
 
     def of_rule(rank: int, rule: Rule) -> Column:
-        return F.transform(rule.find(F.col("text")), lambda match: match.withField("rank", F.lit(rank)))
+        found = rule.find(F.col("text"), settings.context_chars)
+        return F.transform(found, lambda match: match.withField("rank", F.lit(rank)))
 
-    found = F.concat(*(of_rule(rank, rule) for rank, rule in enumerate((*RULES, CANDIDATE))))
+    rules = (*RULES, Rule("candidate", CANDIDATE, settings.is_identifier))
+    found = F.concat(*(of_rule(rank, rule) for rank, rule in enumerate(rules)))
     texts = docs.select(row_key().alias("_row"), F.col("text").cast("string")).where(F.col("text").rlike(TELLTALE))
     kind = F.get(F.lit([rule.kind for rule in RULES]), F.col("m.rank"))
     mentions = texts.select("_row", F.explode(found).alias("m")).select(
@@ -123,7 +131,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         "m.end",
         "m.rank",
         kind.alias("kind"),
-        _instance(F.col("m.value"), kind, F.col("_row.text_hash")).alias("instance"),
+        _instance(F.col("m.value"), kind, F.col("_row.text_hash"), settings.distinctive_length).alias("instance"),
         _patterns(F.col("m")).alias("patterns"),
     )
     in_text = Window.partitionBy("_row")
@@ -180,7 +188,7 @@ def discover_identifiers(mentions: DataFrame, settings: Bootstrap = Bootstrap())
 
 @releasing_scratch
 def _spans_by_row(docs: DataFrame, settings: Bootstrap) -> DataFrame:
-    mentions = scratch_table(find_mentions(docs))
+    mentions = scratch_table(find_mentions(docs, settings))
     known = discover_identifiers(mentions, settings).selectExpr("instance", "concat('context_', kind) AS kind")
     discovered = salted_join(mentions.where("kind IS NULL").drop("kind"), known, "instance")
     accepted = mentions.where("kind IS NOT NULL").unionByName(discovered)
@@ -193,9 +201,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
     Spans have the kinds of the ``RULES``, or ``context_<kind>`` if they were discovered. A null or empty text has no
     spans and stays as it is. Repeated rows get equal results and, like any copies, add no support to a pattern.
-    ``doc_id`` may be null. Other columns pass through, unless they have one of the new names.
+    ``doc_id`` may be null. Of equally likely kinds, an identifier gets the last by name. Texts of any length are
+    searched whole, and an empty table gives no rows. Other columns pass through, unless they have one of the new names.
     """
-    by_row = _spans_by_row(docs, settings)
-    found = join_few(docs.drop("spans").withColumn("_row", row_key()), by_row, "_row", "left").drop("_row")
-    found = found.withColumn("spans", F.coalesce("spans", F.array()))
+    found = with_findings(docs, _spans_by_row(docs, settings)).withColumn("spans", F.coalesce("spans", F.array()))
     return found.withColumn("redacted", redact(F.col("text"), F.col("spans")))

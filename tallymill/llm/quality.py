@@ -22,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# Stock phrases of notices and site furniture. They count in lines of up to NOTICE_WORDS words.
+# Stock phrases of notices and site furniture. By default they count in lines of up to NOTICE_WORDS words.
 NOTICE = (
     r"(?i)all rights reserved|copyright|©|(licensed|released) under|privacy policy|terms of (use|service)"
     r"|uses? cookies|cookie (policy|settings)|click here|read more|sign (in|up)\b|log ?in\b|subscribe|skip to"
@@ -73,7 +73,7 @@ class Lines(NamedTuple):
     features: dict[str, np.ndarray]
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Lines":
+    def of(cls, texts: pa.Array, notice_words: int = NOTICE_WORDS) -> "Lines":
         """Split at line feeds and measure each line. ``numbers`` counts blank lines too, from 0 in each text."""
         words, (data, text_starts) = Words.of(texts), arrays.utf8(texts)
         all_starts = np.union1d(np.flatnonzero(data == 10) + 1, text_starts)
@@ -102,7 +102,7 @@ class Lines(NamedTuple):
         }
         letter = _is_one_of(string.ascii_letters) | (np.arange(256) >= 128)
         first_bytes, last_bytes = data[words.starts], data[words.ends - 1]
-        middle_bytes, short = data[(words.starts + words.ends) // 2], n_words <= NOTICE_WORDS
+        middle_bytes, short = data[(words.starts + words.ends) // 2], n_words <= notice_words
         notice = np.zeros(len(starts))
         short_lines = arrays.binary_array(data, all_starts).take(worded[short]).view(pa.large_string())
         notice[short] = pc.match_substring_regex(short_lines, NOTICE).to_numpy(zero_copy_only=False)
@@ -128,17 +128,21 @@ class Lines(NamedTuple):
 
 
 def fit_line_model(
-    docs: DataFrame, labels: DataFrame, documents_per_label: int = 1_000, max_runs: int = 6_000
+    docs: DataFrame,
+    labels: DataFrame,
+    documents_per_label: int = 1_000,
+    max_runs: int = 6_000,
+    notice_words: int = NOTICE_WORDS,
 ) -> ChainModel:
     """Fit the line model from ``(doc_id, text)`` and the document verdicts ``(doc_id, quality)``, 1 for good.
 
     Lines of bad documents are taken as boilerplate, and so are notices and repeated lines of good ones. The fit sees
     about ``documents_per_label`` documents of each verdict, and at most ``max_runs`` runs of their lines. Without
-    labelled lines the result is the ``PRIOR``.
+    labelled lines the result is the ``PRIOR``. ``notice_words`` should be the same as for ``judge_quality``.
     """
 
     def describe(texts: pa.Array) -> Columns:
-        lines = Lines.of(texts)
+        lines = Lines.of(texts, notice_words)
         return {"features": list_array(lines.matrix().ravel(), np.diff(lines.offsets) * len(PRIOR_WEIGHTS))}
 
     verdicts = training_sample(labels.selectExpr("doc_id", "quality = 0 AS bad"), "doc_id", "bad", documents_per_label)
@@ -158,19 +162,23 @@ def fit_line_model(
     return fit_chain_model(features[chains], boilerplate[chains], PRIOR)
 
 
-def judge_quality(docs: DataFrame, model: ChainModel = PRIOR, min_content_share: float = 0.5) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, model: ChainModel = PRIOR, min_content_share: float = 0.5, notice_words: int = NOTICE_WORDS
+) -> DataFrame:
     """Measure the whole ``text`` and decide whether it is ``kept``.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one),
     ``n_repeat_words`` (words in a five-word window that occurs twice), ``base_failed`` (under ``MIN_WORDS``, or over
     ``MAX_REPEAT_PERCENT`` of such words), ``boilerplate_lines`` (line numbers from 0), ``content_share`` (of the word
     characters) and ``kept``: not failed, and with at least ``min_content_share``. A null, empty or blank text counts
-    0 throughout and fails. Every row is judged on its own, repeated ones too. Other columns pass through, unless they
-    have one of the new names.
+    0 throughout and fails. Between equally good labellings, content wins. Every row is judged on its own and at any
+    length, repeated ones too. An empty table gives no rows. Other columns pass through, unless they have a new name.
+
+    A ``NOTICE`` phrase speaks against a line of at most ``notice_words`` words; in a longer one it is just prose.
     """
 
     def judge(texts: pa.Array) -> Columns:
-        lines = Lines.of(texts)
+        lines = Lines.of(texts, notice_words)
         boilerplate = model.decode(lines.matrix(), changes(owners_of(np.diff(lines.offsets))))
         totals = {name: group_sums(counts, lines.offsets) for name, counts in lines.counts.items()}
         share = group_sums(lines.counts["word_chars"] * ~boilerplate, lines.offsets) / totals["word_chars"].clip(1)

@@ -42,7 +42,7 @@ ALLOW_LIST = (
     r"^(?:[A-Z]{0,5}[a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2})|[/_-])++[A-Z]{0,4}[0-9]{0,4}=*$",  # names in camel case
 )
 # What precedes embedded files.
-ALLOWED_AFTER = r"base64,$"
+ALLOWED_AFTER = "base64,"
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -98,7 +98,7 @@ def _entropy_kind(match: Column, allow_list: Sequence[str]) -> Column:
     runs = F.concat(*(F.regexp_extract_all(value, F.lit(pattern), 0) for pattern in NARROW_RUNS))
     suspect = F.filter(runs, lambda run: (run != value) & ~allowed(run, run.rlike(FOUND_BY_RULE)))
     kinds = F.transform(F.concat(F.array(value), suspect), _random_kind)
-    return F.when(~allowed(value, match["before"].rlike(ALLOWED_AFTER)), F.get(F.array_compact(kinds), 0))
+    return F.when(~allowed(value, match["before"].rlike(f"{ALLOWED_AFTER}$")), F.get(F.array_compact(kinds), 0))
 
 
 def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
@@ -111,7 +111,7 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
         return F.transform(rule.find(text), lambda match: span(match, rank, F.lit(rule.kind)))
 
     def with_entropy(base: Column) -> Column:
-        candidates = not_within(matches(text, CANDIDATE), base)
+        candidates = not_within(matches(text, CANDIDATE, context_chars=len(f"{ALLOWED_AFTER}\r\n")), base)
         judged = F.transform(candidates, lambda match: span(match, len(RULES), _entropy_kind(match, allow_list)))
         return F.sort_array(F.concat(base, F.filter(judged, lambda one: one["kind"].isNotNull())))
 
@@ -121,8 +121,9 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
 def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
     """Add ``spans``, the ``secret_spans`` of the whole ``text``, and ``redacted``, the text without them.
 
-    A null or empty text has no spans and stays as it is. Every row is scanned on its own, repeated ones too. Other
-    columns pass through, unless they have one of the new names.
+    A null or empty text has no spans and stays as it is. Spans with one start are in the order of the ``RULES``, and the
+    first names their marker. Every row is scanned on its own and at any length, repeated ones too. An empty table gives
+    no rows. Other columns pass through, unless they have one of the new names.
     """
     # A generator keeps the optimiser from copying the scan into each later use of its result.
     found = docs.withColumn("spans", F.explode(F.array(secret_spans(F.col("text").cast("string"), allow_list))))

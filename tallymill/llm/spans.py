@@ -11,7 +11,6 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT_CHARS = 48
 SUM_BLOCK = 256
 
 
@@ -47,10 +46,10 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column] = add)
     return F.flatten(let(let(numbers, in_blocks), of_blocks))
 
 
-def matches(text: Column, pattern: str, needs: str = "") -> Column:
+def matches(text: Column, pattern: str, needs: str = "", context_chars: int = 0) -> Column:
     """The leftmost non-overlapping matches as ``struct(start, end, value, before, after)``; none for null.
 
-    ``before`` and ``after`` are up to ``CONTEXT_CHARS`` of the text between this match and its neighbours. A text
+    ``before`` and ``after`` are up to ``context_chars`` of the text between this match and its neighbours. A text
     without the literal ``needs`` is not searched.
     """
 
@@ -62,8 +61,8 @@ def matches(text: Column, pattern: str, needs: str = "") -> Column:
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                F.right(gaps[i], F.lit(context_chars)).alias("before"),
+                F.left(gaps[i + 1], F.lit(context_chars)).alias("after"),
             ),
         )
 
@@ -83,9 +82,9 @@ class Rule:
     accepts: Callable[[Column], Column] | None = None
     needs: str = ""
 
-    def find(self, text: Column) -> Column:
+    def find(self, text: Column, context_chars: int = 0) -> Column:
         """The ``matches`` that pass the test. One that fails is dropped, not tried again in a shorter form."""
-        found = matches(text, self.pattern, self.needs)
+        found = matches(text, self.pattern, self.needs, context_chars)
         return F.filter(found, lambda match: self.accepts(match["value"])) if self.accepts else found
 
 

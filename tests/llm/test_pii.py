@@ -2,12 +2,14 @@
 
 import random
 import re
+from collections import defaultdict
 from hashlib import sha256
+from math import prod
 
 from pyspark.sql import functions as F
 
 from tallymill.llm import queries, spans
-from tallymill.llm.pii import RULES, Bootstrap, find_personal_data
+from tallymill.llm.pii import CANDIDATE, RULES, Bootstrap, find_personal_data
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, listing, prose, stored
 
 
@@ -62,6 +64,58 @@ def test_patterns_discover_identifiers_that_no_rule_matches_and_then_further_pat
     assert one_step[30].spans and not one_step[46].spans
 
 
+def plain_discovery(mentions: list[tuple[str, str, str]], settings: Bootstrap) -> dict[str, str]:
+    """The kind that each value gets, from mentions of the form (two words, value, two words)."""
+    beside = defaultdict(set)
+    for before, value, after in mentions:
+        for pattern in (f"{before.split()[1]} _", f"{before} _", f"_ {after}"):
+            beside[pattern].add(value)
+    values = {value for _, value, _ in mentions}
+    seeds = {v: (1.0, kind) for v in values for kind, (rule, _) in PLAIN_RULES.items() if re.fullmatch(rule, v)}
+    known, accepted, n_before = seeds, {}, -1
+    while True:
+        for pattern, instances in beside.items():
+            for kind in PLAIN_RULES:
+                votes = [known[value][0] for value in instances if value in known and known[value][1] == kind]
+                score = round(sum(votes) / (len(instances) + 1), 9)
+                if len(votes) >= settings.min_support and score >= settings.min_confidence:
+                    accepted[pattern, kind] = max(score, accepted.get((pattern, kind), 0))
+        if len(accepted) == n_before:
+            return {value: ("" if value in seeds else "context_") + kind for value, (_, kind) in known.items()}
+        known, n_before = dict(seeds), len(accepted)
+        for value in values - seeds.keys():
+            for kind in PLAIN_RULES:
+                if doubts := [1 - c for (pattern, k), c in accepted.items() if k == kind and value in beside[pattern]]:
+                    offer = round(settings.decay * (1 - prod(doubts)), 9), kind
+                    known[value] = max(offer, known.get(value, offer))
+
+
+def test_discovered_spans_equal_plain_bootstrapping(spark):
+    draw, settings = random.Random(3), Bootstrap(min_confidence=0.5)
+    phones, emails = [f"+1 202 555 01{i:02}" for i in range(12)], [f"user{i}@mail.example" for i in range(12)]
+    codes = [f"K{i:02}X55X0099" for i in range(40)]
+    assert all(re.fullmatch(CANDIDATE, code) for code in codes)
+    pools = [phones + codes[:5], emails + codes[3:8], codes[:10], codes[6:13], codes[10:]]
+    mentions = [
+        (f"{draw.choice('ab')} left{name}{draw.choice('xy')}", draw.choice(pool), f"right{name} {draw.choice('ab')}")
+        for name, pool in zip("pqrst", pools)
+        for _ in range(40)
+    ]
+    kinds = plain_discovery(mentions, settings)
+    assert {kinds.get(value) for _, value, _ in mentions} == {None, "phone", "email", "context_phone", "context_email"}
+    rows = by_id(find_personal_data(frame(spark, [" ".join(mention) for mention in mentions]), settings))
+    for i, (before, value, _) in enumerate(mentions):
+        expected = [(len(before) + 1, len(f"{before} {value}"), kinds[value])] if value in kinds else []
+        assert [(one.start, one.end, one.kind) for one in rows[i].spans] == expected
+
+
+def test_tied_kinds_go_to_the_last_by_name_and_short_identifiers_can_be_allowed(spark):
+    texts = [f"dial +1 202 555 01{i:02}" for i in range(9)] + [f"mail user{i}@mail.example" for i in range(9)]
+    settings = Bootstrap(min_length=4, min_digits=3, distinctive_length=4)
+    rows = by_id(find_personal_data(frame(spark, [*texts, "dial x123", "mail x123", "see x123"]), settings))
+    assert rows[20].redacted == "see [CONTEXT_PHONE]"
+
+
 def chained_contexts(spark):
     """Six contexts of six numbers each. A context is accepted only once the one before it has found its last number."""
     numbers = [f"+1 202 555 01{i:02}" for i in range(5)] + [f"(030) 555-90{i:02}" for i in range(6)]

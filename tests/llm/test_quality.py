@@ -88,3 +88,14 @@ def test_query_measures_equal_brute_force(spark, data_dir):
     rows = by_id(queries.document_quality(spark, data_dir))
     expected = {row["doc_id"]: brute_force(row["text"]) for row in stored(data_dir, "documents")}
     assert {i: tuple(row[name] for name in MEASURES) for i, row in rows.items()} == expected
+
+
+def test_a_tie_goes_to_content_and_a_share_at_the_limit_is_kept(spark):
+    undecided = ChainModel(np.zeros_like(PRIOR.weights), np.zeros((2, 2)))
+    row = judge_quality(frame(spark, [f"{prose(1, 20)}\n{prose(2, 20)}"]), undecided, min_content_share=1.0).first()
+    assert (row.boilerplate_lines, row.kept) == ([], True)
+
+
+def test_a_stock_phrase_counts_only_in_a_line_that_is_short_enough(spark):
+    docs = frame(spark, [f"{prose(1, 30)} all rights reserved"])
+    assert [judge_quality(docs, notice_words=n).first().boilerplate_lines for n in (32, 33)] == [[], [0]]

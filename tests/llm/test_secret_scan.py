@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import queries, spans
-from tallymill.llm.secret_scan import ALLOW_LIST, RULES, WINDOW, peak_entropy, scan_secrets
+from tallymill.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, RULES, WINDOW, peak_entropy, scan_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, listing, prose, stored
 
 PLAIN_RULES = {
@@ -44,14 +44,50 @@ def test_rule_spans_equal_the_plain_patterns(spark):
     assert {i: row[1:5] for i, row in by_id(found).items()} == dict(enumerate(map(brute_force, texts)))
 
 
-def test_incremental_entropy_equals_counting_every_window(spark):
-    def plain(value: str) -> float | None:
-        windows = (Counter(value[at : at + WINDOW]) for at in range(len(value) - WINDOW + 1))
-        return max((-sum(n / WINDOW * log2(n / WINDOW) for n in counts.values()) for counts in windows), default=None)
+def plain_entropy(value: str) -> float | None:
+    windows = (Counter(value[at : at + WINDOW]) for at in range(len(value) - WINDOW + 1))
+    return max((-sum(n / WINDOW * log2(n / WINDOW) for n in counts.values()) for counts in windows), default=None)
+
 
+def test_incremental_entropy_equals_counting_every_window(spark):
     values = [key(seed, BASE64[: 1 + seed % 64], 15 + seed) for seed in range(100)]
     rows = by_id(frame(spark, values).withColumn("bits", peak_entropy(F.col("text"))))
-    assert [rows[i].bits for i in range(100)] == pytest.approx(list(map(plain, values)), abs=1e-9)
+    assert [rows[i].bits for i in range(100)] == pytest.approx(list(map(plain_entropy, values)), abs=1e-9)
+
+
+def plain_entropy_spans(text: str) -> list[tuple[int, int, str]]:
+    def allowed(value: str) -> bool:
+        return any(re.search(pattern, value) for pattern in ALLOW_LIST)
+
+    def kind(value: str) -> str | None:
+        name, bits = next((name, bits) for name, alphabet, bits in CHARACTER_CLASSES if re.search(alphabet, value))
+        return f"entropy_{name}" if plain_entropy(value) >= bits else None
+
+    rules = PLAIN_RULES.values()
+    base = [m.span() for pattern, group, least in rules for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    found = []
+    for match in re.finditer(r"[A-Za-z0-9+/_-]{20,}={0,2}", text):
+        (start, end), value = match.span(), match[0]
+        runs = [run for letters in ("a-f", "A-F", "a-z", "A-Z") for run in re.findall(f"[0-9{letters}]{{20,}}", value)]
+        runs = [run for run in runs if not allowed(run) and not re.fullmatch("AKIA.{16,}|[0-9a-f]{24,}", run)]
+        excused = allowed(value) or text[:start].endswith("base64,") or any(a <= start and end <= b for a, b in base)
+        if not excused and (name := next(filter(None, map(kind, [value, *runs])), None)):
+            found.append((start, end, name))
+    return found
+
+
+def test_entropy_spans_equal_a_plain_scan(spark):
+    draw = random.Random(2)
+    alphabets = [BASE64, BASE64[:9], "0123456789abcdef", "0123456789ABCDEF", "01AB", BASE64[26:62], BASE64[:26]]
+    glue = [" ", " ", " é ", "_", "=", "==", "0x", " token=", " AKIA", ";base64,", "example"]
+
+    def token(seed: int) -> str:
+        return draw.choice(glue) + key(seed, draw.choice(alphabets), draw.randint(12, 36))
+
+    texts = ["".join(token(10 * i + n) for n in range(1 + i % 5)) for i in range(500)]
+    rows = by_id(scan_secrets(frame(spark, texts)))
+    found = [[(s.start, s.end, s.kind) for s in rows[i].spans if s.rank == len(RULES)] for i in range(len(texts))]
+    assert found == list(map(plain_entropy_spans, texts)) and sum(map(len, found)) > 200
 
 
 def test_random_strings_are_found_in_each_class(spark):
