@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: identify, deduplicate, redact, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns of ``documents``.
+return the columns of ``documents`` and drop any others. Every stage reads texts whole, however long they are, and turns
+an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import jaccard, language, mixing, pieces, pii
 from tallymill.llm.queries import mix_languages, read_corpus_table
-from tallymill.scratch import releasing_scratch
+from tallymill.llm.vocabulary import load_vocabulary
+from tallymill.operators.joins import numbered_copies
+from tallymill.scratch import releasing_scratch, scratch_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -18,7 +21,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents whose language the model rejects, and give those without a ``lang`` the predicted one.
 
     The model learns from the documents that have a ``lang``. Texts that are null or have no letter are always
-    rejected, and so is everything if no document has a ``lang``.
+    rejected, and so are ties between languages, and everything if no document has a ``lang``. Repeated rows stay or
+    go together.
     """
     identified = language.identify_language(docs, language.fit_language_model(docs))
     accepted = identified.where("NOT rejected")
@@ -26,12 +30,19 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id. One without words or id stays."""
+    """Of each group of near copies, keep the document with the smallest id. One without words or id stays.
+
+    A similarity of exactly 0.75 links two documents. Repeated rows share their id, so they stay or go together.
+    """
     return jaccard.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put markers such as ``[EMAIL]`` in place of personal data and correct ``n_chars``. Other rows are unchanged."""
+    """Put markers such as ``[EMAIL]`` in place of personal data and correct ``n_chars``. Other rows are unchanged.
+
+    Null and empty texts stay, repeated rows are redacted alike, and spans that overlap become the marker of the first.
+    Passwords and keys are no personal data and stay in the text; ``secret_scan.scan_secrets`` redacts those.
+    """
     n_chars = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
     found = pii.find_personal_data(docs)
     return found.withColumns({"text": F.col("redacted"), "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
@@ -40,15 +51,22 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out and repeat documents until the languages have their target shares. A text without words goes.
 
-    A language without a target weight keeps the share of the tokens that it has.
+    A language without a target weight keeps the share of the tokens that it has. A text that fits several languages
+    equally counts for each in part. Repeated rows all count, and each is drawn equally often.
     """
-    return mixing.draw_copies(mix_languages(docs)).select(*DOCUMENT_COLUMNS)
+    return mix_languages(docs.select(*DOCUMENT_COLUMNS)).corpus
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into SentencePiece ids, null for a null text, and check that they decode to it."""
-    encoded = pieces.encode(docs, pieces.load_vocabulary(), verify=True)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", "round_trip")
+    """Turn every row into SentencePiece ids, null for a null text, and check that they decode to it.
+
+    Repeated rows, such as the mixing makes, are encoded once and numbered from 1 as ``copy``, which with ``doc_id``
+    is the key of the result.
+    """
+    different = mixing.count_copies(docs.select("doc_id", "lang", "source", "text"))
+    encoded = pieces.encode(different, load_vocabulary(), verify=True).drop("text")
+    copies = numbered_copies(scratch_table(encoded), "n_copies")
+    return copies.select("doc_id", "copy", "lang", "source", "n_tokens", "ids", "round_trip")
 
 
 STAGES = [
