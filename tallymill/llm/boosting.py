@@ -9,7 +9,7 @@ import numpy as np
 
 BINS = 32
 # Added to every leaf's curvature, which keeps the values of small leaves moderate.
-RIDGE = 1.0
+RIDGE = 4.0
 
 
 @dataclass(frozen=True)
@@ -32,32 +32,40 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     return sum((tree.predict(features) for tree in trees), np.zeros(features.shape[1]))
 
 
-def _grow(bins: np.ndarray, cuts: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: int) -> Tree:
+def _cuts(values: np.ndarray) -> np.ndarray:
+    """Bin edges, half at quantiles of the values and half at those of the different ones, which resolves rare values."""
+    levels = np.linspace(0, 1, BINS)[:-1]
+    common = np.quantile(values, levels[0::2], method="lower")
+    return np.sort(np.concatenate([common, np.quantile(np.unique(values), levels[1::2], method="lower")]))
+
+
+def _grow(bins: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: int) -> tuple[list, np.ndarray]:
+    """The questions, as a row of ``bins`` and a bin, that lower the loss most, and the values of the leaves."""
     leaves, questions = np.zeros(bins.shape[1], np.intp), []
     for level in range(depth):
-        gains, first_bins = [], leaves * BINS
-        for row in bins:
-            cells = first_bins + row
-            g, h = (np.bincount(cells, w, BINS << level).reshape(-1, BINS).cumsum(axis=1) for w in (errors, curvatures))
-            gains.append((g**2 / (h + RIDGE) + (g[:, -1:] - g) ** 2 / (h[:, -1:] - h + RIDGE)).sum(axis=0)[:-1])
-        feature, cut = divmod(int(np.argmax(gains)), BINS - 1)
-        questions.append((feature, cuts[feature, cut]))
-        leaves = 2 * leaves + (bins[feature] > cut)
+        cells = leaves * BINS + bins
+        sums = np.array([[np.bincount(row, weights, BINS << level) for row in cells] for weights in (errors, curvatures)])
+        g, h = sums.reshape(2, len(bins), -1, BINS).cumsum(axis=-1)
+        gains = g**2 / (h + RIDGE) + (g[..., -1:] - g) ** 2 / (h[..., -1:] - h + RIDGE)
+        row, cut = divmod(int(gains.sum(axis=1)[:, :-1].argmax()), BINS - 1)
+        questions.append((row, cut))
+        leaves = 2 * leaves + (bins[row] > cut)
     error_sums, curvature_sums = (np.bincount(leaves, w, 1 << depth) for w in (errors, curvatures))
-    return Tree(tuple(questions), error_sums / (curvature_sums + RIDGE))
+    return questions, error_sums / (curvature_sums + RIDGE)
 
 
 def fit_trees(
     features: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 80,
+    n_trees: int = 160,
     depth: int = 6,
-    learning_rate: float = 0.3,
-    rows_per_tree: int = 8_000,
+    learning_rate: float = 0.25,
+    rows_per_tree: int = 12_000,
+    features_per_tree: int = 40,
     seed: int = 0,
 ) -> list[Tree]:
     """Minimise the logistic loss. Each tree sees a reweighted draw of the examples that favours the misjudged ones."""
-    cuts = np.quantile(features, np.linspace(0, 1, BINS)[:-1], axis=1, method="lower").T
+    cuts = np.stack([_cuts(row) for row in features])
     bins = np.stack([np.searchsorted(edges, row).astype(np.uint8) for edges, row in zip(cuts, features)])
     random, scores, trees = np.random.default_rng(seed), np.zeros(len(labels)), []
     for _ in range(n_trees):
@@ -66,7 +74,9 @@ def fit_trees(
         needs = np.abs(errors) + np.abs(errors).mean() + 1e-12
         shares = np.minimum(1, rows_per_tree * needs / needs.sum())
         drawn = np.flatnonzero(random.random(len(labels)) < shares)
-        tree = _grow(bins[:, drawn], cuts, (errors / shares)[drawn], (chances * (1 - chances) / shares)[drawn], depth)
-        trees.append(Tree(tree.questions, learning_rate * tree.values))
+        asked = random.permutation(len(features))[:features_per_tree]
+        slopes = (errors / shares)[drawn], (chances * (1 - chances) / shares)[drawn]
+        questions, values = _grow(bins[np.ix_(asked, drawn)], *slopes, depth)
+        trees.append(Tree(tuple((asked[row], cuts[asked[row], cut]) for row, cut in questions), learning_rate * values))
         scores += trees[-1].predict(features)
     return trees

@@ -2,26 +2,12 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 
-# What an element's tag or attributes suggest that it holds. Each is one bit of its cues.
-ARTICLE, CONTENT = 1, 2
-NAVIGATION, HEADER, FOOTER, ASIDE, ADVERT, NOTICE, FORM, COMMENTS, HIDDEN = (4 << n for n in range(9))
-MAIN_CUES = ARTICLE | CONTENT
-# Words in class names, ids and roles, by what they suggest.
-CUE_WORDS = {
-    ARTICLE: "article articlebody entry post story",
-    CONTENT: "content main maincontent",
-    NAVIGATION: "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip tags toolbar topnav",
-    HEADER: "header masthead topbar",
-    FOOTER: "colophon contentinfo copyright foot footer legal",
-    ASIDE: "aside complementary popular rail recommended related share sharing side sidebar social trending widget",
-    ADVERT: "ad ads adv advert advertisement advertising adverts banner promo sponsor sponsored",
-    NOTICE: "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    FORM: "form login newsletter search signup subscribe subscription",
-    COMMENTS: "comment commentlist comments discussion replies reply respond responses",
-}
-WORD_CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
+# What an element's tag says that it holds, and whether it is hidden. Each is one bit of its cues.
+CUES = tuple(1 << n for n in range(10))
+ARTICLE, CONTENT, NAVIGATION, HEADER, FOOTER, ASIDE, NOTICE, FORM, CONTROL, HIDDEN = CUES
 TAG_CUES = {
     "article": ARTICLE,
     "main": CONTENT,
@@ -32,8 +18,8 @@ TAG_CUES = {
     "aside": ASIDE,
     "dialog": NOTICE,
     "form": FORM,
-    "button": FORM,
-    "select": FORM,
+    "button": CONTROL,
+    "select": CONTROL,
 }
 
 TEXT = "#text"
@@ -57,27 +43,38 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 TELLING = re.compile(r"class|\bid\b|role|itemprop|hidden|style", re.IGNORECASE)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"(?is)^aria-hidden=.?true|^style=.*(display\s*:\s*none|visibility\s*:\s*hidden)")
+# The attributes that name an element, and the sign that each of their names gets.
+NAME_SIGNS = {"class": ".", "id": "#", "role": "@", "itemprop": "@"}
+
+
+def read_attributes(attributes: str) -> tuple[str, bool]:
+    """The signed names in the attribute text of a start tag, such as ``.post .wide #top``, and whether it hides."""
+    names, hidden = [], False
+    for attribute, value in ATTRIBUTE.findall(attributes) if TELLING.search(attributes) else ():
+        attribute = attribute.lower()
+        if sign := NAME_SIGNS.get(attribute):
+            names += (sign + name for name in value.strip("\"'").split())
+        elif attribute == "hidden" or INVISIBLE.search(f"{attribute}={value}"):
+            hidden = True
+    return " ".join(names), hidden
 
 
-def attribute_cues(attributes: str) -> int:
-    """The cues in the attribute text of a start tag."""
-    cues = 0
-    for name, value in ATTRIBUTE.findall(attributes) if TELLING.search(attributes) else ():
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            for word in NAME_WORD.findall(value):
-                cues |= WORD_CUES.get(word.lower(), 0)
-        elif name == "hidden" or INVISIBLE.search(f"{name}={value}"):
-            cues |= HIDDEN
-    return cues
+@dataclass
+class _Wrapper:
+    """The outermost open inline element that has a name."""
+
+    tag: str
+    names: str
+    depth: int
+    n_open: int = 1
 
 
 class Forest:
     """The nodes of some pages in document order, as parallel lists. A page's root has the parent -1.
 
-    Inline elements make no nodes, unless they are hidden, or carry a cue and stand outside running text.
+    An inline element makes a node only if it is hidden, or has a name and holds blocks. A run of text that lies wholly
+    in any other takes its names.
     """
 
     def __init__(self):
@@ -85,21 +82,23 @@ class Forest:
         self.depths: list[int] = []
         self.tags: list[str] = []
         self.cues: list[int] = []
+        self.names: list[str] = []
         self.texts: list[str] = []
         self.link_chars: list[int] = []
         self._open: list[int] = []
         self._n_open: Counter[str] = Counter()
+        self._wrapper: _Wrapper | None = None
         self._run: list[str] = []
+        self._run_names: set[str] = set()
         self._linked = 0
 
     def add_page(self, html: str) -> None:
         """Append the tree of one page."""
-        self._start("html", 0)
+        self._start("html", 0, "")
         position, in_link = 0, False
         for markup in MARKUP.finditer(html):
             if markup.start() > position:
-                self._run.append(text := unescape(html[position : markup.start()]))
-                self._linked += len(text.strip()) if in_link else 0
+                self._extend_run(html[position : markup.start()], in_link)
             position = markup.end()
             _, closing, tag, attributes = markup.groups()
             if tag:
@@ -112,7 +111,7 @@ class Forest:
                     self._end_tag(tag)
                 else:
                     self._start_tag(tag, attributes)
-        self._run.append(unescape(html[position:]))
+        self._extend_run(html[position:], False)
         self._end_run()
         while self._open:
             self._end()
@@ -121,16 +120,27 @@ class Forest:
         if tag in VOID or tag in ("html", "head", "body"):
             self._run.extend(" " if tag in ("br", "hr") else "")
             return
-        cues = TAG_CUES.get(tag, 0) | (attribute_cues(attributes) if attributes else 0)
+        names, hidden = read_attributes(attributes) if attributes else ("", False)
+        if "-" in tag:
+            names = f".{tag} {names}"
+        cues = TAG_CUES.get(tag, 0) | HIDDEN * hidden
         if tag in BLOCKS:
             self._end_run()
             ended = IMPLIED_ENDS.get(tag, ())
-            while (inner := self.tags[self._open[-1]]) in ended or inner == "p" and tag not in ("button", "select"):
+            while (inner := self.tags[self._open[-1]]) in ended or inner == "p" and not cues & CONTROL:
                 self._end()
-            self._start(tag, cues)
-        elif cues & HIDDEN or self._n_open[tag] or cues and not self._in_running_text():
+            if wrapper := self._wrapper:
+                self._wrapper = None
+                for _ in range(wrapper.n_open):
+                    self._start(wrapper.tag, 0, wrapper.names)
+            self._start(tag, cues, names)
+        elif hidden or self._n_open[tag]:
             self._end_run()
-            self._start(tag, cues)
+            self._start(tag, cues, names)
+        elif self._wrapper:
+            self._wrapper.n_open += tag == self._wrapper.tag
+        elif names:
+            self._wrapper = _Wrapper(tag, names, len(self._open))
 
     def _end_tag(self, tag: str) -> None:
         if tag != "html" and self._n_open[tag]:
@@ -139,30 +149,40 @@ class Forest:
                 pass
         elif tag in BLOCKS or tag == "br":
             self._run.append(" ")
+        elif self._wrapper and self._wrapper.tag == tag:
+            self._wrapper.n_open -= 1
+            self._wrapper = self._wrapper if self._wrapper.n_open else None
 
-    def _in_running_text(self) -> bool:
-        return bool(self._n_open["p"] or self._n_open["pre"] or any(map(str.strip, reversed(self._run))))
-
-    def _start(self, tag: str, cues: int) -> None:
-        self._add(tag, cues, "", 0)
+    def _start(self, tag: str, cues: int, names: str) -> None:
+        self._add(tag, cues, names, "", 0)
         self._open.append(len(self.tags) - 1)
         self._n_open[tag] += 1
 
     def _end(self) -> str:
+        if self._wrapper and self._wrapper.depth == len(self._open):
+            self._wrapper = None
         tag = self.tags[self._open.pop()]
         self._n_open[tag] -= 1
         return tag
 
+    def _extend_run(self, markup: str, in_link: bool) -> None:
+        self._run.append(text := unescape(markup))
+        if solid := text.strip():
+            self._run_names.add(self._wrapper.names if self._wrapper else "")
+            self._linked += len(solid) * in_link
+
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self._add(TEXT, 0, text, min(self._linked, len(text)))
-            self._run, self._linked = [], 0
+                names = self._run_names.pop() if len(self._run_names) == 1 else ""
+                self._add(TEXT, 0, names, text, min(self._linked, len(text)))
+            self._run, self._run_names, self._linked = [], set(), 0
 
-    def _add(self, tag: str, cues: int, text: str, link_chars: int) -> None:
+    def _add(self, tag: str, cues: int, names: str, text: str, link_chars: int) -> None:
         self.parents.append(self._open[-1] if self._open else -1)
         self.depths.append(len(self._open))
         self.tags.append(tag)
         self.cues.append(cues)
+        self.names.append(names)
         self.texts.append(text)
         self.link_chars.append(link_chars)

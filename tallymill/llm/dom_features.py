@@ -6,19 +6,27 @@ import numpy as np
 
 from tallymill.llm import dom
 from tallymill.llm.arrays import changes
+from tallymill.llm.dom_names import NameModel, name_words
 
 TAG_GROUPS = (
     {"p", "pre", "blockquote"},
     {"h1"},
     dom.HEADINGS - {"h1"},
-    {"ul", "ol", "dl", "li", "dd", "dt"},
+    {"ul", "ol", "dl"},
+    {"li", "dd", "dt"},
     {"table", "thead", "tbody", "tr", "td", "th", "caption"},
     {"figure", "figcaption"},
-    {"div", "section"},
+    {"div"},
+    {"section"},
 )
 GROUP_OF_TAG = {tag: number for number, tags in enumerate(TAG_GROUPS) for tag in tags}
 PARAGRAPH, HEADLINE, HEADING = range(3)
-FURNITURE_CUES = ~(dom.MAIN_CUES | dom.HEADER)
+# The log odds of a root, which holds whatever main text its page has.
+SURE = 20.0
+
+
+def _chances(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 class Nodes:
@@ -28,7 +36,7 @@ class Nodes:
         forest = dom.Forest()
         for html in pages:
             forest.add_page((html or "").removeprefix("\ufeff"))
-        self.texts, self.cues = forest.texts, np.array(forest.cues, np.int64)
+        self.texts, self.names, self.cues = forest.texts, forest.names, np.array(forest.cues, np.int64)
         self.depths, self.link_chars = np.array(forest.depths, np.int64), np.array(forest.link_chars, np.int64)
         self.chars = np.fromiter(map(len, self.texts), np.int64)
         self.numbers, self.is_text = np.arange(len(self.texts)), self.chars > 0
@@ -47,12 +55,12 @@ class Nodes:
             np.add.at(sums, self.parents[level], sums[level])
         return sums
 
-    def inherited(self, bits: np.ndarray) -> np.ndarray:
-        """The union of ``bits`` over each node and its ancestors."""
-        bits = bits.copy()
+    def inherited(self, values: np.ndarray, combine: np.ufunc = np.bitwise_or) -> np.ndarray:
+        """The union, or another combination, of ``values`` over each node and its ancestors."""
+        values = values.copy()
         for level in self.levels:
-            bits[level] |= bits[self.parents[level]]
-        return bits
+            values[level] = combine(values[level], values[self.parents[level]])
+        return values
 
     def nearest(self, marked: np.ndarray) -> np.ndarray:
         """The nearest marked node among each node and its ancestors, or else the root."""
@@ -65,23 +73,16 @@ class Nodes:
         """The first node with the highest score of each page, or its root if no score is positive."""
         return np.lexsort((-np.maximum(scores, 0), self.pages))[self.roots]
 
-    def decode(self, log_odds: np.ndarray) -> np.ndarray:
+    def decode(self, log_odds: np.ndarray, given_parent: np.ndarray | float = 0.0) -> np.ndarray:
         """The likeliest set of nodes that hold main text, among the sets that contain the parent of every member.
 
         Going up, a node is worth its own odds and what its children are worth if that is positive. Going down, it is
-        taken if it is worth something and its parent was taken.
+        taken if its parent was and it is worth something, once the odds that apply ``given_parent`` are added.
         """
         worth = log_odds.copy()
         for level in reversed(self.levels):
             np.add.at(worth, self.parents[level], np.maximum(worth[level], 0))
-        return ~self.inherited(worth <= 0)
-
-    def furniture(self) -> np.ndarray:
-        """Which nodes the markup declares to be no main text. A wrapper around the headline and most text is none."""
-        chars, headlines = self.in_subtree(self.chars), self.in_subtree(self.groups == HEADLINE)
-        wraps = (headlines > 0) & (2 * chars > chars[self.roots][self.pages])
-        outer_header = (self.cues & dom.HEADER > 0) & (self.inherited(self.cues) & dom.MAIN_CUES == 0)
-        return self.inherited(((self.cues & FURNITURE_CUES > 0) | outer_header) & ~wraps)
+        return ~self.inherited(worth + given_parent * (self.depths > 0) <= 0)
 
     def _relations(self, landmarks: np.ndarray) -> list[np.ndarray]:
         """Where each node lies from one landmark of its page. A root stands for a page that has none."""
@@ -102,38 +103,69 @@ class Nodes:
         makes = (self.parents * 16 + self.groups + 1) * 8 + np.minimum(runs, 7).astype(np.int64)
         makes[self.roots] = ~self.roots
         _, make, n_alike = np.unique(makes, return_inverse=True, return_counts=True)
-        in_listing = self.inherited((n_alike[make] > 1) & (runs > 1))
+        is_entry = (n_alike[make] > 1) & (runs > 1)
         columns = [np.bincount(self.parents)[self.parents], n_alike[make], previous, following]
-        return [*(column[self.elements] for column in columns), in_listing]
-
-    def features(self) -> np.ndarray:
-        """A row per feature and a column per node: subtree densities, cues, depth, siblings and place in the page."""
+        return [*(column[self.elements] for column in columns), self.inherited(is_entry), self.in_subtree(is_entry)]
+
+    def _echoes(self, first_texts: np.ndarray) -> np.ndarray:
+        """How many words an element's id has if its text begins with them, as the anchor of a heading does."""
+        echoes = np.zeros(len(self.numbers))
+        for node, names in enumerate(self.names):
+            if "#" in names:
+                anchor = name_words(names.partition("#")[2].partition(" ")[0])
+                opening = name_words(self.texts[first_texts[node]][: 2 * len(names)])
+                echoes[node] = len(anchor) * (anchor == opening[: len(anchor)])
+        return echoes
+
+    def features(self, model: NameModel) -> np.ndarray:
+        """A row per feature and a column per node: subtree densities, tags, depth, siblings and what the names say."""
         marks = np.array([text.count(".") + text.count(",") for text in self.texts], np.int64)
         own_counts = self.chars, self.link_chars, self.is_text, np.ones(len(marks))
         chars, linked, runs, n_nodes = map(self.in_subtree, own_counts)
         links, root, container = linked / chars.clip(1), self.roots[self.pages], self.parents[self.elements]
-        page_share, furniture = chars / chars[root].clip(1), self.furniture()
-        prose = (self.chars - self.link_chars) * ~furniture
-        all_prose, before = self.in_subtree(prose), np.cumsum(self.chars) - self.chars
+        page_share, before = chars / chars[root].clip(1), np.cumsum(self.chars) - self.chars
         columns = [self.is_text, self.depths, chars, runs, chars / runs.clip(1), chars / n_nodes, links, page_share]
-        columns += [self.in_subtree(marks) / chars.clip(1), all_prose / all_prose[root].clip(1)]
-        columns += [(before - before[root]) / chars[root].clip(1), chars / chars[container].clip(1)]
-        columns += [links[container], page_share[container], runs[container]]
+        columns += [self.in_subtree(marks) / chars.clip(1), (before - before[root]) / chars[root].clip(1)]
+        columns += [chars / chars[container].clip(1), links[container], page_share[container], runs[container]]
         columns += [self.groups == group for group in range(len(TAG_GROUPS))]
+        columns += [self.in_subtree(self.is_text & (self.groups == group)) for group in (PARAGRAPH, HEADLINE, HEADING)]
         columns += self._among_siblings(chars, runs)
 
-        cued, above = self.nearest(self.cues > 0), self.inherited(self.cues)
-        for cue in (dom.ARTICLE, dom.CONTENT, dom.HEADER, dom.COMMENTS, dom.HIDDEN, FURNITURE_CUES):
-            columns += [self.cues[cued] & cue > 0, above & cue > 0]
-        declared = self.in_subtree(prose * (above & dom.ARTICLE > 0))
-        columns += [furniture, page_share[cued], declared > 0, declared[root] / all_prose[root].clip(1)]
+        above, articles = self.inherited(self.cues)[self.parents], self.in_subtree(self.cues & dom.ARTICLE > 0)
+        columns += [self.cues & cue > 0 for cue in dom.CUES]
+        columns += [above & cue > 0 for cue in (dom.ARTICLE, dom.CONTENT)]
+        columns += [self.cues & ~(dom.ARTICLE | dom.CONTENT) > 0, articles, articles / articles[root].clip(1)]
+        columns += [self.in_subtree(self.cues & dom.CONTROL > 0) / runs.clip(1)]
+        first_texts = np.append(np.flatnonzero(self.is_text), 0)[np.cumsum(self.is_text) - self.is_text]
+        columns += [np.isin(self.groups[first_texts], (HEADLINE, HEADING)), self._echoes(first_texts)]
+
+        said = model.evidence(self.names)
+        columns += [*said, *(said[:2] + said[2:4]), self.inherited(said[2], np.maximum)[self.parents]]
+        columns += [self.in_subtree(said[0].clip(max=0)) - said[0].clip(max=0)]
+        return np.array(columns, np.float32)
+
+    def context(self, log_odds: np.ndarray) -> np.ndarray:
+        """Features of each node's place in its page, given ``log_odds`` that a node holds main text if its parent does.
+
+        Text counts as far as the most doubtful element around it allows. It gives the page three landmarks: the box
+        with most body text, the first heading, and the box around that heading which has any text.
+        """
+        root, container, own_prose = self.roots[self.pages], self.parents[self.elements], self.chars - self.link_chars
+        held, favourite = own_prose.astype(np.float64), np.full(len(own_prose), -SURE)
+        for level in reversed(self.levels):
+            np.add.at(held, self.parents[level], held[level] * _chances(log_odds[level]))
+            np.maximum.at(favourite, self.parents[level], log_odds[level])
+        lead = log_odds - favourite[self.parents]
+        # A node that holds main text has it from some child, however doubtful they all are.
+        weakest = self.inherited(np.where(self.depths > 0, np.maximum(log_odds, lead), SURE), np.minimum)
+        prose, believed = own_prose * _chances(weakest), self.is_text & (weakest >= 0)
+        declared = self.in_subtree(prose * (self.inherited(self.cues) & dom.ARTICLE > 0))
+        shares = [part / held[root].clip(1) for part in (held, held[container], declared, declared[root])]
 
-        # Three landmarks: the box with most body text, the first heading, and the box around it that has any text.
         rank = 2 * (self.groups == HEADLINE) + (self.groups == HEADING)
         body_text = prose * (1 + (self.groups == PARAGRAPH)) * (rank == 0)
         body = self.best_of_page(np.bincount(container, body_text, len(prose)))
-        headline = self.best_of_page(rank * (prose > 0))
-        story = self.nearest(self.in_subtree(prose * (rank == 0)) > 0)[headline]
-        for landmarks in (body, headline, story):
-            columns += self._relations(landmarks)
-        return np.array(columns, np.float32)
+        headline = self.best_of_page(rank * believed)
+        story = self.nearest(self.in_subtree(believed & (rank == 0)) > 0)[headline]
+        relations = (column for landmarks in (body, headline, story) for column in self._relations(landmarks))
+        return np.array([log_odds, log_odds[self.elements], lead, weakest, *shares, *relations], np.float32)

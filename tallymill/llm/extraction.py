@@ -1,6 +1,11 @@
-"""The main text of web pages: boosted trees score every node, and a pass over the tree makes the choices agree."""
+"""The main text of web pages: boosted trees score every node, and a pass over the tree makes the choices agree.
+
+No tag and no word decides by itself. A first ensemble judges each node on the assumption that its parent holds main
+text. That shows where the page's headline and body probably are, and a second ensemble judges every node in that light.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,27 +14,81 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import dom
 from tallymill.llm.boosting import Tree, fit_trees, log_odds
-from tallymill.llm.dom_features import Nodes
+from tallymill.llm.dom_features import HEADING, HEADLINE, PARAGRAPH, Nodes
+from tallymill.llm.dom_names import NameModel, fit_name_model
 from tallymill.llm.frames import Columns, readable, training_sample, with_computed
 from tallymill.llm.layouts import Layout
 
-# Log odds against a node that its markup calls furniture, on top of the trees, which are unsure of unusual pages.
-MARKUP_EVIDENCE = 6.0
+FIRST_ODDS_NOISE = 2.0
+
+
+def _in_context(nodes: Nodes, features: np.ndarray, given_parent: np.ndarray | None = None) -> np.ndarray:
+    """The features with those of the context. Without earlier odds, all text counts alike in it."""
+    return np.concatenate([features, nodes.context(np.zeros(len(nodes.texts)) if given_parent is None else given_parent)])
+
 
+@dataclass(frozen=True)
+class Extractor:
+    """The fitted models, in the order in which they are applied."""
 
-def _examples(pages: Sequence[str], main_texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of the nodes. A node is positive if it is, or contains, a run of main text.
+    names: NameModel
+    first_trees: list[Tree]
+    final_trees: list[Tree]
 
-    A page whose main text is not known is labelled by its markup if that declares an article, and else left out.
+    def main_blocks(self, pages: Sequence[str | None]) -> list[list[str]]:
+        """The runs of main text of each page, in page order."""
+        nodes = Nodes(pages)
+        features = nodes.features(self.names)
+        given_parent = log_odds(self.first_trees, _in_context(nodes, features))
+        scores = log_odds(self.final_trees, _in_context(nodes, features, given_parent))
+        chosen = np.flatnonzero(nodes.decode(scores, given_parent) & nodes.is_text)
+        blocks = [[] for _ in pages]
+        for node, page in zip(chosen.tolist(), nodes.pages[chosen].tolist()):
+            blocks[page].append(nodes.texts[node])
+        return blocks
+
+
+def _declared(nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that tags alone declare to be main text, and those about which they leave a doubt.
+
+    They speak only on a page whose sole ``article`` element has a heading. A named or tagged box inside that element
+    may be an advert as well as a chapter, so its text is in doubt.
     """
-    nodes = Nodes(pages)
-    known = np.array([text is not None for text in main_texts], bool)[nodes.pages]
+    is_article = nodes.cues & dom.ARTICLE > 0
+    is_sole = nodes.in_subtree(is_article)[nodes.roots][nodes.pages] == 1
+    story = is_article & is_sole & (nodes.in_subtree(np.isin(nodes.groups, (HEADLINE, HEADING))) > 0)
+    inside, is_marked = nodes.inherited(story), (nodes.cues > 0) | np.fromiter(map(bool, nodes.names), bool)
+    doubtful = nodes.inherited(inside & is_marked & ~story) | (nodes.in_subtree(story)[nodes.roots][nodes.pages] == 0)
+    return inside & ~doubtful, doubtful
+
+
+def _labels(nodes: Nodes, main_texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Which nodes are or contain a run of main text, and for which nodes that is known."""
+    given = np.array([text is not None for text in main_texts], bool)[nodes.pages]
     padded = [f" {text} " for text in main_texts]
     quoted = np.array([f" {text} " in padded[page] for text, page in zip(nodes.texts, nodes.pages)], bool)
-    declared = (nodes.inherited(nodes.cues) & dom.ARTICLE > 0) & ~nodes.furniture()
-    labels = nodes.in_subtree(nodes.is_text & np.where(known, quoted, declared)) > 0
-    usable = known | labels[nodes.roots][nodes.pages]
-    return nodes.features()[:, usable], labels[usable]
+    declared, doubtful = _declared(nodes)
+    labels = nodes.in_subtree(nodes.is_text & np.where(given, quoted, declared)) > 0
+    return labels, given | labels | (nodes.in_subtree(nodes.is_text & doubtful) == 0)
+
+
+def fit_on_pages(pages: Sequence[str], main_texts: Sequence[str | None]) -> Extractor:
+    """Fit on pages with their main texts. A page whose main text is None is labelled as far as its tags allow."""
+    nodes = Nodes(pages)
+    labels, known = _labels(nodes, main_texts)
+    known &= nodes.in_subtree(nodes.chars) > 0
+    choices = np.flatnonzero(known & labels[nodes.parents] & (nodes.depths > 0))
+    in_paragraphs = (nodes.chars - nodes.link_chars) * (nodes.groups == PARAGRAPH)
+    is_prose = nodes.in_subtree(2 * in_paragraphs - nodes.chars) > 0
+    names = fit_name_model([nodes.names[i] for i in choices], nodes.pages[choices], labels[choices], is_prose[choices])
+
+    features = nodes.features(names)
+    unaided = _in_context(nodes, features)
+    first_trees = fit_trees(unaided.take(choices, axis=1), labels[choices])
+    # The first trees err more on new pages than on their own. Noise teaches the final ones to overrule them.
+    noise = np.random.default_rng(0).laplace(0, FIRST_ODDS_NOISE, len(labels))
+    aided = _in_context(nodes, features, log_odds(first_trees, unaided) + noise)
+    return Extractor(names, first_trees, fit_trees(aided.compress(known, axis=1), labels[known]))
 
 
 def fit_extractor(
@@ -37,9 +96,9 @@ def fit_extractor(
     main_text: str | None = None,
     sample_pages: int = 200,
     max_sample_bytes: int = 200_000,
-    generated_pages: int = 2_000,
-) -> list[Tree]:
-    """Fit the node model on a sample of ``html`` and on ``generated_pages`` random layouts.
+    generated_pages: int = 3_000,
+) -> Extractor:
+    """Fit the models on a sample of ``html`` and on ``generated_pages`` random layouts.
 
     ``main_text`` may name a column with the true text of some pages. The sample has at most ``sample_pages`` pages
     of at most ``max_sample_bytes`` each, those with a true text first. An empty table leaves the layouts alone.
@@ -50,30 +109,20 @@ def fit_extractor(
     sample = drawn.orderBy("unknown", F.xxhash64("html")).take(sample_pages)
     labelled = [(row["html"], row["truth"]) for row in sample]
     labelled += [(layout.html, layout.main_text) for layout in map(Layout, range(generated_pages))]
-    return fit_trees(*_examples(*zip(*labelled)))
-
-
-def main_blocks(trees: list[Tree], pages: Sequence[str | None]) -> list[list[str]]:
-    """The runs of main text of each page, in page order."""
-    nodes = Nodes(pages)
-    scores = log_odds(trees, nodes.features()) - MARKUP_EVIDENCE * nodes.furniture()
-    chosen = np.flatnonzero(nodes.decode(scores) & nodes.is_text)
-    blocks = [[] for _ in pages]
-    for node, page in zip(chosen.tolist(), nodes.pages[chosen].tolist()):
-        blocks[page].append(nodes.texts[node])
-    return blocks
+    return fit_on_pages(*zip(*labelled))
 
 
-def extract_main_text(pages: DataFrame, trees: list[Tree], separator: str = " ") -> DataFrame:
+def extract_main_text(pages: DataFrame, extractor: Extractor, separator: str = " ") -> DataFrame:
     """Add ``text``: the article in the whole ``html``, without menus, adverts, forms, comments and the like.
 
     Character references are decoded, white space in a block becomes one space, and the blocks are joined in page
     order by ``separator``. Null or empty markup, or a page without main text, gives the empty text. Unclosed and
-    stray tags are tolerated. Every row is read on its own, repeated ones too. Other columns pass through; an earlier
+    stray tags are tolerated, at any length and depth. A subtree whose odds are exactly even is left out. Every row is
+    read on its own, repeated ones too, and an empty table gives no rows. Other columns pass through; an earlier
     ``text`` is replaced.
     """
 
     def extract(markup: pa.Array) -> Columns:
-        return {"text": [separator.join(blocks) for blocks in main_blocks(trees, markup.to_pylist())]}
+        return {"text": [separator.join(blocks) for blocks in extractor.main_blocks(markup.to_pylist())]}
 
     return with_computed(pages, "text string", extract, text="html")

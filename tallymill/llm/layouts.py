@@ -1,27 +1,31 @@
 """Generated page layouts with known main text, which teach the extractor the ways in which pages are put together.
 
 A crawl's own markup labels only its tidy pages. These layouts add the untidy ones: nameless boxes, tables, misleading
-wrappers, adverts inside the article and comments that are longer than it. All their words are random filler.
+names and wrappers, adverts inside the article and comments that are longer than it. Their text is random filler.
 """
 
 import random
 import string
 
-from tallymill.llm import dom
+from tallymill.llm.layout_names import MAIN_ROLES, Namer
 
-SEMANTIC_TAGS = {cue: tag for tag, cue in reversed(dom.TAG_CUES.items())}
+# The HTML elements for the parts of a page.
+SEMANTIC_TAGS = {"article": "article", "content": "main", "navigation": "nav", "notice": "dialog"}
+SEMANTIC_TAGS |= {tag: tag for tag in ("header", "footer", "aside", "form")}
 
 # Ways to mark up a part of a page, with their relative frequencies.
-FRAMES = {"{}": 12, "<div>{}</div>": 6, "<form>{}</form>": 1, '<div class="has-sidebar">{}</div>': 1}
-BRANDS = {"<div>{}</div>": 4, "<h1>{}</h1>": 1, '<h1><a href="/">{}</a></h1>': 1}
+BRANDS = {"<div>{}</div>": 4, "<h1>{}</h1>": 2, '<h1><a href="/">{}</a></h1>': 1}
 GRIDS = {
-    "{}{}{}{}": 10,
-    "{}<div>{}{}</div>{}": 6,
-    "{}<table><tr><td>{}<td>{}</table>{}": 1,
-    "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>": 3,
+    "{top}{left}{right}{bottom}": 10,
+    "{top}<div{names}>{left}{right}</div>{bottom}": 8,
+    "{top}<table{names}><tr><td>{left}<td>{right}</table>{bottom}": 1,
+    "<table><tr><td>{top}<tr><td>{left}<td>{right}<tr><td>{bottom}</table>": 3,
 }
-PARAGRAPHS = {"<p>{}</p>": 14, "<div>{}</div>": 3, "{}<br><br>": 2, "<div><p>{}</p></div>": 1}
+PARAGRAPHS = {"<p{1}>{0}</p>": 16, "<div{1}>{0}</div>": 3, "{0}<br><br>": 2, "<div{1}><p>{0}</p></div>": 1}
 QUOTATIONS = {"<blockquote><p>{}</p></blockquote>": 1, "<blockquote>{}</blockquote>": 1, "<pre>{}</pre>": 1}
+INSERTS = {"advert": 4, "notice": 3, "form": 4, "links": 1, "aside": 4, "line": 4, "hidden": 2, "navigation": 1}
+PASSAGES = {"plain": 11, "short": 2, "linked": 2, "heading": 3, "list": 3, "quotation": 1, "table": 1, "figure": 1}
+AUTHORS = {"<div>{}</div>": 1, '<div><a href="/">{}</a></div>': 1, "<b>{}</b>": 1, "<h4>{}</h4>": 1, "": 3}
 
 
 class Layout:
@@ -29,11 +33,13 @@ class Layout:
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
-        self._filler = ["".join(self._random.choices(string.ascii_lowercase, k=3 + i % 7)) for i in range(40)]
-        self._tagged, self._named = self._random.choice([(0.9, 0.9), (0.5, 0.8), (0.0, 1.0), (0.0, 0.5), (0.0, 0.0)])
+        self._filler = ["".join(self._random.choices(string.ascii_lowercase, k=4 + i % 6)) for i in range(24)]
+        self._tagged, named = self._random.choice([(0.9, 1.0), (0.9, 0.9), (0.5, 0.9), (0, 1.0), (0, 0.5), (0, 0)])
+        self._namer, self._named = Namer(self._random, self._filler, named), named
         self._blocks: list[str] = []
-        n_wrappers = self._random.choice([0, 0, 0, 1, 3, 8])
-        self.html = "<div>" * n_wrappers + self._page() + "</div>" * n_wrappers
+        self.html = self._page()
+        for _ in range(self._random.choice([0, 0, 0, 1, 1, 2, 6])):
+            self.html = self._framed(self.html)
         self.main_text = " ".join(self._blocks)
 
     def _chance(self, probability: float) -> bool:
@@ -48,120 +54,181 @@ class Layout:
     def _words(self, least: int, most: int) -> str:
         """Filler that starts with a word of its own, so that no block's text occurs in another."""
         count = round(least * (most / least) ** self._random.random())
-        words = [f"{self._random.getrandbits(28):x}", *self._random.choices(self._filler, k=count - 1)]
+        words = [str(self._random.getrandbits(24)), *self._random.choices(self._filler, k=count - 1)]
         marked = most > 12 or self._chance(0.2)
-        return " ".join(word + "," * (marked and self._chance(0.12)) for word in words) + "." * marked
-
-    def _main(self, least: int, most: int) -> str:
-        self._blocks.append(self._words(least, most))
-        return self._blocks[-1]
-
-    def _box(self, cue: int, inner: str) -> str:
-        """An element that may tell what it is by its tag, by its name, or not at all."""
-        if cue in SEMANTIC_TAGS and self._chance(self._tagged):
-            return f"<{SEMANTIC_TAGS[cue]}>{inner}</{SEMANTIC_TAGS[cue]}>"
-        name = self._random.choice(dom.CUE_WORDS[cue].split()) if self._chance(self._named) else "box"
-        return f'<div class="{name}">{inner}</div>'
-
-    def _wrapped(self, inner: str, probability: float = 0.3) -> str:
-        return f"<div>{inner}</div>" if self._chance(probability) else inner
-
-    def _heading(self) -> str:
-        tag = self._random.choice(["h2", "h3", "h4"])
-        return f"<{tag}>{self._words(1, 4)}</{tag}>" if self._chance(0.6) else ""
+        return " ".join(words).replace(" ", ", ", marked * self._random.randint(0, count // 5)) + "." * marked
+
+    def _kept(self, text: str) -> str:
+        self._blocks.append(text)
+        return text
+
+    def _main(self, least: int, most: int, linked: float = 0.0) -> str:
+        text = self._kept(self._words(least, most))
+        return f'<a href="/">{text}</a>' if self._chance(linked) else text
+
+    def _box(self, role: str, inner: str) -> str:
+        """An element that may tell what it is by its tag, by its name, by both or not at all."""
+        tag, names = self._pick({"div": 5, "section": 1}), self._namer.of_box(role, role in MAIN_ROLES)
+        if role in SEMANTIC_TAGS and self._chance(self._tagged):
+            tag, names = SEMANTIC_TAGS[role], names * self._chance(0.5)
+        return f"<{tag}{names}>{inner}</{tag}>"
+
+    def _wrapped(self, inner: str, probability: float) -> str:
+        return f"<div{self._namer.of_box(None)}>{inner}</div>" if self._chance(probability) else inner
+
+    def _framed(self, inner: str) -> str:
+        """A box around the article that has no role of its own, whatever its tag and names suggest."""
+        tag, role = self._pick({"div": 5, "form": 2}), self._namer.ambiguous_role()
+        return f"<{tag}{self._namer.of_box(role if self._chance(0.2) else None, True)}>{inner}</{tag}>"
+
+    def _titled_box(self, role: str, inner: str) -> str:
+        """A box of furniture that may have a heading, which may also be its id."""
+        tag, word = self._random.choice(["h2", "h3", "h4"]), self._namer.role_word(role)
+        if self._chance(0.25 * self._named):
+            box = self._pick({"div": 1, "section": 1})
+            return f'<{box} id="{word}"><{tag}>{word.upper()}</{tag}>{inner}</{box}>'
+        return self._box(role, f"<{tag}>{self._words(1, 4)}</{tag}>" * self._chance(0.45) + inner)
 
     def _blurb(self, most: int = 45) -> str:
-        text = self._words(5, most) + (f' <a href="/">{self._words(1, 3)}</a>' if self._chance(0.4) else "")
+        text = self._words(2, most) + (f' <a href="/">{self._words(1, 3)}</a>' if self._chance(0.3) else "")
         return f"<p>{text}</p>" if self._chance(0.6) else text
 
     def _links(self, most_words: int) -> str:
         links = [f'<a href="/">{self._words(1, most_words)}</a>' for _ in self._some(2, 7)]
-        return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>" if self._chance(0.6) else " | ".join(links)
+        listed = f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
+        return listed if self._chance(0.6) else self._random.choice([" | ", " "]).join(links)
 
     def _comments(self) -> str:
-        entries, as_list = [], self._chance(0.3)
-        author = self._random.choice(["<div>{}</div>", '<div><a href="/">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>", ""])
+        author, style, entries = self._pick(AUTHORS), self._pick({"box": 4, "li": 3, "div": 2, "article": 1, "": 2}), ""
         for _ in self._some(1, 6):
-            entry = author.format(self._words(1, 4)) + f"<p>{self._words(5, 120)}</p>"
-            cue = dom.ARTICLE if self._chance(0.1 * self._tagged) else dom.COMMENTS
-            entries.append(f"<li>{entry}</li>" if as_list else self._box(cue, entry))
-        listed = f"<ol>{''.join(entries)}</ol>" if as_list else "".join(entries)
-        return self._box(dom.COMMENTS, self._heading() + listed)
+            entry = author.format(self._words(1, 4)) + f"<p>{self._words(5, 160)}</p>"
+            tagged = f"<{style}>{entry}</{style}>" if style else entry
+            entries += self._box("comments", entry) if style == "box" else tagged
+        return self._titled_box("comments", f"<ol>{entries}</ol>" if style == "li" else entries)
 
     def _insert(self) -> str:
         """Something that may turn up anywhere, even between two paragraphs."""
-        match self._random.randrange(6):
-            case 0 | 1:
-                return self._box(dom.ADVERT, self._blurb())
-            case 2:
-                button = f"<button>{self._words(1, 2)}</button>" if self._chance(0.5) else ""
-                return self._box(dom.NOTICE, self._blurb() + button)
-            case 3:
-                return f"<form>{self._blurb(20)}<input><button>{self._words(1, 2)}</button></form>"
-            case 4:
-                return self._box(dom.ASIDE, self._heading() + self._links(9))
+        button = f"<button>{self._words(1, 2)}</button>" * self._chance(0.6)
+        match self._pick(INSERTS):
+            case "advert":
+                return self._box("advert", self._blurb(70))
+            case "notice":
+                return self._box("notice", self._blurb(70) + button)
+            case "form":
+                return self._titled_box("form", f"{self._blurb(30)}<input>{button}")
+            case "links":
+                return self._titled_box("aside", self._links(9))
+            case "aside":
+                return self._box("aside", self._blurb(70) if self._chance(0.7 * self._named) else self._links(2))
+            case "line" if self._named == 1:
+                tag, names = self._pick({"p": 3, "span": 2}), self._namer.of_box(self._pick({"advert": 3, "notice": 1}))
+                return f"<div></div><{tag}{names}>{self._words(2, 50)}</{tag}><div></div>"
+            case "hidden":
+                tag = self._pick({"div": 1, "p": 1})
+                return f"<{tag} hidden>{self._words(2, 70)}</{tag}>"
             case _:
-                return f"<div hidden>{self._blurb()}</div>"
-
-    def _passage(self, paragraph: str) -> str:
-        match self._random.randrange(20):
-            case 0 | 1:
-                return f"<h2>{self._main(1, 9)}</h2>" + paragraph.format(self._main(5, 150))
-            case 2:
-                return f"<ul>{''.join(f'<li>{self._main(1, 25)}</li>' for _ in self._some(2, 5))}</ul>"
-            case 3:
+                return self._box("navigation", self._links(2))
+
+    def _heading(self) -> tuple[str, str]:
+        """The text of a heading in the article, often about something that furniture is named for, and its anchor."""
+        words = self._words(1, 6).strip(".").replace(",", "").split()
+        if self._chance(0.5):
+            word = self._namer.role_word(None if len(words) > 1 else self._namer.ambiguous_role())
+            words.insert(self._random.randint(1, len(words)), word)
+        anchor = f' id="{"-".join(words)}"'
+        return self._kept(" ".join(words)) if self._chance(0.7) else self._main(1, 9), anchor
+
+    def _list(self) -> str:
+        tag, linked = self._pick({"ul": 3, "ol": 1}), self._random.choice([0.0, 0.0, 0.3, 0.6, 1.0])
+        return f"<{tag}>{''.join(f'<li>{self._main(1, 25, linked)}</li>' for _ in self._some(1, 5))}</{tag}>"
+
+    def _passage(self, style: str) -> str:
+        def paragraph(text: str) -> str:
+            return style.format(text, self._namer.of_paragraph())
+
+        match self._pick(PASSAGES):
+            case "heading":
+                tag, (text, anchor) = self._pick({"h2": 3, "h3": 1}), self._heading()
+                return f"<{tag}{anchor * self._chance(0.6)}>{text}</{tag}>" + paragraph(self._main(5, 150))
+            case "list":
+                return self._list()
+            case "quotation":
                 return self._pick(QUOTATIONS).format(self._main(4, 60))
-            case 4:
-                rows = (f"<tr><td>{self._main(1, 4)}<td>{self._main(1, 10)}" for _ in self._some(1, 4))
-                return f"<table>{''.join(rows)}</table>"
-            case 5:
-                return f"<figure><img><figcaption>{self._main(3, 15)}</figcaption></figure>"
-            case 6 | 7:
-                return paragraph.format(f'{self._main(1, 40)} <a href="/">{self._main(1, 10)}</a> {self._main(1, 30)}')
-            case 8 | 9:
-                return paragraph.format(self._main(1, 13))
+            case "table":
+                rows = (f"<tr><td>{self._main(1, 4, 0.2)}<td>{self._main(1, 10)}" for _ in self._some(1, 4))
+                return self._wrapped(f"<table{self._namer.of_paragraph()}>{''.join(rows)}</table>", 0.2)
+            case "figure":
+                return f"<figure{self._namer.of_paragraph()}><img><figcaption>{self._main(3, 15)}</figcaption></figure>"
+            case "linked":
+                return paragraph(f"{self._main(1, 40)} {self._main(1, 10, 1.0)} {self._main(1, 30)}")
+            case "short":
+                return paragraph(self._main(1, 13, 0.15))
             case _:
-                return paragraph.format(self._main(5, 200))
+                return paragraph(self._main(5, 200))
+
+    def _run_of_text(self, style: str, most: int) -> str:
+        opening = style.format(self._main(2, 200), self._namer.of_paragraph())
+        # Without a name, furniture between paragraphs can hardly be told from them, and must not teach to drop text.
+        inserts = 0.02 + 0.23 * self._named**4
+        rest = (self._insert() if self._chance(inserts) else self._passage(style) for _ in self._some(0, most))
+        return opening + "".join(rest)
+
+    def _chapter(self, style: str) -> str:
+        """A further part of the article, with a heading or in a box of its own."""
+        if self._chance(0.3):
+            return f"<div{self._namer.of_box('content', True)}>{self._run_of_text(style, 3)}</div>"
+        tag, (text, anchor) = self._pick({"section": 4, "div": 1}), self._heading()
+        return f"<{tag}{anchor * self._chance(0.7)}><h2>{text}</h2>{self._run_of_text(style, 2)}</{tag}>"
 
     def _article(self, bare: bool = False) -> str:
-        tag = self._random.choices(["h1", "h2", ""], [7, 2, 1])[0]
-        headline = f"<{tag}>{self._main(1, 14)}</{tag}>" if tag else ""
-        paragraph = self._pick(PARAGRAPHS)
-        sections = []
-        for _ in self._some(2, 4) if self._chance(0.25) else range(1):
-            opening = paragraph.format(self._main(2, 200))
-            rest = (self._insert() if self._chance(0.08) else self._passage(paragraph) for _ in self._some(0, 7))
-            sections.append(opening + "".join(rest))
-        body = "".join(f"<section>{text}</section>" for text in sections) if len(sections) > 1 else sections[0]
-        body = self._box(dom.CONTENT, body) if self._chance(0.3) else body
-        body += self._box(dom.FOOTER, self._links(2)) if self._chance(0.15) else ""
-        body += self._comments() if self._chance(0.1) else ""
+        tag, style = self._pick({"h1": 12, "h2": 6, "h3": 1, "": 2}), self._pick(PARAGRAPHS)
+        headline = f"<{tag}{self._namer.of_paragraph()}>{self._main(1, 14, 0.06)}</{tag}>" if tag else ""
+        if tag and self._chance(0.15):
+            headline += f"<p{self._namer.of_paragraph()}>{self._main(2, 12)}</p>"
+        n_chapters = self._random.choice([0, 0, 0, 0, 1, 2, 3])
+        most = 2 if n_chapters or self._chance(0.3) else 7
+        body = self._run_of_text(style, most) if not n_chapters or self._chance(0.8) else ""
+        body += "".join(self._chapter(style) for _ in range(n_chapters))
+        if self._chance(0.35):
+            body = f"<div{self._namer.of_box(self._random.choice(MAIN_ROLES), True)}>{body}</div>"
+        body += self._box("footer", self._links(2) if self._chance(0.7) else self._blurb(15)) * self._chance(0.15)
+        body += self._comments() if self._chance(0.25 * self._named**4) else ""
         if bare:
             return headline + body
-        if self._chance(0.1):
-            return headline + self._box(dom.ARTICLE, body)
-        return self._box(dom.ARTICLE, (self._box(dom.HEADER, headline) if self._chance(0.2) else headline) + body)
+        if self._chance(0.08):
+            return headline + self._box("article", body)
+        return self._box("article", (self._box("header", headline) if tag and self._chance(0.25) else headline) + body)
+
+    def _maybe(self, probability: float, part: str) -> str:
+        return self._wrapped(part, 0.15) if self._chance(probability) else ""
+
+    def _centre(self) -> str:
+        """The column with the article, if there is one, and what follows it."""
+        in_content = self._chance(0.5)
+        centre = self._article(bare=in_content and self._chance(0.3)) if self._chance(0.985) else ""
+        if centre and self._chance(0.4):
+            centre = self._framed(self._maybe(0.3, self._box("navigation", self._links(2))) + centre)
+        after = self._maybe(0.2, self._insert()) + self._maybe(0.45, self._comments())
+        if not in_content:
+            return centre + after
+        return self._box("content", centre + after) if self._chance(0.7) else self._box("content", centre) + after
 
     def _page(self) -> str:
-        def maybe(probability: float, part: str) -> str:
-            return self._wrapped(part, 0.15) if self._chance(probability) else ""
-
         if self._chance(0.08):
             return self._article(bare=self._chance(0.5))
-        brand = self._pick(BRANDS)
-        masthead = brand.format(self._words(1, 4)) + maybe(0.3, self._blurb(15)) + maybe(0.4, self._links(2))
-        top = maybe(0.3, self._insert()) + maybe(0.6, self._box(dom.HEADER, masthead))
-        top += maybe(0.7, self._box(dom.NAVIGATION, self._links(2))) + maybe(0.3, self._insert())
-        teaser = self._box(dom.ARTICLE, f'<h3><a href="/">{self._words(3, 9)}</a></h3>{self._blurb()}')
-        side = self._heading() + maybe(0.5, self._blurb(80)) + maybe(0.8, self._links(9)) + maybe(0.2, teaser)
+        maybe, (fullness, clutter) = self._maybe, self._random.choice([(0.3, 0), (1, 0.05), (1, self._named**2)])
+        brand = self._pick(BRANDS).format(self._words(1, 4))
+        masthead = self._box("header", brand + maybe(0.3, self._blurb(15)) + maybe(0.4, self._links(2)))
+        top = maybe(0.3 * fullness, self._insert()) + maybe(0.7 * fullness, masthead)
+        top += maybe(0.7, self._box("navigation", self._links(2))) + maybe(0.3 * fullness, self._insert())
+        teaser = f'<article><h3><a href="/">{self._words(3, 9)}</a></h3>{self._blurb()}</article>'
+        side = maybe(0.6, self._blurb(120)) + maybe(0.15, self._blurb(120))
+        side += maybe(0.65, self._links(9)) + maybe(0.2 * self._tagged, teaser)
         footer, grid = maybe(0.4, self._links(3)) + self._blurb(), self._pick(GRIDS)
-        cells_are_boxes = grid.startswith("<table>") and self._chance(0.6)
-        centre = self._article(bare=cells_are_boxes) if self._chance(0.96) else ""
-        if not cells_are_boxes:
-            centre += maybe(0.2, self._insert()) + maybe(0.45, self._comments())
-            centre = self._box(dom.CONTENT, centre) if self._chance(0.5) else centre
-            side, footer = self._box(dom.ASIDE, side), self._box(dom.FOOTER, footer)
-        columns = [centre, maybe(0.6, side)]
-        self._random.shuffle(columns)
-        bottom = maybe(0.85, footer) + maybe(0.2, self._insert())
-        return self._pick(FRAMES).format(grid.format(top, *columns, bottom))
+        if grid.startswith("<table>") and self._chance(0.6):
+            centre = self._article(bare=True)
+        else:
+            centre, side, footer = self._centre(), self._titled_box("aside", side), self._box("footer", footer)
+        left, right = self._random.sample([centre, maybe(0.7 * fullness, side)], 2)
+        bottom = maybe(0.85, footer) + "".join(self._insert() for _ in self._some(0, 12) if self._chance(clutter))
+        return grid.format(top=top, left=left, right=right, bottom=bottom, names=self._namer.of_box(None, True))

@@ -10,7 +10,7 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.boosting import fit_trees, log_odds
 from tallymill.llm.dom_features import Nodes
-from tallymill.llm.extraction import extract_main_text, fit_extractor, main_blocks
+from tallymill.llm.extraction import extract_main_text, fit_extractor, fit_on_pages
 from tallymill.llm.layouts import Layout
 from tests.llm.corpora import by_id, prose, stored
 
@@ -33,10 +33,45 @@ SITES = {
     f'<form><label>Your address, please.</label></form><p style="display: none">{OTHER}</p></article></div></form>',
     "bare": STORY,
 }
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+COMMENTS = f'<div class="comments">{f"<div class=comment><p>{OTHER}</p></div>" * 3}</div>'
+# What stands around an article.
+SURROUNDINGS = [
+    f"<nav>{MENU}</nav>{{}}<footer>Printed by the sea.</footer>",
+    f"<header><h1>Coast Post</h1></header><nav>{MENU}</nav>{{}}{COMMENTS}<footer>Printed by the sea.</footer>",
+    f'<div id="menu">{MENU}</div>{{}}<div class="sidebar"><h3>About us</h3><p>{OTHER}</p></div>',
+]
+# Articles with a name in one place, and names there that only sound like furniture.
+MISLEADING = {
+    f'<article class="{{}}">{STORY}</article>': [
+        "post category-social",
+        "post tag-cookies tag-baking",
+        "entry category-advertising",
+        "story topic-legal comments-open",
+        "hentry section-search",
+    ],
+    f'<div class="{{}}"><article><h2>Last ferry</h2>{BODY}</article></div>': [
+        "layout has-sidebar",
+        "page with-comments",
+        "no-ads",
+        "site menu-open",
+        "contains-sidebar",
+        "twoColumnSidebarLeft",
+    ],
+    f'<form id="{{}}"><nav>{MENU}</nav><article><h2>Last ferry</h2>{BODY}</article></form>': ["", "form1", "mainForm"],
+    f'<form><div class="{{}}"><h2>Last ferry</h2>{BODY}</div></form>': ["content", "story has-share-buttons"],
+    f'<article><h1>Last ferry</h1><div class="{{}}">{BODY}</div></article>': [
+        "article-body paywall",
+        "entry-content subscription",
+        "story-text ads-enabled",
+        "content has-newsletter",
+        "post-body share-selection",
+    ],
+}
 
 
 @pytest.fixture(scope="module")
-def trees(spark):
+def extractor(spark):
     return fit_extractor(spark.createDataFrame([], "html string"))
 
 
@@ -46,6 +81,7 @@ def trees(spark):
         ("<p>a <b>b</b>c<br>d\n\t e<p>&lt;f&gt; &amp;amp; &#x1F600;", ["a bc d e", "<f> &amp; 😀"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c -->x<svg/>y', ["xy"]),
         ('<DIV title="a > b">1 < 2</div></div></p><ul><li>a<li>b</ul>', ["1 < 2", "a", "b"]),
+        ('<h1><span class="side">T</span>he <i class="ad"><i>end</i></i></h1>', ["The end"]),
         ("a<script>never closed", ["a"]),
         ('a<p class="never closed', ["a"]),
     ],
@@ -69,27 +105,97 @@ def test_decoding_finds_the_best_choice_without_contradictions():
         assert (nodes.decode(scores) == consistent[(consistent @ scores).argmax()]).all()
 
 
+def test_a_subtree_with_even_odds_is_left_out():
+    nodes = Nodes(["<p>a<p>b"])
+    assert nodes.decode(np.array([1.0, -1.0, 1.0, -1.0, 1.5])).tolist() == [True, False, False, True, True]
+
+
 @pytest.mark.parametrize("site", SITES)
-def test_hand_written_sites(trees, site):
-    assert main_blocks(trees, [SITES[site]]) == [["Last ferry", FIRST, SECOND]]
+def test_hand_written_sites(extractor, site):
+    assert extractor.main_blocks([SITES[site]]) == [["Last ferry", FIRST, SECOND]]
+
+
+@pytest.mark.parametrize(("article", "name"), [(article, name) for article in MISLEADING for name in MISLEADING[article]])
+def test_a_misleading_name_costs_no_text(extractor, article, name):
+    pages = [around.format(article.format(name)) for around in SURROUNDINGS]
+    assert extractor.main_blocks(pages) == [["Last ferry", FIRST, SECOND]] * len(pages)
+
+
+@pytest.mark.parametrize("heading", ["Social history", "The search", "Legal background", "A new menu", "Navigation"])
+@pytest.mark.parametrize("chapter", ['<section id="{}"><h2>{}</h2><p>{}</p></section>', '<h2 id="{}">{}</h2><p>{}</p>'])
+def test_a_chapter_may_be_about_what_furniture_is_named_for(extractor, chapter, heading):
+    chapter = chapter.format(heading.lower().replace(" ", "-"), heading, SECOND)
+    pages = [around.format(f"<article><h1>Last ferry</h1><p>{FIRST}</p>{chapter}</article>") for around in SURROUNDINGS]
+    assert extractor.main_blocks(pages) == [["Last ferry", FIRST, heading, SECOND]] * len(pages)
+
+
+@pytest.mark.parametrize("first_item", ["Two crates of salt", '<a href="/s">Two crates of salt</a>'])
+def test_list_items_that_are_only_a_link_stay(extractor, first_item):
+    listed = f'<ul><li>{first_item}</li><li><a href="/t">The timetable</a></li></ul>'
+    article = f"<article><h1>Last ferry</h1><p>{FIRST}</p>{listed}<p>{SECOND}</p></article>"
+    expected = ["Last ferry", FIRST, "Two crates of salt", "The timetable", SECOND]
+    assert extractor.main_blocks([around.format(article) for around in SURROUNDINGS]) == [expected] * len(SURROUNDINGS)
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        COMMENTS,
+        f'<section id="comments"><h2>Comments</h2><p>{OTHER}</p><p>{OTHER}</p></section>',
+        f'<div class="social-share">{MENU}</div>',
+        f'<div class="related-posts"><h3>More to read</h3><ul><li>{MENU}</li></ul></div>',
+        f'<div class="sidebar"><p>{OTHER}</p></div>',
+        f'<div class="inline-ad leaderboard"><p>{OTHER}</p></div>',
+        '<p class="sponsored">Boats for hire, from nine until dusk.</p>',
+        '<span class="advert">Boats for hire, from nine until dusk.</span>',
+        '<site-ad><div>Boats for hire, from nine until dusk.</div></site-ad>',
+        '<div class="newsletter-signup"><p>Get our letter every Friday.</p><input><button>Join</button></div>',
+        f"<aside><p>{OTHER}</p></aside>",
+        f"<nav>{MENU}</nav>",
+    ],
+)
+def test_furniture_inside_the_article_goes(extractor, furniture):
+    articles = [f"<article>{STORY}{furniture}</article>", f'<div class="post has-ads">{STORY}{furniture}</div>']
+    pages = [around.format(article) for around in SURROUNDINGS for article in articles]
+    assert extractor.main_blocks(pages) == [["Last ferry", FIRST, SECOND]] * len(pages)
+
+
+@pytest.mark.parametrize("word", ["sidebar", "comments", "ads", "social"])
+def test_names_tell_a_role_from_a_modifier(extractor, word):
+    def odds(*frames: str) -> list[float]:
+        return [extractor.names.log_odds(frame.format(word))[0] for frame in frames]
+
+    assert max(odds(".{}", "#site-{}", ".{}Wrapper")) < 0 < min(odds(".has-{}", ".category-{}", ".{}_enabled"))
+
+
+def test_a_sites_own_names_are_learnt_from_its_labelled_pages():
+    def page(seed: int) -> tuple[str, str]:
+        texts, place = [f"{seed}{n} {prose(10 * seed + n, 30)}." for n in range(4)], 1 + seed % 3
+        boxes = (f'<div class="{"reklame" if n == place else "absatz"}">{text}</div>' for n, text in enumerate(texts))
+        return f"<article>{''.join(boxes)}</article>", " ".join(texts[:place] + texts[place + 1 :])
+
+    generated = [(layout.html, layout.main_text) for layout in map(Layout, range(100))]
+    fitted = fit_on_pages(*zip(*map(page, range(40)), *generated))
+    pages, expected = zip(*map(page, range(100, 106)))
+    assert tuple(map(" ".join, fitted.main_blocks(pages))) == expected
 
 
-def test_unseen_layouts(trees):
+def test_unseen_layouts(extractor):
     layouts = list(map(Layout, range(10_000, 10_300)))
-    found = [set(" ".join(blocks).split()) for blocks in main_blocks(trees, [layout.html for layout in layouts])]
+    found = [set(" ".join(blocks).split()) for blocks in extractor.main_blocks([layout.html for layout in layouts])]
     wanted = [set(layout.main_text.split()) for layout in layouts]
     assert np.mean([(len(a & b) + 1) / (len(a | b) + 1) for a, b in zip(found, wanted)]) > 0.95
 
 
-def test_odd_pages(spark, trees):
+def test_odd_pages(spark, extractor):
     paragraphs = [prose(seed, 30) + "." for seed in range(5_000)]
     cases = {None: "", "": "", "<": None, "<<<>>>&#;\x00": None, f"<nav>{MENU}</nav>": "", FIRST: FIRST}
     cases["<article><p>" + "<p>".join(paragraphs)] = " ".join(paragraphs)
     cases["<div>" * 3_000 + STORY] = f"Last ferry {FIRST} {SECOND}"
     pages = spark.createDataFrame([(markup, 7) for markup in [*cases, *cases]], "html string, text int")
-    rows = extract_main_text(pages, trees).collect()
+    rows = extract_main_text(pages, extractor).collect()
     assert len(rows) == 2 * len(cases) and all(cases[row.html] in (None, row.text) for row in rows)
-    assert extract_main_text(pages.limit(0), trees).collect() == []
+    assert extract_main_text(pages.limit(0), extractor).collect() == []
 
 
 def test_query_returns_the_article_elements(spark, data_dir):
