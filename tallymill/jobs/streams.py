@@ -1,7 +1,7 @@
 """Jobs that watch a folder for new files and keep a table current under a target folder.
 
 A run takes in the files that no earlier run with the same target has seen, and ends. With ``every_seconds`` it
-keeps watching instead. Until the first file arrives, the result is empty.
+keeps watching instead. Until the first file arrives, the result is empty. For ``state_slots`` see ``StreamTarget``.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from tallymill.sources.dataset import SCHEMAS
 from tallymill.sources.lines import read_delimiters, read_stop_words
 from tallymill.sources.visits import VISIT_COLUMNS
 from tallymill.streaming import counts, posts, visits
-from tallymill.streaming.runner import StreamTarget
+from tallymill.streaming.runner import A_SLOT_PER_KEY, StreamTarget
 
 # Keeps a backlog from becoming one batch, all of which a failure would repeat.
 MAX_BATCH_BYTES = 1 << 38
@@ -37,9 +37,10 @@ def _run(
     every_seconds: int | None,
     schema: str,
     read: Callable[[KeyedTable], DataFrame] = KeyedTable.read,
+    state_slots: int | None = None,
 ) -> JobResult:
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-    target = StreamTarget(target_path, trigger)
+    target = StreamTarget(target_path, trigger, state_slots or A_SLOT_PER_KEY)
     job(rows, target).awaitTermination()
     table = target.table(rows.sparkSession)
     if not table.exists:
@@ -108,18 +109,28 @@ def stream_visit_dedup(
 
 
 def stream_visitor_episodes(
-    spark: SparkSession, input_path: str, target_path: str, *, every_seconds: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    target_path: str,
+    *,
+    every_seconds: int | None = None,
+    state_slots: int | None = None,
 ) -> JobResult:
     """Keep each visitor's episodes current while Parquet files of visits arrive."""
     rows = _watch_table(spark, input_path, "visitor_log")
     schema = "visitor string, first_ts timestamp, last_ts timestamp, n bigint"
-    return _run(visits.visitor_episodes, rows, target_path, every_seconds, schema)
+    return _run(visits.visitor_episodes, rows, target_path, every_seconds, schema, state_slots=state_slots)
 
 
 def stream_tag_stats(
-    spark: SparkSession, input_path: str, target_path: str, *, every_seconds: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    target_path: str,
+    *,
+    every_seconds: int | None = None,
+    state_slots: int | None = None,
 ) -> JobResult:
     """Keep tag statistics current while Parquet files of posts arrive."""
     rows = _watch_table(spark, input_path, "qa_posts")
     schema = "tag string, n_solved bigint, mean_answers_solved double, n_unsolved bigint, mean_answers_unsolved double"
-    return _run(posts.tag_stats, rows, target_path, every_seconds, schema, posts.read_tag_stats)
+    return _run(posts.tag_stats, rows, target_path, every_seconds, schema, posts.read_tag_stats, state_slots)

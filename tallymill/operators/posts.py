@@ -38,6 +38,19 @@ def classify_posts(posts: DataFrame) -> DataFrame:
     )
 
 
+def thread_parts(posts: DataFrame) -> DataFrame:
+    """Each post as the thread that it would make alone: ``(question_id, asked, tag, solved, n_replies, n_answers)``."""
+    asked = f"post_type <=> {QUESTION} AND post_id IS NOT NULL"
+    return posts.selectExpr(
+        f"{_THREAD_ID} AS question_id",
+        f"{asked} AS asked",
+        f"if({asked}, tag, NULL) AS tag",
+        f"{asked} AND accepted_id IS NOT NULL AS solved",
+        f"if(post_type != {QUESTION}, 1L, 0L) AS n_replies",
+        f"if({_IS_ANSWER}, 1L, 0L) AS n_answers",
+    )
+
+
 def threads(posts: DataFrame, *measures: Column) -> DataFrame:
     """Return ``(question_id, asked, tag, solved, n_replies, n_answers, *measures)`` for every thread.
 

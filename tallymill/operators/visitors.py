@@ -1,14 +1,12 @@
-"""Visitors over time: returns, cohorts, episodes and company."""
+"""Visitors over time: returns, cohorts and company."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import MINUTES_PER_DAY, epoch_minute, minutes_between, utc_date
+from tallymill.functions.times import MINUTES_PER_DAY, epoch_minute, utc_date
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.visits import host_name, parse_visit_times, visitor_name
 
-# Appointments further apart than this belong to different episodes.
-EPISODE_GAP_MINUTES = 7 * MINUTES_PER_DAY
 # A visitor's timeline is cut into periods of this length, so that a busy name is shared among tasks.
 PERIOD_MINUTES = 64 * MINUTES_PER_DAY
 
@@ -79,27 +77,3 @@ def co_visitors(visits: DataFrame, max_visitors: int = 20, min_meetings: int = 2
         .agg(F.count("*").alias("n_meetings"), F.min("appt_ts").alias("first_ts"), F.max("appt_ts").alias("last_ts"))
         .where(F.col("n_meetings") >= min_meetings)
     )
-
-
-def episode_pieces(visits: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
-    """Reduce visits to ``(visitor, first_ts, last_ts, n)`` per stretch of the calendar as long as the gap.
-
-    All visits of a stretch are in one episode, so a visitor keeps one row per stretch however many visits they have.
-    """
-    timed = parse_visit_times(visits, ["appt"], "skip")
-    pieces = timed.groupBy(visitor_name(), F.floor(epoch_minute("appt_ts") / gap_minutes).alias("stretch")).agg(
-        F.min("appt_ts").alias("first_ts"), F.max("appt_ts").alias("last_ts"), F.count("*").alias("n")
-    )
-    return pieces.drop("stretch")
-
-
-def merge_episodes(pieces: DataFrame, gap_minutes: int = EPISODE_GAP_MINUTES) -> DataFrame:
-    """Join a visitor's pieces or episodes that overlap or lie at most ``gap_minutes`` apart."""
-    timeline = Window.partitionBy("visitor").orderBy("first_ts", "last_ts")
-    reached = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("starts", minutes_between(reached, "first_ts") > gap_minutes)
-    numbered = marked.withColumn("episode", F.count_if("starts").over(timeline))
-    episodes = numbered.groupBy("visitor", "episode").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n")
-    )
-    return episodes.drop("episode")

@@ -9,16 +9,20 @@ from tallymill.plans.titles import word_rules
 from tallymill.plans.visits import LOG_VIEW, PUNCTUALITY_COLUMNS
 from tallymill.scratch import scratch_path
 from tallymill.sinks.keyed_table import KeyedTable
-from tallymill.sources.dataset import SCHEMAS, table_path
+from tallymill.sources.dataset import SCHEMAS, read_table, table_path
 from tallymill.streaming import counts, posts, visits
 from tallymill.streaming.replay import replay
 from tallymill.streaming.runner import StreamTarget
 
+# A replayed batch touches most keys, so they share the slots of the state: one slot for this many rows of the table.
+ROWS_PER_SLOT = 256
+
 
 def _replayed(
     spark: SparkSession, data_dir: str, name: str, job: Callable[..., StreamingQuery], *arguments
 ) -> KeyedTable:
-    target = StreamTarget(scratch_path(spark, "stream"))
+    n_slots = read_table(spark, data_dir, name).count() // ROWS_PER_SLOT + 1
+    target = StreamTarget(scratch_path(spark, "stream"), state_slots=n_slots)
     replay(spark, table_path(data_dir, name), SCHEMAS[name], lambda rows: job(rows, target, *arguments))
     return target.table(spark)
 

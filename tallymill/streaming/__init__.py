@@ -2,3 +2,10 @@
 
 Rows of these feeds come months late and must still count, so no job sets a watermark.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that updates their state, so executors need pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

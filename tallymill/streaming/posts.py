@@ -4,43 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.posts import TAG_STATS, tag_totals, threads, with_tag_means
-from tallymill.scratch import checkpoint
+from tallymill.operators.posts import TAG_STATS, thread_parts, with_tag_means
 from tallymill.sinks.keyed_table import KeyedTable
-from tallymill.streaming.runner import StreamTarget, has_batch
+from tallymill.streaming.runner import StreamTarget
+from tallymill.streaming.state import fold_by_key, reduce_in_tasks
 
-_TOTALS = ["n_solved", "answers_solved", "n_unsolved", "answers_unsolved"]
 
-
-def _revised_tags(changed: DataFrame, questions: KeyedTable, tags: KeyedTable) -> DataFrame:
-    """The new totals and means of the tags that the changed questions have or had."""
-    totals = tag_totals(changed)
-    if questions.exists:
-        before = tag_totals(questions.lookup(changed))
-        differences = checkpoint(totals.union(before.selectExpr("tag", *(f"-{name}" for name in _TOTALS))))
-        stored = tags.lookup(differences).select("tag", *_TOTALS)
-        totals = differences.union(stored).groupBy("tag").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    return with_tag_means(totals)
+def _revise_thread(before: tuple | None, parts: list[tuple]) -> tuple[tuple, list[tuple]]:
+    """Merge ``(asked, tag, solved, n_replies)`` rows. What the thread added to a tag is taken back and added anew."""
+    rows = [*parts, before] if before else parts
+    asked, tag, solved, _ = max(rows, key=lambda row: (row[0], row[1] is not None, row[1], row[2]))
+    after = asked, tag, solved, sum(row[3] for row in rows)
+    counted = [(thread, sign) for thread, sign in ((before, -1), (after, 1)) if thread and thread[0]]
+    return after, [(tag, solved, sign, sign * n_replies) for (_, tag, solved, n_replies), sign in counted]
 
 
 def tag_stats(posts: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each tag's statistics current while questions, revisions and replies arrive in any order.
 
-    Spark's state has one row per thread, so replies wait there for their question. When a question changes, what
-    it added to its old tag is taken back and its new row is added. An emptied tag keeps a row of zeros.
+    The state has one entry per thread, where replies wait for their question, and one per tag, which sums the changes
+    of its threads. A batch touches only the entries that it changes. An emptied tag keeps a row of zeros.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch.where("asked").drop("asked"))
-        tags = target.table(batch.sparkSession, ["tag"])
-        questions = target.table(batch.sparkSession, ["question_id"], "questions")
-        # Tags first: they need the questions as they were, also when a batch is repeated after a crash in between.
-        if not has_batch(tags, batch_id):
-            tags.upsert(_revised_tags(changed, questions, tags), {"batch": batch_id})
-        if not has_batch(questions, batch_id):
-            questions.upsert(changed, {"batch": batch_id})
-
-    return target.start(threads(posts), "update", handle)
+    parts = thread_parts(posts).where("question_id IS NOT NULL").withColumn("tag", F.expr("binary(tag)"))
+    parts = reduce_in_tasks(parts, ["question_id", "asked", "tag", "solved"], {"n_replies": "sum"})
+    schema = "question_id bigint, tag binary, solved boolean, n bigint, answers bigint"
+    changes = fold_by_key(parts, _revise_thread, schema, target.state_slots)
+    totals = changes.groupBy(F.expr("string(tag) AS tag")).agg(
+        F.expr("sum(if(solved, n, 0)) AS n_solved"),
+        F.expr("sum(if(solved, answers, 0)) AS answers_solved"),
+        F.expr("sum(if(solved, 0, n)) AS n_unsolved"),
+        F.expr("sum(if(solved, 0, answers)) AS answers_unsolved"),
+    )
+    return target.maintain(with_tag_means(totals), "update", ["tag"])
 
 
 def read_tag_stats(tags: KeyedTable) -> DataFrame:

@@ -18,22 +18,27 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
 }
+A_SLOT_PER_KEY = 1 << 62
 
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """A folder for one stream's tables and progress, and the arguments of its trigger.
+    """A folder for one stream's table and progress, and the arguments of its trigger.
 
     Starting a job again with the same folder resumes it. By default it takes what has arrived and stops; pass for
     example ``{"processingTime": "1 minute"}`` to keep it running.
+
+    A stream with state of its own hashes its keys into ``state_slots`` entries, a number that must never change. By
+    default every key has its own. A few dozen keys to a slot make batches that touch most keys much cheaper.
     """
 
     path: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    state_slots: int = A_SLOT_PER_KEY
 
-    def table(self, spark: SparkSession, key: Sequence[str] | None = None, name: str = "table") -> KeyedTable:
-        """Open a table of the stream, by default its result."""
-        return KeyedTable(spark, files.join(self.path, name), key)
+    def table(self, spark: SparkSession, key: Sequence[str] | None = None) -> KeyedTable:
+        """Open the stream's result."""
+        return KeyedTable(spark, files.join(self.path, "table"), key)
 
     def start(self, rows: DataFrame, output_mode: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start handing each batch of ``rows``, with its number, to ``handle``."""
@@ -55,10 +60,13 @@ class StreamTarget:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             table = self.table(batch.sparkSession, key)
+            if table.notes.get("state_slots", self.state_slots) != self.state_slots:
+                raise StateMismatchError(f"{self.path} was started with {table.notes['state_slots']} state slots")
             if has_batch(table, batch_id):
                 discard(batch)
             else:
-                (table.replace if replace else table.upsert)(prepare(batch, table), {"batch": batch_id})
+                notes = {"batch": batch_id, "state_slots": self.state_slots}
+                (table.replace if replace else table.upsert)(prepare(batch, table), notes)
 
         return self.start(rows, output_mode, handle)
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.visitors import episode_pieces, merge_episodes
-from tallymill.operators.visits import visit_identity
-from tallymill.scratch import checkpoint
+from tallymill.functions.times import MINUTES_PER_DAY, epoch_minute
+from tallymill.operators.visits import parse_visit_times, visit_identity, visitor_name
 from tallymill.sinks.keyed_table import KeyedTable
 from tallymill.sources.visits import VISIT_COLUMNS
 from tallymill.streaming.runner import StreamTarget
+from tallymill.streaming.state import fold_by_key, reduce_in_tasks
+
+# Appointments further apart than this belong to different episodes.
+EPISODE_GAP_MINUTES = 7 * MINUTES_PER_DAY
 
 
 def visit_dedup(log: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -27,18 +30,29 @@ def visit_dedup(log: DataFrame, target: StreamTarget) -> StreamingQuery:
     return target.maintain(ever.union(now), "update", [], first_sightings)
 
 
+def _join_episodes(before: list[tuple] | None, pieces: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Merge a visitor's ``(first, last, n)`` episodes with new ``(stretch, first, last, n)`` pieces."""
+    episodes = []
+    for first, last, n in sorted([*(before or ()), *(piece[1:] for piece in pieces)]):
+        if episodes and first - episodes[-1][1] <= EPISODE_GAP_MINUTES:
+            first, last_before, n_before = episodes.pop()
+            last, n = max(last, last_before), n + n_before
+        episodes.append((first, last, n))
+    return episodes, episodes
+
+
 def visitor_episodes(log: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep ``(visitor, first_ts, last_ts, n)``, the runs of appointments at most a week apart, current.
 
-    The table is the state. A batch reads and rewrites the episodes of the visitors it mentions, so two episodes
-    that a late row bridges give way to the joined one.
+    The state has each visitor's episodes. A batch rewrites those of the visitors that it mentions, so two episodes that
+    a late row bridges give way to the joined one. All visits in a stretch of the calendar as long as the gap are in one
+    episode, so a task sends one row per visitor and stretch however many visits it has read.
     """
-
-    def revised_episodes(batch: DataFrame, table: KeyedTable) -> DataFrame:
-        pieces = episode_pieces(batch)
-        if table.exists:
-            pieces = checkpoint(pieces)
-            pieces = pieces.unionByName(table.lookup(pieces))
-        return merge_episodes(pieces)
-
-    return target.maintain(log, "append", ["visitor"], revised_episodes)
+    timed = parse_visit_times(log, ["appt"], "skip").select(visitor_name(), epoch_minute("appt_ts").alias("first"))
+    stretch = f"floor(first / {EPISODE_GAP_MINUTES}) AS stretch"
+    pieces = timed.selectExpr("binary(visitor) AS visitor", stretch, "first", "first AS last", "1L AS n")
+    pieces = reduce_in_tasks(pieces, ["visitor", "stretch"], {"first": "min", "last": "max", "n": "sum"})
+    schema = "visitor binary, first bigint, last bigint, n bigint"
+    times = (f"timestamp_seconds(60 * {end}) AS {end}_ts" for end in ("first", "last"))
+    episodes = fold_by_key(pieces, _join_episodes, schema, target.state_slots)
+    return target.maintain(episodes.selectExpr("string(visitor) AS visitor", *times, "n"), "append", ["visitor"])

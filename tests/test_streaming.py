@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tallymill.jobs import streams as jobs
 from tallymill.session import sql_settings
 from tallymill.sinks.keyed_table import KeyedTable
-from tallymill.sources.dataset import table_path
-from tallymill.streaming import counts
+from tallymill.sources.dataset import SCHEMAS, table_path
+from tallymill.streaming import counts, posts, visits
 from tallymill.streaming.runner import StreamTarget
+from tallymill.streaming.state import reduce_in_tasks
 from tests.compare import assert_matches_sql, rows
 from tests.datasets import odd_tables, write_rows
 from tests.test_queries import STREAM_SQL
@@ -118,25 +119,47 @@ def test_answers_wait_for_their_question_and_move_with_it(feed):
 
 
 @pytest.mark.parametrize(
-    ("name", "row"),
+    ("job", "table", "row"),
     [
-        ("stream_visitor_episodes", lambda i: (i, f"GUEST{i}", "", "", "", "", "3/1/2023 9:00", "", "", None)),
-        ("stream_tag_stats", lambda i: (1, i, None, None, 0, f"tag{i}")),
+        (visits.visitor_episodes, "visitor_log", lambda i: (i, f"GUEST{i}", "", "", "", "", "3/1/2023 9:00", "", "", None)),
+        (posts.tag_stats, "qa_posts", lambda i: (1, i, None, None, 0, f"tag{i}")),
     ],
 )
-def test_a_small_batch_reads_a_small_share_of_a_long_history(feed, monkeypatch, name, row):
-    lookup, shares = KeyedTable.lookup, []
-
-    def measured_lookup(table, keys):
-        found = lookup(table, keys)
-        shares.append(len(found.inputFiles()) / len(table.read().inputFiles()))
-        return found
-
-    monkeypatch.setattr("tallymill.sinks.keyed_table.BUCKET_ROWS", 100)
-    monkeypatch.setattr(KeyedTable, "lookup", measured_lookup)
-    feed(name, list(map(row, range(3000))))
-    assert feed(name, [row(5), row(3000)]).table.count() == 3001
-    assert 0 < max(shares) <= 2 / 32
+def test_a_batch_reads_the_same_bytes_when_history_is_ten_times_as_long(
+    spark, tmp_path, out, monkeypatch, job, table, row
+):
+    (inbox := tmp_path / "inbox").mkdir()
+    target = StreamTarget(out, {"processingTime": "100 milliseconds"})
+
+    def state_bytes_read(keys: range) -> int:
+        n_batches = len(list(inbox.iterdir()))
+        write_rows(tmp_path / "arriving", table, list(map(row, keys)))
+        (tmp_path / "arriving").rename(inbox / str(n_batches))
+        while not (done := [one for one in query.recentProgress if one.batchId == n_batches and one.numInputRows]):
+            query.processAllAvailable()
+        return sum(operator.customMetrics["rocksdbTotalBytesRead"] for operator in done[0].stateOperators)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_scan", None)
+        query = job(spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox)), target)
+        try:
+            _, short, _, long = map(state_bytes_read, [range(100), range(50), range(100, 1000), range(50)])
+        finally:
+            query.stop()
+    assert 0 < long == short and target.table(spark).read().count() == 1000
+
+
+def test_another_number_of_state_slots_is_refused(spark, feed, tmp_path, out):
+    feed("stream_tag_stats", [(1, 7, None, None, 0, "Ash")])
+    write_rows(tmp_path / "inbox/later", "qa_posts", [(2, 8, None, 7, 0, None)])
+    with pytest.raises(StreamingQueryException, match="state slots"):
+        jobs.stream_tag_stats(spark, str(tmp_path / "inbox"), out, state_slots=64)
+
+
+def test_a_hot_key_leaves_each_task_as_one_row(spark):
+    hot = spark.range(0, 90_000, 1, 3).selectExpr("7L AS key", "id AS first", "1L AS n")
+    reduced = reduce_in_tasks(hot, ["key"], {"first": "min", "n": "sum"})
+    assert rows(reduced) == [(7, first, 30_000) for first in (0, 30_000, 60_000)]
 
 
 def test_a_table_without_its_streams_progress_is_refused(feed, tmp_path):
