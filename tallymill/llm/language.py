@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import group_sums, offsets_of, ranges, utf8
+from tallymill.llm.arrays import group_sums, offsets_of, ranges, release_memory, row_slices, utf8
 from tallymill.llm.frames import Columns, readable, training_sample, with_computed
 
 UNDETERMINED = "und"
@@ -27,6 +27,7 @@ LONGEST_SUBWORD = 4
 # Lengths in characters of the training excerpts. Short ones teach the model how unsure to be about short texts.
 EXCERPT_LENGTHS = (8, 20, 50, 120, 300)
 CALIBRATION_FOLDS = 5
+TRAINING_SLICE_BYTES = 1 << 16
 EPOCHS, BATCH_SIZE, LEARNING_RATE = 3, 32, 0.5
 # A language's familiar subwords are the commonest ones that make up this share of its text.
 FAMILIAR_SHARE = 0.97
@@ -102,12 +103,19 @@ class LanguageModel:
         return {"lang_pred": names, "score": score, "rejected": (score <= self.threshold) | unfamiliar}
 
 
+def _used_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all subwords, and how many each text has. Small slices spare the submitting machine's memory."""
+    used, counts = [], []
+    for buckets, offsets in (subwords(texts[rows]) for rows in row_slices(texts, TRAINING_SLICE_BYTES)):
+        used.append(buckets[buckets > 0])
+        counts.append(group_sums(buckets.ravel() > 0, offsets * buckets.shape[1], np.int64))
+    return np.concatenate(used), np.concatenate(counts)
+
+
 def _descend(texts: pa.Array, labels: np.ndarray, n_classes: int, seed: int) -> np.ndarray:
     """Fit embeddings and softmax weights in small random batches, and return their product."""
-    buckets, offsets = subwords(texts)
-    counts = group_sums(buckets.ravel() > 0, offsets * buckets.shape[1], np.int64)
-    buckets, starts = buckets[buckets > 0], offsets_of(counts)[:-1]
-    random = np.random.default_rng(seed)
+    buckets, counts = _used_buckets(texts)
+    starts, random = offsets_of(counts)[:-1], np.random.default_rng(seed)
     # Subwords that are never seen keep a zero embedding, which pulls a text in an unknown script towards a tie.
     embeddings = np.zeros(((1 << BUCKET_BITS) + 1, DIMENSIONS), np.float32)
     weights = random.normal(0, 1, (DIMENSIONS, n_classes)).astype(np.float32)
@@ -145,8 +153,7 @@ def _calibrate(table: np.ndarray, texts: pa.Array, labels: np.ndarray, precision
 
 def _familiar_subwords(texts: pa.Array) -> np.ndarray:
     """Which buckets are among the commonest that make up the ``FAMILIAR_SHARE`` of some texts."""
-    buckets, _ = subwords(texts)
-    counts = np.bincount(buckets[buckets > 0], minlength=(1 << BUCKET_BITS) + 1)
+    counts = np.bincount(_used_buckets(texts)[0], minlength=(1 << BUCKET_BITS) + 1)
     falling = np.sort(counts)[::-1]
     return counts >= max(1, falling[np.searchsorted(falling.cumsum(), FAMILIAR_SHARE * counts.sum())])
 
@@ -202,7 +209,9 @@ def fit_language_model(
     aside = aside & np.isin(labels, labels[~aside])
     table = _descend(texts.filter(~aside), labels[~aside], len(languages), seed)
     calibration = _calibrate(table, texts.filter(aside), labels[aside], precision) if aside.any() else ()
-    return LanguageModel(tuple(languages), table, *_fit_familiarity(texts, labels, aside), *calibration)
+    familiarity = _fit_familiarity(texts, labels, aside)
+    release_memory()
+    return LanguageModel(tuple(languages), table, *familiarity, *calibration)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
