@@ -207,9 +207,9 @@ def draw_copies(rated: DataFrame) -> DataFrame:
     return numbered_copies(rated.select(F.struct("*").alias("row"), "n_copies"), "n_copies").select("row.*")
 
 
-def count_copies(corpus: DataFrame) -> DataFrame:
-    """The inverse of ``draw_copies``: each different row with its ``n_copies``. Only repeated ids are shuffled."""
-    rows = corpus.drop("n_copies")
+def number_copies(corpus: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 1. Only rows whose ``doc_id`` is repeated are shuffled for it."""
+    rows = corpus.drop("copy")
     repeated, single = sift(rows, scratch_table(rows.groupBy("doc_id").count().where("count > 1")), "doc_id")
-    counted = repeated.groupBy(*(f"`{name}`" for name in rows.columns)).agg(F.count("*").alias("n_copies"))
-    return counted.union(single.withColumn("n_copies", F.lit(1)))
+    counted = scratch_table(repeated.groupBy(F.struct("*").alias("row")).count())
+    return numbered_copies(counted, "count").select("row.*", "copy").union(single.withColumn("copy", F.lit(1)))

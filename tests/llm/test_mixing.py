@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tallymill.llm import queries
-from tallymill.llm.mixing import FEATURES, SHRINKAGE, count_copies, draw_copies, fit_domain_model, fit_rates, mix_domains
+from tallymill.llm import mixing, queries
+from tallymill.llm.mixing import draw_copies, fit_domain_model, fit_rates, mix_domains, number_copies
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, frame, prose, words
 
 
@@ -29,25 +29,26 @@ def test_posteriors_equal_plain_naive_bayes(spark):
     labelled = [prose(seed, 100 + 20 * (seed % 3), domain) for seed, domain in enumerate(domains)]
     texts = [" ".join(prose(-seed, seed % n, domain) for n, domain in enumerate(SYLLABLES, 5)) for seed in range(60)]
     vocabulary = frame(spark, sorted(set(words(" ".join(labelled + texts)))))
-    feature = dict(vocabulary.selectExpr("text", f"pmod(xxhash64(text), {FEATURES})").collect())
+    feature = dict(vocabulary.selectExpr("text", f"pmod(xxhash64(text), {mixing.FEATURES})").collect())
     counts = [Counter(map(feature.get, words(" ".join(labelled[at::3])))) for at in range(3)]
     rows = by_id(mix_domains(frame(spark, texts), fit_domain_model(frame(spark, labelled, domain=domains)), {}).documents)
     for i, text in enumerate(texts):
         evidence = np.zeros(3)
         for word in words(text):
             shares = np.array([own[feature[word]] / own.total() for own in counts])
-            evidence += np.log((1 - SHRINKAGE) * shares + SHRINKAGE * shares.mean()) if shares.any() else 0
+            evidence += np.log(shares + mixing.SHRINKAGE * (shares.mean() - shares)) if shares.any() else 0
         odds = np.exp(evidence / max(len(words(text)), 1) ** 0.5)
         assert rows[i].posterior == pytest.approx(dict(zip(SYLLABLES, odds / odds.sum())), abs=1e-5)
 
 
-def test_the_corpus_has_each_row_as_often_as_it_was_drawn_and_can_be_counted_again(spark, model):
+def test_the_corpus_has_each_row_as_often_as_it_was_drawn_and_its_copies_can_be_numbered(spark, model):
     domains = ["en"] * 30 + ["de"] * 8 + ["fr"] * 2
     docs = frame(spark, [prose(-seed, 50, domain) for seed, domain in enumerate(domains)], [*range(39), None])
     mixture = mix_domains(docs, model, dict.fromkeys(SYLLABLES, 1))
     drawn = {row[:2]: row.n_copies for row in mixture.documents.where("n_copies > 0").collect()}
     assert Counter(mixture.corpus.collect()) == drawn and {1, 2} < set(drawn.values()) and len(drawn) < 40
-    assert Counter(count_copies(mixture.corpus).collect()) == {(*row, n): 1 for row, n in drawn.items()}
+    numbered = {(*row, copy + 1): 1 for row, n in drawn.items() for copy in range(n)}
+    assert Counter(number_copies(mixture.corpus).collect()) == numbered
 
 
 def test_expected_and_drawn_tokens_meet_the_targets(spark, model):

@@ -5,7 +5,7 @@ import pytest
 from tallymill.llm import embeddings, jaccard, mixing, pii, quality, secret_scan, substrings
 from tests.llm.corpora import frame, prose
 
-NAMES = "_slice _slices _HOT _word _bits _computed _row _row_ _later _content _first _repeats _links row copy".split()
+NAMES = "_slice _slices _HOT _word _bits _computed _row _row_ _later _content _first _repeats _links row count".split()
 
 
 def mixture(docs):
@@ -15,7 +15,7 @@ def mixture(docs):
 OPERATORS = {
     "embeddings": embeddings.embedding_near_duplicates,
     "rated documents": lambda docs: mixture(docs).documents,
-    "mixed corpus": lambda docs: mixing.count_copies(mixture(docs).corpus),
+    "mixed corpus": lambda docs: mixing.number_copies(mixture(docs).corpus),
     "near duplicates": jaccard.drop_near_duplicates,
     "passages": substrings.remove_repeated_passages,
     "quality": quality.judge_quality,
