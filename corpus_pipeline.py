@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import jaccard, language, mixing, pieces, pii
 from tallymill.llm.queries import mix_languages, read_corpus_table
 from tallymill.llm.vocabulary import load_vocabulary
-from tallymill.operators.joins import numbered_copies
-from tallymill.scratch import releasing_scratch, scratch_table
+from tallymill.scratch import releasing_scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -60,13 +59,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into SentencePiece ids, null for a null text, and check that they decode to it.
 
-    Repeated rows, such as the mixing makes, are encoded once and numbered from 1 as ``copy``, which with ``doc_id``
-    is the key of the result.
+    Repeated rows, such as the mixing makes, are numbered from 1 as ``copy``. With ``doc_id`` that is the result's key.
     """
-    different = mixing.count_copies(docs.select("doc_id", "lang", "source", "text"))
-    encoded = pieces.encode(different, load_vocabulary(), verify=True).drop("text")
-    copies = numbered_copies(scratch_table(encoded), "n_copies")
-    return copies.select("doc_id", "copy", "lang", "source", "n_tokens", "ids", "round_trip")
+    copies = mixing.number_copies(docs.select("doc_id", "lang", "source", "text"))
+    encoded = pieces.encode(copies, load_vocabulary(), verify=True)
+    return encoded.select("doc_id", "copy", "lang", "source", "n_tokens", "ids", "round_trip")
 
 
 STAGES = [
