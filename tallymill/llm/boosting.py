@@ -33,7 +33,7 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
 
 
 def _cuts(values: np.ndarray) -> np.ndarray:
-    """Bin edges, half at quantiles of the values and half at those of the different ones, which resolves rare values."""
+    """Bin edges at quantiles of the values and, so that rare ones are told apart, of the different values."""
     levels = np.linspace(0, 1, BINS)[:-1]
     common = np.quantile(values, levels[0::2], method="lower")
     return np.sort(np.concatenate([common, np.quantile(np.unique(values), levels[1::2], method="lower")]))
@@ -44,7 +44,7 @@ def _grow(bins: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: i
     leaves, questions = np.zeros(bins.shape[1], np.intp), []
     for level in range(depth):
         cells = leaves * BINS + bins
-        sums = np.array([[np.bincount(row, weights, BINS << level) for row in cells] for weights in (errors, curvatures)])
+        sums = np.array([[np.bincount(row, w, BINS << level) for row in cells] for w in (errors, curvatures)])
         g, h = sums.reshape(2, len(bins), -1, BINS).cumsum(axis=-1)
         gains = g**2 / (h + RIDGE) + (g[..., -1:] - g) ** 2 / (h[..., -1:] - h + RIDGE)
         row, cut = divmod(int(gains.sum(axis=1)[:, :-1].argmax()), BINS - 1)

@@ -50,7 +50,7 @@ class NameModel:
         return self.weights[[self.numbers[token] for token in tokens if token in self.numbers]].sum(axis=0)
 
     def evidence(self, elements: Sequence[str]) -> np.ndarray:
-        """A column for the names of each element: the lowest and highest odds, their number, and if the worst is an id."""
+        """A column for each element: its names' lowest and highest odds, their number, and if the worst is an id."""
         distinct = {names: number for number, names in enumerate(dict.fromkeys(elements))}
         odds = {name: self.log_odds(name).tolist() for name in set(" ".join(distinct).split())}
         columns = np.zeros((len(distinct), 6))

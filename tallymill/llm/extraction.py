@@ -24,7 +24,8 @@ FIRST_ODDS_NOISE = 2.0
 
 def _in_context(nodes: Nodes, features: np.ndarray, given_parent: np.ndarray | None = None) -> np.ndarray:
     """The features with those of the context. Without earlier odds, all text counts alike in it."""
-    return np.concatenate([features, nodes.context(np.zeros(len(nodes.texts)) if given_parent is None else given_parent)])
+    odds = np.zeros(len(nodes.texts)) if given_parent is None else given_parent
+    return np.concatenate([features, nodes.context(odds)])
 
 
 @dataclass(frozen=True)

@@ -201,6 +201,7 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 75) -
 
     All repeats of a kept row stay, and so does a row without words or without an id. An empty table stays empty.
     """
-    later, flag = jaccard_components(docs, n_words, percent).where("doc_id != component_id"), unused_name("_later", docs)
+    later = jaccard_components(docs, n_words, percent).where("doc_id != component_id")
+    flag = unused_name("_later", docs)
     marked = join_few(docs, later.select("doc_id", F.lit(True).alias(flag)), "doc_id", "left")
     return marked.where(F.isnull(flag)).drop(flag)

@@ -35,7 +35,7 @@ SUBJECTS = "category-{} category-{} tag-{} tag-{} topic-{} type-{} format-{} the
 
 
 class Namer:
-    """Draws attribute texts. ``telling`` is the chance that a box is named for its role; ``filler`` are unknown words."""
+    """Draws attribute texts. ``telling`` is the chance that a box is named for its role. ``filler`` means nothing."""
 
     def __init__(self, draw: random.Random, filler: list[str], telling: float):
         self._random, self._filler, self._telling = draw, " ".join(filler), telling

@@ -30,7 +30,7 @@ PROOF = "array<struct<before: string, after: string>>"
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
-    """The digest of a row. Each field enters as ``-`` if null, and else as its length in bytes, a colon and its text."""
+    """The digest of a row. Each field enters as ``-`` if null, and else as its bytes' count, a colon and its text."""
     texts = (F.col(name).cast("string") for name in fields)
     framed = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
     return F.sha2(F.concat(*framed), 256)

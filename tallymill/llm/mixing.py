@@ -190,9 +190,9 @@ def mix_domains(
         F.create_map(*entries).cast("map<string, double>").alias("posterior"),
         F.expr("if(n_tokens > 0, round(rate, 9), 0) AS rate"),
     ).withColumn("n_copies", F.floor(F.col("rate") + uniform("_row", F.lit(seed))))
-    key = unused_name("_row", docs)
+    key, sizes = unused_name("_row", docs), posteriors.select("_row", "n_rows")
     keyed = docs.drop(*decided.drop("_row").columns).withColumn(key, row_key())
-    documents = salted_join(keyed, decided.withColumnRenamed("_row", key), key, sizes=posteriors.select("_row", "n_rows"))
+    documents = salted_join(keyed, decided.withColumnRenamed("_row", key), key, sizes=sizes)
     counted = with_findings(docs, scratch_table(decided.where("n_copies != 1").select("_row", "n_copies")))
     corpus = draw_copies(counted.withColumn("n_copies", F.coalesce("n_copies", F.lit(1)))).drop("n_copies")
     by_domain = (dict(zip(model.domains, tokens)) for tokens in (targets, expected))

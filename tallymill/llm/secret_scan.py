@@ -121,9 +121,9 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
 def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
     """Add ``spans``, the ``secret_spans`` of the whole ``text``, and ``redacted``, the text without them.
 
-    A null or empty text has no spans and stays as it is. Spans with one start are in the order of the ``RULES``, and the
-    first names their marker. Every row is scanned on its own and at any length, repeated ones too. An empty table gives
-    no rows. Other columns pass through, unless they have one of the new names.
+    A null or empty text has no spans and stays as it is. Spans with one start are in the order of the ``RULES``, and
+    the first names their marker. Every row is scanned on its own and at any length, repeated ones too. An empty table
+    gives no rows. Other columns pass through, unless they have one of the new names.
     """
     # A generator keeps the optimiser from copying the scan into each later use of its result.
     found = docs.withColumn("spans", F.explode(F.array(secret_spans(F.col("text").cast("string"), allow_list))))

@@ -115,7 +115,7 @@ def test_hand_written_sites(extractor, site):
     assert extractor.main_blocks([SITES[site]]) == [["Last ferry", FIRST, SECOND]]
 
 
-@pytest.mark.parametrize(("article", "name"), [(article, name) for article in MISLEADING for name in MISLEADING[article]])
+@pytest.mark.parametrize(("article", "name"), [(one, name) for one in MISLEADING for name in MISLEADING[one]])
 def test_a_misleading_name_costs_no_text(extractor, article, name):
     pages = [around.format(article.format(name)) for around in SURROUNDINGS]
     assert extractor.main_blocks(pages) == [["Last ferry", FIRST, SECOND]] * len(pages)

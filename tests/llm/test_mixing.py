@@ -31,7 +31,8 @@ def test_posteriors_equal_plain_naive_bayes(spark):
     vocabulary = frame(spark, sorted(set(words(" ".join(labelled + texts)))))
     feature = dict(vocabulary.selectExpr("text", f"pmod(xxhash64(text), {mixing.FEATURES})").collect())
     counts = [Counter(map(feature.get, words(" ".join(labelled[at::3])))) for at in range(3)]
-    rows = by_id(mix_domains(frame(spark, texts), fit_domain_model(frame(spark, labelled, domain=domains)), {}).documents)
+    fitted = fit_domain_model(frame(spark, labelled, domain=domains))
+    rows = by_id(mix_domains(frame(spark, texts), fitted, {}).documents)
     for i, text in enumerate(texts):
         evidence = np.zeros(3)
         for word in words(text):

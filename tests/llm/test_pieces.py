@@ -115,7 +115,8 @@ def test_a_megabyte_without_spaces_takes_seconds_and_gets_the_ids_of_the_library
 
 def test_runs_that_end_anywhere_in_a_window_get_the_ids_of_the_library(model):
     vocabulary, library = model
-    texts = [stretches(n, 6)[:n] for n in range(130, 500)] + [prose(n, 200).replace(" ", "")[:n] for n in range(130, 500)]
+    texts = [stretches(n, 6)[:n] for n in range(130, 500)]
+    texts += [prose(n, 200).replace(" ", "")[:n] for n in range(130, 500)]
     assert pieces.encode_texts(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
 
 

@@ -90,7 +90,8 @@ def test_a_passage_in_twelve_thousand_documents_is_searched_in_bounded_indexes(s
 def test_shards_keep_their_bound_and_cut_only_anchors_that_exceed_it(segments):
     loads = [sum(n for other, n in segments if other == anchor) for anchor in range(10)]
     table = pa.Table.from_pylist([{"segment": {"anchor": a}, "n_words": n, "load": loads[a]} for a, n in segments])
-    shards = [[(row["segment"]["anchor"], row["n_words"]) for row in s.to_pylist()] for s in substrings._shards(table, 20)]
+    packed = [shard.to_pylist() for shard in substrings._shards(table, 20)]
+    shards = [[(row["segment"]["anchor"], row["n_words"]) for row in shard] for shard in packed]
     assert sorted(sum(shards, [])) == sorted(segments) and max(sum(n for _, n in shard) for shard in shards) <= 20
     assert all(load > 20 or sum(anchor in dict(shard) for shard in shards) <= 1 for anchor, load in enumerate(loads))
 
