@@ -35,7 +35,8 @@ def compute_and_count(
 ) -> tuple[DataFrame, dict]:
     """Checkpoint ``compute(rows)``, and evaluate SQL aggregates over ``rows`` during the same scan.
 
-    ``compute`` must not run an action on ``rows``. A stage that is repeated after a lost executor counts again.
+    ``compute`` must neither shuffle nor run an action. The counting then lies in the job's last stage, the only one
+    whose tasks Spark counts once however often they run.
     """
     observation = Observation()
     watched = rows.observe(observation, *(F.expr(f"{counter} AS {name}") for name, counter in counters.items()))

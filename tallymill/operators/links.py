@@ -120,12 +120,60 @@ def top_ranked_titles(ranks: DataFrame, titles: DataFrame, k: int = 100) -> Data
     return titled.selectExpr("page", "title", "rank", "n_in", "n_above AS n_more_linked")
 
 
-def page_mentions(adjacency: DataFrame) -> DataFrame:
-    """Return ``(page, n_lines, n_refs)``: the lines that each id heads and the links to it, in a single scan."""
-    mentions = adjacency.select(F.posexplode(F.concat(F.array("page"), "links")).alias("place", "page"))
-    return mentions.groupBy("page").agg(
-        F.expr("count_if(place = 0) AS n_lines"), F.expr("count_if(place > 0) AS n_refs")
-    )
+class League:
+    """A league's different ``members``, as ``dst``, and whether they ``are_few`` enough to broadcast."""
+
+    def __init__(self, pages: DataFrame):
+        size = f"coalesce(sum(octet_length(string(dst)) + {MEMBER_BYTES}), 0)"
+        self.members, measured = save_and_measure(pages.selectExpr("page AS dst").distinct(), size=size)
+        self.are_few = measured["size"] <= MAX_BROADCAST_BYTES
+
+    def join(self, edges: DataFrame, how: str) -> DataFrame:
+        """Join edges by their target to the members, which bring the column ``to_member``."""
+        flagged = self.members.withColumn("to_member", F.lit(True))
+        return edges.join(F.broadcast(flagged), "dst", how) if self.are_few else salted_join(edges, flagged, "dst", how)
+
+    def ranked(self, counts: DataFrame, include_unlinked: bool) -> DataFrame:
+        """The ``league_rank`` from in-degrees ``(page, n)``. If the members are few, those are only theirs already."""
+        members = self.members.toDF("page")
+        if include_unlinked:
+            counts = members.join(counts, "page", "left").fillna(0, "n")
+        elif not self.are_few:
+            counts = counts.join(members, "page")
+        return rank_by_count(counts).drop("n_tied")
+
+
+def page_mentions(adjacency: DataFrame, league: League | None = None) -> DataFrame:
+    """Return ``(page, n_lines, n_refs, n_unread)``: the lines that each id heads and the links to it, in one scan.
+
+    Lines without a page count as ``n_unread`` of the null page. With a ``league`` of few members, all other pages count
+    as the null page too, which keeps them out of the shuffle.
+    """
+    mentions = adjacency.select(F.posexplode_outer(F.concat(F.array("page"), "links")).alias("place", "page"))
+    if league and league.are_few:
+        marked = mentions.join(F.broadcast(league.members), F.expr("page = dst"), "left")
+        mentions = marked.selectExpr("place", "dst AS page")
+    counts = "count_if(place = 0) AS n_lines", "count_if(place > 0) AS n_refs", "count_if(place IS NULL) AS n_unread"
+    return mentions.groupBy("page").agg(*map(F.expr, counts))
+
+
+def linked_among(mentions: DataFrame) -> DataFrame:
+    """The ``in_degree`` from ``page_mentions``."""
+    return mentions.where("page IS NOT NULL AND n_refs > 0").selectExpr("page", "n_refs AS n")
+
+
+def orphans_among(mentions: DataFrame, rule: str = "no_inlinks") -> DataFrame:
+    """The ``orphan_pages`` from ``page_mentions``."""
+    if rule == "no_inlinks":
+        return mentions.where("n_lines > 0 AND n_refs = 0").select("page")
+    if rule == "single_mention":
+        return mentions.where("n_lines + n_refs = 1").selectExpr("page", "n_lines = 1 AS declared")
+    raise ValueError(f"rule must be 'no_inlinks' or 'single_mention', not {rule!r}")
+
+
+def dangling_among(mentions: DataFrame) -> DataFrame:
+    """The ``dangling_links`` from ``page_mentions``."""
+    return mentions.where("n_lines = 0 AND n_refs > 0").select("page", "n_refs")
 
 
 def orphan_pages(adjacency: DataFrame, rule: str = "no_inlinks") -> DataFrame:
@@ -134,53 +182,25 @@ def orphan_pages(adjacency: DataFrame, rule: str = "no_inlinks") -> DataFrame:
     ``rule="single_mention"`` gives ``(page, declared)`` for the ids that occur exactly once instead, which older
     reports took for orphans. It also finds unfetched targets with one link and misses orphans with two lines.
     """
-    mentions = page_mentions(adjacency)
-    if rule == "no_inlinks":
-        return mentions.where("n_refs = 0").select("page")
-    if rule == "single_mention":
-        return mentions.where("n_lines + n_refs = 1").selectExpr("page", "n_lines = 1 AS declared")
-    raise ValueError(f"rule must be 'no_inlinks' or 'single_mention', not {rule!r}")
+    return orphans_among(page_mentions(adjacency), rule)
 
 
 def dangling_links(adjacency: DataFrame, strict: bool = False) -> DataFrame:
     """Return ``(page, n_refs)`` for the link targets that head no line. With ``strict`` any is an error."""
-    dangling = page_mentions(adjacency).where("n_lines = 0").select("page", "n_refs")
+    dangling = dangling_among(page_mentions(adjacency))
     if strict:
         require_empty(dangling, DANGLING_LINKS_PROBLEM)
     return dangling
 
 
-def _members(league: DataFrame) -> tuple[DataFrame, bool]:
-    """The league's different pages as ``dst``, and whether they are few enough to broadcast."""
-    size = f"coalesce(sum(octet_length(string(dst)) + {MEMBER_BYTES}), 0)"
-    members, measured = save_and_measure(league.selectExpr("page AS dst").distinct(), size=size)
-    return members, measured["size"] <= MAX_BROADCAST_BYTES
-
-
-def _join_members(edges: DataFrame, league: DataFrame, how: str) -> DataFrame:
-    members, are_few = _members(league)
-    flagged = members.withColumn("to_member", F.lit(True))
-    return edges.join(F.broadcast(flagged), "dst", how) if are_few else salted_join(edges, flagged, "dst", how)
-
-
 def league_links(edges: DataFrame, league: DataFrame) -> DataFrame:
     """The edges whose target is a ``page`` of the league, from any source."""
-    return _join_members(edges, league, "left_semi").select(*edges.columns)
+    return League(league).join(edges, "left_semi").select(*edges.columns)
 
 
 def with_league_flag(edges: DataFrame, league: DataFrame) -> DataFrame:
     """Add ``to_member`` to every edge: whether its target is in the league."""
-    return _join_members(edges, league, "left").fillna(False, "to_member")
-
-
-def league_counts(edges: DataFrame, league: DataFrame, include_unlinked: bool = False) -> DataFrame:
-    """Return ``(page, n)``, the incoming links of the members that have any, or of all with ``include_unlinked``."""
-    members, are_few = _members(league)
-    if are_few:
-        counts = in_degree(edges.join(F.broadcast(members), "dst", "left_semi"))
-    else:
-        counts = in_degree(edges).join(members.toDF("page"), "page")
-    return members.toDF("page").join(counts, "page", "left").fillna(0, "n") if include_unlinked else counts
+    return League(league).join(edges, "left").fillna(False, "to_member")
 
 
 def league_rank(edges: DataFrame, league: DataFrame, include_unlinked: bool = False) -> DataFrame:
@@ -188,7 +208,9 @@ def league_rank(edges: DataFrame, league: DataFrame, include_unlinked: bool = Fa
 
     Members that nothing links to are left out and raise nobody's rank, unless ``include_unlinked`` is set.
     """
-    return rank_by_count(league_counts(edges, league, include_unlinked)).drop("n_tied")
+    measured = League(league)
+    counted = measured.join(edges, "left_semi") if measured.are_few else edges
+    return measured.ranked(in_degree(counted), include_unlinked)
 
 
 def league_movers(old_edges: DataFrame, new_edges: DataFrame, league: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tallymill.errors import JobError
 from tallymill.graph import pagerank, spread
 from tallymill.graph.components import link_components
 from tallymill.graph.link_graph import open_graph
+from tallymill.jobs import links as link_jobs
 from tallymill.operators import joins, medians
 from tallymill.operators.ranking import with_position
 from tallymill.session import MAX_PARTITIONS_SETTING, MAX_TASK_ROWS, partitions_for, sql_settings
@@ -201,6 +202,23 @@ def test_a_query_survives_losing_all_executor_state_after_every_step(spark, odd_
     assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", ["orphan_pages", "dangling_links", "top_linked_pages", "league_rank"])
+def test_line_counts_stay_right_when_the_reading_stage_runs_again(spark, text_file, out, monkeypatch, name):
+    env, frame_class = getattr(spark._jvm, "org.apache.spark.SparkEnv").get(), type(spark.range(1))
+    checkpoint = frame_class.checkpoint
+
+    def lose_the_shuffle_and_checkpoint(df):
+        # Adaptive execution runs all stages but the last in order to plan it.
+        df._jdf.queryExecution().toRdd()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_class, "checkpoint", lose_the_shuffle_and_checkpoint)
+    crawl = text_file("crawl", "1: 2 3", "2: 1", "", "x: 1", "4:")
+    league = [text_file("league", "2")] if name == "league_rank" else []
+    assert getattr(link_jobs, name)(spark, crawl, out, *league).metrics == {"lines": 5, "skipped_lines": 2}
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "test.checkpoint.dir")
     with sql_settings(spark, {"test.checkpoint.dir": str(tmp_path)}):

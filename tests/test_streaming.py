@@ -121,7 +121,7 @@ def test_answers_wait_for_their_question_and_move_with_it(feed):
 @pytest.mark.parametrize(
     ("job", "table", "row"),
     [
-        (visits.visitor_episodes, "visitor_log", lambda i: (i, f"GUEST{i}", "", "", "", "", "3/1/2023 9:00", "", "", None)),
+        (visits.visitor_episodes, "visitor_log", lambda i: (i, str(i), "", "", "", "", "3/1/2023 9:00", "", "", None)),
         (posts.tag_stats, "qa_posts", lambda i: (1, i, None, None, 0, f"tag{i}")),
     ],
 )
