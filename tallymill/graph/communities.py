@@ -2,6 +2,9 @@
 
 Nodes move to the neighbouring community that raises modularity most. When that stops paying, each community becomes
 one node of a smaller graph, and so on. In the end the pages themselves get to move once more.
+
+Once few nodes move, most others rest: only those that want to move, or see a neighbour move away or elsewhere, choose
+again. They then ask their neighbours instead of every node telling all of its own, so late passes shuffle few links.
 """
 
 from itertools import count
@@ -13,43 +16,86 @@ from tallymill.graph.components import link_components
 from tallymill.graph.link_graph import Routes, open_graph
 from tallymill.operators.joins import join_among, salted_join, with_both_ends
 from tallymill.operators.links import link_counts, links_only, undirected_edges
-from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
+from tallymill.scratch import checkpoint, own_scratch, releasing_scratch, save_and_measure, scratch_table
 
 # Only this share of the nodes may move in a pass, or neighbours would keep swapping places.
 MOVING_PERCENT = 70
 # A level ends after this many passes in a row that raised modularity by less than MIN_GAIN.
 PATIENCE, MIN_GAIN = 2, 0.005
+# Nodes rest if the movers hold at most the first share of the links and those awake at most the second.
+# Asking shuffles a link twice, so it pays only below a half.
+FEW_MOVED, FEW_AWAKE = 0.1, 0.45
+
+
+def _offers(routes: Routes, placed: DataFrame, awake: DataFrame | None, n_asked: int) -> DataFrame:
+    """``(page, community, volume, degree, weight)`` for each link of the nodes that are ``awake``, by default all."""
+    if awake is None:
+        return routes.send(placed, community="community", volume="volume", degree="dst_degree", weight="weight")
+    questions = routes.send(awake, asker="page", degree="degree", weight="weight")
+    answers = join_among(questions, placed.select("page", "community", "volume"), "page", n_asked)
+    return answers.selectExpr("asker AS page", "community", "volume", "degree", "weight")
+
 
+def _choices(offers: DataFrame, placed: DataFrame, n_ends: int, draw: int) -> DataFrame:
+    """Each node's next ``community``, whether it is ``restless`` to move and has ``moved``, and how it lies now.
 
-def _choices(routes: Routes, nodes: DataFrame, n_nodes: int, n_ends: int, draw: int) -> DataFrame:
-    """Each node's next ``community``, and the ``modularity`` that it adds where it is now."""
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = join_among(nodes, volumes, "community", n_nodes)
-    offers = routes.send(placed, community="community", volume="volume", degree="dst_degree", weight="weight")
-    stays = placed.selectExpr("page", "community", "volume", "degree", "0L AS weight", "true AS own")
+    That is its weight ``inside`` its present community, and the ``modularity`` that it adds there. A resting node gets
+    no offers and brings that weight itself.
+    """
+    stays = placed.selectExpr("page", "community", "volume", "degree", "coalesce(inside, 0L)", "true AS own")
     options = offers.selectExpr("*", "false AS own").union(stays).groupBy("page", "community", "volume", "degree")
     options = options.agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
     gain = f"weight - degree * ((volume - if(own, degree, 0)) / {n_ends})"
     may_move = f"pmod(xxhash64(page, {draw}), 100) < {MOVING_PERCENT}"
-    return options.groupBy("page", "degree").agg(
-        F.expr(f"max(struct(own OR {may_move}, {gain}, own, community)).community AS community"),
-        F.expr(f"sum(if(own, {gain}, 0)) / {n_ends} AS modularity"),
+    nodes = options.groupBy("page", "degree").agg(
+        F.expr(f"max(struct({gain}, own, community)) AS best"),
+        F.expr(f"max(if(own, struct(community, weight, {gain} AS gain), NULL)) AS now"),
+    )
+    return nodes.selectExpr(
+        "page",
+        "degree",
+        f"if({may_move}, best.community, now.community) AS community",
+        "NOT best.own AS restless",
+        f"NOT best.own AND {may_move} AS moved",
+        "now.weight AS inside",
+        f"now.gain / {n_ends} AS modularity",
     )
 
 
+def _with_resting(routes: Routes, chosen: DataFrame) -> DataFrame:
+    """The nodes after their ``_choices``, with the new weight ``inside`` for those that can rest and null otherwise."""
+    news = routes.send(chosen.where("moved"), joined="community", weight="weight").groupBy("page")
+    news = news.agg(F.min("joined").alias("low"), F.max("joined").alias("high"), F.sum("weight").alias("gained"))
+    inside = "if(restless OR low != community OR high != community, NULL, inside + coalesce(gained, 0)) AS inside"
+    return chosen.join(news, "page", "left").selectExpr("page", "degree", "community", inside)
+
+
 def _settle(links: DataFrame, nodes: DataFrame, n_ends: int) -> tuple[DataFrame, float]:
     """Move ``(page, degree, community)`` over ``(src, dst, weight)``. Returns the best placing and what it gained."""
     both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     degrees = nodes.selectExpr("page AS dst", "degree AS dst_degree")
-    with open_graph(scratch_table(salted_join(both_ways, degrees, "dst", sizes=degrees))) as graph:
-        routes, placings, scores = graph.routes(carry=["weight", "dst_degree"]), [nodes], []
+    with own_scratch(), open_graph(scratch_table(salted_join(both_ways, degrees, "dst", sizes=degrees))) as graph:
+        routes, placings, scores, n_moved = graph.routes(carry=["weight", "dst_degree"]), [nodes], [], n_ends
         for draw in count():
-            chosen = _choices(routes, placings[-1], graph.n_pages, n_ends, draw)
-            chosen, measured = save_and_measure(chosen, scratch_table, modularity="coalesce(sum(modularity), 0)")
-            placings.append(chosen.drop("modularity"))
+            current, awake, n_awake = placings[-1].withColumn("inside", F.lit(None)), None, n_ends
+            if n_moved <= FEW_MOVED * n_ends:
+                size = "coalesce(sum(if(inside IS NULL, degree, 0)), 0)"
+                marked, measured = save_and_measure(_with_resting(routes, placings[-1]), scratch_table, awake=size)
+                if (n_awake := measured["awake"]) <= FEW_AWAKE * n_ends:
+                    current, awake = marked, marked.where("inside IS NULL")
+            volumes = current.groupBy("community").agg(F.sum("degree").alias("volume"))
+            placed = join_among(current, volumes, "community", graph.n_pages)
+            chosen, measured = save_and_measure(
+                _choices(_offers(routes, placed, awake, n_awake), placed, n_ends, draw),
+                scratch_table,
+                modularity="coalesce(sum(modularity), 0)",
+                moved="coalesce(sum(if(moved, degree, 0)), 0)",
+            )
+            placings.append(chosen)
             scores.append(measured["modularity"])
+            n_moved = measured["moved"]
             if len(scores) > PATIENCE and max(scores) - max(scores[:-PATIENCE]) < PATIENCE * MIN_GAIN:
-                return placings[scores.index(max(scores))], max(scores) - scores[0]
+                return checkpoint(placings[scores.index(max(scores))].select(nodes.columns)), max(scores) - scores[0]
 
 
 def _between_communities(links: DataFrame, nodes: DataFrame) -> DataFrame:
