@@ -8,32 +8,42 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import files
-from tallymill.graph import bow_tie, communities, components, hits, pagerank, reachability, triangles
+from tallymill.graph import bow_tie, centrality, communities, components, hits, pagerank, reachability, triangles
 from tallymill.jobs.result import JobResult, compute_and_count
-from tallymill.operators import links
+from tallymill.operators import links, suggestions
 from tallymill.operators.integrity import require_empty
+from tallymill.operators.ranking import top_k
+from tallymill.operators.words import word_sequences
 from tallymill.scratch import checkpoint, save_and_measure, scratch_table
 from tallymill.sinks.parquet import write_and_count, write_parts
 from tallymill.sinks.text import write_results
 from tallymill.sources.adjacency import kept_lines, parse_adjacency, read_adjacency
-from tallymill.sources.lines import read_league, read_lines, read_numbered_lines, split_paths
+from tallymill.sources.dataset import read_as
+from tallymill.sources.lines import (
+    read_delimiters,
+    read_league,
+    read_lines,
+    read_numbered_lines,
+    read_stop_words,
+    split_paths,
+)
 
 
 def _id_type(text_ids: bool) -> str:
     return "string" if text_ids else "bigint"
 
 
-def _analyze(
-    spark: SparkSession, input_path: str, text_ids: bool, analysis: Callable[[DataFrame], DataFrame]
+def _count_mentions(
+    spark: SparkSession,
+    input_path: str,
+    text_ids: bool,
+    choose: Callable[[DataFrame], DataFrame],
+    league: links.League | None = None,
 ) -> JobResult:
-    """Run ``analysis`` on the readable lines of a crawl, and count the others."""
-    table, metrics = compute_and_count(
-        parse_adjacency(read_lines(spark, input_path), _id_type(text_ids)),
-        lambda lines: analysis(kept_lines(lines)),
-        lines="count(*)",
-        skipped_lines="count_if(status != 'ok')",
-    )
-    return JobResult(table, metrics)
+    """Keep the rows that ``choose`` picks from a crawl's ``page_mentions``, which also add up to its line counts."""
+    mentions = links.page_mentions(parse_adjacency(read_lines(spark, input_path), _id_type(text_ids)), league)
+    counters = {"lines": "sum(n_lines + n_unread)", "skipped_lines": "sum(n_unread)"}
+    return JobResult(*compute_and_count(mentions, choose, **counters))
 
 
 def _report_on_graph(
@@ -63,7 +73,7 @@ def orphan_pages(
 ) -> JobResult:
     """Write the pages that nothing links to, in order. The other rule is single_mention."""
     files.require_absent(spark, output_path)
-    result = _analyze(spark, input_path, text_ids, lambda crawl: links.orphan_pages(crawl, rule))
+    result = _count_mentions(spark, input_path, text_ids, lambda mentions: links.orphans_among(mentions, rule))
     write_results(result.table, output_path, ["page"], order=["page"])
     return result
 
@@ -73,7 +83,7 @@ def dangling_links(
 ) -> JobResult:
     """Write the link targets that have no line of their own. A strict run fails if there are any."""
     files.require_absent(spark, output_path)
-    result = _analyze(spark, input_path, text_ids, links.dangling_links)
+    result = _count_mentions(spark, input_path, text_ids, links.dangling_among)
     if strict:
         require_empty(result.table, links.DANGLING_LINKS_PROBLEM)
     write_results(result.table, output_path, order=["page"])
@@ -85,9 +95,10 @@ def top_linked_pages(
 ) -> JobResult:
     """Write the n pages with most incoming links, and their counts, to one file."""
     files.require_absent(spark, output_path)
-    result = _analyze(spark, input_path, text_ids, lambda crawl: links.top_linked_pages(links.explode_edges(crawl), n))
-    write_results(result.table.coalesce(1), output_path, ["page", "n"], order=["position"], single_file=True)
-    return result
+    counted = _count_mentions(spark, input_path, text_ids, links.linked_among)
+    top = checkpoint(top_k(counted.table, "n", n, ["page"]))
+    write_results(top.coalesce(1), output_path, ["page", "n"], order=["position"], single_file=True)
+    return JobResult(top, counted.metrics)
 
 
 def league_rank(
@@ -101,14 +112,31 @@ def league_rank(
 ) -> JobResult:
     """Write for each league member how many members have fewer incoming links."""
     files.require_absent(spark, output_path)
-    league = read_league(spark, league_path, _id_type(text_ids))
+    league = links.League(read_league(spark, league_path, _id_type(text_ids)))
+    counted = _count_mentions(spark, input_path, text_ids, links.linked_among, league)
+    ranked = checkpoint(league.ranked(counted.table, include_unlinked))
+    write_results(ranked, output_path, ["page", "rank"])
+    return JobResult(ranked, counted.metrics)
 
-    def ranked(crawl: DataFrame) -> DataFrame:
-        return links.league_rank(links.explode_edges(crawl), league, include_unlinked)
 
-    result = _analyze(spark, input_path, text_ids, ranked)
-    write_results(result.table, output_path, ["page", "rank"])
-    return result
+def orphan_link_suggestions(
+    spark: SparkSession,
+    page_links_path: str,
+    page_titles_path: str,
+    stop_words_path: str,
+    delimiters_path: str,
+    output_path: str,
+    *,
+    n: int = 3,
+) -> JobResult:
+    """Write for each orphan the n linked pages whose titles are most like its own, from Parquet links and titles."""
+    files.require_absent(spark, output_path)
+    titles = read_as(spark, page_titles_path, "page_titles")
+    rules = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
+    edges, words = read_as(spark, page_links_path, "page_links"), word_sequences(titles, "page_id", "title", *rules)
+    table = suggestions.orphan_link_suggestions(edges, words, titles.count(), n)
+    write_results(table, output_path, order=["page", "position"])
+    return JobResult(table)
 
 
 def pagerank_taxed(
@@ -166,6 +194,11 @@ def link_triangles(spark: SparkSession, input_path: str, output_path: str) -> Jo
     return _report_on_graph(spark, input_path, output_path, lambda edges: checkpoint(triangles.link_triangles(edges)))
 
 
+def link_harmonic_centrality(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Write estimates of how many pages lead to each page, and of the sum of their reciprocal distances."""
+    return _report_on_graph(spark, input_path, output_path, centrality.harmonic_centrality)
+
+
 def link_components(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write each page's group of pages that links connect in any direction, and its size."""
     return _report_on_graph(spark, input_path, output_path, components.link_components)

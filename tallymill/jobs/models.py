@@ -1,11 +1,13 @@
 """Jobs that learn a model from a Parquet table, save it and apply it to every row."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import files
 from tallymill.jobs.result import JobResult
-from tallymill.models import questions, topics, visits
+from tallymill.models import forecast, questions, topics, visits
 from tallymill.models.supervised import classification_quality
 from tallymill.operators.words import word_sequences
 from tallymill.sinks.parquet import write_and_count, write_table
@@ -39,6 +41,16 @@ def arrival_delay_model(spark: SparkSession, visitor_log_path: str, output_path:
     return JobResult(scored, visits.delay_quality(scored))
 
 
+def host_booking_forecast(
+    spark: SparkSession, visitor_log_path: str, output_path: str, first_day: str, *, n_days: int = 28
+) -> JobResult:
+    """Write each host's expected and actual bookings for n_days from the first day, which is given as YYYY-MM-DD."""
+    files.require_absent(spark, output_path)
+    log = read_as(spark, visitor_log_path, "visitor_log")
+    compared = forecast.host_booking_forecast(log, date.fromisoformat(first_day), n_days)
+    return JobResult(write_table(compared.drop("n_baseline"), output_path), forecast.squared_errors(compared))
+
+
 def question_clusters(spark: SparkSession, qa_posts_path: str, output_path: str, *, k: int = 8) -> JobResult:
     """Group questions into k kinds. Writes questions and centres under the output path."""
     files.require_absent(spark, output_path)

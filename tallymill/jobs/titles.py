@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill import files
 from tallymill.jobs.result import JobResult
-from tallymill.operators import words
+from tallymill.operators import word_sets, words
 from tallymill.scratch import checkpoint
 from tallymill.sinks.parquet import write_table
 from tallymill.sinks.text import write_kv_text, write_results
@@ -76,6 +76,35 @@ def top_title_word_stats(
     return JobResult(stats)
 
 
+def title_word_rules(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    stop_words_path: str,
+    delimiters_path: str,
+    *,
+    min_support: int = 5,
+    one_in: int = 2_000,
+) -> JobResult:
+    """Write the word sets that many titles share to sets, and their association rules to rules, under the output path.
+
+    A set must be in min_support titles, and in one of every one_in. A line of sets has the support and then the words.
+    A line of rules has the support, confidence, lift and consequent, and then the words of the antecedent.
+    """
+    files.require_absent(spark, output_path)
+    titles = read_lines(spark, input_path, column="title").withColumn("serial", F.monotonically_increasing_id())
+    delimiters, stop_words = read_delimiters(spark, delimiters_path), read_stop_words(spark, stop_words_path)
+    n_titles = titles.count()
+    least = max(min_support, -(-n_titles // one_in))
+    sets = word_sets.frequent_sets(words.word_sequences(titles, "serial", "line", delimiters, stop_words), least)
+    rules = checkpoint(word_sets.association_rules(sets, n_titles))
+    listed = sets.select("n", F.array_join("words", "\t").alias("words"))
+    write_results(listed, files.join(output_path, "sets"), order=[F.desc("n"), "words"])
+    listed = rules.select("n", "confidence", "lift", "consequent", F.array_join("antecedent", "\t").alias("words"))
+    write_results(listed, files.join(output_path, "rules"), order=[F.desc("lift"), "words", "consequent"])
+    return JobResult(rules, {"titles": n_titles, "least_support": least})
+
+
 def title_word_index(
     spark: SparkSession, page_titles_path: str, output_path: str, stop_words_path: str, delimiters_path: str
 ) -> JobResult:

@@ -173,6 +173,11 @@ def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.link_communities(spark, table_path(data_dir, "link_lines"), scratch_path(spark, "report")).table
 
 
+def link_harmonic_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of how many pages of the newest crawl lead to each page, and in how few clicks."""
+    return jobs.link_harmonic_centrality(spark, table_path(data_dir, "link_lines"), scratch_path(spark, "report")).table
+
+
 def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly the neighbours of each page of the newest crawl are linked with each other."""
     return jobs.link_triangles(spark, table_path(data_dir, "link_lines"), scratch_path(spark, "report")).table

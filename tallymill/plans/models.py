@@ -22,6 +22,12 @@ def arrival_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.arrival_delay_model(spark, table_path(data_dir, "visitor_log"), scratch_path(spark, "model")).table
 
 
+def host_booking_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's bookings per day in the first four weeks of December 2023, as forecast and as they came."""
+    paths = table_path(data_dir, "visitor_log"), scratch_path(spark, "forecast")
+    return jobs.host_booking_forecast(spark, *paths, "2023-12-01").table
+
+
 def question_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight kinds of question, by their score and the answers they attract."""
     return jobs.question_clusters(spark, table_path(data_dir, "qa_posts"), scratch_path(spark, "clusters")).table

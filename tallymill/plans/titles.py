@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.jobs import links as link_jobs
 from tallymill.jobs import titles as jobs
 from tallymill.operators import links, sketches, words
 from tallymill.scratch import scratch_path
@@ -169,3 +170,45 @@ WITH {_DOCUMENT_WORDS}
 SELECT lang, word, count(*) AS n, n / sum(n) OVER (PARTITION BY lang) AS share,
        row_number() OVER (PARTITION BY lang ORDER BY n DESC, word)::INT AS position
 FROM words GROUP BY lang, word QUALIFY position <= 10"""
+
+
+def title_word_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The association rules within the sets of words that many titles share."""
+    return jobs.title_word_rules(spark, *_job_paths(spark, data_dir)).table
+
+
+TITLE_WORD_RULES_SQL = f"""
+WITH RECURSIVE {_TITLE_WORDS},
+total AS (SELECT count(*) AS t, greatest(5, t / 2000) AS needed FROM page_titles),
+holds AS (SELECT DISTINCT page_id, word FROM words),
+sets AS (
+    SELECT [word] AS members, list(page_id) AS pages FROM holds, total GROUP BY word, needed HAVING count(*) >= needed
+    UNION ALL
+    SELECT list_append(members, word), list(page_id)
+    FROM (SELECT members, unnest(pages) AS page_id FROM sets) JOIN holds USING (page_id), total
+    WHERE word > members[-1] GROUP BY members, word, needed HAVING count(*) >= needed),
+rules AS (
+    SELECT [other FOR other IN members IF other <> consequent] AS antecedent, consequent, n
+    FROM (SELECT members, unnest(members) AS consequent, len(pages) AS n FROM sets))
+SELECT rules.*, n / len(given.pages) AS confidence, confidence * t / len(alone.pages) AS lift
+FROM rules JOIN sets given ON given.members = antecedent JOIN sets alone ON alone.members = [consequent], total"""
+
+
+def orphan_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page that nothing links to, the three linked pages with the most similar titles."""
+    paths = (table_path(data_dir, name) for name in ("page_links", "page_titles", "stop_words", "delimiter_lines"))
+    return link_jobs.orphan_link_suggestions(spark, *paths, scratch_path(spark, "report")).table
+
+
+ORPHAN_LINK_SUGGESTIONS_SQL = f"""
+WITH {_TITLE_WORDS},
+weights AS (
+    SELECT *, ln(1 + (SELECT count(*) FROM page_titles) / count(*) OVER (PARTITION BY word)) AS weight
+    FROM (SELECT DISTINCT page_id, word FROM words)),
+units AS (
+    SELECT page_id, word, weight / sqrt(sum(weight * weight) OVER (PARTITION BY page_id)) AS part,
+           page_id IN (SELECT dst FROM page_links WHERE dst IS NOT NULL) AS linked
+    FROM weights WHERE page_id IN (SELECT src FROM page_links))
+SELECT a.page_id AS page, b.page_id AS source, sum(a.part * b.part) AS similarity,
+       row_number() OVER (PARTITION BY a.page_id ORDER BY round(similarity, 9) DESC, b.page_id)::INT AS position
+FROM units a JOIN units b USING (word) WHERE b.linked AND NOT a.linked GROUP BY 1, 2 QUALIFY position <= 3"""

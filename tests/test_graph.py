@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.errors import OutputExistsError
-from tallymill.graph import spread
+from tallymill.graph import communities, contraction, paths, spread
 from tallymill.graph.bow_tie import bow_tie
+from tallymill.graph.centrality import harmonic_centrality
 from tallymill.graph.communities import link_communities
 from tallymill.graph.components import link_components
 from tallymill.graph.reachability import dead_end_pruning, link_distance, spider_traps
@@ -55,10 +56,31 @@ def tangle(seed: int) -> list[tuple]:
     return odd_tables()["page_links"] + scattered + path(3, *tail) + path(*ring, ring[0]) + leaking + [(100, 3)] * 4
 
 
-@pytest.fixture(params=["tangle", "tangle with hubs", "generated"])
-def case(request, spark, data_dir):
+def ladder(first: int, n_pages: int) -> list[tuple]:
+    """Two rails and their rungs, with every link leading to a greater page."""
+    rails = [(page, page + 2) for page in range(first, first + n_pages - 2)]
+    return rails + [(page, page + 1) for page in range(first, first + n_pages, 2)]
+
+
+def both_ways(links: list[tuple]) -> list[tuple]:
+    return links + [(dst, src) for src, dst in links]
+
+
+CASES = ["tangle", "tangle with hubs", "generated"]
+also_contracted = pytest.mark.parametrize("case", [*CASES, "contracted"], indirect=True)
+
+
+@pytest.fixture(params=CASES)
+def case(request, spark, data_dir, monkeypatch):
     if request.param == "generated":
         edges = read_table(spark, data_dir, "page_links")
+    elif request.param == "contracted":
+        # Contract at once, and leave pages with a few links more in the core.
+        monkeypatch.setattr(paths, "PATIENCE", 2)
+        monkeypatch.setattr(contraction, "MAX_LINKS", 6)
+        monkeypatch.setattr(contraction, "MIN_PROGRESS", 0.25)
+        bands = ladder(400, 16) + both_ways(path(*range(420, 432))) + path(3, 400) + path(3, 425) + path(431, 100)
+        edges = spark.createDataFrame(tangle(3) + bands, "src bigint, dst bigint")
     elif request.param == "tangle":
         edges = spark.createDataFrame(tangle(1), "src bigint, dst bigint")
     else:
@@ -67,6 +89,7 @@ def case(request, spark, data_dir):
     return edges, Graph(edges.collect())
 
 
+@also_contracted
 def test_distances(case):
     edges, graph = case
     in_links = Counter(dst for _, dst in graph.links)
@@ -75,6 +98,7 @@ def test_distances(case):
     assert rows(link_distance(edges)) == [(page, outward.get(page), homeward.get(page)) for page in graph.pages]
 
 
+@also_contracted
 def test_dead_end_pruning(case):
     edges, graph = case
     removed, wave = {}, 1
@@ -84,6 +108,7 @@ def test_dead_end_pruning(case):
     assert rows(dead_end_pruning(edges)) == [(page, removed.get(page)) for page in graph.pages]
 
 
+@also_contracted
 def test_spider_traps(case):
     edges, graph = case
     graph.sources["outside"] = {page for page in graph.pages if not graph.targets[page]}
@@ -106,6 +131,42 @@ def test_a_chain_and_a_ring_of_ten_thousand_pages_take_few_passes(spark, monkeyp
     assert len(passes) <= 20
 
 
+@pytest.fixture
+def steps(monkeypatch) -> Counter:
+    """Counts the passes and the steps of contraction."""
+    made = Counter()
+    for module, name in ((spread, "_one_pass"), (contraction, "_remove_some")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *arguments, step=step: made.update([step]) or step(*arguments))
+    return made
+
+
+def test_distances_along_a_two_way_chain_and_ladder_of_ten_thousand_pages(spark, steps):
+    n = 10_000
+    links = both_ways(path(*range(n + 1)) + ladder(n, n)) + [(n, n)] * 2
+    graph = Graph(links)
+    expected = sorted((page, hops, hops) for page, hops in hops_from(n, graph.targets).items())
+    assert rows(link_distance(spark.createDataFrame(links, "src bigint, dst bigint"))) == expected
+    assert steps.total() <= 2 * 60
+
+
+def test_pruning_a_ladder_of_ten_thousand_pages_beside_a_two_way_chain(spark, steps):
+    n = 10_000
+    edges = spark.createDataFrame(both_ways(path(*range(n))) + path(0, n) + ladder(n, n), "src bigint, dst bigint")
+    falling = [(2 * n - 1 - i, 1 + (i + 1) // 2) for i in reversed(range(n))]
+    assert rows(dead_end_pruning(edges)) == [(page, None) for page in range(n)] + falling
+    assert steps.total() <= 60
+
+
+def test_a_long_two_way_chain_that_leaks_into_a_two_way_ladder(spark, steps):
+    n = 10_000
+    links = both_ways(path(*range(1, n)) + ladder(n, n)) + path(n // 2, n)
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    assert rows(spider_traps(edges)) == [(page, n, n) for page in range(n, 2 * n)]
+    assert steps.total() <= 2 * 60
+
+
+@also_contracted
 def test_bow_tie(case):
     edges = case[0].selectExpr("src + 4 AS src", "dst + 4 AS dst")
     graph = Graph(edges.collect())
@@ -151,6 +212,31 @@ def test_cliques_in_a_ring_are_communities(spark, tiny_slices):
     assert rows(link_communities(edges)) == expected
 
 
+def test_late_passes_ask_along_few_links_and_keep_exact_account_of_modularity(spark, monkeypatch):
+    draw, offers, shares = random.Random(1), communities._offers, []
+    near = [(page, page - page % 12 + draw.randrange(12)) for page in range(1200) for _ in range(4)]
+    far = [(page, draw.randrange(1200)) for page in range(0, 1200, 2)]
+    pairs = {(min(link), max(link)) for link in near + far if link[0] != link[1]}
+    degrees = Counter(page for pair in pairs for page in pair)
+
+    def counted_offers(*arguments):
+        shares.append((made := offers(*arguments)).count() / degrees.total())
+        return made
+
+    def modularity(community: dict) -> float:
+        volumes = Counter(community[page] for pair in pairs for page in pair)
+        inside = sum(community[a] == community[b] for a, b in pairs)
+        return inside / len(pairs) - sum((volume / degrees.total()) ** 2 for volume in volumes.values())
+
+    monkeypatch.setattr(communities, "_offers", counted_offers)
+    links = spark.createDataFrame([(*pair, 1) for pair in pairs], "src bigint, dst bigint, weight bigint")
+    nodes = spark.createDataFrame(degrees.items(), "page bigint, degree bigint").selectExpr("*", "page AS community")
+    placed, gain = communities._settle(links, nodes, degrees.total())
+    reached = modularity(dict(rows(placed.drop("degree"))))
+    assert gain == pytest.approx(reached - modularity({page: page for page in degrees}))
+    assert reached > 0.75 and shares[0] == 1 and shares[-1] < 0.1
+
+
 def test_communities_of_the_generated_crawl_are_connected_and_modular(spark, data_dir, out):
     crawl = table_path(data_dir, "link_lines")
     found = rows(jobs.link_communities(spark, crawl, out).table)
@@ -207,3 +293,19 @@ def test_repeated_links_add_no_supporters(spark):
     edges = spark.createDataFrame(path(1, 2, 3, 4), "src bigint, dst bigint")
     repeated = edges.withColumn("copy", F.explode(F.lit([1, 2, 3]))).drop("copy")
     assert rows(page_supporters(repeated)) == [(1, 1), (2, 2), (3, 3), (4, 3)]
+
+
+def test_harmonic_centrality_is_close_to_the_true_values(spark, data_dir):
+    edges = read_table(spark, data_dir, "page_links")
+    graph, found = Graph(edges.collect()), rows(harmonic_centrality(edges))
+    assert [page for page, _, _ in found] == graph.pages
+    for page, *estimates in found[::9]:
+        distances = [hops for hops in hops_from(page, graph.sources).values() if hops]
+        assert estimates == pytest.approx([len(distances), sum(1 / hops for hops in distances)], rel=0.15)
+
+
+def test_centrality_report(spark, text_file, out, tiny_slices):
+    crawl = text_file("crawl", "1: 1 2 2 3 4 5", "1: 2", "2: 3", "3: 6", "6: 2", "7:")
+    jobs.link_harmonic_centrality(spark, crawl, out)
+    expected = ["1 0 0.0", "2 3 2.5", "3 3 2.5", "4 1 1.0", "5 1 1.0", "6 3 2.0", "7 0 0.0"]
+    assert report_lines(out) == [line.replace(" ", "\t") for line in expected]
