@@ -67,9 +67,11 @@ def salted_join(
     return spread.join(in_every_slice(lookup, key, hot, name), [key, name], how).drop(name)
 
 
-def join_among(rows: DataFrame, lookup: DataFrame, key: str, n_rows: int, how: str = "inner") -> DataFrame:
-    """``salted_join`` for a loop that knows its number of rows, and need not look for hot keys among too few."""
-    return salted_join(rows, lookup, key, how) if is_hot(n_rows) else rows.join(lookup, key, how)
+def join_among(
+    rows: DataFrame, lookup: DataFrame, key: str, n_rows: int | None, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """``salted_join`` where no key has more than ``n_rows``. Among too few it need not look for hot keys."""
+    return salted_join(rows, lookup, key, how, sizes) if is_hot(n_rows) else rows.join(lookup, key, how)
 
 
 def with_both_ends(links: DataFrame, pages: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
