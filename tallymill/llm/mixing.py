@@ -211,5 +211,5 @@ def number_copies(corpus: DataFrame) -> DataFrame:
     """Add ``copy``, which numbers equal rows from 1. Only rows whose ``doc_id`` is repeated are shuffled for it."""
     rows = corpus.drop("copy")
     repeated, single = sift(rows, scratch_table(rows.groupBy("doc_id").count().where("count > 1")), "doc_id")
-    counted = scratch_table(repeated.groupBy(F.struct("*").alias("row")).count())
+    counted = scratch_table(repeated.select(F.struct("*").alias("row")).groupBy("row").count())
     return numbered_copies(counted, "count").select("row.*", "copy").union(single.withColumn("copy", F.lit(1)))
