@@ -20,7 +20,7 @@ from tallymill.llm import partenum
 from tallymill.llm.arrays import group_sums, offsets_of, small_batches, unite
 from tallymill.llm.frames import Columns, join_few, readable, with_computed
 from tallymill.llm.shingles import ShingleSets, count_private
-from tallymill.operators.joins import salted_join
+from tallymill.operators.joins import join_among, salted_join
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
 
 # Sets are compared in blocks of about this many shingles, in which each set counts for some more than it has.
@@ -75,16 +75,19 @@ def _signatures(sets: DataFrame, percent: int, *columns: str, per_band: int | No
 def _star_links(sets: DataFrame, percent: int) -> DataFrame:
     """``(src, dst)``: most links, found cheaply. Each set tries the most central one of its first signatures."""
     signed = _signatures(sets, percent, per_band=STAR_SIGNATURES).drop("spare")
-    sizes = scratch_table(signed.groupBy("signature").count().where("count > 1"))
+    sizes = signed.groupBy("signature").count().where("count > 1")
+    sizes, measured = save_and_measure(sizes, scratch_table, most="max(count)")
     shared = F.sum("count").over(Window.partitionBy("doc_id", "band"))
     centrality = shared + F.pmod(F.xxhash64("doc_id"), F.lit(1024)) / 1024
-    postings = scratch_table(salted_join(signed, sizes, "signature", sizes=sizes).withColumn("centrality", centrality))
+    counted = join_among(signed, sizes, "signature", measured["most"], sizes=sizes)
+    postings = scratch_table(counted.withColumn("centrality", centrality))
     centres = postings.groupBy("signature").agg(F.max_by("doc_id", "centrality").alias("dst"))
-    votes = salted_join(postings, centres, "signature", sizes=sizes).where("doc_id != dst")
-    pairs = scratch_table(votes.groupBy(F.col("doc_id").alias("src")).agg(F.mode("dst").alias("dst")))
+    votes = join_among(postings, centres, "signature", measured["most"], sizes=sizes).where("doc_id != dst")
+    pairs = votes.groupBy(F.col("doc_id").alias("src")).agg(F.mode("dst").alias("dst"))
+    pairs, measured = save_and_measure(pairs, scratch_table, n="count(*)")
 
     src_sets, dst_sets = (sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set") for end in ("src", "dst"))
-    both = salted_join(pairs.join(src_sets, "src"), dst_sets, "dst", sizes=pairs.groupBy("dst").count())
+    both = join_among(pairs.join(src_sets, "src"), dst_sets, "dst", measured["n"], sizes=pairs.groupBy("dst").count())
     common = "size(array_intersect(src_set, dst_set))"
     similar = f"{100 + percent}L * {common} >= {percent}L * (size(src_set) + size(dst_set))"
     return both.where(similar).select("src", "dst")
@@ -102,10 +105,10 @@ def _venue_members(sets: DataFrame, stars: DataFrame, percent: int) -> DataFrame
     venue = "if(min(component) < max(component), min(doc_id), NULL) AS venue"
     spread = ["count(*) AS n_sets", "min(size) AS smallest", venue]
     spanning = _signatures(placed, percent, "size", "component").groupBy("signature").agg(*map(F.expr, spread))
-    spanning = scratch_table(spanning.where("venue IS NOT NULL"))
+    spanning, measured = save_and_measure(spanning.where("venue IS NOT NULL"), scratch_table, most="max(n_sets)")
 
     signed = _signatures(sets, percent, "reach")
-    counted = salted_join(signed, spanning, "signature", sizes=spanning.select("signature", "n_sets"))
+    counted = join_among(signed, spanning, "signature", measured["most"], sizes=spanning.select("signature", "n_sets"))
     commonness = F.dense_rank().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("n_sets"), "signature"))
     needed = counted.withColumn("commonness", commonness).where("commonness > spare AND reach >= smallest")
     return needed.select("venue", "doc_id").distinct().join(placed.select("doc_id", "size", "component"), "doc_id")
