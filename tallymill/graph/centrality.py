@@ -1,19 +1,20 @@
 """Harmonic centrality by HyperBall (Boldi and Vigna, 2013).
 
 After ``t`` passes each page holds a sketch of the pages within ``t`` clicks before it, so what a pass adds lies at
-exactly that distance. Only pages whose sketch has just grown send it on. Every distance has to be told apart, so this
-takes one pass for each link of the longest shortest path that still changes an estimate.
+exactly that distance. Only pages whose sketch has just grown send it on. If some still grow after ``NEAR_CLICKS``, the far
+pages are counted through ``outlines``, whose steps do not follow the length of the paths.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.link_graph import Routes, open_graph
+from tallymill.graph.outlines import far_gains
 from tallymill.graph.spread import PASSES_PER_CHECKPOINT
 from tallymill.graph.supporters import SKETCH_BITS
-from tallymill.scratch import checkpoint, save_and_measure
+from tallymill.scratch import checkpoint, releasing_scratch, save_and_measure
+
+NEAR_CLICKS = 32
 
 
 def _grown(routes: Routes, balls: DataFrame) -> DataFrame:
@@ -32,19 +33,25 @@ def _grown(routes: Routes, balls: DataFrame) -> DataFrame:
     )
 
 
+@releasing_scratch
 def harmonic_centrality(edges: DataFrame) -> DataFrame:
     """Return ``(page, n_reaching, centrality)``: the other pages that lead to a page, and their summed ``1 / clicks``.
 
-    Both are estimates with a standard error of about 5%. They are exact for a page that few lead to.
+    Both are estimates with a standard error of about 5%. They are exact for a page that only a few near ones lead to.
     """
     links = checkpoint(edges.selectExpr("src", "nullif(dst, src) AS dst").distinct())
     with open_graph(links) as graph:
         routes = graph.routes()
         own = graph.pages.groupBy("page").agg(F.hll_sketch_agg("page", SKETCH_BITS).alias("sketch"))
         balls = checkpoint(own.selectExpr("*", "0 AS radius", "1L AS size", "0D AS centrality", "true AS changed"))
-        for passes in count(1):
-            balls = _grown(routes, balls)
-            if passes % PASSES_PER_CHECKPOINT == 0:
-                balls, measured = save_and_measure(balls, changed="count_if(changed)")
-                if not measured["changed"]:
-                    return balls.selectExpr("page", "size - 1 AS n_reaching", "centrality")
+        radius, n_growing = 0, graph.n_pages
+        while n_growing and radius < NEAR_CLICKS:
+            for _ in range(PASSES_PER_CHECKPOINT):
+                balls, radius = _grown(routes, balls), radius + 1
+            balls, measured = save_and_measure(balls, growing="count_if(changed)")
+            n_growing = measured["growing"]
+    gains = balls.selectExpr("page", "size - 1 AS n_reaching", "centrality")
+    if not n_growing:
+        return gains
+    far = far_gains(links, balls, radius).selectExpr("page", "gain", "gain / radius")
+    return gains.union(far).groupBy("page").agg(*(F.sum(name).alias(name) for name in gains.columns[1:]))

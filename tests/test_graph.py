@@ -304,6 +304,17 @@ def test_harmonic_centrality_is_close_to_the_true_values(spark, data_dir):
         assert estimates == pytest.approx([len(distances), sum(1 / hops for hops in distances)], rel=0.15)
 
 
+def test_harmonic_centrality_along_long_paths(spark, monkeypatch, steps):
+    monkeypatch.setattr("tallymill.graph.centrality.NEAR_CLICKS", 8)
+    fans = [(page, 0) for page in range(1_000, 3_000)]
+    links = fans + path(*range(300)) + both_ways(path(*range(299, 600)) + ladder(599, 60))
+    graph, found = Graph(links), rows(harmonic_centrality(spark.createDataFrame(links, "src bigint, dst bigint")))
+    assert [page for page, _, _ in found] == graph.pages and steps.total() < 25
+    for page, *estimates in found[::7]:
+        distances = [hops for hops in hops_from(page, graph.sources).values() if hops]
+        assert estimates == pytest.approx([len(distances), sum(1 / hops for hops in distances)], rel=0.15)
+
+
 def test_centrality_report(spark, text_file, out, tiny_slices):
     crawl = text_file("crawl", "1: 1 2 2 3 4 5", "1: 2", "2: 3", "3: 6", "6: 2", "7:")
     jobs.link_harmonic_centrality(spark, crawl, out)
