@@ -4,6 +4,6 @@ from tallymill.llm.__main__ import QUERIES, main
 
 
 def test_a_query_is_written_as_a_table(spark, odd_dir, out, capsys):
-    assert len(QUERIES) == 10
+    assert len(QUERIES) == 11
     main(["document_secrets", odd_dir, out])
     assert spark.read.parquet(out).count() == json.loads(capsys.readouterr().out)["rows"] == 15
