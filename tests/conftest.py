@@ -19,6 +19,9 @@ def spark():
         "spark.sql.codegen.useIdInClassName": False,
         "spark.sql.artifact.isolation.enabled": False,
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Nobody reads the descriptions of the many thousands of plans.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": 10,
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
