@@ -96,7 +96,7 @@ def top_linked_pages(
     """Write the n pages with most incoming links, and their counts, to one file."""
     files.require_absent(spark, output_path)
     counted = _count_mentions(spark, input_path, text_ids, links.linked_among)
-    top = checkpoint(top_k(counted.table, "n", n, ["page"]))
+    top = top_k(counted.table, "n", n, ["page"])
     write_results(top.coalesce(1), output_path, ["page", "n"], order=["position"], single_file=True)
     return JobResult(top, counted.metrics)
 
