@@ -96,49 +96,52 @@ class Appender:
 
 
 @dataclass(frozen=True)
-class _Tiers:
-    """Appends ``(tree, index, size, digest)``, the nodes of many trees, in blocks that are ``height`` levels high."""
+class _BlockShape:
+    """The subtrees that one task appends: ``height`` levels of parents with ``arity`` children each."""
 
     arity: int
     height: int
 
-    def _append_block(self, block: pa.Table) -> tuple[str, list[list[int]], list[tuple[str, str]]]:
+    def append(self, block: pa.Table) -> tuple[str, list[list[int]], list[tuple[str, str]]]:
         """The root, the witnesses and their steps. Only a tree's sole block may be lower than the others."""
         appender = Appender(self.arity)
         witnesses = [appender.append(digest) for digest in block["digest"].to_pylist()]
         is_sole = block["size"][0].as_py() == len(block)
         return appender.finish(0 if is_sole else self.height), witnesses, appender.steps
 
-    def witnessed(self, nodes: DataFrame, largest: int, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add ``proof`` and ``tops`` to the nodes, whose largest tree has ``largest`` of them.
-
-        ``crown`` adds the same two to the roots: how each proof goes on, and the roots that it passes. On the way up
-        only the roots of the blocks are kept. On the way down each block is appended again and takes over the proof
-        of its root, so the proofs of the leaves are never shuffled or stored.
-        """
-        width = self.arity**self.height
-
-        def root_of(block: pa.Table) -> pa.Table:
-            root, _, _ = self._append_block(block.sort_by("index"))
-            return block.select(["tree", "block", "size"])[:1].append_column("digest", pa.array([root]))
-
-        def extend(block: pa.Table, root: pa.Table) -> pa.Table:
-            block = block.sort_by("index")
-            _, witnesses, steps = self._append_block(block)
-            onward = [(step["before"], step["after"]) for step in root["proof"][0].as_py()]
-            shared = list(range(len(steps), len(steps) + len(onward)))
-            proofs = _spelled_out((witness + shared for witness in witnesses), steps + onward)
-            tops = root["tops"].take(np.zeros(len(block), np.int64))
-            return block.drop_columns("block").append_column("proof", proofs).append_column("tops", tops)
-
-        blocks = nodes.withColumn("block", F.expr(f"index div {width}"))
-        slim = blocks.select("tree", "block", "index", "size", "digest").groupBy("tree", "block")
-        roots = scratch_table(slim.applyInArrow(root_of, "tree bigint, block bigint, size bigint, digest string"))
-        roots = roots.selectExpr("tree", "block AS index", f"(size + {width - 1}) div {width} AS size", "digest")
-        above = self.witnessed(roots, -(-largest // width), crown) if largest > width else crown(roots)
-        above = above.selectExpr("tree", "index AS block", "proof", "tops").groupBy("tree", "block")
-        schema = f"{nodes.schema.toDDL()}, proof {PROOF}, tops array<string>"
-        return blocks.groupBy("tree", "block").cogroup(above).applyInArrow(extend, schema)
+
+def _witnessed(
+    shape: _BlockShape, nodes: DataFrame, largest: int, crown: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add ``proof`` and ``tops`` to ``(tree, index, size, digest)``, the nodes of trees with up to ``largest``.
+
+    ``crown`` adds the same two to the roots: how each proof goes on, and the roots that it passes. On the way up
+    only the roots of the blocks are kept. On the way down each block is appended again and takes over the proof
+    of its root, so the proofs of the leaves are never shuffled or stored.
+    """
+    width = shape.arity**shape.height
+
+    def root_of(block: pa.Table) -> pa.Table:
+        root, _, _ = shape.append(block.sort_by("index"))
+        return block.select(["tree", "block", "size"])[:1].append_column("digest", pa.array([root]))
+
+    def extend(block: pa.Table, root: pa.Table) -> pa.Table:
+        block = block.sort_by("index")
+        _, witnesses, steps = shape.append(block)
+        onward = [(step["before"], step["after"]) for step in root["proof"][0].as_py()]
+        shared = list(range(len(steps), len(steps) + len(onward)))
+        proofs = _spelled_out((witness + shared for witness in witnesses), steps + onward)
+        tops = root["tops"].take(np.zeros(len(block), np.int64))
+        return block.drop_columns("block").append_column("proof", proofs).append_column("tops", tops)
+
+    blocks = nodes.withColumn("block", F.expr(f"index div {width}"))
+    slim = blocks.select("tree", "block", "index", "size", "digest").groupBy("tree", "block")
+    roots = scratch_table(slim.applyInArrow(root_of, "tree bigint, block bigint, size bigint, digest string"))
+    roots = roots.selectExpr("tree", "block AS index", f"(size + {width - 1}) div {width} AS size", "digest")
+    above = _witnessed(shape, roots, -(-largest // width), crown) if largest > width else crown(roots)
+    above = above.selectExpr("tree", "index AS block", "proof", "tops").groupBy("tree", "block")
+    schema = f"{nodes.schema.toDDL()}, proof {PROOF}, tops array<string>"
+    return blocks.groupBy("tree", "block").cogroup(above).applyInArrow(extend, schema)
 
 
 def _spelled_out(witnesses: Iterable[list[int]], steps: list[tuple[str, str]]) -> pa.ListArray:
@@ -161,7 +164,7 @@ def build_manifest(
     """
     if arity < 2 or block_height < 1:
         raise ValueError("arity must be at least 2 and block_height at least 1")
-    tiers = _Tiers(arity, block_height)
+    shape = _BlockShape(arity, block_height)
     # A struct is never null, so a null source joins like any other. The turn lets the sort spread equal rows.
     leaves = docs.select(
         F.struct("source").alias("origin"),
@@ -177,12 +180,12 @@ def build_manifest(
         columns = "0L AS tree", "position - 1 AS index", f"{measured['n']}L AS size", "digest", "tree AS subtree"
         nodes = with_position(subroots, ["tree"]).selectExpr(*columns)
         last = f"CAST(array() AS {PROOF}) AS proof", "array(digest) AS tops"
-        proven = tiers.witnessed(nodes, measured["n"], lambda root: root.selectExpr("*", *last))
+        proven = _witnessed(shape, nodes, measured["n"], lambda root: root.selectExpr("*", *last))
         return proven.selectExpr("subtree AS tree", "0L AS index", "proof", "array_prepend(tops, digest) AS tops")
 
     nodes = salted_join(leaves, trees, "origin", sizes=trees.select("origin", "size"))
     nodes = nodes.selectExpr("tree", "position - tree AS index", "size", "digest", "row")
-    proven = tiers.witnessed(nodes, measured["largest"], crown)
+    proven = _witnessed(shape, nodes, measured["largest"], crown)
     return proven.selectExpr("row.*", "digest AS leaf", "tops[0] AS subroot", "tops[1] AS root", "proof")
 
 

@@ -81,7 +81,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Set ``text`` to what ``ids`` spells: null for null, and exactly the encoded text for a result of ``encode``.
 
-    Null, control and unknown ids spell nothing. Byte pieces that form no character become U+FFFD.
+    Null, control and unknown ids spell nothing. Byte pieces that form no character become U+FFFD. An empty table gives
+    no rows.
     """
 
     def spell(ids: pa.Array) -> pa.Array:
