@@ -1,8 +1,8 @@
 """Harmonic centrality by HyperBall (Boldi and Vigna, 2013).
 
 After ``t`` passes each page holds a sketch of the pages within ``t`` clicks before it, so what a pass adds lies at
-exactly that distance. Only pages whose sketch has just grown send it on. If some still grow after ``NEAR_CLICKS``, the far
-pages are counted through ``outlines``, whose steps do not follow the length of the paths.
+exactly that distance. Only pages whose sketch has just grown send it on. If some still grow after ``NEAR_CLICKS``, the
+far pages are counted through ``outlines``, whose steps do not follow the length of the paths.
 """
 
 from pyspark.sql import DataFrame
