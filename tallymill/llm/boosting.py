@@ -39,17 +39,31 @@ def _cuts(values: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate([common, np.quantile(np.unique(values), levels[1::2], method="lower")]))
 
 
+def _histograms(bins: np.ndarray, slopes: np.ndarray, leaves: np.ndarray, n_leaves: int) -> np.ndarray:
+    """The sums of each row of ``slopes`` up to every bin, by feature and leaf."""
+    sums = [[np.bincount(cells, weights, BINS * n_leaves) for weights in slopes] for cells in leaves * BINS + bins]
+    return np.reshape(sums, (len(bins), len(slopes), n_leaves, BINS)).cumsum(axis=-1).swapaxes(0, 1)
+
+
 def _grow(bins: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: int) -> tuple[list, np.ndarray]:
     """The questions, as a row of ``bins`` and a bin, that lower the loss most, and the values of the leaves."""
     leaves, questions = np.zeros(bins.shape[1], np.intp), []
+    slopes = np.stack([errors, curvatures])
+    sums = _histograms(bins, slopes, leaves, 1)
     for level in range(depth):
-        cells = leaves * BINS + bins
-        sums = np.array([[np.bincount(row, w, BINS << level) for row in cells] for w in (errors, curvatures)])
-        g, h = sums.reshape(2, len(bins), -1, BINS).cumsum(axis=-1)
+        g, h = sums
         gains = g**2 / (h + RIDGE) + (g[..., -1:] - g) ** 2 / (h[..., -1:] - h + RIDGE)
         row, cut = divmod(int(gains.sum(axis=1)[:, :-1].argmax()), BINS - 1)
         questions.append((row, cut))
-        leaves = 2 * leaves + (bins[row] > cut)
+        answers = bins[row] > cut
+        if level + 1 < depth:
+            # Only the rows with the rarer answer are counted. The others are what is left of their parent's sums.
+            is_rare = answers.mean() < 0.5
+            rows = np.flatnonzero(answers == is_rare)
+            rare = _histograms(bins.take(rows, axis=1), slopes.take(rows, axis=1), leaves[rows], 1 << level)
+            halves = (sums - rare, rare) if is_rare else (rare, sums - rare)
+            sums = np.stack(halves, axis=3).reshape(2, len(bins), -1, BINS)
+        leaves = 2 * leaves + answers
     error_sums, curvature_sums = (np.bincount(leaves, w, 1 << depth) for w in (errors, curvatures))
     return questions, error_sums / (curvature_sums + RIDGE)
 
@@ -75,8 +89,8 @@ def fit_trees(
         shares = np.minimum(1, rows_per_tree * needs / needs.sum())
         drawn = np.flatnonzero(random.random(len(labels)) < shares)
         asked = random.permutation(len(features))[:features_per_tree]
-        slopes = (errors / shares)[drawn], (chances * (1 - chances) / shares)[drawn]
-        questions, values = _grow(bins[np.ix_(asked, drawn)], *slopes, depth)
+        slopes = errors[drawn] / shares[drawn], chances[drawn] * (1 - chances[drawn]) / shares[drawn]
+        questions, values = _grow(np.stack([bins[row].take(drawn) for row in asked]), *slopes, depth)
         trees.append(Tree(tuple((asked[row], cuts[asked[row], cut]) for row, cut in questions), learning_rate * values))
         scores += trees[-1].predict(features)
     return trees

@@ -107,15 +107,35 @@ class Nodes:
         columns = [np.bincount(self.parents)[self.parents], n_alike[make], previous, following]
         return [*(column[self.elements] for column in columns), self.inherited(is_entry), self.in_subtree(is_entry)]
 
-    def _echoes(self, first_texts: np.ndarray) -> np.ndarray:
-        """How many words an element's id has if its text begins with them, as the anchor of a heading does."""
-        echoes = np.zeros(len(self.numbers))
-        for node, names in enumerate(self.names):
-            if "#" in names:
-                anchor = name_words(names.partition("#")[2].partition(" ")[0])
+    def _flanks(self, prose: np.ndarray) -> list[np.ndarray]:
+        """How much ``prose`` an element's earlier siblings hold, how much its later ones, and the lesser of the two."""
+        order, totals = np.argsort(self.parents, kind="stable"), np.bincount(self.parents, prose, len(prose))
+        passed = np.empty_like(totals)
+        passed[order] = np.cumsum(prose[order])
+        later = np.cumsum(totals)[self.parents] - passed
+        earlier = totals[self.parents] - later - prose
+        return [column[self.elements] for column in (earlier, later, np.minimum(earlier, later))]
+
+    def _namesakes(self, chars: np.ndarray) -> list[np.ndarray]:
+        """How many siblings have an element's tag and names, and their share of the parent's text.
+
+        Whatever a site calls its paragraphs, it calls them all the same.
+        """
+        numbers = {names: number for number, names in enumerate(dict.fromkeys(self.names))}
+        kinds = np.fromiter(map(numbers.get, self.names), np.int64) * 16 + self.groups + 1
+        _, kin = np.unique(np.where(self.depths > 0, kinds, -1) * len(kinds) + self.parents, return_inverse=True)
+        shares = np.bincount(kin, chars)[kin] / chars[self.parents].clip(1)
+        return [np.bincount(kin)[kin][self.elements], shares[self.elements]]
+
+    def _openings(self, chars: np.ndarray) -> list[np.ndarray]:
+        """Whether a node's text opens with a heading, and the most words of one name that the heading begins with."""
+        first_texts = np.append(np.flatnonzero(self.is_text), 0)[np.cumsum(self.is_text) - self.is_text]
+        is_titled, echoes = np.isin(self.groups[first_texts], (HEADLINE, HEADING)) & (chars > 0), np.zeros(len(chars))
+        for node in np.flatnonzero(is_titled).tolist():
+            if names := self.names[node]:
                 opening = name_words(self.texts[first_texts[node]][: 2 * len(names)])
-                echoes[node] = len(anchor) * (anchor == opening[: len(anchor)])
-        return echoes
+                echoes[node] = max(len(own) * (own == opening[: len(own)]) for own in map(name_words, names.split()))
+        return [is_titled, echoes]
 
     def features(self, model: NameModel) -> np.ndarray:
         """A row per feature and a column per node: subtree densities, tags, depth, siblings and what the names say."""
@@ -129,15 +149,15 @@ class Nodes:
         columns += [chars / chars[container].clip(1), links[container], page_share[container], runs[container]]
         columns += [self.groups == group for group in range(len(TAG_GROUPS))]
         columns += [self.in_subtree(self.is_text & (self.groups == group)) for group in (PARAGRAPH, HEADLINE, HEADING)]
-        columns += self._among_siblings(chars, runs)
+        columns += self._among_siblings(chars, runs) + self._namesakes(chars)
+        columns += self._flanks((chars - linked) * (self.groups == PARAGRAPH))
 
         above, articles = self.inherited(self.cues)[self.parents], self.in_subtree(self.cues & dom.ARTICLE > 0)
         columns += [self.cues & cue > 0 for cue in dom.CUES]
         columns += [above & cue > 0 for cue in (dom.ARTICLE, dom.CONTENT)]
         columns += [self.cues & ~(dom.ARTICLE | dom.CONTENT) > 0, articles, articles / articles[root].clip(1)]
         columns += [self.in_subtree(self.cues & dom.CONTROL > 0) / runs.clip(1)]
-        first_texts = np.append(np.flatnonzero(self.is_text), 0)[np.cumsum(self.is_text) - self.is_text]
-        columns += [np.isin(self.groups[first_texts], (HEADLINE, HEADING)), self._echoes(first_texts)]
+        columns += self._openings(chars)
 
         said = model.evidence(self.names)
         columns += [*said, *(said[:2] + said[2:4]), self.inherited(said[2], np.maximum)[self.parents]]
@@ -148,7 +168,8 @@ class Nodes:
         """Features of each node's place in its page, given ``log_odds`` that a node holds main text if its parent does.
 
         Text counts as far as the most doubtful element around it allows. It gives the page three landmarks: the box
-        with most body text, the first heading, and the box around that heading which has any text.
+        with most body text, the first heading, and the box around that heading which has any text. The size of the
+        last tells a whole story, after which little is main text, from a headline with its lead.
         """
         root, container, own_prose = self.roots[self.pages], self.parents[self.elements], self.chars - self.link_chars
         held, favourite = own_prose.astype(np.float64), np.full(len(own_prose), -SURE)
@@ -168,4 +189,6 @@ class Nodes:
         headline = self.best_of_page(rank * believed)
         story = self.nearest(self.in_subtree(believed & (rank == 0)) > 0)[headline]
         relations = (column for landmarks in (body, headline, story) for column in self._relations(landmarks))
-        return np.array([log_odds, log_odds[self.elements], lead, weakest, *shares, *relations], np.float32)
+        is_outside = ~self.inherited(self.numbers == story[self.pages]) & (self.numbers > story[self.pages])
+        told = (self.in_subtree(part * (rank == 0))[story][self.pages] * is_outside for part in (prose, believed))
+        return np.array([log_odds, log_odds[self.elements], lead, weakest, *shares, *relations, *told], np.float32)

@@ -35,10 +35,17 @@ SUBJECTS = "category-{} category-{} tag-{} tag-{} topic-{} type-{} format-{} the
 
 
 class Namer:
-    """Draws attribute texts. ``telling`` is the chance that a box is named for its role. ``filler`` means nothing."""
+    """Draws the attribute texts of one site. ``telling`` is the chance that a box is named for its role.
+
+    ``filler`` means nothing. Some sites name their other boxes with it, as if in another language or by a hash, and
+    some give all their paragraphs one class.
+    """
 
     def __init__(self, draw: random.Random, filler: list[str], telling: float):
         self._random, self._filler, self._telling = draw, " ".join(filler), telling
+        self._opaque = draw.choice([0, 0, 0.3, 1])
+        house_class = self._unknown_name() if self._opaque else self._one_of(PARAGRAPH_WORDS)
+        self._house_classes = self._sometimes(0.1 + 0.4 * self._opaque, house_class)
 
     def _one_of(self, words: str) -> str:
         return self._random.choice(words.split())
@@ -46,6 +53,10 @@ class Namer:
     def _sometimes(self, probability: float, name: str) -> list[str]:
         return [name] if self._random.random() < probability else []
 
+    def _unknown_name(self) -> str:
+        words = [self._one_of(self._filler) for _ in range(self._random.choice([1, 1, 2, 3]))]
+        return "-".join(words + self._sometimes(0.25, self._one_of(SUFFIXES)))
+
     def role_word(self, role: str | None = None) -> str:
         """A word for the role, by default for any kind of furniture."""
         return self._one_of(ROLE_WORDS[role or self._random.choice(FURNITURE_ROLES)])
@@ -54,7 +65,8 @@ class Namer:
         """A kind of furniture whose words could also name main text, as "navigation" could but "advert" not."""
         return self._one_of("navigation header footer aside " * 3 + "notice form")
 
-    def _role_name(self, role: str) -> str:
+    def role_name(self, role: str) -> str:
+        """A word for the role, often with another before or after it."""
         before = self._random.choices([PREFIXES, self._filler], [3, 1])[0]
         after = self._random.choices([SUFFIXES, self._filler, ROLE_WORDS[role]], [6, 2, 2])[0]
         before, after = self._sometimes(0.25, self._one_of(before)), self._sometimes(0.3, self._one_of(after))
@@ -77,9 +89,10 @@ class Namer:
 
     def of_box(self, role: str | None, holds_article: bool = False) -> str:
         """The attributes of a box with a role or none. One that holds the article may mention furniture as well."""
-        names = self._sometimes(self._telling, self._role_name(role)) if role else []
+        names = self._sometimes(self._telling, self.role_name(role)) if role else []
         # Text whose only name is that of furniture could not be told from it, unlike a box around the whole article.
         may_mislead = holds_article and (names or role not in MAIN_ROLES)
+        names = names or self._sometimes(self._opaque, self._unknown_name())
         names = names + self._sometimes(0.2 if names else 0.5, self._one_of(BLAND_WORDS))
         names += self._sometimes(0.08, self._one_of(self._filler))
         if may_mislead:
@@ -88,7 +101,19 @@ class Namer:
             names += self._sometimes(0.04, self._one_of(MODIFIERS).format(self._one_of(self._filler)))
         return self._attributes(names)
 
+    def of_embedded(self) -> str:
+        """The attributes of a box that a plug-in or another company has named after itself."""
+        return f' {self._one_of("id class")}="{self._unknown_name()}"'
+
+    def of_chapter(self) -> str:
+        """The attributes of a chapter that is named for its subject, which may sound like furniture."""
+        words = [self.role_word(self._one_of("navigation header footer aside aside")), self._one_of(self._filler)]
+        name = "-".join(self._random.sample(words, 2)) if self._random.random() < 0.7 else self._unknown_name()
+        return f' {self._one_of("id class class")}="{name}"'
+
     def of_paragraph(self) -> str:
         """The attributes, mostly none, of a block of the article's text."""
+        if self._house_classes:
+            return f' class="{self._house_classes[0]}"'
         names = self._sometimes(0.08, self._one_of(PARAGRAPH_WORDS)) + self._sometimes(0.03, self._one_of(self._filler))
         return self._attributes(names + self._sometimes(0.02, self._one_of(MODIFIERS).format(self.role_word())))

@@ -23,9 +23,13 @@ GRIDS = {
 }
 PARAGRAPHS = {"<p{1}>{0}</p>": 16, "<div{1}>{0}</div>": 3, "{0}<br><br>": 2, "<div{1}><p>{0}</p></div>": 1}
 QUOTATIONS = {"<blockquote><p>{}</p></blockquote>": 1, "<blockquote>{}</blockquote>": 1, "<pre>{}</pre>": 1}
+TEASERS = {"<article>{}</article>": 1, "<div>{}</div>": 2}
 INSERTS = {"advert": 4, "notice": 3, "form": 4, "links": 1, "aside": 4, "line": 4, "hidden": 2, "navigation": 1}
 PASSAGES = {"plain": 11, "short": 2, "linked": 2, "heading": 3, "list": 3, "quotation": 1, "table": 1, "figure": 1}
+PASSAGES |= {"grouped": 2, "definitions": 1}
 AUTHORS = {"<div>{}</div>": 1, '<div><a href="/">{}</a></div>': 1, "<b>{}</b>": 1, "<h4>{}</h4>": 1, "": 3}
+# How likely a site is to tell the role of a box by its tag, and by its name.
+HABITS = [(0.9, 1.0), (0.9, 1.0), (0.9, 0.9), (0.5, 0.9), (0.9, 0), (0, 1.0), (0, 0.5), (0, 0)]
 
 
 class Layout:
@@ -34,7 +38,7 @@ class Layout:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._filler = ["".join(self._random.choices(string.ascii_lowercase, k=4 + i % 6)) for i in range(24)]
-        self._tagged, named = self._random.choice([(0.9, 1.0), (0.9, 0.9), (0.5, 0.9), (0, 1.0), (0, 0.5), (0, 0)])
+        self._tagged, named = self._random.choice(HABITS)
         self._namer, self._named = Namer(self._random, self._filler, named), named
         self._blocks: list[str] = []
         self.html = self._page()
@@ -76,17 +80,23 @@ class Layout:
     def _wrapped(self, inner: str, probability: float) -> str:
         return f"<div{self._namer.of_box(None)}>{inner}</div>" if self._chance(probability) else inner
 
+    def _grouped(self, inner: str, probability: float) -> str:
+        """Blocks of the article in the one or more boxes that an editing tool puts around them."""
+        names = self._namer.of_embedded() if self._chance(0.6) else self._namer.of_box(None)
+        return self._grouped(f"<div{names}>{inner}</div>", 0.3) if self._chance(probability) else inner
+
     def _framed(self, inner: str) -> str:
         """A box around the article that has no role of its own, whatever its tag and names suggest."""
         tag, role = self._pick({"div": 5, "form": 2}), self._namer.ambiguous_role()
         return f"<{tag}{self._namer.of_box(role if self._chance(0.2) else None, True)}>{inner}</{tag}>"
 
     def _titled_box(self, role: str, inner: str) -> str:
-        """A box of furniture that may have a heading, which may also be its id."""
-        tag, word = self._random.choice(["h2", "h3", "h4"]), self._namer.role_word(role)
-        if self._chance(0.25 * self._named):
-            box = self._pick({"div": 1, "section": 1})
-            return f'<{box} id="{word}"><{tag}>{word.upper()}</{tag}>{inner}</{box}>'
+        """A box of furniture that may have a heading, which may also be its name."""
+        tag = self._random.choice(["h2", "h3", "h4"])
+        if self._chance(0.35 * self._named):
+            name = self._namer.role_word(role) if self._chance(0.7) else self._namer.role_name(role)
+            box, attribute = self._pick({"div": 1, "section": 1}), self._pick({"id": 2, "class": 1})
+            return f'<{box} {attribute}="{name}"><{tag}>{name.upper()}</{tag}>{inner}</{box}>'
         return self._box(role, f"<{tag}>{self._words(1, 4)}</{tag}>" * self._chance(0.45) + inner)
 
     def _blurb(self, most: int = 45) -> str:
@@ -98,13 +108,24 @@ class Layout:
         listed = f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
         return listed if self._chance(0.6) else self._random.choice([" | ", " "]).join(links)
 
-    def _comments(self) -> str:
+    def _teaser(self, style: str) -> str:
+        return style.format(f'<h3><a href="/">{self._words(3, 9)}</a></h3>{self._blurb()}')
+
+    def _teasers(self) -> str:
+        style = self._pick(TEASERS)
+        return self._titled_box("aside", "".join(self._teaser(style) for _ in self._some(2, 5)))
+
+    def _comments(self, embedded: bool = False) -> str:
         author, style, entries = self._pick(AUTHORS), self._pick({"box": 4, "li": 3, "div": 2, "article": 1, "": 2}), ""
-        for _ in self._some(1, 6):
+        if self._chance(0.3 * self._named**4):
+            # Bare paragraphs look like a chapter in everything but their name.
+            author = style = ""
+        for _ in self._some(1, 14 if self._chance(0.25) else 5):
             entry = author.format(self._words(1, 4)) + f"<p>{self._words(5, 160)}</p>"
             tagged = f"<{style}>{entry}</{style}>" if style else entry
             entries += self._box("comments", entry) if style == "box" else tagged
-        return self._titled_box("comments", f"<ol>{entries}</ol>" if style == "li" else entries)
+        thread = f"<ol>{entries}</ol>" if style == "li" else entries
+        return f"<div{self._namer.of_embedded()}>{thread}</div>" if embedded else self._titled_box("comments", thread)
 
     def _insert(self) -> str:
         """Something that may turn up anywhere, even between two paragraphs."""
@@ -114,10 +135,15 @@ class Layout:
                 return self._box("advert", self._blurb(70))
             case "notice":
                 return self._box("notice", self._blurb(70) + button)
+            case "form" if self._chance(0.3):
+                form = f"<form>{self._blurb(30)}<input>{button}</form>"
+                return f"<div{self._namer.of_embedded()}><h3>{self._words(1, 5)}</h3>{form}</div>"
             case "form":
                 return self._titled_box("form", f"{self._blurb(30)}<input>{button}")
             case "links":
                 return self._titled_box("aside", self._links(9))
+            case "aside" if self._named == 1 and self._chance(0.25):
+                return self._box("aside", f"<h3>{self._words(1, 4)}</h3>{self._blurb(70)}")
             case "aside":
                 return self._box("aside", self._blurb(70) if self._chance(0.7 * self._named) else self._links(2))
             case "line" if self._named == 1:
@@ -130,13 +156,12 @@ class Layout:
                 return self._box("navigation", self._links(2))
 
     def _heading(self) -> tuple[str, str]:
-        """The text of a heading in the article, often about something that furniture is named for, and its anchor."""
+        """The text of a heading in the article, often about something that furniture is named for, and its slug."""
         words = self._words(1, 6).strip(".").replace(",", "").split()
         if self._chance(0.5):
             word = self._namer.role_word(None if len(words) > 1 else self._namer.ambiguous_role())
             words.insert(self._random.randint(1, len(words)), word)
-        anchor = f' id="{"-".join(words)}"'
-        return self._kept(" ".join(words)) if self._chance(0.7) else self._main(1, 9), anchor
+        return self._kept(" ".join(words)) if self._chance(0.7) else self._main(1, 9), "-".join(words)
 
     def _list(self) -> str:
         tag, linked = self._pick({"ul": 3, "ol": 1}), self._random.choice([0.0, 0.0, 0.3, 0.6, 1.0])
@@ -148,12 +173,18 @@ class Layout:
 
         match self._pick(PASSAGES):
             case "heading":
-                tag, (text, anchor) = self._pick({"h2": 3, "h3": 1}), self._heading()
-                return f"<{tag}{anchor * self._chance(0.6)}>{text}</{tag}>" + paragraph(self._main(5, 150))
+                tag, (text, slug) = self._pick({"h2": 3, "h3": 1}), self._heading()
+                anchor = f' id="{slug}"' * self._chance(0.6)
+                return self._grouped(f"<{tag}{anchor}>{text}</{tag}>", 0.25) + paragraph(self._main(5, 150))
+            case "grouped":
+                return self._grouped("".join(paragraph(self._main(5, 150)) for _ in self._some(1, 2)), 1)
+            case "definitions":
+                entries = (f"<dt>{self._main(1, 4)}</dt><dd>{self._main(3, 30)}</dd>" for _ in self._some(1, 3))
+                return f"<dl>{''.join(entries)}</dl>"
             case "list":
                 return self._list()
             case "quotation":
-                return self._pick(QUOTATIONS).format(self._main(4, 60))
+                return self._grouped(self._pick(QUOTATIONS).format(self._main(3, 60)), 0.4)
             case "table":
                 rows = (f"<tr><td>{self._main(1, 4, 0.2)}<td>{self._main(1, 10)}" for _ in self._some(1, 4))
                 return self._wrapped(f"<table{self._namer.of_paragraph()}>{''.join(rows)}</table>", 0.2)
@@ -177,14 +208,16 @@ class Layout:
         """A further part of the article, with a heading or in a box of its own."""
         if self._chance(0.3):
             return f"<div{self._namer.of_box('content', True)}>{self._run_of_text(style, 3)}</div>"
-        tag, (text, anchor) = self._pick({"section": 4, "div": 1}), self._heading()
-        return f"<{tag}{anchor * self._chance(0.7)}><h2>{text}</h2>{self._run_of_text(style, 2)}</{tag}>"
+        tag, rank, (text, slug) = self._pick({"section": 2, "div": 1}), self._pick({"h2": 4, "h3": 1}), self._heading()
+        names = self._pick({f' id="{slug}"': 5, f' class="{slug}"': 1, self._namer.of_chapter(): 3, "": 2})
+        chapter = f"<{tag}{names}><{rank}>{text}</{rank}>{self._run_of_text(style, 2)}</{tag}>"
+        return chapter + (self._run_of_text(style, 1) if self._chance(0.2) else "")
 
     def _article(self, bare: bool = False) -> str:
         tag, style = self._pick({"h1": 12, "h2": 6, "h3": 1, "": 2}), self._pick(PARAGRAPHS)
         headline = f"<{tag}{self._namer.of_paragraph()}>{self._main(1, 14, 0.06)}</{tag}>" if tag else ""
         if tag and self._chance(0.15):
-            headline += f"<p{self._namer.of_paragraph()}>{self._main(2, 12)}</p>"
+            headline += f"<p{self._namer.of_paragraph()}>{self._main(2, 40)}</p>"
         n_chapters = self._random.choice([0, 0, 0, 0, 1, 2, 3])
         most = 2 if n_chapters or self._chance(0.3) else 7
         body = self._run_of_text(style, most) if not n_chapters or self._chance(0.8) else ""
@@ -192,12 +225,14 @@ class Layout:
         if self._chance(0.35):
             body = f"<div{self._namer.of_box(self._random.choice(MAIN_ROLES), True)}>{body}</div>"
         body += self._box("footer", self._links(2) if self._chance(0.7) else self._blurb(15)) * self._chance(0.15)
-        body += self._comments() if self._chance(0.25 * self._named**4) else ""
+        body += self._comments() if self._chance(0.35 * self._named**4) else ""
         if bare:
             return headline + body
         if self._chance(0.08):
             return headline + self._box("article", body)
-        return self._box("article", (self._box("header", headline) if tag and self._chance(0.25) else headline) + body)
+        if tag:
+            headline = self._box("header", headline) if self._chance(0.25) else self._grouped(headline, 0.15)
+        return self._box("article", headline + body)
 
     def _maybe(self, probability: float, part: str) -> str:
         return self._wrapped(part, 0.15) if self._chance(probability) else ""
@@ -205,10 +240,13 @@ class Layout:
     def _centre(self) -> str:
         """The column with the article, if there is one, and what follows it."""
         in_content = self._chance(0.5)
-        centre = self._article(bare=in_content and self._chance(0.3)) if self._chance(0.985) else ""
+        bare = in_content and self._chance(0.3)
+        centre = self._article(bare) if self._chance(0.985) else ""
         if centre and self._chance(0.4):
             centre = self._framed(self._maybe(0.3, self._box("navigation", self._links(2))) + centre)
-        after = self._maybe(0.2, self._insert()) + self._maybe(0.45, self._comments())
+        # Without a telling name, a discussion is known only by standing outside the article's box.
+        comments = self._comments(embedded=bool(centre) and not bare and self._chance(0.3))
+        after = self._maybe(0.25, self._insert()) + self._maybe(0.1, self._teasers()) + self._maybe(0.5, comments)
         if not in_content:
             return centre + after
         return self._box("content", centre + after) if self._chance(0.7) else self._box("content", centre) + after
@@ -221,9 +259,8 @@ class Layout:
         masthead = self._box("header", brand + maybe(0.3, self._blurb(15)) + maybe(0.4, self._links(2)))
         top = maybe(0.3 * fullness, self._insert()) + maybe(0.7 * fullness, masthead)
         top += maybe(0.7, self._box("navigation", self._links(2))) + maybe(0.3 * fullness, self._insert())
-        teaser = f'<article><h3><a href="/">{self._words(3, 9)}</a></h3>{self._blurb()}</article>'
         side = maybe(0.6, self._blurb(120)) + maybe(0.15, self._blurb(120))
-        side += maybe(0.65, self._links(9)) + maybe(0.2 * self._tagged, teaser)
+        side += maybe(0.65, self._links(9)) + maybe(0.2 * self._tagged, self._teaser("<article>{}</article>"))
         footer, grid = maybe(0.4, self._links(3)) + self._blurb(), self._pick(GRIDS)
         if grid.startswith("<table>") and self._chance(0.6):
             centre = self._article(bare=True)

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.boosting import fit_trees, log_odds
+from tallymill.llm.boosting import RIDGE, fit_trees, log_odds
 from tallymill.llm.dom_features import Nodes
 from tallymill.llm.extraction import extract_main_text, fit_extractor, fit_on_pages
 from tallymill.llm.layouts import Layout
+from tests.llm import site_styles
 from tests.llm.corpora import by_id, prose, stored
 
 FIRST = "The ferry left at dawn, and by noon the island was a grey line behind it. Nobody on deck spoke of going back."
@@ -97,6 +98,30 @@ def test_boosting_learns_an_interaction():
     assert np.mean((log_odds(fitted, features[:, 4000:]) > 0) == labels[4000:]) > 0.95
 
 
+def test_every_question_of_a_tree_is_the_best_one_given_those_before():
+    draw = np.random.default_rng(0)
+    features = draw.integers(0, 6, size=(5, 800))
+    labels = features[0] * features[1] + draw.normal(0, 4, 800) > 2 * features[2]
+    (tree,), leaves = fit_trees(features, labels, n_trees=1, depth=4), np.zeros(800, int)
+
+    def gain(feature: int, threshold: int) -> float:
+        split = 2 * leaves + (features[feature] > threshold)
+        return (np.bincount(split, labels - 0.5) ** 2 / (np.bincount(split) / 4 + RIDGE)).sum()
+
+    for feature, threshold in tree.questions:
+        assert gain(feature, threshold) == pytest.approx(max(gain(*pair) for pair in product(range(5), repeat=2)))
+        leaves = 2 * leaves + (features[feature] > threshold)
+
+
+def test_a_pages_features_do_not_depend_on_the_pages_beside_it(extractor):
+    def described(pages: list[str | None]) -> np.ndarray:
+        nodes = Nodes(pages)
+        return np.concatenate([nodes.features(extractor.names), nodes.context(np.zeros(len(nodes.texts)))])
+
+    pages = [STORY, None, "<div></div>", *SITES.values(), *(Layout(seed).html for seed in range(20))]
+    assert np.array_equal(described(pages), np.concatenate([described([page]) for page in pages], axis=1))
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     nodes, draw = Nodes(["<div><p>a<p>b</div><div>c<div>d</div></div>"]), np.random.default_rng(0)
     choices = np.array(list(product((False, True), repeat=len(nodes.texts))))
@@ -115,6 +140,20 @@ def test_hand_written_sites(extractor, site):
     assert extractor.main_blocks([SITES[site]]) == [["Last ferry", FIRST, SECOND]]
 
 
+def misread(extractor, pages: dict) -> list:
+    found = extractor.main_blocks([markup for markup, _ in pages.values()])
+    return [key for key, blocks in zip(pages, found) if blocks != pages[key][1]]
+
+
+def test_the_styles_of_site_builders(extractor):
+    assert misread(extractor, site_styles.site_pages(site_styles.FRAMES, site_styles.INSIDE, site_styles.AFTER)) == []
+
+
+def test_held_out_styles(extractor):
+    pages = site_styles.site_pages(site_styles.UNSEEN_FRAMES, site_styles.UNSEEN_INSIDE, site_styles.UNSEEN_AFTER)
+    assert len(misread(extractor, pages)) <= 0.05 * len(pages)
+
+
 @pytest.mark.parametrize(("article", "name"), [(one, name) for one in MISLEADING for name in MISLEADING[one]])
 def test_a_misleading_name_costs_no_text(extractor, article, name):
     pages = [around.format(article.format(name)) for around in SURROUNDINGS]
