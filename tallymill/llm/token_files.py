@@ -12,7 +12,7 @@ documents (4), an ``ENTRY`` for each, the ranks in the coding of ``vbyte``, and
 import json
 import struct
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import sha256
 from pathlib import Path
 from typing import NamedTuple
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import files
+from tallymill.errors import JobError
 from tallymill.llm import vbyte
 from tallymill.llm.arrays import binary_array, list_array, offsets_of, release_memory, row_slices
 from tallymill.llm.frames import readable
@@ -58,12 +59,16 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenFormat:
-    """What a reader needs to know about a folder of token files. It works without Spark, as in a training loader."""
+    """What a reader needs to know about a folder of token files. It works without Spark, as in a training loader.
+
+    ``n_bytes`` is the size of all its files. The checksums of the blocks cannot show that whole blocks are missing.
+    """
 
     ids_by_rank: np.ndarray
     marker: str
     end_id: int
     n_tokens: int
+    n_bytes: int | None = None
 
     @classmethod
     def from_json(cls, text: str) -> "TokenFormat":
@@ -156,6 +161,12 @@ def _packed_blocks(drafts: DataFrame, layout: TokenFormat, id_type: np.dtype, fi
     return drafts.mapInArrow(pack, "first string, start bigint, block binary")
 
 
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a folder's token files, from their listing alone."""
+    listing = spark.read.load(files.join(path, "tokens"), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("coalesce(sum(length), 0)").first()[0]
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -183,6 +194,7 @@ def write_token_files(
             blocks = _packed_blocks(drafts, layout, id_type, file_tokens).sortWithinPartitions("first", "start")
             writer = blocks.selectExpr("string(block)", "first").write.partitionBy("first")
             writer.text(files.join(path, "tokens"), compression="none", lineSep=layout.marker)
+    layout = replace(layout, n_bytes=_stored_bytes(spark, path))
     files.publish_text(spark, files.join(path, "format.json"), layout.to_json())
     return layout
 
@@ -191,9 +203,12 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
     """Return ``(doc_id, start, n_tokens, ids)`` for every document in a folder that ``write_token_files`` made.
 
     ``start`` counts the ids of all earlier documents. ``ids`` ends with the end id; with ``as_bytes`` it is not an
-    array but the ids as little-endian unsigned 32-bit integers. A damaged block fails the job.
+    array but the ids as little-endian unsigned 32-bit integers. A damaged block fails the job, and so does a folder
+    in which files are missing, cut short or doubled, as after an interrupted copy.
     """
     layout = TokenFormat.from_json(files.read_text(spark, files.join(path, "format.json")))
+    if layout.n_bytes is not None and (n_bytes := _stored_bytes(spark, path)) != layout.n_bytes:
+        raise JobError(f"{path} holds {n_bytes} bytes of token files, but {layout.n_bytes} were written")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data in (value for batch in batches for value in batch["block"]):

@@ -124,6 +124,20 @@ def test_a_damaged_block_fails_the_read(spark, out, tmp_path, tokenizer_file):
         read_token_files(spark, str(damaged)).collect()
 
 
+@pytest.mark.parametrize("fault", ["missing", "cut after a block", "doubled"])
+def test_an_incomplete_copy_is_refused(spark, out, tmp_path, tokenizer_file, fault):
+    docs, copy = frame(spark, [prose(seed, 40) for seed in range(30)]), tmp_path / "copy"
+    marker = write_token_files(docs, out, tokenizer_file, 2, file_tokens=800, block_bytes=500).marker.encode()
+    first, *others = (path.read_bytes() for path in token_files(out))
+    faulty = {"missing": [], "cut after a block": [first.split(marker)[0] + marker], "doubled": [first, first]}
+    (copy / "tokens").mkdir(parents=True)
+    (copy / "format.json").write_bytes(Path(out, "format.json").read_bytes())
+    for number, content in enumerate(faulty[fault] + others):
+        (copy / f"tokens/part-{number}").write_bytes(content)
+    with pytest.raises(JobError, match="were written"):
+        read_token_files(spark, str(copy))
+
+
 def test_an_empty_table_gives_a_folder_without_documents(spark, out, tokenizer_file):
     assert write_token_files(frame(spark, []), out, tokenizer_file, 2).n_tokens == 0
     assert read_token_files(spark, out).collect() == token_files(out) == []
