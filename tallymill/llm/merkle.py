@@ -200,3 +200,17 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, root: str, fields: Se
     proven = sound.select(F.col("leaf").alias(key), F.lit(True).alias("verified")).distinct()
     judged = salted_join(docs.drop("verified").withColumn(key, leaf_digest(fields)), proven, key, "left")
     return judged.drop(key).withColumn("verified", F.isnotnull("verified"))
+
+
+def missing_documents(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Return ``(source, doc_id, leaf, n_missing)`` for the rows that the manifest lists more often than they occur.
+
+    These are the rows that were lost or changed, of which ``verify_documents`` sees only the changed. Equal rows are
+    counted, so the loss of one among them shows. Null fields are compared like any others, an empty table misses every
+    row, and other columns are ignored. The manifest is taken to be whole; to check that too, build it anew.
+    """
+    listed = manifest.selectExpr("leaf", "struct(source, doc_id) AS row", "1 AS n")
+    present = docs.select(leaf_digest(fields).alias("leaf"), F.lit(-1).alias("n"))
+    both = listed.unionByName(present, allowMissingColumns=True).groupBy("leaf")
+    balance = both.agg(F.min("row").alias("row"), F.sum("n").alias("n_missing"))
+    return balance.where("n_missing > 0").select("row.*", "leaf", "n_missing")

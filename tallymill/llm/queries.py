@@ -10,12 +10,14 @@ from tallymill.llm import (
     extraction,
     jaccard,
     language,
+    merkle,
     mixing,
     pieces,
     pii,
     quality,
     secret_scan,
     spans,
+    spelling,
     substrings,
     token_files,
 )
@@ -29,6 +31,8 @@ TARGET_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 # The tokenizer of the token files, and the id that ends each of their documents.
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+# Shorter words are too often one edit apart by chance.
+MIN_WORD_LENGTH = 6
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # The smallest id that each linked id reaches, given ``links`` in both directions.
@@ -164,3 +168,14 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(docs, path, tokenizer_path(WORD_TOKENIZER), END_ID)
     stored = token_files.read_token_files(spark, path, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the documents with the far commoner word, one edit away, of which it may be a misspelling."""
+    runs = spelling.letter_runs(read_corpus_table(spark, data_dir, "documents"), MIN_WORD_LENGTH)
+    return spelling.group_spellings(runs, MIN_WORD_LENGTH)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's digest, with the proof that leads from it to the one root of all documents."""
+    return merkle.build_manifest(read_corpus_table(spark, data_dir, "documents"))

@@ -1,9 +1,18 @@
 import json
 
 from tallymill.llm.__main__ import QUERIES, main
+from tests.llm.corpora import frame
 
 
 def test_a_query_is_written_as_a_table(spark, odd_dir, out, capsys):
-    assert len(QUERIES) == 11
+    assert len(QUERIES) == 13
     main(["document_secrets", odd_dir, out])
     assert spark.read.parquet(out).count() == json.loads(capsys.readouterr().out)["rows"] == 15
+
+
+def test_misspellings_are_listed_with_their_forms(spark, tmp_path, out):
+    # The misspelling is made up for the test.
+    frame(spark, ["Harbour, harbour. " * 13, "harbor " * 5, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["spelling_groups", str(tmp_path), out])
+    found = sorted(spark.read.parquet(out).select("word", "root", "n").collect())
+    assert found == [("harbor", "harbour", 5), ("harbour", "harbour", 26)]

@@ -7,10 +7,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import merkle
+from tallymill.llm import merkle, queries
 from tallymill.scratch import scratch_table
 from tallymill.session import sql_settings
-from tests.llm.corpora import ODD_TEXTS, prose
+from tests.llm.corpora import ODD_TEXTS, prose, stored
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -107,6 +107,22 @@ def test_changed_rows_added_rows_and_forged_entries_fail(spark):
     assert [row["_leaf"] for row in judged] == [7] * 9
 
 
+def test_lost_and_changed_rows_are_missing_even_among_equal_ones(spark):
+    kept, lost, changed, repeated, blank = *((i, "web", "en", 1, f"text {i}") for i in range(4)), (None,) * 5
+    docs = spark.createDataFrame([kept, lost, changed, blank, *[repeated] * 3], SCHEMA)
+    manifest = scratch_table(merkle.build_manifest(docs))
+    received = spark.createDataFrame([kept, kept, (*changed[:-1], ""), repeated], SCHEMA).selectExpr("*", "7 AS leaf")
+    expected = {(row[1], row[0], leaf_of(row), n) for row, n in {lost: 1, changed: 1, blank: 1, repeated: 2}.items()}
+    assert set(merkle.missing_documents(received, manifest).collect()) == expected
+    assert merkle.missing_documents(docs, manifest).isEmpty()
+    assert sum(row.n_missing for row in merkle.missing_documents(docs.limit(0), manifest).collect()) == 7
+
+
+def test_query_equals_brute_force(spark, data_dir):
+    documents = [tuple(doc[name] for name in merkle.FIELDS) for doc in stored(data_dir, "documents")]
+    assert entries(queries.dataset_manifest(spark, data_dir)) == Counter(brute_force(documents, 3))
+
+
 def test_one_source_of_equal_rows_is_spread_over_tasks(spark):
     docs = spark.range(0, 6_000, 1, 4).selectExpr("1L AS doc_id", "'hot' AS source")
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
