@@ -81,13 +81,15 @@ INSIDE = {
     "small heading": f"<h4>[[Another view]]</h4>{_paragraphs(2)}",
     "advert": f'<div class="ad-container"><span>Advertisement</span><p>{PITCH}</p></div>',
     "advert with a heading": f'<div class="sponsored-content"><h3>Spring sale</h3><p>{PITCH}</p></div>',
-    "sign-up": '<div class="cta"><h3>Like this?</h3><form><p>Get our mail.</p><input><button>Join</button></form></div>',
+    "sign-up": '<div class="cta"><h3>Like this?</h3>'
+    '<form><p>Get our mail.</p><input><button>Join</button></form></div>',
 }
 # Furniture that follows the article.
 AFTER = {
     "embedded discussion": f'<div id="forum_thread">{_remarks("<div><p>{}</p></div>", 3)}</div>',
     "discussion with an unknown name": f'<div id="leserbriefe">{_remarks("<p>{}</p>", 3)}</div>',
-    "signed remarks": f'<div class="x1k"><h3>4 thoughts</h3>{_remarks("<div><b>Pat</b> 2 days ago<p>{}</p></div>")}</div>',
+    "signed remarks": '<div class="x1k"><h3>4 thoughts</h3>'
+    f'{_remarks("<div><b>Pat</b> 2 days ago<p>{}</p></div>")}</div>',
     "threaded comments": '<div id="comments"><ol class="comment-list">'
     + _remarks('<li><article class="comment-body"><footer>Pat says:</footer><div class="comment-content"><p>{}</p>'
     '</div><a href="/">Reply</a></article></li>', 2)
