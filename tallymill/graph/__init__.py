@@ -2,3 +2,10 @@
 
 Each function runs its iterations when it is called and returns a result that rests on checkpoints.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they run on blocks, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

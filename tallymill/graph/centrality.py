@@ -3,16 +3,23 @@
 After ``t`` passes each page holds a sketch of the pages within ``t`` clicks before it, so what a pass adds lies at
 exactly that distance. Only pages whose sketch has just grown send it on. If some still grow after ``NEAR_CLICKS``, the
 far pages are counted through ``outlines``, whose steps do not follow the length of the paths.
+
+Small graphs make their passes with Spark's own sketches, and all others with the same ``registers`` in half the bytes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.link_graph import Routes, open_graph
+from tallymill.graph.blocks import worth_blocks
+from tallymill.graph.link_graph import LinkGraph, Routes, open_graph
 from tallymill.graph.outlines import far_gains
+from tallymill.graph.reachability import GOAL, lowest_reachable
+from tallymill.graph.registers import as_sketches, packed_balls
 from tallymill.graph.spread import PASSES_PER_CHECKPOINT
 from tallymill.graph.supporters import SKETCH_BITS
-from tallymill.scratch import checkpoint, releasing_scratch, save_and_measure
+from tallymill.operators.joins import with_both_ends
+from tallymill.operators.links import reversed_edges
+from tallymill.scratch import checkpoint, releasing_scratch, save_and_measure, scratch_table
 
 NEAR_CLICKS = 32
 
@@ -33,25 +40,43 @@ def _grown(routes: Routes, balls: DataFrame) -> DataFrame:
     )
 
 
+def _sketched_balls(graph: LinkGraph) -> tuple[DataFrame, int, int]:
+    """The balls of up to ``NEAR_CLICKS``, the radius reached, and how many of them still grow."""
+    routes = graph.routes()
+    own = graph.pages.groupBy("page").agg(F.hll_sketch_agg("page", SKETCH_BITS).alias("sketch"))
+    balls = checkpoint(own.selectExpr("*", "0 AS radius", "1L AS size", "0D AS centrality", "true AS changed"))
+    radius, n_growing = 0, graph.n_pages
+    while n_growing and radius < NEAR_CLICKS:
+        for _ in range(PASSES_PER_CHECKPOINT):
+            balls, radius = _grown(routes, balls), radius + 1
+        balls, measured = save_and_measure(balls, growing="count_if(changed)")
+        n_growing = measured["growing"]
+    return balls, radius, n_growing
+
+
+def _unfinished(links: DataFrame, packed: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The links and sketches of the pages that a growing one leads to. No other ball can gain anything."""
+    behind = lowest_reachable(reversed_edges(links), packed.where("changed"))
+    pages = behind.where(F.col("lowest") == GOAL).select("page")
+    sketches = as_sketches(packed.join(pages, "page")).withColumn("radius", F.lit(radius))
+    return scratch_table(with_both_ends(links, pages)), scratch_table(sketches)
+
+
 @releasing_scratch
 def harmonic_centrality(edges: DataFrame) -> DataFrame:
     """Return ``(page, n_reaching, centrality)``: the other pages that lead to a page, and their summed ``1 / clicks``.
 
-    Both are estimates with a standard error of about 5%. They are exact for a page that only a few near ones lead to.
+    Both are estimates with a standard error of about 5%. They are 0 for a page that no other links to, and exact for
+    one that only a few near ones lead to, unless in a large graph two of those share a register.
     """
-    links = checkpoint(edges.selectExpr("src", "nullif(dst, src) AS dst").distinct())
+    links = scratch_table(edges.selectExpr("src", "nullif(dst, src) AS dst").distinct())
     with open_graph(links) as graph:
-        routes = graph.routes()
-        own = graph.pages.groupBy("page").agg(F.hll_sketch_agg("page", SKETCH_BITS).alias("sketch"))
-        balls = checkpoint(own.selectExpr("*", "0 AS radius", "1L AS size", "0D AS centrality", "true AS changed"))
-        radius, n_growing = 0, graph.n_pages
-        while n_growing and radius < NEAR_CLICKS:
-            for _ in range(PASSES_PER_CHECKPOINT):
-                balls, radius = _grown(routes, balls), radius + 1
-            balls, measured = save_and_measure(balls, growing="count_if(changed)")
-            n_growing = measured["growing"]
+        in_blocks = worth_blocks(links, graph.size)
+        balls, radius, n_growing = packed_balls(links, graph, NEAR_CLICKS) if in_blocks else _sketched_balls(graph)
     gains = balls.selectExpr("page", "size - 1 AS n_reaching", "centrality")
     if not n_growing:
         return gains
+    if in_blocks:
+        links, balls = _unfinished(links, balls, radius)
     far = far_gains(links, balls, radius).selectExpr("page", "gain", "gain / radius")
     return gains.union(far).groupBy("page").agg(*(F.sum(name).alias(name) for name in gains.columns[1:]))

@@ -8,7 +8,7 @@ import re
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
@@ -115,6 +115,21 @@ def releasing_scratch(compute: Callable[..., DataFrame]) -> Callable[..., DataFr
     return compute_and_release
 
 
+def rolling_scratch() -> Callable[[], AbstractContextManager[None]]:
+    """Give a block for each step of a loop. When one ends, the scratch tables of the step before it are removed."""
+    latest: list[Callable] = []
+
+    @contextmanager
+    def step() -> Iterator[None]:
+        with own_scratch() as removers:
+            yield
+            latest[:], removers[:] = removers[:], latest[:]
+        for remove in latest:
+            _remove_later(remove)
+
+    return step
+
+
 def save_and_measure(
     df: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, /, **measures: str
 ) -> tuple[DataFrame, dict]:

@@ -48,11 +48,12 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterato
                 spark.conf.set(name, value)
 
 
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
+def partitions_for(spark: SparkSession, n_rows: int, task_rows: int | None = None) -> int:
     """Choose a partition count where adaptive execution cannot: in loops and in stateful streams.
 
-    Every core is used as long as a task gets ``MIN_TASK_ROWS``; beyond that the count grows with the data.
+    Every core is used as long as a task gets ``MIN_TASK_ROWS``; beyond that the count grows with the data, so that
+    none gets more than ``task_rows``, by default ``MAX_TASK_ROWS``.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, ceil(n_rows / MIN_TASK_ROWS))
     limit = int(spark.conf.get(MAX_PARTITIONS_SETTING, str(MAX_PARTITIONS)))
-    return min(max(1, busy_cores, ceil(n_rows / MAX_TASK_ROWS)), limit)
+    return min(max(1, busy_cores, ceil(n_rows / (task_rows or MAX_TASK_ROWS))), limit)
