@@ -5,18 +5,27 @@ one node of a smaller graph, and so on. In the end the pages themselves get to m
 
 Once few nodes move, most others rest: only those that want to move, or see a neighbour move away or elsewhere, choose
 again. They then ask their neighbours instead of every node telling all of its own, so late passes shuffle few links.
+
+Large graphs make the same moves, but keep the links in blocks and shuffle only arrays of communities: see ``moves``.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.graph.blocks import open_blocks, worth_blocks
 from tallymill.graph.components import link_components
 from tallymill.graph.link_graph import Routes, open_graph
+from tallymill.graph.moves import weighed_options
+from tallymill.graph.neighbours import Neighbours
 from tallymill.operators.joins import join_among, salted_join, with_both_ends
 from tallymill.operators.links import link_counts, links_only, undirected_edges
 from tallymill.scratch import checkpoint, own_scratch, releasing_scratch, save_and_measure, scratch_table
+from tallymill.session import partitions_for
 
 # Only this share of the nodes may move in a pass, or neighbours would keep swapping places.
 MOVING_PERCENT = 70
@@ -25,6 +34,17 @@ PATIENCE, MIN_GAIN = 2, 0.005
 # Nodes rest if the movers hold at most the first share of the links and those awake at most the second.
 # Asking shuffles a link twice, so it pays only below a half.
 FEW_MOVED, FEW_AWAKE = 0.1, 0.45
+# A block holds about this many link ends and nodes at most.
+BLOCK_ROWS = 2_000_000
+
+
+def _may_move(draw: int) -> str:
+    return f"pmod(xxhash64(page, {draw}), 100) < {MOVING_PERCENT}"
+
+
+def _with_volume(nodes: DataFrame, n_nodes: int) -> DataFrame:
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    return join_among(nodes, volumes, "community", n_nodes, sizes=volumes)
 
 
 def _offers(routes: Routes, placed: DataFrame, awake: DataFrame | None, n_asked: int) -> DataFrame:
@@ -46,7 +66,7 @@ def _choices(offers: DataFrame, placed: DataFrame, n_ends: int, draw: int) -> Da
     options = offers.selectExpr("*", "false AS own").union(stays).groupBy("page", "community", "volume", "degree")
     options = options.agg(F.sum("weight").alias("weight"), F.max("own").alias("own"))
     gain = f"weight - degree * ((volume - if(own, degree, 0)) / {n_ends})"
-    may_move = f"pmod(xxhash64(page, {draw}), 100) < {MOVING_PERCENT}"
+    may_move = _may_move(draw)
     nodes = options.groupBy("page", "degree").agg(
         F.expr(f"max(struct({gain}, own, community)) AS best"),
         F.expr(f"max(if(own, struct(community, weight, {gain} AS gain), NULL)) AS now"),
@@ -70,27 +90,64 @@ def _with_resting(routes: Routes, chosen: DataFrame) -> DataFrame:
     return chosen.join(news, "page", "left").selectExpr("page", "degree", "community", inside)
 
 
+def _move_by_rows(
+    routes: Routes, n_nodes: int, n_ends: int, nodes: DataFrame, few_moved: bool, draw: int
+) -> tuple[DataFrame, dict]:
+    """One pass. Returns the nodes after it, with the ``modularity`` before it and the link ends that ``moved``."""
+    current, awake, n_awake = nodes.withColumn("inside", F.lit(None)), None, n_ends
+    if few_moved:
+        size = "coalesce(sum(if(inside IS NULL, degree, 0)), 0)"
+        marked, measured = save_and_measure(_with_resting(routes, nodes), scratch_table, awake=size)
+        if (n_awake := measured["awake"]) <= FEW_AWAKE * n_ends:
+            current, awake = marked, marked.where("inside IS NULL")
+    placed = _with_volume(current, n_nodes)
+    return save_and_measure(
+        _choices(_offers(routes, placed, awake, n_awake), placed, n_ends, draw),
+        scratch_table,
+        modularity="coalesce(sum(modularity), 0)",
+        moved="coalesce(sum(if(moved, degree, 0)), 0)",
+    )
+
+
+def _move_in_blocks(
+    neighbours: Neighbours, n_nodes: int, n_ends: int, nodes: DataFrame, few_moved: bool, draw: int
+) -> tuple[DataFrame, dict]:
+    """The same pass as ``_move_by_rows``. All nodes weigh their options, and those that rest then stay anyway."""
+    history = ["restless", "moved"] if draw else ["true AS restless", "false AS moved"]
+    placed = _with_volume(nodes.selectExpr("page", "degree", "community", *history), n_nodes)
+    options = weighed_options(neighbours, placed, n_ends).selectExpr("*", "other_gain > gain AS restless")
+    options = options.selectExpr("*", f"restless AND {_may_move(draw)} AS moved")
+    kinds = {"moved": "moved", "awake": "awake", "moved_awake": "moved AND awake"}
+    ends = (F.expr(f"sum(if({kind}, degree, 0))").alias(name) for name, kind in kinds.items())
+    measured = options.agg(F.expr(f"sum(gain / {n_ends}) AS modularity"), *ends).collect()[0].asDict()
+    if few_moved and measured["awake"] <= FEW_AWAKE * n_ends:
+        options = options.withColumns({name: F.col(name) & F.col("awake") for name in ("restless", "moved")})
+        measured["moved"] = measured["moved_awake"]
+    community = "if(moved, other, community) AS community"
+    return options.selectExpr("page", "degree", community, "restless", "moved"), measured
+
+
+@contextmanager
+def _open_moves(links: DataFrame, nodes: DataFrame, n_ends: int) -> Iterator[Callable]:
+    """Lay out the links in the way that suits their number, and give the function that makes a pass over them."""
+    both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    n_nodes = nodes.count()
+    if worth_blocks(links, n_rows := n_nodes + 2 * links.count()):
+        n_blocks = partitions_for(links.sparkSession, n_rows, BLOCK_ROWS)
+        with open_blocks(both_ways, nodes.selectExpr("page", f"least(degree, {n_nodes})"), n_blocks) as blocks:
+            yield partial(_move_in_blocks, Neighbours(blocks), n_nodes, n_ends)
+    else:
+        degrees = nodes.selectExpr("page AS dst", "degree AS dst_degree")
+        with open_graph(scratch_table(salted_join(both_ways, degrees, "dst", sizes=degrees))) as graph:
+            yield partial(_move_by_rows, graph.routes(carry=["weight", "dst_degree"]), graph.n_pages, n_ends)
+
+
 def _settle(links: DataFrame, nodes: DataFrame, n_ends: int) -> tuple[DataFrame, float]:
     """Move ``(page, degree, community)`` over ``(src, dst, weight)``. Returns the best placing and what it gained."""
-    both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    degrees = nodes.selectExpr("page AS dst", "degree AS dst_degree")
-    with own_scratch(), open_graph(scratch_table(salted_join(both_ways, degrees, "dst", sizes=degrees))) as graph:
-        routes, placings, scores, n_moved = graph.routes(carry=["weight", "dst_degree"]), [nodes], [], n_ends
+    with own_scratch(), _open_moves(links, nodes, n_ends) as move:
+        placings, scores, n_moved = [nodes], [], n_ends
         for draw in count():
-            current, awake, n_awake = placings[-1].withColumn("inside", F.lit(None)), None, n_ends
-            if n_moved <= FEW_MOVED * n_ends:
-                size = "coalesce(sum(if(inside IS NULL, degree, 0)), 0)"
-                marked, measured = save_and_measure(_with_resting(routes, placings[-1]), scratch_table, awake=size)
-                if (n_awake := measured["awake"]) <= FEW_AWAKE * n_ends:
-                    current, awake = marked, marked.where("inside IS NULL")
-            volumes = current.groupBy("community").agg(F.sum("degree").alias("volume"))
-            placed = join_among(current, volumes, "community", graph.n_pages)
-            chosen, measured = save_and_measure(
-                _choices(_offers(routes, placed, awake, n_awake), placed, n_ends, draw),
-                scratch_table,
-                modularity="coalesce(sum(modularity), 0)",
-                moved="coalesce(sum(if(moved, degree, 0)), 0)",
-            )
+            chosen, measured = move(placings[-1], n_moved <= FEW_MOVED * n_ends, draw)
             placings.append(chosen)
             scores.append(measured["modularity"])
             n_moved = measured["moved"]
