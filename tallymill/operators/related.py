@@ -6,38 +6,64 @@ promising targets show how many directories a member's best targets share at lea
 many are then listed (Bayardo, Ma and Srikant, 2007).
 """
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import salted_join
 from tallymill.operators.links import links_only, with_league_flag
 from tallymill.operators.ranking import top_k_per_group
-from tallymill.scratch import checkpoint, save_and_measure
+from tallymill.scratch import checkpoint, releasing_scratch, save_and_measure, scratch_table
+from tallymill.session import partitions_for, sql_settings
 
 # A source with links to more members than this is a directory. Any other gives at most this many pairs per link.
 ORDINARY_MEMBERS = 64
+# A task sorts or counts about this many links or pairs, and reads this many bytes of a table, however large the crawl.
+TASK_ROWS, TASK_BYTES = 1_000_000, 16 << 20
+
 
+def _bounded_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Size tasks by their rows. Adaptive execution would merge them by the bytes they read, before pairs multiply."""
+    settings = {
+        "spark.sql.shuffle.partitions": partitions_for(spark, n_rows, TASK_ROWS),
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+    }
+    return sql_settings(spark, settings)
 
+
+@releasing_scratch
 def related_pages(edges: DataFrame, league: DataFrame, k: int = 5) -> DataFrame:
     """Return ``(page, related, n_shared, position)``: per member, the ``k`` targets that share most sources with it.
 
     The counts are exact, and the smaller target wins a tie.
     """
-    links = checkpoint(with_league_flag(links_only(edges).select("src", "dst").distinct(), league))
-    sources = links.groupBy("src").agg(F.count("*").alias("size"), F.count_if("to_member").alias("n_members"))
-    is_directory = f"n_members > {ORDINARY_MEMBERS}"
-    sources, measured = save_and_measure(sources.where("n_members > 0"), directories=f"count_if({is_directory})")
+    spark, edges = edges.sparkSession, links_only(edges).select("src", "dst")
+    n_links, is_directory = edges.count(), f"n_members > {ORDINARY_MEMBERS}"
+    with _bounded_tasks(spark, n_links):
+        links = checkpoint(with_league_flag(edges.distinct(), league))
+        sources = links.groupBy("src").agg(F.count("*").alias("size"), F.count_if("to_member").alias("n_members"))
+        sources, measured = save_and_measure(
+            sources.where("n_members > 0"),
+            directories=f"count_if({is_directory})",
+            pairs=f"coalesce(sum(if({is_directory}, 0, size * n_members)), 0)",
+        )
     sized = salted_join(links, sources, "src", sizes=sources.select("src", "size"))
     ordinary = _ordinary_pairs(links, sized.where(f"to_member AND NOT {is_directory}"), sources)
-    if not measured["directories"]:
-        return _best(ordinary, "page", k)
-
-    smallest_first = F.expr("sort_array(collect_list(struct(size, src))).src AS signature")
-    listed = checkpoint(sized.where(is_directory).groupBy(F.col("dst").alias("page"), "to_member").agg(smallest_first))
-    # A pair found both ways has its full count on the ordinary side, which is the greater.
-    best = _best(_with_directories(checkpoint(ordinary), listed), "page", k).drop("position")
-    candidates = best.unionByName(_directory_pairs(listed, k))
-    return _best(candidates.groupBy("page", "related").agg(F.max("n_shared").alias("n_shared")), "page", k)
+    with _bounded_tasks(spark, max(n_links, measured["pairs"])):
+        if not measured["directories"]:
+            return scratch_table(_best(ordinary, "page", k))
+        smallest_first = F.expr("sort_array(collect_list(struct(size, src))).src AS signature")
+        targets = sized.where(is_directory).groupBy(F.col("dst").alias("page"), "to_member")
+        listed, ordinary = checkpoint(targets.agg(smallest_first)), checkpoint(ordinary)
+        leaders = scratch_table(_best(ordinary, "page", k).drop("position"))
+        hopeful = _within_reach(ordinary, leaders, listed, k)
+    with _bounded_tasks(spark, n_links):
+        # Of a pair that is found in several ways, the greatest count is the full one.
+        candidates = leaders.unionByName(_with_directories(hopeful, listed)).unionByName(_directory_pairs(listed, k))
+        counts = candidates.groupBy("page", "related").agg(F.max("n_shared").alias("n_shared"))
+        return scratch_table(_best(counts, "page", k))
 
 
 def _best(pairs: DataFrame, group: str, k: int) -> DataFrame:
@@ -52,6 +78,20 @@ def _ordinary_pairs(links: DataFrame, member_links: DataFrame, sources: DataFram
     return pairs.groupBy("page", "related").agg(F.count("*").alias("n_shared"))
 
 
+def _within_reach(pairs: DataFrame, leaders: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+    """The ordinary pairs that shared directories could lift to the last of their member's ``leaders``.
+
+    Only the lengths of the signatures are joined here. A much-linked member has both the most pairs and the longest
+    signature, so copying that to each of them would be quadratic.
+    """
+    lengths = listed.selectExpr("page", "size(signature) AS n_listed")
+    needs = leaders.groupBy("page").agg(F.expr(f"if(count(*) < {k}, 0, min(n_shared)) AS need")).join(lengths, "page")
+    for end, lookup in (("page", needs), ("related", lengths.withColumnRenamed("page", "related"))):
+        hopeful = salted_join(pairs, lookup, end).where("n_shared + n_listed >= need")
+        pairs = scratch_table(hopeful.drop("n_listed"))
+    return pairs.drop("need")
+
+
 def _with_directories(pairs: DataFrame, listed: DataFrame) -> DataFrame:
     """Add the shared directories to the counts of ``(page, related, n_shared)``."""
     signed = pairs

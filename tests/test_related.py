@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.operators import related
 from tests.compare import rows
@@ -45,3 +46,32 @@ def test_hundreds_of_directories_list_few_pairs(spark, monkeypatch):
     assert linked[:, members].sum(axis=1).min() > related.ORDINARY_MEMBERS
     assert related_pages(spark, linked, members) == brute_force(linked, members)
     assert sum(n_listed) < 0.25 * linked[:, members].sum(axis=1) @ linked.sum(axis=1)
+
+
+def test_a_member_that_all_link_to_does_not_copy_its_signature_to_all_its_pairs(spark, monkeypatch):
+    draw, n_signed, with_directories = np.random.default_rng(1), [], related._with_directories
+
+    def counting(pairs, listed):
+        n_signed.append(pairs.where("page = 0 AND n_shared > 0").count())
+        return with_directories(pairs, listed)
+
+    monkeypatch.setattr(related, "_with_directories", counting)
+    monkeypatch.setattr(related, "ORDINARY_MEMBERS", 5)
+    linked, members = draw.random((1500, 1000)) < 1 / np.arange(1, 1001), np.arange(0, 1000, 25)
+    linked[:8] |= draw.random((8, 1000)) < 0.4
+    assert related_pages(spark, linked, members) == brute_force(linked, members)
+    assert sum(n_signed) < 20
+
+
+def test_the_tasks_that_count_pairs_grow_in_number_and_not_in_size(spark, monkeypatch):
+    largest, best = [], related._best
+
+    def measuring(pairs, *arguments):
+        largest.append(max(n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()))
+        return best(pairs, *arguments)
+
+    monkeypatch.setattr(related, "_best", measuring)
+    monkeypatch.setattr(related, "TASK_ROWS", 2_000, raising=False)
+    linked, members = np.random.default_rng(2).random((100, 2000)) < 0.02, np.arange(0, 2000, 4)
+    assert related_pages(spark, linked, members) == brute_force(linked, members)
+    assert max(largest) < 2_500
