orphan_link_suggestions: shuffle the sources' word subsets once

Symptom: 13 MB of titles and links caused 324 MB of shuffle.
Evidence: the sources' word subsets were shuffled three times (46, 36 and 64 MB), and both titles of every candidate pair were joined back to score it.
Fix: rank each subset's sources where the join leaves them, skip words that only one title has, and take a short pair's cosine from the subset it met through.
Effect: at 1 GB of input CPU 1275 -> 916 s, shuffle 3.70 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.11 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 617 -> 445 MB; at 6 GB of input CPU 8026 -> 5270 s, shuffle 25.35 -> 14.42 GB, spill 1.88 -> 0.00 GB, read 8.85 -> 8.04 GB, longest task 74 -> 76 s, peak JVM execution memory of a task 872 -> 973 MB; with hot keys, at 1 GB of input CPU 1282 -> 989 s, shuffle 3.71 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.11 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 587 -> 445 MB.

@@ -2,7 +2,8 @@
 
 A word has one weight in all titles, so a cosine is the squared length of the shared words over both titles' lengths.
 Among the titles that hold some set of words, the shortest are therefore the best that share just this set. Short titles
-meet through all their subsets, each of which keeps only its shortest few, however common its words are.
+meet through all their subsets, each of which keeps only its shortest few, however common its words are. The best
+pairs thus meet through the very set that they share, which gives their cosine without another look at the titles.
 
 A long title has too many subsets. It takes part with its single words, which gives every orphan a score to beat.
 Pairs with a long title are then formed only from the shelves of postings whose upper bound reaches that score.
@@ -10,10 +11,11 @@ Pairs with a long title are then formed only from the shelves of postings whose
 
 from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import salted_join
+from tallymill.operators import joins
+from tallymill.operators.joins import hot_keys, in_every_slice, in_one_slice, salted_join
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.scratch import releasing_scratch, save_and_measure, scratch_table
 
@@ -44,21 +46,50 @@ def _title_vectors(edges: DataFrame, titles: DataFrame, n_titles: int) -> DataFr
 
 
 def _subsets(vectors: DataFrame) -> DataFrame:
-    """``(page, length, subset)``. No word has a line feed, so joining them by one keeps subsets apart."""
-    chosen = r"array_join(filter(terms.word, (word, i) -> bit_get(mask, i) = 1), '\n')"
+    """``(page, length, is_long, subset, square)``. No word has a line feed, so joining by one keeps subsets apart."""
+    chosen = "filter(terms, (term, i) -> bit_get(mask, i) = 1)"
     every = f"transform(sequence(1, shiftleft(1, size(terms)) - 1), mask -> {chosen})"
-    return vectors.selectExpr("page", "length", f"explode(if(is_long, terms.word, {every})) AS subset")
+    parts = vectors.withColumn("part", F.expr(f"explode(if(is_long, transform(terms, term -> array(term)), {every}))"))
+    subset, square = r"array_join(part.word, '\n') AS subset", f"{_squared_length('part')} AS square"
+    return parts.selectExpr("page", "length", "is_long", subset, square)
 
 
-def _pairs_by_subset(orphans: DataFrame, sources: DataFrame, n: int, longest: float) -> DataFrame:
-    """``(page, source)``: each orphan with the ``n`` shortest sources of each subset, and any that may tie."""
-    offered = _subsets(sources)
-    limits = top_k_per_group(offered, ["subset"], ["length"], n).groupBy("subset").agg(F.max("length").alias("limit"))
-    wanted = scratch_table(limits.join(_subsets(orphans).select("subset").distinct(), "subset"))
+def _common_subsets(vectors: DataFrame, n_titles: int, n_holders: int) -> DataFrame:
+    """The ``_subsets`` in which every word occurs in more than ``n_holders`` titles."""
+    heaviest = log(1 + n_titles / (n_holders + 0.5)) ** 2
+    common = vectors.withColumn("terms", F.expr(f"filter(terms, term -> term.square < {heaviest}D)"))
+    return _subsets(common.where("size(terms) > 0"))
+
+
+def _leaders(offered: DataFrame, group: list[str], n: int, longest: float) -> DataFrame:
+    """The ``n`` shortest sources of each group, and any that may tie with them."""
+    so_far = Window.partitionBy(*group).orderBy("source_length").rowsBetween(Window.unboundedPreceding, 0)
+    limited = offered.withColumn("limit", F.nth_value("source_length", n).over(so_far))
     # No word weighs less than ln 2.
-    close = salted_join(offered, wanted, "subset").where(f"1 / limit - 1 / length <= {SLACK * longest / log(2) ** 2}D")
-    leaders = top_k_per_group(close, ["subset", "length"], ["page"], n).selectExpr("subset", "page AS source")
-    return salted_join(_subsets(orphans), leaders, "subset").select("page", "source")
+    close = limited.where(f"limit IS NULL OR 1 / limit - 1 / source_length <= {SLACK * longest / log(2) ** 2}D")
+    return top_k_per_group(close, [*group, "source_length"], ["source"], n).drop("limit", "position")
+
+
+def _pairs_by_subset(orphans: DataFrame, sources: DataFrame, n_titles: int, n: int, longest: float) -> DataFrame:
+    """``(page, source, similarity, has_long)``: each orphan with the leaders of each of its subsets.
+
+    ``similarity`` counts only the words of that subset.
+    """
+    # A subset can be shared only if all its words are, and it can be a hot key only if all its words are.
+    offered, asking = (_common_subsets(side, n_titles, 1) for side in (sources, orphans))
+    n_offered, n_asking = (
+        _common_subsets(side, n_titles, joins.ROWS_PER_SLICE).groupBy("subset").count() for side in (sources, orphans)
+    )
+    hot = scratch_table(hot_keys(n_offered))
+    offered = offered.selectExpr("subset", "page AS source", "length AS source_length", "is_long AS has_long")
+    offered = in_one_slice(offered, "subset", hot, "hash(source)")
+    wanted = in_every_slice(asking.select("subset").distinct(), "subset", hot)
+    # The slices are ranked where the join has left them. Only their leaders are shuffled again.
+    by_slice = _leaders(offered.join(wanted, ["subset", "_slice"], "left_semi"), ["subset", "_slice"], n, longest)
+    leaders = _leaders(by_slice.drop("_slice"), ["subset"], n, longest)
+    pairs = salted_join(asking, leaders, "subset", sizes=n_asking)
+    cosine = "square / (length * source_length) AS similarity"
+    return pairs.selectExpr("page", "source", cosine, "has_long OR is_long AS has_long")
 
 
 def _postings(vectors: DataFrame) -> DataFrame:
@@ -83,14 +114,20 @@ def _pairs_by_bound(orphans: DataFrame, sources: DataFrame) -> DataFrame:
     return salted_join(offered, asked, "shelf", sizes=shelves.select("shelf", "n_postings")).select("page", "source")
 
 
-def _best(pairs: DataFrame, orphans: DataFrame, sources: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most similar of each orphan's pairs."""
-    pairs = both = scratch_table(pairs.distinct())
-    for end, vectors in (("source", sources), ("page", orphans)):
-        named = vectors.selectExpr(f"page AS {end}", f"terms AS {end}_terms", f"length AS {end}_length")
+def _scored(pairs: DataFrame, orphans: DataFrame, sources: DataFrame) -> DataFrame:
+    """``(page, source, similarity)`` for each different pair, from both whole titles."""
+    pairs = both = scratch_table(pairs.select("page", "source").distinct())
+    # A word weighs the same in both titles, so the weights of one are enough.
+    for end, vectors, terms in (("source", sources, "terms.word"), ("page", orphans, "array_distinct(terms)")):
+        named = vectors.selectExpr(f"page AS {end}", f"{terms} AS of_{end}", f"length AS {end}_length")
         both = salted_join(both, named, end, sizes=pairs.groupBy(end).count())
-    cosine = f"{_squared_length('array_intersect(page_terms, source_terms)')} / (page_length * source_length)"
-    scored = both.selectExpr("page", "source", f"{cosine} AS similarity")
+    shared = _squared_length("filter(of_page, term -> array_contains(of_source, term.word))")
+    return both.selectExpr("page", "source", f"{shared} / (page_length * source_length) AS similarity")
+
+
+def _best(pairs: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most similar of each orphan's pairs. Of a pair that comes several times, the greatest score counts."""
+    scored = pairs.groupBy("page", "source").agg(F.max("similarity").alias("similarity"))
     return top_k_per_group(scored, ["page"], [F.round("similarity", DECIMALS).desc(), "source"], n)
 
 
@@ -102,9 +139,15 @@ def orphan_link_suggestions(edges: DataFrame, titles: DataFrame, n_titles: int,
     often a title has it, and ``similarity`` is the cosine. A source is a fetched page that has an incoming link and
     shares a word with the orphan. Of sources that tie to nine decimals, the smaller comes first.
     """
-    vectors, measured = save_and_measure(_title_vectors(edges, titles, n_titles), scratch_table, longest="max(length)")
+    measures = {"longest": "max(length)", "repeats": "count_if(size(array_distinct(terms.word)) < size(terms))"}
+    vectors, measured = save_and_measure(_title_vectors(edges, titles, n_titles), scratch_table, **measures)
     orphans, sources = vectors.where("NOT linked"), vectors.where("linked")
-    first = scratch_table(_best(_pairs_by_subset(orphans, sources, n, measured["longest"] or 0.0), orphans, sources, n))
+    pairs = scratch_table(_pairs_by_subset(orphans, sources, n_titles, n, measured["longest"] or 0.0))
+    # Subsets miss the shared words of a long title, and count a word twice if two rows of one page have it.
+    unsure = F.lit(True) if measured["repeats"] else F.col("has_long")
+    scored = pairs.where(~unsure).drop("has_long").union(_scored(pairs.where(unsure), orphans, sources))
+    # An orphan has only a few pairs for each of its subsets, so one shuffle serves to merge and to rank them.
+    first = scratch_table(_best(scored.repartition("page"), n))
     scores = first.where(f"position = {n}").selectExpr("page", "similarity AS to_beat")
     further = _pairs_by_bound(orphans.join(scores, "page", "left").fillna(0.0, "to_beat"), sources)
-    return _best(first.select("page", "source").union(further), orphans, sources, n)
+    return _best(first.drop("position").union(_scored(further, orphans, sources)), n)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from math import log, sqrt
 
 import pytest
 
@@ -13,7 +14,7 @@ from tallymill.operators import suggestions
 from tallymill.operators.word_sets import frequent_sets
 from tallymill.plans import titles
 from tallymill.sources.dataset import table_path
-from tests.compare import assert_matches_sql, report_lines
+from tests.compare import assert_matches_sql, report_lines, rows
 from tests.datasets import write_dataset
 
 
@@ -65,3 +66,26 @@ def test_a_word_in_every_title_makes_few_pairs(spark, tmp_path, monkeypatch):
     folder = site(tmp_path, page_titles)
     assert_matches_sql(titles.orphan_link_suggestions(spark, folder), titles.ORPHAN_LINK_SUGGESTIONS_SQL, folder)
     assert sum(n_pairs) < 30 * len(page_titles) / 4
+
+
+def test_short_titles_are_scored_without_joining_their_words_again(spark, tmp_path, monkeypatch, tiny_slices):
+    draw, scored, n_joined = random.Random(2), suggestions._scored, []
+
+    def counting(pairs, *vectors):
+        n_joined.append(pairs.count())
+        return scored(pairs, *vectors)
+
+    monkeypatch.setattr(suggestions, "_scored", counting)
+    page_titles = [" ".join(draw.sample("bcdefghjklmn", draw.randrange(7))) for _ in range(200)]
+    folder = site(tmp_path, [*page_titles, None, None])
+    assert_matches_sql(titles.orphan_link_suggestions(spark, folder), titles.ORPHAN_LINK_SUGGESTIONS_SQL, folder)
+    assert n_joined == [0, 0]
+
+
+def test_a_word_in_two_rows_of_a_page_is_shared_once(spark):
+    texts = [(1, ["fox"]), (1, ["fox"]), (2, ["fox"]), (2, ["fox", "hen"]), (3, None), (4, []), (None, ["hen"])]
+    words = spark.createDataFrame(texts, "page_id bigint, words array<string>")
+    edges = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (3, None), (4, None), (None, 2)], "src bigint, dst bigint")
+    fox, hen = log(1 + 7 / 4) ** 2, log(1 + 7 / 2) ** 2
+    similarity = pytest.approx(fox / sqrt(2 * fox * (2 * fox + hen)))
+    assert rows(suggestions.orphan_link_suggestions(edges, words, len(texts))) == [(1, 2, similarity, 1)]
